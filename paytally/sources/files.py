@@ -1,0 +1,57 @@
+"""The few file operations that Spark has no API for, on any file system that it can reach."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+
+class Folder:
+    """A folder on a Hadoop-compatible file system, accessed with the session's settings."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._path_type = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
+        root = self._path_type(str(path))
+        self._fs = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self.uri = self._fs.makeQualified(root).toString()
+
+    def path(self, name: str) -> str:
+        return f"{self.uri}/{name}"
+
+    def names(self, subfolder: str = ".") -> list[str]:
+        """The sorted entries of a subfolder; none if it does not exist."""
+        path = self._path_type(self.path(subfolder))
+        if not self._fs.exists(path):
+            return []
+        return sorted(status.getPath().getName() for status in self._fs.listStatus(path))
+
+    def holds(self, name: str) -> bool:
+        return self._fs.exists(self._path_type(self.path(name)))
+
+    def read_text(self, name: str) -> str:
+        stream = self._fs.open(self._path_type(self.path(name)))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, name: str, text: str) -> None:
+        """Make a file appear whole or not at all. Raises FileExistsError if it is there."""
+        if self.holds(name):
+            raise FileExistsError(self.path(name))
+        draft = self._path_type(self.path(f"{name}.{uuid.uuid4().hex}.draft"))
+        stream = self._fs.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if not self._fs.rename(draft, self._path_type(self.path(name))):
+            raise FileExistsError(self.path(name))
+
+    def relative_path(self) -> Column:
+        """For a scan of this folder, the path of each row's file below it."""
+        # Spark gives the path as a URI, in which a plus sign stands for itself.
+        path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+        return F.substr(path, F.lit(len(self.uri) + 2))

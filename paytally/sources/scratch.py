@@ -1,0 +1,35 @@
+"""Working space in the folder that all machines of the cluster share."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def fresh_folder(spark: SparkSession, purpose: str) -> str:
+    """A path that nothing uses yet, below the session's `spark.checkpoint.dir`."""
+    return f"{_shared_root(spark).rstrip('/')}/paytally/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute `rows` once into shared storage, or into a new `folder`, and read them from there.
+
+    Unlike a cache, the copy survives the loss of executors and cuts the lineage. It also gives
+    the optimizer a true size, from which it decides whether the rows may be broadcast.
+    """
+    spark = rows.sparkSession
+    folder = folder or fresh_folder(spark, "stage")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return root
+    if context.master != "local" and not context.master.startswith("local["):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="paytally-"))
+    return context.getCheckpointDir()
