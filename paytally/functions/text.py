@@ -31,7 +31,8 @@ def trimmed_sql(expression: str) -> str:
 
 def non_blank_sql(expression: str) -> str:
     """`non_blank` as SQL text."""
-    return f"nullif({trimmed_sql(expression)}, '')"
+    text = trimmed_sql(expression)
+    return f"IF({text} = '', NULL, {text})"
 
 
 def without_accents(text: Column | str) -> Column:

@@ -11,7 +11,7 @@ from paytally import codes, tables
 from paytally.functions.aggregates import money_sum
 from paytally.learning.scores import error_table, report_errors
 from paytally.operators.calendar import PERIOD, number_periods
-from paytally.operators.payments import employee_payrolls
+from paytally.operators.payments import employee_payrolls, join_run_facts
 from paytally.operators.runs import live_runs
 from paytally.sources.scratch import materialize
 from paytally.sources.warehouse import Replace, Warehouse
@@ -40,11 +40,11 @@ def forecast_payroll_funding(
     runs = live_runs(books.read(tables.RUNS), run_type=codes.REGULAR)
     periods = number_periods(runs.select(*PERIOD).distinct())
     latest = periods.count()
+    payrolls = employee_payrolls(books.read(tables.EMPLOYEES), books.read(tables.CLASSES))
     payments = (
-        books.read(tables.TOTALS)
-        .join(runs.join(periods, PERIOD).select("ctrl_idx", "period_no"), "ctrl_idx")
-        .join(employee_payrolls(books.read(tables.EMPLOYEES), books.read(tables.CLASSES)), "id_empleado")
-        .where("nomina IS NOT NULL")
+        join_run_facts(books.read(tables.TOTALS), runs)
+        .join(periods, PERIOD)
+        .join(payrolls.where("nomina IS NOT NULL"), "id_empleado")
     )
     history = materialize(_signals(payments, latest))
     trials = history.selectExpr("*", "posexplode(next_amounts) AS (step, actual)")

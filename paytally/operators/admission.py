@@ -22,10 +22,10 @@ from paytally.functions.conditions import first_failure
 from paytally.operators.calendar import PERIOD
 from paytally.operators.contractors import contractor_pay_dates, judge_contractor_files
 from paytally.operators.employees import NON_HIRING_TYPES
-from paytally.operators.rosters import HAS_ROSTER, RESTATES_EMPLOYEES, check_required_columns
+from paytally.operators.rosters import HAS_ROSTER, RESTATES_EMPLOYEES
 from paytally.operators.totals import run_pay_dates, with_has_detail, with_pay_date_used
+from paytally.session import together
 from paytally.sources.scratch import materialize
-from paytally.tables import EMPLOYEE_FIELDS
 
 _OUTCOME_SCHEMA = pa.schema(
     [("ctrl_idx", pa.int64()), ("codigoerror", pa.int32()), ("fec_pago", pa.date32())]
@@ -43,13 +43,14 @@ def describe_requests(
     live: DataFrame,
     calendar: DataFrame,
     sheets: DataFrame,
+    roster_files: DataFrame,
     detail: DataFrame,
     totals: DataFrame,
 ) -> DataFrame:
     """One row per pending run with all that can be checked without the other pending runs."""
     with_roster = (
         with_has_detail(pending.where(HAS_ROSTER), detail)
-        .join(check_required_columns(sheets, EMPLOYEE_FIELDS), "ctrl_idx", "left")
+        .join(roster_files, "ctrl_idx", "left")
         .select(
             "ctrl_idx",
             first_failure(
@@ -74,8 +75,10 @@ def describe_requests(
 
 def admit_runs(requests: DataFrame, roster: DataFrame, employees: DataFrame) -> DataFrame:
     """The `codigoerror` of each request, and the `fec_pago` of those that are accepted."""
-    queue = sorted(requests.collect(), key=lambda request: request.ctrl_idx)
-    careers = materialize(_careers(roster, employees))
+    queue, careers = together(
+        requests.sparkSession, requests.collect, lambda: materialize(_careers(roster, employees))
+    )
+    queue.sort(key=lambda request: request.ctrl_idx)
     guess = _master_changes(queue, _decide(queue, {}))
     while True:
         outcomes = _decide(queue, _id_faults(careers, *guess))

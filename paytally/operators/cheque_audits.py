@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from paytally.functions.aggregates import first_row, money_sum
 from paytally.functions.conditions import each_that_applies, first_that_applies
 from paytally.operators.cheques import cheque_events, last_event
-from paytally.operators.joins import lookup
+from paytally.operators.joins import day_bucket, lookup
 from paytally.operators.ordering import with_neighbours, with_range_blocks
 from paytally.operators.payments import CONTRACTOR, UNCANCELLED, uncancelled
 
@@ -126,12 +126,12 @@ def link_imported_cheques(cheques: DataFrame, payees: DataFrame) -> DataFrame:
     identity = ["id_empleado", "monto", "fec_cheque"]
     imported = cheques.where("ctrl_idx IS NULL").select("num_cheque", *identity)
     # Days are bucketed so that a cheque's window touches two buckets at most.
-    bucket = f"floor(unix_date({{}}) / {DAYS_TO_WRITE})"
-    earliest, latest = bucket.format(f"fec_cheque - {DAYS_TO_WRITE}"), bucket.format("fec_cheque")
+    earliest = day_bucket(f"fec_cheque - {DAYS_TO_WRITE}", DAYS_TO_WRITE)
+    latest = day_bucket("fec_cheque", DAYS_TO_WRITE)
     payments = payees.selectExpr(
         "id_empleado",
         "liquido AS monto",
-        f"{bucket.format('fec_pago')} AS bucket",
+        f"{day_bucket('fec_pago', DAYS_TO_WRITE)} AS bucket",
         "ctrl_idx",
         "source",
         "fec_pago",

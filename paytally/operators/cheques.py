@@ -18,8 +18,7 @@ from paytally.operators.sheets import (
     FILE_ORDER,
     bind_by_position,
     data_rows,
-    header_positions,
-    header_rows,
+    sheet_headers,
 )
 from paytally.tables import MONEY
 
@@ -137,11 +136,11 @@ def new_cheques(incoming: DataFrame, stored: DataFrame) -> DataFrame:
 def clean_cheque_listings(sheets: DataFrame) -> DataFrame:
     """The payee rows of printed listings, with safe and unique names for their columns."""
     headers = (
-        header_rows(sheets, CHEQUE_LISTING)
+        sheet_headers(sheets, CHEQUE_LISTING)
         .select(
             "ruta",
-            header_positions([NAME_HEADER])[0].alias("name_position"),
-            F.transform("celdas", _column_name).alias("columnas"),
+            F.array_position("headers", NAME_HEADER).cast("int").alias("name_position"),
+            F.transform("headers", _column_name).alias("columnas"),
         )
         .where("name_position > 0")
     )

@@ -11,8 +11,16 @@ from paytally.functions.conditions import first_failure
 from paytally.functions.text import non_blank
 from paytally.operators.joins import lookup
 from paytally.operators.ordering import number_rows
-from paytally.operators.sheets import DETAIL_LINES, FILE_ORDER, bind_by_header, cast_to_schema
+from paytally.operators.sheets import (
+    DETAIL_LINES,
+    FILE_ORDER,
+    bind_by_header,
+    cast_to_schema,
+    data_rows,
+    sheet_headers,
+)
 from paytally.operators.totals import PAYEE
+from paytally.sources.scratch import materialize
 from paytally.tables import DEDUCTIONS, DETAIL, EARNINGS, LINE_DATES
 
 EARNING, DEDUCTION = "earning", "deduction"
@@ -21,7 +29,8 @@ EARNING, DEDUCTION = "earning", "deduction"
 def detail_lines(sheets: DataFrame, first_line: int) -> DataFrame:
     """The rows of detail workbooks as staged lines, numbered from `first_line` in file order."""
     kinds = {name: kind for name, kind in DETAIL.columns.items() if name not in sheets.columns}
-    rows = bind_by_header(sheets, DETAIL_LINES, kinds)
+    headers = materialize(sheet_headers(sheets, DETAIL_LINES, ignore_case=True))
+    rows = bind_by_header(data_rows(sheets, DETAIL_LINES), headers, kinds)
     numbered = number_rows(rows, ["ctrl_idx", *FILE_ORDER], "line", first_line)
     return numbered.selectExpr("line AS fila", "ctrl_idx", *kinds)
 

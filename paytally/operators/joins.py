@@ -23,3 +23,8 @@ def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
         .join(summary.withColumn("_key_hash", key_hash), [*keys, "_key_hash"], how)
         .drop("_key_hash")
     )
+
+
+def day_bucket(day: str, width: int) -> str:
+    """SQL for the bucket of `width` days that a date lies in, as an equality key for ranges."""
+    return f"floor(unix_date({day}) / {width})"

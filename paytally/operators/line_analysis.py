@@ -160,7 +160,8 @@ def loan_spells(detail: DataFrame, runs: DataFrame, calendar: DataFrame) -> Data
         "id_empleado IS NOT NULL AND id_tipo_prestamo IS NOT NULL AND valor1 > 0"
     )
     return (
-        repayments.join(runs.join(number_periods(calendar), PERIOD), "ctrl_idx")
+        join_run_facts(repayments, runs)
+        .join(number_periods(calendar), PERIOD)
         .groupBy(*loan, "period_no", "fecha_ini", "fecha_fin")
         .agg(F.expr("sum(valor1) AS repaid"))
         .withColumn("missed", F.col("period_no") - F.lag("period_no").over(by_period) - 1)

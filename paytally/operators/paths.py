@@ -19,9 +19,14 @@ def parse_paths(files: DataFrame) -> DataFrame:
     def part(group: int) -> Column:
         return F.nullif(F.regexp_extract("ruta", _PERIOD_PATH, group), F.lit(""))
 
-    return files.withColumns(
-        {"run_type": part(1), "anio": part(2).cast("int"), "quincena": part(3), "file_name": part(4)}
+    parts = F.struct(
+        part(1).alias("run_type"),
+        part(2).cast("int").alias("anio"),
+        part(3).alias("quincena"),
+        part(4).alias("file_name"),
     )
+    # Behind a generator, filters on the parts are not pushed down to every row of every file.
+    return files.select("*", F.inline(F.array(parts)))
 
 
 def find_period_files(runs: DataFrame, listing: DataFrame) -> DataFrame:

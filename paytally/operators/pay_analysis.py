@@ -46,7 +46,8 @@ def change_bridge(totals: DataFrame, runs: DataFrame, payrolls: DataFrame) -> Da
         period_no + 1, nvl(liquido, 0), NULL
     ) AS (period_no, before, now)"""
     return (
-        totals.join(runs.join(periods, PERIOD).select("ctrl_idx", "period_no"), "ctrl_idx")
+        join_run_facts(totals, runs)
+        .join(periods, PERIOD)
         .selectExpr("id_empleado", both_roles)
         .groupBy("id_empleado", "period_no")
         .agg(F.expr("sum(before) AS before"), F.expr("sum(now) AS now"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +14,12 @@ from paytally.operators.sheets import (
     FILE_ORDER,
     ROSTER,
     bind_by_header,
-    header_positions,
-    header_rows,
+    data_rows,
+    missing_headers,
     rows_of,
+    sheet_headers,
 )
+from paytally.sources.scratch import materialize
 from paytally.tables import EMPLOYEE_FIELDS, PAY_AMOUNTS
 
 ROSTER_COLUMNS = {"id_empleado": "bigint", **EMPLOYEE_FIELDS, **PAY_AMOUNTS}
@@ -27,15 +29,40 @@ RESTATES_EMPLOYEES = f"run_type IN ('{codes.REGULAR}', '{codes.OFF_CYCLE}')"
 HAS_ROSTER = f"run_type != '{codes.CONTRACTORS}'"
 
 
-def roster_rows(sheets: DataFrame, runs: DataFrame, fields: Iterable[str] = ()) -> DataFrame:
-    """The roster rows of `runs` that have a readable id, with `run_type` and the typed `fields`."""
-    kinds = {name: ROSTER_COLUMNS[name] for name in ("id_empleado", *fields)}
-    return (
-        bind_by_header(sheets, ROSTER, kinds)
-        .where("id_empleado IS NOT NULL")
-        .join(runs.where(HAS_ROSTER).select("ctrl_idx", "run_type"), "ctrl_idx")
-        .drop("hoja")
-    )
+class Rosters:
+    """The roster sheets among `sheets`.
+
+    Their headers are read once and stored. Spark then knows their size, and broadcasts them if
+    they are few enough, instead of shuffling the wide rows by file.
+    """
+
+    def __init__(self, sheets: DataFrame):
+        self._sheets = sheets
+        self._headers = materialize(sheet_headers(sheets, ROSTER, ignore_case=True))
+
+    def cells(self, kinds: Mapping[str, str]) -> DataFrame:
+        """All data rows, with the given columns read as the given kinds."""
+        return bind_by_header(data_rows(self._sheets, ROSTER).drop("hoja"), self._headers, kinds)
+
+    def rows(self, runs: DataFrame, fields: Iterable[str] = ()) -> DataFrame:
+        """The rows of `runs` that have a readable id, with `run_type` and the typed `fields`."""
+        return (
+            self.cells({name: ROSTER_COLUMNS[name] for name in ("id_empleado", *fields)})
+            .where("id_empleado IS NOT NULL")
+            .join(runs.where(HAS_ROSTER).select("ctrl_idx", "run_type"), "ctrl_idx")
+        )
+
+    def check_required_columns(self, fields: Iterable[str]) -> DataFrame:
+        """One row per run that has roster files; `lacks_column` if one lacks the id or a field."""
+        lacks_column = F.size(missing_headers(["id_empleado", *fields])) > 0
+        return (
+            rows_of(self._sheets, ROSTER)
+            .select("ctrl_idx", "ruta")
+            .distinct()
+            .join(self._headers, "ruta", "left")
+            .groupBy("ctrl_idx")
+            .agg(F.bool_or(lacks_column).alias("lacks_column"))
+        )
 
 
 def first_row_per_employee(roster: DataFrame, fields: Iterable[str]) -> DataFrame:
@@ -47,22 +74,6 @@ def first_row_per_employee(roster: DataFrame, fields: Iterable[str]) -> DataFram
     )
 
 
-def check_required_columns(sheets: DataFrame, fields: Iterable[str]) -> DataFrame:
-    """One row per run that has roster files; `lacks_column` if one lacks the id or a field."""
-    positions = header_positions(["id_empleado", *fields], ignore_case=True)
-    headers = header_rows(sheets, ROSTER).select(
-        "ruta", F.array_contains(positions, 0).alias("lacks_column")
-    )
-    return (
-        rows_of(sheets, ROSTER)
-        .select("ctrl_idx", "ruta")
-        .distinct()
-        .join(headers, "ruta", "left")
-        .groupBy("ctrl_idx")
-        .agg(F.expr("bool_or(nvl(lacks_column, true)) AS lacks_column"))
-    )
-
-
 def check_roster_ids(roster: DataFrame, employees: DataFrame) -> DataFrame:
     """One row per run, id and fault, with the id's number of rows and the place of the first."""
     severance = f"run_type = '{codes.SEVERANCE}'"
@@ -81,13 +92,12 @@ def check_roster_ids(roster: DataFrame, employees: DataFrame) -> DataFrame:
 
 
 def judge_rosters(
-    runs: DataFrame,
-    sheets: DataFrame,
-    roster: DataFrame,
-    employees: DataFrame,
-    fields: Iterable[str],
+    runs: DataFrame, files: DataFrame, roster: DataFrame, employees: DataFrame
 ) -> DataFrame:
-    """The `codigoerror` of each run, judged alone against the stored employees."""
+    """The `codigoerror` of each run, judged alone against the stored employees.
+
+    `files` is the result of `Rosters.check_required_columns`.
+    """
     # The id checks apply in the order of their codes.
     id_faults = (
         check_roster_ids(roster, employees)
@@ -99,7 +109,7 @@ def judge_rosters(
     )
     return (
         runs.where(HAS_ROSTER)
-        .join(check_required_columns(sheets, fields), "ctrl_idx", "left")
+        .join(files, "ctrl_idx", "left")
         .join(id_faults, "ctrl_idx", "left")
         .select("ctrl_idx", "id_fault", file_fault)
         .selectExpr("ctrl_idx", "coalesce(nullif(codigoerror, 0), id_fault, 0) AS codigoerror")

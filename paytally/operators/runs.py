@@ -68,6 +68,11 @@ def run_ids(runs: DataFrame) -> list[int]:
     return sorted(row.ctrl_idx for row in runs.select("ctrl_idx").collect())
 
 
+def of_runs(rows: DataFrame, ids: Sequence[int]) -> DataFrame:
+    """The rows of these runs. Unlike a join, this filter lets the scan skip the other runs."""
+    return rows.where(f"ctrl_idx IN ({', '.join(f'{run:d}L' for run in ids)})" if ids else "false")
+
+
 def check_run_registry(
     runs: DataFrame, calendar: DataFrame, payees: DataFrame, detail: DataFrame
 ) -> DataFrame:

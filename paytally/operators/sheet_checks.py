@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from paytally import codes
 from paytally.functions.conditions import first_that_applies
 from paytally.functions.parsing import READERS, to_dmy_date, to_pay_date
-from paytally.functions.text import non_blank_sql
+from paytally.functions.text import non_blank_sql, trimmed
 from paytally.operators import sheets as layouts
 from paytally.operators.contractors import count_contractor_rows
 from paytally.operators.joins import lookup
@@ -18,6 +18,8 @@ from paytally.operators.rosters import ROSTER_COLUMNS
 from paytally.operators.statements import judge_daily_statements
 from paytally.tables import EMPLOYEE_FIELDS, LINE_DATES
 
+Reader = Callable[[str], Column]
+
 # The readers of all roster and detail columns that are not text.
 ROSTER_READERS = {name: READERS[kind] for name, kind in ROSTER_COLUMNS.items() if kind != "string"}
 DETAIL_READERS = {**dict.fromkeys(LINE_DATES, to_dmy_date), "fec_pago": to_pay_date}
@@ -49,16 +51,12 @@ def check_required_headers(
     sheets: DataFrame, layout: layouts.Layout, required: list[str], ignore_case: bool = False
 ) -> DataFrame:
     """One violation per sheet of this layout and `required` header that it lacks."""
-    headers = layouts.header_rows(sheets, layout).select(
-        "ruta", layouts.header_positions(required, ignore_case).alias("positions")
-    )
     missing = (
         layouts.rows_of(sheets, layout)
         .select("ruta", "hoja")
         .distinct()
-        .join(headers, "ruta", "left")
-        .selectExpr("*", f"posexplode(array({', '.join(map(repr, required))})) AS (index, header)")
-        .where("nvl(positions[index], 0) = 0")
+        .join(layouts.sheet_headers(sheets, layout, ignore_case), "ruta", "left")
+        .withColumn("header", F.explode(layouts.missing_headers(required)))
     )
     return _violations(missing, "missing_column", codes.MISSING_COLUMN, detail="header")
 
@@ -130,26 +128,30 @@ def drop_empty_columns(sheets: DataFrame, empty_columns: DataFrame) -> DataFrame
     )
 
 
-def read_keeping_rejects(rows: DataFrame, readers: Mapping[str, Callable[[str], Column]]) -> DataFrame:
-    """Type the columns of `readers`, and list in `rejects` the values that thereby became null."""
-    raw = ", ".join(readers)
-    rejects = ", ".join(
-        f"""IF({name} IS NULL AND {non_blank_sql(f"raw.{name}")} IS NOT NULL,
-            named_struct('campo', '{name}', 'raw_value', {non_blank_sql(f"raw.{name}")}), NULL)"""
-        for name in readers
-    )
+def read_keeping_rejects(rows: DataFrame, readers: Mapping[str, Reader]) -> DataFrame:
+    """Type the columns of `readers`. The struct `rejected` keeps the texts that became null."""
+    rejected = ", ".join(f"IF({name} IS NULL, raw_{name}, NULL) AS {name}" for name in readers)
     return (
-        rows.selectExpr("*", f"struct({raw}) AS raw")
+        rows.selectExpr("*", *(f"{name} AS raw_{name}" for name in readers))
         .withColumns({name: read(name) for name, read in readers.items()})
-        .selectExpr("* EXCEPT (raw)", f"array_compact(array({rejects})) AS rejects")
+        .selectExpr(*rows.columns, f"struct({rejected}) AS rejected")
     )
 
 
 def quarantine(roster: DataFrame, detail: DataFrame) -> DataFrame:
-    """One row per value in the `rejects` of typed roster rows and detail lines."""
-    place = ["CAST(fila AS bigint) AS fila", "ctrl_idx", "inline(rejects)"]
-    return roster.selectExpr("'roster' AS source", "ruta", *place).unionByName(
-        detail.selectExpr("'detail' AS source", "'' AS ruta", *place)
+    """One row per text that typed roster rows and detail lines have `rejected`, unless blank."""
+
+    def listed(rows: DataFrame, source: str, path: str) -> DataFrame:
+        place = [f"'{source}' AS source", f"{path} AS ruta", "bigint(fila) AS fila", "ctrl_idx"]
+        return rows.selectExpr(*place, "rejected.*").unpivot(
+            ["source", "ruta", "fila", "ctrl_idx"], None, "campo", "raw_value"
+        )
+
+    return (
+        listed(roster, "roster", path="ruta")
+        .unionByName(listed(detail, "detail", path="''"))
+        .withColumn("raw_value", trimmed("raw_value"))
+        .where("raw_value != ''")
     )
 
 

@@ -68,9 +68,21 @@ def is_data_row(*layouts: Layout) -> Column:
     return F.expr(" OR ".join(tests))
 
 
-def header_rows(sheets: DataFrame, layout: Layout) -> DataFrame:
-    """The header row of each sheet with this layout that has one."""
-    return sheets.where(f"hoja = '{layout.sheet}' AND fila = {layout.header_row}")
+def header_names(ignore_case: bool = False) -> Column:
+    """The trimmed cells of a header row."""
+    name = f"lower({trimmed_sql('cell')})" if ignore_case else trimmed_sql("cell")
+    return F.expr(f"transform(celdas, cell -> {name})")
+
+
+def sheet_headers(sheets: DataFrame, layout: Layout, ignore_case: bool = False) -> DataFrame:
+    """The `headers` of each file with a sheet of this layout, unless its header row is missing."""
+    rows = sheets.where(f"hoja = '{layout.sheet}' AND fila = {layout.header_row}")
+    return rows.select("ruta", header_names(ignore_case).alias("headers"))
+
+
+def missing_headers(required: Iterable[str]) -> Column:
+    """Those of `required` that the column `headers` lacks; all of them where it is null."""
+    return F.expr(f"array_except(array({', '.join(map(repr, required))}), nvl(headers, array()))")
 
 
 def sheet_widths(sheets: DataFrame) -> DataFrame:
@@ -78,17 +90,6 @@ def sheet_widths(sheets: DataFrame) -> DataFrame:
     return sheets.groupBy("ruta", "hoja").agg(F.expr("max(size(celdas)) AS width"))
 
 
-def header_positions(headers: Iterable[str], ignore_case: bool = False) -> Column:
-    """For a header row, the leftmost position of each of `headers`: from 1, or 0 if absent."""
-    cell = f"lower({trimmed_sql('cell')})" if ignore_case else trimmed_sql("cell")
-    wanted = ", ".join(map(repr, headers))
-    return F.expr(
-        f"""transform(array({wanted}),
-            header -> CAST(nvl(array_position(transform(celdas, cell -> {cell}), header), 0) AS int)
-        )"""
-    )
-
-
 def bind_by_position(rows: DataFrame, columns: Mapping[str, tuple[int, str]]) -> DataFrame:
     """Add typed columns, each given as (position from 1, kind of cell)."""
     cells = {name: f"get(celdas, {position - 1})" for name, (position, _) in columns.items()}
@@ -96,17 +97,16 @@ def bind_by_position(rows: DataFrame, columns: Mapping[str, tuple[int, str]]) ->
 
 
 def bind_at_positions(rows: DataFrame, kinds: Mapping[str, str]) -> DataFrame:
-    """Add typed columns, found through the `positions` that each row carries from its header."""
+    """Add typed columns at the `positions` that each row carries: from 1, or 0 if absent."""
     cells = {name: f"get(celdas, positions[{index}] - 1)" for index, name in enumerate(kinds)}
     return _read_cells(rows, cells, kinds).drop("positions")
 
 
-def bind_by_header(sheets: DataFrame, layout: Layout, kinds: Mapping[str, str]) -> DataFrame:
-    """Data rows with typed columns, found by name in each file's own header, in any case."""
-    headers = header_rows(sheets, layout).select(
-        "ruta", header_positions(kinds, ignore_case=True).alias("positions")
-    )
-    return bind_at_positions(data_rows(sheets, layout).join(headers, "ruta", "left"), kinds)
+def bind_by_header(rows: DataFrame, headers: DataFrame, kinds: Mapping[str, str]) -> DataFrame:
+    """Add typed columns, found by name in each file's own `headers`. The leftmost counts."""
+    positions = ", ".join(f"int(array_position(headers, '{name}'))" for name in kinds)
+    located = headers.selectExpr("ruta", f"array({positions}) AS positions")
+    return bind_at_positions(rows.join(located, "ruta", "left"), kinds)
 
 
 def cast_to_schema(rows: DataFrame, kinds: Mapping[str, str]) -> DataFrame:
@@ -116,5 +116,8 @@ def cast_to_schema(rows: DataFrame, kinds: Mapping[str, str]) -> DataFrame:
 
 
 def _read_cells(rows: DataFrame, cells: Mapping[str, str], kinds: Mapping[str, str]) -> DataFrame:
-    texts = (f"{non_blank_sql(cell)} AS {name}" for name, cell in cells.items())
+    texts = (
+        f"{non_blank_sql(cell) if kinds[name] == 'string' else cell} AS {name}"
+        for name, cell in cells.items()
+    )
     return cast_to_schema(rows.selectExpr("* EXCEPT (celdas)", *texts), kinds)

@@ -16,7 +16,7 @@ from paytally.functions.banking import (
     split_signed_amount,
 )
 from paytally.functions.conditions import first_failure
-from paytally.functions.parsing import to_iso_date
+from paytally.functions.parsing import to_bank_amount, to_iso_date, to_long
 from paytally.functions.text import trimmed_sql
 from paytally.operators.joins import lookup
 from paytally.operators.ordering import dense_block, with_earlier_max
@@ -25,9 +25,8 @@ from paytally.operators.sheets import (
     FILE_ORDER,
     MONTHLY_STATEMENT,
     bind_at_positions,
-    cast_to_schema,
     data_rows,
-    header_positions,
+    header_names,
     rows_of,
 )
 
@@ -75,10 +74,12 @@ ACCOUNT_TAG, BENEFICIARY_TAG, PURPOSE_TAG = "CUENTA:", "NOM BENEF:", "CONCEPTO:"
 def judge_daily_statements(sheets: DataFrame) -> DataFrame:
     """Each daily statement's `codigoerror`, and the `positions` of its columns."""
     is_header = F.col("fila") == DAILY_STATEMENT.header_row
-    positions = ", ".join(f"nvl(max(positions[{i}]), 0)" for i in range(len(DAILY_HEADERS)))
+    positions = ", ".join(
+        f"int(nvl(max(array_position(headers, '{name}')), 0))" for name in DAILY_HEADERS
+    )
     return (
         rows_of(sheets, DAILY_STATEMENT)
-        .withColumn("positions", F.when(is_header, header_positions(DAILY_HEADERS)))
+        .withColumn("headers", F.when(is_header, header_names()))
         .groupBy("ruta", "hoja")
         .agg(F.expr("max(size(celdas)) AS width"), F.expr(f"array({positions}) AS positions"))
         .select(
@@ -126,30 +127,34 @@ def cut_fixed_width(lines: DataFrame, widths: Mapping[str, int] = MONTHLY_FIELD_
 
 
 def monthly_lines(sheets: DataFrame) -> DataFrame:
-    """The lines of monthly statements as text fields, but for `fecha_op`, which is a date.
+    """The typed lines of monthly statements. Blank numbers and sides are 0.
 
-    A line with that date opens a movement; the others are banners or continuation lines.
+    A line with a `fecha_op` opens a movement. The others are banners or continuation lines, of
+    which only `concepto` is read.
     """
     lines = rows_of(sheets, MONTHLY_STATEMENT).selectExpr(
         "ruta", "hoja", "fila", "nvl(get(celdas, 0), '') AS line"
     )
-    return cut_fixed_width(lines).withColumn("fecha_op", to_iso_date("fecha_op"))
+    zeroed = {name: F.expr(f"IF({name} = '', '0', {name})") for name in ("movto", "cargo", "abono")}
+    readers = {"fecha_val": to_iso_date, "movto": to_long}
+    readers |= dict.fromkeys(("cargo", "abono", "saldo"), to_bank_amount)
+    opens = F.isnotnull("fecha_op")
+    return (
+        cut_fixed_width(lines)
+        .withColumns({"fecha_op": to_iso_date("fecha_op"), **zeroed})
+        .withColumns({name: F.when(opens, read(name)) for name, read in readers.items()})
+    )
 
 
 def monthly_movements(lines: DataFrame) -> DataFrame:
-    """The opening lines, typed, with their signed `importe`. Blank numbers and sides are 0."""
-    zeroed = {name: F.expr(f"IF({name} = '', '0', {name})") for name in ("movto", "cargo", "abono")}
-    kinds = {"fecha_val": "iso_date", "movto": "bigint"}
-    kinds |= dict.fromkeys(("cargo", "abono", "saldo"), "bank_amount")
-    return cast_to_schema(
-        lines.where("fecha_op IS NOT NULL").withColumns(zeroed), kinds
-    ).withColumns(
-        {"importe": F.expr("abono - cargo"), "cheque": extract_cheque_number(F.col("concepto"))}
+    """The opening lines, with their signed `importe` and their cheque number."""
+    return lines.where("fecha_op IS NOT NULL").withColumns(
+        {"importe": F.expr("abono - cargo"), "cheque": extract_cheque_number(lines.concepto)}
     )
 
 
-def assemble_movements(lines: DataFrame) -> DataFrame:
-    """Monthly movements with the account and beneficiary from their continuation lines.
+def assemble_movements(movements: DataFrame, lines: DataFrame) -> DataFrame:
+    """Monthly `movements` with the account and beneficiary from their continuation `lines`.
 
     Only row numbers and tagged text take part in finding each line's movement, and that runs
     in blocks, so a statement of any length is spread over the cluster.
@@ -178,15 +183,11 @@ def assemble_movements(lines: DataFrame) -> DataFrame:
         .withColumnRenamed("earlier_max", "fila")
     )
     order, interbank = f"codigo = '{codes.PAYMENT_ORDER}'", f"codigo = '{codes.INTERBANK_PAYMENT}'"
-    return (
-        monthly_movements(lines)
-        .join(tags, FILE_ORDER, "left")
-        .selectExpr(
-            *MOVEMENT_COLUMNS,
-            f"nvl(IF({order} OR {interbank}, account, NULL), '') AS cuenta_pago",
-            f"""nvl(CASE WHEN {order} THEN beneficiary
-                WHEN {interbank} THEN beneficiary_or_purpose END, '') AS nombre_benef""",
-        )
+    return movements.join(tags, FILE_ORDER, "left").selectExpr(
+        *MOVEMENT_COLUMNS,
+        f"nvl(IF({order} OR {interbank}, account, NULL), '') AS cuenta_pago",
+        f"""nvl(CASE WHEN {order} THEN beneficiary
+            WHEN {interbank} THEN beneficiary_or_purpose END, '') AS nombre_benef""",
     )
 
 

@@ -6,6 +6,9 @@ publishes their rows together with their log entries.
 
 from __future__ import annotations
 
+from functools import partial
+from itertools import chain
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +19,8 @@ from paytally.operators.cheques import update_cheque_status
 from paytally.operators.ordering import next_free_number, number_rows
 from paytally.operators.paths import parse_paths
 from paytally.operators.payments import union_payees
-from paytally.operators.runs import live_runs, run_ids
-from paytally.operators.sheets import FILE_ORDER, MONTHLY_STATEMENT, rows_of
+from paytally.operators.runs import live_runs, of_runs, run_ids
+from paytally.operators.sheets import FILE_ORDER
 from paytally.plans.bookkeeping import (
     FileChoice,
     choose_files,
@@ -25,7 +28,8 @@ from paytally.plans.bookkeeping import (
     log_files,
     waiting_files,
 )
-from paytally.plans.reconciliation import totals_to_fund
+from paytally.plans.reconciliation import claims_on
+from paytally.session import together
 from paytally.sources.scratch import materialize
 from paytally.sources.warehouse import Append, Change, Replace, Warehouse
 
@@ -54,28 +58,32 @@ def load_bank_files(
         raise ValueError(f"load_type must be one of {', '.join(_LOAD_TYPES)}")
     books = Warehouse(spark, data_dir, store_dir)
     sheets, files = incoming_sheets(books, inbox), [file] if file else None
-    outcomes, changes = {}, []
+    log = partial(log_files, user=user, year=year, period=period)
+
+    def load_batches() -> list[Change]:
+        waiting = waiting_files(books, sheets, codes.TRANSFER_FILE, files)
+        outcomes, changes = _transfer_load(books, _of_period(waiting, year, period))
+        return [*changes, log(outcomes, codes.TRANSFER_FILE)]
+
+    def load_statements() -> list[Change]:
+        judged, new = _daily_load(books, waiting_files(books, sheets, codes.DAILY_STATEMENT, files))
+        new = materialize(tables.MOVEMENTS.conform(new))
+        movements = books.read_as_stored(tables.MOVEMENTS).unionByName(new)
+        linked = deposits.match_deposits(movements, claims_on(books, movements, year))
+        return [
+            books.write(Replace(tables.MOVEMENTS, linked)),
+            _cheque_states(books, new),
+            log(statements.judge_novelty(judged, new), codes.DAILY_STATEMENT),
+        ]
+
     if file and choose_files(sheets, files).isEmpty():
-        outcomes[load_type] = _missing_file(spark, file)
+        changes = [log(_missing_file(spark, file), load_type)]
     else:
-        if load_type != codes.DAILY_STATEMENT:
-            waiting = waiting_files(books, sheets, codes.TRANSFER_FILE, files)
-            outcomes[codes.TRANSFER_FILE], changes = _transfer_load(
-                books, _of_period(waiting, year, period)
-            )
-        if load_type != codes.TRANSFER_FILE:
-            waiting = waiting_files(books, sheets, codes.DAILY_STATEMENT, files)
-            outcomes[codes.DAILY_STATEMENT], new = _daily_load(books, waiting)
-            stored = books.read_as_stored(tables.MOVEMENTS)
-            linked = deposits.match_deposits(
-                stored.unionByName(tables.MOVEMENTS.conform(new)),
-                deposits.claims(totals_to_fund(books, year)),
-            )
-            changes += [Replace(tables.MOVEMENTS, linked), _cheque_states(books, new)]
-    logs = (log_files(judged, kind, user, year, period) for kind, judged in outcomes.items())
-    return books.publish(*changes, *logs)[tables.FILE_LOG].select(
-        "ruta", "tipo_carga", "codigoerror", "rows_loaded"
-    )
+        loads = {codes.TRANSFER_FILE: load_batches, codes.DAILY_STATEMENT: load_statements}
+        chosen = [loads[load_type]] if load_type else loads.values()
+        changes = chain.from_iterable(together(spark, *chosen))
+    outcomes = books.publish(*changes)[tables.FILE_LOG]
+    return outcomes.select("ruta", "tipo_carga", "codigoerror", "rows_loaded")
 
 
 def load_transfers(
@@ -120,13 +128,8 @@ def load_short_statement(
     """Load and return the new movements of overlapping daily statements, and update cheques."""
     books = Warehouse(spark, data_dir, store_dir)
     waiting = waiting_files(books, incoming_sheets(books, inbox), codes.DAILY_STATEMENT, files)
-    outcomes, new = _daily_load(books, waiting)
-    books.publish(
-        Append(tables.MOVEMENTS, new),
-        _cheque_states(books, new),
-        log_files(outcomes, codes.DAILY_STATEMENT, user),
-    )
-    return new
+    judged, new = _daily_load(books, waiting)
+    return _append_daily(books, judged, new, user).select(*statements.MOVEMENT_COLUMNS)
 
 
 def load_long_statement(
@@ -141,13 +144,15 @@ def load_long_statement(
     """Load and return the new movements of monthly statements. Cheques are left alone."""
     books = Warehouse(spark, data_dir, store_dir)
     waiting = waiting_files(books, incoming_sheets(books, inbox), codes.MONTHLY_STATEMENT, files)
-    movements = materialize(statements.assemble_movements(statements.monthly_lines(waiting)))
+    lines = materialize(statements.monthly_lines(waiting))
+    movements = statements.monthly_movements(lines)
     windows = statements.month_windows(movements)
-    new = materialize(statements.new_movements(movements, books.read(tables.MOVEMENTS), windows))
-    sent = rows_of(waiting, MONTHLY_STATEMENT).selectExpr("ruta", "0 AS codigoerror").distinct()
-    outcomes = statements.judge_novelty(sent, new)
-    books.publish(Append(tables.MOVEMENTS, new), log_files(outcomes, codes.MONTHLY_STATEMENT, user))
-    return new
+    new = statements.new_movements(movements, books.read(tables.MOVEMENTS), windows)
+    added = books.write(Append(tables.MOVEMENTS, statements.assemble_movements(new, lines)))
+    sent = lines.selectExpr("ruta", "0 AS codigoerror").distinct()
+    outcomes = statements.judge_novelty(sent, added.rows)
+    books.publish(added, log_files(outcomes, codes.MONTHLY_STATEMENT, user))
+    return added.rows.select(*statements.MOVEMENT_COLUMNS, *statements.BENEFICIARY_COLUMNS)
 
 
 def reconcile_incoming_statements(
@@ -165,15 +170,10 @@ def reconcile_incoming_statements(
     """
     books = Warehouse(spark, data_dir, store_dir)
     waiting = waiting_files(books, incoming_sheets(books, inbox), codes.DAILY_STATEMENT, files)
-    outcomes, new = _daily_load(books, waiting)
-    claims = deposits.claims(totals_to_fund(books))
-    written = books.publish(
-        Append(tables.MOVEMENTS, deposits.match_deposits(tables.MOVEMENTS.conform(new), claims)),
-        _cheque_states(books, new),
-        log_files(outcomes, codes.DAILY_STATEMENT, user),
-    )
+    judged, new = _daily_load(books, waiting)
+    new = materialize(tables.MOVEMENTS.conform(new))
     return (
-        written[tables.MOVEMENTS]
+        _append_daily(books, judged, deposits.match_deposits(new, claims_on(books, new)), user)
         .where(f"{deposits.IS_DEPOSIT} AND abono > 0")
         .select(*FILE_ORDER, *deposits.DEPOSIT, "ctrl_idx", "nombre_nomina")
     )
@@ -210,18 +210,22 @@ def _transfer_load(books: Warehouse, sheets: DataFrame) -> tuple[DataFrame, list
     totals, fees = books.read_as_stored(tables.TOTALS), books.read_as_stored(tables.FEES)
     runs = live_runs(books.read(tables.RUNS))
     paying = runs.join(totals.select("ctrl_idx").distinct(), "ctrl_idx")
-    matched = materialize(transfers.match_transfers(transfers.transfer_rows(sheets), employees))
-    checked = materialize(transfers.check_transfer_files(sheets, matched, paying, stored, employees))
-    files = transfers.refuse_repeated_files(checked)
-
-    used = stored.select("ctrl_id").union(books.read(tables.TRANSFER_BATCHES).select("ctrl_id"))
-    first_batch = next_free_number(used, "ctrl_id")
+    batch_ids = stored.select("ctrl_id").union(books.read(tables.TRANSFER_BATCHES).select("ctrl_id"))
+    matched, first_batch, first_id = together(
+        books.spark,
+        lambda: materialize(transfers.match_transfers(transfers.transfer_rows(sheets), employees)),
+        lambda: next_free_number(batch_ids, "ctrl_id"),
+        lambda: next_free_number(stored, "id"),
+    )
+    checked = transfers.check_transfer_files(sheets, matched, paying, stored, employees)
+    files = transfers.refuse_repeated_files(materialize(checked))
     batches = number_rows(files.where("codigoerror = 0"), ["ruta"], "ctrl_id", first_batch)
-    rows = transfers.batch_transfers(matched, batches, next_free_number(stored, "id"))
+    rows = transfers.batch_transfers(matched, batches, first_id)
     # Only the runs of the loaded periods are written again, with their marks.
     paid_runs = run_ids(runs.join(batches, PERIOD, "left_semi"))
-    is_paid = F.col("ctrl_idx").isin(paid_runs)
-    totals, fees = transfers.mark_paid_by_transfer(totals.where(is_paid), fees.where(is_paid), runs, rows)
+    totals, fees = transfers.mark_paid_by_transfer(
+        of_runs(totals, paid_runs), of_runs(fees, paid_runs), runs, rows
+    )
     changes = [
         Append(tables.TRANSFERS, rows),
         Append(tables.TRANSFER_BATCHES, batches.drop("width", "codigoerror")),
@@ -233,14 +237,22 @@ def _transfer_load(books: Warehouse, sheets: DataFrame) -> tuple[DataFrame, list
 
 
 def _daily_load(books: Warehouse, sheets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The outcome of each daily statement, and the new movements of the accepted ones."""
-    files = materialize(statements.judge_daily_statements(sheets))
+    """Each daily statement with the verdict on its form, and the new movements of sound ones."""
+    judged = materialize(statements.judge_daily_statements(sheets))
     movements = materialize(
-        statements.book_daily_movements(statements.daily_movements(sheets, files))
+        statements.book_daily_movements(statements.daily_movements(sheets, judged))
     )
     windows = statements.value_date_windows(movements)
-    new = materialize(statements.new_movements(movements, books.read(tables.MOVEMENTS), windows))
-    return statements.judge_novelty(files, new), new
+    return judged, statements.new_movements(movements, books.read(tables.MOVEMENTS), windows)
+
+
+def _append_daily(books: Warehouse, judged: DataFrame, new: DataFrame, user: str | None) -> DataFrame:
+    added = books.write(Append(tables.MOVEMENTS, new))
+    outcomes = statements.judge_novelty(judged, added.rows)
+    books.publish(
+        added, _cheque_states(books, added.rows), log_files(outcomes, codes.DAILY_STATEMENT, user)
+    )
+    return added.rows
 
 
 def _cheque_states(books: Warehouse, movements: DataFrame) -> Replace:
@@ -248,10 +260,13 @@ def _cheque_states(books: Warehouse, movements: DataFrame) -> Replace:
 
 
 def _of_period(sheets: DataFrame, year: int | None, period: str | None) -> DataFrame:
-    for column, wanted in (("anio", year), ("quincena", period)):
+    if year is None and period is None:
+        return sheets
+    files = parse_paths(sheets.select("ruta").distinct())
+    for column, wanted in zip(PERIOD, (year, period)):
         if wanted is not None:
-            sheets = parse_paths(sheets).where(F.col(column) == wanted).select(*sheets.columns)
-    return sheets
+            files = files.where(F.col(column) == wanted)
+    return choose_files(sheets, files)
 
 
 def _missing_file(spark: SparkSession, file: str) -> DataFrame:

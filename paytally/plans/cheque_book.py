@@ -87,16 +87,17 @@ def import_cheques(
     """
     books = Warehouse(spark, data_dir, store_dir)
     waiting = waiting_files(books, incoming_sheets(books, inbox), codes.CHEQUE_REGISTER, files)
-    rows = cheques.register_rows(waiting)
-    new = materialize(cheques.new_cheques(cheques.register_cheques(rows), books.read(tables.CHEQUES)))
+    rows = materialize(cheques.register_rows(waiting))
+    new = cheques.new_cheques(cheques.register_cheques(rows), books.read(tables.CHEQUES))
+    added = books.write(Append(tables.CHEQUES, new))
     sent = rows_of(waiting, CHEQUE_REGISTER).selectExpr("ruta", "0 AS codigoerror").distinct()
     doubts = check_widths(waiting, CHEQUE_REGISTER).unionByName(cheques.incomplete_cheques(rows))
     books.publish(
-        Append(tables.CHEQUES, new),
+        added,
         warn(books, doubts),
-        log_files(with_rows_loaded(sent, new), codes.CHEQUE_REGISTER, user),
+        log_files(with_rows_loaded(sent, added.rows), codes.CHEQUE_REGISTER, user),
     )
-    return new
+    return added.rows.select(*cheques.IMPORTED_COLUMNS)
 
 
 def clean_cheque_listings(

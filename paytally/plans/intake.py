@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from paytally import tables
 from paytally.operators import paths, rosters, sheet_checks
 from paytally.operators.runs import PENDING, find_runs
-from paytally.operators.sheets import ROSTER, bind_by_header
 from paytally.plans.bookkeeping import incoming_sheets
+from paytally.session import together
 from paytally.sources.scratch import materialize
 from paytally.sources.warehouse import Replace, Warehouse
 
@@ -36,7 +36,7 @@ def check_roster_ids(spark: SparkSession, data_dir: str, store_dir: str | None =
     """List every employee id that would refuse a pending run, so all can be fixed at once."""
     books = Warehouse(spark, data_dir, store_dir)
     pending = find_runs(books.read(tables.RUNS), PENDING)
-    roster = rosters.roster_rows(books.read(tables.SHEETS), pending)
+    roster = rosters.Rosters(books.read(tables.SHEETS)).rows(pending)
     return rosters.check_roster_ids(roster, books.read(tables.EMPLOYEES))
 
 
@@ -59,18 +59,18 @@ def quarantine_unreadable_cells(
     The typed rows are published as the outputs `typed_rosters` and `typed_detail`.
     """
     books = Warehouse(spark, data_dir, store_dir)
-    as_text = dict.fromkeys(rosters.ROSTER_COLUMNS, "string")
-    inputs = {
-        "typed_rosters": (
-            bind_by_header(books.read(tables.SHEETS), ROSTER, as_text),
-            sheet_checks.ROSTER_READERS,
-        ),
-        "typed_detail": (books.read(tables.DETAIL), sheet_checks.DETAIL_READERS),
-    }
-    folders = {name: books.new_output(name) for name in inputs}
-    roster, detail = (
-        materialize(sheet_checks.read_keeping_rejects(*inputs[name]), folders[name])
-        for name in inputs
-    )
-    rejects = Replace(tables.QUARANTINE, sheet_checks.quarantine(roster, detail))
-    return books.publish(rejects, outputs=folders)[tables.QUARANTINE]
+    folders = {name: books.new_output(name) for name in ("typed_rosters", "typed_detail")}
+
+    def type_rosters() -> DataFrame:
+        as_text = dict.fromkeys(rosters.ROSTER_COLUMNS, "string")
+        rows = rosters.Rosters(books.read(tables.SHEETS)).cells(as_text)
+        typed = sheet_checks.read_keeping_rejects(rows, sheet_checks.ROSTER_READERS)
+        return materialize(typed, folders["typed_rosters"])
+
+    def type_detail() -> DataFrame:
+        rows = books.read(tables.DETAIL)
+        typed = sheet_checks.read_keeping_rejects(rows, sheet_checks.DETAIL_READERS)
+        return materialize(typed, folders["typed_detail"])
+
+    rejects = sheet_checks.quarantine(*together(spark, type_rosters, type_detail))
+    return books.publish(Replace(tables.QUARANTINE, rejects), outputs=folders)[tables.QUARANTINE]

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from paytally import codes, tables
 from paytally.operators import admission, contractors, details, employees, paths
 from paytally.operators.ordering import next_free_number
-from paytally.operators.rosters import HAS_ROSTER, roster_rows
-from paytally.operators.runs import PENDING, find_runs, live_runs, run_ids
+from paytally.operators.rosters import HAS_ROSTER, Rosters
+from paytally.operators.runs import PENDING, find_runs, live_runs, of_runs, run_ids
 from paytally.operators.sheet_checks import check_widths
 from paytally.operators.sheets import CONTRACTOR_FEES, CONTRACTOR_TOTALS
 from paytally.operators.totals import assign_row_keys, build_totals, judge_totals
@@ -29,8 +29,9 @@ from paytally.plans.bookkeeping import (
     warn,
 )
 from paytally.plans.staff import PERSONAL_STEP, POSITION_STEP
+from paytally.session import together
 from paytally.sources.scratch import materialize
-from paytally.sources.warehouse import Append, Replace, Warehouse
+from paytally.sources.warehouse import Append, Change, Replace, Warehouse
 
 TOTALS_STEP, DETAILS_STEP, FEES_STEP = "totals", "details", "fees"
 ALL_STEPS = (PERSONAL_STEP, POSITION_STEP, TOTALS_STEP, DETAILS_STEP, FEES_STEP)
@@ -65,37 +66,35 @@ def load_payroll(
     if inbox:
         pending, sheets, detail = _read_payroll_files(books, pending, inbox, files)
     else:
-        sheets, detail = choose_files(books.read(tables.SHEETS), files), books.read(tables.DETAIL)
-
-    stored = books.read_as_stored(tables.EMPLOYEES)
-    roster = materialize(roster_rows(sheets, pending, tables.EMPLOYEE_FIELDS | tables.PAY_AMOUNTS))
-    totals = materialize(build_totals(roster, detail, pending))
+        waiting = run_ids(pending)
+        sheets = choose_files(books.read(tables.SHEETS), files)
+        detail = of_runs(books.read(tables.DETAIL), waiting)
+
+    stored, rosters = books.read_as_stored(tables.EMPLOYEES), Rosters(sheets)
+    roster = materialize(rosters.rows(pending, tables.EMPLOYEE_FIELDS | tables.PAY_AMOUNTS))
+    totals = assign_row_keys(build_totals(roster, detail, pending), books.read(tables.TOTALS))
+    roster_files = rosters.check_required_columns(tables.EMPLOYEE_FIELDS)
     requests = admission.describe_requests(
-        pending, live_runs(registry), calendar, sheets, detail, totals
+        pending, live_runs(registry), calendar, sheets, roster_files, detail, totals
     )
     outcomes = admission.admit_runs(requests, roster, stored)
 
     accepted = run_ids(outcomes.where("codigoerror = 0"))
-    is_accepted = F.col("ctrl_idx").isin(accepted)
     runs, sheets, roster, detail, totals = (
-        rows.where(is_accepted) for rows in (pending, sheets, roster, detail, totals)
+        of_runs(rows, accepted) for rows in (pending, sheets, roster, detail, totals)
     )
-    totals = assign_row_keys(totals, books.read(tables.TOTALS))
     hired = employees.insert_employees(stored, roster)
     master = employees.terminate_employees(hired, roster, runs, calendar, date.today())
-    catalog = materialize(details.upsert_concepts(books.read(tables.CONCEPTS), detail))
+    changed = employees.diff_fields(hired, roster, tables.EMPLOYEE_FIELDS)
     closed = admission.close_runs(books.read_as_stored(tables.RUNS), outcomes, datetime.now(UTC))
-    descriptions = details.describe_off_cycle_runs(runs, detail, catalog)
     # Rows that a stopped or stepwise load left for these runs must not go live with them.
     books.publish(
         Replace(tables.EMPLOYEES, master),
-        Append(tables.CHANGE_LOG, employees.diff_fields(hired, roster, tables.EMPLOYEE_FIELDS), accepted),
+        Append(tables.CHANGE_LOG, changed, accepted),
         Append(tables.TOTALS, totals, accepted),
         Append(tables.FEES, contractors.join_contractor_sheets(sheets), accepted),
-        *_append_lines(detail, totals, accepted),
+        *_detail_changes(books, runs, detail, totals, closed, accepted),
         *([Append(tables.DETAIL, detail, accepted)] if inbox else []),
-        Replace(tables.CONCEPTS, catalog),
-        Replace(tables.RUNS, details.with_descriptions(closed, descriptions)),
         warn(books, check_widths(sheets, CONTRACTOR_FEES, CONTRACTOR_TOTALS)),
         log_runs(books, outcomes, *ALL_STEPS),
     )
@@ -108,15 +107,16 @@ def load_totals(spark: SparkSession, data_dir: str, store_dir: str | None = None
     A run whose pay date belongs to a live run is refused: its files were loaded before.
     """
     books = Warehouse(spark, data_dir, store_dir)
-    registry, detail = books.read(tables.RUNS), books.read(tables.DETAIL)
+    registry = books.read(tables.RUNS)
     runs = not_yet_loaded(books, TOTALS_STEP, find_runs(registry, PENDING).where(HAS_ROSTER))
-    roster = roster_rows(books.read(tables.SHEETS), runs, tables.PAY_AMOUNTS)
-    totals = materialize(build_totals(roster, detail, runs))
+    detail = of_runs(books.read(tables.DETAIL), run_ids(runs))
+    roster = Rosters(books.read(tables.SHEETS)).rows(runs, tables.PAY_AMOUNTS)
+    totals = assign_row_keys(build_totals(roster, detail, runs), books.read(tables.TOTALS))
     outcomes = materialize(judge_totals(runs, totals, detail, live_runs(registry)))
     accepted = run_ids(outcomes.where("codigoerror = 0"))
-    keyed = assign_row_keys(totals.where(totals.ctrl_idx.isin(accepted)), books.read(tables.TOTALS))
     written = books.publish(
-        Append(tables.TOTALS, keyed, accepted), log_runs(books, outcomes, TOTALS_STEP)
+        Append(tables.TOTALS, of_runs(totals, accepted), accepted),
+        log_runs(books, outcomes, TOTALS_STEP),
     )
     return written[tables.TOTALS].drop("pago_trf", "referencia")
 
@@ -131,13 +131,9 @@ def load_details(spark: SparkSession, data_dir: str, store_dir: str | None = Non
     detail = not_yet_loaded(books, DETAILS_STEP, books.read(tables.DETAIL))
     outcomes = materialize(details.check_payroll_loaded(detail, totals))
     detail = of_accepted_runs(detail, outcomes)
-    catalog = materialize(details.upsert_concepts(books.read(tables.CONCEPTS), detail))
     runs = of_accepted_runs(find_runs(books.read(tables.RUNS)), outcomes)
-    descriptions = details.describe_off_cycle_runs(runs, detail, catalog)
     written = books.publish(
-        *_append_lines(detail, totals),
-        Replace(tables.CONCEPTS, catalog),
-        Replace(tables.RUNS, details.with_descriptions(books.read_as_stored(tables.RUNS), descriptions)),
+        *_detail_changes(books, runs, detail, totals, books.read_as_stored(tables.RUNS)),
         log_runs(books, outcomes, DETAILS_STEP),
     )
     return details.union_sides(written[tables.EARNINGS], written[tables.DEDUCTIONS])
@@ -166,7 +162,7 @@ def load_contractors(spark: SparkSession, data_dir: str, store_dir: str | None =
     sheets = books.read(tables.SHEETS)
     outcomes = materialize(contractors.judge_contractor_files(runs, sheets))
     accepted = run_ids(outcomes.where("codigoerror = 0"))
-    fees = contractors.join_contractor_sheets(sheets.where(sheets.ctrl_idx.isin(accepted)))
+    fees = contractors.join_contractor_sheets(of_runs(sheets, accepted))
     sent = sheets.join(runs, "ctrl_idx", "left_semi")
     written = books.publish(
         Append(tables.FEES, fees, accepted),
@@ -197,10 +193,34 @@ def describe_off_cycle_runs(
     return descriptions
 
 
-def _append_lines(detail: DataFrame, totals: DataFrame, replacing: Sequence[int] = ()) -> list[Append]:
+def _detail_changes(
+    books: Warehouse,
+    runs: DataFrame,
+    detail: DataFrame,
+    totals: DataFrame,
+    registry: DataFrame,
+    replacing: Sequence[int] = (),
+) -> list[Change]:
+    """The lines of `runs`, the catalog with their concepts, and `registry` with their names."""
+    concepts = details.upsert_concepts(books.read(tables.CONCEPTS), detail)
+    lines, catalog = together(
+        books.spark,
+        lambda: _append_lines(detail, totals, replacing),
+        lambda: books.write(Replace(tables.CONCEPTS, concepts)),
+    )
+    descriptions = details.describe_off_cycle_runs(runs, detail, catalog.rows)
+    return [*lines, catalog, Replace(tables.RUNS, details.with_descriptions(registry, descriptions))]
+
+
+def _append_lines(
+    detail: DataFrame, totals: DataFrame, replacing: Sequence[int] = ()
+) -> list[Append]:
     lines = materialize(details.attach_period_key(detail, totals))
     earnings, deductions = details.split_earnings_deductions(lines)
-    return [Append(tables.EARNINGS, earnings, replacing), Append(tables.DEDUCTIONS, deductions, replacing)]
+    return [
+        Append(tables.EARNINGS, earnings, replacing),
+        Append(tables.DEDUCTIONS, deductions, replacing),
+    ]
 
 
 def _request_run(books: Warehouse, year: int, period: str, run_type: str) -> None:

@@ -15,13 +15,15 @@ built AS (
         {sql.pay_date("d.fec_pago")} AS fec_pago, {", ".join(BUDGET_CODES)}
     FROM roster r LEFT JOIN first_lines d USING (ctrl_idx, id_empleado)
     WHERE state = 'pending' AND run_type <> 'Honorarios'
-        AND ctrl_idx IN (SELECT ctrl_idx FROM detalle)
     QUALIFY row_number() OVER (PARTITION BY ctrl_idx, id_empleado ORDER BY ruta, r.fila) = 1
 ),
+keyed AS (
+    SELECT (SELECT coalesce(max(key_quincena), 0) FROM empleados_totales)
+        + row_number() OVER (ORDER BY ctrl_idx, id_empleado) AS key_quincena, *
+    FROM built
+),
 dates AS (SELECT ctrl_idx, first(fec_pago ORDER BY id_empleado) AS paid FROM built GROUP BY ALL)
-SELECT (SELECT coalesce(max(key_quincena), 0) FROM empleados_totales)
-    + row_number() OVER (ORDER BY ctrl_idx, id_empleado) AS key_quincena, built.*
-FROM built JOIN dates USING (ctrl_idx)
+SELECT keyed.* FROM keyed JOIN dates USING (ctrl_idx) SEMI JOIN detalle USING (ctrl_idx)
 WHERE NOT EXISTS (SELECT 1 FROM live WHERE run_pay_date = paid)"""
 
 EARNINGS_AND_DEDUCTIONS = f"""

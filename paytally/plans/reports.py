@@ -12,7 +12,7 @@ from paytally import codes, tables
 from paytally.operators import line_analysis, pay_analysis, payment_reports, payments, rollups
 from paytally.operators.calendar import PERIOD
 from paytally.operators.ordering import sort_report
-from paytally.operators.runs import live_runs, run_ids
+from paytally.operators.runs import live_runs, of_runs, run_ids
 from paytally.sources.csv_reports import write_monthly_csv
 from paytally.sources.scratch import materialize
 from paytally.sources.warehouse import Append, Replace, Warehouse
@@ -137,10 +137,9 @@ def payslips(
     """Publish and return a payslip per employee and live run, replacing only those runs' slips."""
     books = Warehouse(spark, data_dir, store_dir)
     runs = run_ids(live_runs(books.read(tables.RUNS), year, periods, run_type))
-    is_chosen = F.col("ctrl_idx").isin(runs)
     slips = line_analysis.payslips(
-        books.read(tables.TOTALS).where(is_chosen),
-        books.read(tables.DETAIL).where(is_chosen),
+        of_runs(books.read(tables.TOTALS), runs),
+        of_runs(books.read(tables.DETAIL), runs),
         books.read(tables.EMPLOYEES),
         books.read(tables.CONCEPTS),
     )
@@ -201,7 +200,8 @@ def _star(books: Warehouse, year: int | None, periods: Sequence[str] | None) ->
 
 def _runs_by_month(books: Warehouse, year: int | None, month: int | None) -> DataFrame:
     runs = live_runs(books.read(tables.RUNS))
-    return payment_reports.runs_by_month(runs, books.read(tables.CALENDAR), year, month)
+    calendar = books.read(tables.CALENDAR)
+    return materialize(payment_reports.runs_by_month(runs, calendar, year, month))
 
 
 def _employee_payments(books: Warehouse) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paytally import codes, tables
 from paytally.operators import employees, workforce
-from paytally.operators.rosters import RESTATES_EMPLOYEES, judge_rosters, roster_rows
+from paytally.operators.rosters import RESTATES_EMPLOYEES, Rosters, judge_rosters
 from paytally.operators.runs import CANCELLED, PENDING, find_runs, live_runs
 from paytally.plans.bookkeeping import log_runs, not_yet_loaded, of_accepted_runs
 from paytally.sources.scratch import materialize
@@ -43,7 +43,7 @@ def sync_positions(
 def insert_employees(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Add the unknown ids of pending rosters to the master, unchecked, and return the master."""
     books = Warehouse(spark, data_dir, store_dir)
-    roster = roster_rows(books.read(tables.SHEETS), _pending(books), tables.EMPLOYEE_FIELDS)
+    roster = _rosters(books).rows(_pending(books), tables.EMPLOYEE_FIELDS)
     master = employees.insert_employees(books.read(tables.EMPLOYEES), roster)
     return _publish_master(books, master).drop("terminated_by")
 
@@ -59,7 +59,7 @@ def terminate_employees(
     runs = _pending(books)
     master = employees.terminate_employees(
         books.read_as_stored(tables.EMPLOYEES),
-        roster_rows(books.read(tables.SHEETS), runs),
+        _rosters(books).rows(runs),
         runs,
         books.read(tables.CALENDAR),
         today,
@@ -74,7 +74,7 @@ def apply_roster_changes(
 ) -> DataFrame:
     """Overwrite the master's fields with the newest values in pending rosters, and return it."""
     books = Warehouse(spark, data_dir, store_dir)
-    roster = roster_rows(books.read(tables.SHEETS), _pending(books), tables.EMPLOYEE_FIELDS)
+    roster = _rosters(books).rows(_pending(books), tables.EMPLOYEE_FIELDS)
     master = employees.apply_changes(books.read_as_stored(tables.EMPLOYEES), roster)
     return _publish_master(books, master).drop("added_by", "terminated_by")
 
@@ -85,7 +85,7 @@ def absent_employees(spark: SparkSession, data_dir: str, store_dir: str | None =
     registry = books.read(tables.RUNS)
     regular = find_runs(registry, PENDING, run_type=codes.REGULAR)
     return workforce.absent_employees(
-        roster_rows(books.read(tables.SHEETS), regular),
+        _rosters(books).rows(regular),
         books.read(tables.EMPLOYEES),
         books.read(tables.TOTALS).join(live_runs(registry), "ctrl_idx", "left_semi"),
     )
@@ -101,16 +101,17 @@ def position_history(spark: SparkSession, data_dir: str, store_dir: str | None =
     """Publish the versions of each employee's unit, class, level, job and account."""
     books = Warehouse(spark, data_dir, store_dir)
     runs = find_runs(books.read(tables.RUNS)).where(f"state != '{CANCELLED}' AND {RESTATES_EMPLOYEES}")
-    roster = roster_rows(books.read(tables.SHEETS), runs, workforce.TRACKED_CODES)
+    roster = _rosters(books).rows(runs, workforce.TRACKED_CODES)
     history = Replace(tables.POSITION_HISTORY, workforce.position_history(roster))
     return books.publish(history)[tables.POSITION_HISTORY]
 
 
 def _sync(books: Warehouse, step: str, fields: Iterable[str], terminate_on: date | None) -> DataFrame:
     runs = not_yet_loaded(books, step, _pending(books))
-    sheets, stored = books.read(tables.SHEETS), books.read_as_stored(tables.EMPLOYEES)
-    roster = materialize(roster_rows(sheets, runs, tables.EMPLOYEE_FIELDS))
-    outcomes = materialize(judge_rosters(runs, sheets, roster, stored, fields))
+    rosters, stored = _rosters(books), books.read_as_stored(tables.EMPLOYEES)
+    roster = materialize(rosters.rows(runs, tables.EMPLOYEE_FIELDS))
+    files = rosters.check_required_columns(fields)
+    outcomes = materialize(judge_rosters(runs, files, roster, stored))
     roster = of_accepted_runs(roster, outcomes)
     master = employees.insert_employees(stored, roster)
     if terminate_on:
@@ -123,6 +124,10 @@ def _sync(books: Warehouse, step: str, fields: Iterable[str], terminate_on: date
     )[tables.CHANGE_LOG]
 
 
+def _rosters(books: Warehouse) -> Rosters:
+    return Rosters(books.read(tables.SHEETS))
+
+
 def _pending(books: Warehouse) -> DataFrame:
     return find_runs(books.read(tables.RUNS), PENDING)
 

@@ -1,15 +1,18 @@
-"""A Spark session with the settings that suit these jobs.
+"""The Spark session: settings that suit these jobs, and two helpers for running on it.
 
 The library works in any session; these settings only make it faster or sturdier.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from types import ModuleType
+from typing import Any
 
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
+from pyspark.util import inheritable_thread_target
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -22,6 +25,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a Python call site for each column triples the time spent building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The JVM only interprets larger methods, which halves the speed of typing a wide roster.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # One load compiles more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
@@ -35,6 +40,13 @@ def build_session(
     return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
 
 
+def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps at once, so that the tail of one does not leave the cluster idle."""
+    with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 def ship_with_tasks(module: ModuleType) -> None:
     """Send a self-contained module's code along with its tasks, so executors need not have it."""
     cloudpickle.register_pickle_by_value(module)

@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from paytally.operators.runs import of_runs
 from paytally.sources.scratch import materialize
 from paytally.sources.warehouse import Append, Warehouse
 from paytally.tables import Table
@@ -30,7 +31,7 @@ class BatchTable(ABC):
         """The stored rows, of the given runs only. The filter reaches the files or the database."""
         rows = self._rows()
         if runs is not None:
-            rows = rows.where(F.col("ctrl_idx").isin(list(runs)))
+            rows = of_runs(rows, runs)
         return rows.select(*columns)
 
     @abstractmethod

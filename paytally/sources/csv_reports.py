@@ -25,20 +25,19 @@ def write_monthly_csv(
     fields = {name: kind for name, kind in report.dtypes if name != "report_month"}
     header = ",".join(f'"{name}"' for name in fields)
     cells = ", ".join(_cell(name, kind) for name, kind in fields.items())
-    lines = report.selectExpr("report_month", *order, "true AS is_data", f"concat_ws(',', {cells}) AS line")
     headers = report.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(list(months)).cast("array<date>")).alias("report_month"),
-        F.lit(False).alias("is_data"),
-        F.lit(header).alias("line"),
+        F.lit(True).alias("is_header"),
     )
+    rows = report.unionByName(headers, allowMissingColumns=True)
     # A month that continues in another partition continues in another file.
-    continues = F.when(is_first_in_partition() & F.col("is_data"), header)
-    (
-        sort_report(lines.unionByName(headers, allowMissingColumns=True), "report_month", "is_data", *order)
-        .select("report_month", F.concat_ws("\n", continues, "line"))
-        .write.partitionBy("report_month")
-        .text(folder)
+    line = F.concat_ws(
+        "\n",
+        F.when(is_first_in_partition() | F.col("is_header"), header),
+        F.expr(f"IF(is_header, NULL, concat_ws(',', {cells}))"),
     )
+    ordered = sort_report(rows, "report_month", "is_header", *order).select("report_month", line)
+    ordered.write.partitionBy("report_month").text(folder)
     return {month: f"{folder}/report_month={month}" for month in months}
 
 

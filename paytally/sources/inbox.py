@@ -33,7 +33,7 @@ def read_inbox(spark: SparkSession, folder: str) -> Inbox:
     """
     workbooks = scan_workbooks(spark, folder)
     known = [layout.sheet for layout in (*layouts.WORKBOOK_LAYOUTS, layouts.DETAIL_LINES)]
-    has_detail_header = layouts.header_positions([_DETAIL_HEADER], ignore_case=True)[0] > 0
+    has_detail_header = F.array_contains(layouts.header_names(ignore_case=True), _DETAIL_HEADER)
     files = workbooks.rows.groupBy("ruta").agg(
         F.bool_or(F.col("hoja").isin(known)).alias("is_named"),
         F.bool_or(F.expr("sheet_no = 1 AND fila = 1") & has_detail_header).alias("is_detail"),

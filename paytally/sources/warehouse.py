@@ -12,15 +12,14 @@ import json
 import uuid
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.util import inheritable_thread_target
 
 from paytally.functions.text import trimmed_sql
+from paytally.session import together
 from paytally.sources.files import Folder
 from paytally.sources.scratch import fresh_folder
 from paytally.tables import PADDED_KEYS, Table
@@ -45,7 +44,16 @@ class Replace:
     rows: DataFrame
 
 
-Change = Append | Replace
+@dataclass(frozen=True)
+class Written:
+    """A change that is in the store but not yet published. `rows` reads it from there."""
+
+    change: Append | Replace
+    name: str
+    rows: DataFrame
+
+
+Change = Append | Replace | Written
 
 
 class Warehouse:
@@ -82,7 +90,7 @@ class Warehouse:
             scan = self._scan(table, folders)
             scans.append(scan.where(~F.col("ctrl_idx").isin(*replaced)) if replaced else scan)
         if not scans:
-            return table.conform(self.spark.range(0).select())
+            return table.conform(self.spark.range(1).select().limit(0))
         return reduce(DataFrame.unionByName, scans)
 
     def has_table(self, table: Table) -> bool:
@@ -99,6 +107,16 @@ class Warehouse:
         """The folder that was last published under `name`."""
         return self.store.path(self._manifest["outputs"][name])
 
+    def write(self, change: Change) -> Written:
+        """Write a change ahead of its publication, so that other changes can be based on it."""
+        if isinstance(change, Written):
+            return change
+        table = change.table
+        name = f"{table.name}/{uuid.uuid4().hex}"
+        folder = self.store.path(name)
+        table.conform(change.rows).write.parquet(folder, partitionBy=table.partition_by or None)
+        return Written(change, name, self._scan(table, [folder]))
+
     def publish(
         self, *changes: Change, outputs: Mapping[str, str] | None = None, batch: str | None = None
     ) -> dict[Table, DataFrame]:
@@ -109,19 +127,12 @@ class Warehouse:
         """
         if batch and self.has_batch(batch):
             return {}
-        with ThreadPoolExecutor(max_workers=max(len(changes), 1)) as pool:
-            writes = [
-                pool.submit(inheritable_thread_target(self.spark)(self._write), change)
-                for change in changes
-            ]
-        written = [(change, write.result()) for change, write in zip(changes, writes)]
-
-        tables = dict(self._manifest["tables"])
-        folders = defaultdict(list)
-        for change, name in written:
-            earlier = tables.get(change.table.name) or self._parts(change.table)
-            tables[change.table.name] = [*_surviving(earlier, change), _part(name, published=True)]
-            folders[change.table].append(self.store.path(name))
+        tables, new_rows = dict(self._manifest["tables"]), defaultdict(list)
+        for written in together(self.spark, *(partial(self.write, change) for change in changes)):
+            table = written.change.table
+            earlier = _surviving(tables.get(table.name) or self._parts(table), written.change)
+            tables[table.name] = [*earlier, _part(written.name, published=True)]
+            new_rows[table].append(written.rows)
         inside = self.store.path("")
         manifest = {
             "version": self._manifest["version"] + 1,
@@ -132,14 +143,7 @@ class Warehouse:
         }
         self.store.create_text(f"{_MANIFESTS}/{manifest['version']:010}.json", json.dumps(manifest))
         self._manifest = manifest
-        return {table: self._scan(table, paths) for table, paths in folders.items()}
-
-    def _write(self, change: Change) -> str:
-        table = change.table
-        name = f"{table.name}/{uuid.uuid4().hex}"
-        writer = table.conform(change.rows).write.partitionBy(*table.partition_by)
-        writer.parquet(self.store.path(name))
-        return name
+        return {table: reduce(DataFrame.unionByName, rows) for table, rows in new_rows.items()}
 
     def _parts(self, table: Table) -> list[dict]:
         if table.name in self._manifest["tables"]:
@@ -165,7 +169,7 @@ def _part(name: str, published: bool) -> dict:
     return {"name": name, "published": published, "replaced_runs": []}
 
 
-def _surviving(parts: list[dict], change: Change) -> list[dict]:
+def _surviving(parts: list[dict], change: Append | Replace) -> list[dict]:
     if isinstance(change, Replace):
         return []
     return [

@@ -65,6 +65,7 @@ class _Workbook:
         self._archive = ZipFile(io.BytesIO(content))
         book = self._tree("xl/workbook.xml")
         self._namespace = book.tag.removesuffix("workbook")
+        self._plain = self._namespace + "t"
         members = {
             link.get("Id"): posixpath.join("xl", link.get("Target", "")).lstrip("/")
             for link in self._tree("xl/_rels/workbook.xml.rels")
@@ -99,7 +100,7 @@ class _Workbook:
     def _value(self, cell: Element) -> str:
         kind = cell.get("t", "n")
         if kind == "inlineStr":
-            return "".join(map(self._text, cell))
+            return self._text(cell[-1]) if len(cell) else ""
         value = cell.findtext(self._namespace + "v")
         if not value:
             return ""
@@ -117,8 +118,11 @@ class _Workbook:
 
     def _text(self, item: Element) -> str:
         """A plain or rich-text string, without its phonetic hints."""
-        plain, run = self._namespace + "t", self._namespace + "r"
-        text = item.findtext(plain) or "".join(r.findtext(plain, "") for r in item.findall(run))
+        text = item.findtext(self._plain) or "".join(
+            run.findtext(self._plain, "") for run in item.findall(self._namespace + "r")
+        )
+        if "_x" not in text:
+            return text
         return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
 
     def _tree(self, member: str) -> Element:

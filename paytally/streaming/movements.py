@@ -116,19 +116,19 @@ def track_funding(books: Warehouse, movements: Feed) -> DataFrame:
 
     The payroll totals are those at the start of the stream.
     """
-    claims = materialize(deposits.claims(totals_to_fund(books)))
-    links = (
-        movements.read(books.spark, tables.MOVEMENTS)
-        .where(f"{deposits.IS_UNLINKED} AND {deposits.IS_DEPOSIT}")
-        .join(claims, deposits.AMOUNT_AND_DAY)
-        .select(*deposits.DEPOSIT, "claim.*")
-        .dropDuplicates(deposits.DEPOSIT)
-    )
+    due = materialize(deposits.amounts_due(totals_to_fund(books)))
+    arrivals = deposits.unlinked_deposits(movements.read(books.spark, tables.MOVEMENTS)).distinct()
 
     def changes(rows: DataFrame, _: int) -> list[Change]:
-        new = materialize(rows)
+        links = (
+            deposits.join_fitting(rows, due)
+            .groupBy(*deposits.DEPOSIT)
+            .agg(deposits.first_total().alias("claim"))
+            .select(*deposits.DEPOSIT, "claim.*")
+        )
+        new = books.write(Append(DEPOSIT_LINKS, links))
         board = (
-            new.selectExpr(*_TOTAL, "1 AS deposits", "abono AS received", "fecha_val AS last_deposit")
+            new.rows.selectExpr(*_TOTAL, "1 AS deposits", "abono AS received", "fecha_val AS last_deposit")
             .unionByName(books.read(FUNDING_BOARD))
             .groupBy(*_TOTAL)
             .agg(
@@ -137,7 +137,7 @@ def track_funding(books: Warehouse, movements: Feed) -> DataFrame:
                 F.expr("max(last_deposit) AS last_deposit"),
             )
         )
-        return [Append(DEPOSIT_LINKS, new), Replace(FUNDING_BOARD, board)]
+        return [new, Replace(FUNDING_BOARD, board)]
 
-    publish_batches(links, books, DEPOSIT_LINKS.name, changes, movements.every)
+    publish_batches(arrivals, books, DEPOSIT_LINKS.name, changes, movements.every)
     return books.read(FUNDING_BOARD)
