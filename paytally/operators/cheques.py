@@ -20,6 +20,7 @@ from paytally.operators.sheets import (
     data_rows,
     sheet_headers,
 )
+from paytally.sources.scratch import materialize
 from paytally.tables import MONEY
 
 NAME_HEADER = "NOMBRE DEL EMPLEADO"
@@ -146,7 +147,7 @@ def clean_cheque_listings(sheets: DataFrame) -> DataFrame:
     )
     return (
         data_rows(sheets, CHEQUE_LISTING)
-        .join(headers, "ruta")
+        .join(materialize(headers), "ruta")
         .select(
             *FILE_ORDER,
             F.expr(f"{non_blank_sql('get(celdas, name_position - 1)')} AS nombre"),

@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 
 def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join `rows` to a `summary` that was aggregated by the same `keys`.
+    """Join `rows` to a `summary` with one row per key, such that a hot key can be split.
 
-    Adaptive execution splits a hot key over several tasks only if both sides come straight from
-    a shuffle, and an aggregate by the join keys does not: it keeps its own partitioning. Adding
-    the keys' hash as one more join key restores the split. A summary that turns out small is
-    still broadcast.
+    Adaptive execution spreads a hot key over several tasks, but not if the join shares its
+    shuffle with an aggregate by the same keys, before or after it. Adding the keys' hash as one
+    more join key gives the join a shuffle of its own. A small summary is still broadcast.
     """
     types = dict(rows.dtypes)
     key_hash = F.expr(f"hash({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from paytally.operators.joins import lookup
 from paytally.sources.scratch import materialize
 
-ROWS_PER_BLOCK = 50_000
+ROWS_PER_BLOCK = 10_000
 
 # monotonically_increasing_id puts the partition number above this many bits of row number.
 _ROW_BITS = 33

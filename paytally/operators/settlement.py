@@ -100,10 +100,10 @@ def payments_after_termination(
 ) -> DataFrame:
     """Former employees with what they were sent for periods that began after they had left."""
     leavers = employees.where("NOT activo").select("id_empleado", "fecha_baja")
+    sent = _stack(_payments(transfers, cheques, runs), [*PERIOD, "id_empleado"])
     return (
-        _stack(_payments(transfers, cheques, runs), [*PERIOD, "id_empleado"])
+        lookup(sent, leavers, ["id_empleado"], "inner")
         .join(calendar, PERIOD)
-        .join(leavers, "id_empleado")
         .where("fecha_ini > fecha_baja")
         .groupBy("id_empleado", "fecha_baja")
         .agg(

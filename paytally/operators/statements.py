@@ -29,6 +29,7 @@ from paytally.operators.sheets import (
     header_names,
     rows_of,
 )
+from paytally.sources.scratch import materialize
 
 MOVEMENT_COLUMNS = [
     *FILE_ORDER,
@@ -95,11 +96,11 @@ def judge_daily_statements(sheets: DataFrame) -> DataFrame:
 def daily_movements(sheets: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """The dated rows of well-formed daily statements, with `account` and signed `importe`.
 
-    `files` is the result of `judge_daily_statements`, for callers that have it at hand.
+    `files` is the stored result of `judge_daily_statements`, for callers that have it at hand.
     """
-    files = judge_daily_statements(sheets) if files is None else files
+    files = materialize(judge_daily_statements(sheets)) if files is None else files
     well_formed = files.where("codigoerror = 0").select("ruta", "positions")
-    rows = data_rows(sheets, DAILY_STATEMENT).drop("ctrl_idx").join(well_formed, "ruta")
+    rows = lookup(data_rows(sheets, DAILY_STATEMENT), well_formed, ["ruta"], "inner")
     return bind_at_positions(rows, dict(DAILY_HEADERS.values())).where("fecha_op IS NOT NULL")
 
 

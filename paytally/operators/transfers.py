@@ -144,7 +144,7 @@ def batch_transfers(matched: DataFrame, batches: DataFrame, first_id: int) -> Da
 
 
 def mark_paid_by_transfer(
-    totals: DataFrame, fees: DataFrame, runs: DataFrame, matched: DataFrame
+    totals: DataFrame, fees: DataFrame, runs: DataFrame, transfers: DataFrame, employees: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """Totals and fees with `pago_trf` and the account (`referencia`) of the last transfer.
 
@@ -152,7 +152,7 @@ def mark_paid_by_transfer(
     Employee rows are marked only while the employee is active.
     """
     accounts = (
-        matched.groupBy("id_empleado", *PERIOD, "is_employee")
+        transfers.groupBy("id_empleado", *PERIOD)
         .agg(F.expr("max_by(num_cuenta, id) AS referencia"))
         .join(runs, PERIOD)
     )
@@ -166,6 +166,6 @@ def mark_paid_by_transfer(
         )
 
     return (
-        mark(totals, accounts.where("is_employee")),
+        mark(totals, accounts.join(employees.where("activo"), "id_empleado", "left_semi")),
         mark(conform_contractors(fees), accounts).drop("id_empleado", "fec_pago"),
     )

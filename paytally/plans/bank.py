@@ -188,7 +188,8 @@ def mark_paid_by_transfer(
         books.read_as_stored(tables.TOTALS),
         books.read_as_stored(tables.FEES),
         live_runs(books.read(tables.RUNS)),
-        transfers.match_transfers(books.read(tables.TRANSFERS), books.read(tables.EMPLOYEES)),
+        books.read(tables.TRANSFERS),
+        books.read(tables.EMPLOYEES),
     )
     written = books.publish(Replace(tables.TOTALS, totals), Replace(tables.FEES, fees))
     columns = ["ctrl_idx", "id_empleado", "liquido", "pago_trf", "referencia"]
@@ -224,7 +225,7 @@ def _transfer_load(books: Warehouse, sheets: DataFrame) -> tuple[DataFrame, list
     # Only the runs of the loaded periods are written again, with their marks.
     paid_runs = run_ids(runs.join(batches, PERIOD, "left_semi"))
     totals, fees = transfers.mark_paid_by_transfer(
-        of_runs(totals, paid_runs), of_runs(fees, paid_runs), runs, rows
+        of_runs(totals, paid_runs), of_runs(fees, paid_runs), runs, rows, employees
     )
     changes = [
         Append(tables.TRANSFERS, rows),
