@@ -29,6 +29,7 @@ from paytally.plans import (
     reports,
     staff,
 )
+from paytally.scratch import temporary_stages
 from paytally.session import build_session
 from paytally.sources.warehouse import Warehouse
 from paytally.streaming import movements as movement_streams
@@ -42,6 +43,7 @@ _OPTIONS = {
     "periods": {"nargs": "+", "help": "half months, 01 to 24"},
     "run_type": {"help": "Compuesta, Extraordinarios, Finiquitos, Honorarios or another name"},
     "state": {"choices": ["live", "pending", "cancelled"]},
+    "status": {"choices": ["active", "inactive"]},
     "load_type": {"choices": ["Dispersion", "EstadosCuenta"]},
     "inbox": {"help": "read this folder of workbooks and statements instead of the staged rows"},
     "file": {"help": "a path below the inbox, or a file name"},
@@ -91,7 +93,9 @@ def build_parser() -> argparse.ArgumentParser:
             if parameter.kind is parameter.KEYWORD_ONLY:
                 command.add_argument(flag, **{"default": argparse.SUPPRESS} | _OPTIONS[option])
             elif parameter.annotation == "Feed":
-                command.add_argument(flag, required=True, help="a folder where Parquet files arrive")
+                command.add_argument(
+                    flag, required=True, help="a folder where Parquet files arrive"
+                )
         if name in STREAMS:
             command.add_argument("--files-per-batch", type=int)
             command.add_argument("--every", help='keep running at an interval such as "5 minutes"')
@@ -100,15 +104,21 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     options = vars(build_parser().parse_args(argv))
-    name, data_dir, store_dir, output = map(options.pop, ("command", "data_dir", "store_dir", "output"))
-    spark = spark or build_session(f"paytally {name}")
-    if name in JOBS:
-        result = JOBS[name](spark, data_dir, store_dir, **options)
-    else:
-        pace = options.pop("files_per_batch"), options.pop("every")
-        feeds = {option: Feed(folder, *pace) for option, folder in options.items()}
-        result = STREAMS[name](Warehouse(spark, data_dir, store_dir), **feeds)
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show(truncate=40)
+    output = options.pop("output")
+    spark = spark or build_session(f"paytally {options['command']}")
+    with temporary_stages(spark):
+        result = _run(spark, **options)
+        if output:
+            result.write.parquet(output)
+        else:
+            result.show(truncate=40)
+
+
+def _run(
+    spark: SparkSession, command: str, data_dir: str, store_dir: str | None, **options
+) -> DataFrame:
+    if command in JOBS:
+        return JOBS[command](spark, data_dir, store_dir, **options)
+    pace = options.pop("files_per_batch"), options.pop("every")
+    feeds = {option: Feed(folder, *pace) for option, folder in options.items()}
+    return STREAMS[command](Warehouse(spark, data_dir, store_dir), **feeds)

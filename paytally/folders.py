@@ -50,6 +50,9 @@ class Folder:
         if not self._fs.rename(draft, self._path_type(self.path(name))):
             raise FileExistsError(self.path(name))
 
+    def remove(self) -> None:
+        self._fs.delete(self._path_type(self.uri), True)
+
     def relative_path(self) -> Column:
         """For a scan of this folder, the path of each row's file below it."""
         # Spark gives the path as a URI, in which a plus sign stands for itself.

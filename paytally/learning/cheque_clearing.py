@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from paytally import codes, tables
 from paytally.learning.scores import error_table, report_errors
 from paytally.operators.payments import uncancelled
-from paytally.sources.scratch import materialize
+from paytally.scratch import materialize
 from paytally.sources.warehouse import Replace, Warehouse
 
 # One row per payee, and one with a null id for all payees together.

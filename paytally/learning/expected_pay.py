@@ -14,7 +14,7 @@ from paytally import codes, tables
 from paytally.learning.scores import error_table, report_errors
 from paytally.operators.payments import join_run_facts
 from paytally.operators.runs import live_runs
-from paytally.sources.scratch import materialize
+from paytally.scratch import materialize
 from paytally.sources.warehouse import Warehouse
 
 MODEL = "expected_pay_model"
@@ -48,7 +48,9 @@ def learn_expected_pay(
     )
     earlier = payments.where(F.col("run_pay_date") < cutoff)
     later = payments.where(F.col("run_pay_date") >= cutoff)
-    median, latest = earlier.agg(F.percentile_approx("percepciones", 0.5), F.max("run_pay_date")).first()
+    median, latest = earlier.agg(
+        F.percentile_approx("percepciones", 0.5), F.max("run_pay_date")
+    ).first()
     if median is None:
         scored = later.withColumn("expected", F.lit(0.0))
     else:
@@ -56,11 +58,8 @@ def learn_expected_pay(
         _pipeline().fit(materialize(_typical_pay(earlier, latest))).save(folder)
         books.publish(outputs={MODEL: folder})
         scored = estimate_pay(books, later)
-    scored = materialize(
-        scored.selectExpr(
-            "ctrl_idx", "id_empleado", "percepciones", "expected", "percepciones - expected AS residual"
-        )
-    )
+    columns = ["ctrl_idx", "id_empleado", "percepciones", "expected"]
+    scored = materialize(scored.selectExpr(*columns, "percepciones - expected AS residual"))
     books.publish(report_errors(ERRORS, scored, "percepciones", "expected", f"({median or 0})"))
     return scored
 
@@ -69,7 +68,9 @@ def with_position(payments: DataFrame, employees: DataFrame) -> DataFrame:
     """Add the model's inputs. What is unknown about an employee is a value of its own."""
     years = "months_between(run_pay_date, fec_antiguedad) / 12"
     return (
-        payments.join(employees.select("id_empleado", "fec_antiguedad", *POSITION), "id_empleado", "left")
+        payments.join(
+            employees.select("id_empleado", "fec_antiguedad", *POSITION), "id_empleado", "left"
+        )
         .withColumns({name: F.expr(f"nvl(concat('code ', {name}), 'none')") for name in POSITION})
         .selectExpr(
             "*",
@@ -89,8 +90,13 @@ def _typical_pay(payments: DataFrame, latest: date) -> DataFrame:
     recency = F.pow(0.5, F.datediff(F.lit(latest), "run_pay_date") / _HALF_LIFE_DAYS)
     return (
         payments.groupBy(*POSITION, "years", "years_unknown", "run_pay_date")
-        .agg(F.expr("count(*) AS payments"), F.expr("percentile_approx(percepciones, 0.5, 100) AS pay"))
-        .withColumns({"label": F.expr("log1p(greatest(pay, 0))"), "weight": recency * F.col("payments")})
+        .agg(
+            F.expr("count(*) AS payments"),
+            F.expr("percentile_approx(percepciones, 0.5, 100) AS pay"),
+        )
+        .withColumns(
+            {"label": F.expr("log1p(greatest(pay, 0))"), "weight": recency * F.col("payments")}
+        )
         # A reversal has no logarithm, and says next to nothing about the position's pay.
         .withColumn("weight", F.expr("IF(pay > 0, weight, weight * 1e-6)"))
     )

@@ -13,13 +13,15 @@ from paytally.learning.scores import error_table, report_errors
 from paytally.operators.calendar import PERIOD, number_periods
 from paytally.operators.payments import employee_payrolls, join_run_facts
 from paytally.operators.runs import live_runs
-from paytally.sources.scratch import materialize
+from paytally.scratch import materialize
 from paytally.sources.warehouse import Replace, Warehouse
 
 HORIZON = 2
 
 ERRORS = error_table("funding_forecast")
-OUTLOOK = tables.Table("funding_outlook", {"nomina": "string", "forecast": "double", "rule": "string"})
+OUTLOOK = tables.Table(
+    "funding_outlook", {"nomina": "string", "forecast": "double", "rule": "string"}
+)
 
 # What is known about a payroll at the end of a period: its amount, the median of its last three
 # amounts, and the sum of the same median for each employee who is on it now.
@@ -52,13 +54,17 @@ def forecast_payroll_funding(
     rule = _best_blend(trials.where(f"period_no + step < {last_known}"))
     tested = (
         trials.where(f"period_no = {last_known}")
-        .selectExpr("nomina", "period_no + step + 1 AS period_no", "actual", "amount", f"{rule} AS forecast")
+        .selectExpr(
+            "nomina", "period_no + step + 1 AS period_no", "actual", "amount", f"{rule} AS forecast"
+        )
         .join(periods, "period_no")
     )
     outlook = history.where(f"period_no = {latest}").selectExpr(
         "nomina", f"{rule} AS forecast", f"'{rule}' AS rule"
     )
-    books.publish(report_errors(ERRORS, tested, "actual", "forecast", "amount"), Replace(OUTLOOK, outlook))
+    books.publish(
+        report_errors(ERRORS, tested, "actual", "forecast", "amount"), Replace(OUTLOOK, outlook)
+    )
     return tested.select(*PERIOD, "nomina", "actual", "forecast")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paytally import tables
-from paytally.sources.scratch import materialize
+from paytally.scratch import materialize
 from paytally.sources.warehouse import Replace, Warehouse
 
 MODEL = "movement_code_model"

@@ -19,7 +19,7 @@ from paytally.operators.joins import lookup
 from paytally.operators.ordering import number_rows
 from paytally.operators.payments import union_payees
 from paytally.operators.runs import live_runs
-from paytally.sources.scratch import materialize
+from paytally.scratch import materialize
 from paytally.sources.warehouse import Replace, Warehouse
 
 SURPRISE = tables.Table("payee_norms", {"sign": "string", "grade": "int", "surprise": "double"})
@@ -44,10 +44,7 @@ def rank_suspicious_payees(
     books = Warehouse(spark, data_dir, store_dir)
     profiles = materialize(payee_profiles(books))
     graded = profiles.unpivot("id_empleado", list(SIGNS), "sign", "value").selectExpr("*", _GRADE)
-    everyone = "sum(count) OVER (PARTITION BY sign)"
-    at_least = "sum(count) OVER (PARTITION BY sign ORDER BY grade DESC)"
-    norms = graded.groupBy("sign", "grade").count()
-    books.publish(Replace(SURPRISE, norms.selectExpr("sign", "grade", f"ln({everyone} / {at_least}) AS surprise")))
+    books.publish(Replace(SURPRISE, _learn_norms(graded)))
     # Decimal sums do not depend on their order, so equal profiles get equal scores.
     scores = (
         graded.join(books.read(SURPRISE), ["sign", "grade"])
@@ -57,7 +54,9 @@ def rank_suspicious_payees(
             F.expr("(max(struct(surprise, sign)) FILTER (WHERE surprise > 0)).sign AS main_reason"),
         )
     )
-    ranked = number_rows(scores.join(profiles, "id_empleado"), [F.desc("score"), "id_empleado"], "rank")
+    ranked = number_rows(
+        scores.join(profiles, "id_empleado"), [F.desc("score"), "id_empleado"], "rank"
+    )
     return ranked.select("rank", "id_empleado", "score", "main_reason", *SIGNS)
 
 
@@ -89,3 +88,10 @@ def payee_profiles(books: Warehouse) -> DataFrame:
     return stacked.groupBy("id_empleado").agg(
         *(F.expr(f"nvl(sum({sign}), 0) AS {sign}") for sign in SIGNS)
     )
+
+
+def _learn_norms(graded: DataFrame) -> DataFrame:
+    everyone = "sum(count) OVER (PARTITION BY sign)"
+    at_least = "sum(count) OVER (PARTITION BY sign ORDER BY grade DESC)"
+    counts = graded.groupBy("sign", "grade").count()
+    return counts.selectExpr("sign", "grade", f"ln({everyone} / {at_least}) AS surprise")

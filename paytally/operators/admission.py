@@ -24,8 +24,8 @@ from paytally.operators.contractors import contractor_pay_dates, judge_contracto
 from paytally.operators.employees import NON_HIRING_TYPES
 from paytally.operators.rosters import HAS_ROSTER, RESTATES_EMPLOYEES
 from paytally.operators.totals import run_pay_dates, with_has_detail, with_pay_date_used
+from paytally.scratch import materialize
 from paytally.session import together
-from paytally.sources.scratch import materialize
 
 _OUTCOME_SCHEMA = pa.schema(
     [("ctrl_idx", pa.int64()), ("codigoerror", pa.int32()), ("fec_pago", pa.date32())]
@@ -91,7 +91,7 @@ def admit_runs(requests: DataFrame, roster: DataFrame, employees: DataFrame) ->
 
 
 def close_runs(registry: DataFrame, outcomes: DataFrame, now: datetime) -> DataFrame:
-    """The registry with judged runs complete, with their pay date, or cancelled, with their code."""
+    """The registry with each judged run complete with its pay date, or cancelled with its code."""
     judged = outcomes.selectExpr("ctrl_idx", "codigoerror AS code", "fec_pago AS pay_date")
     return (
         registry.join(judged, "ctrl_idx", "left")
@@ -124,7 +124,9 @@ def _careers(roster: DataFrame, employees: DataFrame) -> DataFrame:
     )
 
 
-def _id_faults(careers: DataFrame, hiring: Iterable[int], severing: Iterable[int]) -> dict[int, int]:
+def _id_faults(
+    careers: DataFrame, hiring: Iterable[int], severing: Iterable[int]
+) -> dict[int, int]:
     """Each run's first id fault, given the accepted runs that hire and that terminate."""
 
     def first_among(runs: Iterable[int]) -> str:

@@ -116,7 +116,10 @@ def number_gaps(cheques: DataFrame) -> DataFrame:
         )
     )
     reused = numbers.where("uses > 1").selectExpr(
-        "'reused' AS finding", "num_cheque AS first_number", "num_cheque AS last_number", "uses AS size"
+        "'reused' AS finding",
+        "num_cheque AS first_number",
+        "num_cheque AS last_number",
+        "uses AS size",
     )
     return gaps.unionByName(reused)
 

@@ -20,7 +20,7 @@ from paytally.operators.sheets import (
     data_rows,
     sheet_headers,
 )
-from paytally.sources.scratch import materialize
+from paytally.scratch import materialize
 from paytally.tables import MONEY
 
 NAME_HEADER = "NOMBRE DEL EMPLEADO"

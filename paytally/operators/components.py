@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paytally.operators.joins import lookup
-from paytally.sources.scratch import materialize
+from paytally.scratch import materialize
 
 _BOTH_WAYS = "stack(2, node, root, root, node) AS (node, neighbour)"
 

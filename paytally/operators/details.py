@@ -20,7 +20,7 @@ from paytally.operators.sheets import (
     sheet_headers,
 )
 from paytally.operators.totals import PAYEE
-from paytally.sources.scratch import materialize
+from paytally.scratch import materialize
 from paytally.tables import DEDUCTIONS, DETAIL, EARNINGS, LINE_DATES
 
 EARNING, DEDUCTION = "earning", "deduction"

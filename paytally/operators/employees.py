@@ -77,22 +77,13 @@ def diff_fields(employees: DataFrame, roster: DataFrame, fields: Iterable[str])
     Null or blank on either side is no change. Employees are compared only with the runs that
     follow the one that hired them.
     """
-    changes = []
-    for name in fields:
-        old, new = _filled(f"stored.{name}", name), f"sent.{name}"
-        changes.append(
-            f"""IF({old} != {new}, named_struct('campo', '{name}',
-                'valor_inicial', {_as_text(old, name)}, 'valor_final', {_as_text(new, name)}
-            ), NULL)"""
-        )
+    changes = ", ".join(map(_change, fields))
     return (
         roster.where(RESTATES_EMPLOYEES)
         .alias("sent")
         .join(employees.alias("stored"), "id_empleado")
         .where("added_by IS NULL OR added_by < ctrl_idx")
-        .selectExpr("ctrl_idx", "id_empleado", f"explode(array({', '.join(changes)})) AS change")
-        .where("change IS NOT NULL")
-        .select("ctrl_idx", "id_empleado", "change.*")
+        .selectExpr("ctrl_idx", "id_empleado", f"inline(array_compact(array({changes})))")
     )
 
 
@@ -120,6 +111,16 @@ def apply_changes(employees: DataFrame, roster: DataFrame) -> DataFrame:
     return employees.join(newest, "id_empleado", "left").withColumns(updated).drop("newest")
 
 
+def _change(field: str) -> str:
+    """SQL for the log entry of one field, or null. Equal values are ruled out before trimming."""
+    old, new = _filled(f"stored.{field}", field), f"sent.{field}"
+    return f"""IF(stored.{field} != {new} AND {old} != {new}, struct(
+        '{field}' AS campo,
+        {_as_text(old, field)} AS valor_inicial,
+        {_as_text(new, field)} AS valor_final
+    ), NULL)"""
+
+
 def _filled(value: str, field: str) -> str:
     return non_blank_sql(value) if EMPLOYEE_FIELDS[field] == "string" else value
 

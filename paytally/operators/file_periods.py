@@ -20,7 +20,7 @@ _LAYOUTS = (
 
 
 def file_periods(sheets: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Each sheet with the period in its path, or else that of its first day; null if it has none."""
+    """Each sheet with the period in its path, or else that of its first day, or else null."""
     first_days = (
         daily_movements(sheets)
         .select("ruta", "fecha_op")

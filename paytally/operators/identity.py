@@ -10,7 +10,7 @@ from paytally.operators.components import connected_components
 from paytally.operators.joins import lookup
 from paytally.operators.payments import conform_contractors
 from paytally.operators.similarity import close_pairs
-from paytally.sources.scratch import materialize
+from paytally.scratch import materialize
 
 IDENTITY_KEYS = ("curp", "numero_ss", "num_cuenta")
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paytally.operators.joins import lookup
-from paytally.sources.scratch import materialize
+from paytally.scratch import materialize
 
 ROWS_PER_BLOCK = 10_000
 
@@ -55,7 +55,8 @@ def rank_within(
     """Add `name`, counting the rows of each group from 1, like `row_number` over a window."""
     numbered = number_rows(rows, [*keys, *order], name)
     starts = numbered.groupBy(*keys).agg(F.min(name).alias("_start"))
-    return lookup(numbered, starts, keys).withColumn(name, F.expr(f"{name} - _start + 1")).drop("_start")
+    rank = F.expr(f"{name} - _start + 1")
+    return lookup(numbered, starts, keys).withColumn(name, rank).drop("_start")
 
 
 def is_first_in_partition() -> Column:

@@ -38,7 +38,7 @@ def year_to_date_pay(payees: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def change_bridge(totals: DataFrame, runs: DataFrame, payrolls: DataFrame) -> DataFrame:
-    """Each payroll's change from one period of `runs` to the next: joiners, leavers, rises, cuts."""
+    """Each payroll's change between the periods of `runs`: joiners, leavers, rises and cuts."""
     periods = number_periods(runs.select(*PERIOD).distinct())
     # Every payment is the current pay of its own period and the previous pay of the next.
     both_roles = """stack(2,
@@ -75,7 +75,9 @@ def usual_pay(payments: DataFrame) -> DataFrame:
 
     def with_median(amounts: DataFrame, value: str, name: str) -> DataFrame:
         ascending = employee.orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-        in_the_middle = F.expr(f"IF(payments BETWEEN 2 * (upto - count) AND 2 * upto, {value}, NULL)")
+        in_the_middle = F.expr(
+            f"IF(payments BETWEEN 2 * (upto - count) AND 2 * upto, {value}, NULL)"
+        )
         return amounts.withColumn("upto", F.sum("count").over(ascending)).withColumn(
             name, F.round(F.avg(in_the_middle).over(employee), 2)
         )
@@ -86,9 +88,10 @@ def usual_pay(payments: DataFrame) -> DataFrame:
         .count()
         .withColumn("payments", F.sum("count").over(employee))
     )
-    centred = with_median(amounts, "liquido", "median").selectExpr("*", "abs(liquido - median) AS gap")
     return (
-        with_median(centred, "gap", "mad")
+        amounts.transform(with_median, "liquido", "median")
+        .withColumn("gap", F.expr("abs(liquido - median)"))
+        .transform(with_median, "gap", "mad")
         .selectExpr(
             "id_empleado",
             "payments",

@@ -38,13 +38,14 @@ def runs_by_month(
         runs = runs.where(F.year("run_pay_date") == year)
     if month is not None:
         runs = runs.where(F.month("run_pay_date") == month)
+    same_month = "anio = year(run_pay_date) AND try_cast(mes AS int) = month(run_pay_date)"
     return runs.join(calendar, PERIOD, "left").selectExpr(
         "ctrl_idx",
         *PERIOD,
         "fecha_ini",
         "fecha_fin",
         "trunc(run_pay_date, 'month') AS report_month",
-        "anio = year(run_pay_date) AND try_cast(mes AS int) = month(run_pay_date) AS period_in_month",
+        f"{same_month} AS period_in_month",
     )
 
 
@@ -139,10 +140,12 @@ def _with_means(
     payee = ["ctrl_idx", "id_empleado"]
     accounts = transfers.join(runs.where("period_in_month"), PERIOD).select(*payee, "num_cuenta")
     numbers = cheques.where("num_cheque IS NOT NULL").select(*payee, "num_cheque")
-    return payments.join(runs, "ctrl_idx").join(accounts, payee, "left").join(numbers, payee, "left")
+    return join_run_facts(payments, runs).join(accounts, payee, "left").join(numbers, payee, "left")
 
 
-def _report(lines: DataFrame, deposits: str, label: Callable[[Column, Column], Column]) -> DataFrame:
+def _report(
+    lines: DataFrame, deposits: str, label: Callable[[Column, Column], Column]
+) -> DataFrame:
     return lines.select(
         "report_month",
         "id_empleado",

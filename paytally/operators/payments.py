@@ -57,7 +57,9 @@ def join_payroll_star(
 
 def payroll_totals(star: DataFrame, fees: DataFrame, runs: DataFrame) -> DataFrame:
     """Net pay per source, run, pay date and payroll: the amounts that deposits must fund."""
-    employees = star.selectExpr(f"'{EMPLOYEE}' AS source", "ctrl_idx", "fec_pago", "nomina", "liquido")
+    employees = star.selectExpr(
+        f"'{EMPLOYEE}' AS source", "ctrl_idx", "fec_pago", "nomina", "liquido"
+    )
     contractors = fees.join(runs, "ctrl_idx", "left_semi").selectExpr(
         f"'{CONTRACTOR}' AS source",
         "ctrl_idx",

@@ -19,7 +19,7 @@ from paytally.operators.sheets import (
     rows_of,
     sheet_headers,
 )
-from paytally.sources.scratch import materialize
+from paytally.scratch import materialize
 from paytally.tables import EMPLOYEE_FIELDS, PAY_AMOUNTS
 
 ROSTER_COLUMNS = {"id_empleado": "bigint", **EMPLOYEE_FIELDS, **PAY_AMOUNTS}

@@ -16,10 +16,9 @@ from functools import reduce
 from itertools import combinations, product
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from paytally.operators.joins import lookup
-from paytally.sources.scratch import materialize
+from paytally.scratch import materialize
 
 MAX_EDITS = 2
 CROWDED = 64

@@ -29,7 +29,7 @@ from paytally.operators.sheets import (
     header_names,
     rows_of,
 )
-from paytally.sources.scratch import materialize
+from paytally.scratch import materialize
 
 MOVEMENT_COLUMNS = [
     *FILE_ORDER,
@@ -117,7 +117,9 @@ def book_daily_movements(movements: DataFrame) -> DataFrame:
     ).select(*MOVEMENT_COLUMNS)
 
 
-def cut_fixed_width(lines: DataFrame, widths: Mapping[str, int] = MONTHLY_FIELD_WIDTHS) -> DataFrame:
+def cut_fixed_width(
+    lines: DataFrame, widths: Mapping[str, int] = MONTHLY_FIELD_WIDTHS
+) -> DataFrame:
     """Replace the column `line` by consecutive trimmed slices of the given widths."""
     starts = accumulate(widths.values(), initial=1)
     fields = (
@@ -222,12 +224,14 @@ def new_movements(movements: DataFrame, stored: DataFrame, windows: DataFrame) -
         .groupBy(F.col("movto").alias("seen_movto"), "fecha_val")
         .agg(F.expr("min(ruta) AS seen_in"))
     )
-    seen_before = "seen_movto = movto AND seen_in < ruta AND fecha_val BETWEEN first_day AND last_day"
+    seen_before = F.expr(
+        "seen_movto = movto AND seen_in < ruta AND fecha_val BETWEEN first_day AND last_day"
+    )
     known = (
         movements.select("ruta", "movto")
         .distinct()
         .join(windows, "ruta")
-        .join(sightings, F.expr(seen_before), "left_semi")
+        .join(sightings, seen_before, "left_semi")
     )
     return lookup(movements, known, ["ruta", "movto"], "left_anti").select(*movements.columns)
 

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from paytally import codes
 from paytally.functions.aggregates import money_sum
-from paytally.functions.conditions import first_failure
-from paytally.operators.calendar import PERIOD
+from paytally.functions.conditions import first_failure, first_that_applies
+from paytally.operators.calendar import PERIOD, assign_period
 from paytally.operators.joins import lookup
-from paytally.operators.ordering import number_rows
+from paytally.operators.ordering import number_rows, rank_within
 from paytally.operators.paths import parse_paths
 from paytally.operators.payments import conform_contractors
 from paytally.operators.sheets import (
@@ -20,7 +20,7 @@ from paytally.operators.sheets import (
     rows_of,
     sheet_widths,
 )
-from paytally.tables import MONEY
+from paytally.tables import MONEY, MONEY_SUM
 
 NO_NOTE = "NO DESC"
 
@@ -169,3 +169,29 @@ def mark_paid_by_transfer(
         mark(totals, accounts.join(employees.where("activo"), "id_empleado", "left_semi")),
         mark(conform_contractors(fees), accounts).drop("id_empleado", "fec_pago"),
     )
+
+
+def match_batch_debits(
+    transfers: DataFrame, movements: DataFrame, calendar: DataFrame
+) -> DataFrame:
+    """Pair each batch with a settlement debit of its amount in its period, and list the rest.
+
+    Equal batches and equal debits are paired in order, so a batch that was stored twice but
+    debited once shows as `not_debited`, and a debit that no batch explains as `no_batch`.
+    """
+    key = [*PERIOD, "monto"]
+    batches = transfers.groupBy("ctrl_id", *PERIOD).agg(money_sum("monto").alias("monto"))
+    debits = (
+        movements.where(f"codigo = '{codes.BATCH_SETTLED}' AND cargo > 0")
+        .selectExpr("movto", "fecha_op", f"CAST(cargo AS {MONEY_SUM}) AS monto")
+        .distinct()
+    )
+    dated = assign_period(debits, "fecha_op", calendar)
+    status = first_that_applies(
+        ("fecha_op IS NULL", "not_debited"), ("ctrl_id IS NULL", "no_batch"), otherwise="settled"
+    )
+    return (
+        rank_within(batches, key, ["ctrl_id"], "turn")
+        .join(rank_within(dated, key, ["fecha_op", "movto"], "turn"), [*key, "turn"], "full")
+        .select(*key, "ctrl_id", "movto", "fecha_op", status.alias("status"))
+    )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +26,15 @@ _COUNT_CHANGES = """
     ) AS (day, active, inactive, on_staff, hired, leavers)"""
 
 
+def employees_by_status(employees: DataFrame, day: date | None = None) -> DataFrame:
+    """Add `status`, active or inactive, as it stands now or as it stood on `day`.
+
+    A leaver is still active on the leaving day. Without a leaving date their past is unknown.
+    """
+    is_active = F.col("activo") if day is None else F.col("activo") | (F.col("fecha_baja") >= day)
+    return employees.withColumn("status", F.when(is_active, "active").when(~is_active, "inactive"))
+
+
 def employees_as_of(employees: DataFrame, calendar: DataFrame) -> DataFrame:
     """Headcounts per unit on the last day of every period, with the period's hires and leavers.
 
@@ -33,7 +44,9 @@ def employees_as_of(employees: DataFrame, calendar: DataFrame) -> DataFrame:
     counts = (*_HEADCOUNTS, *_MOVES)
     changes = (
         employees.selectExpr("*", "NOT activo AND fecha_baja IS NOT NULL AS has_left")
-        .selectExpr("*", "activo OR has_left AND nvl(fec_alta_empleado <= fecha_baja, true) AS serves")
+        .selectExpr(
+            "*", "activo OR has_left AND nvl(fec_alta_empleado <= fecha_baja, true) AS serves"
+        )
         .selectExpr("id_unidad_adm", _COUNT_CHANGES)
         .groupBy("id_unidad_adm", "day")
         .agg(*(F.expr(f"sum({name}) AS {name}") for name in counts))

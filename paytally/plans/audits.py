@@ -7,7 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from paytally import codes, tables
-from paytally.operators import identity, line_analysis, pay_analysis, runs, settlement, statement_audits
+from paytally.operators import (
+    identity,
+    line_analysis,
+    pay_analysis,
+    runs,
+    settlement,
+    statement_audits,
+)
 from paytally.operators.payments import union_payees
 from paytally.operators.statements import daily_movements, monthly_lines, monthly_movements
 from paytally.sources.warehouse import Warehouse
@@ -126,7 +133,9 @@ def linked_identity_groups(
 ) -> DataFrame:
     """Group employees who share an identity key or account, to expose duplicates and ghosts."""
     books = Warehouse(spark, data_dir, store_dir)
-    return identity.linked_identity_groups(books.read(tables.EMPLOYEES), books.read(tables.TRANSFERS))
+    return identity.linked_identity_groups(
+        books.read(tables.EMPLOYEES), books.read(tables.TRANSFERS)
+    )
 
 
 def statement_balance_breaks(

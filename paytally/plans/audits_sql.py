@@ -203,7 +203,8 @@ FROM movements WINDOW sheet AS (PARTITION BY ruta, hoja ORDER BY fila) QUALIFY d
 FORMAT_DIFFERENCES = f"""
 WITH {_BOTH_FORMATS},
 amounts AS (
-    SELECT movto, fecha_op, hoja, min(importe) AS amount FROM movements WHERE movto <> 0 GROUP BY ALL
+    SELECT movto, fecha_op, hoja, min(importe) AS amount
+    FROM movements WHERE movto <> 0 GROUP BY ALL
 )
 SELECT movto, fecha_op,
     CASE WHEN l.hoja IS NULL THEN 'only_short' WHEN s.hoja IS NULL THEN 'only_long'

@@ -29,8 +29,8 @@ from paytally.plans.bookkeeping import (
     waiting_files,
 )
 from paytally.plans.reconciliation import claims_on
+from paytally.scratch import materialize
 from paytally.session import together
-from paytally.sources.scratch import materialize
 from paytally.sources.warehouse import Append, Change, Replace, Warehouse
 
 _LOAD_TYPES = (codes.TRANSFER_FILE, codes.DAILY_STATEMENT)
@@ -202,7 +202,9 @@ def transfer_control_totals(
     """Rebuild the control totals of every stored batch, and flag those that repeat another."""
     books = Warehouse(spark, data_dir, store_dir)
     matched = transfers.match_transfers(books.read(tables.TRANSFERS), books.read(tables.EMPLOYEES))
-    return transfers.flag_repeated_batches(materialize(transfers.control_totals(matched, "ctrl_id")))
+    return transfers.flag_repeated_batches(
+        materialize(transfers.control_totals(matched, "ctrl_id"))
+    )
 
 
 def _transfer_load(books: Warehouse, sheets: DataFrame) -> tuple[DataFrame, list[Change]]:
@@ -211,7 +213,9 @@ def _transfer_load(books: Warehouse, sheets: DataFrame) -> tuple[DataFrame, list
     totals, fees = books.read_as_stored(tables.TOTALS), books.read_as_stored(tables.FEES)
     runs = live_runs(books.read(tables.RUNS))
     paying = runs.join(totals.select("ctrl_idx").distinct(), "ctrl_idx")
-    batch_ids = stored.select("ctrl_id").union(books.read(tables.TRANSFER_BATCHES).select("ctrl_id"))
+    batch_ids = stored.select("ctrl_id").union(
+        books.read(tables.TRANSFER_BATCHES).select("ctrl_id")
+    )
     matched, first_batch, first_id = together(
         books.spark,
         lambda: materialize(transfers.match_transfers(transfers.transfer_rows(sheets), employees)),
@@ -247,7 +251,9 @@ def _daily_load(books: Warehouse, sheets: DataFrame) -> tuple[DataFrame, DataFra
     return judged, statements.new_movements(movements, books.read(tables.MOVEMENTS), windows)
 
 
-def _append_daily(books: Warehouse, judged: DataFrame, new: DataFrame, user: str | None) -> DataFrame:
+def _append_daily(
+    books: Warehouse, judged: DataFrame, new: DataFrame, user: str | None
+) -> DataFrame:
     added = books.write(Append(tables.MOVEMENTS, new))
     outcomes = statements.judge_novelty(judged, added.rows)
     books.publish(

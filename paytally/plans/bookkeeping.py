@@ -95,7 +95,9 @@ def not_yet_loaded(books: Warehouse, step: str, rows: DataFrame) -> DataFrame:
 
 def log_runs(books: Warehouse, outcomes: DataFrame, *steps: str) -> Replace:
     """Record each run's `codigoerror` for these steps, in place of any earlier outcome."""
-    entries = outcomes.select(F.explode(F.lit(list(steps))).alias("step"), "ctrl_idx", "codigoerror")
+    entries = outcomes.select(
+        F.explode(F.lit(list(steps))).alias("step"), "ctrl_idx", "codigoerror"
+    )
     others = books.read(tables.RUN_LOG).join(entries, ["step", "ctrl_idx"], "left_anti")
     return Replace(tables.RUN_LOG, others.unionByName(entries))
 

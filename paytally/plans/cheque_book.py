@@ -15,7 +15,7 @@ from paytally.operators.sheet_checks import check_required_headers, check_widths
 from paytally.operators.sheets import CHEQUE_LISTING, CHEQUE_REGISTER, rows_of
 from paytally.operators.statements import with_rows_loaded
 from paytally.plans.bookkeeping import FileChoice, incoming_sheets, log_files, waiting_files, warn
-from paytally.sources.scratch import materialize
+from paytally.scratch import materialize
 from paytally.sources.warehouse import Append, Replace, Warehouse
 
 
@@ -42,7 +42,9 @@ def issue_cheques(
     books = Warehouse(spark, data_dir, store_dir)
     runs = live_runs(books.read(tables.RUNS), year, periods, run_type)
     employees = books.read(tables.EMPLOYEES)
-    return _issue(books, runs, lambda due: payments.payees_without_bank(due, employees), first_number)
+    return _issue(
+        books, runs, lambda due: payments.payees_without_bank(due, employees), first_number
+    )
 
 
 def issue_cheques_untransferred(
@@ -59,7 +61,9 @@ def issue_cheques_untransferred(
     books = Warehouse(spark, data_dir, store_dir)
     runs = live_runs(books.read(tables.RUNS), year, periods, run_type)
     sent = books.read(tables.TRANSFERS)
-    return _issue(books, runs, lambda due: payments.payees_without_transfer(due, sent), first_number)
+    return _issue(
+        books, runs, lambda due: payments.payees_without_transfer(due, sent), first_number
+    )
 
 
 def check_cheque_requests(
@@ -136,9 +140,11 @@ def outstanding_cheques(
 def cheque_clearing_exceptions(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """List cheques that the bank paid although unknown, cancelled, altered, early or paid before."""
+    """List cashed cheques that were unknown, cancelled, altered, early or paid before."""
     books = Warehouse(spark, data_dir, store_dir)
-    return cheque_audits.clearing_exceptions(books.read(tables.CHEQUES), books.read(tables.MOVEMENTS))
+    return cheque_audits.clearing_exceptions(
+        books.read(tables.CHEQUES), books.read(tables.MOVEMENTS)
+    )
 
 
 def cheque_number_gaps(

@@ -80,7 +80,8 @@ FROM t_cheques LEFT JOIN (
 OUTSTANDING_CHEQUES = f"""
 WITH {sql.VALID_CHEQUES}, {sql.CHEQUE_EVENTS}
 SELECT month_end,
-    CASE WHEN month_end - fec_cheque <= 30 THEN '0-30' WHEN month_end - fec_cheque <= 90 THEN '31-90'
+    CASE WHEN month_end - fec_cheque <= 30 THEN '0-30'
+        WHEN month_end - fec_cheque <= 90 THEN '31-90'
         WHEN month_end - fec_cheque <= 180 THEN '91-180' ELSE '181+' END AS age_band,
     count(*) AS cheques, {sql.total("monto")} AS monto
 FROM valid_cheques, (SELECT DISTINCT last_day(fecha_fin) AS month_end FROM cat_quincena)

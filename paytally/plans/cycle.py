@@ -15,6 +15,7 @@ from paytally.operators.calendar import PERIOD
 from paytally.operators.file_periods import file_periods
 from paytally.operators.runs import PENDING, find_runs
 from paytally.plans import audits, bank, cheque_book, payroll, reconciliation, reports
+from paytally.scratch import temporary_stages
 from paytally.sources.warehouse import Replace, Warehouse
 
 # What a backfill set out to load: files with their layout, and the periods of pending runs.
@@ -56,7 +57,8 @@ def replay_full_cycle(
         mark = f"{name}/{label}"
         if not books.has_batch(mark):
             # A stop between a step and its mark is harmless, as no step does anything twice.
-            step(spark, data_dir, store_dir)
+            with temporary_stages(spark):
+                step(spark, data_dir, store_dir)
             books = Warehouse(spark, data_dir, store_dir)
             books.publish(batch=mark)
     return audits.period_close(spark, data_dir, store_dir)

@@ -8,8 +8,8 @@ from paytally import tables
 from paytally.operators import paths, rosters, sheet_checks
 from paytally.operators.runs import PENDING, find_runs
 from paytally.plans.bookkeeping import incoming_sheets
+from paytally.scratch import materialize, write_and_read
 from paytally.session import together
-from paytally.sources.scratch import materialize
 from paytally.sources.warehouse import Replace, Warehouse
 
 COMPACT_SHEETS = tables.Table("compact_sheets", tables.SHEETS.columns)
@@ -65,12 +65,12 @@ def quarantine_unreadable_cells(
         as_text = dict.fromkeys(rosters.ROSTER_COLUMNS, "string")
         rows = rosters.Rosters(books.read(tables.SHEETS)).cells(as_text)
         typed = sheet_checks.read_keeping_rejects(rows, sheet_checks.ROSTER_READERS)
-        return materialize(typed, folders["typed_rosters"])
+        return write_and_read(typed, folders["typed_rosters"])
 
     def type_detail() -> DataFrame:
         rows = books.read(tables.DETAIL)
         typed = sheet_checks.read_keeping_rejects(rows, sheet_checks.DETAIL_READERS)
-        return materialize(typed, folders["typed_detail"])
+        return write_and_read(typed, folders["typed_detail"])
 
     rejects = sheet_checks.quarantine(*together(spark, type_rosters, type_detail))
     return books.publish(Replace(tables.QUARANTINE, rejects), outputs=folders)[tables.QUARANTINE]

@@ -6,7 +6,8 @@ from paytally.tables import EMPLOYEE_FIELDS, LINE_DATES, PAY_AMOUNTS
 PERIOD_FILES = f"""
 WITH {sql.RUNS},
 wanted AS (
-    SELECT ctrl_idx, 'nomina ' || run_type || '/Respaldos/' || anio || '/' || quincena || '_' AS stem
+    SELECT ctrl_idx,
+        'nomina ' || run_type || '/Respaldos/' || anio || '/' || quincena || '_' AS stem
     FROM pending
 ),
 found AS (

@@ -29,8 +29,8 @@ from paytally.plans.bookkeeping import (
     warn,
 )
 from paytally.plans.staff import PERSONAL_STEP, POSITION_STEP
+from paytally.scratch import materialize
 from paytally.session import together
-from paytally.sources.scratch import materialize
 from paytally.sources.warehouse import Append, Change, Replace, Warehouse
 
 TOTALS_STEP, DETAILS_STEP, FEES_STEP = "totals", "details", "fees"
@@ -209,7 +209,11 @@ def _detail_changes(
         lambda: books.write(Replace(tables.CONCEPTS, concepts)),
     )
     descriptions = details.describe_off_cycle_runs(runs, detail, catalog.rows)
-    return [*lines, catalog, Replace(tables.RUNS, details.with_descriptions(registry, descriptions))]
+    return [
+        *lines,
+        catalog,
+        Replace(tables.RUNS, details.with_descriptions(registry, descriptions)),
+    ]
 
 
 def _append_lines(

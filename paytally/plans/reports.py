@@ -13,8 +13,8 @@ from paytally.operators import line_analysis, pay_analysis, payment_reports, pay
 from paytally.operators.calendar import PERIOD
 from paytally.operators.ordering import sort_report
 from paytally.operators.runs import live_runs, of_runs, run_ids
+from paytally.scratch import materialize
 from paytally.sources.csv_reports import write_monthly_csv
-from paytally.sources.scratch import materialize
 from paytally.sources.warehouse import Append, Replace, Warehouse
 
 
@@ -221,8 +221,12 @@ def _months(runs: DataFrame, year: int | None, month: int | None) -> list[date]:
     return sorted({row.report_month for row in runs.select("report_month").collect()})
 
 
-def _publish_months(books: Warehouse, name: str, report: DataFrame, months: list[date]) -> DataFrame:
+def _publish_months(
+    books: Warehouse, name: str, report: DataFrame, months: list[date]
+) -> DataFrame:
     report = materialize(report)
-    folders = write_monthly_csv(report, books.new_output(name), months, payment_reports.REPORT_ORDER)
+    folders = write_monthly_csv(
+        report, books.new_output(name), months, payment_reports.REPORT_ORDER
+    )
     books.publish(outputs={f"{name}/{month:%Y-%m}": folder for month, folder in folders.items()})
     return report

@@ -167,7 +167,8 @@ WINDOW loan AS (PARTITION BY id_empleado, id_tipo_prestamo, id_subtipo_prestamo
 CHANGE_BRIDGE = f"""
 WITH {sql.RUNS},
 regular AS (
-    SELECT *, dense_rank() OVER (ORDER BY anio, quincena) AS n FROM live WHERE run_type = 'Compuesta'
+    SELECT *, dense_rank() OVER (ORDER BY anio, quincena) AS n
+    FROM live WHERE run_type = 'Compuesta'
 ),
 pay AS (
     SELECT id_empleado, n, {sql.total("liquido")} AS amount

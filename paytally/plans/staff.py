@@ -12,7 +12,7 @@ from paytally.operators import employees, workforce
 from paytally.operators.rosters import RESTATES_EMPLOYEES, Rosters, judge_rosters
 from paytally.operators.runs import CANCELLED, PENDING, find_runs, live_runs
 from paytally.plans.bookkeeping import log_runs, not_yet_loaded, of_accepted_runs
-from paytally.sources.scratch import materialize
+from paytally.scratch import materialize
 from paytally.sources.warehouse import Append, Replace, Warehouse
 
 PERSONAL_STEP, POSITION_STEP = "employees", "positions"
@@ -97,16 +97,37 @@ def employees_as_of(spark: SparkSession, data_dir: str, store_dir: str | None =
     return workforce.employees_as_of(books.read(tables.EMPLOYEES), books.read(tables.CALENDAR))
 
 
+def staff_directory(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    day: date | None = None,
+    status: str | None = None,
+) -> DataFrame:
+    """List employees with their position, active or inactive as of now or of an earlier `day`."""
+    master = Warehouse(spark, data_dir, store_dir).read(tables.EMPLOYEES)
+    listed = workforce.employees_by_status(master, day)
+    if status is not None:
+        listed = listed.where(listed.status == status)
+    names = ["apellido_1", "apellido_2", "nombre"]
+    return listed.select("id_empleado", "status", "fecha_baja", *names, *tables.POSITION_FIELDS)
+
+
 def position_history(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Publish the versions of each employee's unit, class, level, job and account."""
     books = Warehouse(spark, data_dir, store_dir)
-    runs = find_runs(books.read(tables.RUNS)).where(f"state != '{CANCELLED}' AND {RESTATES_EMPLOYEES}")
+    runs = find_runs(books.read(tables.RUNS)).where(
+        f"state != '{CANCELLED}' AND {RESTATES_EMPLOYEES}"
+    )
     roster = _rosters(books).rows(runs, workforce.TRACKED_CODES)
     history = Replace(tables.POSITION_HISTORY, workforce.position_history(roster))
     return books.publish(history)[tables.POSITION_HISTORY]
 
 
-def _sync(books: Warehouse, step: str, fields: Iterable[str], terminate_on: date | None) -> DataFrame:
+def _sync(
+    books: Warehouse, step: str, fields: Iterable[str], terminate_on: date | None
+) -> DataFrame:
     runs = not_yet_loaded(books, step, _pending(books))
     rosters, stored = _rosters(books), books.read_as_stored(tables.EMPLOYEES)
     roster = materialize(rosters.rows(runs, tables.EMPLOYEE_FIELDS))

@@ -95,7 +95,14 @@ SELECT anio, quincena, id_unidad_adm,
     count(*) FILTER (NOT activo AND fecha_baja BETWEEN fecha_ini AND fecha_fin) AS leavers
 FROM calendar, empleados GROUP BY ALL"""
 
-_CARRIED = ", ".join(f"{code}: last_value({code} IGNORE NULLS) OVER career" for code in TRACKED_CODES)
+DIRECTORY = f"""
+SELECT id_empleado, if(activo, 'active', 'inactive') AS status, fecha_baja, apellido_1, apellido_2,
+    nombre, {", ".join(POSITION_FIELDS)}
+FROM (SELECT * REPLACE ({sql.trim("num_cuenta")} AS num_cuenta) FROM empleados)"""
+
+_CARRIED = ", ".join(
+    f"{code}: last_value({code} IGNORE NULLS) OVER career" for code in TRACKED_CODES
+)
 _CAREER = "WINDOW career AS (PARTITION BY id_empleado ORDER BY ctrl_idx)"
 
 POSITION_HISTORY = f"""

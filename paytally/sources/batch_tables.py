@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from paytally.operators.runs import of_runs
-from paytally.sources.scratch import materialize
+from paytally.scratch import materialize
 from paytally.sources.warehouse import Append, Warehouse
 from paytally.tables import Table
 
@@ -39,7 +39,9 @@ class BatchTable(ABC):
         """The rows of all complete batches."""
 
 
-def open_table(spark: SparkSession, table: Table, default_location: str | None = None) -> BatchTable:
+def open_table(
+    spark: SparkSession, table: Table, default_location: str | None = None
+) -> BatchTable:
     """The table at the folder or `jdbc:` URL in the setting `spark.paytally.location.<table>`.
 
     Settings that start with `spark.paytally.jdbc.`, such as `user`, become JDBC options.

@@ -47,7 +47,9 @@ def read_inbox(spark: SparkSession, folder: str) -> Inbox:
     )
     sheets = (
         workbooks.rows.join(files, "ruta")
-        .withColumn("hoja", F.nvl(F.when(F.expr("sheet_no = 1 AND NOT is_named"), by_folder), "hoja"))
+        .withColumn(
+            "hoja", F.nvl(F.when(F.expr("sheet_no = 1 AND NOT is_named"), by_folder), "hoja")
+        )
         .select("ruta", "hoja", "fila", "celdas")
     )
     statements = (

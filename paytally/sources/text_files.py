@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paytally.sources.files import Folder
-from paytally.sources.scratch import materialize
+from paytally.folders import Folder
+from paytally.scratch import materialize
 
 LATIN_1 = "ISO-8859-1"
 

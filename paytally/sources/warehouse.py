@@ -18,10 +18,10 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paytally.folders import Folder
 from paytally.functions.text import trimmed_sql
+from paytally.scratch import fresh_folder
 from paytally.session import together
-from paytally.sources.files import Folder
-from paytally.sources.scratch import fresh_folder
 from paytally.tables import PADDED_KEYS, Table
 
 _MANIFESTS = "_manifests"

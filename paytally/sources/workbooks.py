@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from paytally.folders import Folder
+from paytally.scratch import materialize
 from paytally.session import ship_with_tasks
 from paytally.sources import xlsx
-from paytally.sources.files import Folder
-from paytally.sources.scratch import materialize
 
 ship_with_tasks(xlsx)
 

@@ -10,7 +10,7 @@ from paytally.functions.aggregates import money_sum
 from paytally.operators import cheques, deposits, statements
 from paytally.operators.sheets import DAILY_STATEMENT, rows_of
 from paytally.plans.reconciliation import totals_to_fund
-from paytally.sources.scratch import materialize
+from paytally.scratch import materialize
 from paytally.sources.warehouse import Append, Change, Replace, Warehouse
 from paytally.streaming.runner import Feed, RunningTable, publish_batches
 from paytally.tables import MONEY, MONEY_SUM, Table
@@ -62,7 +62,9 @@ def ingest_statements(books: Warehouse, sheets: Feed) -> DataFrame:
 
     def changes(rows: DataFrame, _: int) -> list[Change]:
         files = materialize(statements.judge_daily_statements(rows))
-        arrived = materialize(statements.daily_movements(rows, files).select(*ACCOUNT_MOVEMENTS.columns))
+        arrived = materialize(
+            statements.daily_movements(rows, files).select(*ACCOUNT_MOVEMENTS.columns)
+        )
         first_day, last_day = arrived.agg(F.min("fecha_op"), F.max("fecha_op")).first()
         known = books.read(ACCOUNT_MOVEMENTS).where(F.col("fecha_op").between(first_day, last_day))
         refused = files.where(f"codigoerror != {codes.ACCEPTED}").select("ruta", "codigoerror")
@@ -88,7 +90,9 @@ def track_cheques(books: Warehouse, movements: Feed) -> DataFrame:
             F.expr("count_if(NOT is_return) AS cashings"),
             F.expr("count_if(is_return) AS returns"),
         )
-        .withColumns({"estado": cheques.state_after("event"), "last_date": F.col("event.fecha_val")})
+        .withColumns(
+            {"estado": cheques.state_after("event"), "last_date": F.col("event.fecha_val")}
+        )
         .drop("event")
     )
     return CHEQUE_STATES.maintain(states, books, movements.every)
@@ -128,7 +132,9 @@ def track_funding(books: Warehouse, movements: Feed) -> DataFrame:
         )
         new = books.write(Append(DEPOSIT_LINKS, links))
         board = (
-            new.rows.selectExpr(*_TOTAL, "1 AS deposits", "abono AS received", "fecha_val AS last_deposit")
+            new.rows.selectExpr(
+                *_TOTAL, "1 AS deposits", "abono AS received", "fecha_val AS last_deposit"
+            )
             .unionByName(books.read(FUNDING_BOARD))
             .groupBy(*_TOTAL)
             .agg(

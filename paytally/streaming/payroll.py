@@ -30,7 +30,12 @@ DOUBLE_PAYMENTS = Table(
 CONTROL_TOTALS = RunningTable(
     "run_control_totals",
     keys={"ctrl_idx": "bigint", "side": "string", "id_concepto": "bigint"},
-    values={"entries": "bigint", "amount": MONEY_SUM, "first_fila": "bigint", "unlisted": "boolean"},
+    values={
+        "entries": "bigint",
+        "amount": MONEY_SUM,
+        "first_fila": "bigint",
+        "unlisted": "boolean",
+    },
 )
 
 

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paytally.scratch import temporary_stages
 from paytally.sources.warehouse import Append, Change, Replace, Warehouse, trim_keys
 from paytally.tables import Table
 
@@ -54,7 +55,8 @@ def publish_batches(
             # The rows must still be computed, for the stream's state to advance.
             rows.write.format("noop").save(mode="append")
         else:
-            books.publish(*changes(rows, number), batch=batch)
+            with temporary_stages(books.spark):
+                books.publish(*changes(rows, number), batch=batch)
 
     query = (
         stream.writeStream.outputMode(output_mode)

@@ -7,9 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from paytally.folders import Folder
 from paytally.operators import ordering
 from paytally.session import build_session
-from paytally.sources.files import Folder
 from tests.support import Office, Stopped
 
 

@@ -1,4 +1,4 @@
-"""A deliberately corrupted copy of the sample tables. All of the damage is made up for the tests."""
+"""A deliberately corrupted copy of the sample tables. The damage is made up for the tests."""
 
 from __future__ import annotations
 
@@ -47,7 +47,7 @@ _RATE = 0.03
 
 
 def damage_tables(source: Path, target: Path, seed: int = 1) -> None:
-    """Copy the tables with nulls, borrowed values, padding, odd cells, and lost or repeated rows."""
+    """Copy the tables with nulls, borrowed values, padding, odd cells, lost and repeated rows."""
     random = Random(seed)
     for table in OPENING_TABLES:
         content = pq.read_table(source / f"{table.name}.parquet")
@@ -60,7 +60,9 @@ def damage_tables(source: Path, target: Path, seed: int = 1) -> None:
         if table not in _KEYS:
             damaged += random.sample(damaged, len(damaged) // 10)
         random.shuffle(damaged)
-        pq.write_table(pa.Table.from_pylist(damaged, content.schema), target / f"{table.name}.parquet")
+        pq.write_table(
+            pa.Table.from_pylist(damaged, content.schema), target / f"{table.name}.parquet"
+        )
 
 
 def _damage(random: Random, table: tables.Table, name: str, value, rows: list[dict]):

@@ -174,7 +174,12 @@ def fee(run: int, identifier, net, paid="2024-01-15", programme="P") -> dict:
 
 def transfer(number: int, payee: int | None, amount, period: str = "01", **fields) -> dict:
     batch = {"ctrl_id": 1, "anio": 2024, "quincena": period, "nota_desc": "PAY"}
-    return batch | {"id": number, "id_empleado": payee, "num_cuenta": "01", "monto": amount} | fields
+    return batch | {
+        "id": number,
+        "id_empleado": payee,
+        "num_cuenta": "01",
+        "monto": amount,
+    } | fields
 
 
 def cheque(number: int | None, **fields) -> dict:
@@ -199,7 +204,10 @@ def sheet(path: str, name: str, rows: Iterable[Sequence], run: int | None = None
 def roster_cells(*people: int | Mapping) -> list[list]:
     """A roster with all columns, for ids or for dicts of fields."""
     fields = [each if isinstance(each, Mapping) else {"id_empleado": each} for each in people]
-    return [[name.upper() for name in ROSTER_COLUMNS], *([*map(f.get, ROSTER_COLUMNS)] for f in fields)]
+    return [
+        [name.upper() for name in ROSTER_COLUMNS],
+        *([*map(f.get, ROSTER_COLUMNS)] for f in fields),
+    ]
 
 
 def contractor_cells(*ids, paid="12/01/2024") -> dict[str, list[list]]:
@@ -220,7 +228,9 @@ def statement_line(**fields) -> str:
     return "".join(str(fields.get(name, "")).ljust(n) for name, n in MONTHLY_FIELD_WIDTHS.items())
 
 
-def write_workbook(path: Path, sheets: Mapping[str, Iterable[Sequence] | str], **parts: str) -> None:
+def write_workbook(
+    path: Path, sheets: Mapping[str, Iterable[Sequence] | str], **parts: str
+) -> None:
     """A minimal .xlsx file. A sheet is rows of text cells, or the XML of its rows."""
     main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
     links = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
@@ -228,11 +238,15 @@ def write_workbook(path: Path, sheets: Mapping[str, Iterable[Sequence] | str], *
     targets = "".join(f'<Relationship Id="s{n}" Target="s{n}.xml"/>' for n in range(len(sheets)))
     path.parent.mkdir(parents=True, exist_ok=True)
     with ZipFile(path, "w") as archive:
-        archive.writestr("xl/workbook.xml", f"<workbook {main} {links}><sheets>{listed}</sheets></workbook>")
+        archive.writestr(
+            "xl/workbook.xml", f"<workbook {main} {links}><sheets>{listed}</sheets></workbook>"
+        )
         archive.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{targets}</Relationships>")
         for number, rows in enumerate(sheets.values()):
             xml = rows if isinstance(rows, str) else "".join(map(_row_xml, rows))
-            archive.writestr(f"xl/s{number}.xml", f"<worksheet {main}><sheetData>{xml}</sheetData></worksheet>")
+            archive.writestr(
+                f"xl/s{number}.xml", f"<worksheet {main}><sheetData>{xml}</sheetData></worksheet>"
+            )
         for name, xml in parts.items():
             archive.writestr(f"xl/{name}.xml", f"<part {main}>{xml}</part>")
 

@@ -34,7 +34,13 @@ def paying(office) -> Office:
     office.put(tables.TRANSFERS, transfer(5, 1, 70))
     office.put(tables.CHEQUES, cheque(7), cheque(8))
     office.put(tables.MOVEMENTS, movement(1, "2024-01-27", abono=40))
-    batch = [[1, "A1", 60, None, 1, "ONE"], [1, "A2", 40, "N"], [9, "C", "x"], [3, "L", 1], [None, " "]]
+    batch = [
+        [1, "A1", 60, None, 1, "ONE"],
+        [1, "A2", 40, "N"],
+        [9, "C", "x"],
+        [3, "L", 1],
+        [None, " "],
+    ]
     office.put(
         tables.SHEETS,
         *batch_file("01_late", [1, "A", 1, "N", "ONE"]),
@@ -74,7 +80,9 @@ def test_every_file_is_judged_and_loaded_once_despite_a_stop(paying, stop_public
     assert paying.run(bank.load_bank_files).isEmpty()
     logged = paying.rows(tables.FILE_LOG, "user_carga", "carga_completa", "reg_cancelado")
     assert logged == [("clerk", False, True)] * 9 + [("clerk", True, False)] * 2
-    assert paying.rows(tables.TRANSFERS, "id", "ctrl_id", "monto", "nota_desc", "emp_nombre")[1:] == [
+    assert paying.rows(
+        tables.TRANSFERS, "id", "ctrl_id", "monto", "nota_desc", "emp_nombre"
+    )[1:] == [
         (6, 2, 60, "NO DESC", "ONE"),
         (7, 2, 40, "N", None),
         (8, 2, 0, "NO DESC", None),
@@ -86,7 +94,9 @@ def test_every_file_is_judged_and_loaded_once_despite_a_stop(paying, stop_public
         (2, 1, "A2"),
         (2, 3, None),
     ]
-    assert paying.rows(tables.FEES, "identificador", "pago_trf", "referencia") == [(" 09", True, "C")]
+    assert paying.rows(tables.FEES, "identificador", "pago_trf", "referencia") == [
+        (" 09", True, "C")
+    ]
     assert paying.rows(tables.MOVEMENTS, "movto", "ctrl_idx", "nombre_nomina", "cuenta_pago") == [
         (1, 3, "P", ""),
         (2, 2, "STAFF", ""),
@@ -101,8 +111,12 @@ def test_a_named_file_is_missing_until_it_arrives_in_the_inbox(paying):
     request |= {"year": 2024, "period": "02"}
     assert values(paying.run(bank.load_bank_files, **request), "codigoerror") == [701]
     statement = daily_cells((5, "2024-01-30", "Devolucion:8", "1,000.00"))
-    write_workbook(paying.inbox / "EstadosCuenta" / "day.xlsx", {"Sheet1": [r[::-1] for r in statement]})
-    assert values(paying.run(bank.load_bank_files, **request), "codigoerror", "rows_loaded") == [(0, 1)]
+    write_workbook(
+        paying.inbox / "EstadosCuenta" / "day.xlsx", {"Sheet1": [r[::-1] for r in statement]}
+    )
+    assert values(
+        paying.run(bank.load_bank_files, **request), "codigoerror", "rows_loaded"
+    ) == [(0, 1)]
     assert paying.rows(tables.FILE_LOG, "anio", "quincena") == [(2024, "02")] * 2
     assert (8, "devuelto") in paying.rows(tables.CHEQUES, "num_cheque", "estado")
 

@@ -12,9 +12,13 @@ from tests.support import Office, cheque, employee, live, sheet, total, values
 @pytest.fixture
 def unbanked(office) -> Office:
     office.put(tables.EMPLOYEES, *map(employee, (1, 2, 3)), employee(4, id_banco=""))
-    office.put(tables.RUNS, live(1, paid="2024-01-15"), live(2, "01", codes.OFF_CYCLE, "2024-02-01"))
+    office.put(
+        tables.RUNS, live(1, paid="2024-01-15"), live(2, "01", codes.OFF_CYCLE, "2024-02-01")
+    )
     office.put(tables.TOTALS, *(total(1, number, number) for number in (3, 1, 2)), total(2, 4, 1))
-    office.put(tables.CHEQUES, cheque(101, estado="cancelado", ctrl_idx=1), cheque(103, estado=None))
+    office.put(
+        tables.CHEQUES, cheque(101, estado="cancelado", ctrl_idx=1), cheque(103, estado=None)
+    )
     return office
 
 
@@ -32,7 +36,12 @@ def test_cheques_are_issued_once_and_only_into_a_free_range(unbanked):
 
 
 def test_registers_are_imported_once_with_warnings(office):
-    rows = [["TITLE"], [1, "2024-01-15", "S/N", 5, None, "NAME", 9], [2, "soon"], [None, None, "SUM"]]
+    rows = [
+        ["TITLE"],
+        [1, "2024-01-15", "S/N", 5, None, "NAME", 9],
+        [2, "soon"],
+        [None, None, "SUM"],
+    ]
     office.put(tables.SHEETS, *sheet("r", "CHEQUES", rows))
     for _ in range(2):
         office.run(cheque_book.import_cheques)
@@ -99,4 +108,9 @@ def test_the_payslips_of_one_run_are_replaced_alone(unbanked):
     corrected = unbanked.books.read(tables.TOTALS).selectExpr("* EXCEPT (liquido)", "50 AS liquido")
     unbanked.books.publish(Append(tables.TOTALS, corrected, replacing_runs=[1, 2]))
     unbanked.run(reports.payslips, run_type=codes.OFF_CYCLE)
-    assert unbanked.rows(tables.PAYSLIPS, "ctrl_idx", "liquido") == [(1, 1), (1, 2), (1, 3), (2, 50)]
+    assert unbanked.rows(tables.PAYSLIPS, "ctrl_idx", "liquido") == [
+        (1, 1),
+        (1, 2),
+        (1, 3),
+        (2, 50),
+    ]

@@ -31,7 +31,9 @@ def test_a_stopped_backfill_resumes_and_closes_every_period(office, stop_publica
     assert values(closed, *figures) == [(100, 70, 30, 0, 100)]
     assert office.rows(tables.CHEQUES, "num_cheque", "estado") == [(1, "cobrado")]
     assert office.rows(tables.FILE_LOG, "codigoerror") == [0, 0, 725]
-    report = office.spark.read.csv(office.books.output("monthly_payment_report/2024-01"), header=True)
+    report = office.spark.read.csv(
+        office.books.output("monthly_payment_report/2024-01"), header=True
+    )
     assert values(report, "bcheque", "n_conceptos") == [("CHE", "CLC"), ("TRF", "CLC")]
 
 

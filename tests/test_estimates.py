@@ -20,7 +20,8 @@ def test_percentiles_lie_within_a_thousandth_of_their_rank(large):
         f"""WITH {sql.RUNS}
         SELECT (r.anio, r.quincena), list(liquido ORDER BY liquido)
         FROM empleados_totales JOIN live r USING (ctrl_idx)
-        WHERE run_type = 'Compuesta' AND liquido IS NOT NULL GROUP BY r.anio, ROLLUP (r.quincena)""",
+        WHERE run_type = 'Compuesta' AND liquido IS NOT NULL
+        GROUP BY r.anio, ROLLUP (r.quincena)""",
         large.data_dir,
     )
     amounts = dict(groups.fetchall())
@@ -50,20 +51,28 @@ def test_distinct_counts_are_close_for_any_range_of_periods(large):
     for found, true in zip(estimated, exact):
         assert found[3:] == pytest.approx(true[3:], rel=0.05, abs=2)
     last_year = large.books.read(tables.TRANSFER_SKETCHES).where(f"anio = {exact[-1][0]}")
-    assert sketches.distinct_over(last_year).first().accounts == pytest.approx(exact[-1][-1], rel=0.05)
+    assert sketches.distinct_over(last_year).first().accounts == pytest.approx(
+        exact[-1][-1], rel=0.05
+    )
 
 
 def test_nothing_to_count_gives_zero(office):
-    office.put(tables.TRANSFERS, transfer(1, 0, 5, num_cuenta=" "), transfer(2, None, 5, num_cuenta=""))
+    office.put(
+        tables.TRANSFERS, transfer(1, 0, 5, num_cuenta=" "), transfer(2, None, 5, num_cuenta="")
+    )
     assert values(office.run(estimates.approx_distinct_accounts)) == [(2024, "01", 2, 0, 0, 0)]
     assert office.run(estimates.approx_frequent_beneficiaries).isEmpty()
 
 
 def test_frequent_accounts_stand_out_of_more_accounts_than_are_tracked(office):
     counts = {"007": 20_000, "7": 600, "RARE": 290} | {f"A{n}": 1 for n in range(39_110)}
-    accounts = sorted((hash((n, account)), account) for account in counts for n in range(counts[account]))
+    accounts = sorted(
+        (hash((n, account)), account) for account in counts for n in range(counts[account])
+    )
     payments = (movement(1, None, cargo=1, cuenta_pago=f"{account} ") for _, account in accounts)
-    office.put(tables.MOVEMENTS, *payments, movement(1, None, cargo=1), movement(1, None, cuenta_pago="7"))
+    office.put(
+        tables.MOVEMENTS, *payments, movement(1, None, cargo=1), movement(1, None, cuenta_pago="7")
+    )
     found = values(office.run(estimates.approx_frequent_beneficiaries))
     assert [(account, total) for account, _, total in found] == [("007", 60_000), ("7", 60_000)]
     assert all(abs(payments - counts[account]) <= 300 for account, payments, _ in found)

@@ -59,7 +59,9 @@ def test_latin_1_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path,
     (tmp_path / "a b.txt").write_bytes("".join(f"{line}\r\n" for line in lines).encode("latin-1"))
     (tmp_path / "c.txt").write_bytes("\n".join(lines).encode("latin-1"))
     assert values(scan_text_lines(spark, str(tmp_path))) == [
-        (name, number, line) for name in ("a b.txt", "c.txt") for number, line in enumerate(lines, 1)
+        (name, number, line)
+        for name in ("a b.txt", "c.txt")
+        for number, line in enumerate(lines, 1)
     ]
 
 

@@ -37,7 +37,11 @@ CASES = {
         "\t5-1-2024 8:30": day("2024-01-05"),
         **dict.fromkeys(["30/02/1990", "5/1-2024", "5/1/24", "2024-01-05", "1T/01/2024"]),
     },
-    parsing.to_pay_date: {"5/1/99": day("2099-01-05"), "5/1/2024": day("2024-01-05"), "5/1/202": None},
+    parsing.to_pay_date: {
+        "5/1/99": day("2099-01-05"),
+        "5/1/2024": day("2024-01-05"),
+        "5/1/202": None,
+    },
     text.non_blank: {"\t a b\r\n": "a b", " \n": None, " ": " "},
     text.comparable_name: {" Peña-gÜero,  Ána ": "PENA GUERO ANA", "Ñu": "NU", "1 ?": ""},
     banking.extract_cheque_number: {

@@ -38,8 +38,12 @@ def test_rank_equals_row_number(rows):
 
 
 def test_neighbours_equal_lag_and_lead(rows):
-    expected = values(rows.selectExpr("*", f"lag(value) OVER ({IN_GROUP})", f"lead(value) OVER ({IN_GROUP})"))
-    dense = ordering.with_neighbours(rows, ["key"], "position", ordering.dense_block("position"), "value")
+    expected = values(
+        rows.selectExpr("*", f"lag(value) OVER ({IN_GROUP})", f"lead(value) OVER ({IN_GROUP})")
+    )
+    dense = ordering.with_neighbours(
+        rows, ["key"], "position", ordering.dense_block("position"), "value"
+    )
     blocks = ordering.with_range_blocks(rows, ["key", "position"])
     ranged = ordering.with_neighbours(blocks, ["key"], "position", blocks.block, "value")
     assert values(dense) == values(ranged.drop("block")) == expected
@@ -47,7 +51,9 @@ def test_neighbours_equal_lag_and_lead(rows):
 
 
 def test_earlier_max_equals_a_running_max(rows):
-    found = ordering.with_earlier_max(rows, ["key"], ["position"], F.expr("position DIV 90"), "value")
+    found = ordering.with_earlier_max(
+        rows, ["key"], ["position"], F.expr("position DIV 90"), "value"
+    )
     before = f"{IN_GROUP} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     assert values(found) == values(rows.selectExpr("*", f"max(value) OVER ({before})"))
 
@@ -72,7 +78,9 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark):
     for one, other in links:
         merged = groups[one] | groups[other]
         groups.update(dict.fromkeys(merged, merged))
-    edges = spark.createDataFrame([(max(link), min(link)) for link in links], "node long, root long")
+    edges = spark.createDataFrame(
+        [(max(link), min(link)) for link in links], "node long, root long"
+    )
     assert values(connected_components(edges)) == sorted(
         (node, min(group)) for node, group in groups.items() if node != min(group)
     )
@@ -83,7 +91,9 @@ def edit_distance(one: str, other: str) -> int:
     for index, letter in enumerate(one, start=1):
         above, row = row, [index]
         for column, compared in enumerate(other):
-            row.append(min(row[-1] + 1, above[column + 1] + 1, above[column] + (letter != compared)))
+            row.append(
+                min(row[-1] + 1, above[column + 1] + 1, above[column] + (letter != compared))
+            )
     return row[-1]
 
 
@@ -102,4 +112,6 @@ def test_close_pairs_miss_nothing_however_crowded(spark, crowded):
     sought = {misspell(word, random.randrange(4)) for word in sorted(known)} - {""}
     frames = (spark.createDataFrame(zip(texts), "text string") for texts in (sought, known))
     distances = ((a, b, edit_distance(a, b)) for a in sought for b in known)
-    assert values(close_pairs(*frames, crowded)) == sorted(pair for pair in distances if pair[2] <= 2)
+    assert values(close_pairs(*frames, crowded)) == sorted(
+        pair for pair in distances if pair[2] <= 2
+    )

@@ -67,7 +67,9 @@ SQL_BY_JOB = {
     payroll.load_details_strict: payroll_sql.STRICT_OUTCOMES,
     payroll.load_totals: payroll_sql.NEW_TOTALS,
     payroll.upsert_concepts: payroll_sql.NEXT_CATALOG,
+    reconciliation.audit_deposit_links: reconciliation_sql.DOUBTFUL_LINKS,
     reconciliation.contested_deposits: reconciliation_sql.CONTESTED_DEPOSITS,
+    reconciliation.match_batch_debits: reconciliation_sql.BATCH_DEBITS,
     reconciliation.match_split_deposits: reconciliation_sql.SPLIT_DEPOSITS,
     reconciliation.near_miss_deposits: reconciliation_sql.NEAR_MISSES,
     reconciliation.payroll_funding_status: reconciliation_sql.FUNDING_STATUS,
@@ -90,6 +92,7 @@ SQL_BY_JOB = {
     staff.employees_as_of: staff_sql.HEADCOUNTS,
     staff.insert_employees: staff_sql.MASTER_WITH_HIRES,
     staff.position_history: staff_sql.POSITION_HISTORY,
+    staff.staff_directory: staff_sql.DIRECTORY,
     staff.sync_employees: staff_sql.PERSONAL_CHANGES,
     staff.sync_positions: staff_sql.POSITION_CHANGES,
     staff.terminate_employees: staff_sql.TERMINATIONS,

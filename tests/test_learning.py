@@ -25,8 +25,12 @@ def test_codes_are_learnt_and_the_saved_model_scores_new_movements(sample):
     assert sum(reported) == pytest.approx(sum(hits))
 
     texts = [" pago DOC. propio:1\t", "Pago doc. Propio:77", None, "", "never seen"]
-    new = sample.spark.createDataFrame([(text, 5, 0) for text in texts], "concepto string, cargo int, abono int")
-    scored = {row.concepto: row[-2:] for row in movement_codes.predict_codes(sample.books, new).collect()}
+    new = sample.spark.createDataFrame(
+        [(text, 5, 0) for text in texts], "concepto string, cargo int, abono int"
+    )
+    scored = {
+        row.concepto: row[-2:] for row in movement_codes.predict_codes(sample.books, new).collect()
+    }
     assert scored[texts[0]] == scored[texts[1]] and scored[texts[0]][0] == "439"
     assert scored[None] == scored[""]
     assert all(code and 0 <= confidence <= 1 for code, confidence in scored.values())
@@ -41,9 +45,19 @@ def test_without_examples_no_code_is_predicted(office):
 @pytest.mark.parametrize(
     ("job", "errors", "residual", "most"),
     [
-        (cheque_clearing.predict_cheque_clearing, cheque_clearing.ERRORS, "actual_days - predicted_days", 0.85),
+        (
+            cheque_clearing.predict_cheque_clearing,
+            cheque_clearing.ERRORS,
+            "actual_days - predicted_days",
+            0.85,
+        ),
         (expected_pay.learn_expected_pay, expected_pay.ERRORS, "residual", 0.4),
-        (funding_forecast.forecast_payroll_funding, funding_forecast.ERRORS, "actual - forecast", 1.1),
+        (
+            funding_forecast.forecast_payroll_funding,
+            funding_forecast.ERRORS,
+            "actual - forecast",
+            1.1,
+        ),
     ],
     ids=["cheque_clearing", "expected_pay", "funding_forecast"],
 )
@@ -56,9 +70,13 @@ def test_held_out_error_against_the_simple_rule(sample, job, errors, residual, m
 
 def test_held_out_pay_does_not_move_the_forecast(sample):
     before = sample.run(funding_forecast.forecast_payroll_funding)
-    held_out = run_ids(live_runs(sample.books.read(tables.RUNS)).join(before, ["anio", "quincena"], "semi"))
+    held_out = run_ids(
+        live_runs(sample.books.read(tables.RUNS)).join(before, ["anio", "quincena"], "semi")
+    )
     raised = F.when(F.col("ctrl_idx").isin(held_out), 3).otherwise(1) * F.col("liquido")
-    sample.books.publish(Replace(tables.TOTALS, sample.books.read(tables.TOTALS).withColumn("liquido", raised)))
+    sample.books.publish(
+        Replace(tables.TOTALS, sample.books.read(tables.TOTALS).withColumn("liquido", raised))
+    )
     after = sample.run(funding_forecast.forecast_payroll_funding)
     assert values(after, "quincena", "nomina", "forecast", "actual") == values(
         before, "quincena", "nomina", "forecast", "3 * actual"
@@ -82,17 +100,25 @@ def test_unknown_payees_get_the_usual_clearing_time(office):
     later = [written(number, payee, "2024-09-01") for number, payee in ((7, 5), (8, 0), (9, 99))]
     office.put(tables.CHEQUES, *earlier, *later, *[written(10, 5, "2024-09-01")] * 2)
     cashed = {1: "2024-01-02", 2: "2024-01-05", 3: "2024-01-31", 7: "2024-08-01"}
-    office.put(tables.MOVEMENTS, *(movement(n, on, cheque=n, codigo="875") for n, on in cashed.items()))
-    found = values(office.run(cheque_clearing.predict_cheque_clearing), "actual_days", "predicted_days")
+    office.put(
+        tables.MOVEMENTS, *(movement(n, on, cheque=n, codigo="875") for n, on in cashed.items())
+    )
+    found = values(
+        office.run(cheque_clearing.predict_cheque_clearing), "actual_days", "predicted_days"
+    )
     assert found[1:] == [(None, 4), (None, 4)] and found[0][0] is None and 1 < found[0][1] < 2
 
 
 def test_pay_is_estimated_for_unknown_employees_and_codes(office):
     levels = {1: "LOW", 2: "HIGH", 3: "NEW", 4: None}
-    office.put(tables.EMPLOYEES, *(employee(n, id_nivel_salarial=code) for n, code in levels.items()))
+    office.put(
+        tables.EMPLOYEES, *(employee(n, id_nivel_salarial=code) for n, code in levels.items())
+    )
     office.put(tables.RUNS, live(1, paid="2024-01-15"), live(2, "02", paid="2024-01-31"))
     gross = {(1, 1): 100, (1, 2): 400, (1, 4): -50} | {(2, number): 100 for number in range(1, 6)}
-    office.put(tables.TOTALS, *(total(*key, 0) | {"percepciones": pay} for key, pay in gross.items()))
+    office.put(
+        tables.TOTALS, *(total(*key, 0) | {"percepciones": pay} for key, pay in gross.items())
+    )
     scored = office.run(expected_pay.learn_expected_pay, cutoff=date(2024, 1, 20))
     expected = dict(values(scored, "id_empleado", "expected"))
     assert (expected[1], expected[2]) == pytest.approx((100, 400), rel=0.01)

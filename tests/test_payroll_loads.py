@@ -16,7 +16,6 @@ from tests.support import (
     contractor_cells,
     day,
     employee,
-    live,
     pending,
     query,
     roster_cells,
@@ -146,7 +145,11 @@ def waiting(office) -> Office:
         *sheet("b", "PLANTILLA", roster_cells({"id_empleado": "3.0", "dias_lab": 7}), 2),
         *sheet("c", "PLANTILLA", roster_cells(4, 4), 3),
         *sheet("d", "PLANTILLA", roster_cells(2), 4),
-        *(row for name, rows in contractor_cells("007").items() for row in sheet("e", name, rows, 5)),
+        *(
+            row
+            for name, rows in contractor_cells("007").items()
+            for row in sheet("e", name, rows, 5)
+        ),
     )
     office.put(
         tables.DETAIL,
@@ -160,7 +163,9 @@ def waiting(office) -> Office:
     return office
 
 
-def test_a_stopped_load_publishes_nothing_and_its_restart_everything_once(waiting, stop_publication):
+def test_a_stopped_load_publishes_nothing_and_its_restart_everything_once(
+    waiting, stop_publication
+):
     stop_publication()
     with pytest.raises(Stopped):
         waiting.run(payroll.load_payroll)
@@ -169,7 +174,14 @@ def test_a_stopped_load_publishes_nothing_and_its_restart_everything_once(waitin
 
     assert values(waiting.run(payroll.load_payroll), "codigoerror") == [0, 0, 0, 0, 706]
     assert waiting.run(payroll.load_payroll).isEmpty()
-    registry = ("ctrl_idx", "carga_completa", "reg_cancelado", "codigoerror", "fec_pago", "desc_extraor")
+    registry = (
+        "ctrl_idx",
+        "carga_completa",
+        "reg_cancelado",
+        "codigoerror",
+        "fec_pago",
+        "desc_extraor",
+    )
     assert waiting.rows(tables.RUNS, *registry) == [
         (1, True, False, None, day("2024-01-15"), None),
         (2, True, False, None, day("2024-01-14"), "BONUS"),
@@ -199,17 +211,29 @@ def test_a_stopped_load_publishes_nothing_and_its_restart_everything_once(waitin
         assert set(waiting.rows(table, "ctrl_idx", "id_empleado", "key_quincena")) <= keys
     assert waiting.rows(tables.CONCEPTS) == [(7, "BONUS", 1)]
     assert waiting.rows(tables.FEES, "identificador", "liquido") == [("007", 90)]
-    assert waiting.rows(tables.WARNINGS, "hoja", "detail") == [("ANEXO I", "12"), ("POSTNOMINA", "13")]
+    assert waiting.rows(tables.WARNINGS, "hoja", "detail") == [
+        ("ANEXO I", "12"),
+        ("POSTNOMINA", "13"),
+    ]
 
 
 def test_single_steps_can_be_repeated_without_doubling_anything(waiting):
-    steps = (staff.sync_positions, payroll.load_totals, payroll.load_details, payroll.load_contractors)
+    steps = (
+        staff.sync_positions,
+        payroll.load_totals,
+        payroll.load_details,
+        payroll.load_contractors,
+    )
     written = (tables.EMPLOYEES, tables.CHANGE_LOG, tables.TOTALS, tables.EARNINGS, tables.FEES)
     for _ in range(2):
         for step in steps:
             waiting.run(step)
         assert [len(waiting.rows(table)) for table in written] == [3, 1, 5, 5, 1]
-    assert waiting.rows(tables.EMPLOYEES, "id_empleado", "activo") == [(1, True), (2, False), (3, True)]
+    assert waiting.rows(tables.EMPLOYEES, "id_empleado", "activo") == [
+        (1, True),
+        (2, False),
+        (3, True),
+    ]
     assert ("positions", 3, 706) in waiting.rows(tables.RUN_LOG)
     assert not any(waiting.rows(tables.RUNS, "carga_completa"))
 
@@ -219,14 +243,21 @@ def test_the_strict_load_keeps_refused_runs_and_their_concepts_out(waiting):
     waiting.put(tables.TOTALS, total(1, 1, 1), total(3, 4, 1))
     for _ in range(2):
         waiting.run(payroll.load_details_strict)
-        assert waiting.rows(tables.RUN_LOG, "ctrl_idx", "codigoerror") == [(1, 0), (2, 707), (3, 708), (4, 707)]
+        assert waiting.rows(tables.RUN_LOG, "ctrl_idx", "codigoerror") == [
+            (1, 0),
+            (2, 707),
+            (3, 708),
+            (4, 707),
+        ]
         assert waiting.rows(tables.DEDUCTIONS, "fila") == [1, 2]
         assert waiting.rows(tables.CONCEPTS, "id_concepto") == [7]
 
 
 def test_a_run_is_requested_and_loaded_from_workbooks(office):
     folder = office.inbox / "nomina Compuesta" / "Respaldos" / "2024"
-    write_workbook(folder / "07_staff.xlsx", {"Hoja1": roster_cells({"id_empleado": 5, "liquido": 80})})
+    write_workbook(
+        folder / "07_staff.xlsx", {"Hoja1": roster_cells({"id_empleado": 5, "liquido": 80})}
+    )
     detail = [["ID_EMPLEADO", "ID_CONCEPTO", "VALOR", "FEC_PAGO"], [5, 1, 80, "15/4/24"]]
     write_workbook(folder / "07_lines.xlsx", {"Hoja1": detail})
     (folder / "07_other.xlsx").write_bytes(b"damaged on purpose")
@@ -245,8 +276,22 @@ def test_cleaned_copies_of_the_input_are_published(office):
     office.put(tables.SHEETS, *sheet("a", "CHEQUES", [["H", "H", "H"], [1, " ", 3], [None, "", 4]]))
     office.put(tables.DETAIL, line(1, 1, 1, "1/2/24", fec_fin_p="1/2/24", fec_inicio_p=" "))
     office.run(intake.drop_empty_columns)
-    assert office.rows(intake.COMPACT_SHEETS, "fila", "celdas") == [(2, ["1", "3"]), (3, [None, "4"])]
+    assert office.rows(intake.COMPACT_SHEETS, "fila", "celdas") == [
+        (2, ["1", "3"]),
+        (3, [None, "4"]),
+    ]
     office.run(intake.quarantine_unreadable_cells)
     assert office.rows(tables.QUARANTINE, "campo", "raw_value") == [("fec_fin_p", "1/2/24")]
     typed = office.spark.read.parquet(office.books.output("typed_detail"))
     assert values(typed, "fec_pago", "fec_fin_p") == [(day("2024-02-01"), None)]
+
+
+def test_a_leaver_is_still_active_on_the_leaving_day(office):
+    left = {2: "2024-01-14", 3: "2024-01-15", 4: None}
+    leavers = (employee(number, activo=False, fecha_baja=on) for number, on in left.items())
+    office.put(tables.EMPLOYEES, employee(1), *leavers)
+    listed = values(
+        office.run(staff.staff_directory, day=day("2024-01-15")), "id_empleado", "status"
+    )
+    assert listed == [(1, "active"), (2, "inactive"), (3, "active"), (4, None)]
+    assert values(office.run(staff.staff_directory, status="inactive"), "id_empleado") == [2, 3, 4]

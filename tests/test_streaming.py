@@ -46,7 +46,9 @@ def crash(office, monkeypatch):
                 publish(*arguments, **options)
             raise Stopped
 
-        with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="Stopped"):
+        with monkeypatch.context() as patched, pytest.raises(
+            StreamingQueryException, match="Stopped"
+        ):
             patched.setattr(Warehouse, "publish", publish_and_die)
             stream(office.books, *feeds)
 
@@ -81,9 +83,13 @@ def test_each_deposit_is_linked_once(office, deliver, crash):
     first = movement(1, "2024-01-12", abono=40)
     feed = deliver(tables.MOVEMENTS, first)
     crash(movements.track_funding, feed, published=True)
-    deliver(tables.MOVEMENTS, first, movement(2, "2024-01-02", abono=40), movement(3, None, abono=40))
+    deliver(
+        tables.MOVEMENTS, first, movement(2, "2024-01-02", abono=40), movement(3, None, abono=40)
+    )
     board = movements.track_funding(office.books, feed)
-    assert values(board, "nomina", "deposits", "received", "last_deposit") == [("P", 2, 80, day("2024-01-12"))]
+    assert values(board, "nomina", "deposits", "received", "last_deposit") == [
+        ("P", 2, 80, day("2024-01-12"))
+    ]
     assert office.rows(movements.DEPOSIT_LINKS, "movto") == [1, 2]
 
 

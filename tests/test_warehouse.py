@@ -1,19 +1,24 @@
 from decimal import Decimal
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
 
 from paytally import tables
+from paytally.scratch import fresh_folder, materialize, temporary_stages
+from paytally.session import together
 from paytally.sources import batch_tables
-from paytally.sources.scratch import fresh_folder
 from paytally.sources.warehouse import Append, Replace, Warehouse
 from tests.support import Stopped, fee, total, values
 
 
 @pytest.fixture
 def batch(spark):
-    return spark.sql("SELECT * FROM VALUES (7.25, 1, 2), (NULL, 2, 3) AS t(liquido, id_empleado, ctrl_idx)")
+    return spark.sql(
+        "SELECT * FROM VALUES (7.25, 1, 2), (NULL, 2, 3) AS t(liquido, id_empleado, ctrl_idx)"
+    )
 
 
 def test_keys_are_trimmed_for_reading_but_stored_as_they_are(office):
@@ -60,6 +65,15 @@ def test_a_writer_that_missed_a_publication_is_refused(office, batch):
     assert len(office.rows(tables.TOTALS)) == 2
 
 
+def test_only_the_copies_made_inside_a_block_are_removed(spark, batch):
+    outside = materialize(batch)
+    with temporary_stages(spark):
+        [inside] = together(spark, lambda: materialize(batch))
+        assert inside.count() == 2
+    assert not any(Path(urlparse(file).path).exists() for file in inside.inputFiles())
+    assert outside.count() == 2
+
+
 def test_scratch_space_is_never_machine_local_on_a_cluster():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     shared = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///work/"}, sparkContext=context)
@@ -72,7 +86,9 @@ def test_scratch_space_is_never_machine_local_on_a_cluster():
 def export(request, spark, configure, tmp_path):
     """The database is Derby, embedded in this process and kept in memory."""
     in_memory = f"jdbc:derby:memory:{tmp_path.name};create=true"
-    configure("spark.paytally.location.export", str(tmp_path) if request.param == "folder" else in_memory)
+    configure(
+        "spark.paytally.location.export", str(tmp_path) if request.param == "folder" else in_memory
+    )
     return batch_tables.open_table(spark, tables.Table("export", tables.TOTALS.columns))
 
 
