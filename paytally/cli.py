@@ -41,6 +41,7 @@ _OPTIONS = {
     "month": {"type": int},
     "period": {"help": "a half month, 01 to 24"},
     "periods": {"nargs": "+", "help": "half months, 01 to 24"},
+    "through": {"help": "the last period, as year and half month: 2024-07"},
     "run_type": {"help": "Compuesta, Extraordinarios, Finiquitos, Honorarios or another name"},
     "state": {"choices": ["live", "pending", "cancelled"]},
     "status": {"choices": ["active", "inactive"]},
@@ -91,7 +92,11 @@ def build_parser() -> argparse.ArgumentParser:
         for option, parameter in inspect.signature(job).parameters.items():
             flag = f"--{option.replace('_', '-')}"
             if parameter.kind is parameter.KEYWORD_ONLY:
-                command.add_argument(flag, **{"default": argparse.SUPPRESS} | _OPTIONS[option])
+                usual = {
+                    "default": argparse.SUPPRESS,
+                    "required": parameter.default is parameter.empty,
+                }
+                command.add_argument(flag, **usual | _OPTIONS[option])
             elif parameter.annotation == "Feed":
                 command.add_argument(
                     flag, required=True, help="a folder where Parquet files arrive"

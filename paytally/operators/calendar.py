@@ -5,7 +5,7 @@ The calendar has 24 rows a year, whatever the size of the payroll.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PERIOD = ["anio", "quincena"]
@@ -23,6 +23,16 @@ def assign_period(rows: DataFrame, date: str, calendar: DataFrame) -> DataFrame:
     return rows.join(period_days(calendar).withColumnRenamed("day", date), date)
 
 
+def period_name() -> Column:
+    """A period as text that sorts in time order, such as `2024-07` for the seventh half month."""
+    return F.expr("concat(lpad(anio, 4, '0'), '-', quincena)")
+
+
+def up_to(rows: DataFrame, last_period: str | None) -> DataFrame:
+    """The rows of `last_period`, given by its `period_name`, and of earlier ones; or all rows."""
+    return rows if last_period is None else rows.where(period_name() <= last_period)
+
+
 def number_periods(periods: DataFrame) -> DataFrame:
     """Add `period_no`, which counts distinct periods in time order and across years."""
     return periods.withColumn("period_no", F.row_number().over(Window.orderBy(*PERIOD)))

@@ -1,8 +1,8 @@
 """Connected components by alternating star contractions.
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). The number of
-edges never grows, no component is ever gathered in one task, and a chain of any length takes a
-logarithmic number of passes.
+edges never grows, no component is ever gathered in one task, and a chain of n nodes takes
+about log n passes.
 """
 
 from __future__ import annotations

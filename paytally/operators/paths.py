@@ -9,6 +9,8 @@ from paytally import codes
 from paytally.functions.conditions import first_failure
 from paytally.operators.calendar import PERIOD
 
+IS_PAYROLL = "ruta LIKE 'nomina %'"
+
 # `nomina {type}/Respaldos/{year}/{period}_{name}.xlsx` or `Dispersion/{year}/{period}_{name}.xlsx`
 _PERIOD_PATH = r"^(?:nomina (.*)/Respaldos|Dispersion)/(\d{4})/(\d\d)_([^/]+)\.xlsx\z"
 

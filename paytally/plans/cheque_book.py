@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from paytally import codes, tables
 from paytally.operators import cheque_audits, cheques, payments
+from paytally.operators.calendar import up_to
 from paytally.operators.ordering import next_free_number
 from paytally.operators.runs import live_runs
 from paytally.operators.sheet_checks import check_required_headers, check_widths
@@ -32,6 +33,7 @@ def issue_cheques(
     year: int | None = None,
     periods: Sequence[str] | None = None,
     run_type: str | None = None,
+    through: str | None = None,
 ) -> DataFrame:
     """Issue and return cheques for the employees without a bank, in live runs that have none yet.
 
@@ -40,7 +42,7 @@ def issue_cheques(
     per run and period, with 0 for runs that have nobody to pay.
     """
     books = Warehouse(spark, data_dir, store_dir)
-    runs = live_runs(books.read(tables.RUNS), year, periods, run_type)
+    runs = up_to(live_runs(books.read(tables.RUNS), year, periods, run_type), through)
     employees = books.read(tables.EMPLOYEES)
     return _issue(
         books, runs, lambda due: payments.payees_without_bank(due, employees), first_number
@@ -56,10 +58,11 @@ def issue_cheques_untransferred(
     year: int | None = None,
     periods: Sequence[str] | None = None,
     run_type: str | None = None,
+    through: str | None = None,
 ) -> DataFrame:
     """Like `issue_cheques`, but for every employee who got no transfer for the period."""
     books = Warehouse(spark, data_dir, store_dir)
-    runs = live_runs(books.read(tables.RUNS), year, periods, run_type)
+    runs = up_to(live_runs(books.read(tables.RUNS), year, periods, run_type), through)
     sent = books.read(tables.TRANSFERS)
     return _issue(
         books, runs, lambda due: payments.payees_without_transfer(due, sent), first_number

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import groupby
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paytally import tables
 from paytally.operators import sheets as layouts
-from paytally.operators.calendar import PERIOD
+from paytally.operators.calendar import PERIOD, period_name
 from paytally.operators.file_periods import file_periods
 from paytally.operators.runs import PENDING, find_runs
 from paytally.plans import audits, bank, cheque_book, payroll, reconciliation, reports
@@ -23,14 +23,9 @@ BACKLOG = tables.Table(
     "backlog", {"ruta": "string", "hoja": "string", "anio": "int", "quincena": "string"}
 )
 
-# Cheques are imported before the statements that cash them. Daily statements come before the
-# monthly ones because only their new movements update the cheques.
-_FILE_LOADS = {
-    layouts.TRANSFERS.sheet: bank.load_transfers,
-    layouts.CHEQUE_REGISTER.sheet: cheque_book.import_cheques,
-    layouts.DAILY_STATEMENT.sheet: bank.load_short_statement,
-    layouts.MONTHLY_STATEMENT.sheet: bank.load_long_statement,
-}
+# Sorts after every real period, so that files without one come last.
+_NO_PERIOD = "undated"
+_STATE = ("carga_completa", "reg_cancelado")
 
 Step = Callable[[SparkSession, str, str], DataFrame]
 
@@ -45,9 +40,10 @@ def replay_full_cycle(
 ) -> DataFrame:
     """Load all that waits in period order, issue cheques, reconcile, report, close the periods.
 
-    Every load orders its own runs and files, so one pass can take several periods of a year;
+    Every load orders its own runs and files, so one pass can take many periods at the cost of one;
     `periods_per_pass=1` publishes each period before the next is touched. Finished steps are
     recorded under `name`: calling again with the same name resumes, and a new name starts anew.
+    Returns the figures of `audits.period_close`, with each period's runs and files.
     """
     books = Warehouse(spark, data_dir, store_dir)
     store_dir = books.store.uri
@@ -61,7 +57,8 @@ def replay_full_cycle(
                 step(spark, data_dir, store_dir)
             books = Warehouse(spark, data_dir, store_dir)
             books.publish(batch=mark)
-    return audits.period_close(spark, data_dir, store_dir)
+    closed = audits.period_close(spark, data_dir, store_dir)
+    return closed.join(_progress(books), PERIOD, "left").fillna(0)
 
 
 def _backlog(books: Warehouse) -> DataFrame:
@@ -74,30 +71,48 @@ def _backlog(books: Warehouse) -> DataFrame:
 
 
 def _steps(backlog: DataFrame, periods_per_pass: int) -> Iterator[tuple[str, Step]]:
-    # Files without a period come last, in a pass of their own.
-    work = backlog.groupBy(*PERIOD).agg(F.collect_set("hoja").alias("layouts")).collect()
-    work.sort(key=lambda period: (period.anio is None, period.anio, period.quincena))
-    for year, of_year in groupby(work, key=lambda period: period.anio):
-        of_year = list(of_year)
-        for start in range(0, len(of_year), periods_per_pass):
-            chosen = of_year[start : start + periods_per_pass]
-            periods = [period.quincena for period in chosen]
-            waiting = {layout for period in chosen for layout in period.layouts}
-            for step in _one_pass(backlog, year, periods, waiting):
-                yield f"{year}-{periods[0]}..{periods[-1]}/{step.func.__name__}", step
+    backlog = backlog.withColumn("period", F.nvl(period_name(), F.lit(_NO_PERIOD)))
+    layouts_by_period = dict(backlog.groupBy("period").agg(F.collect_set("hoja")).collect())
+    for periods in batched(sorted(layouts_by_period), periods_per_pass):
+        waiting = {layout for period in periods for layout in layouts_by_period[period]}
+        files = backlog.where(F.col("period").isin(*periods))
+        for step in _one_pass(waiting, files, through=periods[-1]):
+            yield f"{periods[0]}..{periods[-1]}/{step.func.__name__}", step
     yield "reconcile", reconciliation.reconcile_deposits
     yield "report", reports.monthly_payment_report
 
 
-def _one_pass(
-    backlog: DataFrame, year: int | None, periods: list[str], waiting: set[str]
-) -> Iterator[partial]:
-    in_pass = (F.col("anio") == year) & F.col("quincena").isin(periods)
-    files = backlog.where(F.isnull("anio") if year is None else in_pass)
+def _one_pass(waiting: set[str], files: DataFrame, through: str) -> Iterator[partial]:
     if layouts.ROSTER.sheet in waiting:
-        yield partial(payroll.load_payroll, year=year, periods=periods)
-    for layout, load in _FILE_LOADS.items():
-        if layout in waiting:
-            yield partial(load, files=files)
-    if year is not None:
-        yield partial(cheque_book.issue_cheques, year=year, periods=periods)
+        yield partial(payroll.load_payroll, through=through)
+    if layouts.TRANSFERS.sheet in waiting:
+        yield partial(bank.load_transfers, files=files)
+    # Imported cheques have their numbers already, so new ones are issued after them.
+    if layouts.CHEQUE_REGISTER.sheet in waiting:
+        yield partial(cheque_book.import_cheques, files=files)
+    yield partial(cheque_book.issue_cheques, through=through)
+    # Only the new movements of daily statements update cheques, so those go first.
+    if layouts.DAILY_STATEMENT.sheet in waiting:
+        yield partial(bank.load_short_statement, files=files)
+    if layouts.MONTHLY_STATEMENT.sheet in waiting:
+        yield partial(bank.load_long_statement, files=files)
+
+
+def _progress(books: Warehouse) -> DataFrame:
+    """Per period, how many runs are live or cancelled, and how the backlog's files fared."""
+    runs = books.read(tables.RUNS).selectExpr(*PERIOD, "true AS is_run", *_STATE)
+    files = (
+        books.read(BACKLOG)
+        .join(books.read(tables.FILE_LOG).select("ruta", *_STATE), "ruta")
+        .selectExpr(*PERIOD, "false AS is_run", *_STATE)
+    )
+    return (
+        runs.unionByName(files)
+        .groupBy(*PERIOD)
+        .agg(
+            F.expr("count_if(is_run AND carga_completa AND NOT reg_cancelado) AS runs_live"),
+            F.expr("count_if(is_run AND reg_cancelado) AS runs_cancelled"),
+            F.expr("count_if(NOT is_run AND carga_completa) AS files_loaded"),
+            F.expr("count_if(NOT is_run AND reg_cancelado) AS files_refused"),
+        )
+    )

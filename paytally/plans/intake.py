@@ -1,20 +1,47 @@
-"""Looking at incoming files before they are loaded."""
+"""Staging incoming files, and looking at them before they are loaded."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paytally import tables
 from paytally.operators import paths, rosters, sheet_checks
+from paytally.operators.calendar import PERIOD
+from paytally.operators.details import detail_lines
+from paytally.operators.ordering import next_free_number
 from paytally.operators.runs import PENDING, find_runs
-from paytally.plans.bookkeeping import incoming_sheets
+from paytally.plans.bookkeeping import incoming_sheets, open_inbox
 from paytally.scratch import materialize, write_and_read
 from paytally.session import together
-from paytally.sources.warehouse import Replace, Warehouse
+from paytally.sources.warehouse import Append, Replace, Warehouse
 
 COMPACT_SHEETS = tables.Table("compact_sheets", tables.SHEETS.columns)
 
 
+def stage_inbox(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, inbox: str
+) -> DataFrame:
+    """Decode the inbox once into the staged tables that all jobs read; returns rows per sheet.
+
+    Files that are staged already are skipped. A payroll file goes to the first pending run that
+    its path names, and waits in the inbox while there is none.
+    """
+    books = Warehouse(spark, data_dir, store_dir)
+    staged = books.read(tables.SHEETS).select("ruta").distinct()
+    new = open_inbox(books, inbox).sheets.join(staged, "ruta", "left_anti")
+    first_requests = (
+        find_runs(books.read(tables.RUNS), PENDING)
+        .groupBy("run_type", *PERIOD)
+        .agg(F.expr("min(ctrl_idx) AS ctrl_idx"))
+    )
+    payroll, others = paths.assign_runs(new, first_requests), new.where(f"NOT {paths.IS_PAYROLL}")
+    sheets = books.write(Append(tables.SHEETS, payroll.unionByName(others)))
+    lines = detail_lines(sheets.rows, next_free_number(books.read(tables.DETAIL), "fila"))
+    books.publish(sheets, Append(tables.DETAIL, lines))
+    return sheets.rows.groupBy("ruta", "hoja", "ctrl_idx").agg(F.expr("count(*) AS rows_staged"))
+
+
 def find_period_files(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, inbox: str | None = None
 ) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from paytally import codes, tables
 from paytally.operators import admission, contractors, details, employees, paths
+from paytally.operators.calendar import up_to
 from paytally.operators.ordering import next_free_number
 from paytally.operators.rosters import HAS_ROSTER, Rosters
 from paytally.operators.runs import PENDING, find_runs, live_runs, of_runs, run_ids
@@ -45,6 +46,7 @@ def load_payroll(
     year: int | None = None,
     periods: Sequence[str] | None = None,
     run_type: str | None = None,
+    through: str | None = None,
     files: Sequence[str] | None = None,
     inbox: str | None = None,
 ) -> DataFrame:
@@ -53,16 +55,16 @@ def load_payroll(
     Accepted runs update the employee master, change log, totals, lines, fees and concepts, and
     become live. Refused runs are cancelled with their code and leave nothing else behind.
 
-    `year`, `periods` and `run_type` narrow the runs. If together they name exactly one run and
-    it has not been requested yet, it is requested first. Input is staged, or read from the
-    `inbox` folder; `files` narrows it by path or file name.
+    `year`, `periods`, `run_type` and a last period (`through="2024-07"`) narrow the runs. If the
+    first three name exactly one run that has not been requested yet, it is requested first. Input
+    is staged, or read from the `inbox` folder; `files` narrows it by path or file name.
     """
     books = Warehouse(spark, data_dir, store_dir)
     periods = [periods] if isinstance(periods, str) else periods
     if year is not None and run_type is not None and periods and len(periods) == 1:
         _request_run(books, year, periods[0], run_type)
     registry, calendar = books.read(tables.RUNS), books.read(tables.CALENDAR)
-    pending = find_runs(registry, PENDING, year, periods, run_type)
+    pending = up_to(find_runs(registry, PENDING, year, periods, run_type), through)
     if inbox:
         pending, sheets, detail = _read_payroll_files(books, pending, inbox, files)
     else:
@@ -147,10 +149,8 @@ def load_details_strict(
     totals = books.read(tables.TOTALS)
     detail = not_yet_loaded(books, DETAILS_STEP, books.read(tables.DETAIL))
     outcomes = materialize(details.check_concepts(detail, totals, books.read(tables.CONCEPTS)))
-    books.publish(
-        *_append_lines(of_accepted_runs(detail, outcomes), totals),
-        log_runs(books, outcomes, DETAILS_STEP),
-    )
+    detail = of_accepted_runs(detail, outcomes)
+    books.publish(*_append_lines(detail, totals), log_runs(books, outcomes, DETAILS_STEP))
     return outcomes
 
 

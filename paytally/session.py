@@ -1,4 +1,4 @@
-"""The Spark session: settings that suit these jobs, and two helpers for running on it.
+"""The Spark session: settings that suit these jobs, and helpers for running on it.
 
 The library works in any session; these settings only make it faster or sturdier.
 """

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from paytally import codes, tables
 from paytally.functions.conditions import first_that_applies
 from paytally.operators import sheets as layouts
+from paytally.operators.paths import IS_PAYROLL
 from paytally.sources.text_files import scan_text_lines
 from paytally.sources.workbooks import scan_workbooks
 
@@ -42,8 +43,8 @@ def read_inbox(spark: SparkSession, folder: str) -> Inbox:
         (f"ruta LIKE '{codes.TRANSFER_FILE}/%'", layouts.TRANSFERS.sheet),
         (f"ruta LIKE '{codes.DAILY_STATEMENT}/%'", layouts.DAILY_STATEMENT.sheet),
         (f"ruta LIKE '{codes.CHEQUE_REGISTER}/%'", layouts.CHEQUE_REGISTER.sheet),
-        ("ruta LIKE 'nomina %' AND is_detail", layouts.DETAIL_LINES.sheet),
-        ("ruta LIKE 'nomina %'", layouts.ROSTER.sheet),
+        (f"{IS_PAYROLL} AND is_detail", layouts.DETAIL_LINES.sheet),
+        (IS_PAYROLL, layouts.ROSTER.sheet),
     )
     sheets = (
         workbooks.rows.join(files, "ruta")

@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -29,7 +29,7 @@ _MANIFESTS = "_manifests"
 
 @dataclass(frozen=True)
 class Append:
-    """Add rows to a table. Earlier rows of the runs in `replacing_runs` disappear with that."""
+    """Add rows to a table. With `replacing_runs`, they are the new content of just those runs."""
 
     table: Table
     rows: DataFrame
@@ -69,7 +69,7 @@ class Warehouse:
         if self._opening and not self._opening.holds("."):
             raise FileNotFoundError(data_dir)
         self.store = Folder(spark, store_dir or fresh_folder(spark, "rehearsal"))
-        self._manifest = {"version": 0, "tables": {}, "outputs": {}, "batches": []}
+        self._manifest = {"version": 0, "tables": {}, "outputs": {}, "batches": {}}
         if store_dir:
             manifests = [name for name in self.store.names(_MANIFESTS) if name.endswith(".json")]
             if manifests:
@@ -96,8 +96,8 @@ class Warehouse:
     def has_table(self, table: Table) -> bool:
         return bool(self._parts(table))
 
-    def has_batch(self, batch: str) -> bool:
-        return batch in self._manifest["batches"]
+    def has_batch(self, batch: str, number: int = 0) -> bool:
+        return self._manifest["batches"].get(batch, -1) >= number
 
     def new_output(self, name: str) -> str:
         """An unused folder for files that are no table, such as a report or a model."""
@@ -118,20 +118,25 @@ class Warehouse:
         return Written(change, name, self._scan(table, [folder]))
 
     def publish(
-        self, *changes: Change, outputs: Mapping[str, str] | None = None, batch: str | None = None
+        self,
+        *changes: Change,
+        outputs: Mapping[str, str] | None = None,
+        batch: str | None = None,
+        number: int = 0,
     ) -> dict[Table, DataFrame]:
         """Make all `changes` and `outputs` visible at once; returns the rows written per table.
 
         `outputs` maps names to folders from `new_output`. A `batch` name makes the call safe to
-        repeat: if it has been published before, nothing is written or returned.
+        repeat: if it has been published before, nothing is written or returned. The batches of a
+        stream share one name and have a rising `number`.
         """
-        if batch and self.has_batch(batch):
+        if batch and self.has_batch(batch, number):
             return {}
         tables, new_rows = dict(self._manifest["tables"]), defaultdict(list)
         for written in together(self.spark, *(partial(self.write, change) for change in changes)):
             table = written.change.table
             earlier = _surviving(tables.get(table.name) or self._parts(table), written.change)
-            tables[table.name] = [*earlier, _part(written.name, published=True)]
+            tables[table.name] = [*earlier, _part(written.name, runs=_runs_of(written.change))]
             new_rows[table].append(written.rows)
         inside = self.store.path("")
         manifest = {
@@ -139,12 +144,16 @@ class Warehouse:
             "tables": tables,
             "outputs": self._manifest["outputs"]
             | {name: folder.removeprefix(inside) for name, folder in (outputs or {}).items()},
-            "batches": self._manifest["batches"] + ([batch] if batch else []),
+            "batches": self._manifest["batches"] | ({batch: number} if batch else {}),
         }
         self.store.create_text(f"{_MANIFESTS}/{manifest['version']:010}.json", json.dumps(manifest))
         self._manifest = manifest
         return {table: reduce(DataFrame.unionByName, rows) for table, rows in new_rows.items()}
 
+    def compact(self, table: Table) -> None:
+        """Rewrite a table that many appends have scattered over small folders."""
+        self.publish(Replace(table, self.read_as_stored(table)))
+
     def _parts(self, table: Table) -> list[dict]:
         if table.name in self._manifest["tables"]:
             return self._manifest["tables"][table.name]
@@ -165,14 +174,23 @@ def trim_keys(rows: DataFrame, table: Table) -> DataFrame:
     return rows.withColumns(padded) if padded else rows
 
 
-def _part(name: str, published: bool) -> dict:
-    return {"name": name, "published": published, "replaced_runs": []}
+def _part(name: str, published: bool = True, runs: Sequence[int] = ()) -> dict:
+    """A manifest entry: a folder, the runs it is known to be limited to, and its outdated runs."""
+    return {"name": name, "published": published, "runs": sorted(runs), "replaced_runs": []}
+
+
+def _runs_of(change: Append | Replace) -> Sequence[int]:
+    return change.replacing_runs if isinstance(change, Append) else ()
 
 
-def _surviving(parts: list[dict], change: Append | Replace) -> list[dict]:
+def _surviving(parts: list[dict], change: Append | Replace) -> Iterator[dict]:
+    """What is left of a table's parts. Those that hold other runs stay free of any filter."""
     if isinstance(change, Replace):
-        return []
-    return [
-        part | {"replaced_runs": sorted({*part["replaced_runs"], *change.replacing_runs})}
-        for part in parts
-    ]
+        return
+    for part in parts:
+        replaced = {*part["replaced_runs"], *change.replacing_runs}
+        if part["runs"]:
+            if replaced.issuperset(part["runs"]):
+                continue
+            replaced.intersection_update(part["runs"])
+        yield part | {"replaced_runs": sorted(replaced)}

@@ -62,9 +62,8 @@ def ingest_statements(books: Warehouse, sheets: Feed) -> DataFrame:
 
     def changes(rows: DataFrame, _: int) -> list[Change]:
         files = materialize(statements.judge_daily_statements(rows))
-        arrived = materialize(
-            statements.daily_movements(rows, files).select(*ACCOUNT_MOVEMENTS.columns)
-        )
+        movements = statements.daily_movements(rows, files)
+        arrived = materialize(movements.select(*ACCOUNT_MOVEMENTS.columns).distinct())
         first_day, last_day = arrived.agg(F.min("fecha_op"), F.max("fecha_op")).first()
         known = books.read(ACCOUNT_MOVEMENTS).where(F.col("fecha_op").between(first_day, last_day))
         refused = files.where(f"codigoerror != {codes.ACCEPTED}").select("ruta", "codigoerror")

@@ -50,13 +50,12 @@ def publish_batches(
     """
 
     def publish(rows: DataFrame, number: int) -> None:
-        batch = f"{name}/{number}"
-        if books.has_batch(batch):
+        if books.has_batch(name, number):
             # The rows must still be computed, for the stream's state to advance.
             rows.write.format("noop").save(mode="append")
         else:
             with temporary_stages(books.spark):
-                books.publish(*changes(rows, number), batch=batch)
+                books.publish(*changes(rows, number), batch=name, number=number)
 
     query = (
         stream.writeStream.outputMode(output_mode)

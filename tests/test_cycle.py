@@ -6,7 +6,8 @@ from paytally.plans import cycle
 from tests.support import Stopped, daily_cells, pending, roster_cells, sheet, values
 
 
-def test_a_stopped_backfill_resumes_and_closes_every_period(office, stop_publication):
+@pytest.mark.parametrize("periods_per_pass", [1, 24])
+def test_a_stopped_backfill_resumes_to_the_same_books(office, stop_publication, periods_per_pass):
     banked = {"id_empleado": 1, "id_universo": "A", "id_banco": "B", "liquido": 70}
     unbanked = {"id_empleado": 2, "id_universo": "A", "liquido": 30}
     office.put(tables.CLASSES, {"id_universo": "A", "nombre_nomina": "STAFF"})
@@ -23,10 +24,11 @@ def test_a_stopped_backfill_resumes_and_closes_every_period(office, stop_publica
     )
     stop_publication(5)
     with pytest.raises(Stopped):
-        office.run(cycle.replay_full_cycle, periods_per_pass=1)
+        office.run(cycle.replay_full_cycle, periods_per_pass=periods_per_pass)
     assert len(office.rows(tables.TRANSFERS)) == 1 and office.rows(tables.MOVEMENTS) == []
 
-    closed = office.run(cycle.replay_full_cycle, periods_per_pass=1).where("quincena = '01'")
+    closed = office.run(cycle.replay_full_cycle, periods_per_pass=periods_per_pass)
+    closed = closed.where("runs_live = 1 AND files_loaded = 1")
     figures = ("owed_employees", "transferred", "by_cheque", "unpaid", "linked_deposits")
     assert values(closed, *figures) == [(100, 70, 30, 0, 100)]
     assert office.rows(tables.CHEQUES, "num_cheque", "estado") == [(1, "cobrado")]

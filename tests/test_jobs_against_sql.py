@@ -1,5 +1,9 @@
-"""Every job that plain SQL can state must return exactly what that SQL does."""
+"""Every job that plain SQL can state must return exactly what that SQL does.
 
+It must also get there without pairing all rows of two tables, and without a Python UDF.
+"""
+
+import re
 from pathlib import Path
 
 import pytest
@@ -108,9 +112,27 @@ def damaged_dir(sample_dir, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture
+def written(spark, monkeypatch) -> list:
+    """Every DataFrame that a job writes on the way to its result."""
+    frames, frame_type = [], type(spark.range(0))
+    writer = frame_type.write.fget
+
+    def record(frame):
+        frames.append(frame)
+        return writer(frame)
+
+    monkeypatch.setattr(frame_type, "write", property(record))
+    return frames
+
+
 @every_job
-def test_on_sample_tables(spark, sample_dir, job):
-    assert_matches_sql(job(spark, sample_dir), SQL_BY_JOB[job], sample_dir)
+def test_on_sample_tables(spark, sample_dir, written, capsys, job):
+    result = job(spark, sample_dir)
+    assert_matches_sql(result, SQL_BY_JOB[job], sample_dir)
+    for frame in (*written, result):
+        frame.explain()
+    assert not re.findall("CartesianProduct|NestedLoopJoin|EvalPython", capsys.readouterr().out)
 
 
 @every_job

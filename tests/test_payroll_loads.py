@@ -272,6 +272,27 @@ def test_a_run_is_requested_and_loaded_from_workbooks(office):
     assert values(office.run(payroll.load_payroll, **request)) == [(2, codes.REPEATED_RUN, None)]
 
 
+def test_an_inbox_is_staged_once_and_unrequested_payrolls_wait(office):
+    office.put(tables.RUNS, pending(1), pending(2, "01", CONTRACTORS))
+    files = {
+        "nomina Compuesta/Respaldos/2024/01_lines.xlsx": {"S": [["id_concepto"], [4], [3]]},
+        "nomina Compuesta/Respaldos/2024/02_early.xlsx": {"S": roster_cells(1)},
+        "nomina Honorarios/Respaldos/2024/01_fees.xlsx": {"NOTES": [["x"]], **contractor_cells(7)},
+        "Cheques/register.xlsx": {"S": [["TITLE"]]},
+    }
+    for path, sheets in files.items():
+        write_workbook(office.inbox / path, sheets)
+    staged = office.run(intake.stage_inbox, inbox=str(office.inbox))
+    assert values(staged, "ctrl_idx", "hoja") == [
+        (None, "CHEQUES"),
+        (1, "DETALLE"),
+        *[(2, "ANEXO I"), (2, "NOTES"), (2, "POSTNOMINA")],
+    ]
+    assert office.run(intake.stage_inbox, inbox=str(office.inbox)).isEmpty()
+    assert office.rows(tables.DETAIL, "fila", "id_concepto") == [(1, 4), (2, 3)]
+    assert values(office.run(payroll.load_contractors), "identificador") == ["7"]
+
+
 def test_cleaned_copies_of_the_input_are_published(office):
     office.put(tables.SHEETS, *sheet("a", "CHEQUES", [["H", "H", "H"], [1, " ", 3], [None, "", 4]]))
     office.put(tables.DETAIL, line(1, 1, 1, "1/2/24", fec_fin_p="1/2/24", fec_inicio_p=" "))

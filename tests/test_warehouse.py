@@ -48,6 +48,10 @@ def test_replacing_runs_hides_only_their_earlier_rows(office, batch):
     for _ in range(2):
         office.books.publish(Append(tables.TOTALS, batch, replacing_runs=[2, 3]))
     assert office.rows(tables.TOTALS, "ctrl_idx", "id_empleado") == [(1, 8), (2, 1), (3, 2)]
+    office.books.publish(Append(tables.TOTALS, batch.limit(0), replacing_runs=[3, 4]))
+    assert office.rows(tables.TOTALS, "ctrl_idx", "id_empleado") == [(1, 8), (2, 1)]
+    office.books.compact(tables.TOTALS)
+    assert office.rows(tables.TOTALS, "ctrl_idx", "id_empleado") == [(1, 8), (2, 1)]
 
 
 def test_one_failing_table_keeps_all_others_unpublished(office, batch):
