@@ -51,6 +51,7 @@ class Folder:
             raise FileExistsError(self.path(name))
 
     def remove(self) -> None:
+        """For scratch folders that this process has made itself."""
         self._fs.delete(self._path_type(self.uri), True)
 
     def relative_path(self) -> Column:

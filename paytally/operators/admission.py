@@ -38,16 +38,14 @@ class Outcome(NamedTuple):
     fec_pago: date | None
 
 
-def describe_requests(
+def check_files(
     pending: DataFrame,
-    live: DataFrame,
-    calendar: DataFrame,
     sheets: DataFrame,
     roster_files: DataFrame,
     detail: DataFrame,
     totals: DataFrame,
 ) -> DataFrame:
-    """One row per pending run with all that can be checked without the other pending runs."""
+    """The pending runs with the code of their first `file_fault`, or 0, and their `fec_pago`."""
     with_roster = (
         with_has_detail(pending.where(HAS_ROSTER), detail)
         .join(roster_files, "ctrl_idx", "left")
@@ -64,9 +62,14 @@ def describe_requests(
         contractor_pay_dates(sheets), "ctrl_idx", "left"
     )
     files = with_roster.unionByName(contractors).withColumnRenamed("codigoerror", "file_fault")
+    return pending.join(files, "ctrl_idx")
+
+
+def describe_requests(checked: DataFrame, live: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Add to the result of `check_files` how each run stands to the calendar and the live runs."""
     first_live = live.groupBy(*PERIOD, "run_type").agg(F.expr("min(ctrl_idx) AS first_live"))
     return (
-        with_pay_date_used(pending.join(files, "ctrl_idx"), live)
+        with_pay_date_used(checked, live)
         .join(calendar.selectExpr(*PERIOD, "true AS in_calendar"), PERIOD, "left")
         .join(first_live, [*PERIOD, "run_type"], "left")
         .withColumn("repeats_live_run", F.expr("first_live < ctrl_idx"))

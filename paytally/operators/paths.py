@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from paytally import codes
 from paytally.functions.conditions import first_failure
 from paytally.operators.calendar import PERIOD
+from paytally.operators.joins import lookup
 
 IS_PAYROLL = "ruta LIKE 'nomina %'"
 
@@ -40,6 +41,7 @@ def find_period_files(runs: DataFrame, listing: DataFrame) -> DataFrame:
 
 
 def assign_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
-    """The rows of files that belong to one of `runs` by their path, with that `ctrl_idx`."""
-    owners = find_period_files(runs, rows).select("ruta", "ctrl_idx")
-    return rows.drop("ctrl_idx").join(owners, "ruta")
+    """The rows of payroll files, with the `ctrl_idx` of the first of `runs` that the path names."""
+    first_requests = runs.groupBy("run_type", *PERIOD).agg(F.expr("min(ctrl_idx) AS ctrl_idx"))
+    owners = find_period_files(first_requests, rows).select("ruta", "ctrl_idx")
+    return lookup(rows.drop("ctrl_idx"), owners, ["ruta"], "inner")

@@ -65,27 +65,30 @@ def transfer_variance(star: DataFrame, transfers: DataFrame) -> DataFrame:
 def budget_concepts(detail: DataFrame, runs: DataFrame, catalog: DataFrame) -> DataFrame:
     """Earnings and deductions of each period, per budget programme and concept.
 
-    Distinct employees are counted exactly as bits, 64 ids to a word. Words merge before the
-    shuffle and again for the subtotals, where `count(DISTINCT)` would ship each entry three times.
+    Distinct employees are counted exactly as bits, 64 ids to a word, so that neighbouring ids
+    merge before the shuffle. `count(DISTINCT)` would ship a row for each.
     """
-    nested = ["id_programa", "id_concepto"]
-    words = (
+    entries = (
         line_sides(join_run_facts(detail, runs), *PERIOD, "id_programa", "id_empleado")
         .where("valor IS NOT NULL")
-        .groupBy(*PERIOD, "side", *nested, F.expr("shiftright(id_empleado, 6) AS word"))
-        .agg(
-            F.expr("count(*) AS entries"),
-            F.expr("bit_or(shiftleft(1L, int(id_empleado & 63))) AS bits"),
-            F.expr("sum(valor) AS amount"),
-        )
+        .withColumn("word", F.shiftright("id_empleado", 6))
+    )
+    nested = ["id_programa", "id_concepto"]
+    words = with_subtotals(
+        entries,
+        [*PERIOD, "side", "word"],
+        nested,
+        F.expr("count(*) AS entries"),
+        F.expr("bit_or(shiftleft(1L, int(id_empleado & 63))) AS bits"),
+        F.expr("sum(valor) AS amount"),
     )
-    merged = (F.expr("sum(entries) AS entries"), money_sum("amount").alias("amount"))
     return (
-        with_subtotals(
-            words, [*PERIOD, "side", "word"], nested, *merged, F.expr("bit_or(bits) AS bits")
+        words.groupBy(*PERIOD, "side", "level", *nested)
+        .agg(
+            F.expr("sum(entries) AS entries"),
+            F.expr("nvl(sum(bit_count(bits)), 0) AS employees"),
+            money_sum("amount").alias("amount"),
         )
-        .groupBy(*PERIOD, "side", "level", *nested)
-        .agg(*merged, F.expr("nvl(sum(bit_count(bits)), 0) AS employees"))
         .join(catalog, "id_concepto", "left")
         .select(
             *PERIOD,

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from paytally import tables
 from paytally.operators import paths, rosters, sheet_checks
-from paytally.operators.calendar import PERIOD
 from paytally.operators.details import detail_lines
 from paytally.operators.ordering import next_free_number
 from paytally.operators.runs import PENDING, find_runs
@@ -24,18 +23,14 @@ def stage_inbox(
 ) -> DataFrame:
     """Decode the inbox once into the staged tables that all jobs read; returns rows per sheet.
 
-    Files that are staged already are skipped. A payroll file goes to the first pending run that
-    its path names, and waits in the inbox while there is none.
+    Paths that are staged already are skipped, so a corrected file needs a new name. A payroll file
+    goes to the first pending run that its path names, and waits in the inbox while there is none.
     """
     books = Warehouse(spark, data_dir, store_dir)
     staged = books.read(tables.SHEETS).select("ruta").distinct()
     new = open_inbox(books, inbox).sheets.join(staged, "ruta", "left_anti")
-    first_requests = (
-        find_runs(books.read(tables.RUNS), PENDING)
-        .groupBy("run_type", *PERIOD)
-        .agg(F.expr("min(ctrl_idx) AS ctrl_idx"))
-    )
-    payroll, others = paths.assign_runs(new, first_requests), new.where(f"NOT {paths.IS_PAYROLL}")
+    pending = find_runs(books.read(tables.RUNS), PENDING)
+    payroll, others = paths.assign_runs(new, pending), new.where(f"NOT {paths.IS_PAYROLL}")
     sheets = books.write(Append(tables.SHEETS, payroll.unionByName(others)))
     lines = detail_lines(sheets.rows, next_free_number(books.read(tables.DETAIL), "fila"))
     books.publish(sheets, Append(tables.DETAIL, lines))

@@ -6,15 +6,16 @@ one step of it each, for backfills and repairs; they leave the run's state alone
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import UTC, date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paytally import codes, tables
 from paytally.operators import admission, contractors, details, employees, paths
-from paytally.operators.calendar import up_to
+from paytally.operators.calendar import PERIOD, up_to
 from paytally.operators.ordering import next_free_number
 from paytally.operators.rosters import HAS_ROSTER, Rosters
 from paytally.operators.runs import PENDING, find_runs, live_runs, of_runs, run_ids
@@ -38,6 +39,17 @@ TOTALS_STEP, DETAILS_STEP, FEES_STEP = "totals", "details", "fees"
 ALL_STEPS = (PERSONAL_STEP, POSITION_STEP, TOTALS_STEP, DETAILS_STEP, FEES_STEP)
 
 
+class _Input(NamedTuple):
+    """All that was sent for some pending runs. Every part has a `ctrl_idx`."""
+
+    runs: DataFrame
+    sheets: DataFrame
+    detail: DataFrame
+    roster_files: DataFrame
+    roster: DataFrame
+    totals: DataFrame
+
+
 def load_payroll(
     spark: SparkSession,
     data_dir: str,
@@ -63,43 +75,12 @@ def load_payroll(
     periods = [periods] if isinstance(periods, str) else periods
     if year is not None and run_type is not None and periods and len(periods) == 1:
         _request_run(books, year, periods[0], run_type)
-    registry, calendar = books.read(tables.RUNS), books.read(tables.CALENDAR)
-    pending = up_to(find_runs(registry, PENDING, year, periods, run_type), through)
-    if inbox:
-        pending, sheets, detail = _read_payroll_files(books, pending, inbox, files)
-    else:
-        waiting = run_ids(pending)
-        sheets = choose_files(books.read(tables.SHEETS), files)
-        detail = of_runs(books.read(tables.DETAIL), waiting)
-
-    stored, rosters = books.read_as_stored(tables.EMPLOYEES), Rosters(sheets)
-    roster = materialize(rosters.rows(pending, tables.EMPLOYEE_FIELDS | tables.PAY_AMOUNTS))
-    totals = assign_row_keys(build_totals(roster, detail, pending), books.read(tables.TOTALS))
-    roster_files = rosters.check_required_columns(tables.EMPLOYEE_FIELDS)
-    requests = admission.describe_requests(
-        pending, live_runs(registry), calendar, sheets, roster_files, detail, totals
-    )
-    outcomes = admission.admit_runs(requests, roster, stored)
-
-    accepted = run_ids(outcomes.where("codigoerror = 0"))
-    runs, sheets, roster, detail, totals = (
-        of_runs(rows, accepted) for rows in (pending, sheets, roster, detail, totals)
-    )
-    hired = employees.insert_employees(stored, roster)
-    master = employees.terminate_employees(hired, roster, runs, calendar, date.today())
-    changed = employees.diff_fields(hired, roster, tables.EMPLOYEE_FIELDS)
-    closed = admission.close_runs(books.read_as_stored(tables.RUNS), outcomes, datetime.now(UTC))
-    # Rows that a stopped or stepwise load left for these runs must not go live with them.
-    books.publish(
-        Replace(tables.EMPLOYEES, master),
-        Append(tables.CHANGE_LOG, changed, accepted),
-        Append(tables.TOTALS, totals, accepted),
-        Append(tables.FEES, contractors.join_contractor_sheets(sheets), accepted),
-        *_detail_changes(books, runs, detail, totals, closed, accepted),
-        *([Append(tables.DETAIL, detail, accepted)] if inbox else []),
-        warn(books, check_widths(sheets, CONTRACTOR_FEES, CONTRACTOR_TOTALS)),
-        log_runs(books, outcomes, *ALL_STEPS),
-    )
+    elif files is not None:
+        raise ValueError("files belong to one run, so name its year, period and type as well")
+    runs = up_to(find_runs(books.read(tables.RUNS), PENDING, year, periods, run_type), through)
+    sent = _read_input(books, runs, inbox, files)
+    outcomes = _judge(books, sent)
+    books.publish(*_payroll_changes(books, sent, outcomes, stage_detail=inbox is not None))
     return outcomes
 
 
@@ -193,6 +174,63 @@ def describe_off_cycle_runs(
     return descriptions
 
 
+def _read_input(
+    books: Warehouse, runs: DataFrame, inbox: str | None, files: Sequence[str] | None
+) -> _Input:
+    """Type the input of `runs`. A run with a damaged file is left out, and so stays pending."""
+    staged = books.read(tables.DETAIL)
+    if inbox:
+        found = open_inbox(books, inbox)
+        damaged = paths.assign_runs(choose_files(found.unreadable, files), runs)
+        held_back = runs.join(damaged, "ctrl_idx", "left_semi")
+        runs = runs.join(held_back, ["run_type", *PERIOD], "left_anti")
+        sheets = materialize(paths.assign_runs(choose_files(found.sheets, files), runs))
+        detail = details.detail_lines(sheets, next_free_number(staged, "fila"))
+    else:
+        sheets = choose_files(books.read(tables.SHEETS), files)
+        detail = of_runs(staged, run_ids(runs))
+    rosters = Rosters(sheets)
+    roster_files = rosters.check_required_columns(tables.EMPLOYEE_FIELDS)
+    roster = materialize(rosters.rows(runs, tables.EMPLOYEE_FIELDS | tables.PAY_AMOUNTS))
+    totals = assign_row_keys(build_totals(roster, detail, runs), books.read(tables.TOTALS))
+    return _Input(runs, sheets, detail, roster_files, roster, totals)
+
+
+def _judge(books: Warehouse, sent: _Input) -> DataFrame:
+    files = admission.check_files(
+        sent.runs, sent.sheets, sent.roster_files, sent.detail, sent.totals
+    )
+    requests = admission.describe_requests(
+        files, live_runs(books.read(tables.RUNS)), books.read(tables.CALENDAR)
+    )
+    return admission.admit_runs(requests, sent.roster, books.read(tables.EMPLOYEES))
+
+
+def _payroll_changes(
+    books: Warehouse, sent: _Input, outcomes: DataFrame, stage_detail: bool
+) -> Iterator[Change]:
+    accepted = run_ids(outcomes.where("codigoerror = 0"))
+    runs, sheets, detail, _, roster, totals = (of_runs(rows, accepted) for rows in sent)
+
+    hired = employees.insert_employees(books.read_as_stored(tables.EMPLOYEES), roster)
+    calendar = books.read(tables.CALENDAR)
+    master = employees.terminate_employees(hired, roster, runs, calendar, date.today())
+    yield Replace(tables.EMPLOYEES, master)
+
+    # Rows that a stopped or stepwise load left for these runs must not go live with them.
+    changed = employees.diff_fields(hired, roster, tables.EMPLOYEE_FIELDS)
+    yield Append(tables.CHANGE_LOG, changed, replacing_runs=accepted)
+    yield Append(tables.TOTALS, totals, replacing_runs=accepted)
+    yield Append(tables.FEES, contractors.join_contractor_sheets(sheets), replacing_runs=accepted)
+    if stage_detail:
+        yield Append(tables.DETAIL, detail, replacing_runs=accepted)
+
+    closed = admission.close_runs(books.read_as_stored(tables.RUNS), outcomes, datetime.now(UTC))
+    yield from _detail_changes(books, runs, detail, totals, closed, replacing=accepted)
+    yield warn(books, check_widths(sheets, CONTRACTOR_FEES, CONTRACTOR_TOTALS))
+    yield log_runs(books, outcomes, *ALL_STEPS)
+
+
 def _detail_changes(
     books: Warehouse,
     runs: DataFrame,
@@ -237,15 +275,3 @@ def _request_run(books: Warehouse, year: int, period: str, run_type: str) -> Non
             F.lit(run_type).alias("nombre_nomina"),
         )
         books.publish(Append(tables.RUNS, request))
-
-
-def _read_payroll_files(
-    books: Warehouse, pending: DataFrame, folder: str, files: Sequence[str] | None
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The runs to judge, their sheets and their lines. A run with a damaged file stays pending."""
-    inbox = open_inbox(books, folder)
-    held_back = paths.assign_runs(choose_files(inbox.unreadable, files), pending)
-    pending = pending.join(held_back, "ctrl_idx", "left_anti")
-    sheets = materialize(paths.assign_runs(choose_files(inbox.sheets, files), pending))
-    first_line = next_free_number(books.read(tables.DETAIL), "fila")
-    return pending, sheets, details.detail_lines(sheets, first_line)

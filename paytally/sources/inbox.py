@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from paytally import codes, tables
 from paytally.functions.conditions import first_that_applies
 from paytally.operators import sheets as layouts
+from paytally.operators.joins import lookup
 from paytally.operators.paths import IS_PAYROLL
+from paytally.scratch import materialize
 from paytally.sources.text_files import scan_text_lines
 from paytally.sources.workbooks import scan_workbooks
 
@@ -47,7 +49,7 @@ def read_inbox(spark: SparkSession, folder: str) -> Inbox:
         (IS_PAYROLL, layouts.ROSTER.sheet),
     )
     sheets = (
-        workbooks.rows.join(files, "ruta")
+        lookup(workbooks.rows, materialize(files), ["ruta"], "inner")
         .withColumn(
             "hoja", F.nvl(F.when(F.expr("sheet_no = 1 AND NOT is_named"), by_folder), "hoja")
         )

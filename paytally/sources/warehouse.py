@@ -88,7 +88,9 @@ class Warehouse:
         scans = []
         for replaced, folders in folders_by_replaced_runs.items():
             scan = self._scan(table, folders)
-            scans.append(scan.where(~F.col("ctrl_idx").isin(*replaced)) if replaced else scan)
+            if replaced:
+                scan = scan.where(F.isnull("ctrl_idx") | ~F.col("ctrl_idx").isin(*replaced))
+            scans.append(scan)
         if not scans:
             return table.conform(self.spark.range(1).select().limit(0))
         return reduce(DataFrame.unionByName, scans)

@@ -272,6 +272,16 @@ def test_a_run_is_requested_and_loaded_from_workbooks(office):
     assert values(office.run(payroll.load_payroll, **request)) == [(2, codes.REPEATED_RUN, None)]
 
 
+def test_a_payroll_that_was_requested_twice_is_loaded_once(office):
+    office.put(tables.RUNS, pending(1, "01", CONTRACTORS), pending(2, "01", CONTRACTORS))
+    write_workbook(office.inbox / "nomina Honorarios/Respaldos/2024/01_a.xlsx", contractor_cells(7))
+    with pytest.raises(ValueError, match="one run"):
+        office.run(payroll.load_payroll, files=["01_a.xlsx"])
+    outcomes = office.run(payroll.load_payroll, inbox=str(office.inbox))
+    assert values(outcomes, "ctrl_idx", "codigoerror") == [(1, 0), (2, codes.REPEATED_RUN)]
+    assert office.rows(tables.FEES, "ctrl_idx") == [1]
+
+
 def test_an_inbox_is_staged_once_and_unrequested_payrolls_wait(office):
     office.put(tables.RUNS, pending(1), pending(2, "01", CONTRACTORS))
     files = {
