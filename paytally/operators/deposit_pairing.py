@@ -21,17 +21,18 @@ from paytally.operators.deposits import (
     IS_DEPOSIT,
     PRIORITY,
     TOTAL,
-    with_amount,
 )
 from paytally.operators.ordering import dense_block, number_rows
 from paytally.session import ship_with_tasks
+from paytally.tables import MONEY
 
 ship_with_tasks(turn_taking)
 
 
 def match_one_to_one(totals: DataFrame, movements: DataFrame) -> DataFrame:
     """Each total with the `movto` and `fecha_val` of the deposit that it takes, if one is left."""
-    queue = number_rows(with_amount(totals), ["abono", *map(F.expr, PRIORITY)], "turn")
+    wanted = totals.selectExpr("*", f"try_cast(liquido AS {MONEY}) AS abono")
+    queue = number_rows(wanted, ["abono", *map(F.expr, PRIORITY)], "turn")
     deposits = number_rows(
         movements.where(f"{IS_DEPOSIT} AND abono > 0 AND fecha_val IS NOT NULL")
         .select(*DEPOSIT)

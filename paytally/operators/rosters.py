@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,19 +38,18 @@ class Rosters:
 
     def __init__(self, sheets: DataFrame):
         self._sheets = sheets
+        self._data = data_rows(sheets, ROSTER).drop("hoja")
         self._headers = materialize(sheet_headers(sheets, ROSTER, ignore_case=True))
 
-    def cells(self, kinds: Mapping[str, str]) -> DataFrame:
-        """All data rows, with the given columns read as the given kinds."""
-        return bind_by_header(data_rows(self._sheets, ROSTER).drop("hoja"), self._headers, kinds)
+    def as_text(self) -> DataFrame:
+        """All data rows of all runs, with every roster column as trimmed text."""
+        return bind_by_header(self._data, self._headers, dict.fromkeys(ROSTER_COLUMNS, "string"))
 
     def rows(self, runs: DataFrame, fields: Iterable[str] = ()) -> DataFrame:
         """The rows of `runs` that have a readable id, with `run_type` and the typed `fields`."""
-        return (
-            self.cells({name: ROSTER_COLUMNS[name] for name in ("id_empleado", *fields)})
-            .where("id_empleado IS NOT NULL")
-            .join(runs.where(HAS_ROSTER).select("ctrl_idx", "run_type"), "ctrl_idx")
-        )
+        sent = self._data.join(runs.where(HAS_ROSTER).select("ctrl_idx", "run_type"), "ctrl_idx")
+        kinds = {name: ROSTER_COLUMNS[name] for name in ("id_empleado", *fields)}
+        return bind_by_header(sent, self._headers, kinds).where("id_empleado IS NOT NULL")
 
     def check_required_columns(self, fields: Iterable[str]) -> DataFrame:
         """One row per run that has roster files; `lacks_column` if one lacks the id or a field."""

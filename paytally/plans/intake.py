@@ -84,8 +84,7 @@ def quarantine_unreadable_cells(
     folders = {name: books.new_output(name) for name in ("typed_rosters", "typed_detail")}
 
     def type_rosters() -> DataFrame:
-        as_text = dict.fromkeys(rosters.ROSTER_COLUMNS, "string")
-        rows = rosters.Rosters(books.read(tables.SHEETS)).cells(as_text)
+        rows = rosters.Rosters(books.read(tables.SHEETS)).as_text()
         typed = sheet_checks.read_keeping_rejects(rows, sheet_checks.ROSTER_READERS)
         return write_and_read(typed, folders["typed_rosters"])
 

@@ -33,7 +33,7 @@ def scan_text_lines(
         )
     )
     in_file = Window.partitionBy("ruta").orderBy("split")
-    splits = (
+    splits = materialize(
         lines.groupBy("ruta", "split")
         .agg(F.expr("count(*) AS lines"), F.expr("max(position) AS last_position"))
         .withColumn("shift", F.sum("lines").over(in_file) - F.col("last_position"))
