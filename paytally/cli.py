@@ -103,6 +103,7 @@ def build_parser() -> argparse.ArgumentParser:
                 )
         if name in STREAMS:
             command.add_argument("--files-per-batch", type=int)
+            command.add_argument("--state-partitions", type=int)
             command.add_argument("--every", help='keep running at an interval such as "5 minutes"')
     return parser
 
@@ -124,6 +125,6 @@ def _run(
 ) -> DataFrame:
     if command in JOBS:
         return JOBS[command](spark, data_dir, store_dir, **options)
-    pace = options.pop("files_per_batch"), options.pop("every")
-    feeds = {option: Feed(folder, *pace) for option, folder in options.items()}
+    pace = {name: options.pop(name) for name in ("files_per_batch", "every", "state_partitions")}
+    feeds = {option: Feed(folder, **pace) for option, folder in options.items()}
     return STREAMS[command](Warehouse(spark, data_dir, store_dir), **feeds)

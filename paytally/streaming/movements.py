@@ -73,7 +73,7 @@ def ingest_statements(books: Warehouse, sheets: Feed) -> DataFrame:
         ]
 
     stream = rows_of(sheets.read(books.spark, tables.SHEETS), DAILY_STATEMENT)
-    publish_batches(stream, books, ACCOUNT_MOVEMENTS.name, changes, sheets.every)
+    publish_batches(stream, books, ACCOUNT_MOVEMENTS.name, changes, sheets)
     return books.read(ACCOUNT_MOVEMENTS)
 
 
@@ -94,7 +94,7 @@ def track_cheques(books: Warehouse, movements: Feed) -> DataFrame:
         )
         .drop("event")
     )
-    return CHEQUE_STATES.maintain(states, books, movements.every)
+    return CHEQUE_STATES.maintain(states, books, movements)
 
 
 def track_cash_flow(books: Warehouse, movements: Feed) -> DataFrame:
@@ -111,7 +111,7 @@ def track_cash_flow(books: Warehouse, movements: Feed) -> DataFrame:
         )
         .withColumn("neto", F.expr("abono - cargo"))
     )
-    return WEEKLY_CASH_FLOW.maintain(weeks, books, movements.every)
+    return WEEKLY_CASH_FLOW.maintain(weeks, books, movements)
 
 
 def track_funding(books: Warehouse, movements: Feed) -> DataFrame:
@@ -144,5 +144,5 @@ def track_funding(books: Warehouse, movements: Feed) -> DataFrame:
         )
         return [new, Replace(FUNDING_BOARD, board)]
 
-    publish_batches(arrivals, books, DEPOSIT_LINKS.name, changes, movements.every)
+    publish_batches(arrivals, books, DEPOSIT_LINKS.name, changes, movements)
     return books.read(FUNDING_BOARD)

@@ -42,7 +42,7 @@ CONTROL_TOTALS = RunningTable(
 def alert_double_payments(books: Warehouse, transfers: Feed, cheques: Feed) -> DataFrame:
     """Raise one alert per transfer and cheque that pay a person the same amount for a period.
 
-    Either may arrive first, by any delay.
+    Either may arrive first, by any delay. The feed of transfers sets the interval.
     """
     payment = ["id_empleado", *PERIOD, "monto"]
     is_real = "id_empleado != 0 AND monto > 0"
@@ -59,7 +59,7 @@ def alert_double_payments(books: Warehouse, transfers: Feed, cheques: Feed) -> D
         books,
         DOUBLE_PAYMENTS.name,
         lambda alerts, _: [Append(DOUBLE_PAYMENTS, alerts)],
-        transfers.every or cheques.every,
+        transfers,
     )
     return books.read(DOUBLE_PAYMENTS)
 
@@ -79,4 +79,4 @@ def track_control_totals(books: Warehouse, detail: Feed) -> DataFrame:
         .join(catalog, "id_concepto", "left")
         .selectExpr("* EXCEPT (listed)", "id_concepto IS NOT NULL AND listed IS NULL AS unlisted")
     )
-    return CONTROL_TOTALS.maintain(totals, books, detail.every)
+    return CONTROL_TOTALS.maintain(totals, books, detail)

@@ -15,18 +15,23 @@ from paytally.tables import Table
 # A running table is rewritten without its outdated rows after this many batches.
 COMPACT_EVERY = 50
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class Feed:
     """A folder in which Parquet files arrive.
 
     A job takes `files_per_batch` files at a time. It ends when it has caught up, unless `every`
-    gives an interval such as "5 minutes" at which it keeps looking for more.
+    gives an interval such as "5 minutes" at which it keeps looking for more. Its state is
+    spread over `state_partitions`, by default the session's shuffle partitions; Spark fixes that
+    number at the stream's first start.
     """
 
     folder: str
     files_per_batch: int | None = None
     every: str | None = None
+    state_partitions: int | None = None
 
     def read(self, spark: SparkSession, table: Table) -> DataFrame:
         reader = spark.readStream.schema(table.ddl).option("recursiveFileLookup", True)
@@ -40,7 +45,7 @@ def publish_batches(
     books: Warehouse,
     name: str,
     changes: Callable[[DataFrame, int], Iterable[Change]],
-    every: str | None = None,
+    feed: Feed,
     output_mode: str = "append",
 ) -> None:
     """Run a stream, and publish the `changes` of each micro-batch together.
@@ -57,13 +62,19 @@ def publish_batches(
             with temporary_stages(books.spark):
                 books.publish(*changes(rows, number), batch=name, number=number)
 
-    query = (
+    writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", books.store.path(f"_streams/{name}"))
-        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+        .trigger(**({"processingTime": feed.every} if feed.every else {"availableNow": True}))
         .foreachBatch(publish)
-        .start()
     )
+    # A stream copies the session's settings as it starts, so they can be put back at once.
+    usual = books.spark.conf.get(_PARTITIONS)
+    books.spark.conf.set(_PARTITIONS, feed.state_partitions or usual)
+    try:
+        query = writer.start()
+    finally:
+        books.spark.conf.set(_PARTITIONS, usual)
     try:
         query.awaitTermination()
     finally:
@@ -77,7 +88,7 @@ class RunningTable:
         self._keys, self._values = list(keys), list(values)
         self.table = Table(name, {**keys, **values, "batch": "bigint"})
 
-    def maintain(self, aggregate: DataFrame, books: Warehouse, every: str | None) -> DataFrame:
+    def maintain(self, aggregate: DataFrame, books: Warehouse, feed: Feed) -> DataFrame:
         """Run the aggregation, and return the table as it stands afterwards."""
 
         def changes(rows: DataFrame, number: int) -> Sequence[Change]:
@@ -86,7 +97,7 @@ class RunningTable:
                 return [Append(self.table, rows)]
             return [Replace(self.table, self._newest(books.read(self.table).unionByName(rows)))]
 
-        publish_batches(aggregate, books, self.table.name, changes, every, output_mode="update")
+        publish_batches(aggregate, books, self.table.name, changes, feed, output_mode="update")
         return self.read(books)
 
     def read(self, books: Warehouse) -> DataFrame:

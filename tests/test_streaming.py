@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from paytally import codes, tables
+from paytally.cli import main
 from paytally.sources.warehouse import Warehouse
 from paytally.streaming import movements, payroll, runner
 from paytally.streaming.runner import Feed
@@ -23,13 +24,11 @@ from tests.support import (
 
 
 @pytest.fixture
-def deliver(tmp_path, configure):
-    configure("spark.sql.shuffle.partitions", "2")
-
+def deliver(tmp_path):
     def add_file(table: tables.Table, *rows: dict) -> Feed:
         folder = tmp_path / "feeds" / table.name
         write_parquet(folder / f"{len(list(folder.glob('*')))}.parquet", table, rows)
-        return Feed(str(folder), files_per_batch=1)
+        return Feed(str(folder), files_per_batch=1, state_partitions=2)
 
     return add_file
 
@@ -129,3 +128,14 @@ def test_control_totals_keep_counting_after_a_stop(office, deliver, crash):
         (1, "deduction", 4, 1, 0, 3, True),
         (1, "earning", 1, 2, 10, 3, False),
     ]
+
+
+def test_a_stream_runs_from_the_command_line_and_leaves_the_session_as_it_was(office, deliver):
+    feed = deliver(tables.MOVEMENTS, movement(1, "2024-01-09", cheque=7, codigo="875"))
+    folders = ["--data-dir", office.data_dir, "--store-dir", office.store_dir]
+    main(
+        ["track_cheques", *folders, "--movements", feed.folder, "--state-partitions", "1"],
+        office.spark,
+    )
+    assert values(movements.CHEQUE_STATES.read(office.books), "estado") == ["cobrado"]
+    assert office.spark.conf.get("spark.sql.shuffle.partitions") == "8"
