@@ -3,15 +3,17 @@
 The opening tables lie in `data_dir` as `<table>.parquet` and are never touched. A job writes
 its output to new folders under `store_dir` and then adds one small manifest that lists the
 folders of every table. Readers only follow the newest manifest, so a job that stops halfway has
-published nothing and can simply be started again. One job writes to a store at a time.
+published nothing and can simply be started again.
+
+A job sees the books as they were when it opened them. Jobs that change different tables, such as
+a stream and a load, may overlap; of two that change the same table, the later one is refused.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -22,10 +24,9 @@ from paytally.folders import Folder
 from paytally.functions.text import trimmed_sql
 from paytally.scratch import fresh_folder
 from paytally.session import together
+from paytally.sources.manifest import Manifest, Part, without_runs
 from paytally.tables import PADDED_KEYS, Table
 
-_MANIFESTS = "_manifests"
-
 
 @dataclass(frozen=True)
 class Append:
@@ -49,13 +50,23 @@ class Written:
     """A change that is in the store but not yet published. `rows` reads it from there."""
 
     change: Append | Replace
-    name: str
+    folder: str
     rows: DataFrame
 
+    def applied_to(self, parts: list[Part]) -> list[Part]:
+        if isinstance(self.change, Replace):
+            return [Part(self.folder)]
+        runs = sorted(self.change.replacing_runs)
+        return [*without_runs(parts, runs), Part(self.folder, runs)]
+
 
 Change = Append | Replace | Written
 
 
+class ChangedMeanwhile(RuntimeError):
+    """Another job has published to a table that this one was about to change. Run it again."""
+
+
 class Warehouse:
     """The tables of `data_dir`, as changed by everything published to `store_dir`.
 
@@ -69,11 +80,8 @@ class Warehouse:
         if self._opening and not self._opening.holds("."):
             raise FileNotFoundError(data_dir)
         self.store = Folder(spark, store_dir or fresh_folder(spark, "rehearsal"))
-        self._manifest = {"version": 0, "tables": {}, "outputs": {}, "batches": {}}
-        if store_dir:
-            manifests = [name for name in self.store.names(_MANIFESTS) if name.endswith(".json")]
-            if manifests:
-                self._manifest = json.loads(self.store.read_text(f"{_MANIFESTS}/{manifests[-1]}"))
+        # What this job sees, and the last manifest that it knows to be in the store.
+        self._manifest = self._newest = Manifest.newest(self.store)
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows with padded key columns trimmed, as the operators expect."""
@@ -83,8 +91,7 @@ class Warehouse:
         """The table's current rows, untouched. A table that was never written is empty."""
         folders_by_replaced_runs = defaultdict(list)
         for part in self._parts(table):
-            folder = self.store if part["published"] else self._opening
-            folders_by_replaced_runs[tuple(part["replaced_runs"])].append(folder.path(part["name"]))
+            folders_by_replaced_runs[tuple(part.replaced_runs)].append(self._path(table, part))
         scans = []
         for replaced, folders in folders_by_replaced_runs.items():
             scan = self._scan(table, folders)
@@ -99,7 +106,7 @@ class Warehouse:
         return bool(self._parts(table))
 
     def has_batch(self, batch: str, number: int = 0) -> bool:
-        return self._manifest["batches"].get(batch, -1) >= number
+        return self._manifest.batches.get(batch, -1) >= number
 
     def new_output(self, name: str) -> str:
         """An unused folder for files that are no table, such as a report or a model."""
@@ -107,7 +114,7 @@ class Warehouse:
 
     def output(self, name: str) -> str:
         """The folder that was last published under `name`."""
-        return self.store.path(self._manifest["outputs"][name])
+        return self.store.path(self._manifest.outputs[name])
 
     def write(self, change: Change) -> Written:
         """Write a change ahead of its publication, so that other changes can be based on it."""
@@ -134,33 +141,41 @@ class Warehouse:
         """
         if batch and self.has_batch(batch, number):
             return {}
-        tables, new_rows = dict(self._manifest["tables"]), defaultdict(list)
+        tables, new_rows = {}, defaultdict(list)
         for written in together(self.spark, *(partial(self.write, change) for change in changes)):
             table = written.change.table
-            earlier = _surviving(tables.get(table.name) or self._parts(table), written.change)
-            tables[table.name] = [*earlier, _part(written.name, runs=_runs_of(written.change))]
+            tables[table.name] = written.applied_to(tables.get(table.name) or self._parts(table))
             new_rows[table].append(written.rows)
         inside = self.store.path("")
-        manifest = {
-            "version": self._manifest["version"] + 1,
-            "tables": tables,
-            "outputs": self._manifest["outputs"]
-            | {name: folder.removeprefix(inside) for name, folder in (outputs or {}).items()},
-            "batches": self._manifest["batches"] | ({batch: number} if batch else {}),
-        }
-        self.store.create_text(f"{_MANIFESTS}/{manifest['version']:010}.json", json.dumps(manifest))
-        self._manifest = manifest
+        folders = {name: folder.removeprefix(inside) for name, folder in (outputs or {}).items()}
+        self._commit(tables, folders, batches={batch: number} if batch else {})
         return {table: reduce(DataFrame.unionByName, rows) for table, rows in new_rows.items()}
 
     def compact(self, table: Table) -> None:
         """Rewrite a table that many appends have scattered over small folders."""
         self.publish(Replace(table, self.read_as_stored(table)))
 
-    def _parts(self, table: Table) -> list[dict]:
-        if table.name in self._manifest["tables"]:
-            return self._manifest["tables"][table.name]
-        name = f"{table.name}.parquet"
-        return [_part(name, published=False)] if self._opening and self._opening.holds(name) else []
+    def _commit(
+        self, tables: dict[str, list[Part]], outputs: dict[str, str], batches: dict[str, int]
+    ) -> None:
+        seen, newest = self._manifest, self._newest.refreshed(self.store)
+        for name in tables:
+            if newest.tables.get(name) != seen.tables.get(name):
+                raise ChangedMeanwhile(name)
+        published = newest.following(tables, outputs, batches)
+        published.save(self.store)
+        self._manifest, self._newest = seen.following(tables, outputs, batches), published
+
+    def _parts(self, table: Table) -> list[Part]:
+        if table.name in self._manifest.tables:
+            return self._manifest.tables[table.name]
+        has_opening_rows = self._opening and self._opening.holds(f"{table.name}.parquet")
+        return [Part(folder=None)] if has_opening_rows else []
+
+    def _path(self, table: Table, part: Part) -> str:
+        if part.folder is None:
+            return self._opening.path(f"{table.name}.parquet")
+        return self.store.path(part.folder)
 
     def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(table.ddl)
@@ -174,25 +189,3 @@ def trim_keys(rows: DataFrame, table: Table) -> DataFrame:
     """Trim those columns of `table` that may be stored with padding."""
     padded = {name: F.expr(trimmed_sql(name)) for name in table.columns if name in PADDED_KEYS}
     return rows.withColumns(padded) if padded else rows
-
-
-def _part(name: str, published: bool = True, runs: Sequence[int] = ()) -> dict:
-    """A manifest entry: a folder, the runs it is known to be limited to, and its outdated runs."""
-    return {"name": name, "published": published, "runs": sorted(runs), "replaced_runs": []}
-
-
-def _runs_of(change: Append | Replace) -> Sequence[int]:
-    return change.replacing_runs if isinstance(change, Append) else ()
-
-
-def _surviving(parts: list[dict], change: Append | Replace) -> Iterator[dict]:
-    """What is left of a table's parts. Those that hold other runs stay free of any filter."""
-    if isinstance(change, Replace):
-        return
-    for part in parts:
-        replaced = {*part["replaced_runs"], *change.replacing_runs}
-        if part["runs"]:
-            if replaced.issuperset(part["runs"]):
-                continue
-            replaced.intersection_update(part["runs"])
-        yield part | {"replaced_runs": sorted(replaced)}

@@ -10,7 +10,7 @@ from paytally import tables
 from paytally.scratch import fresh_folder, materialize, temporary_stages
 from paytally.session import together
 from paytally.sources import batch_tables
-from paytally.sources.warehouse import Append, Replace, Warehouse
+from paytally.sources.warehouse import Append, ChangedMeanwhile, Replace, Warehouse
 from tests.support import Stopped, fee, total, values
 
 
@@ -61,12 +61,14 @@ def test_one_failing_table_keeps_all_others_unpublished(office, batch):
     assert office.rows(tables.TOTALS) == []
 
 
-def test_a_writer_that_missed_a_publication_is_refused(office, batch):
-    stale = office.books
+def test_overlapping_jobs_may_change_different_tables_but_not_the_same(office, batch):
+    slow = office.books
     office.books.publish(Append(tables.TOTALS, batch))
-    with pytest.raises(FileExistsError):
-        stale.publish(Replace(tables.TOTALS, batch.limit(0)))
-    assert len(office.rows(tables.TOTALS)) == 2
+    slow.publish(Append(tables.FEES, batch.drop("id_empleado")))
+    assert slow.read(tables.TOTALS).isEmpty()
+    with pytest.raises(ChangedMeanwhile, match=tables.TOTALS.name):
+        slow.publish(Replace(tables.TOTALS, batch.limit(0)))
+    assert len(office.rows(tables.TOTALS)) == len(office.rows(tables.FEES)) == 2
 
 
 def test_only_the_copies_made_inside_a_block_are_removed(spark, batch):
