@@ -8,7 +8,7 @@ Functions", TKDE 2022). It needs no labels or weights, and every score can be ex
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from paytally.operators.ordering import number_rows
 from paytally.operators.payments import union_payees
 from paytally.operators.runs import live_runs
 from paytally.scratch import materialize
+from paytally.session import together
 from paytally.sources.warehouse import Replace, Warehouse
 
 SURPRISE = tables.Table("payee_norms", {"sign": "string", "grade": "int", "surprise": "double"})
@@ -84,10 +85,14 @@ def payee_profiles(books: Warehouse) -> DataFrame:
             employees, transfers, cheques, runs, books.read(tables.CALENDAR)
         ).selectExpr("id_empleado", "transfers + cheques AS payments_after_leaving"),
     )
-    stacked = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), evidence)
-    return stacked.groupBy("id_empleado").agg(
-        *(F.expr(f"nvl(sum({sign}), 0) AS {sign}") for sign in SIGNS)
-    )
+    # Each kind of evidence gets a plan of its own, in which Spark is free to split a hot payee.
+    counted = together(books.spark, *(partial(materialize, _per_payee(rows)) for rows in evidence))
+    return _per_payee(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), counted))
+
+
+def _per_payee(rows: DataFrame) -> DataFrame:
+    sums = (F.expr(f"nvl(sum({sign}), 0) AS {sign}") for sign in SIGNS if sign in rows.columns)
+    return rows.groupBy("id_empleado").agg(*sums)
 
 
 def _learn_norms(graded: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from paytally import codes, tables
 from paytally.operators import cheque_audits, cheques, payments
 from paytally.operators.calendar import up_to
 from paytally.operators.ordering import next_free_number
-from paytally.operators.runs import live_runs
+from paytally.operators.runs import live_runs, of_runs, run_ids
 from paytally.operators.sheet_checks import check_required_headers, check_widths
 from paytally.operators.sheets import CHEQUE_LISTING, CHEQUE_REGISTER, rows_of
 from paytally.operators.statements import with_rows_loaded
@@ -174,8 +174,9 @@ def _issue(
     first_number: int | None,
 ) -> DataFrame:
     on_file = books.read(tables.CHEQUES)
-    runs = cheques.runs_without_cheques(runs, on_file)
-    payees = choose_payees(payments.join_run_facts(books.read(tables.TOTALS), runs))
+    waiting = run_ids(cheques.runs_without_cheques(runs, on_file))
+    runs, totals = of_runs(runs, waiting), of_runs(books.read(tables.TOTALS), waiting)
+    payees = choose_payees(payments.join_run_facts(totals, runs))
     if first_number is None:
         issued = cheques.number_cheques(payees, next_free_number(on_file, "num_cheque"))
     else:

@@ -32,12 +32,11 @@ def monthly_payment_report(
     output `monthly_payment_report/<yyyy-mm>`.
     """
     books = Warehouse(spark, data_dir, store_dir)
-    runs = _runs_by_month(books, year, month)
-    contractors = payment_reports.contractor_payments(books.read(tables.FEES))
-    report = payment_reports.monthly_payment_report(
-        _employee_payments(books).unionByName(contractors), runs, *_means_of_payment(books)
-    )
-    return _publish_months(books, "monthly_payment_report", report, _months(runs, year, month))
+    runs, ids, months = _report_runs(books, year, month)
+    contractors = payment_reports.contractor_payments(of_runs(books.read(tables.FEES), ids))
+    payees = _employee_payments(books, ids).unionByName(contractors)
+    report = payment_reports.monthly_payment_report(payees, runs, *_means_of_payment(books, ids))
+    return _publish_months(books, "monthly_payment_report", report, months)
 
 
 def payment_report_by_deposit(
@@ -50,11 +49,10 @@ def payment_report_by_deposit(
 ) -> DataFrame:
     """Like `monthly_payment_report`, for employees only and with one line per deposit."""
     books = Warehouse(spark, data_dir, store_dir)
-    runs = _runs_by_month(books, year, month)
-    report = payment_reports.payment_report_by_deposit(
-        _employee_payments(books), runs, *_means_of_payment(books)
-    )
-    return _publish_months(books, "payment_report_by_deposit", report, _months(runs, year, month))
+    runs, ids, months = _report_runs(books, year, month)
+    payees = _employee_payments(books, ids)
+    report = payment_reports.payment_report_by_deposit(payees, runs, *_means_of_payment(books, ids))
+    return _publish_months(books, "payment_report_by_deposit", report, months)
 
 
 def contractor_report(
@@ -122,7 +120,8 @@ def budget_concept_rollup(
     """Sum earnings and deductions per period, budget programme and concept, for the ledger."""
     books = Warehouse(spark, data_dir, store_dir)
     runs = live_runs(books.read(tables.RUNS), year, periods)
-    return rollups.budget_concepts(books.read(tables.DETAIL), runs, books.read(tables.CONCEPTS))
+    detail = of_runs(books.read(tables.DETAIL), run_ids(runs))
+    return rollups.budget_concepts(detail, runs, books.read(tables.CONCEPTS))
 
 
 def payslips(
@@ -193,32 +192,36 @@ def payroll_change_bridge(
 
 def _star(books: Warehouse, year: int | None, periods: Sequence[str] | None) -> DataFrame:
     runs = live_runs(books.read(tables.RUNS), year, periods)
+    totals = of_runs(books.read(tables.TOTALS), run_ids(runs))
     return payments.join_payroll_star(
-        books.read(tables.TOTALS), runs, books.read(tables.EMPLOYEES), books.read(tables.CLASSES)
+        totals, runs, books.read(tables.EMPLOYEES), books.read(tables.CLASSES)
     )
 
 
-def _runs_by_month(books: Warehouse, year: int | None, month: int | None) -> DataFrame:
-    runs = live_runs(books.read(tables.RUNS))
-    calendar = books.read(tables.CALENDAR)
-    return materialize(payment_reports.runs_by_month(runs, calendar, year, month))
+def _report_runs(
+    books: Warehouse, year: int | None, month: int | None
+) -> tuple[DataFrame, list[int], list[date]]:
+    """The runs to report, their ids and their months. A named month counts even if it is empty."""
+    live, calendar = live_runs(books.read(tables.RUNS)), books.read(tables.CALENDAR)
+    runs = materialize(payment_reports.runs_by_month(live, calendar, year, month))
+    month_by_run = dict(runs.select("ctrl_idx", "report_month").collect())
+    months = [date(year, month, 1)] if year and month else sorted(set(month_by_run.values()))
+    return runs, list(month_by_run), months
 
 
-def _employee_payments(books: Warehouse) -> DataFrame:
+def _employee_payments(books: Warehouse, ids: list[int]) -> DataFrame:
+    totals = of_runs(books.read(tables.TOTALS), ids)
     return payment_reports.employee_payments(
-        books.read(tables.TOTALS), books.read(tables.EMPLOYEES), books.read(tables.CLASSES)
+        totals, books.read(tables.EMPLOYEES), books.read(tables.CLASSES)
     )
 
 
-def _means_of_payment(books: Warehouse) -> list[DataFrame]:
-    return [books.read(table) for table in (tables.TRANSFERS, tables.CHEQUES, tables.MOVEMENTS)]
-
-
-def _months(runs: DataFrame, year: int | None, month: int | None) -> list[date]:
-    """The months to write. One that is asked for by name is written even if it is empty."""
-    if year is not None and month is not None:
-        return [date(year, month, 1)]
-    return sorted({row.report_month for row in runs.select("report_month").collect()})
+def _means_of_payment(books: Warehouse, ids: list[int]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return (
+        books.read(tables.TRANSFERS),
+        of_runs(books.read(tables.CHEQUES), ids),
+        of_runs(books.read(tables.MOVEMENTS), ids),
+    )
 
 
 def _publish_months(

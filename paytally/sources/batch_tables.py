@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from paytally.operators.runs import of_runs
 from paytally.scratch import materialize
+from paytally.sources.database import jdbc_options
 from paytally.sources.warehouse import Append, Warehouse
 from paytally.tables import Table
 
 LOCATION_SETTING = "spark.paytally.location.{table}"
-JDBC_SETTINGS = "spark.paytally.jdbc."
 
 
 class BatchTable(ABC):
@@ -42,22 +42,14 @@ class BatchTable(ABC):
 def open_table(
     spark: SparkSession, table: Table, default_location: str | None = None
 ) -> BatchTable:
-    """The table at the folder or `jdbc:` URL in the setting `spark.paytally.location.<table>`.
-
-    Settings that start with `spark.paytally.jdbc.`, such as `user`, become JDBC options.
-    """
+    """The table at the folder or `jdbc:` URL in the setting `spark.paytally.location.<table>`."""
     setting = LOCATION_SETTING.format(table=table.name)
     location = spark.conf.get(setting, None) or default_location
     if not location:
         raise ValueError(f"set {setting} to a folder or a JDBC URL")
     if not location.startswith("jdbc:"):
         return FolderTable(spark, table, location)
-    options = {
-        name.removeprefix(JDBC_SETTINGS): value
-        for name, value in spark.conf.getAll.items()
-        if name.startswith(JDBC_SETTINGS)
-    }
-    return DatabaseTable(spark, table, {**options, "url": location})
+    return DatabaseTable(spark, table, jdbc_options(spark, location))
 
 
 class FolderTable(BatchTable):
@@ -84,8 +76,7 @@ class DatabaseTable(BatchTable):
     _SHARDS = 1024
 
     def __init__(self, spark: SparkSession, table: Table, options: Mapping[str, str]):
-        self._spark, self._table = spark, table
-        self._options = {"numPartitions": "8", **options}
+        self._spark, self._table, self._options = spark, table, options
         self._ledger = f"{table.name}_batches"
         self._insert(self._ledger, self._receipt("", "").limit(0))
         self._insert(table.name, self._stamped(spark.range(0).select(), ""))
