@@ -7,6 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paytally.scratch import materialize
+
+_SAMPLED_PER_SALT = 100
+
 
 def lookup(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left"
@@ -26,6 +30,36 @@ def lookup(
     )
 
 
+def salted_left_join(
+    rows: DataFrame, partners: DataFrame, keys: Sequence[str], rows_per_salt: int = 10_000
+) -> DataFrame:
+    """A left join in which one row may have millions of `partners`, which Spark cannot split.
+
+    A sample finds the hot keys. Their partners are spread over salts, and only their rows are
+    repeated for each salt. The sample decides how the work is divided, never the result.
+    """
+    share = min(_SAMPLED_PER_SALT / rows_per_salt, 1.0)
+    hot = (
+        partners.sample(share, seed=0)
+        .groupBy(*keys)
+        .agg(F.expr(f"int(count(*) / {share * rows_per_salt}) AS _salts"))
+        .where("_salts > 1")
+    )
+    if hot.isEmpty():
+        return rows.join(partners, keys, "left")
+    hot = materialize(hot)
+    salt = F.pmod(F.hash(*partners.columns), F.expr("nvl(_salts, 1)"))
+    spread = partners.join(hot, keys, "left").withColumn("_salt", salt).drop("_salts")
+    return (
+        rows.join(hot, keys, "left")
+        .selectExpr("*", "explode(sequence(0, nvl(_salts, 1) - 1)) AS _salt")
+        .join(spread.selectExpr("*", "true AS _found"), [*keys, "_salt"], "left")
+        # A hot key is known to have partners, so a salt without any must not count as unmatched.
+        .where("_found OR _salts IS NULL")
+        .drop("_salts", "_salt", "_found")
+    )
+
+
 def day_bucket(day: str, width: int) -> str:
     """SQL for the bucket of `width` days that a date lies in, as an equality key for ranges."""
     return f"floor(unix_date({day}) / {width})"

@@ -16,7 +16,7 @@ from paytally.functions.labels import (
 from paytally.functions.text import trimmed_sql
 from paytally.operators.calendar import PERIOD
 from paytally.operators.deposits import DAYS_LATE, IS_UNLINKED
-from paytally.operators.joins import lookup
+from paytally.operators.joins import lookup, salted_left_join
 from paytally.operators.payments import conform_contractors, join_run_facts
 
 REPORT_ORDER = ("fec_pago", "apellido_1")
@@ -138,9 +138,13 @@ def _with_means(
 ) -> DataFrame:
     # Transfers are keyed by run first, so that both joins share one shuffle of the payments.
     payee = ["ctrl_idx", "id_empleado"]
-    accounts = transfers.join(runs.where("period_in_month"), PERIOD).select(*payee, "num_cuenta")
-    numbers = cheques.where("num_cheque IS NOT NULL").select(*payee, "num_cheque")
-    return join_run_facts(payments, runs).join(accounts, payee, "left").join(numbers, payee, "left")
+    sent = transfers.join(runs.where("period_in_month"), PERIOD).select(*payee, "id", "num_cuenta")
+    written = cheques.select(*payee, "num_cheque")
+    return (
+        join_run_facts(payments, runs)
+        .transform(salted_left_join, sent.dropna(subset=payee), payee)
+        .transform(salted_left_join, written.dropna(), payee)
+    )
 
 
 def _report(

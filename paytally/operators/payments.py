@@ -81,7 +81,8 @@ def by_paid_period(transfers: DataFrame) -> DataFrame:
 
 def payees_without_transfer(payees: DataFrame, transfers: DataFrame) -> DataFrame:
     """The payee rows whose payee got no transfer for the row's period."""
-    return payees.join(by_paid_period(transfers), ["id_empleado", *PERIOD], "left_anti")
+    paid = by_paid_period(transfers).select("id_empleado", *PERIOD).distinct()
+    return payees.join(paid, paid.columns, "left_anti")
 
 
 def payees_without_bank(payees: DataFrame, employees: DataFrame) -> DataFrame:

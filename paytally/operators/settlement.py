@@ -100,15 +100,17 @@ def payments_after_termination(
 ) -> DataFrame:
     """Former employees with what they were sent for periods that began after they had left."""
     leavers = employees.where("NOT activo").select("id_empleado", "fecha_baja")
-    sent = _stack(_payments(transfers, cheques, runs), [*PERIOD, "id_empleado"])
     return (
-        lookup(sent, leavers, ["id_empleado"], "inner")
+        _stack(_payments(transfers, cheques, runs), [*PERIOD, "id_empleado"])
+        .groupBy("id_empleado", *PERIOD, "kind")
+        .agg(F.expr("count(*) AS payments"), F.expr("sum(amount) AS amount"))
+        .join(leavers, "id_empleado")
         .join(calendar, PERIOD)
         .where("fecha_ini > fecha_baja")
         .groupBy("id_empleado", "fecha_baja")
         .agg(
-            F.expr("count_if(kind = 'transferred') AS transfers"),
-            F.expr("count_if(kind = 'by_cheque') AS cheques"),
+            F.expr("sum(IF(kind = 'transferred', payments, 0)) AS transfers"),
+            F.expr("sum(IF(kind = 'by_cheque', payments, 0)) AS cheques"),
             money_sum("amount").alias("amount"),
             F.expr("min(fecha_ini) AS first_period_start"),
             F.expr("max(fecha_ini) AS last_period_start"),

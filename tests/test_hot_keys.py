@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from paytally.operators import ordering
 from paytally.operators.components import connected_components
-from paytally.operators.joins import lookup
+from paytally.operators.joins import lookup, salted_left_join
 from paytally.operators.similarity import close_pairs
 from tests.support import values
 
@@ -69,6 +69,14 @@ def test_lookup_lets_spark_split_a_hot_key(spark, configure):
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("rows_per_salt", [2, 20, 10_000])
+def test_a_salted_join_equals_a_left_join(spark, rows, rows_per_salt):
+    left = spark.range(80).selectExpr("nullif(id % 40, 3) AS key")
+    partners = rows.drop("position")
+    joined = salted_left_join(left, partners, ["key"], rows_per_salt)
+    assert values(joined) == values(left.join(partners, "key", "left"))
+
+
 def test_components_of_a_long_chain_a_hub_and_random_links(spark):
     random = Random(3)
     chain = random.sample(range(300), 300)
