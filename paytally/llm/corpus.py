@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from paytally.llm.words import batch_of, small_batches
 from paytally.scratch import materialize
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -32,3 +38,20 @@ def stage(rows: DataFrame) -> DataFrame:
 def broadcast_if_small(rows: DataFrame, max_rows: int) -> DataFrame:
     """Mark rows of fixed width for broadcast if there are at most `max_rows` of them."""
     return F.broadcast(rows) if rows.count() <= max_rows else rows
+
+
+def arrow_schema(ddl: str) -> pa.Schema:
+    return to_arrow_schema(StructType.fromDDL(ddl))
+
+
+def map_texts(
+    docs: DataFrame, make_rows: Callable[[pa.RecordBatch], Iterable[tuple]], ddl: str
+) -> DataFrame:
+    """Turn batches with a bounded amount of `text` into rows of the columns `ddl`."""
+    schema = arrow_schema(ddl)
+
+    def map_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            yield batch_of(list(make_rows(batch)), schema)
+
+    return docs.mapInArrow(map_batches, ddl)

@@ -6,17 +6,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paytally.llm.decontamination import flag_contaminated
 from paytally.llm.line_dedup import dedup_lines
+from paytally.llm.near_dedup import near_duplicate_classes
+from paytally.llm.substring_dedup import remove_repeated_spans
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many words lie in repeats of 35 words, and a digest of the other words."""
+    cleaned = remove_repeated_spans(read_table(spark, data_dir, "documents"), min_words=35)
+    single_spaced = r"trim(regexp_replace(text, '[ \\x09-\\x0D]{2,}|[\\x09-\\x0D]', ' '))"
+    return cleaned.selectExpr(
+        "doc_id", "n_words", "n_removed", f"sha2({single_spaced}, 256) AS kept_sha256"
+    )
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that repeat an earlier line within two edits."""
     return dedup_lines(read_table(spark, data_dir, "documents"))
 
 
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its class of near duplicates, and whether it is the one to keep."""
+    classes = near_duplicate_classes(read_table(spark, data_dir, "documents"))
+    return classes.selectExpr("doc_id", "class_id", "doc_id = class_id AS keep")
+
+
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, whether it holds an item of the benchmark."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
