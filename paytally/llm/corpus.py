@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -40,6 +40,11 @@ def broadcast_if_small(rows: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= max_rows else rows
 
 
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Deal out small rows that each stand for much work, which Spark would merge by their size."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 

@@ -25,12 +25,12 @@ def banded_edit_distance(a: Column, b: Column, max_edits: int) -> Column:
             F.array_remove(F.split(F.substr(text, head + 1, F.length(text) - head - tail), ""), "")
             for text in (a, b)
         )
-        return _let(rows, lambda r: _let(columns, lambda c: _walk_band(r, c, max_edits)))
+        return let(rows, lambda r: let(columns, lambda c: _walk_band(r, c, max_edits)))
 
     # What both strings start and end with costs nothing, so only the rest is walked.
-    distance = _let(
+    distance = let(
         _shared_length(a, b, F.left, shorter),
-        lambda head: _let(
+        lambda head: let(
             _shared_length(a, b, F.right, shorter - head), lambda tail: between(head, tail)
         ),
     )
@@ -39,7 +39,7 @@ def banded_edit_distance(a: Column, b: Column, max_edits: int) -> Column:
 
 def bigram_parity(text: Column) -> Column:
     """A 64-bit sketch in which every pair of adjacent characters flips one bit."""
-    return _let(
+    return let(
         F.encode(text, "UTF-32"),
         lambda encoded: F.aggregate(
             F.sequence(F.lit(1), F.greatest(F.length(encoded), F.lit(1)), F.lit(4)),
@@ -96,7 +96,7 @@ def _walk_band(rows: Column, columns: Column, max_edits: int) -> Column:
         columns,
         state(F.lit(band ^ above), F.lit(above), F.abs(slant), F.lit(0)),
         lambda now, char: F.when(now["score"] > max_edits, now).otherwise(
-            _let(matches(char, now["column"]), lambda equal: advance(now, equal))
+            let(matches(char, now["column"]), lambda equal: advance(now, equal))
         ),
         lambda now: now["score"],
     )
@@ -104,7 +104,7 @@ def _walk_band(rows: Column, columns: Column, max_edits: int) -> Column:
 
 def _shared_length(a: Column, b: Column, end: Callable, limit: Column) -> Column:
     """How many characters both strings share at one `end`, by binary search up to `limit`."""
-    return _let(
+    return let(
         limit,
         lambda most: F.aggregate(
             F.array(*(F.lit(1 << power) for power in reversed(range(30)))),
@@ -121,6 +121,6 @@ def _bit(position: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), position)
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once for `body`; Spark shares no subexpressions inside a lambda."""
     return F.transform(F.array(value), body)[0]

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paytally.llm.corpus import stage, texts
-from paytally.llm.edit_distance import banded_edit_distance, bigram_parity, parities_allow
+from paytally.llm.edit_distance import banded_edit_distance, bigram_parity, let, parities_allow
 from paytally.operators.joins import lookup
 
 # The lines under one index key are divided into blocks of about this many.
@@ -37,9 +37,42 @@ def dedup_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 20) -> Da
     There is one row per input row, and a null text becomes empty. Rows that repeat a `doc_id` are
     one document and get the same result. Rows without `doc_id` take no part and keep their text.
     """
+    docs = texts(docs)
+    return (
+        docs.join(_repeats(docs, max_edits, min_length), "doc_id", "left")
+        .selectExpr("doc_id", "text", "nvl(exact, array()) AS exact", "nvl(near, array()) AS near")
+        .select(
+            "doc_id",
+            _without(F.col("text"), F.concat("exact", "near")).alias("text"),
+            F.expr(r"1L + octet_length(text) - octet_length(replace(text, '\n')) AS n_lines"),
+            F.expr("bigint(size(exact)) AS n_exact"),
+            F.expr("bigint(size(near)) AS n_near"),
+        )
+    )
+
+
+def without_repeated_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 20) -> DataFrame:
+    """The rows of `docs` with all their columns, and as `text` what `dedup_lines` leaves of it."""
+    repeats = stage(_repeats(texts(docs), max_edits, min_length))
+    gone = F.concat(repeats["exact"], repeats["near"])
+    text = _without(F.coalesce(docs["text"], F.lit("")), gone).alias("text")
+    return docs.join(repeats, docs["doc_id"] == repeats["doc_id"], "left").select(
+        *(text if name == "text" else docs[f"`{name}`"] for name in docs.columns)
+    )
+
+
+def _without(text: Column, line_numbers: Column) -> Column:
+    def rejoin(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), line_numbers)
+        return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
+
+    return F.when(F.size(line_numbers) > 0, let(F.split(text, "\n"), rejoin)).otherwise(text)
+
+
+def _repeats(docs: DataFrame, max_edits: int, min_length: int) -> DataFrame:
+    """For each document that loses lines, the numbers of its `exact` and its `near` repeats."""
     if min_length <= max_edits:
         raise ValueError("min_length must exceed max_edits, so that no segment is empty")
-    docs = texts(docs)
     lines = _lines(docs)
     distinct = stage(
         lines.withColumn("keys", F.expr(_keys(max_edits, min_length)))
@@ -48,9 +81,9 @@ def dedup_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 20) -> Da
     )
     near = _near_lines(docs, stage(_probe_index(distinct, max_edits + 1)), max_edits)
     repeated = distinct.where("n > 1").selectExpr(*_IDENTITY, "place AS earliest")
-    exact = lookup(lines.select(*_IDENTITY, "place"), repeated, _IDENTITY, "inner")
-    removals = (
-        exact.where("place > earliest")
+    return (
+        lookup(lines.select(*_IDENTITY, "place"), repeated, _IDENTITY, "inner")
+        .where("place > earliest")
         .selectExpr("place.*", "true AS is_exact")
         .unionByName(near.selectExpr("place.*", "false AS is_exact"))
         .groupBy("doc_id")
@@ -59,23 +92,6 @@ def dedup_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 20) -> Da
             F.expr("collect_set(IF(is_exact, NULL, line_no)) AS near"),
         )
     )
-    return (
-        docs.join(removals, "doc_id", "left")
-        .selectExpr(
-            "doc_id",
-            f"{_LINES} AS lines",
-            "nvl(exact, array()) AS exact",
-            "nvl(near, array()) AS near",
-        )
-        .selectExpr(
-            "doc_id",
-            r"""array_join(transform(array_except(sequence(0, size(lines) - 1), exact || near),
-                                     line_no -> lines[line_no]), '\n') AS text""",
-            "bigint(size(lines)) AS n_lines",
-            "bigint(size(exact)) AS n_exact",
-            "bigint(size(near)) AS n_near",
-        )
-    )
 
 
 def _lines(docs: DataFrame) -> DataFrame:

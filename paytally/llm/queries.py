@@ -1,19 +1,67 @@
-"""Each corpus operator applied to a folder of Parquet tables, with its standard settings."""
+"""Each corpus operator applied to a folder of Parquet tables, with its standard settings.
+
+Where an operator's output is as large as its input, the result has digests of it, which are enough
+to compare two runs. Call the operator itself for the texts, tokens or files.
+"""
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
+from paytally.llm.bpe import BpeTokenizer
 from paytally.llm.decontamination import flag_contaminated
+from paytally.llm.identifiers import KINDS
 from paytally.llm.line_dedup import dedup_lines
 from paytally.llm.near_dedup import near_duplicate_classes
+from paytally.llm.pii import find_personal_data
 from paytally.llm.substring_dedup import remove_repeated_spans
+from paytally.llm.top_k import quantize, top_k
+from paytally.llm.toxicity import train_toxicity_model
+from paytally.llm.url_filter import filter_urls
+from paytally.llm.warc import WebArchive
+from paytally.scratch import fresh_folder
+
+TOXIC_SCORE = 0.3
+# Host, start of the path, verdict.
+URL_RULES = [
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def standard_tokenizer(folder: str | None = None) -> BpeTokenizer:
+    """The lower-casing model with word ends, from `folder` or else from `TOKENIZER_DIR`."""
+    return BpeTokenizer(Path(folder or os.environ["TOKENIZER_DIR"]) / "word_bpe_49k.json")
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, then find every URL in the index and read its records back."""
+    pages = read_table(spark, data_dir, "pages")
+    archive = WebArchive.write(pages, fresh_folder(spark, "archive"))
+    return archive.fetch(archive.lookup(pages)).selectExpr(
+        "page_id",
+        "bigint(length(payload)) AS payload_bytes",
+        "sha2(payload, 256) AS payload_digest",
+        "record_type",
+        "refers_to",
+    )
+
+
+def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest quantized inner product."""
+    vectors = quantize(read_table(spark, data_dir, "embeddings"))
+    return top_k(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many words lie in repeats of 35 words, and a digest of the other words."""
     cleaned = remove_repeated_spans(read_table(spark, data_dir, "documents"), min_words=35)
@@ -23,6 +71,50 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model that has not seen the labels of a held-out quarter."""
+    held_out = "crc32(string(doc_id)) % 4 = 2"
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    scores = train_toxicity_model(docs, labels.where(f"NOT {held_out}")).score(docs)
+    return scores.selectExpr(
+        "doc_id", f"{held_out} AS held_out", "score", f"int(score >= {TOXIC_SCORE}D) AS predicted"
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, counts and a digest of its base spans, and all spans as kind:start:end."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+    found = find_personal_data(read_table(spark, data_dir, "documents")).documents
+    return found.selectExpr("*", "filter(spans, s -> NOT s.learned) AS base").selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(base, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in KINDS),
+        f"sha2({listed('base')}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its number of tokens and digests of their ids and of the decoded text."""
+    tokenizer = standard_tokenizer()
+    encoded = tokenizer.encode(read_table(spark, data_dir, "documents"), packed=True)
+    return tokenizer.decode(encoded).selectExpr(
+        "doc_id",
+        "length(ids) div 4 AS n_tokens",
+        "sha2(ids, 256) AS ids_sha256",
+        "sha2(text, 256) AS decoded_sha256",
+    )
+
+
+def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A verdict on every page's URL: that of `URL_RULES`, or of trees that learn from them."""
+    rows = ", ".join(f"struct{rule}" for rule in URL_RULES)
+    rules = spark.sql(f"SELECT inline(array({rows})) AS (host, path, verdict)")
+    return filter_urls(read_table(spark, data_dir, "pages"), rules)
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that repeat an earlier line within two edits."""
     return dedup_lines(read_table(spark, data_dir, "documents"))

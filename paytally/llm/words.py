@@ -74,10 +74,15 @@ def find_sorted(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.nd
     return found, places[found]
 
 
-def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each has at most `BATCH_BYTES` of `text` besides its first row."""
+def small_batches(batches: Iterable[pa.RecordBatch], by: str = "text") -> Iterator[pa.RecordBatch]:
+    """Cut batches to at most `BATCH_BYTES` of a text or list column, besides their first row."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy())
+        column = batch[by]
+        if pa.types.is_list(column.type):
+            sizes = pc.multiply(pc.list_value_length(column), column.type.value_type.byte_width)
+        else:
+            sizes = pc.binary_length(column)
+        ends = np.cumsum(sizes.to_numpy())
         cuts = np.flatnonzero(np.diff(ends // BATCH_BYTES)) + 1
         for start, stop in pairwise([0, *cuts, len(batch)]):
             if stop > start:
