@@ -115,8 +115,8 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> Non
 
 def query(sql: str, data_dir: str | Path) -> duckdb.DuckDBPyRelation:
     database = duckdb.connect()
-    for table in OPENING_TABLES:
-        database.execute(f"CREATE VIEW {table.name} AS FROM '{data_dir}/{table.name}.parquet'")
+    for table in Path(data_dir).glob("*.parquet"):
+        database.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
     return database.sql(sql)
 
 
