@@ -21,12 +21,14 @@ from paytally.plans import (
     audits,
     bank,
     cheque_book,
+    corrections,
     cycle,
     estimates,
     intake,
     payroll,
     reconciliation,
     reports,
+    requests,
     staff,
 )
 from paytally.scratch import temporary_stages
@@ -51,12 +53,17 @@ _OPTIONS = {
     "files": {"nargs": "+", "help": "paths below the inbox, or file names"},
     "user": {"help": "who loads the files, for the load log"},
     "first_number": {"type": int, "help": "the number of the first cheque"},
-    "today": {"type": date.fromisoformat, "default": date.today()},
+    "today": {"type": date.fromisoformat},
     "day": {"type": date.fromisoformat},
     "cutoff": {"type": date.fromisoformat, "help": "learn from what happened before this day"},
     "share": {"type": float},
     "name": {"help": "resume the backfill of this name, or start one"},
-    "periods_per_pass": {"type": int},
+    "paid_period": {"help": "the earlier half month that these transfers make up for"},
+    "link_imported": {"action": "store_true", "help": "skip whom imported cheques have paid"},
+    "requests": {"help": "a Parquet table of load requests"},
+    "runs": {"type": int, "nargs": "+", "help": "run ids"},
+    "run_types": {"nargs": "+"},
+    "reason": {"type": int, "help": "the code to record for the cancelled runs"},
 }
 
 
@@ -73,7 +80,8 @@ def _functions(modules: Sequence[ModuleType], takes: str) -> dict[str, Callable[
 
 
 JOBS = _functions(
-    (intake, payroll, staff, bank, reconciliation, cheque_book, reports, audits, cycle, estimates)
+    (intake, payroll, staff, bank, requests, reconciliation, cheque_book, corrections)
+    + (reports, audits, cycle, estimates)
     + (movement_codes, funding_forecast, cheque_clearing, expected_pay, suspicious_payees),
     takes="SparkSession",
 )

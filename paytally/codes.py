@@ -25,6 +25,8 @@ BAD_STATEMENT_HEADER = 726
 PERIOD_WITHOUT_PAYROLL = 726
 INCOMPLETE_CHEQUE = 726
 PERIOD_ALREADY_TRANSFERRED = 727
+# These say nothing about a file's content, so the next load tries it again.
+NOT_RECEIVED = (UNREADABLE_FILE, MISSING_FILE)
 
 # Run types (`nombre_nomina` in the registry). Any other name is a plain payroll that may hire.
 REGULAR = "Compuesta"
@@ -54,3 +56,4 @@ TRANSFER_FILE = "Dispersion"
 DAILY_STATEMENT = "EstadosCuenta"
 MONTHLY_STATEMENT = "EstadosCuentaMensual"
 CHEQUE_REGISTER = "Cheques"
+CHEQUE_LISTING = "ListadoCheques"

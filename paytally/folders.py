@@ -27,6 +27,17 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(path))
 
+    def file_sizes(self) -> dict[str, int]:
+        """The size of every file at any depth, by its path below the folder."""
+        sizes, waiting = {}, [self._path_type(self.uri)]
+        while waiting:
+            for status in self._fs.listStatus(waiting.pop()):
+                if status.isDirectory():
+                    waiting.append(status.getPath())
+                else:
+                    sizes[status.getPath().toString()[len(self.uri) + 1 :]] = status.getLen()
+        return sizes
+
     def holds(self, name: str) -> bool:
         return self._fs.exists(self._path_type(self.path(name)))
 

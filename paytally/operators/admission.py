@@ -114,15 +114,17 @@ def close_runs(registry: DataFrame, outcomes: DataFrame, now: datetime) -> DataF
 def _careers(roster: DataFrame, employees: DataFrame) -> DataFrame:
     """The distinct combinations of stored status and rosters that ids appear in.
 
-    Ids that agree in both cause the same faults, so every pass reads these few rows only.
+    Ids that agree in both cause the same faults, so every pass reads these few rows only. Someone
+    whom a single step has already terminated for one of these runs counts as still active.
     """
+    is_active = "activo OR array_contains(listings.ctrl_idx, terminated_by) IS TRUE"
     return (
         roster.groupBy("id_empleado", "ctrl_idx", "run_type")
         .agg(F.expr("count(*) > 1 AS repeated"))
         .groupBy("id_empleado")
         .agg(F.expr("sort_array(collect_list(struct(ctrl_idx, run_type, repeated))) AS listings"))
-        .join(employees.select("id_empleado", "activo"), "id_empleado", "left")
-        .select("activo", "listings")
+        .join(employees.select("id_empleado", "activo", "terminated_by"), "id_empleado", "left")
+        .selectExpr(f"{is_active} AS activo", "listings")
         .distinct()
     )
 

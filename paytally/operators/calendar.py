@@ -5,6 +5,9 @@ The calendar has 24 rows a year, whatever the size of the payroll.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +36,13 @@ def up_to(rows: DataFrame, last_period: str | None) -> DataFrame:
     return rows if last_period is None else rows.where(period_name() <= last_period)
 
 
+def of_periods(rows: DataFrame, periods: DataFrame) -> DataFrame:
+    """The rows of these periods. Unlike a join, this filter lets the scan skip other years."""
+    wanted = periods.groupBy("anio").agg(F.collect_set("quincena")).collect()
+    in_year = ((F.col("anio") == year) & F.col("quincena").isin(own) for year, own in wanted)
+    return rows.where(reduce(or_, in_year, F.lit(False)))
+
+
 def number_periods(periods: DataFrame) -> DataFrame:
     """Add `period_no`, which counts distinct periods in time order and across years."""
     return periods.withColumn("period_no", F.row_number().over(Window.orderBy(*PERIOD)))

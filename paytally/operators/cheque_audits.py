@@ -18,6 +18,8 @@ DAYS_TO_WRITE = 30
 _AGE_BANDS = (("age <= 30", "0-30"), ("age <= 90", "31-90"), ("age <= 180", "91-180"))
 _OLDEST_BAND = "181+"
 
+_PAYMENT = ["id_empleado", "monto", "fec_cheque"]
+
 
 def outstanding_cheques(cheques: DataFrame, movements: DataFrame, calendar: DataFrame) -> DataFrame:
     """Count and amount of uncashed cheques per month end and age band.
@@ -126,8 +128,20 @@ def number_gaps(cheques: DataFrame) -> DataFrame:
 
 def link_imported_cheques(cheques: DataFrame, payees: DataFrame) -> DataFrame:
     """Each cheque without a run, with the payee's latest payment of that amount just before it."""
-    identity = ["id_empleado", "monto", "fec_cheque"]
-    imported = cheques.where("ctrl_idx IS NULL").select("num_cheque", *identity)
+    imported = cheques.where("ctrl_idx IS NULL")
+    return lookup(imported, run_links(imported, payees), _PAYMENT).select(
+        "num_cheque", "fec_cheque", "id_empleado", "monto", "link.*"
+    )
+
+
+def with_runs(cheques: DataFrame, links: DataFrame) -> DataFrame:
+    """The cheques, with the run from `run_links` filled in where they have none."""
+    linked = lookup(cheques, links, _PAYMENT)
+    return linked.withColumn("ctrl_idx", F.expr("nvl(ctrl_idx, link.ctrl_idx)")).drop("link")
+
+
+def run_links(imported: DataFrame, payees: DataFrame) -> DataFrame:
+    """Per payee, amount and date of `imported` cheques, the payment that fits as `link`, if any."""
     # Days are bucketed so that a cheque's window touches two buckets at most.
     earliest = day_bucket(f"fec_cheque - {DAYS_TO_WRITE}", DAYS_TO_WRITE)
     latest = day_bucket("fec_cheque", DAYS_TO_WRITE)
@@ -143,16 +157,13 @@ def link_imported_cheques(cheques: DataFrame, payees: DataFrame) -> DataFrame:
         ["ctrl_idx", "source", "fec_pago"],
         ["datediff(fec_cheque, fec_pago)", f"source = '{CONTRACTOR}'", "ctrl_idx"],
     )
-    links = (
+    return (
         imported.where("id_empleado != 0")
-        .select(*identity)
+        .select(*_PAYMENT)
         .distinct()
         .selectExpr("*", f"explode(sequence({earliest}, {latest})) AS bucket")
         .join(payments, ["id_empleado", "monto", "bucket"])
         .where(f"datediff(fec_cheque, fec_pago) BETWEEN 0 AND {DAYS_TO_WRITE}")
-        .groupBy(*identity)
+        .groupBy(*_PAYMENT)
         .agg(best.alias("link"))
     )
-    return lookup(imported, links, identity).select(
-        "num_cheque", "fec_cheque", "id_empleado", "monto", "link.*"
-    )

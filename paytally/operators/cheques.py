@@ -121,6 +121,8 @@ def incomplete_cheques(rows: DataFrame) -> DataFrame:
 def new_cheques(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """Drop cheques whose date and number are stored, or appear in a file with a lower path."""
     identity = ["fec_cheque", "num_cheque"]
+    first_day, last_day = incoming.agg(F.min("fec_cheque"), F.max("fec_cheque")).first()
+    stored = stored.where(F.col("fec_cheque").between(first_day, last_day))
     first_seen = (
         incoming.select(*identity, "ruta")
         .unionByName(stored.selectExpr(*identity, "'' AS ruta"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from paytally import codes
 from paytally.functions.aggregates import first_row
 from paytally.functions.conditions import first_failure
+from paytally.operators.joins import lookup, salted_join
 from paytally.operators.sheets import (
     CONTRACTOR_FEES,
     CONTRACTOR_TOTALS,
@@ -49,10 +50,18 @@ _COLUMNS = {
 }
 
 
+def files_of_runs(sheets: DataFrame, runs: DataFrame) -> DataFrame:
+    """The contractor sheets sent for `runs`. A file belongs wholly to the lowest run on its rows."""
+    owners = sheets.groupBy("ruta").agg(F.expr("min(ctrl_idx) AS ctrl_idx"))
+    rows = rows_of(sheets, *_COLUMNS).drop("ctrl_idx")
+    return lookup(rows, owners.join(runs, "ctrl_idx", "left_semi"), ["ruta"], "inner")
+
+
 def join_contractor_sheets(sheets: DataFrame) -> DataFrame:
     """Fee rows: the two sheets of each file, paired by the text of the id."""
-    fees, totals = (_contractor_rows(sheets, layout).drop("hoja", "fila") for layout in _COLUMNS)
-    return fees.join(totals, ["ctrl_idx", "ruta", "identificador"]).drop("ruta")
+    fees, totals = (_contractor_rows(sheets, layout).drop("hoja") for layout in _COLUMNS)
+    pairs = salted_join(fees.drop("fila"), totals, ["ctrl_idx", "ruta", "identificador"], "inner")
+    return pairs.drop("ruta", "fila")
 
 
 def count_contractor_rows(sheets: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,90 +1,28 @@
-"""Strict reconciliation, in which every total and every deposit is used at most once.
-
-Totals choose in priority order, each taking its earliest free deposit. That is sequential, but
-only among totals of one amount, and only in terms of counts: consecutive totals with the same
-pay date behave alike, and so do the deposits of one day. Both sides are numbered and reduced to
-such groups, the groups of each amount are matched in one pass, and the matched ranges of numbers
-are joined back. A flat fee shared by millions of totals is a few rows per run in that pass.
-"""
+"""Strict reconciliation, in which every total and every deposit is used at most once."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paytally.operators import turn_taking
-from paytally.operators.deposits import (
-    AMOUNT_AND_DAY,
-    DAYS_EARLY,
-    DAYS_LATE,
-    DEPOSIT,
-    IS_DEPOSIT,
-    PRIORITY,
-    TOTAL,
-)
-from paytally.operators.ordering import dense_block, number_rows
-from paytally.session import ship_with_tasks
+from paytally.operators.deposits import DAYS_EARLY, DAYS_LATE, DEPOSIT, IS_DEPOSIT, PRIORITY, TOTAL
+from paytally.operators.pairing import pair_in_turn
 from paytally.tables import MONEY
 
-ship_with_tasks(turn_taking)
-
 
 def match_one_to_one(totals: DataFrame, movements: DataFrame) -> DataFrame:
     """Each total with the `movto` and `fecha_val` of the deposit that it takes, if one is left."""
-    wanted = totals.selectExpr("*", f"try_cast(liquido AS {MONEY}) AS abono")
-    queue = number_rows(wanted, ["abono", *map(F.expr, PRIORITY)], "turn")
-    deposits = number_rows(
+    wanted = totals.selectExpr(
+        *TOTAL,
+        f"try_cast(liquido AS {MONEY}) AS amount",
+        f"fec_pago - {DAYS_EARLY} AS first_day",
+        f"fec_pago + {DAYS_LATE} AS last_day",
+    )
+    deposits = (
         movements.where(f"{IS_DEPOSIT} AND abono > 0 AND fecha_val IS NOT NULL")
         .select(*DEPOSIT)
-        .distinct(),
-        [*AMOUNT_AND_DAY, F.asc_nulls_last("movto")],
-        "slot",
-    )
-    pairs = (
-        _supply(deposits)
-        .unionByName(_demand(queue))
-        .repartition("cents")
-        .sortWithinPartitions("cents", "is_demand", "first")
-        .mapInPandas(turn_taking.allocate, "turn bigint, slot bigint, size bigint")
-        .repartition("turn", "slot")
-        .selectExpr("*", "explode(sequence(0, size - 1)) AS offset")
-        .selectExpr("turn + offset AS turn", "slot + offset AS slot")
-        .join(deposits.drop("abono"), "slot")
-    )
-    return queue.join(pairs, "turn", "left").select(*TOTAL, "movto", "fecha_val")
-
-
-def _supply(deposits: DataFrame) -> DataFrame:
-    days = deposits.groupBy(*AMOUNT_AND_DAY).agg(
-        F.expr("min(slot) AS first"), F.expr("count(*) AS size")
-    )
-    return _groups(days, is_demand=False, first_day="fecha_val", last_day="fecha_val")
-
-
-def _demand(queue: DataFrame) -> DataFrame:
-    # Among consecutive turns with one pay date, the turn and its rank rise in step.
-    alike = Window.partitionBy("block", "abono", "fec_pago").orderBy("turn")
-    stretches = (
-        queue.where("abono > 0 AND fec_pago IS NOT NULL")
-        .withColumn("block", dense_block("turn"))
-        .withColumn("stretch", F.col("turn") - F.row_number().over(alike))
-        .groupBy("block", "abono", "fec_pago", "stretch")
-        .agg(F.expr("min(turn) AS first"), F.expr("count(*) AS size"))
-    )
-    return _groups(
-        stretches,
-        is_demand=True,
-        first_day=f"date_sub(fec_pago, {DAYS_EARLY})",
-        last_day=f"date_add(fec_pago, {DAYS_LATE})",
-    )
-
-
-def _groups(rows: DataFrame, is_demand: bool, first_day: str, last_day: str) -> DataFrame:
-    return rows.selectExpr(
-        "CAST(abono * 100 AS bigint) AS cents",
-        f"{is_demand} AS is_demand",
-        "first",
-        "size",
-        f"unix_date({first_day}) AS first_day",
-        f"unix_date({last_day}) AS last_day",
+        .distinct()
+        .selectExpr("movto", "fecha_val AS day", "abono AS amount")
     )
+    paired = pair_in_turn(wanted, list(map(F.expr, PRIORITY)), deposits, [F.asc_nulls_last("movto")])
+    return paired.selectExpr(*TOTAL, "movto", "day AS fecha_val")

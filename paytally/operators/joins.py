@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from paytally.scratch import materialize
 
+ROWS_PER_SALT = 10_000
+
 _SAMPLED_PER_SALT = 100
 
 
@@ -30,36 +32,46 @@ def lookup(
     )
 
 
-def salted_left_join(
-    rows: DataFrame, partners: DataFrame, keys: Sequence[str], rows_per_salt: int = 10_000
+def salted_join(
+    rows: DataFrame, partners: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """A left join in which one row may have millions of `partners`, which Spark cannot split.
+    """A left or inner join in which a row may have millions of `partners`; Spark cannot split that.
 
     A sample finds the hot keys. Their partners are spread over salts, and only their rows are
     repeated for each salt. The sample decides how the work is divided, never the result.
     """
-    share = min(_SAMPLED_PER_SALT / rows_per_salt, 1.0)
-    hot = (
-        partners.sample(share, seed=0)
+    share = min(_SAMPLED_PER_SALT / ROWS_PER_SALT, 1.0)
+    hot = materialize(
+        partners.select(*keys)
+        .sample(share, seed=0)
         .groupBy(*keys)
-        .agg(F.expr(f"int(count(*) / {share * rows_per_salt}) AS _salts"))
+        .agg(F.expr(f"int(count(*) / {share * ROWS_PER_SALT}) AS _salts"))
         .where("_salts > 1")
     )
     if hot.isEmpty():
-        return rows.join(partners, keys, "left")
-    hot = materialize(hot)
-    salt = F.pmod(F.hash(*partners.columns), F.expr("nvl(_salts, 1)"))
-    spread = partners.join(hot, keys, "left").withColumn("_salt", salt).drop("_salts")
+        return rows.join(partners, keys, how)
+    # Salts go by position, so that equal rows part too. Storing them makes retries agree.
+    salt = F.pmod(F.monotonically_increasing_id(), F.expr("nvl(_salts, 1)"))
+    spread = materialize(partners.join(hot, keys, "left").withColumn("_salt", salt).drop("_salts"))
     return (
         rows.join(hot, keys, "left")
         .selectExpr("*", "explode(sequence(0, nvl(_salts, 1) - 1)) AS _salt")
-        .join(spread.selectExpr("*", "true AS _found"), [*keys, "_salt"], "left")
+        .join(spread.selectExpr("*", "true AS _found"), [*keys, "_salt"], how)
         # A hot key is known to have partners, so a salt without any must not count as unmatched.
         .where("_found OR _salts IS NULL")
         .drop("_salts", "_salt", "_found")
     )
 
 
+def spread_left_join(
+    rows: DataFrame, few: DataFrame, keys: Sequence[str], by: str, salts: int = 64
+) -> DataFrame:
+    """A left join on keys that are all hot: `rows` are salted `by` a column, the `few` repeated."""
+    repeated = few.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")
+    salted = rows.withColumn("_salt", F.pmod(F.hash(by), salts))
+    return salted.join(repeated, [*keys, "_salt"], "left").drop("_salt")
+
+
 def day_bucket(day: str, width: int) -> str:
     """SQL for the bucket of `width` days that a date lies in, as an equality key for ranges."""
     return f"floor(unix_date({day}) / {width})"

@@ -13,14 +13,18 @@ from paytally.operators.joins import lookup
 IS_PAYROLL = "ruta LIKE 'nomina %'"
 
 # `nomina {type}/Respaldos/{year}/{period}_{name}.xlsx` or `Dispersion/{year}/{period}_{name}.xlsx`
-_PERIOD_PATH = r"^(?:nomina (.*)/Respaldos|Dispersion)/(\d{4})/(\d\d)_([^/]+)\.xlsx\z"
+_PERIOD_PATH = r"^(?:nomina (.*)/Respaldos|Dispersion)/(\d{4})/(\d\d)_([^/]+)\."
 
 
-def parse_paths(files: DataFrame) -> DataFrame:
-    """Add the `run_type`, period and `file_name` that `ruta` names; null where it names none."""
+def parse_paths(files: DataFrame, any_extension: bool = False) -> DataFrame:
+    """Add the `run_type`, period and `file_name` that `ruta` names; null where it names none.
+
+    With `any_extension`, a file that was saved as .XLSX or .xls still belongs to its period.
+    """
+    pattern = _PERIOD_PATH + (r"[^./]+\z" if any_extension else r"xlsx\z")
 
     def part(group: int) -> Column:
-        return F.nullif(F.regexp_extract("ruta", _PERIOD_PATH, group), F.lit(""))
+        return F.nullif(F.regexp_extract("ruta", pattern, group), F.lit(""))
 
     parts = F.struct(
         part(1).alias("run_type"),
@@ -43,5 +47,6 @@ def find_period_files(runs: DataFrame, listing: DataFrame) -> DataFrame:
 def assign_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
     """The rows of payroll files, with the `ctrl_idx` of the first of `runs` that the path names."""
     first_requests = runs.groupBy("run_type", *PERIOD).agg(F.expr("min(ctrl_idx) AS ctrl_idx"))
-    owners = find_period_files(first_requests, rows).select("ruta", "ctrl_idx")
+    files = parse_paths(rows.select("ruta").distinct(), any_extension=True)
+    owners = files.join(first_requests, ["run_type", *PERIOD]).select("ruta", "ctrl_idx")
     return lookup(rows.drop("ctrl_idx"), owners, ["ruta"], "inner")

@@ -14,9 +14,9 @@ from paytally.functions.labels import (
     payment_reference_status,
 )
 from paytally.functions.text import trimmed_sql
-from paytally.operators.calendar import PERIOD
+from paytally.operators.calendar import PERIOD, of_periods
 from paytally.operators.deposits import DAYS_LATE, IS_UNLINKED
-from paytally.operators.joins import lookup, salted_left_join
+from paytally.operators.joins import lookup, salted_join, spread_left_join
 from paytally.operators.payments import conform_contractors, join_run_facts
 
 REPORT_ORDER = ("fec_pago", "apellido_1")
@@ -97,7 +97,7 @@ def monthly_payment_report(
 ) -> DataFrame:
     """One line per payment, transfer and cheque, naming all deposits of the payroll at once."""
     concepts = deposit_concepts(linked_deposits(movements, runs, days_of_grace=DAYS_LATE))
-    lines = _with_means(lookup(payments, concepts, _PAYROLL), runs, transfers, cheques)
+    lines = lookup(_with_means(payments, runs, transfers, cheques), concepts, _PAYROLL)
     return _report(lines, "n_conceptos", payment_method)
 
 
@@ -110,7 +110,8 @@ def payment_report_by_deposit(
 ) -> DataFrame:
     """One line per payment, transfer, cheque and deposit of the month itself."""
     deposits = linked_deposits(movements, runs, days_of_grace=0).select(*_PAYROLL, "concepto")
-    lines = _with_means(payments, runs, transfers, cheques).join(deposits, _PAYROLL, "left")
+    paid = _with_means(payments, runs, transfers, cheques)
+    lines = spread_left_join(paid, deposits, _PAYROLL, by="id_empleado")
     return _report(lines, "concepto", payment_reference_status)
 
 
@@ -138,12 +139,13 @@ def _with_means(
 ) -> DataFrame:
     # Transfers are keyed by run first, so that both joins share one shuffle of the payments.
     payee = ["ctrl_idx", "id_empleado"]
-    sent = transfers.join(runs.where("period_in_month"), PERIOD).select(*payee, "id", "num_cuenta")
+    paying = runs.where("period_in_month")
+    sent = of_periods(transfers, paying).join(paying, PERIOD).select(*payee, "num_cuenta")
     written = cheques.select(*payee, "num_cheque")
     return (
         join_run_facts(payments, runs)
-        .transform(salted_left_join, sent.dropna(subset=payee), payee)
-        .transform(salted_left_join, written.dropna(), payee)
+        .transform(salted_join, sent.dropna(subset=payee), payee)
+        .transform(salted_join, written.dropna(), payee)
     )
 
 

@@ -70,7 +70,11 @@ def run_ids(runs: DataFrame) -> list[int]:
 
 def of_runs(rows: DataFrame, ids: Sequence[int]) -> DataFrame:
     """The rows of these runs. Unlike a join, this filter lets the scan skip the other runs."""
-    return rows.where(f"ctrl_idx IN ({', '.join(f'{run:d}L' for run in ids)})" if ids else "false")
+    return rows.where(is_of_runs(ids))
+
+
+def is_of_runs(ids: Sequence[int]) -> str:
+    return f"ctrl_idx IN ({', '.join(f'{run:d}L' for run in ids)})" if ids else "false"
 
 
 def check_run_registry(

@@ -44,6 +44,7 @@ MOVEMENT_COLUMNS = [
     "cheque",
 ]
 BENEFICIARY_COLUMNS = ["cuenta_pago", "nombre_benef"]
+_SIDES = ["cargo", "abono"]
 
 # The headers of a daily statement, with the column and kind that each is read as.
 DAILY_HEADERS = {
@@ -133,7 +134,7 @@ def monthly_lines(sheets: DataFrame) -> DataFrame:
     """The typed lines of monthly statements. Blank numbers and sides are 0.
 
     A line with a `fecha_op` opens a movement. The others are banners or continuation lines, of
-    which only `concepto` is read.
+    which only `concepto` is read. `unreadable` keeps the text of a side that is no amount.
     """
     lines = rows_of(sheets, MONTHLY_STATEMENT).selectExpr(
         "ruta", "hoja", "fila", "nvl(get(celdas, 0), '') AS line"
@@ -142,10 +143,16 @@ def monthly_lines(sheets: DataFrame) -> DataFrame:
     readers = {"fecha_val": to_iso_date, "movto": to_long}
     readers |= dict.fromkeys(("cargo", "abono", "saldo"), to_bank_amount)
     opens = F.isnotnull("fecha_op")
+    unreadable = ", ".join(
+        f"IF({side} IS NULL, struct('{side}' AS campo, printed.{side} AS raw_value), NULL)"
+        for side in _SIDES
+    )
     return (
         cut_fixed_width(lines)
-        .withColumns({"fecha_op": to_iso_date("fecha_op"), **zeroed})
+        .withColumns({"fecha_op": to_iso_date("fecha_op"), "printed": F.struct(*_SIDES), **zeroed})
         .withColumns({name: F.when(opens, read(name)) for name, read in readers.items()})
+        .withColumn("unreadable", F.when(opens, F.expr(f"array_compact(array({unreadable}))")))
+        .drop("printed")
     )
 
 
@@ -160,7 +167,7 @@ def assemble_movements(movements: DataFrame, lines: DataFrame) -> DataFrame:
     """Monthly `movements` with the account and beneficiary from their continuation `lines`.
 
     Only row numbers and tagged text take part in finding each line's movement, and that runs
-    in blocks, so a statement of any length is spread over the cluster.
+    in blocks, so a statement of any length is spread over the cluster. Unreadable sides become 0.
     """
     concept = F.when(F.isnull("fecha_op"), F.col("concepto"))
     marks = lines.select(
@@ -186,7 +193,7 @@ def assemble_movements(movements: DataFrame, lines: DataFrame) -> DataFrame:
         .withColumnRenamed("earlier_max", "fila")
     )
     order, interbank = f"codigo = '{codes.PAYMENT_ORDER}'", f"codigo = '{codes.INTERBANK_PAYMENT}'"
-    return movements.join(tags, FILE_ORDER, "left").selectExpr(
+    return movements.fillna(0, _SIDES).join(tags, FILE_ORDER, "left").selectExpr(
         *MOVEMENT_COLUMNS,
         f"nvl(IF({order} OR {interbank}, account, NULL), '') AS cuenta_pago",
         f"""nvl(CASE WHEN {order} THEN beneficiary
@@ -194,6 +201,12 @@ def assemble_movements(movements: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def zeroed_amounts(lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """The file, row, column and text of each unreadable side among the `stored` movements."""
+    sides = lines.selectExpr(*FILE_ORDER, "inline(unreadable)")
+    return sides.join(stored.select(*FILE_ORDER), FILE_ORDER)
+
+
 def value_date_windows(movements: DataFrame) -> DataFrame:
     """The days that a daily statement covers: from its lowest to its highest value date."""
     return movements.groupBy("ruta").agg(

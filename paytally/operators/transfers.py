@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from paytally import codes
 from paytally.functions.aggregates import money_sum
 from paytally.functions.conditions import first_failure, first_that_applies
-from paytally.operators.calendar import PERIOD, assign_period
+from paytally.operators.calendar import PERIOD, period_days
 from paytally.operators.joins import lookup
-from paytally.operators.ordering import number_rows, rank_within
-from paytally.operators.paths import parse_paths
+from paytally.operators.ordering import number_rows
+from paytally.operators.pairing import pair_in_turn
 from paytally.operators.payments import conform_contractors
 from paytally.operators.sheets import (
     FILE_ORDER,
@@ -20,9 +20,11 @@ from paytally.operators.sheets import (
     rows_of,
     sheet_widths,
 )
+from paytally.scratch import materialize
 from paytally.tables import MONEY, MONEY_SUM
 
 NO_NOTE = "NO DESC"
+DAYS_TO_SETTLE = 15
 
 # Two batches that agree in these four figures are taken to be the same file sent twice.
 FINGERPRINT = ["total_empleados", "total_monto", "total_no_emp", "monto_no_emp"]
@@ -82,41 +84,60 @@ def flag_repeated_batches(batches: DataFrame) -> DataFrame:
     )
 
 
+def describe_files(periods: DataFrame, sheets: DataFrame, matched: DataFrame) -> DataFrame:
+    """The files in `periods`, with their `width` and the control totals of their transfers."""
+    return (
+        periods.join(sheet_widths(rows_of(sheets, TRANSFERS)).drop("hoja"), "ruta", "left")
+        .join(control_totals(matched, "ruta"), "ruta", "left")
+        .fillna(0, ["width", *FINGERPRINT, "total_descs"])
+    )
+
+
 def check_transfer_files(
-    sheets: DataFrame,
-    matched: DataFrame,
-    paying_runs: DataFrame,
-    stored: DataFrame,
-    employees: DataFrame,
+    files: DataFrame, paying_runs: DataFrame, stored: DataFrame, employees: DataFrame
 ) -> DataFrame:
-    """Each transfer file's period, width, control totals and `codigoerror`, judged on its own.
+    """Add to the result of `describe_files` each file's `codigoerror`, judged on its own.
 
-    `matched` are the files' transfers, and `paying_runs` the live runs that have totals.
+    `paying_runs` are the live runs that have totals. A file may join a period that has transfers
+    already only if an optional column says that it `is_straggler`.
     """
     with_payroll = paying_runs.selectExpr(*PERIOD, "true AS has_payroll").distinct()
     transferred = stored.selectExpr(*PERIOD, "true AS transferred").distinct()
-    known_batches = (
-        control_totals(match_transfers(stored, employees), "ctrl_id")
-        .selectExpr(*FINGERPRINT, "true AS known_batch")
-        .distinct()
-    )
+    is_straggler = "is_straggler IS TRUE" if "is_straggler" in files.columns else "false"
     code = first_failure(
         ("has_payroll IS NULL", codes.PERIOD_WITHOUT_PAYROLL),
-        ("transferred", codes.PERIOD_ALREADY_TRANSFERRED),
+        (f"transferred AND NOT {is_straggler}", codes.PERIOD_ALREADY_TRANSFERRED),
         (f"width NOT IN {TRANSFERS.widths}", codes.BAD_TRANSFER_WIDTH),
         ("total_empleados > active_employees", codes.TOO_MANY_TRANSFERS),
         ("known_batch", codes.REPEATED_BATCH),
     )
-    figures = [*FINGERPRINT, "total_descs"]
     return (
-        parse_paths(sheet_widths(rows_of(sheets, TRANSFERS)))
-        .join(control_totals(matched, "ruta"), "ruta", "left")
-        .withColumns({name: F.expr(f"nvl({name}, 0)") for name in figures})
-        .join(with_payroll, PERIOD, "left")
+        files.join(with_payroll, PERIOD, "left")
         .join(transferred, PERIOD, "left")
-        .join(known_batches, FINGERPRINT, "left")
+        .join(_similar_batches(files, stored, employees), FINGERPRINT, "left")
         .withColumn("active_employees", employees.agg(F.count_if("activo")).scalar())
-        .select("ruta", *PERIOD, "width", *figures, code)
+        .select(*files.columns, code)
+    )
+
+
+def _similar_batches(files: DataFrame, stored: DataFrame, employees: DataFrame) -> DataFrame:
+    """The fingerprints of the stored batches that have some file's count and amount.
+
+    The transfers of all other batches are only summed, and never meet the employee master.
+    """
+    sizes = files.selectExpr(
+        "total_empleados + total_no_emp AS transfers", "total_monto + monto_no_emp AS amount"
+    )
+    similar = (
+        stored.groupBy("ctrl_id")
+        .agg(F.expr("count(*) AS transfers"), money_sum("monto").alias("amount"))
+        .join(sizes, sizes.columns, "left_semi")
+    )
+    suspects = stored.join(materialize(similar.select("ctrl_id")), "ctrl_id", "left_semi")
+    return (
+        control_totals(match_transfers(suspects, employees), "ctrl_id")
+        .selectExpr(*FINGERPRINT, "true AS known_batch")
+        .distinct()
     )
 
 
@@ -136,7 +157,7 @@ def refuse_repeated_files(files: DataFrame) -> DataFrame:
 def batch_transfers(matched: DataFrame, batches: DataFrame, first_id: int) -> DataFrame:
     """The transfers of the files in `batches`, with their batch and ids in file order."""
     rows = (
-        matched.join(batches.select("ruta", "ctrl_id", "width", *PERIOD), "ruta")
+        matched.join(batches.select("ruta", "ctrl_id", "width", *PERIOD, "real_quincena"), "ruta")
         .withColumn("emp_nombre", F.expr("IF(width = 5, fifth, sixth)"))
         .drop("width", "fifth", "sixth")
     )
@@ -149,19 +170,20 @@ def mark_paid_by_transfer(
     """Totals and fees with `pago_trf` and the account (`referencia`) of the last transfer.
 
     A transfer marks its payee in every one of `runs` that shares the period of its batch.
-    Employee rows are marked only while the employee is active.
+    Employee rows are marked only while the employee is active. Other rows keep their mark.
     """
     accounts = (
         transfers.groupBy("id_empleado", *PERIOD)
-        .agg(F.expr("max_by(num_cuenta, id) AS referencia"))
+        .agg(F.expr("max_by(num_cuenta, id) AS account"))
         .join(runs, PERIOD)
     )
 
     def mark(payees: DataFrame, paid: DataFrame) -> DataFrame:
         payee = ["ctrl_idx", "id_empleado"]
         return (
-            payees.drop("referencia")
-            .join(paid.select(*payee, "referencia"), payee, "left")
+            payees.join(paid.select(*payee, "account"), payee, "left")
+            .withColumn("referencia", F.nvl("account", "referencia"))
+            .drop("account")
             .withColumn("pago_trf", F.isnotnull("referencia"))
         )
 
@@ -174,24 +196,37 @@ def mark_paid_by_transfer(
 def match_batch_debits(
     transfers: DataFrame, movements: DataFrame, calendar: DataFrame
 ) -> DataFrame:
-    """Pair each batch with a settlement debit of its amount in its period, and list the rest.
+    """Pair each batch with a settlement debit of its amount, and list the rest of both.
 
-    Equal batches and equal debits are paired in order, so a batch that was stored twice but
-    debited once shows as `not_debited`, and a debit that no batch explains as `no_batch`.
+    Batches choose in the order of their periods and ids, each taking the earliest free debit from
+    the start of its period until `DAYS_TO_SETTLE` after its end. So a batch that was stored twice
+    but debited once shows as `not_debited`, and a debit that no batch explains as `no_batch`,
+    under the period of its own day if the calendar has one. Repeated rows are one debit.
     """
-    key = [*PERIOD, "monto"]
-    batches = transfers.groupBy("ctrl_id", *PERIOD).agg(money_sum("monto").alias("monto"))
+    batches = (
+        transfers.groupBy("ctrl_id", *PERIOD)
+        .agg(money_sum("monto").alias("amount"))
+        .join(calendar, PERIOD, "left")
+        .selectExpr(
+            "ctrl_id",
+            "struct(anio, quincena) AS period",
+            "amount",
+            "fecha_ini AS first_day",
+            f"fecha_fin + {DAYS_TO_SETTLE} AS last_day",
+        )
+    )
     debits = (
         movements.where(f"codigo = '{codes.BATCH_SETTLED}' AND cargo > 0")
-        .selectExpr("movto", "fecha_op", f"CAST(cargo AS {MONEY_SUM}) AS monto")
+        .selectExpr("movto", "fecha_op AS day", f"CAST(cargo AS {MONEY_SUM}) AS amount")
         .distinct()
     )
-    dated = assign_period(debits, "fecha_op", calendar)
     status = first_that_applies(
-        ("fecha_op IS NULL", "not_debited"), ("ctrl_id IS NULL", "no_batch"), otherwise="settled"
+        ("ctrl_id IS NULL", "no_batch"), ("day IS NULL", "not_debited"), otherwise="settled"
     )
+    own_periods = period_days(calendar).groupBy("day").agg(F.min(F.struct(*PERIOD)).alias("own"))
     return (
-        rank_within(batches, key, ["ctrl_id"], "turn")
-        .join(rank_within(dated, key, ["fecha_op", "movto"], "turn"), [*key, "turn"], "full")
-        .select(*key, "ctrl_id", "movto", "fecha_op", status.alias("status"))
+        pair_in_turn(materialize(batches), ["period", "ctrl_id"], debits, ["movto"], "full")
+        .join(own_periods, "day", "left")
+        .withColumns({"period": F.nvl("period", "own"), "status": status})
+        .selectExpr("period.*", "amount AS monto", "ctrl_id", "movto", "day AS fecha_op", "status")
     )

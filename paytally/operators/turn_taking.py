@@ -1,4 +1,4 @@
-"""The sequential step of strict reconciliation. It runs inside tasks; see `deposit_pairing`."""
+"""The sequential step of one-to-one matching. It runs inside tasks; see `pairing`."""
 
 from __future__ import annotations
 
@@ -8,17 +8,17 @@ import pandas as pd
 
 
 def allocate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Give each group of totals the earliest free deposits of its amount and window.
+    """Give each group of claims the earliest free offers of its contest and window.
 
-    The groups arrive sorted by amount, the deposits of each day before the totals in turn. Only
-    the free deposit numbers of one amount are remembered, as one range per day.
+    The groups arrive sorted by contest, the offers of each day before the claims in turn. Only
+    the free offer numbers of one contest are remembered, as one range per day.
     """
-    amount, free = None, {}
+    contest, free = None, {}
     for batch in batches:
         matches = []
         for group in batch.itertuples(index=False):
-            if group.cents != amount:
-                amount, free = group.cents, {}
+            if group.contest != contest:
+                contest, free = group.contest, {}
             numbers = range(group.first, group.first + group.size)
             if not group.is_demand:
                 free[group.first_day] = numbers

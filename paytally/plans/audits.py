@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paytally import codes, tables
 from paytally.operators import (
+    balances,
     identity,
     line_analysis,
     pay_analysis,
@@ -160,6 +161,14 @@ def statement_coverage(
     return statement_audits.coverage(daily_movements(sheets))
 
 
+def account_daily_balances(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Show each account's cash position day by day, and what its movements leave unexplained."""
+    sheets = Warehouse(spark, data_dir, store_dir).read(tables.SHEETS)
+    return balances.daily_balances(balances.account_movements(sheets))
+
+
 def _live(books: Warehouse) -> DataFrame:
     return runs.live_runs(books.read(tables.RUNS))
 

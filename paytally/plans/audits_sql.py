@@ -224,3 +224,33 @@ FROM (
         max(fecha_op) AS last_day
     FROM daily WHERE account IS NOT NULL GROUP BY ALL
 )"""
+
+DAILY_BALANCES = f"""
+WITH {sql.DAILY}, {sql.MONTHLY},
+banners AS (
+    SELECT ruta, min(fila) AS line_no, first(celdas[1] ORDER BY fila) AS line
+    FROM hojas WHERE hoja = 'TEXTO' AND contains(celdas[1], 'CUENTA:') GROUP BY ruta
+),
+moved AS (
+    SELECT account, fecha_op, ruta, hoja, fila, saldo, coalesce(importe, 0) AS amount FROM daily
+    UNION ALL
+    SELECT {sql.cell("substr(line, strpos(line, 'CUENTA:') + 7)")}, fecha_op, ruta, hoja, fila, saldo,
+        coalesce(abono, 0)::decimal(28,2) - coalesce(cargo, 0)
+    FROM monthly JOIN banners USING (ruta) QUALIFY line_no < min(fila) OVER (PARTITION BY ruta)
+),
+carried AS (
+    SELECT *, saldo + sum(amount) OVER (
+        PARTITION BY account, fecha_op, ruta, hoja ORDER BY fila DESC) - amount AS at_close
+    FROM moved WHERE account IS NOT NULL
+),
+days AS (
+    SELECT account, fecha_op, ruta, count(*) AS movements,
+        {sql.total("amount", "amount > 0")} AS credits, {sql.total("-amount", "amount < 0")} AS debits,
+        (last(at_close ORDER BY fila) FILTER (saldo IS NOT NULL))::decimal(28,2) AS closing
+    FROM carried GROUP BY account, fecha_op, ruta, hoja
+    QUALIFY row_number() OVER (PARTITION BY account, fecha_op ORDER BY count(*) DESC, ruta, hoja) = 1
+)
+SELECT account, fecha_op, ruta, movements,
+    lag(closing) OVER (PARTITION BY account ORDER BY fecha_op) AS opening, credits, debits, closing,
+    (closing - opening - credits + debits)::decimal(28,2) AS unexplained
+FROM days"""

@@ -1,11 +1,13 @@
 """Loading what the bank sends: transfer batches and statements.
 
 Each load takes the files that are not in the load log yet, staged or from an `inbox` folder, and
-publishes their rows together with their log entries.
+publishes their rows together with their log entries. A file that cannot be read is logged as 700,
+and a named one that has not arrived as 701; both are tried again by the next load.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 from itertools import chain
 
@@ -15,23 +17,17 @@ from pyspark.sql import functions as F
 from paytally import codes, tables
 from paytally.operators import deposits, statements, transfers
 from paytally.operators.calendar import PERIOD
-from paytally.operators.cheques import update_cheque_status
-from paytally.operators.ordering import next_free_number, number_rows
-from paytally.operators.paths import parse_paths
 from paytally.operators.payments import union_payees
-from paytally.operators.runs import live_runs, of_runs, run_ids
+from paytally.operators.runs import live_runs
 from paytally.operators.sheets import FILE_ORDER
-from paytally.plans.bookkeeping import (
-    FileChoice,
-    choose_files,
-    incoming_sheets,
-    log_files,
-    waiting_files,
-)
-from paytally.plans.reconciliation import claims_on
+from paytally.plans import file_loads
+from paytally.plans.bookkeeping import FileChoice
+from paytally.plans.deliveries import Delivery, take_delivery
+from paytally.plans.file_loads import FileLoad
+from paytally.plans.reconciliation import claims_on, link_stored_deposits
 from paytally.scratch import materialize
 from paytally.session import together
-from paytally.sources.warehouse import Append, Change, Replace, Warehouse
+from paytally.sources.warehouse import Change, Replace, Warehouse
 
 _LOAD_TYPES = (codes.TRANSFER_FILE, codes.DAILY_STATEMENT)
 
@@ -43,6 +39,7 @@ def load_bank_files(
     *,
     year: int | None = None,
     period: str | None = None,
+    paid_period: str | None = None,
     user: str | None = None,
     file: str | None = None,
     load_type: str | None = None,
@@ -50,39 +47,34 @@ def load_bank_files(
 ) -> DataFrame:
     """Load waiting transfer files and daily statements, reconcile, and return each outcome.
 
-    `load_type` (Dispersion or EstadosCuenta) and `file` narrow the load; a named file that has
-    not arrived is logged as 701. `year` and `period` narrow transfer files by their path.
-    Statements have no period: they are logged under it, and reconciled with that year's runs.
+    `load_type` (Dispersion or EstadosCuenta) and `file` narrow the load. For transfers, the
+    periods mean what they do in `load_transfers`. Statements have no period: they are logged under
+    the given one, and reconciled with that year's runs.
     """
     if load_type not in (None, *_LOAD_TYPES) or (file and not load_type):
         raise ValueError(f"load_type must be one of {', '.join(_LOAD_TYPES)}")
     books = Warehouse(spark, data_dir, store_dir)
-    sheets, files = incoming_sheets(books, inbox), [file] if file else None
-    log = partial(log_files, user=user, year=year, period=period)
-
-    def load_batches() -> list[Change]:
-        waiting = waiting_files(books, sheets, codes.TRANSFER_FILE, files)
-        outcomes, changes = _transfer_load(books, _of_period(waiting, year, period))
-        return [*changes, log(outcomes, codes.TRANSFER_FILE)]
+    deliveries = [
+        take_delivery(books, kind, [file] if file else None, inbox)
+        for kind in ([load_type] if load_type else _LOAD_TYPES)
+    ]
 
-    def load_statements() -> list[Change]:
-        judged, new = _daily_load(books, waiting_files(books, sheets, codes.DAILY_STATEMENT, files))
+    def prepare(delivery: Delivery) -> list[Change]:
+        if delivery.kind == codes.TRANSFER_FILE:
+            load = _load_batches(books, delivery, bool(file), year, period, paid_period)
+            return delivery.changes(load, user, year, period)
+        judged, new = file_loads.new_daily_movements(books, delivery.sheets)
         new = materialize(tables.MOVEMENTS.conform(new))
-        movements = books.read_as_stored(tables.MOVEMENTS).unionByName(new)
-        linked = deposits.match_deposits(movements, claims_on(books, movements, year))
-        return [
-            books.write(Replace(tables.MOVEMENTS, linked)),
-            _cheque_states(books, new),
-            log(statements.judge_novelty(judged, new), codes.DAILY_STATEMENT),
-        ]
-
-    if file and choose_files(sheets, files).isEmpty():
-        changes = [log(_missing_file(spark, file), load_type)]
-    else:
-        loads = {codes.TRANSFER_FILE: load_batches, codes.DAILY_STATEMENT: load_statements}
-        chosen = [loads[load_type]] if load_type else loads.values()
-        changes = chain.from_iterable(together(spark, *chosen))
-    outcomes = books.publish(*changes)[tables.FILE_LOG]
+        claims = materialize(claims_on(books, books.read(tables.MOVEMENTS).unionByName(new), year))
+        links, load = together(
+            spark,
+            lambda: link_stored_deposits(books, claims),
+            lambda: file_loads.book_movements(books, judged, deposits.match_deposits(new, claims)),
+        )
+        return [*links, *delivery.changes(load, user, year, period)]
+
+    changes = together(spark, *(partial(prepare, delivery) for delivery in deliveries))
+    outcomes = books.publish(*chain.from_iterable(changes))[tables.FILE_LOG]
     return outcomes.select("ruta", "tipo_carga", "codigoerror", "rows_loaded")
 
 
@@ -91,19 +83,25 @@ def load_transfers(
     data_dir: str,
     store_dir: str | None = None,
     *,
+    year: int | None = None,
+    period: str | None = None,
+    paid_period: str | None = None,
     user: str | None = None,
     files: FileChoice = None,
     inbox: str | None = None,
 ) -> DataFrame:
     """Load each transfer file as a batch with control totals, mark its payees, return its rows.
 
-    A period is loaded once, so the files of all its pay offices must be loaded together.
+    A period is loaded once, so the files of all its pay offices must be loaded together, and they
+    wait while one of them cannot be read. Named `files` are loaded under `year` and `period` if
+    both are given; otherwise those narrow the files by their paths. `paid_period` says that the
+    transfers make up for an earlier period, whose payees are then the ones marked.
     """
     books = Warehouse(spark, data_dir, store_dir)
-    waiting = waiting_files(books, incoming_sheets(books, inbox), codes.TRANSFER_FILE, files)
-    outcomes, changes = _transfer_load(books, waiting)
-    written = books.publish(*changes, log_files(outcomes, codes.TRANSFER_FILE, user))
-    return written[tables.TRANSFERS].select(
+    delivery = take_delivery(books, codes.TRANSFER_FILE, files, inbox)
+    load = _load_batches(books, delivery, isinstance(files, Sequence), year, period, paid_period)
+    books.publish(*delivery.changes(load, user, year, period))
+    return load.rows.select(
         *FILE_ORDER,
         "ctrl_id",
         *PERIOD,
@@ -127,9 +125,10 @@ def load_short_statement(
 ) -> DataFrame:
     """Load and return the new movements of overlapping daily statements, and update cheques."""
     books = Warehouse(spark, data_dir, store_dir)
-    waiting = waiting_files(books, incoming_sheets(books, inbox), codes.DAILY_STATEMENT, files)
-    judged, new = _daily_load(books, waiting)
-    return _append_daily(books, judged, new, user).select(*statements.MOVEMENT_COLUMNS)
+    delivery = take_delivery(books, codes.DAILY_STATEMENT, files, inbox)
+    load = file_loads.daily_statements(books, delivery.sheets)
+    books.publish(*delivery.changes(load, user))
+    return load.rows.select(*statements.MOVEMENT_COLUMNS)
 
 
 def load_long_statement(
@@ -141,18 +140,15 @@ def load_long_statement(
     files: FileChoice = None,
     inbox: str | None = None,
 ) -> DataFrame:
-    """Load and return the new movements of monthly statements. Cheques are left alone."""
+    """Load and return the new movements of monthly statements. Cheques are left alone.
+
+    An unreadable debit or credit is stored as 0, and its text in the table `zeroed_amounts`.
+    """
     books = Warehouse(spark, data_dir, store_dir)
-    waiting = waiting_files(books, incoming_sheets(books, inbox), codes.MONTHLY_STATEMENT, files)
-    lines = materialize(statements.monthly_lines(waiting))
-    movements = statements.monthly_movements(lines)
-    windows = statements.month_windows(movements)
-    new = statements.new_movements(movements, books.read(tables.MOVEMENTS), windows)
-    added = books.write(Append(tables.MOVEMENTS, statements.assemble_movements(new, lines)))
-    sent = lines.selectExpr("ruta", "0 AS codigoerror").distinct()
-    outcomes = statements.judge_novelty(sent, added.rows)
-    books.publish(added, log_files(outcomes, codes.MONTHLY_STATEMENT, user))
-    return added.rows.select(*statements.MOVEMENT_COLUMNS, *statements.BENEFICIARY_COLUMNS)
+    delivery = take_delivery(books, codes.MONTHLY_STATEMENT, files, inbox)
+    load = file_loads.monthly_statements(books, delivery.sheets)
+    books.publish(*delivery.changes(load, user))
+    return load.rows.select(*statements.MOVEMENT_COLUMNS, *statements.BENEFICIARY_COLUMNS)
 
 
 def reconcile_incoming_statements(
@@ -169,13 +165,14 @@ def reconcile_incoming_statements(
     Only the new movements are matched, so the stored ones need not be rewritten.
     """
     books = Warehouse(spark, data_dir, store_dir)
-    waiting = waiting_files(books, incoming_sheets(books, inbox), codes.DAILY_STATEMENT, files)
-    judged, new = _daily_load(books, waiting)
+    delivery = take_delivery(books, codes.DAILY_STATEMENT, files, inbox)
+    judged, new = file_loads.new_daily_movements(books, delivery.sheets)
     new = materialize(tables.MOVEMENTS.conform(new))
-    return (
-        _append_daily(books, judged, deposits.match_deposits(new, claims_on(books, new)), user)
-        .where(f"{deposits.IS_DEPOSIT} AND abono > 0")
-        .select(*FILE_ORDER, *deposits.DEPOSIT, "ctrl_idx", "nombre_nomina")
+    linked = deposits.match_deposits(new, claims_on(books, new))
+    load = file_loads.book_movements(books, judged, linked)
+    books.publish(*delivery.changes(load, user))
+    return load.rows.where(f"{deposits.IS_DEPOSIT} AND abono > 0").select(
+        *FILE_ORDER, *deposits.DEPOSIT, "ctrl_idx", "nombre_nomina"
     )
 
 
@@ -184,9 +181,10 @@ def mark_paid_by_transfer(
 ) -> DataFrame:
     """Mark afresh which employee and contractor rows a transfer paid, and to which account."""
     books = Warehouse(spark, data_dir, store_dir)
+    unmarked = {"referencia": F.lit(None).cast("string")}
     totals, fees = transfers.mark_paid_by_transfer(
-        books.read_as_stored(tables.TOTALS),
-        books.read_as_stored(tables.FEES),
+        books.read_as_stored(tables.TOTALS).withColumns(unmarked),
+        books.read_as_stored(tables.FEES).withColumns(unmarked),
         live_runs(books.read(tables.RUNS)),
         books.read(tables.TRANSFERS),
         books.read(tables.EMPLOYEES),
@@ -207,78 +205,23 @@ def transfer_control_totals(
     )
 
 
-def _transfer_load(books: Warehouse, sheets: DataFrame) -> tuple[DataFrame, list[Change]]:
-    """The outcome of each transfer file, and the changes that the accepted ones make."""
-    employees, stored = books.read(tables.EMPLOYEES), books.read(tables.TRANSFERS)
-    totals, fees = books.read_as_stored(tables.TOTALS), books.read_as_stored(tables.FEES)
-    runs = live_runs(books.read(tables.RUNS))
-    paying = runs.join(totals.select("ctrl_idx").distinct(), "ctrl_idx")
-    batch_ids = stored.select("ctrl_id").union(
-        books.read(tables.TRANSFER_BATCHES).select("ctrl_id")
-    )
-    matched, first_batch, first_id = together(
-        books.spark,
-        lambda: materialize(transfers.match_transfers(transfers.transfer_rows(sheets), employees)),
-        lambda: next_free_number(batch_ids, "ctrl_id"),
-        lambda: next_free_number(stored, "id"),
-    )
-    checked = transfers.check_transfer_files(sheets, matched, paying, stored, employees)
-    files = transfers.refuse_repeated_files(materialize(checked))
-    batches = number_rows(files.where("codigoerror = 0"), ["ruta"], "ctrl_id", first_batch)
-    rows = transfers.batch_transfers(matched, batches, first_id)
-    # Only the runs of the loaded periods are written again, with their marks.
-    paid_runs = run_ids(runs.join(batches, PERIOD, "left_semi"))
-    totals, fees = transfers.mark_paid_by_transfer(
-        of_runs(totals, paid_runs), of_runs(fees, paid_runs), runs, rows, employees
-    )
-    changes = [
-        Append(tables.TRANSFERS, rows),
-        Append(tables.TRANSFER_BATCHES, batches.drop("width", "codigoerror")),
-        Append(tables.TOTALS, totals, paid_runs),
-        Append(tables.FEES, fees, paid_runs),
-    ]
-    loaded = "IF(codigoerror = 0, total_empleados + total_no_emp, 0) AS rows_loaded"
-    return files.selectExpr("ruta", "codigoerror", loaded), changes
-
-
-def _daily_load(books: Warehouse, sheets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each daily statement with the verdict on its form, and the new movements of sound ones."""
-    judged = materialize(statements.judge_daily_statements(sheets))
-    movements = materialize(
-        statements.book_daily_movements(statements.daily_movements(sheets, judged))
-    )
-    windows = statements.value_date_windows(movements)
-    return judged, statements.new_movements(movements, books.read(tables.MOVEMENTS), windows)
-
-
-def _append_daily(
-    books: Warehouse, judged: DataFrame, new: DataFrame, user: str | None
-) -> DataFrame:
-    added = books.write(Append(tables.MOVEMENTS, new))
-    outcomes = statements.judge_novelty(judged, added.rows)
-    books.publish(
-        added, _cheque_states(books, added.rows), log_files(outcomes, codes.DAILY_STATEMENT, user)
-    )
-    return added.rows
-
-
-def _cheque_states(books: Warehouse, movements: DataFrame) -> Replace:
-    return Replace(tables.CHEQUES, update_cheque_status(books.read(tables.CHEQUES), movements))
-
-
-def _of_period(sheets: DataFrame, year: int | None, period: str | None) -> DataFrame:
-    if year is None and period is None:
-        return sheets
-    files = parse_paths(sheets.select("ruta").distinct())
-    for column, wanted in zip(PERIOD, (year, period)):
-        if wanted is not None:
-            files = files.where(F.col(column) == wanted)
-    return choose_files(sheets, files)
-
-
-def _missing_file(spark: SparkSession, file: str) -> DataFrame:
-    return spark.range(1, numPartitions=1).select(
-        F.lit(file).alias("ruta"),
-        F.lit(codes.MISSING_FILE).alias("codigoerror"),
-        F.lit(0).alias("rows_loaded"),
-    )
+def _load_batches(
+    books: Warehouse,
+    delivery: Delivery,
+    by_name: bool,
+    year: int | None,
+    period: str | None,
+    paid_period: str | None,
+) -> FileLoad:
+    if by_name and year is not None and period is not None:
+        files = delivery.sheets.select("ruta").distinct()
+        periods = files.withColumns({"anio": F.lit(year), "quincena": F.lit(period)})
+        if not all(failed.isEmpty() for failed in delivery.failures):
+            periods = periods.limit(0)
+    else:
+        periods = delivery.path_periods()
+        for column, wanted in zip(PERIOD, (year, period)):
+            if wanted is not None:
+                periods = periods.where(F.col(column) == wanted)
+    periods = periods.withColumn("real_quincena", F.lit(paid_period).cast("string"))
+    return file_loads.transfer_batches(books, delivery.sheets, periods)

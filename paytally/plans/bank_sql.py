@@ -111,7 +111,8 @@ beneficiaries AS (
     FROM tags GROUP BY ALL
 ),
 months AS (SELECT ruta, last_day(last(fecha_op ORDER BY fila)) AS ends FROM monthly GROUP BY ruta)
-SELECT ruta, fila, fecha_op, fecha_val, movto, codigo, concepto, cargo, abono, saldo,
+SELECT ruta, fila, fecha_op, fecha_val, movto, codigo, concepto, coalesce(cargo, 0) AS cargo,
+    coalesce(abono, 0) AS abono, saldo,
     {sql.cheque_number("concepto")} AS cheque, coalesce(account, '') AS cuenta_pago,
     coalesce(name, '') AS nombre_benef
 FROM monthly m JOIN months USING (ruta) LEFT JOIN beneficiaries USING (ruta, fila)

@@ -6,15 +6,16 @@ and files that did not make it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paytally import tables
+from paytally import codes, tables
 from paytally.operators.calendar import PERIOD
 from paytally.operators.paths import parse_paths
+from paytally.operators.sheets import Layout
 from paytally.sources.inbox import Inbox, read_inbox
 from paytally.sources.warehouse import Append, Replace, Warehouse
 
@@ -22,17 +23,24 @@ from paytally.sources.warehouse import Append, Replace, Warehouse
 FileChoice = Sequence[str] | DataFrame | None
 
 
-def open_inbox(books: Warehouse, folder: str) -> Inbox:
-    """Read an inbox, and publish a warning for each file in it that cannot be read."""
-    inbox = read_inbox(books.spark, folder)
+def open_inbox(
+    books: Warehouse,
+    folder: str,
+    choose: Callable[[DataFrame], DataFrame] | None = None,
+    layout: Layout | None = None,
+) -> Inbox:
+    """Like `read_inbox`, and publish a warning for each file that cannot be read."""
+    inbox = read_inbox(books.spark, folder, choose, layout)
     if not inbox.unreadable.isEmpty():
         books.publish(warn(books, inbox.unreadable))
     return inbox
 
 
-def incoming_sheets(books: Warehouse, inbox: str | None) -> DataFrame:
-    """The sheets of the `inbox` folder if one is given, or else the staged ones."""
-    return open_inbox(books, inbox).sheets if inbox else books.read(tables.SHEETS)
+def incoming_sheets(books: Warehouse, inbox: str | None, place: str = "true") -> DataFrame:
+    """The staged sheets or, given an `inbox`, those of its files whose `ruta` meets `place`."""
+    if not inbox:
+        return books.read(tables.SHEETS)
+    return open_inbox(books, inbox, lambda listed: listed.where(place)).sheets
 
 
 def choose_files(sheets: DataFrame, files: FileChoice) -> DataFrame:
@@ -48,12 +56,15 @@ def choose_files(sheets: DataFrame, files: FileChoice) -> DataFrame:
 def waiting_files(books: Warehouse, sheets: DataFrame, kind: str, files: FileChoice) -> DataFrame:
     """The rows of chosen files that no load of this `kind` has seen.
 
-    A refused file is tried again only when it is asked for by name; a loaded one never is.
+    A refused file is tried again only when it is asked for by name; a loaded one never is. One
+    that was absent or unreadable has not been seen.
     """
     sheets = choose_files(sheets, files)
     if not books.has_table(tables.FILE_LOG):
         return sheets
-    seen = books.read(tables.FILE_LOG).where(F.col("tipo_carga") == kind)
+    seen = books.read(tables.FILE_LOG).where(
+        f"tipo_carga = '{kind}' AND codigoerror NOT IN {codes.NOT_RECEIVED}"
+    )
     if isinstance(files, Sequence):
         seen = seen.where("carga_completa")
     return sheets.join(seen, "ruta", "left_anti")
@@ -66,19 +77,29 @@ def log_files(
     year: int | None = None,
     period: str | None = None,
 ) -> Append:
-    """Log (`ruta`, `codigoerror`, `rows_loaded`) under the path's period, or else the given one."""
+    """Log (`ruta`, `codigoerror`, `rows_loaded`) under the given period, or else the path's."""
     user = user or outcomes.sparkSession.sparkContext.sparkUser()
-    entries = parse_paths(outcomes).select("ruta", *PERIOD, "codigoerror", "rows_loaded")
+    return log_entries(
+        parse_paths(outcomes, any_extension=True).select(
+            "ruta",
+            "codigoerror",
+            "rows_loaded",
+            F.lit(kind).alias("tipo_carga"),
+            F.nvl(F.lit(year), "anio").alias("anio"),
+            F.nvl(F.lit(period), "quincena").alias("quincena"),
+            F.lit(user).alias("user_carga"),
+        )
+    )
+
+
+def log_entries(entries: DataFrame) -> Append:
+    """Add entries to the load log, dated now, and complete or cancelled by their code."""
     return Append(
         tables.FILE_LOG,
         entries.withColumns(
             {
-                "tipo_carga": F.lit(kind),
-                "anio": F.nvl("anio", F.lit(year)),
-                "quincena": F.nvl("quincena", F.lit(period)),
                 "reg_cancelado": F.expr("codigoerror != 0"),
                 "carga_completa": F.expr("codigoerror = 0"),
-                "user_carga": F.lit(user),
                 "fecha_carga": F.lit(datetime.now(UTC)),
             }
         ),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +13,13 @@ from paytally.operators import cheque_audits, cheques, payments
 from paytally.operators.calendar import up_to
 from paytally.operators.ordering import next_free_number
 from paytally.operators.runs import live_runs, of_runs, run_ids
-from paytally.operators.sheet_checks import check_required_headers, check_widths
-from paytally.operators.sheets import CHEQUE_LISTING, CHEQUE_REGISTER, rows_of
-from paytally.operators.statements import with_rows_loaded
-from paytally.plans.bookkeeping import FileChoice, incoming_sheets, log_files, waiting_files, warn
+from paytally.operators.sheet_checks import check_required_headers
+from paytally.operators.sheets import CHEQUE_LISTING
+from paytally.plans import file_loads
+from paytally.plans.bookkeeping import FileChoice, incoming_sheets, warn
+from paytally.plans.deliveries import take_delivery
 from paytally.scratch import materialize
+from paytally.sources.inbox import FILE_KINDS
 from paytally.sources.warehouse import Append, Replace, Warehouse
 
 
@@ -34,18 +37,30 @@ def issue_cheques(
     periods: Sequence[str] | None = None,
     run_type: str | None = None,
     through: str | None = None,
+    link_imported: bool = False,
 ) -> DataFrame:
     """Issue and return cheques for the employees without a bank, in live runs that have none yet.
 
     Numbers run on from `first_number`, or from the highest on file. If one of them is in use,
     `NumbersInUse` is raised and nothing is issued. The table `cheques_needed` reports the count
     per run and period, with 0 for runs that have nobody to pay.
+
+    With `link_imported`, imported cheques are given the run that `link_imported_cheques` finds for
+    them, and whoever they paid gets no second cheque.
     """
     books = Warehouse(spark, data_dir, store_dir)
     runs = up_to(live_runs(books.read(tables.RUNS), year, periods, run_type), through)
-    employees = books.read(tables.EMPLOYEES)
+    unbanked = partial(payments.payees_without_bank, employees=books.read(tables.EMPLOYEES))
+    if not link_imported:
+        return _issue(books, runs, unbanked, first_number)
+    imported = payments.uncancelled(books.read(tables.CHEQUES)).where("ctrl_idx IS NULL")
+    links = materialize(cheque_audits.run_links(imported, _live_payees(books)))
+    paid = links.where(f"link.source = '{payments.EMPLOYEE}'").selectExpr(
+        "link.ctrl_idx", "id_empleado", "monto AS liquido"
+    )
+    linked = books.revise(tables.CHEQUES, links, partial(cheque_audits.with_runs, links=links))
     return _issue(
-        books, runs, lambda due: payments.payees_without_bank(due, employees), first_number
+        books, runs, lambda due: unbanked(due).join(paid, paid.columns, "anti"), first_number, linked
     )
 
 
@@ -93,18 +108,10 @@ def import_cheques(
     Registers of the wrong width and half-filled rows raise warnings.
     """
     books = Warehouse(spark, data_dir, store_dir)
-    waiting = waiting_files(books, incoming_sheets(books, inbox), codes.CHEQUE_REGISTER, files)
-    rows = materialize(cheques.register_rows(waiting))
-    new = cheques.new_cheques(cheques.register_cheques(rows), books.read(tables.CHEQUES))
-    added = books.write(Append(tables.CHEQUES, new))
-    sent = rows_of(waiting, CHEQUE_REGISTER).selectExpr("ruta", "0 AS codigoerror").distinct()
-    doubts = check_widths(waiting, CHEQUE_REGISTER).unionByName(cheques.incomplete_cheques(rows))
-    books.publish(
-        added,
-        warn(books, doubts),
-        log_files(with_rows_loaded(sent, added.rows), codes.CHEQUE_REGISTER, user),
-    )
-    return added.rows.select(*cheques.IMPORTED_COLUMNS)
+    delivery = take_delivery(books, codes.CHEQUE_REGISTER, files, inbox)
+    load = file_loads.cheque_registers(books, delivery.sheets)
+    books.publish(*delivery.changes(load, user))
+    return load.rows.select(*cheques.IMPORTED_COLUMNS)
 
 
 def clean_cheque_listings(
@@ -112,7 +119,7 @@ def clean_cheque_listings(
 ) -> DataFrame:
     """Extract the payee rows of printed listings, and warn about those without a name column."""
     books = Warehouse(spark, data_dir, store_dir)
-    sheets = incoming_sheets(books, inbox)
+    sheets = incoming_sheets(books, inbox, FILE_KINDS[codes.CHEQUE_LISTING].place)
     nameless = check_required_headers(sheets, CHEQUE_LISTING, [cheques.NAME_HEADER])
     books.publish(warn(books, nameless))
     return cheques.clean_cheque_listings(sheets)
@@ -126,7 +133,9 @@ def update_cheque_status(
     updated = materialize(
         cheques.with_bank_state(books.read(tables.CHEQUES), books.read(tables.MOVEMENTS))
     )
-    books.publish(Replace(tables.CHEQUES, updated.drop("previous_estado")))
+    changed = updated.where("estado IS DISTINCT FROM previous_estado")
+    update = partial(cheques.update_cheque_status, movements=books.read(tables.MOVEMENTS))
+    books.publish(*books.revise(tables.CHEQUES, changed, update))
     return updated.select("num_cheque", "ctrl_idx", "id_empleado", "previous_estado", "estado")
 
 
@@ -162,9 +171,12 @@ def link_imported_cheques(
 ) -> DataFrame:
     """Find the run that each imported cheque paid, without which it misses the reports."""
     books = Warehouse(spark, data_dir, store_dir)
+    return cheque_audits.link_imported_cheques(books.read(tables.CHEQUES), _live_payees(books))
+
+
+def _live_payees(books: Warehouse) -> DataFrame:
     payees = payments.union_payees(books.read(tables.TOTALS), books.read(tables.FEES))
-    paid = payments.join_run_facts(payees, live_runs(books.read(tables.RUNS)))
-    return cheque_audits.link_imported_cheques(books.read(tables.CHEQUES), paid)
+    return payments.join_run_facts(payees, live_runs(books.read(tables.RUNS)))
 
 
 def _issue(
@@ -172,6 +184,7 @@ def _issue(
     runs: DataFrame,
     choose_payees: Callable[[DataFrame], DataFrame],
     first_number: int | None,
+    revisions: Sequence[Append] = (),
 ) -> DataFrame:
     on_file = books.read(tables.CHEQUES)
     waiting = run_ids(cheques.runs_without_cheques(runs, on_file))
@@ -183,6 +196,7 @@ def _issue(
         issued = cheques.number_cheques(payees, first_number)
         _require_free(on_file, first_number, first_number + issued.count() - 1)
     written = books.publish(
+        *revisions,
         Append(tables.CHEQUES, issued),
         Replace(tables.CHEQUES_NEEDED, cheques.count_cheques_needed(runs, issued)),
     )

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,25 +30,22 @@ Step = Callable[[SparkSession, str, str], DataFrame]
 
 
 def replay_full_cycle(
-    spark: SparkSession,
-    data_dir: str,
-    store_dir: str | None = None,
-    *,
-    name: str = "backfill",
-    periods_per_pass: int = 24,
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, name: str = "backfill"
 ) -> DataFrame:
     """Load all that waits in period order, issue cheques, reconcile, report, close the periods.
 
-    Every load orders its own runs and files, so one pass can take many periods at the cost of one;
-    `periods_per_pass=1` publishes each period before the next is touched. Finished steps are
-    recorded under `name`: calling again with the same name resumes, and a new name starts anew.
-    Returns the figures of `audits.period_close`, with each period's runs and files.
+    Payrolls and transfers are loaded period by period, since each sees the staff as the earlier
+    ones left it. All cheque registers are imported before any cheque is issued, so that no number
+    is used twice and nobody whom an imported cheque paid gets another. Statements come last.
+
+    Finished steps are recorded under `name`: calling again with the same name resumes, and a new
+    name starts anew. Returns the figures of `audits.period_close`, with each period's runs and files.
     """
     books = Warehouse(spark, data_dir, store_dir)
     store_dir = books.store.uri
     if not books.has_batch(name):
         books.publish(Replace(BACKLOG, _backlog(books)), batch=name)
-    for label, step in _steps(books.read(BACKLOG), periods_per_pass):
+    for label, step in _steps(books.read(BACKLOG)):
         mark = f"{name}/{label}"
         if not books.has_batch(mark):
             # A stop between a step and its mark is harmless, as no step does anything twice.
@@ -70,34 +66,23 @@ def _backlog(books: Warehouse) -> DataFrame:
     return files.unionByName(requested, allowMissingColumns=True)
 
 
-def _steps(backlog: DataFrame, periods_per_pass: int) -> Iterator[tuple[str, Step]]:
+def _steps(backlog: DataFrame) -> Iterator[tuple[str, Step]]:
     backlog = backlog.withColumn("period", F.nvl(period_name(), F.lit(_NO_PERIOD)))
-    layouts_by_period = dict(backlog.groupBy("period").agg(F.collect_set("hoja")).collect())
-    for periods in batched(sorted(layouts_by_period), periods_per_pass):
-        waiting = {layout for period in periods for layout in layouts_by_period[period]}
-        files = backlog.where(F.col("period").isin(*periods))
-        for step in _one_pass(waiting, files, through=periods[-1]):
-            yield f"{periods[0]}..{periods[-1]}/{step.func.__name__}", step
+    for period, waiting in sorted(backlog.groupBy("period").agg(F.collect_set("hoja")).collect()):
+        if layouts.ROSTER.sheet in waiting:
+            yield f"{period}/payroll", partial(payroll.load_payroll, through=period)
+        if layouts.TRANSFERS.sheet in waiting:
+            files = backlog.where(F.col("period") == period)
+            yield f"{period}/transfers", partial(bank.load_transfers, files=files)
+    yield "registers", cheque_book.import_cheques
+    yield "cheques", partial(cheque_book.issue_cheques, link_imported=True)
+    # Only the new movements of daily statements update cheques, so those go first.
+    yield "daily statements", bank.load_short_statement
+    yield "monthly statements", bank.load_long_statement
     yield "reconcile", reconciliation.reconcile_deposits
     yield "report", reports.monthly_payment_report
 
 
-def _one_pass(waiting: set[str], files: DataFrame, through: str) -> Iterator[partial]:
-    if layouts.ROSTER.sheet in waiting:
-        yield partial(payroll.load_payroll, through=through)
-    if layouts.TRANSFERS.sheet in waiting:
-        yield partial(bank.load_transfers, files=files)
-    # Imported cheques have their numbers already, so new ones are issued after them.
-    if layouts.CHEQUE_REGISTER.sheet in waiting:
-        yield partial(cheque_book.import_cheques, files=files)
-    yield partial(cheque_book.issue_cheques, through=through)
-    # Only the new movements of daily statements update cheques, so those go first.
-    if layouts.DAILY_STATEMENT.sheet in waiting:
-        yield partial(bank.load_short_statement, files=files)
-    if layouts.MONTHLY_STATEMENT.sheet in waiting:
-        yield partial(bank.load_long_statement, files=files)
-
-
 def _progress(books: Warehouse) -> DataFrame:
     """Per period, how many runs are live or cancelled, and how the backlog's files fared."""
     runs = books.read(tables.RUNS).selectExpr(*PERIOD, "true AS is_run", *_STATE)

@@ -13,6 +13,7 @@ from paytally.operators.runs import PENDING, find_runs
 from paytally.plans.bookkeeping import incoming_sheets, open_inbox
 from paytally.scratch import materialize, write_and_read
 from paytally.session import together
+from paytally.sources.listing import list_files
 from paytally.sources.warehouse import Append, Replace, Warehouse
 
 COMPACT_SHEETS = tables.Table("compact_sheets", tables.SHEETS.columns)
@@ -28,7 +29,7 @@ def stage_inbox(
     """
     books = Warehouse(spark, data_dir, store_dir)
     staged = books.read(tables.SHEETS).select("ruta").distinct()
-    new = open_inbox(books, inbox).sheets.join(staged, "ruta", "left_anti")
+    new = open_inbox(books, inbox, lambda listed: listed.join(staged, "ruta", "left_anti")).sheets
     pending = find_runs(books.read(tables.RUNS), PENDING)
     payroll, others = paths.assign_runs(new, pending), new.where(f"NOT {paths.IS_PAYROLL}")
     sheets = books.write(Append(tables.SHEETS, payroll.unionByName(others)))
@@ -43,7 +44,8 @@ def find_period_files(
     """List each pending run's files by their paths, or code 701 if none has arrived."""
     books = Warehouse(spark, data_dir, store_dir)
     pending = find_runs(books.read(tables.RUNS), PENDING)
-    return paths.find_period_files(pending, incoming_sheets(books, inbox))
+    listing = list_files(spark, inbox) if inbox else books.read(tables.SHEETS)
+    return paths.find_period_files(pending, listing)
 
 
 def check_sheet_layouts(

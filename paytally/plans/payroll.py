@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from datetime import UTC, date, datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -140,14 +141,13 @@ def load_contractors(spark: SparkSession, data_dir: str, store_dir: str | None =
     books = Warehouse(spark, data_dir, store_dir)
     pending = find_runs(books.read(tables.RUNS), PENDING, run_type=codes.CONTRACTORS)
     runs = not_yet_loaded(books, FEES_STEP, pending)
-    sheets = books.read(tables.SHEETS)
+    sheets = materialize(contractors.files_of_runs(books.read(tables.SHEETS), runs))
     outcomes = materialize(contractors.judge_contractor_files(runs, sheets))
     accepted = run_ids(outcomes.where("codigoerror = 0"))
     fees = contractors.join_contractor_sheets(of_runs(sheets, accepted))
-    sent = sheets.join(runs, "ctrl_idx", "left_semi")
     written = books.publish(
         Append(tables.FEES, fees, accepted),
-        warn(books, check_widths(sent, CONTRACTOR_FEES, CONTRACTOR_TOTALS)),
+        warn(books, check_widths(sheets, CONTRACTOR_FEES, CONTRACTOR_TOTALS)),
         log_runs(books, outcomes, FEES_STEP),
     )
     return written[tables.FEES].drop("pago_trf", "referencia")
@@ -180,7 +180,9 @@ def _read_input(
     """Type the input of `runs`. A run with a damaged file is left out, and so stays pending."""
     staged = books.read(tables.DETAIL)
     if inbox:
-        found = open_inbox(books, inbox)
+        found = open_inbox(
+            books, inbox, lambda listed: paths.assign_runs(choose_files(listed, files), runs)
+        )
         damaged = paths.assign_runs(choose_files(found.unreadable, files), runs)
         held_back = runs.join(damaged, "ctrl_idx", "left_semi")
         runs = runs.join(held_back, ["run_type", *PERIOD], "left_anti")
@@ -219,11 +221,11 @@ def _payroll_changes(
 
     # Rows that a stopped or stepwise load left for these runs must not go live with them.
     changed = employees.diff_fields(hired, roster, tables.EMPLOYEE_FIELDS)
-    yield Append(tables.CHANGE_LOG, changed, replacing_runs=accepted)
-    yield Append(tables.TOTALS, totals, replacing_runs=accepted)
-    yield Append(tables.FEES, contractors.join_contractor_sheets(sheets), replacing_runs=accepted)
+    yield Append(tables.CHANGE_LOG, changed, replacing=accepted)
+    yield Append(tables.TOTALS, totals, replacing=accepted)
+    yield Append(tables.FEES, contractors.join_contractor_sheets(sheets), replacing=accepted)
     if stage_detail:
-        yield Append(tables.DETAIL, detail, replacing_runs=accepted)
+        yield Append(tables.DETAIL, detail, replacing=accepted)
 
     closed = admission.close_runs(books.read_as_stored(tables.RUNS), outcomes, datetime.now(UTC))
     yield from _detail_changes(books, runs, detail, totals, closed, replacing=accepted)
@@ -241,11 +243,8 @@ def _detail_changes(
 ) -> list[Change]:
     """The lines of `runs`, the catalog with their concepts, and `registry` with their names."""
     concepts = details.upsert_concepts(books.read(tables.CONCEPTS), detail)
-    lines, catalog = together(
-        books.spark,
-        lambda: _append_lines(detail, totals, replacing),
-        lambda: books.write(Replace(tables.CONCEPTS, concepts)),
-    )
+    changes = [*_append_lines(detail, totals, replacing), Replace(tables.CONCEPTS, concepts)]
+    *lines, catalog = together(books.spark, *(partial(books.write, each) for each in changes))
     descriptions = details.describe_off_cycle_runs(runs, detail, catalog.rows)
     return [
         *lines,
@@ -257,7 +256,7 @@ def _detail_changes(
 def _append_lines(
     detail: DataFrame, totals: DataFrame, replacing: Sequence[int] = ()
 ) -> list[Append]:
-    lines = materialize(details.attach_period_key(detail, totals))
+    lines = details.attach_period_key(detail, totals)
     earnings, deductions = details.split_earnings_deductions(lines)
     return [
         Append(tables.EARNINGS, earnings, replacing),

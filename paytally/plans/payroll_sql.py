@@ -70,7 +70,8 @@ NEW_FEES = f"""
 WITH {sql.RUNS},
 listed AS (
     SELECT ctrl_idx, ruta, hoja, celdas AS c, {sql.cell("celdas[3]")} AS identificador
-    FROM hojas JOIN pending USING (ctrl_idx)
+    FROM (SELECT * REPLACE (min(ctrl_idx) OVER (PARTITION BY ruta) AS ctrl_idx) FROM hojas)
+    JOIN pending USING (ctrl_idx)
     WHERE run_type = 'Honorarios' AND fila >= 11 AND identificador IS NOT NULL
 ),
 refused AS (

@@ -64,7 +64,7 @@ links AS (
     SELECT *, count(*) OVER (PARTITION BY ctrl_idx, nombre_nomina, abono) AS deposits FROM (
         SELECT DISTINCT movto, fecha_val, abono, ctrl_idx,
             {sql.trim("nombre_nomina")} AS nombre_nomina
-        FROM edocta WHERE ctrl_idx <> 0
+        FROM (FROM edocta UNION ALL BY NAME FROM edocta_anexo) WHERE ctrl_idx <> 0
     )
 )
 SELECT movto, fecha_val, abono, m.ctrl_idx, nombre_nomina,
@@ -74,21 +74,3 @@ SELECT movto, fecha_val, abono, m.ctrl_idx, nombre_nomina,
 FROM links m LEFT JOIN totals t
     ON t.ctrl_idx = m.ctrl_idx AND nomina IS NOT DISTINCT FROM nombre_nomina
 GROUP BY movto, fecha_val, abono, m.ctrl_idx, nombre_nomina, deposits HAVING finding IS NOT NULL"""
-
-BATCH_DEBITS = f"""
-WITH {sql.TRANSFERS}, {sql.CALENDAR},
-batches AS (
-    SELECT ctrl_id, anio, batch_period AS quincena, {sql.total("monto")} AS monto,
-        row_number() OVER (PARTITION BY anio, batch_period, sum(monto) ORDER BY ctrl_id) AS turn
-    FROM transfers GROUP BY ctrl_id, anio, batch_period
-),
-debits AS (
-    SELECT movto, fecha_op, anio, quincena, cargo::decimal(28,2) AS monto, row_number() OVER (
-        PARTITION BY anio, quincena, cargo ORDER BY fecha_op, movto NULLS FIRST) AS turn
-    FROM (SELECT DISTINCT movto, fecha_op, cargo FROM edocta WHERE codigo = '880' AND cargo > 0)
-    JOIN calendar ON fecha_op BETWEEN fecha_ini AND fecha_fin
-)
-SELECT anio, quincena, monto, ctrl_id, movto, fecha_op,
-    CASE WHEN fecha_op IS NULL THEN 'not_debited' WHEN ctrl_id IS NULL THEN 'no_batch'
-        ELSE 'settled' END AS status
-FROM batches FULL JOIN debits USING (anio, quincena, monto, turn)"""

@@ -32,7 +32,7 @@ def monthly_payment_report(
     output `monthly_payment_report/<yyyy-mm>`.
     """
     books = Warehouse(spark, data_dir, store_dir)
-    runs, ids, months = _report_runs(books, year, month)
+    runs, ids, months = _report_runs(books, "monthly_payment_report", year, month)
     contractors = payment_reports.contractor_payments(of_runs(books.read(tables.FEES), ids))
     payees = _employee_payments(books, ids).unionByName(contractors)
     report = payment_reports.monthly_payment_report(payees, runs, *_means_of_payment(books, ids))
@@ -49,7 +49,7 @@ def payment_report_by_deposit(
 ) -> DataFrame:
     """Like `monthly_payment_report`, for employees only and with one line per deposit."""
     books = Warehouse(spark, data_dir, store_dir)
-    runs, ids, months = _report_runs(books, year, month)
+    runs, ids, months = _report_runs(books, "payment_report_by_deposit", year, month)
     payees = _employee_payments(books, ids)
     report = payment_reports.payment_report_by_deposit(payees, runs, *_means_of_payment(books, ids))
     return _publish_months(books, "payment_report_by_deposit", report, months)
@@ -199,14 +199,19 @@ def _star(books: Warehouse, year: int | None, periods: Sequence[str] | None) ->
 
 
 def _report_runs(
-    books: Warehouse, year: int | None, month: int | None
+    books: Warehouse, name: str, year: int | None, month: int | None
 ) -> tuple[DataFrame, list[int], list[date]]:
-    """The runs to report, their ids and their months. A named month counts even if it is empty."""
+    """The runs to report, their ids, and the months to publish.
+
+    A month that is named or was published before counts even if it has no run any more.
+    """
     live, calendar = live_runs(books.read(tables.RUNS)), books.read(tables.CALENDAR)
     runs = materialize(payment_reports.runs_by_month(live, calendar, year, month))
     month_by_run = dict(runs.select("ctrl_idx", "report_month").collect())
-    months = [date(year, month, 1)] if year and month else sorted(set(month_by_run.values()))
-    return runs, list(month_by_run), months
+    published = (date.fromisoformat(f"{output}-01") for output in books.outputs_below(name))
+    months = {day for day in published if year in (None, day.year) and month in (None, day.month)}
+    months.update([date(year, month, 1)] if year and month else month_by_run.values())
+    return runs, list(month_by_run), sorted(months)
 
 
 def _employee_payments(books: Warehouse, ids: list[int]) -> DataFrame:

@@ -17,10 +17,6 @@ from paytally.sources.warehouse import Append, Replace, Warehouse
 
 PERSONAL_STEP, POSITION_STEP = "employees", "positions"
 
-# Stands in for today where a caller names no day, so that the result can be reproduced.
-# The command line passes the current day.
-BOOKING_DAY = date(2025, 4, 1)
-
 
 def sync_employees(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Check the pending rosters, add their new hires, and log each changed personal field.
@@ -49,7 +45,7 @@ def insert_employees(spark: SparkSession, data_dir: str, store_dir: str | None =
 
 
 def terminate_employees(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, today: date = BOOKING_DAY
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, today: date | None = None
 ) -> DataFrame:
     """Deactivate the employees of pending severance runs, unchecked, and return every status.
 
@@ -62,7 +58,7 @@ def terminate_employees(
         _rosters(books).rows(runs),
         runs,
         books.read(tables.CALENDAR),
-        today,
+        today or date.today(),
     )
     return _publish_master(books, master).select(
         "id_empleado", "activo", "fecha_baja", "terminated_by"
@@ -134,12 +130,14 @@ def _sync(
     files = rosters.check_required_columns(fields)
     outcomes = materialize(judge_rosters(runs, files, roster, stored))
     roster = of_accepted_runs(roster, outcomes)
-    master = employees.insert_employees(stored, roster)
     if terminate_on:
-        calendar = books.read(tables.CALENDAR)
-        master = employees.terminate_employees(master, roster, runs, calendar, terminate_on)
+        hired, calendar = employees.insert_employees(stored, roster), books.read(tables.CALENDAR)
+        master = employees.terminate_employees(hired, roster, runs, calendar, terminate_on)
+        change = Replace(tables.EMPLOYEES, master)
+    else:
+        change = Append(tables.EMPLOYEES, employees.new_employees(stored, roster))
     return books.publish(
-        Replace(tables.EMPLOYEES, master),
+        change,
         Append(tables.CHANGE_LOG, employees.diff_fields(stored, roster, fields)),
         log_runs(books, outcomes, step),
     )[tables.CHANGE_LOG]

@@ -5,7 +5,6 @@ from collections.abc import Mapping
 from paytally.operators.workforce import TRACKED_CODES
 from paytally.plans import shared_sql as sql
 from paytally.plans.intake_sql import ID_FAULTS
-from paytally.plans.staff import BOOKING_DAY
 from paytally.tables import EMPLOYEE_FIELDS, PERSONAL_FIELDS, POSITION_FIELDS
 
 
@@ -51,7 +50,7 @@ leavers AS (
     WHERE activo AND state = 'pending' AND run_type = 'Finiquitos' GROUP BY ALL
 )
 SELECT id_empleado, activo AND ctrl_idx IS NULL AS activo,
-    CASE WHEN ctrl_idx IS NULL THEN fecha_baja ELSE coalesce(fecha_fin, DATE '{BOOKING_DAY}') END
+    CASE WHEN ctrl_idx IS NULL THEN fecha_baja ELSE coalesce(fecha_fin, current_date) END
         AS fecha_baja,
     ctrl_idx AS terminated_by
 FROM empleados LEFT JOIN leavers USING (id_empleado) LEFT JOIN runs USING (ctrl_idx)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,67 +11,113 @@ from pyspark.sql import functions as F
 from paytally import codes, tables
 from paytally.functions.conditions import first_that_applies
 from paytally.operators import sheets as layouts
+from paytally.operators.cheques import NAME_HEADER
 from paytally.operators.joins import lookup
 from paytally.operators.paths import IS_PAYROLL
 from paytally.scratch import materialize
+from paytally.sources.listing import list_files, obstacle
 from paytally.sources.text_files import scan_text_lines
 from paytally.sources.workbooks import scan_workbooks
 
 # Only detail workbooks have this column, which tells them from rosters in the same folder.
 _DETAIL_HEADER = "id_concepto"
+_IS_TEXT = "endswith(lower(ruta), '.txt')"
+
+
+class FileKind(NamedTuple):
+    layout: layouts.Layout
+    place: str
+    """A SQL condition on `ruta`: where such files are expected in an inbox."""
+
+
+_STATEMENTS, _CHEQUES = (
+    f"ruta LIKE '{folder}/%'" for folder in (codes.DAILY_STATEMENT, codes.CHEQUE_REGISTER)
+)
+FILE_KINDS = {
+    codes.TRANSFER_FILE: FileKind(layouts.TRANSFERS, f"ruta LIKE '{codes.TRANSFER_FILE}/%'"),
+    codes.CHEQUE_REGISTER: FileKind(layouts.CHEQUE_REGISTER, _CHEQUES),
+    codes.CHEQUE_LISTING: FileKind(layouts.CHEQUE_LISTING, _CHEQUES),
+    codes.DAILY_STATEMENT: FileKind(layouts.DAILY_STATEMENT, f"{_STATEMENTS} AND NOT {_IS_TEXT}"),
+    codes.MONTHLY_STATEMENT: FileKind(layouts.MONTHLY_STATEMENT, f"{_STATEMENTS} AND {_IS_TEXT}"),
+}
 
 
 class Inbox(NamedTuple):
+    files: DataFrame
+    """The `ruta` of each file that was chosen, readable or not."""
+
     sheets: DataFrame
-    """Rows in the form of `tables.SHEETS`, not yet assigned to runs."""
+    """Their rows in the form of `tables.SHEETS`, not yet assigned to runs."""
 
     unreadable: DataFrame
-    """A warning for each damaged workbook."""
+    """A warning for each of them that is damaged, and for any file that could never be read."""
 
 
-def read_inbox(spark: SparkSession, folder: str) -> Inbox:
-    """Read all workbooks and monthly statements below `folder`.
+def read_inbox(
+    spark: SparkSession,
+    folder: str,
+    choose: Callable[[DataFrame], DataFrame] | None = None,
+    layout: layouts.Layout | None = None,
+) -> Inbox:
+    """Read the files that `choose` keeps of the listing of `folder`, or all. No other is opened.
 
-    A sheet that is named after a layout has that layout. In a workbook without such a sheet,
-    the first one takes the layout that its folder stands for.
+    With a `layout`, every file's first sheet is taken to have it. Otherwise a sheet that is named
+    after a layout has that layout, and in a workbook without such a sheet the first one takes the
+    layout that its folder and headers stand for.
     """
-    workbooks = scan_workbooks(spark, folder)
-    known = [layout.sheet for layout in (*layouts.WORKBOOK_LAYOUTS, layouts.DETAIL_LINES)]
-    has_detail_header = F.array_contains(layouts.header_names(ignore_case=True), _DETAIL_HEADER)
-    files = workbooks.rows.groupBy("ruta").agg(
-        F.bool_or(F.col("hoja").isin(known)).alias("is_named"),
-        F.bool_or(F.expr("sheet_no = 1 AND fila = 1") & has_detail_header).alias("is_detail"),
-    )
-    by_folder = first_that_applies(
-        (f"ruta LIKE '{codes.TRANSFER_FILE}/%'", layouts.TRANSFERS.sheet),
-        (f"ruta LIKE '{codes.DAILY_STATEMENT}/%'", layouts.DAILY_STATEMENT.sheet),
-        (f"ruta LIKE '{codes.CHEQUE_REGISTER}/%'", layouts.CHEQUE_REGISTER.sheet),
-        (f"{IS_PAYROLL} AND is_detail", layouts.DETAIL_LINES.sheet),
-        (IS_PAYROLL, layouts.ROSTER.sheet),
-    )
-    sheets = (
-        lookup(workbooks.rows, materialize(files), ["ruta"], "inner")
-        .withColumn(
-            "hoja", F.nvl(F.when(F.expr("sheet_no = 1 AND NOT is_named"), by_folder), "hoja")
-        )
-        .select("ruta", "hoja", "fila", "celdas")
+    listed = list_files(spark, folder)
+    files = choose(listed) if choose else listed
+    is_text = F.expr(FILE_KINDS[codes.MONTHLY_STATEMENT].place)
+    if layout is not None:
+        listed, is_text = files, F.lit(layout == layouts.MONTHLY_STATEMENT)
+    workbooks = scan_workbooks(spark, folder, 1 if layout else None, files=files.where(~is_text))
+    if layout is None:
+        sheets = _name_sheets(workbooks.rows)
+    else:
+        sheets = workbooks.rows.withColumn("hoja", F.lit(layout.sheet))
+    texts = files.where(is_text & obstacle(".txt").isNull())
+    lines = scan_text_lines(spark, folder, "*", files=texts).selectExpr(
+        "ruta",
+        f"'{layouts.MONTHLY_STATEMENT.sheet}' AS hoja",
+        "line_no AS fila",
+        "array(line) AS celdas",
     )
-    statements = (
-        scan_text_lines(spark, folder)
-        .where(f"ruta LIKE '{codes.DAILY_STATEMENT}/%'")
+    unreadable = (
+        listed.select("ruta", F.when(is_text, obstacle(".txt")).otherwise(obstacle(".xlsx")))
+        .toDF("ruta", "error")
+        .dropna()
+        .union(workbooks.unreadable)
+        .distinct()
         .selectExpr(
             "ruta",
-            f"'{layouts.MONTHLY_STATEMENT.sheet}' AS hoja",
-            "line_no AS fila",
-            "array(line) AS celdas",
+            "'unreadable' AS check_name",
+            f"{codes.UNREADABLE_FILE} AS codigoerror",
+            "error AS detail",
         )
     )
-    unreadable = workbooks.unreadable.selectExpr(
-        "ruta",
-        "'unreadable' AS check_name",
-        f"{codes.UNREADABLE_FILE} AS codigoerror",
-        "error AS detail",
-    )
     return Inbox(
-        tables.SHEETS.conform(sheets.unionByName(statements)), tables.WARNINGS.conform(unreadable)
+        files.select("ruta"),
+        tables.SHEETS.conform(sheets.select(*lines.columns).unionByName(lines)),
+        tables.WARNINGS.conform(unreadable),
+    )
+
+
+def _name_sheets(rows: DataFrame) -> DataFrame:
+    def has_header(layout: layouts.Layout, name: str):
+        in_place = F.expr(f"sheet_no = 1 AND fila = {layout.header_row}")
+        return F.bool_or(in_place & F.array_contains(layouts.header_names(True), name.lower()))
+
+    known = [layout.sheet for layout in (*layouts.WORKBOOK_LAYOUTS, layouts.DETAIL_LINES)]
+    files = rows.groupBy("ruta").agg(
+        F.bool_or(F.col("hoja").isin(known)).alias("is_named"),
+        has_header(layouts.DETAIL_LINES, _DETAIL_HEADER).alias("is_detail"),
+        has_header(layouts.CHEQUE_LISTING, NAME_HEADER).alias("is_listing"),
+    )
+    by_folder = first_that_applies(
+        (f"{_CHEQUES} AND is_listing", layouts.CHEQUE_LISTING.sheet),
+        *((kind.place, kind.layout.sheet) for kind in FILE_KINDS.values()),
+        (f"{IS_PAYROLL} AND is_detail", layouts.DETAIL_LINES.sheet),
+        (IS_PAYROLL, layouts.ROSTER.sheet),
     )
+    name = F.nvl(F.when(F.expr("sheet_no = 1 AND NOT is_named"), by_folder), "hoja")
+    return lookup(rows, materialize(files), ["ruta"], "inner").withColumn("hoja", name)

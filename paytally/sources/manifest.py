@@ -16,21 +16,21 @@ class Part:
     """A folder of Parquet files in the store, or the table's opening rows if `folder` is None."""
 
     folder: str | None
-    # The runs that the part is known to be limited to, if any.
-    runs: list[int] = field(default_factory=list)
-    # The runs whose rows in this part are outdated.
-    replaced_runs: list[int] = field(default_factory=list)
+    # The slices (see `tables.Slicing`) that the part is known to be limited to, if any.
+    slices: list[int] = field(default_factory=list)
+    # The slices whose rows in this part are outdated.
+    replaced: list[int] = field(default_factory=list)
 
 
-def without_runs(parts: Iterable[Part], runs: Collection[int]) -> Iterator[Part]:
-    """What is left of `parts` when `runs` are replaced. Parts of other runs need no filter."""
+def without_slices(parts: Iterable[Part], slices: Collection[int]) -> Iterator[Part]:
+    """What is left of `parts` when `slices` are replaced. Parts of other slices need no filter."""
     for part in parts:
-        replaced = {*part.replaced_runs, *runs}
-        if part.runs:
-            if replaced.issuperset(part.runs):
+        replaced = {*part.replaced, *slices}
+        if part.slices:
+            if replaced.issuperset(part.slices):
                 continue
-            replaced.intersection_update(part.runs)
-        yield replace(part, replaced_runs=sorted(replaced))
+            replaced.intersection_update(part.slices)
+        yield replace(part, replaced=sorted(replaced))
 
 
 @dataclass(frozen=True)

@@ -7,25 +7,30 @@ from pyspark.sql import functions as F
 
 from paytally.folders import Folder
 from paytally.scratch import materialize
+from paytally.sources.listing import literal_paths
 
 LATIN_1 = "ISO-8859-1"
 
 
 def scan_text_lines(
-    spark: SparkSession, folder: str, pattern: str = "*.txt", encoding: str = LATIN_1
+    spark: SparkSession,
+    folder: str,
+    pattern: str = "*.[tT][xX][tT]",
+    encoding: str = LATIN_1,
+    files: DataFrame | None = None,
 ) -> DataFrame:
     """(`ruta`, `line_no`, `line`) for the files below `folder`, with LF or CR LF line ends.
 
     Large files are split over tasks like any text input. Lines are counted within each split,
     and the sizes of a file's earlier splits are added. The text source passes bytes through
-    unchanged, so they are decoded here.
+    unchanged, so they are decoded here. `files`, a part of `list_files`, limits which are opened;
+    `inbox.read_inbox` also reports those that are empty or hidden.
     """
     root = Folder(spark, folder)
     text = F.decode(F.col("value").cast("binary"), encoding)
+    paths = root.uri if files is None else literal_paths(root, files)
     lines = materialize(
-        spark.read.text(
-            root.uri, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=pattern
-        ).select(
+        spark.read.text(paths, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=pattern).select(
             root.relative_path().alias("ruta"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("position"),

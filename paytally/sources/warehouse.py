@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import uuid
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -24,17 +24,17 @@ from paytally.folders import Folder
 from paytally.functions.text import trimmed_sql
 from paytally.scratch import fresh_folder
 from paytally.session import together
-from paytally.sources.manifest import Manifest, Part, without_runs
+from paytally.sources.manifest import Manifest, Part, without_slices
 from paytally.tables import PADDED_KEYS, Table
 
 
 @dataclass(frozen=True)
 class Append:
-    """Add rows to a table. With `replacing_runs`, they are the new content of just those runs."""
+    """Add rows to a table. With `replacing`, they are the new content of just those slices."""
 
     table: Table
     rows: DataFrame
-    replacing_runs: Sequence[int] = ()
+    replacing: Sequence[int] = ()
 
 
 @dataclass(frozen=True)
@@ -56,8 +56,8 @@ class Written:
     def applied_to(self, parts: list[Part]) -> list[Part]:
         if isinstance(self.change, Replace):
             return [Part(self.folder)]
-        runs = sorted(self.change.replacing_runs)
-        return [*without_runs(parts, runs), Part(self.folder, runs)]
+        slices = sorted(self.change.replacing)
+        return [*without_slices(parts, slices), Part(self.folder, slices)]
 
 
 Change = Append | Replace | Written
@@ -89,14 +89,14 @@ class Warehouse:
 
     def read_as_stored(self, table: Table) -> DataFrame:
         """The table's current rows, untouched. A table that was never written is empty."""
-        folders_by_replaced_runs = defaultdict(list)
+        folders_by_replaced = defaultdict(list)
         for part in self._parts(table):
-            folders_by_replaced_runs[tuple(part.replaced_runs)].append(self._path(table, part))
+            folders_by_replaced[tuple(part.replaced)].append(self._path(table, part))
         scans = []
-        for replaced, folders in folders_by_replaced_runs.items():
+        for replaced, folders in folders_by_replaced.items():
             scan = self._scan(table, folders)
             if replaced:
-                scan = scan.where(F.isnull("ctrl_idx") | ~F.col("ctrl_idx").isin(*replaced))
+                scan = scan.where(f"{table.slicing.number} IS NULL OR NOT {table.slicing.holds(replaced)}")
             scans.append(scan)
         if not scans:
             return table.conform(self.spark.range(1).select().limit(0))
@@ -116,6 +116,11 @@ class Warehouse:
         """The folder that was last published under `name`."""
         return self.store.path(self._manifest.outputs[name])
 
+    def outputs_below(self, group: str) -> list[str]:
+        """The rest of each output name that begins with `group` and a slash."""
+        parts = (name.partition("/") for name in self._manifest.outputs)
+        return [rest for first, _, rest in parts if first == group]
+
     def write(self, change: Change) -> Written:
         """Write a change ahead of its publication, so that other changes can be based on it."""
         if isinstance(change, Written):
@@ -123,9 +128,26 @@ class Warehouse:
         table = change.table
         name = f"{table.name}/{uuid.uuid4().hex}"
         folder = self.store.path(name)
-        table.conform(change.rows).write.parquet(folder, partitionBy=table.partition_by or None)
+        rows, subfolders = table.conform(change.rows), table.partition_by or None
+        if table.slicing and not subfolders:
+            rows, subfolders = rows.selectExpr("*", f"{table.slicing.number} AS slice"), "slice"
+        rows.write.parquet(folder, partitionBy=subfolders)
         return Written(change, name, self._scan(table, [folder]))
 
+    def revise(
+        self, table: Table, touched: DataFrame, update: Callable[[DataFrame], DataFrame]
+    ) -> list[Append]:
+        """The change, if any, that applies `update` to just the slices of the `touched` rows.
+
+        `update` must leave every row in its slice. Publish the change ahead of any new rows.
+        """
+        slicing = table.slicing
+        slices = [number for (number,) in touched.selectExpr(slicing.number).distinct().collect()]
+        if not slices:
+            return []
+        stored = self.read_as_stored(table).where(slicing.bounds(slices))
+        return [Append(table, update(stored.where(slicing.holds(slices))), slices)]
+
     def publish(
         self,
         *changes: Change,
@@ -182,7 +204,7 @@ class Warehouse:
         if table.partition_by:
             # Spark discovers partitions below one root at a time.
             return reduce(DataFrame.unionByName, map(reader.parquet, folders))
-        return reader.parquet(*folders)
+        return reader.parquet(*folders, recursiveFileLookup=bool(table.slicing))
 
 
 def trim_keys(rows: DataFrame, table: Table) -> DataFrame:

@@ -13,6 +13,7 @@ from paytally.folders import Folder
 from paytally.scratch import materialize
 from paytally.session import ship_with_tasks
 from paytally.sources import xlsx
+from paytally.sources.listing import list_files, literal_paths, obstacle
 
 ship_with_tasks(xlsx)
 
@@ -22,30 +23,33 @@ class WorkbookScan(NamedTuple):
     """`ruta` below the folder, `hoja`, `sheet_no` and `fila` from 1, and the trimmed `celdas`."""
 
     unreadable: DataFrame
-    """`ruta` and `error` of each damaged file. None of its rows are in `rows`."""
+    """`ruta` and `error` of each file that is damaged or no workbook. None of its rows are in `rows`."""
 
 
 def scan_workbooks(
-    spark: SparkSession, folder: str, sheet: str | int | None = None, skip: int = 0
+    spark: SparkSession,
+    folder: str,
+    sheet: str | int | None = None,
+    skip: int = 0,
+    files: DataFrame | None = None,
 ) -> WorkbookScan:
-    """Decode all .xlsx files below `folder` on the executors, and stage their non-empty rows.
+    """Decode the .xlsx files below `folder` on the executors, and stage their non-empty rows.
 
+    Every file is either read or reported. `files`, a part of `list_files`, limits which are opened.
     `sheet` picks one sheet by name or by number from 1, and `skip` drops that many banner rows.
     A workbook is a zip archive and cannot be split, but a sheet holds 2^20 rows at most and is
     streamed, so no task grows with the size of the folder.
     """
     root = Folder(spark, folder)
-    files = (
+    files = (list_files(spark, folder) if files is None else files).select("ruta", obstacle(".xlsx"))
+    staged = materialize(
         spark.read.format("binaryFile")
-        .options(recursiveFileLookup=True, pathGlobFilter="*.xlsx")
-        .load(root.uri)
+        .load(literal_paths(root, files.where("error IS NULL")))
         .select(root.relative_path().alias("ruta"), "content")
+        .mapInArrow(partial(xlsx.decode, sheet=sheet), from_arrow_schema(xlsx.ROW_SCHEMA))
     )
-    staged = materialize(
-        files.mapInArrow(partial(xlsx.decode, sheet=sheet), from_arrow_schema(xlsx.ROW_SCHEMA))
-    )
-    unreadable = staged.where("error IS NOT NULL").select("ruta", "error")
+    damaged = staged.where("error IS NOT NULL").select("ruta", "error")
     rows = staged.where(F.col("fila") > skip).drop("error")
-    if not unreadable.isEmpty():
-        rows = rows.join(unreadable, "ruta", "left_anti")
-    return WorkbookScan(rows, unreadable)
+    if not damaged.isEmpty():
+        rows = rows.join(damaged, "ruta", "left_anti")
+    return WorkbookScan(rows, damaged.union(files.where("error IS NOT NULL")))

@@ -5,7 +5,7 @@ Column names are the Spanish ones that the payroll office uses; the README has a
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -25,6 +25,35 @@ PADDED_KEYS = (
 )
 
 
+@dataclass(frozen=True)
+class Slicing:
+    """How a large table is divided into slices that are stored apart and replaced one by one."""
+
+    number: str
+    """SQL for the number of a row's slice. The registry or the calendar bounds their count."""
+
+    bounds: Callable[[Sequence[int]], str] = lambda slices: "true"
+    """For some slices, a SQL condition that all their rows meet and that a scan can use."""
+
+    def holds(self, slices: Sequence[int]) -> str:
+        return f"{self.number} IN ({', '.join(f'{number:d}L' for number in slices)})"
+
+
+def _by_month(day: str) -> Slicing:
+    def bounds(months: Sequence[int]) -> str:
+        first, last = (f"make_date({n // 100}, {n % 100}, 1)" for n in (min(months), max(months)))
+        return "true" if 0 in months else f"{day} BETWEEN {first} AND last_day({last})"
+
+    return Slicing(f"nvl(year({day}) * 100 + month({day}), 0)", bounds)
+
+
+_BY_RUN = Slicing("ctrl_idx")
+_BY_PERIOD = Slicing(
+    "anio * 100L + nvl(pmod(try_cast(quincena AS int), 100), 0)",
+    lambda periods: f"anio BETWEEN {min(periods) // 100} AND {max(periods) // 100}",
+)
+
+
 @dataclass(frozen=True, eq=False)
 class Table:
     """A stored table: its columns with their SQL types, and SQL defaults for absent columns."""
@@ -33,6 +62,7 @@ class Table:
     columns: Mapping[str, str]
     defaults: Mapping[str, str] = field(default_factory=dict)
     partition_by: tuple[str, ...] = ()
+    slicing: Slicing | None = None
 
     @property
     def ddl(self) -> str:
@@ -130,6 +160,7 @@ DETAIL = Table(
         "fec_pago": "string",
         **BUDGET_CODES,
     },
+    slicing=_BY_RUN,
 )
 
 # Payroll.
@@ -167,6 +198,7 @@ CHANGE_LOG = Table(
         "id_empleado": "bigint",
         **_text("campo", "valor_inicial", "valor_final"),
     },
+    slicing=_BY_RUN,
 )
 TOTALS = Table(
     "empleados_totales",
@@ -181,13 +213,17 @@ TOTALS = Table(
         **_TRANSFER_MARK,
     },
     defaults={"pago_trf": "false"},
+    slicing=_BY_RUN,
 )
 EARNINGS = Table(
-    "percepciones_empleado", {**_LINE_KEY, "id_concepto": "bigint", "valor": MONEY, **LINE_DATES}
+    "percepciones_empleado",
+    {**_LINE_KEY, "id_concepto": "bigint", "valor": MONEY, **LINE_DATES},
+    slicing=_BY_RUN,
 )
 DEDUCTIONS = Table(
     "deducciones_empleado",
     {**_LINE_KEY, "id_concepto1": "bigint", **LOAN_CODES, "valor1": MONEY, **LINE_DATES},
+    slicing=_BY_RUN,
 )
 FEES = Table(
     "honorarios",
@@ -206,6 +242,7 @@ FEES = Table(
         **_TRANSFER_MARK,
     },
     defaults={"pago_trf": "false"},
+    slicing=_BY_RUN,
 )
 
 # Payments and bank.
@@ -224,6 +261,7 @@ TRANSFERS = Table(
         "is_employee": "boolean",
         **_ORIGIN,
     },
+    slicing=_BY_PERIOD,
 )
 TRANSFER_BATCHES = Table(
     "ctrl_dispersion",
@@ -252,6 +290,7 @@ CHEQUES = Table(
         **_ORIGIN,
     },
     defaults={"id_honorarios": "0", "estado": "'creado'"},
+    slicing=_by_month("fec_cheque"),
 )
 MOVEMENTS = Table(
     "edocta",
@@ -270,6 +309,23 @@ MOVEMENTS = Table(
         **_ORIGIN,
     },
     defaults={"cuenta_pago": "''", "nombre_benef": "''", "ctrl_idx": "0"},
+    slicing=_by_month("fecha_val"),
+)
+# Movements that clerks enter by hand, beside those of the statements.
+MANUAL_MOVEMENTS = Table("edocta_anexo", MOVEMENTS.columns, MOVEMENTS.defaults)
+CHEQUE_LISTINGS = Table(
+    "cheque_listings",
+    {**_ORIGIN, "nombre": "string", "celdas": "array<string>", "columnas": "array<string>"},
+)
+RECOVERIES = Table(
+    "payments_to_recover",
+    {
+        "ctrl_idx": "bigint",
+        "action": "string",
+        "reference": "bigint",
+        "id_empleado": "bigint",
+        "amount": MONEY_SUM,
+    },
 )
 
 # Logs.
@@ -285,8 +341,13 @@ FILE_LOG = Table(
         "carga_completa": "boolean",
         "user_carga": "string",
         "fecha_carga": "timestamp",
+        "real_quincena": "string",
     },
 )
+LOAD_REQUESTS = Table(
+    "load_requests", {**_text("user_carga", "tipo_carga", "ruta"), **_PERIOD, **_text("real_quincena")}
+)
+ZEROED_AMOUNTS = Table("zeroed_amounts", {**_ORIGIN, **_text("campo", "raw_value")})
 RUN_LOG = Table("run_outcomes", {"step": "string", "ctrl_idx": "bigint", "codigoerror": "int"})
 WARNINGS = Table(
     "sheet_warnings",
@@ -316,6 +377,7 @@ PAYSLIPS = Table(
         "ctrl_idx": "bigint",
     },
     partition_by=("ctrl_idx",),
+    slicing=_BY_RUN,
 )
 POSITION_HISTORY = Table(
     "position_history",

@@ -29,6 +29,8 @@ def spark() -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -73,6 +75,20 @@ def many_blocks(configure, monkeypatch: pytest.MonkeyPatch) -> None:
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
+@pytest.fixture
+def written(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> list:
+    """Every DataFrame that a job writes on the way to its result."""
+    frames, frame_type = [], type(spark.range(0))
+    writer = frame_type.write.fget
+
+    def record(frame):
+        frames.append(frame)
+        return writer(frame)
+
+    monkeypatch.setattr(frame_type, "write", property(record))
+    return frames
+
+
 @pytest.fixture
 def stop_publication(monkeypatch: pytest.MonkeyPatch) -> Callable[[int], None]:
     """Stop the job at its n-th publication from now, after all its data has been written."""

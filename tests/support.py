@@ -32,6 +32,7 @@ OPENING_TABLES = (
     tables.TRANSFERS,
     tables.CHEQUES,
     tables.MOVEMENTS,
+    tables.MANUAL_MOVEMENTS,
     tables.DETAIL,
     tables.SHEETS,
 )
@@ -105,6 +106,17 @@ def values(rows: DataFrame, *columns: str) -> list:
     return [row[0] for row in found] if len(columns) == 1 else found
 
 
+def assert_rows(result: DataFrame, *expected: str) -> None:
+    """In any order, `result` must have these rows: values between spaces, with a dash for null."""
+
+    def shown(value) -> str:
+        if isinstance(value, Decimal):
+            return f"{value.normalize():f}"
+        return "-" if value is None else str(value).strip()
+
+    assert sorted(" ".join(map(shown, row)) for row in result.collect()) == sorted(expected)
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> None:
     """The result must have the columns and rows that DuckDB gives for `sql`."""
     expected = query(sql, data_dir)
@@ -172,6 +184,14 @@ def fee(run: int, identifier, net, paid="2024-01-15", programme="P") -> dict:
     return key | {"liquido": net, "fecha_pago": paid}
 
 
+def detail(*lines: tuple[int, int | None, Mapping]) -> list[dict]:
+    """Detail lines in file order, for (run, employee, fields)."""
+    return [
+        {"fila": number, "ctrl_idx": run, "id_empleado": payee, **fields}
+        for number, (run, payee, fields) in enumerate(lines, start=1)
+    ]
+
+
 def transfer(number: int, payee: int | None, amount, period: str = "01", **fields) -> dict:
     batch = {"ctrl_id": 1, "anio": 2024, "quincena": period, "nota_desc": "PAY"}
     return batch | {

@@ -106,7 +106,7 @@ def test_listings_come_filtered_and_in_reading_order(sample, report, order):
 def test_the_payslips_of_one_run_are_replaced_alone(unbanked):
     unbanked.run(reports.payslips)
     corrected = unbanked.books.read(tables.TOTALS).selectExpr("* EXCEPT (liquido)", "50 AS liquido")
-    unbanked.books.publish(Append(tables.TOTALS, corrected, replacing_runs=[1, 2]))
+    unbanked.books.publish(Append(tables.TOTALS, corrected, replacing=[1, 2]))
     unbanked.run(reports.payslips, run_type=codes.OFF_CYCLE)
     assert unbanked.rows(tables.PAYSLIPS, "ctrl_idx", "liquido") == [
         (1, 1),

@@ -3,11 +3,19 @@ import pytest
 from paytally import tables
 from paytally.cli import JOBS, STREAMS, build_parser, main
 from paytally.plans import cycle
-from tests.support import Stopped, daily_cells, pending, roster_cells, sheet, values
+from tests.support import (
+    Stopped,
+    assert_rows,
+    daily_cells,
+    detail,
+    pending,
+    roster_cells,
+    sheet,
+    values,
+)
 
 
-@pytest.mark.parametrize("periods_per_pass", [1, 24])
-def test_a_stopped_backfill_resumes_to_the_same_books(office, stop_publication, periods_per_pass):
+def test_a_stopped_backfill_resumes_to_the_same_books(office, stop_publication):
     banked = {"id_empleado": 1, "id_universo": "A", "id_banco": "B", "liquido": 70}
     unbanked = {"id_empleado": 2, "id_universo": "A", "liquido": 30}
     office.put(tables.CLASSES, {"id_universo": "A", "nombre_nomina": "STAFF"})
@@ -24,10 +32,10 @@ def test_a_stopped_backfill_resumes_to_the_same_books(office, stop_publication,
     )
     stop_publication(5)
     with pytest.raises(Stopped):
-        office.run(cycle.replay_full_cycle, periods_per_pass=periods_per_pass)
+        office.run(cycle.replay_full_cycle)
     assert len(office.rows(tables.TRANSFERS)) == 1 and office.rows(tables.MOVEMENTS) == []
 
-    closed = office.run(cycle.replay_full_cycle, periods_per_pass=periods_per_pass)
+    closed = office.run(cycle.replay_full_cycle)
     closed = closed.where("runs_live = 1 AND files_loaded = 1")
     figures = ("owed_employees", "transferred", "by_cheque", "unpaid", "linked_deposits")
     assert values(closed, *figures) == [(100, 70, 30, 0, 100)]
@@ -39,6 +47,25 @@ def test_a_stopped_backfill_resumes_to_the_same_books(office, stop_publication,
     assert values(report, "bcheque", "n_conceptos") == [("CHE", "CLC"), ("TRF", "CLC")]
 
 
+def test_a_backfill_neither_pays_twice_nor_reuses_a_number(office):
+    roster = roster_cells({"id_empleado": 1, "liquido": 30}, {"id_empleado": 2, "liquido": 40})
+    # The later period was requested first, and its register holds the highest number.
+    office.put(tables.RUNS, pending(1, "02"), pending(2, "01"))
+    paid = {1: {"fec_pago": "31/1/24"}, 2: {"fec_pago": "15/1/24"}}
+    office.put(tables.DETAIL, *detail(*((run, n, paid[run]) for run in paid for n in (1, 2))))
+    office.put(
+        tables.SHEETS,
+        *sheet("second", "PLANTILLA", roster, run=1),
+        *sheet("first", "PLANTILLA", roster, run=2),
+        *sheet("early", "CHEQUES", [["TITLE"], [1, "2024-01-15", 1, 5, 5, "ONE", 30, "01"]]),
+        *sheet("late", "CHEQUES", [["TITLE"], [1, "2024-02-02", 2, 6, 6, "TWO", 40, "02"]]),
+    )
+    office.run(cycle.replay_full_cycle)
+    cheques = office.books.read(tables.CHEQUES).select("num_cheque", "ctrl_idx", "id_empleado")
+    assert_rows(cheques, "5 2 1", "6 1 2", "7 1 1", "8 2 2")
+    assert office.rows(tables.EMPLOYEES, "added_by") == [2, 2]
+
+
 def test_every_job_and_stream_is_a_command():
     usage = build_parser().format_help()
     assert {"load_payroll", "learn_expected_pay"} <= set(JOBS) and "track_cheques" in STREAMS

@@ -1,13 +1,14 @@
 """The operators that spread a hot group over many tasks must equal their plain counterparts."""
 
+from itertools import combinations
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from paytally.operators import ordering
+from paytally.operators import joins, ordering, pairing, two_sums
 from paytally.operators.components import connected_components
-from paytally.operators.joins import lookup, salted_left_join
+from paytally.operators.joins import lookup
 from paytally.operators.similarity import close_pairs
 from tests.support import values
 
@@ -70,11 +71,57 @@ def test_lookup_lets_spark_split_a_hot_key(spark, configure):
 
 
 @pytest.mark.parametrize("rows_per_salt", [2, 20, 10_000])
-def test_a_salted_join_equals_a_left_join(spark, rows, rows_per_salt):
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_a_salted_join_equals_a_plain_join(spark, rows, monkeypatch, rows_per_salt, how):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", rows_per_salt)
     left = spark.range(80).selectExpr("nullif(id % 40, 3) AS key")
     partners = rows.drop("position")
-    joined = salted_left_join(left, partners, ["key"], rows_per_salt)
-    assert values(joined) == values(left.join(partners, "key", "left"))
+    joined = joins.salted_join(left, partners, ["key"], how)
+    assert values(joined) == values(left.join(partners, "key", how))
+
+
+def test_one_key_is_joined_in_several_tasks(spark, many_blocks, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
+    one, many = (spark.range(n).selectExpr("7 AS key", f"id AS id_{n}") for n in (1, 300))
+    for joined in (
+        joins.salted_join(one, many.select("key"), ["key"]),
+        joins.spread_left_join(many, one, ["key"], by="id_300"),
+    ):
+        tasks = values(joined, "spark_partition_id()")
+        assert len(tasks) == 300 and len(set(tasks)) > 4
+
+
+def test_one_amount_with_alternating_windows_splits_into_contests(spark):
+    claims = spark.range(600).selectExpr(
+        "id",
+        "100 AS amount",
+        "DATE '2024-01-01' + int(id % 6 * 15) AS first_day",
+        "DATE '2024-01-21' + int(id % 6 * 15) AS last_day",
+    )
+    # All windows overlap their neighbours, but only day 17 has an offer that two could take.
+    offers = spark.sql(
+        "SELECT 100 AS amount, DATE '2024-01-01' + col AS day FROM explode(array(17, 40, 55, 55))"
+    )
+    windows = pairing.contests(claims, offers.distinct())
+    assert values(windows, "dayofyear(first_day) - 1", "dayofyear(contest) - 1") == [
+        (0, 17),
+        (15, 17),
+        (30, 40),
+        (45, 55),
+    ]
+    paired = pairing.pair_in_turn(claims, ["id"], offers, [])
+    assert values(paired.where("day IS NOT NULL"), "id") == [0, 2, 3, 9]
+
+
+@pytest.mark.parametrize("amounts_per_block", [2, 2_000])
+def test_two_sums_equal_trying_all_pairs(spark, monkeypatch, amounts_per_block):
+    monkeypatch.setattr(two_sums, "AMOUNTS_PER_BLOCK", amounts_per_block)
+    amounts = Random(2).choices(range(1, 400), k=40)
+    best = {a + b: a for a, b in combinations(sorted(amounts), 2) if a + b < 300}
+    offered = spark.createDataFrame([(1, cents) for cents in amounts], "day int, cents long")
+    found = two_sums.two_sums(spark.range(300).selectExpr("1 AS day", "id AS cents"), offered, "day")
+    assert dict(values(found, "total", "part")) == best
 
 
 def test_components_of_a_long_chain_a_hub_and_random_links(spark):

@@ -30,6 +30,7 @@ from tests.damage import damage_tables
 from tests.support import assert_matches_sql
 
 SQL_BY_JOB = {
+    audits.account_daily_balances: audits_sql.DAILY_BALANCES,
     audits.check_run_registry: audits_sql.REGISTRY_FAULTS,
     audits.compare_statement_formats: audits_sql.FORMAT_DIFFERENCES,
     audits.detail_totals_mismatches: audits_sql.TOTALS_MISMATCHES,
@@ -73,7 +74,6 @@ SQL_BY_JOB = {
     payroll.upsert_concepts: payroll_sql.NEXT_CATALOG,
     reconciliation.audit_deposit_links: reconciliation_sql.DOUBTFUL_LINKS,
     reconciliation.contested_deposits: reconciliation_sql.CONTESTED_DEPOSITS,
-    reconciliation.match_batch_debits: reconciliation_sql.BATCH_DEBITS,
     reconciliation.match_split_deposits: reconciliation_sql.SPLIT_DEPOSITS,
     reconciliation.near_miss_deposits: reconciliation_sql.NEAR_MISSES,
     reconciliation.payroll_funding_status: reconciliation_sql.FUNDING_STATUS,
@@ -112,20 +112,6 @@ def damaged_dir(sample_dir, tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.fixture
-def written(spark, monkeypatch) -> list:
-    """Every DataFrame that a job writes on the way to its result."""
-    frames, frame_type = [], type(spark.range(0))
-    writer = frame_type.write.fget
-
-    def record(frame):
-        frames.append(frame)
-        return writer(frame)
-
-    monkeypatch.setattr(frame_type, "write", property(record))
-    return frames
-
-
 @every_job
 def test_on_sample_tables(spark, sample_dir, written, capsys, job):
     result = job(spark, sample_dir)
