@@ -72,7 +72,9 @@ def daily_balances(movements: DataFrame) -> DataFrame:
     return (
         days.join(later, _DAY, "left")
         .withColumn("closing", F.expr(f"CAST(printed.saldo + nvl(later, 0) AS {MONEY_SUM})"))
-        .withColumn("opening", F.lag("closing").over(Window.partitionBy("account").orderBy("fecha_op")))
+        .withColumn(
+            "opening", F.lag("closing").over(Window.partitionBy("account").orderBy("fecha_op"))
+        )
         .selectExpr(
             *(*_DAY, "ruta", "movements", "opening", "credits", "debits", "closing"),
             f"CAST(closing - opening - credits + debits AS {MONEY_SUM}) AS unexplained",

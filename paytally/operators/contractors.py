@@ -51,7 +51,7 @@ _COLUMNS = {
 
 
 def files_of_runs(sheets: DataFrame, runs: DataFrame) -> DataFrame:
-    """The contractor sheets sent for `runs`. A file belongs wholly to the lowest run on its rows."""
+    """The contractor sheets of `runs`. A file belongs wholly to the lowest run on its rows."""
     owners = sheets.groupBy("ruta").agg(F.expr("min(ctrl_idx) AS ctrl_idx"))
     rows = rows_of(sheets, *_COLUMNS).drop("ctrl_idx")
     return lookup(rows, owners.join(runs, "ctrl_idx", "left_semi"), ["ruta"], "inner")

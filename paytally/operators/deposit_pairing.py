@@ -24,5 +24,7 @@ def match_one_to_one(totals: DataFrame, movements: DataFrame) -> DataFrame:
         .distinct()
         .selectExpr("movto", "fecha_val AS day", "abono AS amount")
     )
-    paired = pair_in_turn(wanted, list(map(F.expr, PRIORITY)), deposits, [F.asc_nulls_last("movto")])
+    paired = pair_in_turn(
+        wanted, list(map(F.expr, PRIORITY)), deposits, [F.asc_nulls_last("movto")]
+    )
     return paired.selectExpr(*TOTAL, "movto", "day AS fecha_val")

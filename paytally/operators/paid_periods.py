@@ -49,7 +49,9 @@ def assign(transfers: DataFrame, payees: DataFrame) -> DataFrame:
     return (
         transfers.select("id", *PERIOD, "real_quincena")
         .join(paid, "id", "left")
-        .withColumns({"status": status, "conflict": F.expr("(paid_quincena != real_quincena) IS TRUE")})
+        .withColumns(
+            {"status": status, "conflict": F.expr("(paid_quincena != real_quincena) IS TRUE")}
+        )
     )
 
 

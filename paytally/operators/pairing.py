@@ -70,7 +70,8 @@ def contests(claims: DataFrame, days: DataFrame) -> DataFrame:
     An amount has at most one window per calendar day, which bounds the window functions here.
     """
     in_order = "PARTITION BY amount ORDER BY days[0], first_day, last_day"
-    reached = f"max(array_max(days)) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    earlier = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    reached = f"max(array_max(days)) OVER ({earlier})"
     return (
         claims.select(*_WINDOW)
         .where("first_day <= last_day")

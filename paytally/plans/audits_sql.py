@@ -234,7 +234,8 @@ banners AS (
 moved AS (
     SELECT account, fecha_op, ruta, hoja, fila, saldo, coalesce(importe, 0) AS amount FROM daily
     UNION ALL
-    SELECT {sql.cell("substr(line, strpos(line, 'CUENTA:') + 7)")}, fecha_op, ruta, hoja, fila, saldo,
+    SELECT {sql.cell("substr(line, strpos(line, 'CUENTA:') + 7)")},
+        fecha_op, ruta, hoja, fila, saldo,
         coalesce(abono, 0)::decimal(28,2) - coalesce(cargo, 0)
     FROM monthly JOIN banners USING (ruta) QUALIFY line_no < min(fila) OVER (PARTITION BY ruta)
 ),
@@ -245,10 +246,12 @@ carried AS (
 ),
 days AS (
     SELECT account, fecha_op, ruta, count(*) AS movements,
-        {sql.total("amount", "amount > 0")} AS credits, {sql.total("-amount", "amount < 0")} AS debits,
+        {sql.total("amount", "amount > 0")} AS credits,
+        {sql.total("-amount", "amount < 0")} AS debits,
         (last(at_close ORDER BY fila) FILTER (saldo IS NOT NULL))::decimal(28,2) AS closing
     FROM carried GROUP BY account, fecha_op, ruta, hoja
-    QUALIFY row_number() OVER (PARTITION BY account, fecha_op ORDER BY count(*) DESC, ruta, hoja) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY account, fecha_op ORDER BY count(*) DESC, ruta, hoja) = 1
 )
 SELECT account, fecha_op, ruta, movements,
     lag(closing) OVER (PARTITION BY account ORDER BY fecha_op) AS opening, credits, debits, closing,

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paytally import codes, tables
-from paytally.operators.calendar import PERIOD
 from paytally.operators.paths import parse_paths
 from paytally.operators.sheets import Layout
 from paytally.sources.inbox import Inbox, read_inbox

@@ -60,7 +60,11 @@ def issue_cheques(
     )
     linked = books.revise(tables.CHEQUES, links, partial(cheque_audits.with_runs, links=links))
     return _issue(
-        books, runs, lambda due: unbanked(due).join(paid, paid.columns, "anti"), first_number, linked
+        books,
+        runs,
+        lambda due: unbanked(due).join(paid, paid.columns, "anti"),
+        first_number,
+        linked,
     )
 
 

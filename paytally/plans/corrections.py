@@ -45,7 +45,9 @@ def cancel_runs(
     ids = run_ids(chosen if runs is None else of_runs(chosen, runs))
     # Only a run of the same period can explain a transfer instead.
     rivals = live_runs(registry).join(of_runs(chosen, ids), PERIOD, "left_semi")
-    payees = of_runs(union_payees(books.read(tables.TOTALS), books.read(tables.FEES)), run_ids(rivals))
+    payees = of_runs(
+        union_payees(books.read(tables.TOTALS), books.read(tables.FEES)), run_ids(rivals)
+    )
     cheques = of_runs(books.read(tables.CHEQUES), ids)
     transfers = of_periods(by_paid_period(books.read(tables.TRANSFERS)), rivals)
     actions, freed, voided = together(
@@ -65,9 +67,13 @@ def cancel_runs(
         ),
     )
     if ids:
-        closed = cancellation.cancel(books.read_as_stored(tables.RUNS), ids, reason, datetime.now(UTC))
+        closed = cancellation.cancel(
+            books.read_as_stored(tables.RUNS), ids, reason, datetime.now(UTC)
+        )
         to_recover = actions.where(F.col("action").isin(*cancellation.TO_RECOVER))
-        books.publish(Replace(tables.RUNS, closed), *freed, *voided, Append(tables.RECOVERIES, to_recover))
+        books.publish(
+            Replace(tables.RUNS, closed), *freed, *voided, Append(tables.RECOVERIES, to_recover)
+        )
     return actions
 
 

@@ -39,7 +39,7 @@ def replay_full_cycle(
     is used twice and nobody whom an imported cheque paid gets another. Statements come last.
 
     Finished steps are recorded under `name`: calling again with the same name resumes, and a new
-    name starts anew. Returns the figures of `audits.period_close`, with each period's runs and files.
+    name starts anew. Returns `audits.period_close`, with each period's runs and files.
     """
     books = Warehouse(spark, data_dir, store_dir)
     store_dir = books.store.uri

@@ -68,7 +68,10 @@ def load_requested_files(
 
 def _load_kind(books: Warehouse, inbox: str, kind: str, requests: DataFrame) -> DataFrame:
     found = open_inbox(
-        books, inbox, lambda listed: listed.join(requests, "ruta", "left_semi"), FILE_KINDS[kind].layout
+        books,
+        inbox,
+        lambda listed: listed.join(requests, "ruta", "left_semi"),
+        FILE_KINDS[kind].layout,
     )
     failures = [
         failed(requests.join(found.files, "ruta", "left_anti"), codes.MISSING_FILE),

@@ -32,6 +32,6 @@ def obstacle(extension: str) -> Column:
 
 
 def literal_paths(root: Folder, files: DataFrame) -> list[str]:
-    """Listed files as paths for Spark's readers, which would take brackets and stars as patterns."""
+    """Listed files as paths for Spark's readers, which take brackets and stars as patterns."""
     paths = (root.path(row.ruta) for row in files.select("ruta").collect())
     return [re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path) for path in sorted(set(paths))]

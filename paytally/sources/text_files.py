@@ -30,7 +30,9 @@ def scan_text_lines(
     text = F.decode(F.col("value").cast("binary"), encoding)
     paths = root.uri if files is None else literal_paths(root, files)
     lines = materialize(
-        spark.read.text(paths, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=pattern).select(
+        spark.read.text(
+            paths, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=pattern
+        ).select(
             root.relative_path().alias("ruta"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("position"),

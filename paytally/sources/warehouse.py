@@ -96,7 +96,9 @@ class Warehouse:
         for replaced, folders in folders_by_replaced.items():
             scan = self._scan(table, folders)
             if replaced:
-                scan = scan.where(f"{table.slicing.number} IS NULL OR NOT {table.slicing.holds(replaced)}")
+                scan = scan.where(
+                    f"{table.slicing.number} IS NULL OR NOT {table.slicing.holds(replaced)}"
+                )
             scans.append(scan)
         if not scans:
             return table.conform(self.spark.range(1).select().limit(0))

@@ -23,7 +23,7 @@ class WorkbookScan(NamedTuple):
     """`ruta` below the folder, `hoja`, `sheet_no` and `fila` from 1, and the trimmed `celdas`."""
 
     unreadable: DataFrame
-    """`ruta` and `error` of each file that is damaged or no workbook. None of its rows are in `rows`."""
+    """`ruta` and `error` of each file that is damaged or no workbook. It has no `rows`."""
 
 
 def scan_workbooks(
@@ -41,7 +41,9 @@ def scan_workbooks(
     streamed, so no task grows with the size of the folder.
     """
     root = Folder(spark, folder)
-    files = (list_files(spark, folder) if files is None else files).select("ruta", obstacle(".xlsx"))
+    files = (list_files(spark, folder) if files is None else files).select(
+        "ruta", obstacle(".xlsx")
+    )
     staged = materialize(
         spark.read.format("binaryFile")
         .load(literal_paths(root, files.where("error IS NULL")))

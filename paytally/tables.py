@@ -345,7 +345,8 @@ FILE_LOG = Table(
     },
 )
 LOAD_REQUESTS = Table(
-    "load_requests", {**_text("user_carga", "tipo_carga", "ruta"), **_PERIOD, **_text("real_quincena")}
+    "load_requests",
+    {**_text("user_carga", "tipo_carga", "ruta"), **_PERIOD, **_text("real_quincena")},
 )
 ZEROED_AMOUNTS = Table("zeroed_amounts", {**_ORIGIN, **_text("campo", "raw_value")})
 RUN_LOG = Table("run_outcomes", {"step": "string", "ctrl_idx": "bigint", "codigoerror": "int"})

@@ -23,16 +23,23 @@ from tests.support import (
 
 
 def test_a_cancellation_is_published_whole_and_once(office, stop_publication):
-    office.put(tables.RUNS, live(1, paid="2024-01-15"), live(2, "01", codes.OFF_CYCLE, "2024-02-01"))
+    office.put(
+        tables.RUNS, live(1, paid="2024-01-15"), live(2, "01", codes.OFF_CYCLE, "2024-02-01")
+    )
     office.put(tables.TOTALS, total(1, 1, 10), total(2, 1, 10), total(2, 2, 20), total(2, 0, 5))
     sent = [transfer(1, 1, 10), transfer(2, 2, 20, "02", real_quincena="01"), transfer(3, 0, 5)]
     office.put(tables.TRANSFERS, *sent)
     states = {1: "creado", 2: "cobrado", 3: "cobrado", 4: None, 5: "cancelado"}
-    written = (cheque(number, ctrl_idx=2, estado=state, monto=1) for number, state in states.items())
+    written = (
+        cheque(number, ctrl_idx=2, estado=state, monto=1) for number, state in states.items()
+    )
     office.put(tables.CHEQUES, *written, cheque(6, ctrl_idx=1))
     office.put(
         tables.MOVEMENTS,
-        *(movement(run, "2024-01-15", abono=35, ctrl_idx=run, nombre_nomina="X ") for run in (1, 2)),
+        *(
+            movement(run, "2024-01-15", abono=35, ctrl_idx=run, nombre_nomina="X ")
+            for run in (1, 2)
+        ),
         movement(3, "2024-01-20", cheque=1, codigo="875"),
         *(movement(4, None, cheque=2, codigo=code) for code in ("874", "875")),
     )
@@ -65,7 +72,9 @@ def test_a_cancellation_is_published_whole_and_once(office, stop_publication):
 def test_the_sample_cancellation_matches_its_sql(sample):
     types = [codes.OFF_CYCLE, codes.CONTRACTORS]
     actions = sample.run(corrections.cancel_runs, run_types=types, reason=716)
-    assert_matches_sql(actions, corrections_sql.OFF_CYCLE_AND_CONTRACTOR_CANCELLATION, sample.data_dir)
+    assert_matches_sql(
+        actions, corrections_sql.OFF_CYCLE_AND_CONTRACTOR_CANCELLATION, sample.data_dir
+    )
 
 
 def assert_transfers_choose_in_turn(office: Office) -> None:
@@ -98,8 +107,12 @@ def test_paid_periods_when_many_rows_are_alike(office, many_blocks):
     random = Random(5)
     periods, payees = ["01", "02", "03", "04", "05", "06"], range(9)
     office.put(tables.RUNS, *(live(run, random.choice(periods)) for run in range(12)))
-    office.put(tables.TOTALS, *(total(random.randrange(13), random.choice(payees), 5) for _ in range(70)))
-    office.put(tables.FEES, *(fee(random.randrange(12), random.choice(payees), 5) for _ in range(70)))
+    office.put(
+        tables.TOTALS, *(total(random.randrange(13), random.choice(payees), 5) for _ in range(70))
+    )
+    office.put(
+        tables.FEES, *(fee(random.randrange(12), random.choice(payees), 5) for _ in range(70))
+    )
     office.put(
         tables.TRANSFERS,
         *(

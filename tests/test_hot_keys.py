@@ -120,7 +120,9 @@ def test_two_sums_equal_trying_all_pairs(spark, monkeypatch, amounts_per_block):
     amounts = Random(2).choices(range(1, 400), k=40)
     best = {a + b: a for a, b in combinations(sorted(amounts), 2) if a + b < 300}
     offered = spark.createDataFrame([(1, cents) for cents in amounts], "day int, cents long")
-    found = two_sums.two_sums(spark.range(300).selectExpr("1 AS day", "id AS cents"), offered, "day")
+    found = two_sums.two_sums(
+        spark.range(300).selectExpr("1 AS day", "id AS cents"), offered, "day"
+    )
     assert dict(values(found, "total", "part")) == best
 
 

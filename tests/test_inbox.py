@@ -80,7 +80,9 @@ def test_a_damaged_transfer_file_holds_its_period_back_until_repaired(paying):
     drop(paying, "Dispersion/2024/02_a.XLSX", [[1, "A", 80, "PAY", "ONE"]])
     drop(paying, "Dispersion/2024/02_b.xlsx", GARBAGE)
     outcomes = run(paying, bank.load_bank_files, load_type=codes.TRANSFER_FILE)
-    assert values(outcomes, "right(ruta, 9)", "codigoerror") == [("01_a.xlsx", 0), ("02_b.xlsx", 700)]
+    assert values(outcomes, "right(ruta, 9)", "codigoerror") == [
+        ("01_a.xlsx", 0), ("02_b.xlsx", 700)
+    ]
 
     drop(paying, "Dispersion/2024/02_b.xlsx", [[2, "B", 90, "PAY", "TWO"]])
     assert values(run(paying, bank.load_transfers), "monto") == [80, 90]
@@ -96,7 +98,12 @@ def test_a_file_of_any_name_is_loaded_under_the_given_periods(paying):
 
 @pytest.mark.parametrize(
     "load",
-    [bank.load_transfers, bank.load_short_statement, bank.load_long_statement, cheque_book.import_cheques],
+    [
+        bank.load_transfers,
+        bank.load_short_statement,
+        bank.load_long_statement,
+        cheque_book.import_cheques,
+    ],
 )
 def test_a_named_file_that_is_absent_is_logged(paying, load):
     assert paying.run(load, files=["nope.xlsx"]).isEmpty()
@@ -144,7 +151,9 @@ def test_a_statement_rewrites_only_its_months_and_a_rerun_nothing(paying, monkey
         folders = paying.inbox.parent.glob("store/*/*/slice=*")
         return sorted(f"{folder.parts[-3]} {folder.name}" for folder in folders)
 
-    paying.put(tables.CHEQUES, cheque(7, fec_cheque="2023-12-15"), cheque(8, fec_cheque="2023-11-15"))
+    paying.put(
+        tables.CHEQUES, cheque(7, fec_cheque="2023-12-15"), cheque(8, fec_cheque="2023-11-15")
+    )
     paying.put(tables.MOVEMENTS, movement(1, "2023-10-01", abono=3), movement(2, None, abono=4))
     drop(paying, "EstadosCuenta/day.xlsx", daily_cells((3, "2024-01-30", "Camara:7", -5)))
     run(paying, bank.load_bank_files)

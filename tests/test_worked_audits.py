@@ -37,17 +37,35 @@ def daily(path: str, *movements: tuple) -> list[dict]:
 def test_registry_faults(office):
     contractors = live(2, "01", codes.CONTRACTORS, "2024-01-15")
     cancelled = pending(0) | {"reg_cancelado": True}
-    office.put(tables.RUNS, cancelled, live(1, paid="2024-01-15"), contractors, pending(3), pending(4, "25"))
+    office.put(
+        tables.RUNS,
+        cancelled,
+        live(1, paid="2024-01-15"),
+        contractors,
+        pending(3),
+        pending(4, "25"),
+    )
     office.put(tables.TOTALS, total(1, 1, 5))
-    office.put(tables.DETAIL, *detail((3, 2, {"fec_pago": "1/1/24"}), (3, 1, {"fec_pago": "15/1/24"})))
-    assert_rows(office.run(audits.check_run_registry), "1 721 2", "2 707 -", "3 716 1", "3 721 1", "4 724 -")
+    office.put(
+        tables.DETAIL, *detail((3, 2, {"fec_pago": "1/1/24"}), (3, 1, {"fec_pago": "15/1/24"}))
+    )
+    assert_rows(
+        office.run(audits.check_run_registry), "1 721 2", "2 707 -", "3 716 1", "3 721 1", "4 724 -"
+    )
 
 
 def test_the_first_mismatch_between_totals_and_lines_is_named(office):
-    stored = {2: (9, 2, 7), 3: (9, None, 7), 4: ("9.01", 3, 7), 5: (9, 3, 7), 6: (9, 2, 8), 7: (9, 2, 7)}
+    stored = {
+        2: (9, 2, 7), 3: (9, None, 7), 4: ("9.01", 3, 7), 5: (9, 3, 7), 6: (9, 2, 8), 7: (9, 2, 7)
+    }
     office.put(tables.RUNS, live(1))
-    office.put(tables.TOTALS, *(total(1, n, 0) | dict(zip(tables.PAY_AMOUNTS, stored[n])) for n in stored))
-    office.put(tables.DETAIL, *detail(*((1, n, {"valor": 9, "valor1": 2}) for n in (None, 1, 3, 4, 5, 6, 7))))
+    office.put(
+        tables.TOTALS, *(total(1, n, 0) | dict(zip(tables.PAY_AMOUNTS, stored[n])) for n in stored)
+    )
+    office.put(
+        tables.DETAIL,
+        *detail(*((1, n, {"valor": 9, "valor1": 2}) for n in (None, 1, 3, 4, 5, 6, 7))),
+    )
     assert_rows(
         office.run(audits.detail_totals_mismatches).drop("ctrl_idx"),
         *["1 no_totals - - - 9 2", "2 no_detail 9 2 7 - -", "3 null_amount 9 - 7 9 2"],
@@ -70,7 +88,11 @@ def test_a_period_is_closed_without_multiplying_its_sources(office):
     office.put(tables.TRANSFERS, transfer(1, 1, 50), transfer(2, 1, 10, "02", real_quincena="01"))
     imported, void = cheque(2, monto=3, fec_cheque="2024-01-15"), {"estado": "cancelado"}
     office.put(tables.CHEQUES, cheque(1, monto=4, ctrl_idx=1), imported, imported | void)
-    office.put(tables.MOVEMENTS, movement(1, "2024-01-16", abono=9, ctrl_idx=1), movement(2, "2024-01-01", cargo=2))
+    office.put(
+        tables.MOVEMENTS,
+        movement(1, "2024-01-16", abono=9, ctrl_idx=1),
+        movement(2, "2024-01-01", cargo=2),
+    )
     assert_rows(
         office.run(audits.period_close).where("quincena <= '03'"),
         *["2024 01 100 40 60 7 73 9 2 0", "2024 02 0 0 0 0 0 0 0 9", "2024 03 0 0 0 0 0 0 0 0"],
@@ -84,7 +106,11 @@ def test_every_settlement_status(office):
     sent = [(1, 7), (1, 8), (2, 1), (4, "9.99"), (5, 10), (6, 11), (None, 1)]
     office.put(tables.TRANSFERS, *(transfer(n, *each) for n, each in enumerate(sent)))
     written = {"ctrl_idx": 1, "monto": 10}
-    office.put(tables.CHEQUES, cheque(1, id_empleado=5, **written), cheque(2, id_empleado=3, estado="cancelado", **written))
+    office.put(
+        tables.CHEQUES,
+        cheque(1, id_empleado=5, **written),
+        cheque(2, id_empleado=3, estado="cancelado", **written),
+    )
     assert_rows(
         office.run(audits.payee_settlement).drop("anio", "quincena"),
         *["1 15 15 0 0 settled", "2 0 1 0 1 not_owed", "3 10 0 0 -10 unpaid"],
@@ -94,18 +120,31 @@ def test_every_settlement_status(office):
 
 def test_the_period_of_leaving_is_not_suspect(office):
     office.put(tables.RUNS, live(4, "04"))
-    office.put(tables.EMPLOYEES, employee(1, activo=False, fecha_baja="2024-01-16"), employee(2, activo=False))
+    office.put(
+        tables.EMPLOYEES,
+        employee(1, activo=False, fecha_baja="2024-01-16"),
+        employee(2, activo=False),
+    )
     sent = [transfer(1, 1, 1, "02"), transfer(2, 1, 2, "03"), transfer(3, 2, 4, "03")]
     office.put(tables.TRANSFERS, *sent, transfer(4, 1, 8, "05", real_quincena="01"))
     office.put(tables.CHEQUES, cheque(1, ctrl_idx=4, id_empleado=1))
-    assert_rows(office.run(audits.payments_after_termination), "1 2024-01-16 1 1 2 2024-02-01 2024-02-16")
+    assert_rows(
+        office.run(audits.payments_after_termination), "1 2024-01-16 1 1 2 2024-02-01 2024-02-16"
+    )
 
 
 def test_a_diverted_transfer(office):
     office.put(tables.EMPLOYEES, employee(1, num_cuenta=" 7"))
     sent = [(1, "7"), (1, "7 "), (1, "07"), (1, "7"), (2, "07"), (0, "07"), (0, "8")]
-    office.put(tables.TRANSFERS, *(transfer(n, payee, 1, num_cuenta=to) for n, (payee, to) in enumerate(sent)))
-    assert_rows(office.run(audits.transfer_account_changes), "2 1 07 7 True False 1", "3 1 7 07 False True 0")
+    office.put(
+        tables.TRANSFERS,
+        *(transfer(n, payee, 1, num_cuenta=to) for n, (payee, to) in enumerate(sent)),
+    )
+    assert_rows(
+        office.run(audits.transfer_account_changes),
+        "2 1 07 7 True False 1",
+        "3 1 7 07 False True 0",
+    )
 
 
 def test_batches_repeat_by_their_four_figures(office):
@@ -113,7 +152,10 @@ def test_batches_repeat_by_their_four_figures(office):
     sent = [(1, 1, "A"), (1, 2, "a"), (2, 1, "A"), (2, None, "A"), (3, 9, "A"), (3, 9, "A")]
     office.put(
         tables.TRANSFERS,
-        *(transfer(n, payee, 5, ctrl_id=batch, nota_desc=note) for n, (batch, payee, note) in enumerate(sent)),
+        *(
+            transfer(n, payee, 5, ctrl_id=batch, nota_desc=note)
+            for n, (batch, payee, note) in enumerate(sent)
+        ),
     )
     assert_rows(
         office.run(bank.transfer_control_totals),
@@ -141,8 +183,17 @@ def test_the_formats_are_compared_per_number_and_day(office):
 
 def test_gaps_are_measured_from_the_furthest_earlier_file(office):
     spans = {"a": (1, 10), "b": (2, 3), "c": (11, 12), "d": (15, 15)}
-    office.put(tables.SHEETS, *(row for name in spans for row in daily(name, *((1, day, 1) for day in spans[name]))))
-    assert_rows(office.run(audits.statement_coverage).select("ruta", "gap_days"), "a -", "b -9", "c 0", "d 2")
+    office.put(
+        tables.SHEETS,
+        *(row for name in spans for row in daily(name, *((1, day, 1) for day in spans[name]))),
+    )
+    assert_rows(
+        office.run(audits.statement_coverage).select("ruta", "gap_days"),
+        "a -",
+        "b -9",
+        "c 0",
+        "d 2",
+    )
 
 
 def test_each_day_is_balanced_from_its_fullest_sheet(office):

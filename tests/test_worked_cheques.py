@@ -10,8 +10,21 @@ VOID = {"estado": "cancelado"}
 def test_requested_ranges_count_distinct_numbers_in_use(office):
     office.put(tables.RUNS, live(1), live(2), live(3))
     office.put(tables.EMPLOYEES, employee(1), employee(2), employee(3, id_banco=""))
-    office.put(tables.TOTALS, total(1, 1, 5), total(1, 2, 5), total(2, 3, 5), total(3, 1, 5), total(3, 9, 5))
-    office.put(tables.CHEQUES, cheque(9), cheque(11), cheque(11, ctrl_idx=3), cheque(12, ctrl_idx=1, **VOID))
+    office.put(
+        tables.TOTALS,
+        total(1, 1, 5),
+        total(1, 2, 5),
+        total(2, 3, 5),
+        total(3, 1, 5),
+        total(3, 9, 5),
+    )
+    office.put(
+        tables.CHEQUES,
+        cheque(9),
+        cheque(11),
+        cheque(11, ctrl_idx=3),
+        cheque(12, ctrl_idx=1, **VOID),
+    )
     assert_rows(
         office.run(cheque_book.check_cheque_requests, first_number=10),
         *["1 2 10 11 1 False", "3 1 12 12 0 True"],
@@ -29,7 +42,12 @@ def test_a_returned_cheque_is_outstanding_again(office):
     )
     assert_rows(
         office.run(cheque_book.outstanding_cheques).where("month_end < '2024-03-01'"),
-        *["2024-01-31 0-30 2 9", "2024-01-31 31-90 1 2", "2024-02-29 0-30 1 4", "2024-02-29 31-90 2 10"],
+        *[
+            "2024-01-31 0-30 2 9",
+            "2024-01-31 31-90 1 2",
+            "2024-02-29 0-30 1 4",
+            "2024-02-29 31-90 2 10",
+        ],
     )
 
 
@@ -49,12 +67,23 @@ def test_every_clearing_exception(office):
     )
     assert_rows(
         office.run(cheque_book.cheque_clearing_exceptions),
-        *["1 unknown 1 0 5", "2 cancelled 1 0 5", "3 amount 1 0 5", "3 early 1 0 5", "4 twice 2 0 10"],
+        *[
+            "1 unknown 1 0 5",
+            "2 cancelled 1 0 5",
+            "3 amount 1 0 5",
+            "3 early 1 0 5",
+            "4 twice 2 0 10",
+        ],
     )
 
 
 def test_gaps_and_reused_numbers(office):
-    office.put(tables.CHEQUES, *map(cheque, (1, 1, 2, 5, None, None, 10**12)), cheque(2, **VOID), cheque(3, **VOID))
+    office.put(
+        tables.CHEQUES,
+        *map(cheque, (1, 1, 2, 5, None, None, 10**12)),
+        cheque(2, **VOID),
+        cheque(3, **VOID),
+    )
     assert_rows(
         office.run(cheque_book.cheque_number_gaps),
         *["reused 1 1 2", "gap 4 4 1", "gap 6 999999999999 999999999994"],
@@ -68,7 +97,10 @@ def test_an_imported_cheque_goes_to_the_latest_payment_before_it(office):
     written = [(1, "01-14"), (1, "01-15"), (1, "03-01"), (1, "03-02"), (0, "01-15")]
     office.put(
         tables.CHEQUES,
-        *(cheque(n, id_empleado=payee, monto=5, fec_cheque=f"2024-{on}") for n, (payee, on) in enumerate(written)),
+        *(
+            cheque(n, id_empleado=payee, monto=5, fec_cheque=f"2024-{on}")
+            for n, (payee, on) in enumerate(written)
+        ),
     )
     assert_rows(
         office.run(cheque_book.link_imported_cheques).select("num_cheque", "ctrl_idx", "source"),

@@ -37,12 +37,21 @@ def test_a_payment_is_listed_per_deposit_of_its_month(books):
     days = {"FIRST": "2024-01-01", "LAST": "2024-01-31", "LATE": "2024-02-01"}
     books.put(
         tables.MOVEMENTS,
-        *(movement(1, on, concepto=text, ctrl_idx=1, nombre_nomina="STAFF ") for text, on in days.items()),
+        *(
+            movement(1, on, concepto=text, ctrl_idx=1, nombre_nomina="STAFF ")
+            for text, on in days.items()
+        ),
     )
     report = books.run(reports.payment_report_by_deposit)
     assert_rows(
         report.select("id_empleado", "concepto", "bcheque", "refer_pago"),
-        *["1 FIRST 7 01", "1 LAST 7 01", "2 FIRST REFER OK 8", "2 LAST REFER OK 8", "5 - SIN REFER -"],
+        *[
+            "1 FIRST 7 01",
+            "1 LAST 7 01",
+            "2 FIRST REFER OK 8",
+            "2 LAST REFER OK 8",
+            "5 - SIN REFER -",
+        ],
     )
 
 
@@ -66,7 +75,9 @@ def test_cashed_cheques_are_subtotalled_within_their_month(books):
 def test_a_missing_programme_is_no_subtotal(books):
     books.put(tables.CONCEPTS, {"id_concepto": 1, "nombre_concepto": "WAGE"})
     wage = {"id_concepto": 1, "valor": 10, "id_programa": "P", "id_concepto1": 9}
-    books.put(tables.DETAIL, *detail((1, 1, wage), (1, 1, wage), (1, None, {"valor": 1}), (5, 1, wage)))
+    books.put(
+        tables.DETAIL, *detail((1, 1, wage), (1, 1, wage), (1, None, {"valor": 1}), (5, 1, wage))
+    )
     assert_rows(
         books.run(reports.budget_concept_rollup),
         "2024 01 earning 0 P 1 WAGE 2 1 20",
@@ -88,7 +99,9 @@ def test_the_year_to_date_joins_both_sources_and_restarts(books):
 
 def test_prorated_shares_round_away_from_zero_and_add_up(books):
     def span(concept: int, amount: str, first: str, last: str) -> tuple:
-        return 2, 1, {"id_concepto": concept, "valor": amount, "fec_inicio_p": first, "fec_fin_p": last}
+        return 2, 1, {
+            "id_concepto": concept, "valor": amount, "fec_inicio_p": first, "fec_fin_p": last
+        }
 
     books.put(
         tables.DETAIL,
@@ -107,7 +120,10 @@ def test_prorated_shares_round_away_from_zero_and_add_up(books):
 
 def test_a_missed_period_ends_a_loan_spell(books):
     loan = {"id_tipo_prestamo": "L", "valor1": 5}
-    books.put(tables.DETAIL, *detail(*((run, 1, loan) for run in (1, 1, 2, 5, 4)), (1, 2, loan | {"valor1": 0})))
+    books.put(
+        tables.DETAIL,
+        *detail(*((run, 1, loan) for run in (1, 1, 2, 5, 4)), (1, 2, loan | {"valor1": 0})),
+    )
     assert_rows(
         books.run(reports.loan_deduction_spells),
         "1 L - 1 2024-01-01 2024-01-31 2 15 -",
@@ -117,7 +133,10 @@ def test_a_missed_period_ends_a_loan_spell(books):
 
 def test_the_bridge_explains_the_whole_change(books):
     before, after = {1: 100, 2: 50, 3: 7}, {1: 110, 2: None, 4: 20, 5: 1}
-    books.put(tables.TOTALS, *(total(run, *pay) for run, own in ((1, before), (2, after)) for pay in own.items()))
+    books.put(
+        tables.TOTALS,
+        *(total(run, *pay) for run, own in ((1, before), (2, after)) for pay in own.items()),
+    )
     assert_rows(
         books.run(reports.payroll_change_bridge),
         *["2024 02 STAFF 157 20 7 10 50 130", "2024 02 - 0 1 0 0 0 1"],

@@ -18,14 +18,19 @@ from tests.support import (
 
 def send_rosters(office: Office, *rosters: list) -> None:
     """One roster for each of the runs 1, 2 and so on."""
-    sheets = (sheet(f"r{run}", "PLANTILLA", roster_cells(*own), run) for run, own in enumerate(rosters, 1))
+    sheets = (
+        sheet(f"r{run}", "PLANTILLA", roster_cells(*own), run) for run, own in enumerate(rosters, 1)
+    )
     office.put(tables.SHEETS, *(row for rows in sheets for row in rows))
 
 
 def test_only_exact_paths_belong_to_a_run(office):
     office.put(tables.RUNS, pending(1), pending(2), pending(3, "02"))
     names = ["01_a_b.xlsx", "02_.xlsx", "02_a.XLSX", "02_a/b.xlsx", "2_a.xlsx"]
-    office.put(tables.SHEETS, *(sheet(f"nomina Compuesta/Respaldos/2024/{name}", "X", [[1]])[0] for name in names))
+    office.put(
+        tables.SHEETS,
+        *(sheet(f"nomina Compuesta/Respaldos/2024/{name}", "X", [[1]])[0] for name in names),
+    )
     assert_rows(office.run(intake.find_period_files).drop("ruta"), "1 a_b 0", "2 a_b 0", "3 - 701")
 
 
@@ -41,12 +46,21 @@ def test_every_layout_violation(office):
     assert_rows(
         office.run(intake.check_sheet_layouts),
         *["r PLANTILLA missing_column 702 curp", "t DISPERSION width 718 7"],
-        *["m MOVIMIENTOS header 726 -", "c POSTNOMINA width 0 13", "c POSTNOMINA row_count 714 2/0"],
+        *[
+            "m MOVIMIENTOS header 726 -",
+            "c POSTNOMINA width 0 13",
+            "c POSTNOMINA row_count 714 2/0",
+        ],
     )
 
 
 def test_every_faulty_id_is_listed(office):
-    office.put(tables.RUNS, pending(1), pending(2, "01", codes.OFF_CYCLE), pending(3, "01", codes.SEVERANCE))
+    office.put(
+        tables.RUNS,
+        pending(1),
+        pending(2, "01", codes.OFF_CYCLE),
+        pending(3, "01", codes.SEVERANCE),
+    )
     office.put(tables.EMPLOYEES, employee(1), employee(2, activo=False))
     send_rosters(office, [1, "1.0", 2, 9, "x"], [9, 9], [1, 1, 2, 9])
     assert_rows(
@@ -58,9 +72,17 @@ def test_every_faulty_id_is_listed(office):
 
 def test_changes_are_logged_in_the_type_of_their_column(office):
     office.put(tables.RUNS, pending(1), pending(2, "02"))
-    stored = {"nombre": " Ana", "curp": "C", "fec_nac": "1990-02-01", "dias_lab": 15, "ahorr_soli_porc": 2}
+    stored = {
+        "nombre": " Ana", "curp": "C", "fec_nac": "1990-02-01", "dias_lab": 15, "ahorr_soli_porc": 2
+    }
     office.put(tables.EMPLOYEES, employee(1, **stored))
-    sent = {"nombre": "ANA", "calle": "NEW", "fec_nac": "2/1/1990", "dias_lab": "15.9", "ahorr_soli_porc": "1.50"}
+    sent = {
+        "nombre": "ANA",
+        "calle": "NEW",
+        "fec_nac": "2/1/1990",
+        "dias_lab": "15.9",
+        "ahorr_soli_porc": "1.50",
+    }
     send_rosters(office, [{"id_empleado": 1} | sent, 2], [{"id_empleado": 1} | sent, 3, 3])
     assert_rows(
         office.run(staff.sync_employees),
@@ -74,14 +96,22 @@ def test_each_field_takes_its_own_last_value(office):
     stored = {"nombre": "OLD", "dias_lab": 1, "curp": "C"}
     office.put(tables.EMPLOYEES, employee(1, **stored), employee(2, activo=False, **stored))
     first, second = {"nombre": "A", "dias_lab": 2, "calle": "S"}, {"nombre": "B", "dias_lab": "x"}
-    send_rosters(office, *([{"id_empleado": n} | fields for n in (1, 2, 3)] for fields in (first, second)))
+    send_rosters(
+        office, *([{"id_empleado": n} | fields for n in (1, 2, 3)] for fields in (first, second))
+    )
     master = office.run(staff.apply_roster_changes).select("id_empleado", *stored, "calle")
     assert_rows(master, "1 B 2 C -", "2 OLD 1 C -")
 
 
 def test_absent_employees_were_last_paid_by_a_live_run(office):
     office.put(tables.RUNS, pending(1), pending(2), live(3))
-    office.put(tables.EMPLOYEES, employee(1), employee(2, id_unidad_adm="U"), employee(3), employee(4, activo=False))
+    office.put(
+        tables.EMPLOYEES,
+        employee(1),
+        employee(2, id_unidad_adm="U"),
+        employee(3),
+        employee(4, activo=False),
+    )
     office.put(tables.TOTALS, total(3, 2, 5), total(1, 2, 5, "2024-06-30"))
     send_rosters(office, [1], ["unreadable"])
     assert_rows(office.run(staff.absent_employees), "1 2 U 2024-01-15", "1 3 - -")
@@ -99,13 +129,20 @@ def test_a_blank_code_starts_no_version_but_going_back_does(office):
     jobs = [["A", "IGNORED"], [None], ["B"], ["A"]]
     send_rosters(office, *([{"id_empleado": 1, "id_puesto": job} for job in own] for own in jobs))
     history = office.run(staff.position_history)
-    assert_rows(history.select("version", "from_ctrl_idx", "to_ctrl_idx", "id_puesto"), "1 1 3 A", "2 3 4 B", "3 4 - A")
+    assert_rows(
+        history.select("version", "from_ctrl_idx", "to_ctrl_idx", "id_puesto"),
+        "1 1 3 A",
+        "2 3 4 B",
+        "3 4 - A",
+    )
 
 
 def test_a_severance_run_goes_live_after_its_positions_were_synced(office):
     office.put(tables.RUNS, pending(1, "01", codes.SEVERANCE), pending(2, "02"))
     office.put(tables.EMPLOYEES, employee(1))
-    office.put(tables.DETAIL, *detail((1, 1, {"fec_pago": "15/1/24"}), (2, 1, {"fec_pago": "31/1/24"})))
+    office.put(
+        tables.DETAIL, *detail((1, 1, {"fec_pago": "15/1/24"}), (2, 1, {"fec_pago": "31/1/24"}))
+    )
     send_rosters(office, [1], [1])
     office.run(staff.sync_positions)
     assert_rows(office.run(payroll.load_payroll), "1 0 2024-01-15", "2 704 -")
