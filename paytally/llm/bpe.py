@@ -44,7 +44,9 @@ class BpeTokenizer:
         self._inner_symbols = np.array([vocabulary[letter] for letter in letters])
         self._final_symbols = np.array([vocabulary[letter + word_end] for letter in letters])
         self._separator = b"" if decoder else b" "
-        tokens = {number: token for token, number in (vocabulary | self._pretokenizer.added).items()}
+        tokens = {
+            number: token for token, number in (vocabulary | self._pretokenizer.added).items()
+        }
         spell = _token_bytes if decoder else str.encode
         self._ids = pa.array(list(tokens), pa.int32())
         self._spellings = pa.array([spell(token) for token in tokens.values()])
@@ -58,7 +60,9 @@ class BpeTokenizer:
         def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in small_batches(batches):
                 ids = self._encode(batch["text"].to_pylist())
-                yield pa.record_batch({"doc_id": batch["doc_id"], "ids": _pack(ids) if packed else ids})
+                yield pa.record_batch(
+                    {"doc_id": batch["doc_id"], "ids": _pack(ids) if packed else ids}
+                )
 
         ids_type = "binary" if packed else "array<int>"
         return texts(docs).mapInArrow(encode_batches, f"doc_id long, ids {ids_type}")
@@ -110,7 +114,9 @@ class BpeTokenizer:
     def _decode(self, ids: pa.ListArray) -> pa.StringArray:
         entries = pc.index_in(ids.flatten(), self._ids)
         rows = pc.list_parent_indices(ids).filter(entries.is_valid()).to_numpy()
-        tokens = _lists(self._spellings.take(entries.drop_null()), np.bincount(rows, minlength=len(ids)))
+        tokens = _lists(
+            self._spellings.take(entries.drop_null()), np.bincount(rows, minlength=len(ids))
+        )
         joined = pc.binary_join(tokens, self._separator).to_pylist()
         return pa.array([text.decode(errors="replace") for text in joined], pa.string())
 

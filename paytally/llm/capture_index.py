@@ -104,7 +104,9 @@ def _write_shard(blocks: Iterable[Sequence[str]], folder: str) -> Extent:
     writer, written = MemberWriter(folder), []
     for lines in blocks:
         first, last = (line.partition(" ")[0] for line in (lines[0], lines[-1]))
-        written.append((first, last, writer.append("".join(f"{line}\n" for line in lines).encode())))
+        written.append(
+            (first, last, writer.append("".join(f"{line}\n" for line in lines).encode()))
+        )
     name = writer.finish("cdxj.gz")
     directory = [Extent(first, last, name, *place) for first, last, place in written]
     writer = MemberWriter(folder)

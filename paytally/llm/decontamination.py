@@ -28,7 +28,7 @@ _WORDS = r"""transform(regexp_extract_all(upper(text), '[\\p{L}\\p{N}\\p{M}]+',
 
 
 class WindowSize(NamedTuple):
-    """Items of `shortest` words or more are sought with windows of `width`, every `stride` words."""
+    """Items of `shortest` words or more get windows of `width` words, every `stride` words."""
 
     shortest: int
     width: int
@@ -58,7 +58,7 @@ def find_leaks(
     radius: int = 7,
     slack: float = 0.25,
 ) -> DataFrame:
-    """Where items (`item_id`, `text`) stand in documents: `doc_id`, `item_id`, `start`, `similarity`.
+    """Where items (`item_id`, `text`) occur: `doc_id`, `item_id`, `start`, `similarity`.
 
     Words are runs of letters and digits in any case, and `start` counts them from 0. It is negative
     if the document begins in mid-item. A shingle weighs its count times its inverse frequency
@@ -80,7 +80,10 @@ def find_leaks(
     stretches = stage(_candidates(texts(docs), items, sizes, radius))
     scores = _similarities(stretches.drop("doc_id", "start").distinct(), items, shingle_words)
     leaks = lookup(
-        stretches.drop("words"), scores.where(F.col("similarity") >= threshold), ["wording"], "inner"
+        stretches.drop("words"),
+        scores.where(F.col("similarity") >= threshold),
+        ["wording"],
+        "inner",
     )
     return leaks.join(named.select("item", "item_id"), "item").select(
         "doc_id", "item_id", "start", "similarity"
@@ -98,7 +101,10 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
         .agg(F.expr("count(DISTINCT struct(item_id)) AS n"), F.expr("max(similarity) AS best"))
     )
     return lookup(texts(docs).select("doc_id"), found, ["doc_id"]).selectExpr(
-        "doc_id", "n IS NOT NULL AS contaminated", "nvl(n, 0) AS n_items", "nvl(best, 0) AS similarity"
+        "doc_id",
+        "n IS NOT NULL AS contaminated",
+        "nvl(n, 0) AS n_items",
+        "nvl(best, 0) AS similarity",
     )
 
 
@@ -126,13 +132,17 @@ def _candidates(
         .join(broadcast_if_small(index, MAX_BROADCAST_KEYS), "key")
         .where(f"bit_count(fingerprint ^ item_fingerprint) <= {radius}")
         .groupBy("doc_id")
-        .agg(F.expr("collect_set(struct(item, length, position - item_position AS start)) AS finds"))
+        .agg(
+            F.expr("collect_set(struct(item, length, position - item_position AS start)) AS finds")
+        )
     )
     return (
         docs.join(stage(starts), "doc_id")
         .selectExpr("doc_id", "finds", f"{_WORDS} AS words")
         .selectExpr("doc_id", "words", "inline(finds)")
-        .withColumn("words", F.expr("slice(words, greatest(start, 0) + 1, length + least(start, 0))"))
+        .withColumn(
+            "words", F.expr("slice(words, greatest(start, 0) + 1, length + least(start, 0))")
+        )
         .withColumn("wording", F.xxhash64("item", "words"))
     )
 

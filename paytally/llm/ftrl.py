@@ -22,7 +22,7 @@ class Ftrl:
     epochs: int = 5
 
     def fit(self, examples: Sequence[np.ndarray], labels: Sequence[int], values: np.ndarray):
-        """The weights for examples given as distinct coordinates, each with its entry of `values`."""
+        """The weights for examples given as distinct coordinates, which have these `values`."""
         z, n = np.zeros(len(values)), np.zeros(len(values))
         order = np.random.default_rng(0)
         for _ in range(self.epochs):

@@ -121,8 +121,8 @@ def _keys(max_edits: int, min_length: int) -> str:
 
     def key(of_class: str, segment: int, shift: int) -> str:
         width = f"int(({min_length} + {of_class} * {class_width}) div {max_edits + 1})"
-        from_start = 2 * segment <= max_edits
-        start = f"{segment} * {width}" if from_start else f"size - {max_edits + 1 - segment} * {width}"
+        from_end = max_edits + 1 - segment
+        start = f"{segment} * {width}" if segment < from_end else f"size - {from_end} * {width}"
         return f"xxhash64({of_class}, {segment}, substr(line, {start} + {shift + 1}, {width}))"
 
     spots = [

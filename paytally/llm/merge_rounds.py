@@ -35,7 +35,9 @@ class MergeTable:
         finished = [(words[:0], symbols[:0])]
         while len(symbols):
             starts = np.flatnonzero(np.diff(words, prepend=-1))
-            lowest = np.repeat(np.minimum.reduceat(ranks, starts), np.diff(starts, append=len(words)))
+            lowest = np.repeat(
+                np.minimum.reduceat(ranks, starts), np.diff(starts, append=len(words))
+            )
             done = lowest == _NO_MERGE
             finished.append((words[done], symbols[done]))
             stays = ~done

@@ -57,7 +57,9 @@ def near_duplicate_classes(
     signed = stage(weights.describe(docs, sign, "digest binary, size int, bands array<long>"))
     originals = stage(
         signed.groupBy("digest").agg(
-            F.expr("min(doc_id) AS doc_id"), F.expr("first(size) AS size"), F.expr("first(bands) AS bands")
+            F.expr("min(doc_id) AS doc_id"),
+            F.expr("first(size) AS size"),
+            F.expr("first(bands) AS bands"),
         )
     )
     members = stage(_bucket_members(originals))

@@ -37,7 +37,9 @@ def candidate_passages(docs: DataFrame, window: int) -> DataFrame:
     whole = docs.where("doc_id IS NOT NULL").selectExpr("doc_id", "0 AS offset", "text")
     coarse = _narrow(whole, window, window // 3 + 1, f"uses > {MAX_ANCHOR_USES}")
     crowded = coarse.where(f"home = {_CROWDED}").select(*whole.columns)
-    return coarse.where(f"home != {_CROWDED}").unionByName(_narrow(crowded, window, window, "false"))
+    return coarse.where(f"home != {_CROWDED}").unionByName(
+        _narrow(crowded, window, window, "false")
+    )
 
 
 def _narrow(stretches: DataFrame, window: int, anchor_words: int, is_crowded: str) -> DataFrame:
@@ -71,7 +73,9 @@ def _narrow(stretches: DataFrame, window: int, anchor_words: int, is_crowded: st
 def _anchor_runs(batch: pa.RecordBatch, window: int, anchor_words: int) -> pa.RecordBatch:
     """The runs of windows, `first` to `last`, that have one anchor; `uses` is 2 if it recurs."""
     words = hash_words(batch["text"])
-    anchors, places = _sliding_minimum(words.shingles(range(anchor_words)), window - anchor_words + 1)
+    anchors, places = _sliding_minimum(
+        words.shingles(range(anchor_words)), window - anchor_words + 1
+    )
     rows, starts = words.starts(window)
     anchors, places = anchors[starts], places[starts]
     opens = np.ones(len(rows), bool)

@@ -58,8 +58,8 @@ def find_personal_data(
     )
     base = """transform(filter(mentions, m -> m.kind IS NOT NULL), m -> struct(
         m.kind AS kind, m.start AS start, m.end AS end, false AS learned, 1D AS confidence))"""
-    ordered = f"""sort_array(transform({base} || nvl(more, array()),
-                                       span -> struct({_KIND_ORDER} AS place, span AS span))).span"""
+    ordered = f"""sort_array(transform(
+        {base} || nvl(more, array()), span -> struct({_KIND_ORDER} AS place, span AS span))).span"""
     documents = lookup(scanned, learned, ["doc_id"]).selectExpr("doc_id", f"{ordered} AS spans")
     return PersonalData(documents, patterns)
 

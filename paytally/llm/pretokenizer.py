@@ -40,7 +40,9 @@ class Pretokenizer:
     def split(self, text: str) -> list[list[str] | int]:
         """In turn, the words between added tokens and the id of an added token."""
         parts = self._added.split(text)
-        return [self.added[part] if n % 2 else self._split_plain(part) for n, part in enumerate(parts)]
+        return [
+            self.added[part] if n % 2 else self._split_plain(part) for n, part in enumerate(parts)
+        ]
 
     def _split_plain(self, text: str) -> list[str]:
         if any(map(_depends_on_unicode_version, set(_BEYOND_LATIN.findall(text)))):

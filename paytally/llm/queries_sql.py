@@ -7,7 +7,8 @@ WITH payloads AS (
   FROM pages),
 referred AS (
   SELECT *, CASE WHEN payload_bytes >= 100
-                 THEN nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id) END AS refers_to
+                 THEN nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id)
+            END AS refers_to
   FROM payloads)
 SELECT page_id, payload_bytes, payload_digest,
        IF(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
@@ -21,23 +22,27 @@ WITH vectors AS (
 scores AS (
   SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.vector, c.vector)::BIGINT AS score
   FROM vectors q JOIN vectors c ON q.vec_id != c.vec_id WHERE q.vec_id % 50 = 0)
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+SELECT query_id,
+       (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
        vec_id, score
 FROM scores QUALIFY rank <= 5
 """
 
 WORDS_OUTSIDE_REPEATS = r"""
 WITH texts AS (
-  SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents),
+  SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+  FROM documents),
 words AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
 windows AS (
   SELECT *, IF(count(*) OVER ahead = 35, md5(string_agg(word, ' ') OVER ahead), NULL) AS sequence
-  FROM words WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 34 FOLLOWING)),
+  FROM words
+  WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)),
 counted AS (SELECT *, count(sequence) OVER (PARTITION BY sequence) > 1 AS repeats FROM windows),
 judged AS (
   SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS removed
   FROM counted)
 SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,
-       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), ''))
+         AS kept_sha256
 FROM documents LEFT JOIN judged USING (doc_id) GROUP BY doc_id
 """

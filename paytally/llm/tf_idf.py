@@ -62,7 +62,8 @@ class TfIdf:
 
     def describe(self, docs: DataFrame, function: Callable[[Vector], tuple], ddl: str) -> DataFrame:
         """`doc_id`, and the columns `ddl` that `function` makes of the document's vector."""
-        width, documents, floor, sent = self._shingle_words, self._documents, self._floor, self._sent
+        width, sent = self._shingle_words, self._sent
+        documents, floor = self._documents, self._floor
 
         def rows(batch: pa.RecordBatch) -> Iterator[tuple]:
             doc_ids = batch["doc_id"].to_pylist()

@@ -51,7 +51,10 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataFrame:
         raise ValueError("k must be at least 1")
     (queries, query_blocks), (candidates, candidate_blocks) = map(_in_blocks, (queries, candidates))
     asked = queries.selectExpr(
-        "block AS row", f"explode(sequence(0, {candidate_blocks - 1})) AS column", "vec_id", "vector"
+        "block AS row",
+        f"explode(sequence(0, {candidate_blocks - 1})) AS column",
+        "vec_id",
+        "vector",
     )
     indexed = candidates.selectExpr(
         f"explode(sequence(0, {query_blocks - 1})) AS row", "block AS column", "vec_id", "vector"
@@ -111,7 +114,11 @@ def _invert(vectors: pa.ListArray) -> Iterator[tuple[int, tuple[np.ndarray, np.n
 
 
 def _scatter(
-    scores: np.ndarray, askers: np.ndarray, factors: np.ndarray, rows: np.ndarray, weights: np.ndarray
+    scores: np.ndarray,
+    askers: np.ndarray,
+    factors: np.ndarray,
+    rows: np.ndarray,
+    weights: np.ndarray,
 ) -> None:
     """Add one term's postings, times each asking query's factor, to that query's scores."""
     if len(rows) * 8 < scores.shape[1]:

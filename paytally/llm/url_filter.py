@@ -86,8 +86,10 @@ def _split_urls(rows: DataFrame) -> DataFrame:
 
 
 def _apply_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """Adds `rule` and `verdict`. Each ending of a host is a join key, so rule lists can be large."""
-    rules = stage(rules.selectExpr("host AS ending", "path AS prefix", "verdict").dropna().distinct())
+    """Adds `rule` and `verdict`. A host's endings are join keys, so rule lists can be large."""
+    rules = stage(
+        rules.selectExpr("host AS ending", "path AS prefix", "verdict").dropna().distinct()
+    )
     deepest = rules.agg(F.expr("max(regexp_count(ending, '[.]')) + 1")).first()[0] or 1
     endings = ", ".join(f"substring_index(host, '.', -{n + 1})" for n in range(deepest))
     winners = (

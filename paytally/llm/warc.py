@@ -109,8 +109,9 @@ def _with_revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
         digests.groupBy("digest")
         .agg(F.expr("min(page_id) AS refers_to"), F.expr("max(page_id) AS last"))
         .where("refers_to < last")
+        .drop("last")
     )
-    revisits = lookup(digests, shared.drop("last"), ["digest"], "inner").where("page_id > refers_to")
+    revisits = lookup(digests, shared, ["digest"], "inner").where("page_id > refers_to")
     return pages.join(stage(revisits.distinct()), ["page_id", "digest"], "left")
 
 

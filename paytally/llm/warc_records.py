@@ -7,7 +7,9 @@ import uuid
 from typing import NamedTuple
 from urllib.parse import quote
 
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BLANK_LINE = b"\r\n\r\n"
 
@@ -22,7 +24,12 @@ class Record(NamedTuple):
 
 
 def format_record(
-    page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str
+    page_id: int | None,
+    url: str | None,
+    payload: bytes,
+    digest: str,
+    refers_to: int | None,
+    date: str,
 ) -> bytes:
     """A response with its payload or, if it `refers_to` another page, a revisit without."""
     is_revisit = refers_to is not None

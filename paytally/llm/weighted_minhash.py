@@ -23,7 +23,7 @@ class WeightedSampler:
         self._multipliers = rng.integers(-(2**31), 2**31, (_DRAWS, samples, 1), np.int32) | 1
 
     def sample(self, vector: Vector) -> np.ndarray:
-        """One 64-bit value per sample, for the winning shingle and the step that its weight is on."""
+        """One 64-bit value per sample, for the winning shingle and the step of its weight."""
         seeds = mix(vector.shingles.view(np.uint64) ^ self._salts).astype(np.int32) | 1
         log_weights = np.log(vector.weights, dtype=np.float32)
         samples = np.arange(self._multipliers.shape[1])

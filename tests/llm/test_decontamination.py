@@ -31,7 +31,9 @@ def test_the_blocks_find_every_fingerprint_within_the_radius(spark, rng, radius)
     stored = [rng.getrandbits(64) for _ in range(300)]
     probes = [bits ^ sum(1 << b for b in rng.sample(range(64), radius)) for bits in stored]
     index, asked = (
-        spark.createDataFrame([(n, signed(x)) for n, x in enumerate(side)], "n int, fingerprint long")
+        spark.createDataFrame(
+            [(n, signed(x)) for n, x in enumerate(side)], "n int, fingerprint long"
+        )
         for side in (stored, probes)
     )
     met = with_block_keys(index, "1", radius).join(with_block_keys(asked, "1"), ["key", "n"])

@@ -39,7 +39,9 @@ def test_unusable_embeddings_take_no_part(spark):
     rows += [(4 + n, [1.0, odd]) for n, odd in enumerate([None, math.nan, math.inf, -math.inf])]
     usable = quantize(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
     assert dict(usable.collect()) == {1: [128, -1], 2: [256]}
-    assert sorted(map(tuple, top_k(usable, usable).collect())) == [(1, 1, 2, 32768), (2, 1, 1, 32768)]
+    assert sorted(map(tuple, top_k(usable, usable).collect())) == [
+        (1, 1, 2, 32768), (2, 1, 1, 32768)
+    ]
 
 
 def test_an_empty_side_gives_no_rows(spark):

@@ -64,4 +64,6 @@ def test_the_trees_generalize_to_unseen_sites(spark, rng):
 
 def test_empty_tables(spark):
     assert filter_urls(pages(spark, []), rules(spark, URL_RULES)).collect() == []
-    assert filter_urls(pages(spark, [(1, "http://a/")]), rules(spark, [])).first().verdict == "allow"
+    assert filter_urls(
+        pages(spark, [(1, "http://a/")]), rules(spark, [])
+    ).first().verdict == "allow"
