@@ -46,9 +46,9 @@ def test_append_binds_by_name_and_fills_defaults(office, batch):
 def test_replacing_runs_hides_only_their_earlier_rows(office, batch):
     office.put(tables.TOTALS, total(1, 8, 1), total(2, 9, 1))
     for _ in range(2):
-        office.books.publish(Append(tables.TOTALS, batch, replacing_runs=[2, 3]))
+        office.books.publish(Append(tables.TOTALS, batch, replacing=[2, 3]))
     assert office.rows(tables.TOTALS, "ctrl_idx", "id_empleado") == [(1, 8), (2, 1), (3, 2)]
-    office.books.publish(Append(tables.TOTALS, batch.limit(0), replacing_runs=[3, 4]))
+    office.books.publish(Append(tables.TOTALS, batch.limit(0), replacing=[3, 4]))
     assert office.rows(tables.TOTALS, "ctrl_idx", "id_empleado") == [(1, 8), (2, 1)]
     office.books.compact(tables.TOTALS)
     assert office.rows(tables.TOTALS, "ctrl_idx", "id_empleado") == [(1, 8), (2, 1)]
