@@ -20,6 +20,9 @@ def with_simhash(rows: DataFrame, features: str, max_features: int) -> DataFrame
     digits = max(max_features, 1).bit_length()
     # Missing inputs vote for and against in turn, so the count's top digit is the majority.
     inputs = [f"coalesce(get({features}, {k}), {-(k % 2)}L)" for k in range(2**digits - 1)]
+    # A lambda keeps this layer out of whole-stage code generation. Fused with the adders, it would
+    # make one method too large for the JVM to compile, and run some twenty times slower.
+    inputs[0] = f"coalesce(transform(array({inputs[0]}), hash -> hash)[0], 0L)"
     terms = [inputs, *([] for _ in range(digits - 1))]
     while not terms[-1]:
         named = [[f"_digit_{d}_{k}" for k in range(len(same))] for d, same in enumerate(terms)]
