@@ -38,11 +38,15 @@ CONTROL_TOTALS = RunningTable(
     },
 )
 
+# Part of the stream's stored state: a stream that has run cannot resume with another number.
+_SALTS = 8
+
 
 def alert_double_payments(books: Warehouse, transfers: Feed, cheques: Feed) -> DataFrame:
     """Raise one alert per transfer and cheque that pay a person the same amount for a period.
 
-    Either may arrive first, by any delay. The feed of transfers sets the interval.
+    Either may arrive first, by any delay. The feed of transfers sets the interval. Transfers are
+    salted and the far fewer cheques repeated, so the pairs of a hot payment form in several tasks.
     """
     payment = ["id_empleado", *PERIOD, "monto"]
     is_real = "id_empleado != 0 AND monto > 0"
@@ -53,9 +57,11 @@ def alert_double_payments(books: Warehouse, transfers: Feed, cheques: Feed) -> D
         .join(live_runs(books.read(tables.RUNS)), "ctrl_idx")
         .select("num_cheque", "ctrl_idx", *payment)
         .distinct()
+        .selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS salt")
     )
+    salted = sent.selectExpr("id", *payment, f"pmod(hash(id), {_SALTS}) AS salt")
     publish_batches(
-        sent.select("id", *payment).join(written, payment),
+        salted.join(written, [*payment, "salt"]).drop("salt"),
         books,
         DOUBLE_PAYMENTS.name,
         lambda alerts, _: [Append(DOUBLE_PAYMENTS, alerts)],
