@@ -73,11 +73,12 @@ def _repeats(docs: DataFrame, max_edits: int, min_length: int) -> DataFrame:
     """For each document that loses lines, the numbers of its `exact` and its `near` repeats."""
     if min_length <= max_edits:
         raise ValueError("min_length must exceed max_edits, so that no segment is empty")
-    lines = _lines(docs)
+    keys = F.expr(_keys(max_edits, min_length)).alias("keys")
+    lines = stage(_lines(docs).select("place", *_IDENTITY, keys))
     distinct = stage(
-        lines.withColumn("keys", F.expr(_keys(max_edits, min_length)))
-        .groupBy(*_IDENTITY)
-        .agg(F.expr("min(place) AS place"), F.expr("count(*) AS n"), F.expr("first(keys) AS keys"))
+        lines.groupBy(*_IDENTITY).agg(
+            F.expr("min(place) AS place"), F.expr("count(*) AS n"), F.expr("first(keys) AS keys")
+        )
     )
     near = _near_lines(docs, stage(_probe_index(distinct, max_edits + 1)), max_edits)
     repeated = distinct.where("n > 1").selectExpr(*_IDENTITY, "place AS earliest")
@@ -95,15 +96,22 @@ def _repeats(docs: DataFrame, max_edits: int, min_length: int) -> DataFrame:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """The lines that are not blank, each with its `place` and a 128-bit identity."""
+    """The lines that are not blank, each with its `place` and a 128-bit identity.
+
+    `wide` has four bytes per character, so that a substring is found without walking the line.
+    """
     return (
         docs.where("doc_id IS NOT NULL")
         .selectExpr("doc_id", f"posexplode({_LINES}) AS (line_no, raw)")
         .selectExpr("struct(doc_id, line_no) AS place", f"btrim(raw, {_PADDING}) AS line")
         .where("line != ''")
         .selectExpr(
-            "*", "length(line) AS size", "xxhash64(line) AS hash_a", "xxhash64(1, line) AS hash_b"
+            "place",
+            "xxhash64(line) AS hash_a",
+            "xxhash64(1, line) AS hash_b",
+            "encode(line, 'UTF-32') AS wide",
         )
+        .selectExpr("*", "int(length(wide) div 4) AS size")
     )
 
 
@@ -123,7 +131,8 @@ def _keys(max_edits: int, min_length: int) -> str:
         width = f"int(({min_length} + {of_class} * {class_width}) div {max_edits + 1})"
         from_end = max_edits + 1 - segment
         start = f"{segment} * {width}" if segment < from_end else f"size - {from_end} * {width}"
-        return f"xxhash64({of_class}, {segment}, substr(line, {start} + {shift + 1}, {width}))"
+        piece = f"substr(wide, 4 * ({start} + {shift}) + 1, 4 * {width})"
+        return f"xxhash64({of_class}, {segment}, {piece})"
 
     spots = [
         (segment, shift)
