@@ -29,9 +29,9 @@ def banded_edit_distance(a: Column, b: Column, max_edits: int) -> Column:
 
     # What both strings start and end with costs nothing, so only the rest is walked.
     distance = let(
-        _shared_length(a, b, F.left, shorter),
+        shared_length(a, b, F.left, shorter),
         lambda head: let(
-            _shared_length(a, b, F.right, shorter - head), lambda tail: between(head, tail)
+            shared_length(a, b, F.right, shorter - head), lambda tail: between(head, tail)
         ),
     )
     return F.when(F.abs(F.length(a) - F.length(b)) <= max_edits, distance).otherwise(max_edits + 1)
@@ -102,7 +102,7 @@ def _walk_band(rows: Column, columns: Column, max_edits: int) -> Column:
     )
 
 
-def _shared_length(a: Column, b: Column, end: Callable, limit: Column) -> Column:
+def shared_length(a: Column, b: Column, end: Callable, limit: Column) -> Column:
     """How many characters both strings share at one `end`, by binary search up to `limit`."""
     return let(
         limit,

@@ -1,26 +1,21 @@
 """Removing lines that repeat an earlier line exactly or within a few edits.
 
-This is a segment-partition edit join (Li et al., "Pass-Join", VLDB 2012) in DataFrame operations
-only. A line is cut into `max_edits` + 1 segments, of which the edits must spare one. Segments are
-indexed by length class and position, and every line probes that index with the few substrings
-that a spared segment can have moved to.
-
-Equal lines are collapsed first, and only hashes travel until two lines share a segment. No pairs
-are listed: a semi join stops at a line's first earlier neighbour.
+Everything runs as DataFrame operations. Equal lines are collapsed by their hashes, and the distinct
+ones go through the segment-partition join of `edit_join`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paytally.llm.corpus import stage, texts
-from paytally.llm.edit_distance import banded_edit_distance, bigram_parity, let, parities_allow
+from paytally.llm.edit_distance import let
+from paytally.llm.edit_join import Segmentation, near_lines
 from paytally.operators.joins import lookup
 
-# The lines under one index key are divided into blocks of about this many.
-LINES_PER_BLOCK = 1_000
-
 _LINES = r"split(text, '\n')"
 _PADDING = r"' \t\r'"
 _IDENTITY = ["hash_a", "hash_b"]
@@ -71,16 +66,14 @@ def _without(text: Column, line_numbers: Column) -> Column:
 
 def _repeats(docs: DataFrame, max_edits: int, min_length: int) -> DataFrame:
     """For each document that loses lines, the numbers of its `exact` and its `near` repeats."""
-    if min_length <= max_edits:
-        raise ValueError("min_length must exceed max_edits, so that no segment is empty")
-    keys = F.expr(_keys(max_edits, min_length)).alias("keys")
-    lines = stage(_lines(docs).select("place", *_IDENTITY, keys))
+    cut = Segmentation(max_edits, min_length, class_width=8 * max(max_edits, 1))
+    lines = stage(cut.with_keys(_lines(docs), "line"))
     distinct = stage(
         lines.groupBy(*_IDENTITY).agg(
             F.expr("min(place) AS place"), F.expr("count(*) AS n"), F.expr("first(keys) AS keys")
         )
     )
-    near = _near_lines(docs, stage(_probe_index(distinct, max_edits + 1)), max_edits)
+    near = near_lines(distinct.selectExpr("*", "0 AS crowd"), partial(_read_lines, docs), cut)
     repeated = distinct.where("n > 1").selectExpr(*_IDENTITY, "place AS earliest")
     return (
         lookup(lines.select(*_IDENTITY, "place"), repeated, _IDENTITY, "inner")
@@ -96,98 +89,18 @@ def _repeats(docs: DataFrame, max_edits: int, min_length: int) -> DataFrame:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """The lines that are not blank, each with its `place` and a 128-bit identity.
-
-    `wide` has four bytes per character, so that a substring is found without walking the line.
-    """
+    """The lines that are not blank, each with its `place` and a 128-bit identity."""
     return (
         docs.where("doc_id IS NOT NULL")
         .selectExpr("doc_id", f"posexplode({_LINES}) AS (line_no, raw)")
         .selectExpr("struct(doc_id, line_no) AS place", f"btrim(raw, {_PADDING}) AS line")
         .where("line != ''")
-        .selectExpr(
-            "place",
-            "xxhash64(line) AS hash_a",
-            "xxhash64(1, line) AS hash_b",
-            "encode(line, 'UTF-32') AS wide",
-        )
-        .selectExpr("*", "int(length(wide) div 4) AS size")
+        .selectExpr("*", "xxhash64(line) AS hash_a", "xxhash64(1, line) AS hash_b", "0 AS crowd")
     )
 
 
-def _keys(max_edits: int, min_length: int) -> str:
-    """SQL for the index keys that a line probes, beginning with those of its own segments.
-
-    Lines of one length class have segments of one width, half of them laid out from the start
-    and half from the end. Some segment i is spared with at most i edits before it and at most
-    `max_edits` - i after it, which bounds how far it can have shifted from its own end.
-    """
-    class_width = 8 * max(max_edits, 1)
-
-    def length_class(size: str) -> str:
-        return f"int(greatest({size} - {min_length}, 0) div {class_width})"
-
-    def key(of_class: str, segment: int, shift: int) -> str:
-        width = f"int(({min_length} + {of_class} * {class_width}) div {max_edits + 1})"
-        from_end = max_edits + 1 - segment
-        start = f"{segment} * {width}" if segment < from_end else f"size - {from_end} * {width}"
-        piece = f"substr(wide, 4 * ({start} + {shift}) + 1, 4 * {width})"
-        return f"xxhash64({of_class}, {segment}, {piece})"
-
-    spots = [
-        (segment, shift)
-        for shift in sorted(range(-max_edits, max_edits + 1), key=abs)
-        for segment in range(abs(shift), max_edits + 1 - abs(shift))
-    ]
-
-    def keys(of_class: str) -> str:
-        return f"array({', '.join(key(of_class, *spot) for spot in spots)})"
-
-    own, lowest, highest = (length_class(f"size + {by}") for by in (0, -max_edits, max_edits))
-    neighbouring = f"({lowest} + {highest} - {own})"
-    return f"""CASE WHEN size < {min_length} THEN array()
-                    WHEN {lowest} = {highest} THEN {keys(own)}
-                    ELSE {keys(own)} || {keys(neighbouring)} END"""
-
-
-def _probe_index(distinct: DataFrame, segments: int) -> DataFrame:
-    """The probes that meet an earlier line, with their key's first line and number of blocks."""
-    probes = distinct.selectExpr("place", "posexplode(keys) AS (number, key)").selectExpr(
-        "key", "place.*", f"number < {segments} AS indexed"
-    )
-    index = (
-        probes.where("indexed")
-        .groupBy("key")
-        .agg(
-            F.expr("min(struct(doc_id, line_no)) AS leader"),
-            F.expr(f"int(ceil(count(*) / {LINES_PER_BLOCK})) AS blocks"),
-        )
-    )
-    return (
-        lookup(probes, index, ["key"], "inner")
-        .selectExpr("key", "struct(doc_id, line_no) AS place", "indexed", "leader", "blocks")
-        .where("leader < place")
-    )
-
-
-def _near_lines(docs: DataFrame, hits: DataFrame, max_edits: int) -> DataFrame:
-    """The places of the lines that are close to an earlier line, perhaps more than once."""
-    suspects = stage(_read_lines(docs, hits.selectExpr("inline(array(place, leader))")))
-    probes = hits.join(suspects, "place")
-    leaders = hits.selectExpr("key", "leader AS place", "0 AS block").distinct()
-    followers = hits.where("indexed").selectExpr(
-        "key", "place", "pmod(hash(place), blocks) AS block"
-    )
-    postings = leaders.unionByName(followers).join(suspects, "place")
-    # One block settles a crowd of lines that are all alike; only the rest tries the other blocks.
-    settled = stage(_with_earlier_match(probes.selectExpr("*", "0 AS block"), postings, max_edits))
-    unsettled = hits.where("blocks > 1").join(settled, "place", "anti").join(suspects, "place")
-    retries = unsettled.selectExpr("*", "explode(sequence(1, blocks - 1)) AS block")
-    return stage(settled.unionByName(_with_earlier_match(retries, postings, max_edits)))
-
-
 def _read_lines(docs: DataFrame, places: DataFrame) -> DataFrame:
-    wanted = places.groupBy("doc_id").agg(F.expr("collect_set(line_no) AS wanted"))
+    wanted = places.groupBy("place.doc_id").agg(F.expr("collect_set(place.line_no) AS wanted"))
     return (
         docs.join(wanted, "doc_id")
         .selectExpr("doc_id", "wanted", f"{_LINES} AS lines")
@@ -196,15 +109,4 @@ def _read_lines(docs: DataFrame, places: DataFrame) -> DataFrame:
                     struct(doc_id, n AS line_no) AS place,
                     btrim(get(lines, n), {_PADDING}) AS line)))"""
         )
-        .withColumns({"size": F.length("line"), "sketch": bigram_parity(F.col("line"))})
-    )
-
-
-def _with_earlier_match(probes: DataFrame, postings: DataFrame, max_edits: int) -> DataFrame:
-    others = postings.toDF(*(f"other_{name}" for name in postings.columns))
-    plausible = parities_allow(F.col("sketch"), F.col("other_sketch"), max_edits) & F.expr(
-        f"abs(size - other_size) <= {max_edits} AND other_place < place"
     )
-    close = banded_edit_distance(F.col("line"), F.col("other_line"), max_edits) <= max_edits
-    same_block = F.expr("key = other_key AND block = other_block")
-    return probes.join(others, same_block & F.when(plausible, close), "semi").select("place")

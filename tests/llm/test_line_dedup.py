@@ -3,7 +3,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from paytally.llm import line_dedup
+from paytally.llm import edit_join
 from paytally.llm.edit_distance import banded_edit_distance, bigram_parity, parities_allow
 from paytally.llm.line_dedup import dedup_lines
 from tests.llm.support import by_id, documents, prose
@@ -62,7 +62,7 @@ def test_the_banded_distance_is_exact_up_to_its_threshold(spark, rng, max_edits)
 
 @pytest.mark.parametrize("max_edits, min_length, block", [(2, 20, 1000), (3, 4, 3), (1, 10, 2)])
 def test_lines_go_as_by_brute_force(spark, rng, monkeypatch, max_edits, min_length, block):
-    monkeypatch.setattr(line_dedup, "LINES_PER_BLOCK", block)
+    monkeypatch.setattr(edit_join, "LINES_PER_BLOCK", block)
     bases = ["".join(rng.choices("abcé ", k=size)) for size in range(2, 60, 2)]
     rows = [
         (doc_id, "\n".join(edited(rng, rng.choice(bases), rng.randrange(5)) for _ in range(8)))
@@ -74,6 +74,23 @@ def test_lines_go_as_by_brute_force(spark, rng, monkeypatch, max_edits, min_leng
     )
 
 
+def test_a_template_crowd_is_split_by_what_varies(spark, rng, monkeypatch):
+    monkeypatch.setattr(edit_join, "LINES_PER_BLOCK", 50)
+    compared, match = [], edit_join._with_earlier_match
+
+    def record(probes, postings, max_edits):
+        compared.append(probes.agg(F.max("block")).first()[0])
+        return match(probes, postings, max_edits)
+
+    monkeypatch.setattr(edit_join, "_with_earlier_match", record)
+    before, after = prose(rng, 20), prose(rng, 9)
+    lines = [f"{before} {prose(rng, 3)} {after}" for _ in range(3_000)]
+    lines += [edited(rng, line, 2, "XYZ") for line in lines[::100]]
+    result = dedup_lines(documents(spark, enumerate(lines)))
+    assert sorted(by_id(result.where("text = ''"))) == list(range(3_000, 3_030))
+    assert compared == [0, 0]
+
+
 def test_odd_rows_and_counts(spark, rng, plans):
     long = prose(rng, 30_000)
     footer = "All rights reserved, 2024 edition"
