@@ -51,21 +51,21 @@ class BpeTokenizer:
         self._ids = pa.array(list(tokens), pa.int32())
         self._spellings = pa.array([spell(token) for token in tokens.values()])
 
-    def encode(self, docs: DataFrame, packed: bool = False) -> DataFrame:
+    def encode(self, docs: DataFrame, packed: bool = False, decoded: bool = False) -> DataFrame:
         """Per input row, `doc_id` and the `ids` of its whole text; none for a null or empty one.
 
-        They are an array or, if `packed`, bytes of little-endian unsigned 32-bit integers.
+        They are an array or, if `packed`, bytes of little-endian unsigned 32-bit integers. With
+        `decoded`, the same pass adds the `text` that `decode` makes of them.
         """
 
         def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in small_batches(batches):
                 ids = self._encode(batch["text"].to_pylist())
-                yield pa.record_batch(
-                    {"doc_id": batch["doc_id"], "ids": _pack(ids) if packed else ids}
-                )
+                columns = {"doc_id": batch["doc_id"], "ids": _pack(ids) if packed else ids}
+                yield pa.record_batch(columns | ({"text": self._decode(ids)} if decoded else {}))
 
-        ids_type = "binary" if packed else "array<int>"
-        return texts(docs).mapInArrow(encode_batches, f"doc_id long, ids {ids_type}")
+        ddl = f"doc_id long, ids {'binary' if packed else 'array<int>'}" + ", text string" * decoded
+        return texts(docs).mapInArrow(encode_batches, ddl)
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Per input row, `doc_id` and `ids` in either form, and the `text` that they stand for.

@@ -98,9 +98,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its number of tokens and digests of their ids and of the decoded text."""
-    tokenizer = standard_tokenizer()
-    encoded = tokenizer.encode(read_table(spark, data_dir, "documents"), packed=True)
-    return tokenizer.decode(encoded).selectExpr(
+    docs = read_table(spark, data_dir, "documents")
+    return standard_tokenizer().encode(docs, packed=True, decoded=True).selectExpr(
         "doc_id",
         "length(ids) div 4 AS n_tokens",
         "sha2(ids, 256) AS ids_sha256",

@@ -87,6 +87,8 @@ def small_batches(batches: Iterable[pa.RecordBatch], by: str = "text") -> Iterat
         for start, stop in pairwise([0, *cuts, len(batch)]):
             if stop > start:
                 yield batch.slice(start, stop - start)
+    # A worker outlives its task, and would keep the freed memory while other steps run.
+    pa.default_memory_pool().release_unused()
 
 
 def batch_of(rows: Sequence[Sequence], schema: pa.Schema) -> pa.RecordBatch:

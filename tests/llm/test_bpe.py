@@ -51,7 +51,8 @@ def test_decoding_skips_what_is_no_token(spark):
     decoded = tokenizer.decode(spark.createDataFrame(rows, "doc_id long, ids array<int>"))
     assert [row.text for row in decoded.collect()] == ["ab", "", "\ufffd"]
     assert tokenizer.decode(tokenizer.encode(documents(spark, []))).collect() == []
-    assert tokenizer.encode(documents(spark, [(1, "")]), packed=True).first().ids == b""
+    packed = tokenizer.encode(documents(spark, [(1, ""), (2, "a")]), packed=True)
+    assert tokenizer.decode(packed).collect() == [(1, b"", ""), (2, b"\x40\0\0\0", "a")]
 
 
 def test_the_sample_digests(spark, sample_dir):
