@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +18,10 @@ from paytally.plans import audits, bank, cheque_book, payroll, reconciliation, r
 from paytally.scratch import temporary_stages
 from paytally.sources.warehouse import Replace, Warehouse
 
-# What a backfill set out to load: files with their layout, and the periods of pending runs.
+# What a backfill set out to load: files with their layout, and pending runs.
 BACKLOG = tables.Table(
-    "backlog", {"ruta": "string", "hoja": "string", "anio": "int", "quincena": "string"}
+    "backlog",
+    {"ruta": "string", "hoja": "string", "anio": "int", "quincena": "string", "ctrl_idx": "bigint"},
 )
 
 # Sorts after every real period, so that files without one come last.
@@ -60,20 +62,14 @@ def replay_full_cycle(
 def _backlog(books: Warehouse) -> DataFrame:
     waiting = books.read(tables.SHEETS).join(books.read(tables.FILE_LOG), "ruta", "left_anti")
     requested = find_runs(books.read(tables.RUNS), PENDING).selectExpr(
-        f"'{layouts.ROSTER.sheet}' AS hoja", *PERIOD
+        f"'{layouts.ROSTER.sheet}' AS hoja", *PERIOD, "ctrl_idx"
     )
     files = file_periods(waiting, books.read(tables.CALENDAR))
     return files.unionByName(requested, allowMissingColumns=True)
 
 
 def _steps(backlog: DataFrame) -> Iterator[tuple[str, Step]]:
-    backlog = backlog.withColumn("period", F.nvl(period_name(), F.lit(_NO_PERIOD)))
-    for period, waiting in sorted(backlog.groupBy("period").agg(F.collect_set("hoja")).collect()):
-        if layouts.ROSTER.sheet in waiting:
-            yield f"{period}/payroll", partial(payroll.load_payroll, through=period)
-        if layouts.TRANSFERS.sheet in waiting:
-            files = backlog.where(F.col("period") == period)
-            yield f"{period}/transfers", partial(bank.load_transfers, files=files)
+    yield from _period_loads(backlog.withColumn("period", F.nvl(period_name(), F.lit(_NO_PERIOD))))
     yield "registers", cheque_book.import_cheques
     yield "cheques", partial(cheque_book.issue_cheques, link_imported=True)
     # Only the new movements of daily statements update cheques, so those go first.
@@ -83,6 +79,28 @@ def _steps(backlog: DataFrame) -> Iterator[tuple[str, Step]]:
     yield "report", reports.monthly_payment_report
 
 
+def _period_loads(backlog: DataFrame) -> Iterator[tuple[str, Step]]:
+    """Each period's payrolls, then its transfers.
+
+    A load takes runs by id and files by path. Where that is period order too, consecutive loads
+    of one kind are done as one, with the same result.
+    """
+    loads = (
+        layouts.rows_of(backlog, layouts.ROSTER, layouts.TRANSFERS)
+        .groupBy("period", F.isnull("ctrl_idx").alias("is_transfer"))
+        .agg(F.expr("min(ctrl_idx) AS first_run"), F.expr("max(ctrl_idx) AS last_run"))
+    )
+    for load, following in pairwise([*sorted(loads.collect()), None]):
+        same_kind = following and following.is_transfer == load.is_transfer
+        if same_kind and (load.is_transfer or load.last_run < following.first_run):
+            continue
+        if load.is_transfer:
+            files = backlog.where(F.col("period") <= load.period)
+            yield f"{load.period}/transfers", partial(bank.load_transfers, files=files)
+        else:
+            yield f"{load.period}/payroll", partial(payroll.load_payroll, through=load.period)
+
+
 def _progress(books: Warehouse) -> DataFrame:
     """Per period, how many runs are live or cancelled, and how the backlog's files fared."""
     runs = books.read(tables.RUNS).selectExpr(*PERIOD, "true AS is_run", *_STATE)
