@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,17 +23,23 @@ def texts(docs: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Write `rows` to the shared folder, and have Spark release the shuffles that led to them.
+    """Compute `rows` once into the shared folder, and read them from there."""
+    with releasing_shuffles(rows.sparkSession):
+        return materialize(rows)
+
 
-    A job of several steps then needs the disk of its largest step, not that of all together.
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark release the shuffle files of each write in this block as soon as it is done.
+
+    A job of several steps then needs the local disk of its largest step, not of all together.
     """
-    conf = rows.sparkSession.conf
-    before = conf.get(_RELEASE_SHUFFLES)
-    conf.set(_RELEASE_SHUFFLES, "true")
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        return materialize(rows)
+        yield
     finally:
-        conf.set(_RELEASE_SHUFFLES, before)
+        spark.conf.set(_RELEASE_SHUFFLES, before)
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int) -> DataFrame:

@@ -5,7 +5,7 @@ equal windows share a shard. Each shard becomes a suffix automaton. Text streame
 matching statistics, and from those the maximal repeated spans.
 
 A small reference is broadcast, and whole documents stream past it where they lie. A larger one
-would have to pass through the Spark driver and meet every document once per shard, so there each
+would have to pass through a single machine and meet every document once per shard, so there each
 passage travels to the automaton of its shard instead. The result is the same.
 """
 
