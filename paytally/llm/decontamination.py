@@ -128,7 +128,7 @@ def _candidates(
         .selectExpr("*", f"inline(array({all_sizes})) AS (width, stride)")
     )
     starts = (
-        with_block_keys(_fingerprint_windows(sized_docs, widest).drop("words"), "width")
+        with_block_keys(_fingerprint_windows(sized_docs, widest), "width")
         .join(broadcast_if_small(index, MAX_BROADCAST_KEYS), "key")
         .where(f"bit_count(fingerprint ^ item_fingerprint) <= {radius}")
         .groupBy("doc_id")
@@ -153,21 +153,30 @@ def _fingerprint_windows(rows: DataFrame, widest: int) -> DataFrame:
         "*",
         """explode(IF(size(words) < width, array(), sequence(0, size(words) - width, stride)))
            AS position""",
-    ).selectExpr("*", "slice(words, position + 1, width) AS window")
+    ).selectExpr("* EXCEPT (words)", "slice(words, position + 1, width) AS window")
     return with_simhash(windows, "window", widest)
 
 
 def _similarities(stretches: DataFrame, items: DataFrame, shingle_words: int) -> DataFrame:
-    """The weighted Jaccard `similarity` of each distinct `wording` to its item."""
+    """The weighted Jaccard `similarity` of each distinct `wording` to its item, if above 0."""
     width = f"least({shingle_words}, length)"
-    shingles = f"""explode(transform(sequence(1, greatest(size(words) - {width} + 1, 1)),
-                                     at -> xxhash64(slice(words, at, {width})))) AS shingle"""
-    of_items = items.selectExpr("item", shingles)
-    frequencies = of_items.groupBy("shingle").agg(F.expr("count(DISTINCT item) AS items"))
-    expected = stretches.select("wording", "item").join(of_items, "item")
+    shingles = f"""transform(sequence(1, greatest(size(words) - {width} + 1, 1)),
+                             at -> xxhash64(slice(words, at, {width})))"""
+    own = items.selectExpr("item", f"{shingles} AS expected")
+    frequencies = (
+        own.selectExpr("explode(array_distinct(expected)) AS shingle")
+        .groupBy("shingle")
+        .agg(F.expr("count(*) AS items"))
+    )
+    # Most candidates only have frequent words in common with their item, and no shingle.
+    related = (
+        stretches.selectExpr("wording", "item", f"{shingles} AS seen")
+        .join(stage(own), "item")
+        .where("arrays_overlap(seen, expected)")
+    )
     counts = (
-        stretches.selectExpr("wording", shingles, "true AS found")
-        .unionByName(expected.selectExpr("wording", "shingle", "false AS found"))
+        related.selectExpr("*", "explode(map(true, seen, false, expected)) AS (found, shingles)")
+        .selectExpr("wording", "found", "explode(shingles) AS shingle")
         .groupBy("wording", "shingle")
         .agg(F.expr("count_if(found) AS in_text"), F.expr("count_if(NOT found) AS in_item"))
     )

@@ -16,13 +16,14 @@ def with_simhash(rows: DataFrame, features: str, max_features: int) -> DataFrame
     A bit is set if it is set in more than half of the hashes. All 64 votes are counted at once by
     a tree of full adders, one projection per layer, which Spark compiles to straight-line code.
     """
-    kept = [name for name in rows.columns if name != features]
+    # Spark gives a projection its own method only if it uses each of its inputs twice. Fused, the
+    # layers would be too large for the JVM to compile, and run several times slower.
+    kept = [f"greatest({name}, {name}) AS {name}" for name in rows.columns if name != features]
     digits = max(max_features, 1).bit_length()
     # Missing inputs vote for and against in turn, so the count's top digit is the majority.
-    inputs = [f"coalesce(get({features}, {k}), {-(k % 2)}L)" for k in range(2**digits - 1)]
-    # A lambda keeps this layer out of whole-stage code generation. Fused with the adders, it would
-    # make one method too large for the JVM to compile, and run some twenty times slower.
-    inputs[0] = f"coalesce(transform(array({inputs[0]}), hash -> hash)[0], 0L)"
+    inputs = [f"{-(k % 2)}L" for k in range(2**digits - 1)]
+    for k in range(max_features):
+        inputs[k] = f"coalesce(get({features}, {k}), {inputs[k]})"
     terms = [inputs, *([] for _ in range(digits - 1))]
     while not terms[-1]:
         named = [[f"_digit_{d}_{k}" for k in range(len(same))] for d, same in enumerate(terms)]

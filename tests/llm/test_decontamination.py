@@ -26,6 +26,12 @@ def test_a_fingerprint_is_the_majority_of_each_bit(spark, rng, most):
         assert fingerprint == signed(sum((2 * n > len(values)) << b for b, n in enumerate(votes)))
 
 
+def test_the_widest_adder_tree_is_small_enough_for_the_jvm_to_compile(spark, capsys):
+    rows = spark.range(9).selectExpr("id", "sequence(0, id) AS hashes")
+    with_simhash(rows, "hashes", decontamination.MAX_WINDOW).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8_000
+
+
 @pytest.mark.parametrize("radius", [3, 7, 9])
 def test_the_blocks_find_every_fingerprint_within_the_radius(spark, rng, radius):
     stored = [rng.getrandbits(64) for _ in range(300)]
