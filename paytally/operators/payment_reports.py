@@ -97,7 +97,7 @@ def monthly_payment_report(
 ) -> DataFrame:
     """One line per payment, transfer and cheque, naming all deposits of the payroll at once."""
     concepts = deposit_concepts(linked_deposits(movements, runs, days_of_grace=DAYS_LATE))
-    lines = lookup(_with_means(payments, runs, transfers, cheques), concepts, _PAYROLL)
+    lines = lookup(_with_means(payments, runs, transfers, cheques), materialize(concepts), _PAYROLL)
     return _report(lines, "n_conceptos", payment_method)
 
 

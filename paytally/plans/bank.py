@@ -65,10 +65,12 @@ def load_bank_files(
             return delivery.changes(load, user, year, period)
         judged, new = file_loads.new_daily_movements(books, delivery.sheets)
         new = materialize(tables.MOVEMENTS.conform(new))
-        claims = materialize(claims_on(books, books.read(tables.MOVEMENTS).unionByName(new), year))
+        stored = books.read(tables.MOVEMENTS)
+        claims = materialize(claims_on(books, stored.unionByName(new), year))
+        overdue = claims.join(deposits.unlinked_deposits(stored), deposits.AMOUNT_AND_DAY, "semi")
         links, load = together(
             spark,
-            lambda: link_stored_deposits(books, claims),
+            lambda: link_stored_deposits(books, overdue),
             lambda: file_loads.book_movements(books, judged, deposits.match_deposits(new, claims)),
         )
         return [*links, *delivery.changes(load, user, year, period)]
