@@ -6,6 +6,8 @@ import re
 import string
 from collections.abc import Iterator
 
+import regex
+
 KINDS = ("email", "ip", "card", "phone")
 
 _MAILBOX_LETTERS = string.ascii_letters + string.digits + "._%+-"
@@ -19,7 +21,7 @@ _TELLTALE = re.compile(r"[0-9@]")
 _NUMBER_GROUPS_OR_TOKEN = re.compile(
     r"\(?[0-9]++(?:[ ().-]{1,2}[0-9]++){1,7}(?![\w@])|\w++(?:[.@+/-]\w++)*+"
 )
-_CONTEXT_TOKEN = re.compile(r"\w+|[^\w\s]")
+_WORD = regex.compile(r"[\p{L}\p{M}\p{N}]+")
 _SHORTEST_IDENTIFIER = 6
 _CONTEXT_CHARS = 120
 
@@ -60,9 +62,9 @@ def mentions(text: str) -> list[tuple[str | None, int, int]]:
 
 
 def context_patterns(text: str, start: int, end: int) -> list[str]:
-    """The lexical patterns around a span, such as "call me at _", in lower case."""
-    before = _CONTEXT_TOKEN.findall(text[max(start - _CONTEXT_CHARS, 0) : start].lower())
-    after = _CONTEXT_TOKEN.findall(text[end : end + _CONTEXT_CHARS].lower())
+    """The lexical patterns around a span, such as "call me at _": lower-case words only."""
+    before = _WORD.findall(text[max(start - _CONTEXT_CHARS, 0) : start].lower())
+    after = _WORD.findall(text[end : end + _CONTEXT_CHARS].lower())
     patterns = (
         " ".join([*before[len(before) - left :], "_", *after[:right]])
         for left, right in ((1, 0), (2, 0), (3, 0), (1, 1), (0, 2))

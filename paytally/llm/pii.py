@@ -18,11 +18,14 @@ from pyspark.sql import functions as F
 
 from paytally.llm.corpus import map_texts, stage, texts
 from paytally.llm.identifiers import KINDS, context_patterns, mentions
+from paytally.llm.pattern_counts import count_occurrences
 from paytally.operators.joins import lookup
 
+OTHER = "other"
+
 _MENTIONS = """doc_id long, mentions array<struct<
     kind: string, start: int, end: int, instance: string, patterns: array<string>>>"""
-_KIND_ORDER = f"array_position(array{KINDS}, span.kind)"
+_KIND_ORDER = f"array_position(array{(*KINDS, OTHER)}, span.kind)"
 
 
 class PersonalData(NamedTuple):
@@ -33,24 +36,34 @@ class PersonalData(NamedTuple):
 
 
 def find_personal_data(
-    docs: DataFrame, min_confidence: float = 0.6, doubt: float = 3.0, max_iterations: int = 4
+    docs: DataFrame,
+    min_confidence: float = 0.6,
+    doubt: float = 3.0,
+    min_specificity: float = 0.05,
+    max_iterations: int = 4,
 ) -> PersonalData:
     """The spans of every input row, and the patterns that were learnt.
 
     A span has `kind`, `start`, `end` (code points, end exclusive), `learned` and `confidence`.
-    Spans are ordered by kind (email, ip, card, phone) and start. Base spans always stay.
+    Spans are ordered by kind (email, ip, card, phone, other) and start. Base spans always stay.
 
-    A pattern's confidence in a kind is that of its distinct instances summed, over their number
-    plus `doubt`. So copies add no evidence, and a few instances are not enough. An instance takes
-    the kind of its best pattern of `min_confidence` or more, wherever else it is mentioned too.
+    A pattern counts only if its words stand by a mention in the share `min_specificity` of all
+    their occurrences, which rules out words like "the". Its confidence is that of its distinct
+    instances summed, over their number plus `doubt`, so copies add no evidence and a few instances
+    are not enough. Its kind is that of two thirds of this evidence, or else "other". An instance
+    takes after its best pattern of `min_confidence` or more, wherever else it is mentioned too.
     Learning ends when nothing is added, or after `max_iterations`, which bounds drift.
 
     Null and empty texts have no spans. Rows that repeat a `doc_id` are one document and get the
     same spans. Rows without `doc_id` add evidence, but get only their base spans.
     """
-    scanned = stage(map_texts(texts(docs), _scan, _MENTIONS))
+    if max_iterations < 1:
+        raise ValueError("max_iterations must be at least 1")
+    docs = texts(docs)
+    scanned = stage(map_texts(docs, _scan, _MENTIONS))
     found = scanned.selectExpr("doc_id", "inline(mentions)")
-    patterns, instances = _bootstrap(found, min_confidence, doubt, max_iterations)
+    edges = _graph(docs, found, min_confidence, doubt, min_specificity)
+    patterns, instances = _bootstrap(edges, found, min_confidence, max_iterations)
     learned = (
         lookup(found.where("kind IS NULL").drop("kind"), instances, ["instance"], "inner")
         .groupBy("doc_id")
@@ -74,29 +87,38 @@ def _describe(text: str, kind: str | None, start: int, end: int) -> tuple:
     return kind, start, end, instance, context_patterns(text, start, end)
 
 
-def _bootstrap(
-    found: DataFrame, min_confidence: float, doubt: float, max_iterations: int
-) -> tuple[DataFrame, DataFrame]:
-    """The confident patterns and the known instances, each with `kind` and `confidence`."""
-    if max_iterations < 1:
-        raise ValueError("max_iterations must be at least 1")
-    pairs = found.selectExpr("explode(patterns) AS pattern", "instance").distinct()
-    # Most patterns have too few instances ever to become confident.
-    viable = (
+def _graph(
+    docs: DataFrame, found: DataFrame, min_confidence: float, doubt: float, min_specificity: float
+) -> DataFrame:
+    """The edges of the patterns that could become confident, with each `instance`'s `say`."""
+    pairs = stage(
+        found.selectExpr("explode(patterns) AS pattern", "instance")
+        .groupBy("pattern", "instance")
+        .agg(F.expr("count(*) AS mentions"))
+    )
+    viable = stage(
         pairs.groupBy("pattern")
-        .agg(F.expr("count(*) AS n"))
+        .agg(F.expr("count(*) AS n"), F.expr("sum(mentions) AS mentions"))
         .where(f"n / (n + {doubt}D) >= {min_confidence}")
     )
-    edges = stage(lookup(pairs, viable, ["pattern"], "inner"))
+    specific = (
+        viable.join(count_occurrences(docs, viable.select("pattern")), "pattern")
+        .where(f"mentions >= {min_specificity}D * occurrences")
+        .selectExpr("pattern", f"1 / (n + {doubt}D) AS say")
+    )
+    return stage(lookup(pairs.drop("mentions"), specific, ["pattern"], "inner"))
+
+
+def _bootstrap(
+    edges: DataFrame, found: DataFrame, min_confidence: float, max_iterations: int
+) -> tuple[DataFrame, DataFrame]:
+    """The confident patterns and the known instances, each with `kind` and `confidence`."""
     seeds = found.where("kind IS NOT NULL").selectExpr("instance", "kind", "1D AS confidence")
     instances = stage(_best_kind(seeds))
     known = instances.count()
     for _ in range(max_iterations):
         patterns = stage(
-            edges.join(instances, "instance")
-            .groupBy("pattern", "kind")
-            .agg(F.expr(f"round(sum(confidence) / (first(n) + {doubt}D), 9) AS confidence"))
-            .where(F.col("confidence") >= min_confidence)
+            _score_patterns(edges, instances).where(f"confidence >= {min_confidence}D")
         )
         proposed = edges.join(patterns, "pattern").select(*instances.columns)
         instances = stage(_best_kind(instances.unionByName(proposed)))
@@ -106,6 +128,21 @@ def _bootstrap(
     return patterns, instances
 
 
+def _score_patterns(edges: DataFrame, instances: DataFrame) -> DataFrame:
+    kind = f"IF(3 * main.evidence >= 2 * confidence, main.kind, '{OTHER}') AS kind"
+    return (
+        edges.join(instances, "instance")
+        .groupBy("pattern", "kind")
+        .agg(F.expr("sum(confidence * say) AS evidence"))
+        .groupBy("pattern")
+        .agg(
+            F.expr("round(sum(evidence), 9) AS confidence"),
+            F.expr("max(struct(evidence, kind)) AS main"),
+        )
+        .selectExpr("pattern", kind, "confidence")
+    )
+
+
 def _best_kind(votes: DataFrame) -> DataFrame:
     best = votes.groupBy("instance").agg(F.expr("max(struct(confidence, kind)) AS best"))
     return best.select("instance", "best.kind", "best.confidence")

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from paytally.llm import queries
 from paytally.llm.identifiers import base_spans, mentions
+from paytally.llm.pattern_counts import count_occurrences
 from paytally.llm.pii import find_personal_data
 from tests.llm.support import by_id, documents, prose
 
@@ -74,6 +75,25 @@ def test_patterns_find_unseen_forms_and_those_teach_new_patterns(spark, rng):
     assert set(by_id(found.patterns, "pattern")) == {"at _", "me at _", "call me at _", "hotline _"}
 
 
+def test_a_mixed_cue_is_learnt_but_a_common_word_is_not(spark, rng):
+    seeds = [f"u{n}@mail.example" if n % 2 else f"10.0.0.{n}" for n in range(30)]
+    texts = [
+        "Contact: ZX-99120", "the ORDER-7731", " ".join(f"the {prose(rng, 1)}" for _ in range(900))
+    ]
+    texts += [f"{cue} {seed}" for cue in ("Contact:", "the") for seed in seeds]
+    found = find_personal_data(documents(spark, enumerate(texts)))
+    spans = by_id(found.documents)
+    assert [span[:4] for span in spans[0].spans] == [("other", 9, 17, True)] and not spans[1].spans
+    assert set(by_id(found.patterns, "pattern")) == {"contact _"}
+
+
+def test_pattern_words_are_counted_within_texts(spark):
+    docs = documents(spark, [(1, "A b, c a x c a"), (2, "b c")]).select("text")
+    expected = {"a _": 3, "a b _": 1, "_ b c": 2, "a b c _": 1, "a _ c": 2, "z _": 0}
+    patterns = spark.createDataFrame([(pattern,) for pattern in expected], "pattern string")
+    assert dict(count_occurrences(docs, patterns).collect()) == expected
+
+
 def test_odd_rows(spark):
     text = "😀 +44 20 7946 0000, 10.0.0.1 a@b.example 4111-1111-1111-1111"
     rows = [(1, text), (1, text), (None, text), (2, None), (3, "")]
