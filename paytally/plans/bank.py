@@ -7,7 +7,6 @@ and a named one that has not arrived as 701; both are tried again by the next lo
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
 from itertools import chain
 
@@ -61,7 +60,7 @@ def load_bank_files(
 
     def prepare(delivery: Delivery) -> list[Change]:
         if delivery.kind == codes.TRANSFER_FILE:
-            load = _load_batches(books, delivery, bool(file), year, period, paid_period)
+            load = _load_batches(books, delivery, year, period, paid_period)
             return delivery.changes(load, user, year, period)
         judged, new = file_loads.new_daily_movements(books, delivery.sheets)
         new = materialize(tables.MOVEMENTS.conform(new))
@@ -95,13 +94,13 @@ def load_transfers(
     """Load each transfer file as a batch with control totals, mark its payees, return its rows.
 
     A period is loaded once, so the files of all its pay offices must be loaded together, and they
-    wait while one of them cannot be read. Named `files` are loaded under `year` and `period` if
-    both are given; otherwise those narrow the files by their paths. `paid_period` says that the
+    wait while one of them cannot be read. Named `files` are loaded under `year` and `period`, if
+    given; without names those narrow the files by their paths. `paid_period` says that the
     transfers make up for an earlier period, whose payees are then the ones marked.
     """
     books = Warehouse(spark, data_dir, store_dir)
     delivery = take_delivery(books, codes.TRANSFER_FILE, files, inbox)
-    load = _load_batches(books, delivery, isinstance(files, Sequence), year, period, paid_period)
+    load = _load_batches(books, delivery, year, period, paid_period)
     books.publish(*delivery.changes(load, user, year, period))
     return load.rows.select(
         *FILE_ORDER,
@@ -208,22 +207,7 @@ def transfer_control_totals(
 
 
 def _load_batches(
-    books: Warehouse,
-    delivery: Delivery,
-    by_name: bool,
-    year: int | None,
-    period: str | None,
-    paid_period: str | None,
+    books: Warehouse, delivery: Delivery, year: int | None, period: str | None, paid: str | None
 ) -> FileLoad:
-    if by_name and year is not None and period is not None:
-        files = delivery.sheets.select("ruta").distinct()
-        periods = files.withColumns({"anio": F.lit(year), "quincena": F.lit(period)})
-        if not all(failed.isEmpty() for failed in delivery.failures):
-            periods = periods.limit(0)
-    else:
-        periods = delivery.path_periods()
-        for column, wanted in zip(PERIOD, (year, period)):
-            if wanted is not None:
-                periods = periods.where(F.col(column) == wanted)
-    periods = periods.withColumn("real_quincena", F.lit(paid_period).cast("string"))
+    periods = delivery.periods(year, period).withColumn("real_quincena", F.lit(paid).cast("string"))
     return file_loads.transfer_batches(books, delivery.sheets, periods)

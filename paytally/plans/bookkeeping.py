@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from paytally import codes, tables
 from paytally.operators.paths import parse_paths
-from paytally.operators.sheets import Layout
 from paytally.sources.inbox import Inbox, read_inbox
 from paytally.sources.warehouse import Append, Replace, Warehouse
 
@@ -23,13 +22,10 @@ FileChoice = Sequence[str] | DataFrame | None
 
 
 def open_inbox(
-    books: Warehouse,
-    folder: str,
-    choose: Callable[[DataFrame], DataFrame] | None = None,
-    layout: Layout | None = None,
+    books: Warehouse, folder: str, choose: Callable[[DataFrame], DataFrame], **options
 ) -> Inbox:
     """Like `read_inbox`, and publish a warning for each file that cannot be read."""
-    inbox = read_inbox(books.spark, folder, choose, layout)
+    inbox = read_inbox(books.spark, folder, choose, **options)
     if not inbox.unreadable.isEmpty():
         books.publish(warn(books, inbox.unreadable))
     return inbox

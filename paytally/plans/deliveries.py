@@ -15,6 +15,7 @@ from paytally.operators.paths import parse_paths
 from paytally.operators.sheets import rows_of
 from paytally.plans.bookkeeping import FileChoice, log_files, open_inbox, waiting_files
 from paytally.plans.file_loads import FileLoad
+from paytally.scratch import materialize
 from paytally.sources.inbox import FILE_KINDS
 from paytally.sources.warehouse import Change, Warehouse
 
@@ -28,29 +29,38 @@ class Delivery(NamedTuple):
     failures: list[DataFrame]
     """Outcomes of the files that are absent or unreadable."""
 
+    by_name: bool
     from_inbox: bool
 
-    def with_failures(self, outcomes: DataFrame) -> DataFrame:
-        """The `outcomes` of loading the sheets, and those of the files that gave none."""
-        outcomes = outcomes.select("ruta", "codigoerror", "rows_loaded")
-        return reduce(DataFrame.unionByName, self.failures, outcomes)
-
     def changes(
         self, load: FileLoad, user: str | None, year: int | None = None, period: str | None = None
     ) -> list[Change]:
         """What the load of the sheets changes, and a log entry for every file."""
-        outcomes = self.with_failures(load.outcomes)
+        if self.kind == codes.TRANSFER_FILE and not self.by_name:
+            year = period = None
+        outcomes = with_failures(load.outcomes, self.failures)
         return [*load.changes, log_files(outcomes, self.kind, user, year, period)]
 
-    def path_periods(self) -> DataFrame:
-        """Each file with the period in its path, unless a file of that period is unreadable.
+    def periods(self, year: int | None, period: str | None) -> DataFrame:
+        """The files to load now, each with its period.
 
-        A period is loaded once, so its files wait until all of them can be read.
+        A given year or period holds for files that were named, and narrows the others by their
+        paths. A period is loaded once, so its files wait while one of them has failed.
         """
-        files = parse_paths(self.sheets.select("ruta").distinct(), any_extension=self.from_inbox)
+
+        def dated(files: DataFrame) -> DataFrame:
+            files = parse_paths(files.select("ruta").distinct(), any_extension=self.from_inbox)
+            for column, given in zip(PERIOD, (year, period)):
+                if given is not None and self.by_name:
+                    files = files.withColumn(column, F.lit(given))
+                elif given is not None:
+                    files = files.where(F.col(column) == given)
+            return files.select("ruta", *PERIOD)
+
+        ready = dated(self.sheets)
         for outcomes in self.failures:
-            files = files.join(parse_paths(outcomes, any_extension=True), PERIOD, "left_anti")
-        return files.select("ruta", *PERIOD)
+            ready = ready.join(materialize(dated(outcomes)), PERIOD, "left_anti")
+        return ready
 
 
 def take_delivery(books: Warehouse, kind: str, files: FileChoice, inbox: str | None) -> Delivery:
@@ -65,7 +75,7 @@ def take_delivery(books: Warehouse, kind: str, files: FileChoice, inbox: str | N
         return waiting_files(books, listed if by_name else listed.where(place), kind, files)
 
     if inbox:
-        found = open_inbox(books, inbox, choose, layout if by_name else None)
+        found = open_inbox(books, inbox, choose, layout=layout if by_name else None)
         sheets, present = rows_of(found.sheets, layout), found.files
         damaged = present.join(found.unreadable, "ruta", "left_semi")
         failures = [failed(damaged, codes.UNREADABLE_FILE)]
@@ -76,13 +86,19 @@ def take_delivery(books: Warehouse, kind: str, files: FileChoice, inbox: str | N
         loaded = books.read(tables.FILE_LOG).where(f"carga_completa AND tipo_carga = '{kind}'")
         absent = _absent(files, present.union(loaded.select("ruta")))
         failures.append(failed(absent, codes.MISSING_FILE))
-    return Delivery(kind, sheets, failures, from_inbox=bool(inbox))
+    return Delivery(kind, sheets, failures, by_name, from_inbox=bool(inbox))
 
 
 def failed(files: DataFrame, code: int) -> DataFrame:
     return files.selectExpr("ruta", f"{code} AS codigoerror", "0L AS rows_loaded")
 
 
+def with_failures(outcomes: DataFrame, failures: Sequence[DataFrame]) -> DataFrame:
+    """The `outcomes` of loading some sheets, and those of the files that gave none."""
+    outcomes = outcomes.select("ruta", "codigoerror", "rows_loaded")
+    return reduce(DataFrame.unionByName, failures, outcomes)
+
+
 def _absent(names: Sequence[str], known: DataFrame) -> DataFrame:
     wanted = F.lit([names] if isinstance(names, str) else list(names)).cast("array<string>")
     asked = known.sparkSession.range(1, numPartitions=1).select(F.explode(wanted).alias("ruta"))

@@ -11,7 +11,7 @@ from paytally import codes, tables
 from paytally.operators.calendar import PERIOD
 from paytally.plans import file_loads
 from paytally.plans.bookkeeping import log_entries, open_inbox
-from paytally.plans.deliveries import Delivery, failed
+from paytally.plans.deliveries import failed, with_failures
 from paytally.scratch import materialize
 from paytally.sources.inbox import FILE_KINDS
 from paytally.sources.warehouse import Warehouse, trim_keys
@@ -71,7 +71,8 @@ def _load_kind(books: Warehouse, inbox: str, kind: str, requests: DataFrame) ->
         books,
         inbox,
         lambda listed: listed.join(requests, "ruta", "left_semi"),
-        FILE_KINDS[kind].layout,
+        layout=FILE_KINDS[kind].layout,
+        ignore_names=True,
     )
     failures = [
         failed(requests.join(found.files, "ruta", "left_anti"), codes.MISSING_FILE),
@@ -84,7 +85,7 @@ def _load_kind(books: Warehouse, inbox: str, kind: str, requests: DataFrame) ->
     else:
         prepare, if_empty = _LOADS[kind]
         load = prepare(books, found.sheets)
-    outcomes = Delivery(kind, found.sheets, failures, from_inbox=True).with_failures(load.outcomes)
+    outcomes = with_failures(load.outcomes, failures)
     entries = requests.join(outcomes, "ruta", "left").fillna(
         {"codigoerror": if_empty, "rows_loaded": 0}
     )

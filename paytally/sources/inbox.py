@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paytally import codes, tables
@@ -58,23 +58,23 @@ def read_inbox(
     folder: str,
     choose: Callable[[DataFrame], DataFrame] | None = None,
     layout: layouts.Layout | None = None,
+    ignore_names: bool = False,
 ) -> Inbox:
     """Read the files that `choose` keeps of the listing of `folder`, or all. No other is opened.
 
-    With a `layout`, every file's first sheet is taken to have it. Otherwise a sheet that is named
-    after a layout has that layout, and in a workbook without such a sheet the first one takes the
-    layout that its folder and headers stand for.
+    Unless told to `ignore_names`, a sheet that is named after a layout has that layout. In a
+    workbook without such a sheet, the first one takes the given `layout`, or else the one that its
+    folder and headers stand for.
     """
     listed = list_files(spark, folder)
     files = choose(listed) if choose else listed
     is_text = F.expr(FILE_KINDS[codes.MONTHLY_STATEMENT].place)
     if layout is not None:
         listed, is_text = files, F.lit(layout == layouts.MONTHLY_STATEMENT)
-    workbooks = scan_workbooks(spark, folder, 1 if layout else None, files=files.where(~is_text))
-    if layout is None:
-        sheets = _name_sheets(workbooks.rows)
-    else:
-        sheets = workbooks.rows.withColumn("hoja", F.lit(layout.sheet))
+    wanted_sheet = 1 if ignore_names else None
+    workbooks = scan_workbooks(spark, folder, wanted_sheet, files=files.where(~is_text))
+    rows = workbooks.rows.withColumn("hoja", F.lit("")) if ignore_names else workbooks.rows
+    sheets = _name_sheets(rows, layout)
     texts = files.where(is_text & obstacle(".txt").isNull())
     lines = scan_text_lines(spark, folder, "*", files=texts).selectExpr(
         "ruta",
@@ -102,8 +102,8 @@ def read_inbox(
     )
 
 
-def _name_sheets(rows: DataFrame) -> DataFrame:
-    def has_header(layout: layouts.Layout, name: str):
+def _name_sheets(rows: DataFrame, expected: layouts.Layout | None) -> DataFrame:
+    def has_header(layout: layouts.Layout, name: str) -> Column:
         in_place = F.expr(f"sheet_no = 1 AND fila = {layout.header_row}")
         return F.bool_or(in_place & F.array_contains(layouts.header_names(True), name.lower()))
 
@@ -119,5 +119,6 @@ def _name_sheets(rows: DataFrame) -> DataFrame:
         (f"{IS_PAYROLL} AND is_detail", layouts.DETAIL_LINES.sheet),
         (IS_PAYROLL, layouts.ROSTER.sheet),
     )
-    name = F.nvl(F.when(F.expr("sheet_no = 1 AND NOT is_named"), by_folder), "hoja")
+    first = F.lit(expected.sheet) if expected else by_folder
+    name = F.nvl(F.when(F.expr("sheet_no = 1 AND NOT is_named"), first), "hoja")
     return lookup(rows, materialize(files), ["ruta"], "inner").withColumn("hoja", name)
