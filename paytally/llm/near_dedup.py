@@ -2,33 +2,20 @@
 
 Documents with equal vectors are collapsed first. The rest meet in the buckets of banded
 signatures, and two members of a bucket are linked if their exact similarity reaches the threshold.
-
-No bucket is capped, and none is expanded into pairs. All members are first compared with the
-bucket's leader, which settles a group of true near copies in linear work. Members that are then
-outside their bucket's largest class are compared with all its members, in tiles of bounded size
-that each report only a spanning forest.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paytally.llm.corpus import arrow_schema, stage, texts
+from paytally.llm.bucket_links import connect
+from paytally.llm.corpus import stage, texts
 from paytally.llm.tf_idf import TfIdf, Vector
-from paytally.llm.weighted_minhash import WeightedSampler, band_keys, weighted_jaccard
-from paytally.llm.words import batch_of
-from paytally.operators.components import connected_components
+from paytally.llm.weighted_minhash import WeightedSampler, band_keys
 from paytally.operators.joins import lookup
 
-# Each side of a tile has about this many shingles, or one document if that is longer.
-TILE_SHINGLES = 200_000
-
 
 def near_duplicate_classes(
     docs: DataFrame,
@@ -51,7 +38,7 @@ def near_duplicate_classes(
     sampler = WeightedSampler(bands * samples_per_band)
 
     def sign(vector: Vector) -> tuple:
-        digest = xxhash.xxh3_128_digest(b"".join(_pack(vector)))
+        digest = xxhash.xxh3_128_digest(b"".join(vector.pack()))
         return digest, len(vector.shingles), band_keys(sampler.sample(vector), bands)
 
     signed = stage(weights.describe(docs, sign, "digest binary, size int, bands array<long>"))
@@ -64,14 +51,8 @@ def near_duplicate_classes(
     )
     members = stage(_bucket_members(originals))
     suspects = docs.join(members.select("doc_id").distinct(), "doc_id").dropDuplicates(["doc_id"])
-    vectors = stage(weights.describe(suspects, _pack, "shingles binary, weights binary"))
-
-    leaders = members.selectExpr("*", "doc_id = leader AS is_probe")
-    roots = connected_components(stage(_links(leaders, vectors, threshold)))
-    further = stage(_links(stage(_mark_outsiders(members, roots)), vectors, threshold))
-    if not further.isEmpty():
-        roots = connected_components(roots.unionByName(further))
-
+    vectors = stage(weights.describe(suspects, Vector.pack, "shingles binary, weights binary"))
+    roots = connect(members, vectors, threshold)
     classes = originals.join(roots, F.expr("doc_id = node"), "left").selectExpr(
         "digest", "nvl(root, doc_id) AS class_id"
     )
@@ -91,89 +72,3 @@ def _bucket_members(originals: DataFrame) -> DataFrame:
         .where("n > 1")
     )
     return lookup(entries, shared.drop("n"), ["bucket"], "inner")
-
-
-def _mark_outsiders(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """The followers in buckets of several classes; those outside the largest class probe."""
-    followers = (
-        members.where("doc_id != leader")
-        .join(roots, F.expr("doc_id = node"), "left")
-        .selectExpr("bucket", "doc_id", "size", "nvl(root, doc_id) AS class_id")
-    )
-    mixed = (
-        followers.groupBy("bucket", "class_id")
-        .agg(F.expr("count(*) AS n"))
-        .groupBy("bucket")
-        .agg(F.expr("max(struct(n, class_id)).class_id AS largest"), F.expr("count(*) AS classes"))
-        .where("classes > 1")
-    )
-    return lookup(followers, mixed, ["bucket"], "inner").selectExpr(
-        "bucket", "doc_id", "size", "class_id != largest AS is_probe"
-    )
-
-
-def _tiles(members: DataFrame) -> DataFrame:
-    """Blocks of `probes` and `others` that bring each probe together with all of its bucket."""
-    blocks = members.groupBy("bucket").agg(
-        F.expr(f"ceil(sum(IF(is_probe, size, 0)) / {TILE_SHINGLES}) AS probe_blocks"),
-        F.expr(f"ceil(sum(size) / {TILE_SHINGLES}) AS other_blocks"),
-    )
-    sized = lookup(members, blocks, ["bucket"], "inner")
-    probes = (
-        sized.where("is_probe")
-        .groupBy("bucket", "other_blocks", F.expr("pmod(xxhash64(doc_id), probe_blocks)"))
-        .agg(F.expr("sort_array(collect_set(doc_id)) AS probes"))
-        .selectExpr("bucket", "probes", "explode(sequence(0, other_blocks - 1)) AS block")
-    )
-    others = sized.groupBy("bucket", F.expr("pmod(xxhash64(doc_id), other_blocks) AS block")).agg(
-        F.expr("sort_array(collect_set(doc_id)) AS others")
-    )
-    return probes.join(others, ["bucket", "block"]).select("probes", "others").distinct()
-
-
-def _links(members: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
-    """Edges (`node`, `root`) that connect each probe with all similar members of its bucket."""
-    ddl = "node long, root long"
-    schema = arrow_schema(ddl)
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            edges = [edge for tile in batch["tile"] for edge in _forest(tile.as_py(), threshold)]
-            yield batch_of(edges, schema)
-
-    return (
-        _tiles(members)
-        .selectExpr(
-            "md5(to_json(struct(probes, others))) AS tile_id",
-            """inline(transform(probes, id -> struct(id AS doc_id, true AS is_probe))
-                      || transform(others, id -> struct(id AS doc_id, false AS is_probe)))""",
-        )
-        .join(vectors, "doc_id")
-        .groupBy("tile_id")
-        .agg(F.expr("collect_list(struct(doc_id, is_probe, shingles, weights)) AS tile"))
-        .select("tile")
-        .mapInArrow(verify, ddl)
-    )
-
-
-def _forest(tile: list[dict], threshold: float) -> Iterator[tuple[int, int]]:
-    probes, others = ([each for each in tile if each["is_probe"] == side] for side in (True, False))
-    doc_ids, places = np.unique([each["doc_id"] for each in probes + others], return_inverse=True)
-    classes = doc_ids.copy()
-    scores = weighted_jaccard(list(map(_unpack, probes)), list(map(_unpack, others)))
-    for probe, similarity in zip(places, scores):
-        linked = classes[places[len(probes) :][similarity >= threshold]]
-        lowest, *merged = sorted({int(classes[probe]), *linked.tolist()})
-        if merged:
-            classes[np.isin(classes, merged)] = lowest
-            yield from ((node, lowest) for node in merged)
-
-
-def _pack(vector: Vector) -> tuple[bytes, bytes]:
-    return vector.shingles.tobytes(), vector.weights.tobytes()
-
-
-def _unpack(member: dict) -> Vector:
-    return Vector(
-        np.frombuffer(member["shingles"], np.int64), np.frombuffer(member["weights"], np.float32)
-    )

@@ -40,6 +40,13 @@ class Vector(NamedTuple):
     shingles: np.ndarray
     weights: np.ndarray
 
+    def pack(self) -> tuple[bytes, bytes]:
+        return self.shingles.tobytes(), self.weights.tobytes()
+
+    @classmethod
+    def unpack(cls, shingles: bytes, weights: bytes) -> Vector:
+        return cls(np.frombuffer(shingles, np.int64), np.frombuffer(weights, np.float32))
+
 
 class TfIdf:
     """The shingle weights of a corpus of `doc_id` and `text`, neither of them null.

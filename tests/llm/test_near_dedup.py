@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from paytally.llm import near_dedup, tf_idf
+from paytally.llm import bucket_links, tf_idf
 from paytally.llm.near_dedup import near_duplicate_classes
 from paytally.llm.tf_idf import TfIdf, Vector
 from paytally.llm.weighted_minhash import WeightedSampler, weighted_jaccard
@@ -74,9 +74,9 @@ def test_weights_follow_the_exact_frequencies(spark, rng, monkeypatch, broadcast
     }
 
 
-@pytest.mark.parametrize("tile_shingles", [400, 200_000])
+@pytest.mark.parametrize("tile_shingles", [150, 200_000])
 def test_classes_are_those_of_comparing_all_pairs(spark, rng, monkeypatch, tile_shingles):
-    monkeypatch.setattr(near_dedup, "TILE_SHINGLES", tile_shingles)
+    monkeypatch.setattr(bucket_links, "TILE_SHINGLES", tile_shingles)
     texts = [prose(rng, rng.randrange(60, 200)) for _ in range(25)]
     for _ in range(150):
         texts.append(reworded(rng, rng.choice(texts[20:]), rng.randrange(5)))
@@ -87,6 +87,23 @@ def test_classes_are_those_of_comparing_all_pairs(spark, rng, monkeypatch, tile_
     assert dict(found.collect()) == expected
 
 
+def test_a_crowd_just_below_the_threshold_is_not_compared_pair_by_pair(spark, rng, monkeypatch):
+    monkeypatch.setattr(bucket_links, "TILE_SHINGLES", 2_000)
+    probes, tiles = set(), bucket_links._tiles
+
+    def record(members):
+        probes.update(by_id(members.where("is_probe").select("doc_id")))
+        return tiles(members)
+
+    monkeypatch.setattr(bucket_links, "_tiles", record)
+    before, after = prose(rng, 100), prose(rng, 100)
+    texts = [f"{before} form-{n} {after}" for n in range(1_500)]
+    texts.append(f"{texts[700]} signed")
+    found = near_duplicate_classes(documents(spark, enumerate(texts)))
+    assert dict(found.where("doc_id != class_id").collect()) == {1_500: 700}
+    assert len(probes) <= 25
+
+
 def test_odd_rows(spark, rng):
     long = prose(rng, 30_000)
     rows = [(1, None), (2, ""), (3, "Two words"), (4, "two  WORDS\n"), (5, "two"), (5, "two")]
