@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 from paytally.llm.words import batch_of, small_batches
 from paytally.scratch import materialize
 
+MAX_BROADCAST_BYTES = 64 << 20
+
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -42,9 +44,13 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_RELEASE_SHUFFLES, before)
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int) -> DataFrame:
-    """Mark rows of fixed width for broadcast if there are at most `max_rows` of them."""
-    return F.broadcast(rows) if rows.count() <= max_rows else rows
+def broadcast_if_small(rows: DataFrame, row_bytes: int | str) -> DataFrame:
+    """Mark rows for broadcast if their `row_bytes`, a number or SQL, sum to little enough.
+
+    Otherwise their join shuffles both sides, which often means all texts.
+    """
+    size = rows.agg(F.expr(f"sum({row_bytes})")).first()[0] or 0
+    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:

@@ -20,8 +20,6 @@ from paytally.operators.joins import lookup
 
 # Longer items are found by any of their windows of this many words, and still compared whole.
 MAX_WINDOW = 63
-# Index rows have about 64 bytes. A larger index is joined by shuffle.
-MAX_BROADCAST_KEYS = 1_000_000
 
 _WORDS = r"""transform(regexp_extract_all(upper(text), '[\\p{L}\\p{N}\\p{M}]+', 0),
                        word -> xxhash64(word))"""
@@ -129,7 +127,7 @@ def _candidates(
     )
     starts = (
         with_block_keys(_fingerprint_windows(sized_docs, widest), "width")
-        .join(broadcast_if_small(index, MAX_BROADCAST_KEYS), "key")
+        .join(broadcast_if_small(index, row_bytes=64), "key")
         .where(f"bit_count(fingerprint ^ item_fingerprint) <= {radius}")
         .groupBy("doc_id")
         .agg(
@@ -137,7 +135,7 @@ def _candidates(
         )
     )
     return (
-        docs.join(stage(starts), "doc_id")
+        docs.join(broadcast_if_small(stage(starts), "48 + 40 * size(finds)"), "doc_id")
         .selectExpr("doc_id", "finds", f"{_WORDS} AS words")
         .selectExpr("doc_id", "words", "inline(finds)")
         .withColumn(

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paytally.llm.corpus import stage, texts
+from paytally.llm.corpus import broadcast_if_small, stage, texts
 from paytally.llm.edit_distance import let
 from paytally.llm.edit_join import Segmentation, near_lines
 from paytally.operators.joins import lookup
@@ -102,7 +102,7 @@ def _lines(docs: DataFrame) -> DataFrame:
 def _read_lines(docs: DataFrame, places: DataFrame) -> DataFrame:
     wanted = places.groupBy("place.doc_id").agg(F.expr("collect_set(place.line_no) AS wanted"))
     return (
-        docs.join(wanted, "doc_id")
+        docs.join(broadcast_if_small(stage(wanted), "48 + 4 * size(wanted)"), "doc_id")
         .selectExpr("doc_id", "wanted", f"{_LINES} AS lines")
         .selectExpr(
             f"""inline(transform(wanted, n -> struct(

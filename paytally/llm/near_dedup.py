@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paytally.llm.bucket_links import connect
-from paytally.llm.corpus import stage, texts
+from paytally.llm.corpus import broadcast_if_small, stage, texts
 from paytally.llm.tf_idf import TfIdf, Vector
 from paytally.llm.weighted_minhash import WeightedSampler, band_keys
 from paytally.operators.joins import lookup
@@ -50,7 +50,8 @@ def near_duplicate_classes(
         )
     )
     members = stage(_bucket_members(originals))
-    suspects = docs.join(members.select("doc_id").distinct(), "doc_id").dropDuplicates(["doc_id"])
+    ids = broadcast_if_small(stage(members.select("doc_id").distinct()), row_bytes=32)
+    suspects = docs.join(ids, "doc_id").dropDuplicates(["doc_id"])
     vectors = stage(weights.describe(suspects, Vector.pack, "shingles binary, weights binary"))
     roots = connect(members, vectors, threshold)
     classes = originals.join(roots, F.expr("doc_id = node"), "left").selectExpr(

@@ -3,7 +3,7 @@ import re
 
 import pytest
 
-from paytally.llm import decontamination, queries
+from paytally.llm import corpus, decontamination, queries
 from paytally.llm.decontamination import find_leaks, flag_contaminated, window_sizes
 from paytally.llm.simhash import with_block_keys, with_simhash
 from tests.llm.support import by_id, documents, prose, with_clashes
@@ -56,9 +56,9 @@ def test_every_copy_of_an_item_holds_a_whole_window(slack):
         assert size.width >= min(length * (1 - slack), decontamination.MAX_WINDOW)
 
 
-@pytest.mark.parametrize("broadcast_keys", [0, 10**6])
-def test_items_of_any_length_are_found_at_any_position(spark, rng, monkeypatch, broadcast_keys):
-    monkeypatch.setattr(decontamination, "MAX_BROADCAST_KEYS", broadcast_keys)
+@pytest.mark.parametrize("broadcast_bytes", [0, 10**8])
+def test_items_of_any_length_are_found_at_any_position(spark, rng, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(corpus, "MAX_BROADCAST_BYTES", broadcast_bytes)
     items = [(n, prose(rng, n)) for n in [1, 3, 5, 9, 14, 15, 22, 37, 59, 64, 300]]
     rows, expected = [(-1, prose(rng, 20_000))], set()
     for item_id, text in items:
