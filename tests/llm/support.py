@@ -5,16 +5,21 @@ from __future__ import annotations
 import random
 from collections.abc import Iterable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paytally.llm.corpus import arrow_schema
+from paytally.llm.words import batch_of
+
 # Names that the operators use for their own columns.
 CLASHING = ["words", "line", "key", "score", "n", "class_id", "spans", "size", "host", "rank"]
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]) -> DataFrame:
     """Documents in three partitions, with extra columns that must not get in the way."""
-    return with_clashes(spark.createDataFrame(list(rows), "doc_id long, text string"))
+    table = pa.table(batch_of(list(rows), arrow_schema("doc_id long, text string")))
+    return with_clashes(spark.createDataFrame(table))
 
 
 def with_clashes(rows: DataFrame) -> DataFrame:
