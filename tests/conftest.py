@@ -21,6 +21,9 @@ def spark() -> SparkSession:
         "spark.driver.memory": "4g",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # Without its native library, Hadoop starts a process for each file, checksums included.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
     }
     session = build_session("paytally tests", settings)
     session.sparkContext.setLogLevel("ERROR")
