@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from paytally.folders import Folder
 from paytally.llm.capture_index import Extent, search_index, write_index
-from paytally.llm.corpus import arrow_schema, spread, stage
+from paytally.llm.corpus import arrow_schema, broadcast_if_small, spread, stage
 from paytally.llm.task_files import MemberReader, MemberWriter
 from paytally.llm.warc_records import format_record, parse_record
 from paytally.llm.words import BATCH_BYTES, batch_of, small_batches
@@ -112,7 +112,8 @@ def _with_revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
         .drop("last")
     )
     revisits = lookup(digests, shared, ["digest"], "inner").where("page_id > refers_to")
-    return pages.join(stage(revisits.distinct()), ["page_id", "digest"], "left")
+    revisits = broadcast_if_small(stage(revisits.distinct()), row_bytes=200)
+    return pages.join(revisits, ["page_id", "digest"], "left")
 
 
 def _write_records(records: DataFrame, folder: str, date: str) -> DataFrame:
