@@ -11,12 +11,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from paytally.llm.words import batch_of, small_batches
+from paytally.llm.words import BATCH_BYTES, batch_of, small_batches
 from paytally.scratch import materialize
 
 MAX_BROADCAST_BYTES = 64 << 20
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    # A job of several steps needs the local disk of its largest step, not of all together.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Tasks work on this much text at a time, so larger batches would only fill buffers.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES),
+}
 
 
 def texts(docs: DataFrame) -> DataFrame:
@@ -26,22 +31,21 @@ def texts(docs: DataFrame) -> DataFrame:
 
 def stage(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, and read them from there."""
-    with releasing_shuffles(rows.sparkSession):
+    with step_settings(rows.sparkSession):
         return materialize(rows)
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark release the shuffle files of each write in this block as soon as it is done.
-
-    A job of several steps then needs the local disk of its largest step, not of all together.
-    """
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+def step_settings(spark: SparkSession) -> Iterator[None]:
+    """Save disk and memory on the writes in this block, and leave the session as it was."""
+    before = {name: spark.conf.get(name) for name in _STEP_SETTINGS}
     try:
+        for name, value in _STEP_SETTINGS.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def broadcast_if_small(rows: DataFrame, row_bytes: int | str) -> DataFrame:
