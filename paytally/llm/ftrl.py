@@ -17,7 +17,7 @@ class Ftrl:
 
     alpha: float = 3.0
     beta: float = 1.0
-    l1: float = 3.0
+    l1: float = 0.3
     l2: float = 0.01
     epochs: int = 5
 

@@ -3,12 +3,15 @@
 Training has two steps. Shards of the labelled sample are fitted in parallel, and the L1 penalty
 leaves each with a few hundred of its millions of features. The final model is fitted on the whole
 sample, reduced to the features that any shard kept. Its weights are broadcast for scoring.
+
+A long text has thousands of features, of which one or two make it toxic. So that the others do not
+take the blame, each is scaled by how lopsided its labels are (after Wang and Manning, ACL 2012).
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -26,6 +29,8 @@ from paytally.llm.words import find_sorted, hash_words, small_batches
 GRAMS = ((0,), (0, 1), (0, 2), (0, 3))
 # Pairs far outnumber words. A smaller value makes them earn a weight with more evidence.
 PAIR_VALUE = 0.25
+# A feature's labels are diluted with this many average ones, so that a rare one proves little.
+PRIOR_EXAMPLES = 10
 SHARD_BYTES = 4 << 20
 
 # The low bits of a feature say which of the GRAMS it is.
@@ -63,7 +68,7 @@ def train_toxicity_model(
     max_weights: int = 200_000,
     learner: Ftrl = Ftrl(),
 ) -> ToxicityModel:
-    """Fit a model of at most `max_weights` weights to `labels` (`doc_id`, `toxic` as 0 or 1).
+    """Fit a model of at most `max_weights` weights to `labels` (`doc_id`; `toxic`, 0 if clean).
 
     Of more than `max_examples` labels, that many are chosen by the hash of their id. Null labels
     and those of unknown documents are ignored. A repeated document counts once, and as toxic if
@@ -72,7 +77,7 @@ def train_toxicity_model(
     chosen = (
         labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
         .groupBy("doc_id")
-        .agg(F.expr("max(int(toxic)) AS toxic"))
+        .agg(F.expr("max(int(int(toxic) != 0)) AS toxic"))
         .orderBy(F.xxhash64("doc_id"))
         .limit(max_examples)
     )
@@ -87,9 +92,7 @@ def train_toxicity_model(
     examples = reduced.toArrow().sort_by("doc_id")
     if not len(examples):
         return ToxicityModel(_INTERCEPT, np.array([-np.inf]))
-    values = _values(features)
-    weights = learner.fit(examples["active"].to_numpy(), examples["toxic"].to_pylist(), values)
-    return ToxicityModel(features[weights != 0], (weights * values)[weights != 0])
+    return _fit(learner, features, examples["active"].to_numpy(), examples["toxic"].to_numpy())
 
 
 def _screen_features(sample: DataFrame, learner: Ftrl, most: int) -> np.ndarray:
@@ -100,8 +103,8 @@ def _screen_features(sample: DataFrame, learner: Ftrl, most: int) -> np.ndarray:
         examples = [own for part in small_batches(shard.to_batches()) for own in _features(part)]
         features, _ = np.unique(np.concatenate(examples), return_counts=True)
         examples = [np.searchsorted(features, own) for own in examples]
-        weights = learner.fit(examples, shard["toxic"].to_pylist(), _values(features))
-        return pa.table({"feature": features[weights != 0], "weight": weights[weights != 0]})
+        model = _fit(learner, features, examples, shard["toxic"].to_numpy())
+        return pa.table({"feature": model.features, "weight": model.weights})
 
     size = sample.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     kept = (
@@ -128,5 +131,27 @@ def _features(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         yield np.unique(np.concatenate([_INTERCEPT, *own]), return_counts=True)[0]
 
 
-def _values(features: np.ndarray) -> np.ndarray:
-    return np.where(features % (1 << _KIND_BITS), PAIR_VALUE, 1.0)
+def _fit(
+    learner: Ftrl, features: np.ndarray, examples: Sequence[np.ndarray], labels: np.ndarray
+) -> ToxicityModel:
+    """The model of `examples` that are given as places in `features`."""
+    values = _values(features, examples, labels)
+    weights = learner.fit([own[values[own] > 0] for own in examples], labels, values) * values
+    return ToxicityModel(features[weights != 0], weights[weights != 0])
+
+
+def _values(features: np.ndarray, examples: Sequence[np.ndarray], labels: np.ndarray) -> np.ndarray:
+    """Each feature's value, which grows with its log odds ratio for toxic texts.
+
+    It is 0 if only one text has the feature, or if clean texts favour it: no amount of harmless
+    words should excuse an insult.
+    """
+    clean, toxic = holders = np.zeros((2, len(features)), np.int32)
+    for own, label in zip(examples, labels):
+        holders[label, own] += 1
+    rate = (labels.sum() + 1) / (len(labels) + 2)
+    log_ratio = np.log((toxic / rate + PRIOR_EXAMPLES) / (clean / (1 - rate) + PRIOR_EXAMPLES))
+    values = (log_ratio.clip(min=0) / 2) ** 2 * (clean + toxic > 1)
+    values[features % (1 << _KIND_BITS) > 0] *= PAIR_VALUE
+    values[features == _INTERCEPT] = 1
+    return values

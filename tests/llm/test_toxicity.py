@@ -35,6 +35,24 @@ def test_words_and_gapped_pairs_are_learnt_with_few_weights(spark, rng, monkeypa
     assert scores[-1].score > 0.9
 
 
+def test_rare_insults_in_long_texts_are_told_from_their_neighbours(spark, rng):
+    # Made up for the test: each insult is in six training texts, among 300 everyday words.
+    everyday, insults = prose(rng, 2_000).split(), [f"zork{n}" for n in range(20)]
+    added = [*insults, *[""] * 100] * 8
+    texts = [" ".join([*rng.choices(everyday, k=300), word]) for word in added]
+    docs = documents(spark, enumerate(texts))
+    known = labels(spark, enumerate(int(bool(word)) for word in added[:720]))
+    scores = by_id(train_toxicity_model(docs, known).score(docs))
+    assert all((scores[n].score >= 0.3) == bool(added[n]) for n in range(720, len(added)))
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_labels_of_one_kind_decide_every_score(spark, label):
+    docs = documents(spark, enumerate(["some words", "some more words", "others", None]))
+    model = train_toxicity_model(docs, labels(spark, [(0, label), (1, label)]))
+    assert {round(row.score) for row in model.score(docs).collect()} == {label}
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, "?!"), (4, "plain words"), (4, "plain words"), (None, "words")]
     given = [(1, 0), (4, 0), (4, 0), (2, None), (None, 1), (99, 1)]
