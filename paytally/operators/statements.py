@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paytally import codes
@@ -31,6 +31,8 @@ from paytally.operators.sheets import (
 )
 from paytally.scratch import materialize
 
+PLACEHOLDER_SALTS = 64
+
 MOVEMENT_COLUMNS = [
     *FILE_ORDER,
     "fecha_op",
@@ -227,7 +229,8 @@ def new_movements(movements: DataFrame, stored: DataFrame, windows: DataFrame) -
 
     Known are the stored movements and those of files with a lower path. The bank reuses numbers
     after some months, hence the window. Both sides are reduced to distinct numbers first, so a
-    placeholder number on millions of rows costs one comparison per file and day.
+    placeholder number on millions of rows costs one comparison per file and day. As any file may
+    have the placeholder 0, its comparisons are salted by file.
     """
     earliest, latest = windows.agg(F.min("first_day")), windows.agg(F.max("last_day"))
     recent = stored.where(F.col("fecha_val").between(earliest.scalar(), latest.scalar()))
@@ -236,19 +239,26 @@ def new_movements(movements: DataFrame, stored: DataFrame, windows: DataFrame) -
         .unionByName(recent.selectExpr("movto", "fecha_val", "'' AS ruta"))
         .groupBy(F.col("movto").alias("seen_movto"), "fecha_val")
         .agg(F.expr("min(ruta) AS seen_in"))
+        .withColumn("seen_salt", F.explode(F.sequence(F.lit(0), _salts("seen_movto") - 1)))
     )
     seen_before = F.expr(
-        "seen_movto = movto AND seen_in < ruta AND fecha_val BETWEEN first_day AND last_day"
+        """seen_movto = movto AND seen_salt = salt AND seen_in < ruta
+           AND fecha_val BETWEEN first_day AND last_day"""
     )
     known = (
         movements.select("ruta", "movto")
         .distinct()
         .join(windows, "ruta")
+        .withColumn("salt", F.pmod(F.hash("ruta"), _salts("movto")))
         .join(sightings, seen_before, "left_semi")
     )
     return lookup(movements, known, ["ruta", "movto"], "left_anti").select(*movements.columns)
 
 
+def _salts(number: str) -> Column:
+    return F.expr(f"IF({number} = 0, {PLACEHOLDER_SALTS}, 1)")
+
+
 def judge_novelty(files: DataFrame, loaded: DataFrame) -> DataFrame:
     """Add `rows_loaded` to judged statements, and refuse those that brought nothing new."""
     code = f"IF(codigoerror = 0 AND rows_loaded = 0, {codes.NOTHING_NEW}, codigoerror)"

@@ -6,7 +6,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from paytally.operators import joins, ordering, pairing, two_sums
+from paytally.operators import joins, ordering, pairing, statements, two_sums
 from paytally.operators.components import connected_components
 from paytally.operators.joins import lookup
 from paytally.operators.similarity import close_pairs
@@ -92,6 +92,19 @@ def test_one_key_is_joined_in_several_tasks(spark, many_blocks, configure, monke
         assert len(tasks) == 300 and len(set(tasks)) > 4
 
 
+def test_a_placeholder_number_is_known_across_salts(spark):
+    # Two files a day, each with the placeholder and a number of its own.
+    movements = spark.range(10, 50).selectExpr(
+        "string(id) AS ruta",
+        "DATE '2024-01-01' + int(id DIV 2) AS fecha_val",
+        "explode(array(0, id)) AS movto",
+    )
+    stored = spark.sql("SELECT 0L AS movto, DATE '2024-01-06' AS fecha_val")
+    new = statements.new_movements(movements, stored, statements.value_date_windows(movements))
+    assert values(new.where("movto = 0"), "int(ruta)") == list(range(12, 50, 2))
+    assert values(new.where("movto != 0"), "movto") == list(range(10, 50))
+
+
 def test_one_amount_with_alternating_windows_splits_into_contests(spark):
     claims = spark.range(600).selectExpr(
         "id",
