@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from paytally import codes
 from paytally.functions.aggregates import first_row
 from paytally.functions.conditions import each_that_applies, first_failure
+from paytally.operators.runs import of_runs, run_ids
 from paytally.operators.sheets import (
     FILE_ORDER,
     ROSTER,
@@ -30,38 +31,39 @@ HAS_ROSTER = f"run_type != '{codes.CONTRACTORS}'"
 
 
 class Rosters:
-    """The roster sheets among `sheets`.
+    """The roster sheets among `sheets` that were sent for `runs`; scans skip the other runs.
 
     Their headers are read once and stored. Spark then knows their size, and broadcasts them if
     they are few enough, instead of shuffling the wide rows by file.
     """
 
-    def __init__(self, sheets: DataFrame):
-        self._sheets = sheets
-        self._data = data_rows(sheets, ROSTER).drop("hoja")
-        self._headers = materialize(sheet_headers(sheets, ROSTER, ignore_case=True))
-
-    def as_text(self) -> DataFrame:
-        """All data rows of all runs, with every roster column as trimmed text."""
-        return bind_by_header(self._data, self._headers, dict.fromkeys(ROSTER_COLUMNS, "string"))
+    def __init__(self, sheets: DataFrame, runs: DataFrame):
+        self._runs = runs.where(HAS_ROSTER).select("ctrl_idx", "run_type")
+        self._sent = of_runs(rows_of(sheets, ROSTER), run_ids(self._runs))
+        self._files = materialize(
+            self._sent.select("ctrl_idx", "ruta")
+            .distinct()
+            .join(sheet_headers(sheets, ROSTER, ignore_case=True), "ruta", "left")
+        )
 
-    def rows(self, runs: DataFrame, fields: Iterable[str] = ()) -> DataFrame:
-        """The rows of `runs` that have a readable id, with `run_type` and the typed `fields`."""
-        sent = self._data.join(runs.where(HAS_ROSTER).select("ctrl_idx", "run_type"), "ctrl_idx")
+    def rows(self, fields: Iterable[str] = ()) -> DataFrame:
+        """The rows that have a readable id, with `run_type` and the typed `fields`."""
+        sent = data_rows(self._sent, ROSTER).drop("hoja").join(self._runs, "ctrl_idx")
+        headers = self._files.select("ruta", "headers").distinct()
         kinds = {name: ROSTER_COLUMNS[name] for name in ("id_empleado", *fields)}
-        return bind_by_header(sent, self._headers, kinds).where("id_empleado IS NOT NULL")
+        return bind_by_header(sent, headers, kinds).where("id_empleado IS NOT NULL")
 
     def check_required_columns(self, fields: Iterable[str]) -> DataFrame:
         """One row per run that has roster files; `lacks_column` if one lacks the id or a field."""
         lacks_column = F.size(missing_headers(["id_empleado", *fields])) > 0
-        return (
-            rows_of(self._sheets, ROSTER)
-            .select("ctrl_idx", "ruta")
-            .distinct()
-            .join(self._headers, "ruta", "left")
-            .groupBy("ctrl_idx")
-            .agg(F.bool_or(lacks_column).alias("lacks_column"))
-        )
+        return self._files.groupBy("ctrl_idx").agg(F.bool_or(lacks_column).alias("lacks_column"))
+
+
+def rosters_as_text(sheets: DataFrame) -> DataFrame:
+    """The data rows of all rosters, whatever their run, with every column as trimmed text."""
+    headers = materialize(sheet_headers(sheets, ROSTER, ignore_case=True))
+    rows = data_rows(sheets, ROSTER).drop("hoja")
+    return bind_by_header(rows, headers, dict.fromkeys(ROSTER_COLUMNS, "string"))
 
 
 def first_row_per_employee(roster: DataFrame, fields: Iterable[str]) -> DataFrame:

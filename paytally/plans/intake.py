@@ -60,7 +60,7 @@ def check_roster_ids(spark: SparkSession, data_dir: str, store_dir: str | None =
     """List every employee id that would refuse a pending run, so all can be fixed at once."""
     books = Warehouse(spark, data_dir, store_dir)
     pending = find_runs(books.read(tables.RUNS), PENDING)
-    roster = rosters.Rosters(books.read(tables.SHEETS)).rows(pending)
+    roster = rosters.Rosters(books.read(tables.SHEETS), pending).rows()
     return rosters.check_roster_ids(roster, books.read(tables.EMPLOYEES))
 
 
@@ -86,7 +86,7 @@ def quarantine_unreadable_cells(
     folders = {name: books.new_output(name) for name in ("typed_rosters", "typed_detail")}
 
     def type_rosters() -> DataFrame:
-        rows = rosters.Rosters(books.read(tables.SHEETS)).as_text()
+        rows = rosters.rosters_as_text(books.read(tables.SHEETS))
         typed = sheet_checks.read_keeping_rejects(rows, sheet_checks.ROSTER_READERS)
         return write_and_read(typed, folders["typed_rosters"])
 

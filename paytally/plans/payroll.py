@@ -94,7 +94,7 @@ def load_totals(spark: SparkSession, data_dir: str, store_dir: str | None = None
     registry = books.read(tables.RUNS)
     runs = not_yet_loaded(books, TOTALS_STEP, find_runs(registry, PENDING).where(HAS_ROSTER))
     detail = of_runs(books.read(tables.DETAIL), run_ids(runs))
-    roster = Rosters(books.read(tables.SHEETS)).rows(runs, tables.PAY_AMOUNTS)
+    roster = Rosters(books.read(tables.SHEETS), runs).rows(tables.PAY_AMOUNTS)
     totals = assign_row_keys(build_totals(roster, detail, runs), books.read(tables.TOTALS))
     outcomes = materialize(judge_totals(runs, totals, detail, live_runs(registry)))
     accepted = run_ids(outcomes.where("codigoerror = 0"))
@@ -191,9 +191,9 @@ def _read_input(
     else:
         sheets = choose_files(books.read(tables.SHEETS), files)
         detail = of_runs(staged, run_ids(runs))
-    rosters = Rosters(sheets)
+    rosters = Rosters(sheets, runs)
     roster_files = rosters.check_required_columns(tables.EMPLOYEE_FIELDS)
-    roster = materialize(rosters.rows(runs, tables.EMPLOYEE_FIELDS | tables.PAY_AMOUNTS))
+    roster = materialize(rosters.rows(tables.EMPLOYEE_FIELDS | tables.PAY_AMOUNTS))
     totals = assign_row_keys(build_totals(roster, detail, runs), books.read(tables.TOTALS))
     return _Input(runs, sheets, detail, roster_files, roster, totals)
 

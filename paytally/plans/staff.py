@@ -39,7 +39,7 @@ def sync_positions(
 def insert_employees(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Add the unknown ids of pending rosters to the master, unchecked, and return the master."""
     books = Warehouse(spark, data_dir, store_dir)
-    roster = _rosters(books).rows(_pending(books), tables.EMPLOYEE_FIELDS)
+    roster = _rosters(books, _pending(books)).rows(tables.EMPLOYEE_FIELDS)
     master = employees.insert_employees(books.read(tables.EMPLOYEES), roster)
     return _publish_master(books, master).drop("terminated_by")
 
@@ -55,7 +55,7 @@ def terminate_employees(
     runs = _pending(books)
     master = employees.terminate_employees(
         books.read_as_stored(tables.EMPLOYEES),
-        _rosters(books).rows(runs),
+        _rosters(books, runs).rows(),
         runs,
         books.read(tables.CALENDAR),
         today or date.today(),
@@ -70,7 +70,7 @@ def apply_roster_changes(
 ) -> DataFrame:
     """Overwrite the master's fields with the newest values in pending rosters, and return it."""
     books = Warehouse(spark, data_dir, store_dir)
-    roster = _rosters(books).rows(_pending(books), tables.EMPLOYEE_FIELDS)
+    roster = _rosters(books, _pending(books)).rows(tables.EMPLOYEE_FIELDS)
     master = employees.apply_changes(books.read_as_stored(tables.EMPLOYEES), roster)
     return _publish_master(books, master).drop("added_by", "terminated_by")
 
@@ -81,7 +81,7 @@ def absent_employees(spark: SparkSession, data_dir: str, store_dir: str | None =
     registry = books.read(tables.RUNS)
     regular = find_runs(registry, PENDING, run_type=codes.REGULAR)
     return workforce.absent_employees(
-        _rosters(books).rows(regular),
+        _rosters(books, regular).rows(),
         books.read(tables.EMPLOYEES),
         books.read(tables.TOTALS).join(live_runs(registry), "ctrl_idx", "left_semi"),
     )
@@ -116,7 +116,7 @@ def position_history(spark: SparkSession, data_dir: str, store_dir: str | None =
     runs = find_runs(books.read(tables.RUNS)).where(
         f"state != '{CANCELLED}' AND {RESTATES_EMPLOYEES}"
     )
-    roster = _rosters(books).rows(runs, workforce.TRACKED_CODES)
+    roster = _rosters(books, runs).rows(workforce.TRACKED_CODES)
     history = Replace(tables.POSITION_HISTORY, workforce.position_history(roster))
     return books.publish(history)[tables.POSITION_HISTORY]
 
@@ -125,8 +125,8 @@ def _sync(
     books: Warehouse, step: str, fields: Iterable[str], terminate_on: date | None
 ) -> DataFrame:
     runs = not_yet_loaded(books, step, _pending(books))
-    rosters, stored = _rosters(books), books.read_as_stored(tables.EMPLOYEES)
-    roster = materialize(rosters.rows(runs, tables.EMPLOYEE_FIELDS))
+    rosters, stored = _rosters(books, runs), books.read_as_stored(tables.EMPLOYEES)
+    roster = materialize(rosters.rows(tables.EMPLOYEE_FIELDS))
     files = rosters.check_required_columns(fields)
     outcomes = materialize(judge_rosters(runs, files, roster, stored))
     roster = of_accepted_runs(roster, outcomes)
@@ -143,8 +143,8 @@ def _sync(
     )[tables.CHANGE_LOG]
 
 
-def _rosters(books: Warehouse) -> Rosters:
-    return Rosters(books.read(tables.SHEETS))
+def _rosters(books: Warehouse, runs: DataFrame) -> Rosters:
+    return Rosters(books.read(tables.SHEETS), runs)
 
 
 def _pending(books: Warehouse) -> DataFrame:

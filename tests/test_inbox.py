@@ -5,7 +5,7 @@ import re
 import pytest
 
 from paytally import codes, tables
-from paytally.plans import bank, cheque_book, payroll, reconciliation, reports, requests
+from paytally.plans import bank, cheque_book, payroll, reconciliation, reports, requests, staff
 from paytally.sources import workbooks
 from paytally.sources.inbox import read_inbox
 from tests.support import (
@@ -188,3 +188,12 @@ def test_filters_reach_the_fact_scans(sample, written, capsys, job, options, tab
     scans = re.findall(rf"/(?:{table})\.parquet\]\n(.*)", capsys.readouterr().out)
     assert scans
     assert all(re.search(rf"(In|EqualTo|ThanOrEqual)\({column},", scan) for scan in scans)
+
+
+def test_roster_scans_are_narrowed_to_the_pending_runs(sample, written, capsys):
+    sample.run(staff.sync_employees)
+    for frame in written:
+        frame.explain("formatted")
+    scans = re.findall(r"/hojas\.parquet\]\n(.*)", capsys.readouterr().out)
+    row_scans = [scan for scan in scans if "EqualTo(fila,1)" not in scan]
+    assert row_scans and all("In(ctrl_idx," in scan for scan in row_scans)
