@@ -59,7 +59,11 @@ def broadcast_if_small(rows: DataFrame, row_bytes: int | str) -> DataFrame:
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Deal out small rows that each stand for much work, which Spark would merge by their size."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows), *keys)
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def arrow_schema(ddl: str) -> pa.Schema:

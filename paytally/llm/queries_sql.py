@@ -46,3 +46,38 @@ SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed
          AS kept_sha256
 FROM documents LEFT JOIN judged USING (doc_id) GROUP BY doc_id
 """
+
+SOURCE_DIVERGENCES = r"""
+WITH texts AS (
+  SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+           AS text
+  FROM documents),
+uses AS (
+  SELECT doc, lang, source,
+         unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+  FROM texts),
+kept AS (
+  SELECT lang, term, count(*) + 5 AS n FROM uses GROUP BY ALL HAVING count(DISTINCT doc) >= 30),
+usual AS (
+  SELECT lang, term, 1 + 1000000000 * n // sum(n) OVER (PARTITION BY lang) AS q FROM kept),
+sources AS (SELECT DISTINCT lang, source FROM texts),
+counts AS (
+  SELECT lang, source, term, q, count(doc) AS used
+  FROM sources JOIN usual USING (lang) LEFT JOIN uses USING (lang, source, term) GROUP BY ALL),
+shares AS (
+  SELECT *, 1 + 1000000000 * (used + 5) // sum(used + 5) OVER (PARTITION BY lang, source) AS p
+  FROM counts),
+items AS (
+  SELECT a.lang, a.source, 'pair' AS part, b.source AS item,
+         coalesce(sum(abs(own.p - other.p)), 0)::BIGINT AS value
+  FROM sources a JOIN sources b ON a.lang = b.lang AND a.source != b.source
+  LEFT JOIN shares own ON own.lang = a.lang AND own.source = a.source
+  LEFT JOIN shares other ON other.lang = a.lang AND other.source = b.source AND other.term = own.term
+  GROUP BY ALL
+  UNION ALL
+  SELECT lang, source, 'term', term, (p - q)::BIGINT FROM shares WHERE used > 0 AND p > q)
+SELECT *,
+       (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INT AS rank
+FROM items QUALIFY part = 'pair' OR rank <= 50
+"""

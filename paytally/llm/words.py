@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -91,6 +91,19 @@ def small_batches(batches: Iterable[pa.RecordBatch], by: str = "text") -> Iterat
     pa.default_memory_pool().release_unused()
 
 
+def filled(items: Iterable, size: Callable[..., int], limit: int) -> Iterator[list]:
+    """Lists of consecutive items, each closed as soon as their sizes reach `limit`."""
+    held, total = [], 0
+    for item in items:
+        held.append(item)
+        total += size(item)
+        if total >= limit:
+            yield held
+            held, total = [], 0
+    if held:
+        yield held
+
+
 def batch_of(rows: Sequence[Sequence], schema: pa.Schema) -> pa.RecordBatch:
     """Rows of Python values as one Arrow batch."""
     columns = zip(*rows) if rows else [()] * len(schema)

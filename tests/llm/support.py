@@ -14,12 +14,16 @@ from paytally.llm.words import batch_of
 
 # Names that the operators use for their own columns.
 CLASHING = ["words", "line", "key", "score", "n", "class_id", "spans", "size", "host", "rank"]
+CLASHING += ["source_no", "term", "count", "depth", "node", "place", "block", "teaches", "digest"]
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]) -> DataFrame:
-    """Documents in three partitions, with extra columns that must not get in the way."""
-    table = pa.table(batch_of(list(rows), arrow_schema("doc_id long, text string")))
-    return with_clashes(spark.createDataFrame(table))
+    return table_of(spark, rows, "doc_id long, text string")
+
+
+def table_of(spark: SparkSession, rows: Iterable[tuple], ddl: str) -> DataFrame:
+    """Rows in three partitions, with extra columns that must not get in the way."""
+    return with_clashes(spark.createDataFrame(pa.table(batch_of(list(rows), arrow_schema(ddl)))))
 
 
 def with_clashes(rows: DataFrame) -> DataFrame:
