@@ -10,13 +10,16 @@ import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paytally.llm.bpe import BpeTokenizer
 from paytally.llm.decontamination import flag_contaminated
 from paytally.llm.identifiers import KINDS
 from paytally.llm.line_dedup import dedup_lines
+from paytally.llm.lm_scoring import score_texts
 from paytally.llm.near_dedup import near_duplicate_classes
 from paytally.llm.pii import find_personal_data
+from paytally.llm.source_divergence import audit_sources
 from paytally.llm.substring_dedup import remove_repeated_spans
 from paytally.llm.top_k import quantize, top_k
 from paytally.llm.toxicity import train_toxicity_model
@@ -129,3 +132,15 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, whether it holds an item of the benchmark."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return flag_contaminated(docs, benchmark)
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each language and source, how far the other sources are, and its fifty typical terms."""
+    return audit_sources(read_table(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability by a trigram model that has not seen a held-out seventh."""
+    held_out = "crc32(string(doc_id)) % 7 = 2"
+    scores = score_texts(read_table(spark, data_dir, "documents"), ~F.expr(held_out))
+    return scores.selectExpr("doc_id", f"{held_out} AS held_out", "* EXCEPT (doc_id)")

@@ -7,6 +7,7 @@ SQL_BY_QUERY = {
     queries.warc_round_trip: queries_sql.PAYLOAD_RECORDS,
     queries.exact_top_k: queries_sql.BEST_INNER_PRODUCTS,
     queries.substring_dedup: queries_sql.WORDS_OUTSIDE_REPEATS,
+    queries.source_divergence: queries_sql.SOURCE_DIVERGENCES,
 }
 
 
