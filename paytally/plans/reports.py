@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +35,8 @@ def monthly_payment_report(
     runs, ids, months = _report_runs(books, "monthly_payment_report", year, month)
     contractors = payment_reports.contractor_payments(of_runs(books.read(tables.FEES), ids))
     payees = _employee_payments(books, ids).unionByName(contractors)
-    report = payment_reports.monthly_payment_report(payees, runs, *_means_of_payment(books, ids))
+    means = _means_of_payment(books, runs, ids, months)
+    report = payment_reports.monthly_payment_report(payees, runs, *means)
     return _publish_months(books, "monthly_payment_report", report, months)
 
 
@@ -50,8 +51,8 @@ def payment_report_by_deposit(
     """Like `monthly_payment_report`, for employees only and with one line per deposit."""
     books = Warehouse(spark, data_dir, store_dir)
     runs, ids, months = _report_runs(books, "payment_report_by_deposit", year, month)
-    payees = _employee_payments(books, ids)
-    report = payment_reports.payment_report_by_deposit(payees, runs, *_means_of_payment(books, ids))
+    payees, means = _employee_payments(books, ids), _means_of_payment(books, runs, ids, months)
+    report = payment_reports.payment_report_by_deposit(payees, runs, *means)
     return _publish_months(books, "payment_report_by_deposit", report, months)
 
 
@@ -142,9 +143,7 @@ def payslips(
         books.read(tables.EMPLOYEES),
         books.read(tables.CONCEPTS),
     )
-    # Rebalancing gives each run few files, and splits a large run over many tasks.
-    by_run = slips.hint("rebalance", "ctrl_idx")
-    written = books.publish(Append(tables.PAYSLIPS, by_run, runs))
+    written = books.publish(Append(tables.PAYSLIPS, slips, runs))
     return written[tables.PAYSLIPS].select(*slips.columns)
 
 
@@ -221,11 +220,15 @@ def _employee_payments(books: Warehouse, ids: list[int]) -> DataFrame:
     )
 
 
-def _means_of_payment(books: Warehouse, ids: list[int]) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _means_of_payment(
+    books: Warehouse, runs: DataFrame, ids: list[int], months: list[date]
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Transfers of the runs' periods, their cheques, and their deposits up to the next month."""
+    days = (months[0], months[-1] + timedelta(days=31)) if months else (None, None)
     return (
-        books.read(tables.TRANSFERS),
+        books.read(tables.TRANSFERS, tables.TRANSFERS.slicing.of(runs)),
         of_runs(books.read(tables.CHEQUES), ids),
-        of_runs(books.read(tables.MOVEMENTS), ids),
+        of_runs(books.read(tables.MOVEMENTS, tables.MOVEMENTS.slicing.between(*days)), ids),
     )
 
 

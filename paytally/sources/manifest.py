@@ -1,10 +1,10 @@
-"""The small JSON file that says which folders currently make up each table of a store."""
+"""The small JSON file that says which partitions currently make up each table of a store."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Iterable, Iterator
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Container, Sequence
+from dataclasses import asdict, dataclass, field
 
 from paytally.folders import Folder
 
@@ -12,31 +12,38 @@ _FOLDER = "_manifests"
 
 
 @dataclass(frozen=True)
-class Part:
-    """A folder of Parquet files in the store, or the table's opening rows if `folder` is None."""
+class Contents:
+    """Where the current rows of one table are."""
 
-    folder: str | None
-    # The slices (see `tables.Slicing`) that the part is known to be limited to, if any.
-    slices: list[int] = field(default_factory=list)
-    # The slices whose rows in this part are outdated.
-    replaced: list[int] = field(default_factory=list)
+    # Partition folders such as `write_id=12-9f3c/ctrl_idx=7`, where 12 is the version that wrote it.
+    partitions: list[str] = field(default_factory=list)
+    has_opening_rows: bool = False
+    # The opening rows are not partitioned, so their slices that have been replaced are filtered.
+    outdated: list[int] = field(default_factory=list)
 
+    def of_slices(self, slices: Container[int]) -> list[str]:
+        return [name for name in self.partitions if slice_of(name) in slices]
 
-def without_slices(parts: Iterable[Part], slices: Collection[int]) -> Iterator[Part]:
-    """What is left of `parts` when `slices` are replaced. Parts of other slices need no filter."""
-    for part in parts:
-        replaced = {*part.replaced, *slices}
-        if part.slices:
-            if replaced.issuperset(part.slices):
-                continue
-            replaced.intersection_update(part.slices)
-        yield replace(part, replaced=sorted(replaced))
+    def extended(self, partitions: Sequence[str], replacing: Sequence[int]) -> Contents:
+        replaced = set(replacing)
+        kept = [name for name in self.partitions if slice_of(name) not in replaced]
+        outdated = sorted(replaced.union(self.outdated)) if self.has_opening_rows else []
+        return Contents([*kept, *partitions], self.has_opening_rows, outdated)
+
+
+def slice_of(partition: str) -> int | None:
+    value = partition.rpartition("=")[2]
+    return int(value) if value.removeprefix("-").isdigit() else None
+
+
+def version_of(partition: str) -> int:
+    return int(partition.partition("=")[2].partition("-")[0])
 
 
 @dataclass(frozen=True)
 class Manifest:
     version: int = 0
-    tables: dict[str, list[Part]] = field(default_factory=dict)
+    tables: dict[str, Contents] = field(default_factory=dict)
     # The folders of reports and models, by name.
     outputs: dict[str, str] = field(default_factory=dict)
     # The highest number that was published under each batch name.
@@ -48,7 +55,7 @@ class Manifest:
         if not names:
             return cls()
         content = json.loads(store.read_text(f"{_FOLDER}/{names[-1]}"))
-        tables = {name: [Part(**p) for p in parts] for name, parts in content.pop("tables").items()}
+        tables = {name: Contents(**entry) for name, entry in content.pop("tables").items()}
         return cls(tables=tables, **content)
 
     def refreshed(self, store: Folder) -> Manifest:
@@ -56,7 +63,7 @@ class Manifest:
         return self.newest(store) if store.holds(_file_name(self.version + 1)) else self
 
     def following(
-        self, tables: dict[str, list[Part]], outputs: dict[str, str], batches: dict[str, int]
+        self, tables: dict[str, Contents], outputs: dict[str, str], batches: dict[str, int]
     ) -> Manifest:
         """The next version, with these entries added or replaced."""
         return Manifest(

@@ -1,9 +1,12 @@
-"""The payroll books as Parquet tables, with all-or-nothing updates.
+"""The payroll books as partitioned Parquet tables, with all-or-nothing updates.
 
-The opening tables lie in `data_dir` as `<table>.parquet` and are never touched. A job writes
-its output to new folders under `store_dir` and then adds one small manifest that lists the
-folders of every table. Readers only follow the newest manifest, so a job that stops halfway has
-published nothing and can simply be started again.
+The opening tables lie in `data_dir` as `<table>.parquet` and are never touched. A job writes its
+output as new partitions `<table>/write_id=.../<slice>=...` under `store_dir`, and then adds one
+small manifest that lists the current partitions of every table. Readers only follow the newest
+manifest, so a job that stops halfway has published nothing and can simply be started again.
+
+A table is one scan that Spark prunes by slice, whether a filter or a join says which are needed.
+Writes are clustered by slice into files of `spark.sql.adaptive.advisoryPartitionSizeInBytes`.
 
 A job sees the books as they were when it opened them. Jobs that change different tables, such as
 a stream and a load, may overlap; of two that change the same table, the later one is refused.
@@ -12,10 +15,10 @@ a stream and a load, may overlap; of two that change the same table, the later o
 from __future__ import annotations
 
 import uuid
-from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,17 +27,21 @@ from paytally.folders import Folder
 from paytally.functions.text import trimmed_sql
 from paytally.scratch import fresh_folder
 from paytally.session import together
-from paytally.sources.manifest import Manifest, Part, without_slices
+from paytally.sources.manifest import Contents, Manifest, slice_of, version_of
 from paytally.tables import PADDED_KEYS, Table
 
 
 @dataclass(frozen=True)
 class Append:
-    """Add rows to a table. With `replacing`, they are the new content of just those slices."""
+    """Add rows to a table. With `replacing`, they are the new content of just those slices.
+
+    Rows that are `clustered` by slice already, as after a sort, are written without a shuffle.
+    """
 
     table: Table
     rows: DataFrame
     replacing: Sequence[int] = ()
+    clustered: bool = False
 
 
 @dataclass(frozen=True)
@@ -43,26 +50,47 @@ class Replace:
 
     table: Table
     rows: DataFrame
+    clustered: bool = False
 
 
 @dataclass(frozen=True)
 class Written:
-    """A change that is in the store but not yet published. `rows` reads it from there."""
+    """A change that is in the store but not yet published."""
 
     change: Append | Replace
-    folder: str
-    rows: DataFrame
+    partitions: list[str]
+    _scan: Callable[[Table, Sequence[str]], DataFrame]
+
+    @property
+    def rows(self) -> DataFrame:
+        return self._scan(self.change.table, self.partitions)
 
-    def applied_to(self, parts: list[Part]) -> list[Part]:
+    def applied_to(self, contents: Contents) -> Contents:
         if isinstance(self.change, Replace):
-            return [Part(self.folder)]
-        slices = sorted(self.change.replacing)
-        return [*without_slices(parts, slices), Part(self.folder, slices)]
+            return Contents(self.partitions)
+        return contents.extended(self.partitions, self.change.replacing)
 
 
 Change = Append | Replace | Written
 
 
+@dataclass(frozen=True)
+class _NewRows(Mapping):
+    """The rows that a publication wrote, by table. Files are listed only if they are asked for."""
+
+    _partitions: Mapping[Table, list[str]]
+    _scan: Callable[[Table, Sequence[str]], DataFrame]
+
+    def __getitem__(self, table: Table) -> DataFrame:
+        return self._scan(table, self._partitions[table])
+
+    def __iter__(self) -> Iterator[Table]:
+        return iter(self._partitions)
+
+    def __len__(self) -> int:
+        return len(self._partitions)
+
+
 class ChangedMeanwhile(RuntimeError):
     """Another job has published to a table that this one was about to change. Run it again."""
 
@@ -83,32 +111,52 @@ class Warehouse:
         # What this job sees, and the last manifest that it knows to be in the store.
         self._manifest = self._newest = Manifest.newest(self.store)
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's current rows with padded key columns trimmed, as the operators expect."""
-        return trim_keys(self.read_as_stored(table), table)
-
-    def read_as_stored(self, table: Table) -> DataFrame:
-        """The table's current rows, untouched. A table that was never written is empty."""
-        folders_by_replaced = defaultdict(list)
-        for part in self._parts(table):
-            folders_by_replaced[tuple(part.replaced)].append(self._path(table, part))
-        scans = []
-        for replaced, folders in folders_by_replaced.items():
-            scan = self._scan(table, folders)
-            if replaced:
-                scan = scan.where(
-                    f"{table.slicing.number} IS NULL OR NOT {table.slicing.holds(replaced)}"
-                )
-            scans.append(scan)
-        if not scans:
-            return table.conform(self.spark.range(1).select().limit(0))
-        return reduce(DataFrame.unionByName, scans)
+    def read(self, table: Table, slices: Sequence[int] | None = None) -> DataFrame:
+        """Like `read_as_stored`, with padded key columns trimmed, as the operators expect."""
+        return trim_keys(self.read_as_stored(table, slices), table)
+
+    def read_as_stored(self, table: Table, slices: Sequence[int] | None = None) -> DataFrame:
+        """The table's current rows, untouched. A table that was never written is empty.
+
+        Given ascending `slices`, no other partition is even listed.
+        """
+        contents = self._contents(table)
+        partitions = contents.partitions if slices is None else contents.of_slices(slices)
+        outdated = set(contents.outdated)
+        if not contents.has_opening_rows or slices is not None and outdated.issuperset(slices):
+            return self._scan(table, partitions)
+        path = self._opening.path(f"{table.name}.parquet")
+        opening, slicing = self.spark.read.schema(table.ddl).parquet(path), table.slicing
+        if slices is not None:
+            opening = opening.where(f"{slicing.bounds(slices)} AND {slicing.holds(slices)}")
+        if outdated:
+            opening = opening.where(
+                f"{slicing.number} IS NULL OR NOT {slicing.holds(contents.outdated)}"
+            )
+        # A join prunes a union only if the partitioned scan comes first.
+        return self._scan(table, partitions).union(opening) if partitions else opening
+
+    def version(self, table: Table) -> int:
+        """A number that rises with every write to the table. Its opening rows have 0."""
+        return max(map(version_of, self._contents(table).partitions), default=0)
+
+    def read_since(self, table: Table, version: int) -> DataFrame:
+        """The current rows that were written, or written again, after that `version`."""
+        if version < 0:
+            return self.read(table)
+        newer = [name for name in self._contents(table).partitions if version_of(name) > version]
+        return trim_keys(self._scan(table, newer), table)
 
     def has_table(self, table: Table) -> bool:
-        return bool(self._parts(table))
+        contents = self._contents(table)
+        return contents.has_opening_rows or bool(contents.partitions)
 
     def has_batch(self, batch: str, number: int = 0) -> bool:
-        return self._manifest.batches.get(batch, -1) >= number
+        return self.last_number(batch) >= number
+
+    def last_number(self, batch: str) -> int:
+        """The highest number that was published under a batch name, or -1."""
+        return self._manifest.batches.get(batch, -1)
 
     def new_output(self, name: str) -> str:
         """An unused folder for files that are no table, such as a report or a model."""
@@ -127,14 +175,24 @@ class Warehouse:
         """Write a change ahead of its publication, so that other changes can be based on it."""
         if isinstance(change, Written):
             return change
-        table = change.table
-        name = f"{table.name}/{uuid.uuid4().hex}"
-        folder = self.store.path(name)
-        rows, subfolders = table.conform(change.rows), table.partition_by or None
-        if table.slicing and not subfolders:
-            rows, subfolders = rows.selectExpr("*", f"{table.slicing.number} AS slice"), "slice"
-        rows.write.parquet(folder, partitionBy=subfolders)
-        return Written(change, name, self._scan(table, [folder]))
+        rows = change.table.conform(change.rows)
+        [partitions] = self._write([change.table], rows, change.clustered)
+        return Written(change, partitions, self._scan)
+
+    def write_all(self, *changes: Change) -> list[Written]:
+        """Like `write`, for several changes side by side."""
+        return together(self.spark, *(partial(self.write, change) for change in changes))
+
+    def write_to_each(
+        self, tables: Sequence[Table], rows: DataFrame, replacing: Sequence[int] = ()
+    ) -> list[Written]:
+        """In one pass, append clustered `rows` to tables of one `family`, to each its columns."""
+        kinds = {name: kind for table in tables for name, kind in table.columns.items()}
+        typed = rows.selectExpr(*(f"CAST({name} AS {kind})" for name, kind in kinds.items()))
+        return [
+            Written(Append(table, rows, replacing), partitions, self._scan)
+            for table, partitions in zip(tables, self._write(tables, typed, clustered=True))
+        ]
 
     def revise(
         self, table: Table, touched: DataFrame, update: Callable[[DataFrame], DataFrame]
@@ -143,12 +201,8 @@ class Warehouse:
 
         `update` must leave every row in its slice. Publish the change ahead of any new rows.
         """
-        slicing = table.slicing
-        slices = [number for (number,) in touched.selectExpr(slicing.number).distinct().collect()]
-        if not slices:
-            return []
-        stored = self.read_as_stored(table).where(slicing.bounds(slices))
-        return [Append(table, update(stored.where(slicing.holds(slices))), slices)]
+        slices = table.slicing.of(touched)
+        return [Append(table, update(self.read_as_stored(table, slices)), slices)] if slices else []
 
     def publish(
         self,
@@ -156,31 +210,42 @@ class Warehouse:
         outputs: Mapping[str, str] | None = None,
         batch: str | None = None,
         number: int = 0,
-    ) -> dict[Table, DataFrame]:
+    ) -> Mapping[Table, DataFrame]:
         """Make all `changes` and `outputs` visible at once; returns the rows written per table.
 
         `outputs` maps names to folders from `new_output`. A `batch` name makes the call safe to
         repeat: if it has been published before, nothing is written or returned. The batches of a
         stream share one name and have a rising `number`.
         """
-        if batch and self.has_batch(batch, number):
+        if self.has_batch(batch, number) if batch else not (changes or outputs):
             return {}
-        tables, new_rows = {}, defaultdict(list)
-        for written in together(self.spark, *(partial(self.write, change) for change in changes)):
+        tables, new = {}, defaultdict(list)
+        for written in self.write_all(*changes):
             table = written.change.table
-            tables[table.name] = written.applied_to(tables.get(table.name) or self._parts(table))
-            new_rows[table].append(written.rows)
+            tables[table.name] = written.applied_to(tables.get(table.name) or self._contents(table))
+            new[table] += written.partitions
         inside = self.store.path("")
         folders = {name: folder.removeprefix(inside) for name, folder in (outputs or {}).items()}
         self._commit(tables, folders, batches={batch: number} if batch else {})
-        return {table: reduce(DataFrame.unionByName, rows) for table, rows in new_rows.items()}
-
-    def compact(self, table: Table) -> None:
-        """Rewrite a table that many appends have scattered over small folders."""
-        self.publish(Replace(table, self.read_as_stored(table)))
+        return _NewRows(dict(new), self._scan)
+
+    def compact(self, *tables: Table) -> None:
+        """Rewrite the slices that several writes have scattered, and partition opening rows."""
+        changes = []
+        for table in tables:
+            contents = self._contents(table)
+            writes = Counter(map(slice_of, contents.partitions))
+            if not table.slicing:
+                if writes.total() + contents.has_opening_rows > 1:
+                    changes.append(Replace(table, self.read_as_stored(table).hint("rebalance")))
+            elif contents.has_opening_rows:
+                changes.append(Replace(table, self.read_as_stored(table)))
+            elif scattered := sorted(n for n in writes if writes[n] > 1 and n is not None):
+                changes.append(Append(table, self.read_as_stored(table, scattered), scattered))
+        self.publish(*changes)
 
     def _commit(
-        self, tables: dict[str, list[Part]], outputs: dict[str, str], batches: dict[str, int]
+        self, tables: dict[str, Contents], outputs: dict[str, str], batches: dict[str, int]
     ) -> None:
         seen, newest = self._manifest, self._newest.refreshed(self.store)
         for name in tables:
@@ -190,26 +255,58 @@ class Warehouse:
         published.save(self.store)
         self._manifest, self._newest = seen.following(tables, outputs, batches), published
 
-    def _parts(self, table: Table) -> list[Part]:
+    def _contents(self, table: Table) -> Contents:
         if table.name in self._manifest.tables:
             return self._manifest.tables[table.name]
-        has_opening_rows = self._opening and self._opening.holds(f"{table.name}.parquet")
-        return [Part(folder=None)] if has_opening_rows else []
-
-    def _path(self, table: Table, part: Part) -> str:
-        if part.folder is None:
-            return self._opening.path(f"{table.name}.parquet")
-        return self.store.path(part.folder)
-
-    def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(table.ddl)
-        if table.partition_by:
-            # Spark discovers partitions below one root at a time.
-            return reduce(DataFrame.unionByName, map(reader.parquet, folders))
-        return reader.parquet(*folders, recursiveFileLookup=bool(table.slicing))
+        return Contents([], bool(self._opening and self._opening.holds(f"{table.name}.parquet")))
+
+    def _write(self, tables: Sequence[Table], rows: DataFrame, clustered: bool) -> list[list[str]]:
+        """Write one table, or several of a family, and return the new partitions of each."""
+        table, slicing = tables[0], tables[0].slicing
+        if slicing:
+            rows = rows.withColumn(slicing.column, F.expr(slicing.number))
+            # Adaptive execution merges small slices into one task and splits large ones.
+            rows = rows if clustered else rows.hint("rebalance", slicing.column)
+        if table.family:
+            rows = _once_per_table(rows, tables)
+        write = f"write_id={self._manifest.version + 1}-{uuid.uuid4().hex}"
+        rows.write.parquet(
+            self.store.path(f"{table.folder}/{write}"), partitionBy=list(table.partition_columns)
+        )
+        roots = [f"{write}/table={each.name}" if each.family else write for each in tables]
+        if not slicing:
+            return [[root] for root in roots]
+        return [
+            [f"{root}/{name}" for name in self.store.names(f"{table.folder}/{root}") if "=" in name]
+            for root in roots
+        ]
+
+    def _scan(self, table: Table, partitions: Sequence[str]) -> DataFrame:
+        if not partitions:
+            return table.conform(self.spark.range(1).select().limit(0))
+        root = self.store.path(table.folder)
+        columns = {**table.columns, "write_id": "string", **table.partition_columns}
+        return (
+            self.spark.read.schema(", ".join(map(" ".join, columns.items())))
+            .option("basePath", root)
+            .parquet(*(f"{root}/{name}" for name in partitions))
+            .selectExpr(*table.columns)
+        )
 
 
 def trim_keys(rows: DataFrame, table: Table) -> DataFrame:
     """Trim those columns of `table` that may be stored with padding."""
     padded = {name: F.expr(trimmed_sql(name)) for name in table.columns if name in PADDED_KEYS}
     return rows.withColumns(padded) if padded else rows
+
+
+def _once_per_table(rows: DataFrame, tables: Sequence[Table]) -> DataFrame:
+    """Each row for each `table`, with nulls in the columns that only the others have."""
+    owners = {name: [t.name for t in tables if name in t.columns] for name in rows.columns}
+    return rows.withColumn("table", F.explode(F.lit([table.name for table in tables]))).withColumns(
+        {
+            name: F.when(F.col("table").isin(own), F.col(name))
+            for name, own in owners.items()
+            if 0 < len(own) < len(tables)
+        }
+    )

@@ -5,11 +5,13 @@ Column names are the Spanish ones that the payroll office uses; the README has a
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
+from paytally.slicing import ByMonth, ByPeriod, Slicing
+
 MONEY = "decimal(18,2)"
 MONEY_SUM = "decimal(28,2)"
 
@@ -24,34 +26,10 @@ PADDED_KEYS = (
     "num_cuenta",
 )
 
+# Part of the stored layout: a store that holds employees cannot go on with another number.
+EMPLOYEE_BUCKETS = 32
 
-@dataclass(frozen=True)
-class Slicing:
-    """How a large table is divided into slices that are stored apart and replaced one by one."""
-
-    number: str
-    """SQL for the number of a row's slice. The registry or the calendar bounds their count."""
-
-    bounds: Callable[[Sequence[int]], str] = lambda slices: "true"
-    """For some slices, a SQL condition that all their rows meet and that a scan can use."""
-
-    def holds(self, slices: Sequence[int]) -> str:
-        return f"{self.number} IN ({', '.join(f'{number:d}L' for number in slices)})"
-
-
-def _by_month(day: str) -> Slicing:
-    def bounds(months: Sequence[int]) -> str:
-        first, last = (f"make_date({n // 100}, {n % 100}, 1)" for n in (min(months), max(months)))
-        return "true" if 0 in months else f"{day} BETWEEN {first} AND last_day({last})"
-
-    return Slicing(f"nvl(year({day}) * 100 + month({day}), 0)", bounds)
-
-
-_BY_RUN = Slicing("ctrl_idx")
-_BY_PERIOD = Slicing(
-    "anio * 100L + nvl(pmod(try_cast(quincena AS int), 100), 0)",
-    lambda periods: f"anio BETWEEN {min(periods) // 100} AND {max(periods) // 100}",
-)
+_BY_RUN = Slicing("ctrl_idx", "ctrl_idx")
 
 
 @dataclass(frozen=True, eq=False)
@@ -61,8 +39,18 @@ class Table:
     name: str
     columns: Mapping[str, str]
     defaults: Mapping[str, str] = field(default_factory=dict)
-    partition_by: tuple[str, ...] = ()
     slicing: Slicing | None = None
+    # Tables that are written in one pass lie side by side in a folder of this name.
+    family: str | None = None
+
+    @property
+    def folder(self) -> str:
+        return self.family or self.name
+
+    @property
+    def partition_columns(self) -> dict[str, str]:
+        by_table = {"table": "string"} if self.family else {}
+        return by_table | ({self.slicing.column: "bigint"} if self.slicing else {})
 
     @property
     def ddl(self) -> str:
@@ -190,6 +178,7 @@ EMPLOYEES = Table(
         "added_by": "bigint",
         "terminated_by": "bigint",
     },
+    slicing=Slicing("bucket", f"pmod(hash(id_empleado), {EMPLOYEE_BUCKETS})"),
 )
 CHANGE_LOG = Table(
     "bitacora",
@@ -219,11 +208,13 @@ EARNINGS = Table(
     "percepciones_empleado",
     {**_LINE_KEY, "id_concepto": "bigint", "valor": MONEY, **LINE_DATES},
     slicing=_BY_RUN,
+    family="pay_lines",
 )
 DEDUCTIONS = Table(
     "deducciones_empleado",
     {**_LINE_KEY, "id_concepto1": "bigint", **LOAN_CODES, "valor1": MONEY, **LINE_DATES},
     slicing=_BY_RUN,
+    family="pay_lines",
 )
 FEES = Table(
     "honorarios",
@@ -261,7 +252,18 @@ TRANSFERS = Table(
         "is_employee": "boolean",
         **_ORIGIN,
     },
-    slicing=_BY_PERIOD,
+    slicing=ByPeriod(),
+)
+# What a load must know of the stored transfers, including those that came without control totals.
+BATCH_SUMMARIES = Table(
+    "batch_summaries",
+    {
+        "ctrl_id": "bigint",
+        **_PERIOD,
+        "transfers": "bigint",
+        "amount": MONEY_SUM,
+        "last_id": "bigint",
+    },
 )
 TRANSFER_BATCHES = Table(
     "ctrl_dispersion",
@@ -290,7 +292,7 @@ CHEQUES = Table(
         **_ORIGIN,
     },
     defaults={"id_honorarios": "0", "estado": "'creado'"},
-    slicing=_by_month("fec_cheque"),
+    slicing=ByMonth("fec_cheque"),
 )
 MOVEMENTS = Table(
     "edocta",
@@ -309,7 +311,24 @@ MOVEMENTS = Table(
         **_ORIGIN,
     },
     defaults={"cuenta_pago": "''", "nombre_benef": "''", "ctrl_idx": "0"},
-    slicing=_by_month("fecha_val"),
+    # Credits are few, and linking them to payrolls then leaves the debits alone.
+    slicing=ByMonth("fecha_val", apart="abono != 0"),
+)
+# The last movement of each cheque number, among those that were new at one update.
+CHEQUE_EVENTS = Table(
+    "cheque_events",
+    {"num_cheque": "bigint", "fecha_val": "date", "movto": "bigint", "is_return": "boolean"},
+)
+REISSUES = Table(
+    "reissued_cheques",
+    {
+        **dict.fromkeys(("ctrl_idx", "id_empleado", "id_honorarios"), "bigint"),
+        "monto": MONEY,
+        "reason": "string",
+        "old_cheque": "bigint",
+        "num_cheque": "bigint",
+        "fec_cheque": "date",
+    },
 )
 # Movements that clerks enter by hand, beside those of the statements.
 MANUAL_MOVEMENTS = Table("edocta_anexo", MOVEMENTS.columns, MOVEMENTS.defaults)
@@ -342,6 +361,7 @@ FILE_LOG = Table(
         "user_carga": "string",
         "fecha_carga": "timestamp",
         "real_quincena": "string",
+        "checksum": "bigint",
     },
 )
 LOAD_REQUESTS = Table(
@@ -350,6 +370,9 @@ LOAD_REQUESTS = Table(
 )
 ZEROED_AMOUNTS = Table("zeroed_amounts", {**_ORIGIN, **_text("campo", "raw_value")})
 RUN_LOG = Table("run_outcomes", {"step": "string", "ctrl_idx": "bigint", "codigoerror": "int"})
+REPAIRS = Table(
+    "repaired_runs", {"ctrl_idx": "bigint", "new_ctrl_idx": "bigint", "checksum": "decimal(38,0)"}
+)
 WARNINGS = Table(
     "sheet_warnings",
     {**_text("ruta", "hoja", "check_name"), "codigoerror": "int", "detail": "string"},
@@ -377,7 +400,6 @@ PAYSLIPS = Table(
         "deductions": _PAYSLIP_LINES,
         "ctrl_idx": "bigint",
     },
-    partition_by=("ctrl_idx",),
     slicing=_BY_RUN,
 )
 POSITION_HISTORY = Table(

@@ -98,6 +98,35 @@ class Office:
     def rows(self, table: tables.Table, *columns: str) -> list:
         return values(self.books.read_as_stored(table), *columns)
 
+    def files(self, folders: str = "**") -> set[Path]:
+        """The data files that were ever written to these folders of the store."""
+        return set(Path(self.store_dir).glob(f"{folders}/*.parquet"))
+
+    def spoil(self, *folders: str) -> None:
+        """Corrupt stored files on purpose, so that a job fails if it opens them."""
+        for files in map(self.files, folders):
+            assert files
+            for file in files:
+                file.write_bytes(b"spoilt for the test")
+
+
+def files_read(rows: DataFrame, folder: str) -> int:
+    """Run a query without shuffles, and count the files that it opened below folders of this name."""
+    rows.collect()
+    waiting, opened = [rows._jdf.queryExecution().executedPlan()], 0
+    while waiting:
+        node = waiting.pop()
+        kind, children = node.getClass().getSimpleName(), node.children()
+        waiting += [children.apply(n) for n in range(children.size())]
+        if kind == "AdaptiveSparkPlanExec":
+            waiting.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            waiting.append(node.plan())
+        elif kind == "FileSourceScanExec":
+            if f"/{folder}/" in node.relation().location().rootPaths().head().toString():
+                opened += node.metrics().apply("numFiles").value()
+    return opened
+
 
 def values(rows: DataFrame, *columns: str) -> list:
     """The given columns as sorted tuples with nulls first, or as plain values if there is one."""
