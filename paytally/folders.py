@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -27,16 +28,16 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(path))
 
-    def file_sizes(self) -> dict[str, int]:
-        """The size of every file at any depth, by its path below the folder."""
-        sizes, waiting = {}, [self._path_type(self.uri)]
+    def file_sizes(self, name: str, is_folder: bool) -> Iterator[tuple[str, int]]:
+        """The path and size of a file, or of those at any depth of a subfolder, if it is there."""
+        start = self._path_type(self.path(name))
+        waiting = [start] if (self._fs.isDirectory if is_folder else self._fs.isFile)(start) else []
         while waiting:
             for status in self._fs.listStatus(waiting.pop()):
                 if status.isDirectory():
                     waiting.append(status.getPath())
                 else:
-                    sizes[status.getPath().toString()[len(self.uri) + 1 :]] = status.getLen()
-        return sizes
+                    yield status.getPath().toString()[len(self.uri) + 1 :], status.getLen()
 
     def holds(self, name: str) -> bool:
         return self._fs.exists(self._path_type(self.path(name)))

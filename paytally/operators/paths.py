@@ -36,6 +36,12 @@ def parse_paths(files: DataFrame, any_extension: bool = False) -> DataFrame:
     return files.select("*", F.inline(F.array(parts)))
 
 
+def run_folders(runs: DataFrame) -> list[str]:
+    """The folders of an inbox that hold the files of these registered runs."""
+    found = runs.select("run_type", "anio").collect()
+    return [f"nomina {run_type}/Respaldos/{year:04}" for run_type, year in found]
+
+
 def find_period_files(runs: DataFrame, listing: DataFrame) -> DataFrame:
     """Each run with the files (`ruta`) of its type and period, or with code 701 if it has none."""
     files = parse_paths(listing.select("ruta").distinct())

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from paytally import codes, tables
 from paytally.operators.paths import parse_paths
 from paytally.sources.inbox import Inbox, read_inbox
+from paytally.sources.listing import EVERYWHERE, Places
 from paytally.sources.warehouse import Append, Replace, Warehouse
 
 # Files are chosen by paths or file names, or by a DataFrame of paths (`ruta`).
@@ -31,11 +32,11 @@ def open_inbox(
     return inbox
 
 
-def incoming_sheets(books: Warehouse, inbox: str | None, place: str = "true") -> DataFrame:
-    """The staged sheets or, given an `inbox`, those of its files whose `ruta` meets `place`."""
+def incoming_sheets(books: Warehouse, inbox: str | None, places: Places = EVERYWHERE) -> DataFrame:
+    """The staged sheets or, given an `inbox`, those of its files at `places`."""
     if not inbox:
         return books.read(tables.SHEETS)
-    return open_inbox(books, inbox, lambda listed: listed.where(place)).sheets
+    return open_inbox(books, inbox, lambda listed: listed, places=places).sheets
 
 
 def choose_files(sheets: DataFrame, files: FileChoice) -> DataFrame:
@@ -110,10 +111,9 @@ def not_yet_loaded(books: Warehouse, step: str, rows: DataFrame) -> DataFrame:
 
 
 def log_runs(books: Warehouse, outcomes: DataFrame, *steps: str) -> Replace:
-    """Record each run's `codigoerror` for these steps, in place of any earlier outcome."""
-    entries = outcomes.select(
-        F.explode(F.lit(list(steps))).alias("step"), "ctrl_idx", "codigoerror"
-    )
+    """Record each run's `codigoerror` for these steps, or its own `step`, in place of any earlier."""
+    step = F.explode(F.lit(list(steps))).alias("step") if steps else "step"
+    entries = outcomes.select(step, "ctrl_idx", "codigoerror")
     others = books.read(tables.RUN_LOG).join(entries, ["step", "ctrl_idx"], "left_anti")
     return Replace(tables.RUN_LOG, others.unionByName(entries))
 

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paytally import codes, tables
@@ -17,6 +17,7 @@ from paytally.plans.bookkeeping import FileChoice, log_files, open_inbox, waitin
 from paytally.plans.file_loads import FileLoad
 from paytally.scratch import materialize
 from paytally.sources.inbox import FILE_KINDS
+from paytally.sources.listing import EVERYWHERE, Places
 from paytally.sources.warehouse import Change, Warehouse
 
 
@@ -66,16 +67,18 @@ class Delivery(NamedTuple):
 def take_delivery(books: Warehouse, kind: str, files: FileChoice, inbox: str | None) -> Delivery:
     """The waiting files of one kind, staged or in the `inbox`, where no other file is opened.
 
-    Files that are chosen by name may lie in any folder, and fail with 701 if they are nowhere.
+    Only the kind's own folder is listed. Files that are chosen by name may lie in any folder, and
+    fail with 701 if they are nowhere.
     """
-    layout, place = FILE_KINDS[kind]
+    layout, place = FILE_KINDS[kind].layout, FILE_KINDS[kind].place
     by_name = isinstance(files, Sequence)
 
     def choose(listed: DataFrame) -> DataFrame:
         return waiting_files(books, listed if by_name else listed.where(place), kind, files)
 
     if inbox:
-        found = open_inbox(books, inbox, choose, layout=layout if by_name else None)
+        places = _places_of(books, files) if by_name else [FILE_KINDS[kind].folder]
+        found = open_inbox(books, inbox, choose, layout=layout if by_name else None, places=places)
         sheets, present = rows_of(found.sheets, layout), found.files
         damaged = present.join(found.unreadable, "ruta", "left_semi")
         failures = [failed(damaged, codes.UNREADABLE_FILE)]
@@ -99,8 +102,21 @@ def with_failures(outcomes: DataFrame, failures: Sequence[DataFrame]) -> DataFra
     return reduce(DataFrame.unionByName, failures, outcomes)
 
 
+def _places_of(books: Warehouse, names: Sequence[str]) -> Places:
+    """Paths are looked up, while a bare file name has to be searched for."""
+    are_paths = all("/" in name for name in _listed(names))
+    return _as_rows(books.spark, names) if are_paths else EVERYWHERE
+
+
 def _absent(names: Sequence[str], known: DataFrame) -> DataFrame:
-    wanted = F.lit([names] if isinstance(names, str) else list(names)).cast("array<string>")
-    asked = known.sparkSession.range(1, numPartitions=1).select(F.explode(wanted).alias("ruta"))
     either = "explode(array(ruta, substring_index(ruta, '/', -1))) AS ruta"
-    return asked.subtract(known.distinct().selectExpr(either))
+    return _as_rows(known.sparkSession, names).subtract(known.distinct().selectExpr(either))
+
+
+def _as_rows(spark: SparkSession, names: Sequence[str]) -> DataFrame:
+    wanted = F.lit(_listed(names)).cast("array<string>")
+    return spark.range(1, numPartitions=1).select(F.explode(wanted).alias("ruta"))
+
+
+def _listed(names: Sequence[str]) -> list[str]:
+    return [names] if isinstance(names, str) else list(names)

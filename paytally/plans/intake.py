@@ -34,7 +34,7 @@ def stage_inbox(
     payroll, others = paths.assign_runs(new, pending), new.where(f"NOT {paths.IS_PAYROLL}")
     sheets = books.write(Append(tables.SHEETS, payroll.unionByName(others)))
     lines = detail_lines(sheets.rows, next_free_number(books.read(tables.DETAIL), "fila"))
-    books.publish(sheets, Append(tables.DETAIL, lines))
+    books.publish(sheets, Append(tables.DETAIL, lines, clustered=True))
     return sheets.rows.groupBy("ruta", "hoja", "ctrl_idx").agg(F.expr("count(*) AS rows_staged"))
 
 
@@ -44,8 +44,9 @@ def find_period_files(
     """List each pending run's files by their paths, or code 701 if none has arrived."""
     books = Warehouse(spark, data_dir, store_dir)
     pending = find_runs(books.read(tables.RUNS), PENDING)
-    listing = list_files(spark, inbox) if inbox else books.read(tables.SHEETS)
-    return paths.find_period_files(pending, listing)
+    if not inbox:
+        return paths.find_period_files(pending, books.read(tables.SHEETS))
+    return paths.find_period_files(pending, list_files(spark, inbox, paths.run_folders(pending)))
 
 
 def check_sheet_layouts(

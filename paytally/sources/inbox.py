@@ -15,7 +15,7 @@ from paytally.operators.cheques import NAME_HEADER
 from paytally.operators.joins import lookup
 from paytally.operators.paths import IS_PAYROLL
 from paytally.scratch import materialize
-from paytally.sources.listing import list_files, obstacle
+from paytally.sources.listing import EVERYWHERE, Places, list_files, obstacle
 from paytally.sources.text_files import scan_text_lines
 from paytally.sources.workbooks import scan_workbooks
 
@@ -26,19 +26,26 @@ _IS_TEXT = "endswith(lower(ruta), '.txt')"
 
 class FileKind(NamedTuple):
     layout: layouts.Layout
-    place: str
-    """A SQL condition on `ruta`: where such files are expected in an inbox."""
+
+    folder: str
+    """Where such files are expected in an inbox."""
+
+    condition: str = "true"
+    """SQL on `ruta` that tells them from others in that folder."""
+
+    @property
+    def place(self) -> str:
+        return f"ruta LIKE '{self.folder}/%' AND {self.condition}"
 
 
-_STATEMENTS, _CHEQUES = (
-    f"ruta LIKE '{folder}/%'" for folder in (codes.DAILY_STATEMENT, codes.CHEQUE_REGISTER)
-)
 FILE_KINDS = {
-    codes.TRANSFER_FILE: FileKind(layouts.TRANSFERS, f"ruta LIKE '{codes.TRANSFER_FILE}/%'"),
-    codes.CHEQUE_REGISTER: FileKind(layouts.CHEQUE_REGISTER, _CHEQUES),
-    codes.CHEQUE_LISTING: FileKind(layouts.CHEQUE_LISTING, _CHEQUES),
-    codes.DAILY_STATEMENT: FileKind(layouts.DAILY_STATEMENT, f"{_STATEMENTS} AND NOT {_IS_TEXT}"),
-    codes.MONTHLY_STATEMENT: FileKind(layouts.MONTHLY_STATEMENT, f"{_STATEMENTS} AND {_IS_TEXT}"),
+    codes.TRANSFER_FILE: FileKind(layouts.TRANSFERS, codes.TRANSFER_FILE),
+    codes.CHEQUE_REGISTER: FileKind(layouts.CHEQUE_REGISTER, codes.CHEQUE_REGISTER),
+    codes.CHEQUE_LISTING: FileKind(layouts.CHEQUE_LISTING, codes.CHEQUE_REGISTER),
+    codes.DAILY_STATEMENT: FileKind(
+        layouts.DAILY_STATEMENT, codes.DAILY_STATEMENT, f"NOT {_IS_TEXT}"
+    ),
+    codes.MONTHLY_STATEMENT: FileKind(layouts.MONTHLY_STATEMENT, codes.DAILY_STATEMENT, _IS_TEXT),
 }
 
 
@@ -50,7 +57,7 @@ class Inbox(NamedTuple):
     """Their rows in the form of `tables.SHEETS`, not yet assigned to runs."""
 
     unreadable: DataFrame
-    """A warning for each of them that is damaged, and for any file that could never be read."""
+    """A warning for each of them that is damaged, and for any listed file that cannot be read."""
 
 
 def read_inbox(
@@ -59,14 +66,15 @@ def read_inbox(
     choose: Callable[[DataFrame], DataFrame] | None = None,
     layout: layouts.Layout | None = None,
     ignore_names: bool = False,
+    places: Places = EVERYWHERE,
 ) -> Inbox:
-    """Read the files that `choose` keeps of the listing of `folder`, or all. No other is opened.
+    """Read the files that `choose` keeps of those at `places`, or all. No other is opened.
 
     Unless told to `ignore_names`, a sheet that is named after a layout has that layout. In a
     workbook without such a sheet, the first one takes the given `layout`, or else the one that its
     folder and headers stand for.
     """
-    listed = list_files(spark, folder)
+    listed = list_files(spark, folder, places)
     files = choose(listed) if choose else listed
     is_text = F.expr(FILE_KINDS[codes.MONTHLY_STATEMENT].place)
     if layout is not None:
@@ -114,7 +122,7 @@ def _name_sheets(rows: DataFrame, expected: layouts.Layout | None) -> DataFrame:
         has_header(layouts.CHEQUE_LISTING, NAME_HEADER).alias("is_listing"),
     )
     by_folder = first_that_applies(
-        (f"{_CHEQUES} AND is_listing", layouts.CHEQUE_LISTING.sheet),
+        (f"{FILE_KINDS[codes.CHEQUE_LISTING].place} AND is_listing", layouts.CHEQUE_LISTING.sheet),
         *((kind.place, kind.layout.sheet) for kind in FILE_KINDS.values()),
         (f"{IS_PAYROLL} AND is_detail", layouts.DETAIL_LINES.sheet),
         (IS_PAYROLL, layouts.ROSTER.sheet),

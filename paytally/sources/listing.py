@@ -1,25 +1,54 @@
 """Listing a folder of incoming files, so that each is either read or reported.
 
-Spark's own listing passes over empty files and some names without a word.
+Spark's own listing passes over empty files and some names without a word. So tasks walk the folders
+through PyArrow, hand back the subfolders that they do not get to, and store what they find. Only a
+folder that PyArrow cannot open, for its scheme or its credentials, is walked by Hadoop on the driver.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
+from functools import partial, reduce
 
 import pyarrow as pa
+from pyarrow.fs import FileType
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from paytally.folders import Folder
 from paytally.functions.conditions import first_that_applies
+from paytally.scratch import materialize
+from paytally.session import ship_with_tasks
+from paytally.sources import folder_walk
 
-_SCHEMA = pa.schema([("ruta", pa.string()), ("size", pa.int64())])
+ship_with_tasks(folder_walk)
 
+EVERYWHERE = ("",)
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The path below `folder` (`ruta`) and the `size` of every file there. None is opened."""
-    sizes = Folder(spark, folder).file_sizes()
-    return spark.createDataFrame(pa.table([list(sizes), list(sizes.values())], schema=_SCHEMA))
+_LEADS_ELSEWHERE = r"ruta RLIKE '(^|/)[.][.]?(/|$)|^/|//|/$'"
+_IS_CHECKSUM = r"ruta RLIKE '(^|/)[.][^/]*[.]crc$'"
+
+# Where to look: subfolders that do not overlap, or a DataFrame with the `ruta` of single files.
+Places = Iterable[str] | DataFrame
+
+
+def list_files(spark: SparkSession, folder: str, places: Places = EVERYWHERE) -> DataFrame:
+    """The path below `folder` (`ruta`) and the `size` of every file at `places`. None is opened.
+
+    Places that do not exist or lead out of the folder hold nothing, but the folder must exist.
+    """
+    root = Folder(spark, folder)
+    if not root.holds("."):
+        raise FileNotFoundError(folder)
+    if isinstance(places, DataFrame):
+        waiting = places.selectExpr("ruta", "false AS is_folder").distinct()
+    else:
+        named = pa.table({"ruta": pa.array(sorted(set(places)), pa.string())})
+        waiting = spark.createDataFrame(named).selectExpr("ruta", "true AS is_folder")
+    walk = _walk_in_tasks if _tasks_can_reach(root) else _walk_on_driver
+    found = walk(root, waiting.where(f"NOT {_LEADS_ELSEWHERE}"))
+    return found.where(f"NOT is_folder AND NOT {_IS_CHECKSUM}").select("ruta", "size")
 
 
 def obstacle(extension: str) -> Column:
@@ -35,3 +64,30 @@ def literal_paths(root: Folder, files: DataFrame) -> list[str]:
     """Listed files as paths for Spark's readers, which take brackets and stars as patterns."""
     paths = (root.path(row.ruta) for row in files.select("ruta").collect())
     return [re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path) for path in sorted(set(paths))]
+
+
+def _tasks_can_reach(root: Folder) -> bool:
+    try:
+        system, path = folder_walk.locate(root.uri)
+        return system.get_file_info(path).type == FileType.Directory
+    except (OSError, pa.ArrowException):
+        return False
+
+
+def _walk_in_tasks(root: Folder, waiting: DataFrame) -> DataFrame:
+    walk, turns = partial(folder_walk.walk, uri=root.uri), []
+    tasks = waiting.sparkSession.sparkContext.defaultParallelism
+    while not turns or not waiting.isEmpty():
+        dealt = waiting.repartition(tasks, "ruta")
+        turns.append(materialize(dealt.mapInArrow(walk, from_arrow_schema(folder_walk.SCHEMA))))
+        waiting = turns[-1].where("is_folder")
+    return reduce(DataFrame.union, turns)
+
+
+def _walk_on_driver(root: Folder, places: DataFrame) -> DataFrame:
+    files = [
+        {"ruta": ruta, "is_folder": False, "size": size}
+        for place in places.toLocalIterator()
+        for ruta, size in root.file_sizes(place.ruta, place.is_folder)
+    ]
+    return places.sparkSession.createDataFrame(pa.Table.from_pylist(files, folder_walk.SCHEMA))
