@@ -121,8 +121,6 @@ def incomplete_cheques(rows: DataFrame) -> DataFrame:
 def new_cheques(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """Drop cheques whose date and number are stored, or appear in a file with a lower path."""
     identity = ["fec_cheque", "num_cheque"]
-    first_day, last_day = incoming.agg(F.min("fec_cheque"), F.max("fec_cheque")).first()
-    stored = stored.where(F.col("fec_cheque").between(first_day, last_day))
     first_seen = (
         incoming.select(*identity, "ruta")
         .unionByName(stored.selectExpr(*identity, "'' AS ruta"))
@@ -180,11 +178,21 @@ def state_after(event: str) -> Column:
     )
 
 
+def last_events(events: DataFrame) -> DataFrame:
+    """Of `cheque_events`, or of earlier results of this, the last of each `num_cheque`."""
+    latest = events.groupBy("num_cheque").agg(last_event().alias("event"))
+    return latest.select("num_cheque", "event.*")
+
+
 def with_bank_state(cheques: DataFrame, movements: DataFrame) -> DataFrame:
-    """Set `estado` by each number's last event, keeping the old state as `previous_estado`."""
-    latest = cheque_events(movements).groupBy("num_cheque").agg(last_event().alias("event"))
+    """Like `with_event_state`, straight from the movements."""
+    return with_event_state(cheques, last_events(cheque_events(movements)))
+
+
+def with_event_state(cheques: DataFrame, events: DataFrame) -> DataFrame:
+    """Set `estado` by the result of `last_events`, keeping the old state as `previous_estado`."""
     return (
-        lookup(cheques, latest, ["num_cheque"])
+        lookup(cheques, events.selectExpr("num_cheque", "struct(is_return) AS event"), ["num_cheque"])
         .withColumns(
             {"previous_estado": F.col("estado"), "estado": F.nvl(state_after("event"), "estado")}
         )
@@ -192,9 +200,9 @@ def with_bank_state(cheques: DataFrame, movements: DataFrame) -> DataFrame:
     )
 
 
-def update_cheque_status(cheques: DataFrame, movements: DataFrame) -> DataFrame:
-    """The cheque table after the events in `movements`, whatever state a cheque was in."""
-    return with_bank_state(cheques, movements).drop("previous_estado")
+def update_cheque_status(cheques: DataFrame, events: DataFrame) -> DataFrame:
+    """The cheque table after its `last_events`, whatever state a cheque was in."""
+    return with_event_state(cheques, events).drop("previous_estado")
 
 
 def _column_name(header: Column, index: Column) -> Column:

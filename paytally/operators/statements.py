@@ -224,25 +224,28 @@ def month_windows(movements: DataFrame) -> DataFrame:
     )
 
 
-def new_movements(movements: DataFrame, stored: DataFrame, windows: DataFrame) -> DataFrame:
+def new_movements(
+    movements: DataFrame, stored: DataFrame, windows: DataFrame, by_date: bool = False
+) -> DataFrame:
     """Drop the movements whose number is known within the days that their file covers.
 
-    Known are the stored movements and those of files with a lower path. The bank reuses numbers
-    after some months, hence the window. Both sides are reduced to distinct numbers first, so a
-    placeholder number on millions of rows costs one comparison per file and day. As any file may
-    have the placeholder 0, its comparisons are salted by file.
+    Known are the stored movements and those of earlier files: by path or, with `by_date`, by their
+    first day and then by path. The bank reuses numbers after some months, hence the window. Both
+    sides are reduced to distinct numbers first, so a placeholder number on millions of rows costs
+    one comparison per file and day. As any file may have the placeholder 0, its comparisons are
+    salted by file.
     """
-    earliest, latest = windows.agg(F.min("first_day")), windows.agg(F.max("last_day"))
-    recent = stored.where(F.col("fecha_val").between(earliest.scalar(), latest.scalar()))
+    turn = "concat(nvl(string(first_day), 'undated'), ruta)" if by_date else "ruta"
+    sent = lookup(movements, windows, ["ruta"]) if by_date else movements
     sightings = (
-        movements.select("movto", "fecha_val", "ruta")
-        .unionByName(recent.selectExpr("movto", "fecha_val", "'' AS ruta"))
+        sent.selectExpr("movto", "fecha_val", f"{turn} AS turn")
+        .unionByName(stored.selectExpr("movto", "fecha_val", "'' AS turn"))
         .groupBy(F.col("movto").alias("seen_movto"), "fecha_val")
-        .agg(F.expr("min(ruta) AS seen_in"))
+        .agg(F.expr("min(turn) AS seen_in"))
         .withColumn("seen_salt", F.explode(F.sequence(F.lit(0), _salts("seen_movto") - 1)))
     )
     seen_before = F.expr(
-        """seen_movto = movto AND seen_salt = salt AND seen_in < ruta
+        f"""seen_movto = movto AND seen_salt = salt AND seen_in < {turn}
            AND fecha_val BETWEEN first_day AND last_day"""
     )
     known = (

@@ -93,16 +93,48 @@ def describe_files(periods: DataFrame, sheets: DataFrame, matched: DataFrame) ->
     )
 
 
+def summarize_batches(transfers: DataFrame) -> DataFrame:
+    """Per batch and period, the number of `transfers`, their `amount` and their `last_id`."""
+    return transfers.groupBy("ctrl_id", *PERIOD).agg(
+        F.expr("count(*) AS transfers"),
+        money_sum("monto").alias("amount"),
+        F.expr("max(id) AS last_id"),
+    )
+
+
+def similar_batches(files: DataFrame, summaries: DataFrame) -> DataFrame:
+    """The `summaries` of those batches that have the count and amount of some described file."""
+    sizes = files.selectExpr(
+        "total_empleados + total_no_emp AS transfers", "total_monto + monto_no_emp AS amount"
+    )
+    similar = (
+        summaries.groupBy("ctrl_id")
+        .agg(F.expr("sum(transfers) AS transfers"), money_sum("amount").alias("amount"))
+        .join(sizes, sizes.columns, "left_semi")
+    )
+    return summaries.join(similar, "ctrl_id", "left_semi")
+
+
 def check_transfer_files(
-    files: DataFrame, paying_runs: DataFrame, stored: DataFrame, employees: DataFrame
+    files: DataFrame,
+    paying_runs: DataFrame,
+    summaries: DataFrame,
+    suspects: DataFrame,
+    employees: DataFrame,
 ) -> DataFrame:
     """Add to the result of `describe_files` each file's `codigoerror`, judged on its own.
 
-    `paying_runs` are the live runs that have totals. A file may join a period that has transfers
-    already only if an optional column says that it `is_straggler`.
+    `paying_runs` are the live runs that have totals. `suspects` are the stored transfers of the
+    `similar_batches`, whose fingerprints depend on who is active today. A file may join a period
+    that has transfers already only if an optional column says that it `is_straggler`.
     """
+    known = (
+        control_totals(match_transfers(suspects, employees), "ctrl_id")
+        .selectExpr(*FINGERPRINT, "true AS known_batch")
+        .distinct()
+    )
     with_payroll = paying_runs.selectExpr(*PERIOD, "true AS has_payroll").distinct()
-    transferred = stored.selectExpr(*PERIOD, "true AS transferred").distinct()
+    transferred = summaries.selectExpr(*PERIOD, "true AS transferred").distinct()
     is_straggler = "is_straggler IS TRUE" if "is_straggler" in files.columns else "false"
     code = first_failure(
         ("has_payroll IS NULL", codes.PERIOD_WITHOUT_PAYROLL),
@@ -114,33 +146,12 @@ def check_transfer_files(
     return (
         files.join(with_payroll, PERIOD, "left")
         .join(transferred, PERIOD, "left")
-        .join(_similar_batches(files, stored, employees), FINGERPRINT, "left")
+        .join(known, FINGERPRINT, "left")
         .withColumn("active_employees", employees.agg(F.count_if("activo")).scalar())
         .select(*files.columns, code)
     )
 
 
-def _similar_batches(files: DataFrame, stored: DataFrame, employees: DataFrame) -> DataFrame:
-    """The fingerprints of the stored batches that have some file's count and amount.
-
-    The transfers of all other batches are only summed, and never meet the employee master.
-    """
-    sizes = files.selectExpr(
-        "total_empleados + total_no_emp AS transfers", "total_monto + monto_no_emp AS amount"
-    )
-    similar = (
-        stored.groupBy("ctrl_id")
-        .agg(F.expr("count(*) AS transfers"), money_sum("monto").alias("amount"))
-        .join(sizes, sizes.columns, "left_semi")
-    )
-    suspects = stored.join(materialize(similar.select("ctrl_id")), "ctrl_id", "left_semi")
-    return (
-        control_totals(match_transfers(suspects, employees), "ctrl_id")
-        .selectExpr(*FINGERPRINT, "true AS known_batch")
-        .distinct()
-    )
-
-
 def refuse_repeated_files(files: DataFrame) -> DataFrame:
     """Of the acceptable files that share a fingerprint, accept only the lowest path."""
     originals = (

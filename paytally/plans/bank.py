@@ -23,7 +23,7 @@ from paytally.plans import file_loads
 from paytally.plans.bookkeeping import FileChoice
 from paytally.plans.deliveries import Delivery, take_delivery
 from paytally.plans.file_loads import FileLoad
-from paytally.plans.reconciliation import claims_on, link_stored_deposits
+from paytally.plans.reconciliation import link_stored_deposits, stored_claims, totals_to_fund
 from paytally.scratch import materialize
 from paytally.session import together
 from paytally.sources.warehouse import Change, Replace, Warehouse
@@ -64,13 +64,11 @@ def load_bank_files(
             return delivery.changes(load, user, year, period)
         judged, new = file_loads.new_daily_movements(books, delivery.sheets)
         new = materialize(tables.MOVEMENTS.conform(new))
-        stored = books.read(tables.MOVEMENTS)
-        claims = materialize(claims_on(books, stored.unionByName(new), year))
-        overdue = claims.join(deposits.unlinked_deposits(stored), deposits.AMOUNT_AND_DAY, "semi")
+        due = materialize(deposits.amounts_due(totals_to_fund(books, year)))
         links, load = together(
             spark,
-            lambda: link_stored_deposits(books, overdue),
-            lambda: file_loads.book_movements(books, judged, deposits.match_deposits(new, claims)),
+            lambda: link_stored_deposits(books, materialize(stored_claims(books, due))),
+            lambda: file_loads.book_movements(books, judged, _linked(new, due)),
         )
         return [*links, *delivery.changes(load, user, year, period)]
 
@@ -123,11 +121,15 @@ def load_short_statement(
     user: str | None = None,
     files: FileChoice = None,
     inbox: str | None = None,
+    by_date: bool = False,
 ) -> DataFrame:
-    """Load and return the new movements of overlapping daily statements, and update cheques."""
+    """Load and return the new movements of overlapping daily statements, and update cheques.
+
+    Files take their turns by path or, with `by_date`, by the first day that they cover.
+    """
     books = Warehouse(spark, data_dir, store_dir)
     delivery = take_delivery(books, codes.DAILY_STATEMENT, files, inbox)
-    load = file_loads.daily_statements(books, delivery.sheets)
+    load = file_loads.daily_statements(books, delivery.sheets, by_date)
     books.publish(*delivery.changes(load, user))
     return load.rows.select(*statements.MOVEMENT_COLUMNS)
 
@@ -140,14 +142,16 @@ def load_long_statement(
     user: str | None = None,
     files: FileChoice = None,
     inbox: str | None = None,
+    by_date: bool = False,
 ) -> DataFrame:
     """Load and return the new movements of monthly statements. Cheques are left alone.
 
     An unreadable debit or credit is stored as 0, and its text in the table `zeroed_amounts`.
+    `by_date` means what it does in `load_short_statement`.
     """
     books = Warehouse(spark, data_dir, store_dir)
     delivery = take_delivery(books, codes.MONTHLY_STATEMENT, files, inbox)
-    load = file_loads.monthly_statements(books, delivery.sheets)
+    load = file_loads.monthly_statements(books, delivery.sheets, by_date)
     books.publish(*delivery.changes(load, user))
     return load.rows.select(*statements.MOVEMENT_COLUMNS, *statements.BENEFICIARY_COLUMNS)
 
@@ -169,7 +173,7 @@ def reconcile_incoming_statements(
     delivery = take_delivery(books, codes.DAILY_STATEMENT, files, inbox)
     judged, new = file_loads.new_daily_movements(books, delivery.sheets)
     new = materialize(tables.MOVEMENTS.conform(new))
-    linked = deposits.match_deposits(new, claims_on(books, new))
+    linked = _linked(new, deposits.amounts_due(totals_to_fund(books)))
     load = file_loads.book_movements(books, judged, linked)
     books.publish(*delivery.changes(load, user))
     return load.rows.where(f"{deposits.IS_DEPOSIT} AND abono > 0").select(
@@ -206,6 +210,11 @@ def transfer_control_totals(
     )
 
 
+def _linked(movements: DataFrame, due: DataFrame) -> DataFrame:
+    claims = deposits.claims(due, deposits.unlinked_deposits(movements))
+    return deposits.match_deposits(movements, claims)
+
+
 def _load_batches(
     books: Warehouse, delivery: Delivery, year: int | None, period: str | None, paid: str | None
 ) -> FileLoad:

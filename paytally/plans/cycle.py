@@ -38,7 +38,8 @@ def replay_full_cycle(
 
     Payrolls and transfers are loaded period by period, since each sees the staff as the earlier
     ones left it. All cheque registers are imported before any cheque is issued, so that no number
-    is used twice and nobody whom an imported cheque paid gets another. Statements come last.
+    is used twice and nobody whom an imported cheque paid gets another. Statements come last,
+    in the order of the days that they cover.
 
     Finished steps are recorded under `name`: calling again with the same name resumes, and a new
     name starts anew. Returns `audits.period_close`, with each period's runs and files.
@@ -73,8 +74,8 @@ def _steps(backlog: DataFrame) -> Iterator[tuple[str, Step]]:
     yield "registers", cheque_book.import_cheques
     yield "cheques", partial(cheque_book.issue_cheques, link_imported=True)
     # Only the new movements of daily statements update cheques, so those go first.
-    yield "daily statements", bank.load_short_statement
-    yield "monthly statements", bank.load_long_statement
+    yield "daily statements", partial(bank.load_short_statement, by_date=True)
+    yield "monthly statements", partial(bank.load_long_statement, by_date=True)
     yield "reconcile", reconciliation.reconcile_deposits
     yield "report", reports.monthly_payment_report
 

@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from paytally import tables
 from paytally.operators import cheques, statements, transfers
 from paytally.operators.calendar import PERIOD
-from paytally.operators.ordering import next_free_number, number_rows
+from paytally.operators.ordering import number_rows
 from paytally.operators.payments import by_paid_period
-from paytally.operators.runs import live_runs, of_runs, run_ids
+from paytally.operators.runs import live_runs, run_ids
 from paytally.operators.sheet_checks import check_required_headers, check_widths
 from paytally.operators.sheets import CHEQUE_LISTING, CHEQUE_REGISTER, Layout, rows_of
 from paytally.plans.bookkeeping import warn
+from paytally.plans.summaries import Summary, batch_summaries
 from paytally.scratch import materialize
 from paytally.session import together
-from paytally.sources.warehouse import Append, Change, Warehouse
+from paytally.sources.warehouse import Append, Change, Warehouse, Written
 
 
 class FileLoad(NamedTuple):
@@ -32,35 +35,36 @@ class FileLoad(NamedTuple):
 
 def transfer_batches(books: Warehouse, sheets: DataFrame, periods: DataFrame) -> FileLoad:
     """`periods` has each file's `ruta`, period and paid period (`real_quincena`, or null)."""
-    employees, stored = books.read(tables.EMPLOYEES), books.read(tables.TRANSFERS)
-    totals, fees = books.read_as_stored(tables.TOTALS), books.read_as_stored(tables.FEES)
-    runs = live_runs(books.read(tables.RUNS))
-    batch_ids = stored.select("ctrl_id").union(
-        books.read(tables.TRANSFER_BATCHES).select("ctrl_id")
-    )
-    matched, first_batch, first_id, due = together(
+    employees, runs = books.read(tables.EMPLOYEES), live_runs(books.read(tables.RUNS))
+    matched, (summary, first_batch, first_id), due = together(
         books.spark,
         lambda: materialize(transfers.match_transfers(transfers.transfer_rows(sheets), employees)),
-        lambda: next_free_number(batch_ids, "ctrl_id"),
-        lambda: next_free_number(stored, "id"),
+        lambda: _earlier_batches(books),
         lambda: run_ids(runs.join(periods, PERIOD, "left_semi")),
     )
-    paying = runs.join(of_runs(totals, due).select("ctrl_idx").distinct(), "ctrl_idx")
+    paying = runs.join(books.read(tables.TOTALS, due).select("ctrl_idx").distinct(), "ctrl_idx")
     sent = materialize(transfers.describe_files(periods, sheets, matched))
-    checked = transfers.check_transfer_files(sent, paying, stored, employees)
+    # Stored transfers are read only for batches that a file could be a repeat of.
+    similar = transfers.similar_batches(sent, summary.rows)
+    nearby = books.read(tables.TRANSFERS, tables.TRANSFERS.slicing.of(similar))
+    suspects = nearby.join(similar, "ctrl_id", "left_semi")
+    checked = transfers.check_transfer_files(sent, paying, summary.rows, suspects, employees)
     files = transfers.refuse_repeated_files(materialize(checked))
     batches = number_rows(files.where("codigoerror = 0"), ["ruta"], "ctrl_id", first_batch)
+
+    def write_transfers() -> Written:
+        rows = transfers.batch_transfers(matched, batches, first_id)
+        return books.write(Append(tables.TRANSFERS, rows, clustered=True))
+
     added, paid_runs = together(
         books.spark,
-        lambda: books.write(
-            Append(tables.TRANSFERS, transfers.batch_transfers(matched, batches, first_id))
-        ),
+        write_transfers,
         lambda: run_ids(runs.join(by_paid_period(batches), PERIOD, "left_semi")),
     )
     # Only the runs of the paid periods are written again, with their marks.
     totals, fees = transfers.mark_paid_by_transfer(
-        of_runs(totals, paid_runs),
-        of_runs(fees, paid_runs),
+        books.read_as_stored(tables.TOTALS, paid_runs),
+        books.read_as_stored(tables.FEES, paid_runs),
         runs,
         by_paid_period(added.rows),
         employees,
@@ -68,6 +72,8 @@ def transfer_batches(books: Warehouse, sheets: DataFrame, periods: DataFrame) ->
     changes = [
         added,
         Append(tables.TRANSFER_BATCHES, batches.select(*tables.TRANSFER_BATCHES.columns)),
+        *summary.changes,
+        Append(tables.BATCH_SUMMARIES, transfers.summarize_batches(added.rows)),
     ]
     if paid_runs:
         changes += [Append(tables.TOTALS, totals, paid_runs), Append(tables.FEES, fees, paid_runs)]
@@ -75,37 +81,39 @@ def transfer_batches(books: Warehouse, sheets: DataFrame, periods: DataFrame) ->
     return FileLoad(files.selectExpr("ruta", "codigoerror", loaded), added.rows, changes)
 
 
-def new_daily_movements(books: Warehouse, sheets: DataFrame) -> tuple[DataFrame, DataFrame]:
+def new_daily_movements(
+    books: Warehouse, sheets: DataFrame, by_date: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """Each daily statement with the verdict on its form, and the new movements of sound ones."""
     judged = materialize(statements.judge_daily_statements(sheets))
     movements = materialize(
         statements.book_daily_movements(statements.daily_movements(sheets, judged))
     )
-    windows = statements.value_date_windows(movements)
-    return judged, statements.new_movements(movements, books.read(tables.MOVEMENTS), windows)
+    return judged, _unknown(books, movements, statements.value_date_windows(movements), by_date)
 
 
 def book_movements(books: Warehouse, judged: DataFrame, new: DataFrame) -> FileLoad:
     """Append the result of `new_daily_movements`, and update the cheques that it names."""
     added = books.write(Append(tables.MOVEMENTS, new))
-    numbers = cheques.cheque_events(added.rows).select("num_cheque")
-    states = books.revise(
-        tables.CHEQUES,
-        touched=books.read(tables.CHEQUES).join(numbers, "num_cheque", "left_semi"),
-        update=lambda stored: cheques.update_cheque_status(stored, added.rows),
-    )
+    states = cheque_states(books, cheques.last_events(cheques.cheque_events(added.rows)))
     return FileLoad(statements.judge_novelty(judged, added.rows), added.rows, [added, *states])
 
 
-def daily_statements(books: Warehouse, sheets: DataFrame) -> FileLoad:
-    return book_movements(books, *new_daily_movements(books, sheets))
+def cheque_states(books: Warehouse, events: DataFrame) -> list[Append]:
+    """The change that applies the result of `last_events`, to the months in which a state differs."""
+    judged = cheques.with_event_state(books.read(tables.CHEQUES), events)
+    changed = judged.where("estado IS DISTINCT FROM previous_estado")
+    return books.revise(tables.CHEQUES, changed, partial(cheques.update_cheque_status, events=events))
+
+
+def daily_statements(books: Warehouse, sheets: DataFrame, by_date: bool = False) -> FileLoad:
+    return book_movements(books, *new_daily_movements(books, sheets, by_date))
 
 
-def monthly_statements(books: Warehouse, sheets: DataFrame) -> FileLoad:
+def monthly_statements(books: Warehouse, sheets: DataFrame, by_date: bool = False) -> FileLoad:
     lines = materialize(statements.monthly_lines(sheets))
     movements = statements.monthly_movements(lines)
-    windows = statements.month_windows(movements)
-    new = statements.new_movements(movements, books.read(tables.MOVEMENTS), windows)
+    new = _unknown(books, movements, statements.month_windows(movements), by_date)
     added = books.write(Append(tables.MOVEMENTS, statements.assemble_movements(new, lines)))
     zeroed = Append(tables.ZEROED_AMOUNTS, statements.zeroed_amounts(lines, added.rows))
     sent = lines.selectExpr("ruta", "0 AS codigoerror").distinct()
@@ -114,8 +122,9 @@ def monthly_statements(books: Warehouse, sheets: DataFrame) -> FileLoad:
 
 def cheque_registers(books: Warehouse, sheets: DataFrame) -> FileLoad:
     rows = materialize(cheques.register_rows(sheets))
-    new = cheques.new_cheques(cheques.register_cheques(rows), books.read(tables.CHEQUES))
-    added = books.write(Append(tables.CHEQUES, new))
+    incoming = cheques.register_cheques(rows)
+    stored = _same_months(books, tables.CHEQUES, incoming, "fec_cheque", "fec_cheque")
+    added = books.write(Append(tables.CHEQUES, cheques.new_cheques(incoming, stored)))
     doubts = check_widths(sheets, CHEQUE_REGISTER).unionByName(cheques.incomplete_cheques(rows))
     outcomes = _accepted(sheets, CHEQUE_REGISTER, added.rows)
     return FileLoad(outcomes, added.rows, [added, warn(books, doubts)])
@@ -128,6 +137,26 @@ def cheque_listings(books: Warehouse, sheets: DataFrame) -> FileLoad:
     return FileLoad(outcomes, added.rows, [added, warn(books, nameless)])
 
 
+def _earlier_batches(books: Warehouse) -> tuple[Summary, int, int]:
+    """The summary of the stored transfers, and the first free ids of a batch and a transfer."""
+    summary = batch_summaries(books)
+    controls = books.read(tables.TRANSFER_BATCHES).selectExpr("ctrl_id", "NULL")
+    used = summary.rows.select("ctrl_id", "last_id").union(controls)
+    return summary, *used.selectExpr("nvl(max(ctrl_id), 0) + 1", "nvl(max(last_id), 0) + 1").first()
+
+
+def _unknown(books: Warehouse, movements: DataFrame, windows: DataFrame, by_date: bool) -> DataFrame:
+    stored = _same_months(books, tables.MOVEMENTS, windows, "first_day", "last_day")
+    return statements.new_movements(movements, stored, windows, by_date)
+
+
+def _same_months(
+    books: Warehouse, table: tables.Table, incoming: DataFrame, first: str, last: str
+) -> DataFrame:
+    """The stored rows from the lowest `first` to the highest `last` day of what is coming in."""
+    return books.read(table, table.slicing.between(*incoming.agg(F.min(first), F.max(last)).first()))
+
+
 def _accepted(sheets: DataFrame, layout: Layout, loaded: DataFrame) -> DataFrame:
     sent = rows_of(sheets, layout).selectExpr("ruta", "0 AS codigoerror").distinct()
     return statements.with_rows_loaded(sent, loaded)
