@@ -65,13 +65,16 @@ def check_files(
     return pending.join(files, "ctrl_idx")
 
 
-def describe_requests(checked: DataFrame, live: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Add to the result of `check_files` how each run stands to the calendar and the live runs."""
+def describe_requests(
+    checked: DataFrame, live: DataFrame, calendar: DataFrame, concept_faults: DataFrame
+) -> DataFrame:
+    """Add to the result of `check_files` how each run stands to calendar, live runs and catalog."""
     first_live = live.groupBy(*PERIOD, "run_type").agg(F.expr("min(ctrl_idx) AS first_live"))
     return (
         with_pay_date_used(checked, live)
         .join(calendar.selectExpr(*PERIOD, "true AS in_calendar"), PERIOD, "left")
         .join(first_live, [*PERIOD, "run_type"], "left")
+        .join(concept_faults, "ctrl_idx", "left")
         .withColumn("repeats_live_run", F.expr("first_live < ctrl_idx"))
     )
 
@@ -177,6 +180,8 @@ def _decide(queue: Sequence[Row], id_faults: Mapping[int, int]) -> list[Outcome]
             code = fault
         elif date_clashes and run.run_type != codes.CONTRACTORS:
             code = codes.REUSED_PAY_DATE
+        elif run.concept_fault and run.run_type != codes.CONTRACTORS:
+            code = run.concept_fault
         else:
             code = codes.ACCEPTED
             taken_periods.add(period)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,8 +12,8 @@ from paytally import codes
 from paytally.functions.aggregates import first_row, money_sum
 from paytally.functions.conditions import first_failure
 from paytally.functions.text import non_blank
-from paytally.operators.joins import lookup
 from paytally.operators.ordering import number_rows
+from paytally.operators.runs import of_runs
 from paytally.operators.sheets import (
     DETAIL_LINES,
     FILE_ORDER,
@@ -25,6 +28,10 @@ from paytally.tables import DEDUCTIONS, DETAIL, EARNINGS, LINE_DATES
 
 EARNING, DEDUCTION = "earning", "deduction"
 
+LINES_PER_FILE = 2_000_000
+# An employee's lines follow one another, so few keys are needed by more than one task.
+LINES_DEALT_TOGETHER = 1_000
+
 
 def detail_lines(sheets: DataFrame, first_line: int) -> DataFrame:
     """The rows of detail workbooks as staged lines, numbered from `first_line` in file order."""
@@ -47,15 +54,38 @@ def line_sides(detail: DataFrame, *keep: str) -> DataFrame:
 
 
 def attach_period_key(detail: DataFrame, totals: DataFrame) -> DataFrame:
-    """Lines with typed dates and the `key_quincena` of their employee's totals, if there is one."""
-    keys = totals.groupBy(*PAYEE).agg(F.expr("min(key_quincena) AS key_quincena"))
-    keyed = lookup(cast_to_schema(detail, LINE_DATES), keys, PAYEE)
+    """Lines with typed dates and the `key_quincena` of their employee's totals, if there is one.
+
+    The one shuffle of the lines serves both the join and their storage. It deals them out by run,
+    and a large run by row number, so no employee can be hot. Keys go wherever they are needed.
+    """
+    sizes = dict(detail.groupBy("ctrl_idx").count().collect())
+    task, tasks = _deal_runs(sizes, detail.sparkSession.sparkContext.defaultParallelism)
+    lines = detail.withColumn("task", F.expr(task.format(f"fila div {LINES_DEALT_TOGETHER}")))
+    spread = of_runs(lines, [run for run, size in sizes.items() if size > LINES_PER_FILE])
+    keys = (
+        of_runs(totals, list(sizes))
+        .join(spread.select(*PAYEE, "task").distinct(), PAYEE, "left")
+        .withColumn("task", F.expr(f"nvl(task, {task.format(0)})"))
+        .repartitionById(tasks, "task")
+        .groupBy("task", *PAYEE)
+        .agg(F.expr("min(key_quincena) AS key_quincena"))
+    )
+    typed = cast_to_schema(lines.repartitionById(tasks, "task"), LINE_DATES)
+    keyed = typed.join(keys, ["task", *PAYEE], "left")
     return keyed.select(*(EARNINGS.columns | DEDUCTIONS.columns))
 
 
-def split_earnings_deductions(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Every keyed line once as an earning and once as a deduction, empty sides included."""
-    return lines.select(*EARNINGS.columns), lines.select(*DEDUCTIONS.columns)
+def _deal_runs(sizes: Mapping[int, int], cores: int) -> tuple[str, int]:
+    """SQL for a line's task, with a gap for what spreads a large run, and the number of tasks."""
+    per_task = min(LINES_PER_FILE, sum(sizes.values()) // cores + 1)
+    ranges, dealt, tasks = [], 0, 1
+    for run, size in sorted(sizes.items()):
+        first, files = dealt // per_task, math.ceil(size / LINES_PER_FILE)
+        ranges.append(f"{run:d}L, array({first}, {files})")
+        dealt, tasks = dealt + size, max(tasks, first + files)
+    own = f"CAST(map({', '.join(ranges)}) AS map<bigint, array<int>>)[ctrl_idx]"
+    return f"{own}[0] + pmod(hash({{}}), {own}[1])", tasks
 
 
 def union_sides(earnings: DataFrame, deductions: DataFrame) -> DataFrame:
@@ -109,6 +139,20 @@ def check_concepts(detail: DataFrame, totals: DataFrame, catalog: DataFrame) ->
     )
 
 
+def concept_faults(detail: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The runs that use a concept which the catalog lacks, with the code as `concept_fault`."""
+    code = f"IF(side = '{EARNING}', {codes.UNKNOWN_EARNING}, {codes.UNKNOWN_DEDUCTION})"
+    return (
+        line_sides(detail, "ctrl_idx")
+        .select("ctrl_idx", "side", "id_concepto")
+        .dropna()
+        .distinct()
+        .join(catalog, "id_concepto", "left_anti")
+        .groupBy("ctrl_idx")
+        .agg(F.expr(f"min({code}) AS concept_fault"))
+    )
+
+
 def new_concepts(detail: DataFrame, catalog: DataFrame) -> DataFrame:
     """Concepts that the lines name and the catalog lacks, with the run that `added_by` them.
 

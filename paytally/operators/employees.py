@@ -35,15 +35,8 @@ def new_employees(employees: DataFrame, roster: DataFrame) -> DataFrame:
     )
 
 
-def insert_employees(employees: DataFrame, roster: DataFrame) -> DataFrame:
-    """The master with the roster's new hires added."""
-    return employees.unionByName(new_employees(employees, roster), allowMissingColumns=True)
-
-
-def terminate_employees(
-    employees: DataFrame, roster: DataFrame, runs: DataFrame, calendar: DataFrame, today: date
-) -> DataFrame:
-    """Deactivate the active employees of severance runs.
+def leavers(roster: DataFrame, runs: DataFrame, calendar: DataFrame, today: date) -> DataFrame:
+    """The ids of severance runs, each with the run and the day of their `severance`.
 
     They leave on the last day of their first such run's period, or `today` if that is unknown.
     """
@@ -52,11 +45,15 @@ def terminate_employees(
         .join(calendar, PERIOD, "left")
         .select("ctrl_idx", F.coalesce("fecha_fin", F.lit(today)).alias("day"))
     )
-    leavers = (
+    return (
         roster.join(leaving_days, "ctrl_idx")
         .groupBy("id_empleado")
         .agg(F.expr("min(struct(ctrl_idx, day)) AS severance"))
     )
+
+
+def terminate_employees(employees: DataFrame, leavers: DataFrame) -> DataFrame:
+    """The `employees`, with those of the `leavers` who were active deactivated."""
     leaves = "activo AND severance IS NOT NULL"
     return (
         employees.join(leavers, "id_empleado", "left")

@@ -1,44 +1,36 @@
 """Loading payroll runs.
 
 `load_payroll` takes runs from request to live. The other loads here and the syncs in `staff` do
-one step of it each, for backfills and repairs; they leave the run's state alone.
+one step of it each, for backfills and repairs; they leave the run's state alone. All take the
+options of `run_input.RunChoice`, to work on chosen runs and files, staged or in an inbox.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from datetime import UTC, date, datetime
-from functools import partial
-from typing import NamedTuple
+from itertools import chain
+from typing import NamedTuple, Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paytally import codes, tables
-from paytally.operators import admission, contractors, details, employees, paths
-from paytally.operators.calendar import PERIOD, up_to
+from paytally.operators import admission, contractors, details, employees
 from paytally.operators.ordering import next_free_number
 from paytally.operators.rosters import HAS_ROSTER, Rosters
 from paytally.operators.runs import PENDING, find_runs, live_runs, of_runs, run_ids
 from paytally.operators.sheet_checks import check_widths
 from paytally.operators.sheets import CONTRACTOR_FEES, CONTRACTOR_TOTALS
 from paytally.operators.totals import assign_row_keys, build_totals, judge_totals
-from paytally.plans.bookkeeping import (
-    choose_files,
-    log_runs,
-    not_yet_loaded,
-    of_accepted_runs,
-    open_inbox,
-    warn,
-)
-from paytally.plans.staff import PERSONAL_STEP, POSITION_STEP
+from paytally.plans import run_changes
+from paytally.plans.bookkeeping import log_runs, not_yet_loaded, warn
+from paytally.plans.run_changes import ALL_STEPS, DETAILS_STEP, FEES_STEP, TOTALS_STEP
+from paytally.plans.run_input import RunChoice, RunInput, choose_runs, find_input, named_run
 from paytally.scratch import materialize
 from paytally.session import together
 from paytally.sources.warehouse import Append, Change, Replace, Warehouse
 
-TOTALS_STEP, DETAILS_STEP, FEES_STEP = "totals", "details", "fees"
-ALL_STEPS = (PERSONAL_STEP, POSITION_STEP, TOTALS_STEP, DETAILS_STEP, FEES_STEP)
-
 
 class _Input(NamedTuple):
     """All that was sent for some pending runs. Every part has a `ctrl_idx`."""
@@ -56,92 +48,94 @@ def load_payroll(
     data_dir: str,
     store_dir: str | None = None,
     *,
-    year: int | None = None,
-    periods: Sequence[str] | None = None,
-    run_type: str | None = None,
-    through: str | None = None,
-    files: Sequence[str] | None = None,
-    inbox: str | None = None,
+    strict: bool = False,
+    **choice: Unpack[RunChoice],
 ) -> DataFrame:
     """Check and load pending runs in the order of their requests; returns each run's outcome.
 
     Accepted runs update the employee master, change log, totals, lines, fees and concepts, and
-    become live. Refused runs are cancelled with their code and leave nothing else behind.
+    become live. Refused runs are cancelled with their code and leave nothing else behind. With
+    `strict`, a concept that the catalog lacks refuses its run (708, 709) instead of being added.
 
-    `year`, `periods`, `run_type` and a last period (`through="2024-07"`) narrow the runs. If the
-    first three name exactly one run that has not been requested yet, it is requested first. Input
-    is staged, or read from the `inbox` folder; `files` narrows it by path or file name.
+    If a year, period and type name one run that has not been requested yet, it is requested first.
     """
     books = Warehouse(spark, data_dir, store_dir)
-    periods = [periods] if isinstance(periods, str) else periods
-    if year is not None and run_type is not None and periods and len(periods) == 1:
-        _request_run(books, year, periods[0], run_type)
-    elif files is not None:
-        raise ValueError("files belong to one run, so name its year, period and type as well")
-    runs = up_to(find_runs(books.read(tables.RUNS), PENDING, year, periods, run_type), through)
-    sent = _read_input(books, runs, inbox, files)
-    outcomes = _judge(books, sent)
-    books.publish(*_payroll_changes(books, sent, outcomes, stage_detail=inbox is not None))
+    if named_run(choice) and not choice.get("runs"):
+        _request_run(books, *named_run(choice))
+    found = find_input(books, choose_runs(books, PENDING, choice), choice)
+    sent = _typed(books, found)
+    outcomes = _judge(books, sent, strict)
+    books.publish(*_payroll_changes(books, sent, outcomes, stage_detail=found.from_inbox))
     return outcomes
 
 
-def load_totals(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def load_totals(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, **choice: Unpack[RunChoice]
+) -> DataFrame:
     """Load and return one totals row per pending run and employee.
 
     A run whose pay date belongs to a live run is refused: its files were loaded before.
     """
     books = Warehouse(spark, data_dir, store_dir)
-    registry = books.read(tables.RUNS)
-    runs = not_yet_loaded(books, TOTALS_STEP, find_runs(registry, PENDING).where(HAS_ROSTER))
-    detail = of_runs(books.read(tables.DETAIL), run_ids(runs))
-    roster = Rosters(books.read(tables.SHEETS), runs).rows(tables.PAY_AMOUNTS)
+    waiting = not_yet_loaded(books, TOTALS_STEP, choose_runs(books, PENDING, choice))
+    sent = find_input(books, waiting.where(HAS_ROSTER), choice)
+    runs, detail = sent.runs, sent.detail(books)
+    roster = Rosters(sent.sheets, runs).rows(tables.PAY_AMOUNTS)
     totals = assign_row_keys(build_totals(roster, detail, runs), books.read(tables.TOTALS))
-    outcomes = materialize(judge_totals(runs, totals, detail, live_runs(registry)))
+    outcomes = materialize(judge_totals(runs, totals, detail, live_runs(books.read(tables.RUNS))))
     accepted = run_ids(outcomes.where("codigoerror = 0"))
     written = books.publish(
-        Append(tables.TOTALS, of_runs(totals, accepted), accepted),
+        Append(tables.TOTALS, of_runs(totals, accepted), accepted, clustered=True),
         log_runs(books, outcomes, TOTALS_STEP),
     )
     return written[tables.TOTALS].drop("pago_trf", "referencia")
 
 
-def load_details(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def load_details(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, **choice: Unpack[RunChoice]
+) -> DataFrame:
     """Split the lines of every run that has totals into earnings and deductions, and return both.
 
     Concepts that the catalog lacks are added, and off-cycle runs are named after their first one.
     """
     books = Warehouse(spark, data_dir, store_dir)
-    totals = books.read(tables.TOTALS)
-    detail = not_yet_loaded(books, DETAILS_STEP, books.read(tables.DETAIL))
+    totals, detail = books.read(tables.TOTALS), _waiting_lines(books, choice)
     outcomes = materialize(details.check_payroll_loaded(detail, totals))
-    detail = of_accepted_runs(detail, outcomes)
-    runs = of_accepted_runs(find_runs(books.read(tables.RUNS)), outcomes)
+    accepted = run_ids(outcomes.where("codigoerror = 0"))
+    runs, detail = of_runs(find_runs(books.read(tables.RUNS)), accepted), of_runs(detail, accepted)
     written = books.publish(
-        *_detail_changes(books, runs, detail, totals, books.read_as_stored(tables.RUNS)),
+        *run_changes.detail_changes(books, runs, detail, totals, books.read_as_stored(tables.RUNS)),
+        *_staged(detail, accepted, bool(choice.get("inbox"))),
         log_runs(books, outcomes, DETAILS_STEP),
     )
     return details.union_sides(written[tables.EARNINGS], written[tables.DEDUCTIONS])
 
 
 def load_details_strict(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, **choice: Unpack[RunChoice]
 ) -> DataFrame:
     """Like `load_details`, but refuse runs with unlisted concepts; returns each run's outcome."""
     books = Warehouse(spark, data_dir, store_dir)
-    totals = books.read(tables.TOTALS)
-    detail = not_yet_loaded(books, DETAILS_STEP, books.read(tables.DETAIL))
+    totals, detail = books.read(tables.TOTALS), _waiting_lines(books, choice)
     outcomes = materialize(details.check_concepts(detail, totals, books.read(tables.CONCEPTS)))
-    detail = of_accepted_runs(detail, outcomes)
-    books.publish(*_append_lines(detail, totals), log_runs(books, outcomes, DETAILS_STEP))
+    accepted = run_ids(outcomes.where("codigoerror = 0"))
+    detail = of_runs(detail, accepted)
+    books.publish(
+        *run_changes.write_lines(books, detail, totals),
+        *_staged(detail, accepted, bool(choice.get("inbox"))),
+        log_runs(books, outcomes, DETAILS_STEP),
+    )
     return outcomes
 
 
-def load_contractors(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def load_contractors(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, **choice: Unpack[RunChoice]
+) -> DataFrame:
     """Load and return the fees of pending contractor runs. Odd widths only raise a warning."""
     books = Warehouse(spark, data_dir, store_dir)
-    pending = find_runs(books.read(tables.RUNS), PENDING, run_type=codes.CONTRACTORS)
-    runs = not_yet_loaded(books, FEES_STEP, pending)
-    sheets = materialize(contractors.files_of_runs(books.read(tables.SHEETS), runs))
+    waiting = not_yet_loaded(books, FEES_STEP, choose_runs(books, PENDING, choice))
+    runs, sheets, _ = find_input(books, waiting.where(f"NOT {HAS_ROSTER}"), choice)
+    sheets = materialize(contractors.files_of_runs(sheets, runs))
     outcomes = materialize(contractors.judge_contractor_files(runs, sheets))
     accepted = run_ids(outcomes.where("codigoerror = 0"))
     fees = contractors.join_contractor_sheets(of_runs(sheets, accepted))
@@ -174,36 +168,35 @@ def describe_off_cycle_runs(
     return descriptions
 
 
-def _read_input(
-    books: Warehouse, runs: DataFrame, inbox: str | None, files: Sequence[str] | None
-) -> _Input:
-    """Type the input of `runs`. A run with a damaged file is left out, and so stays pending."""
-    staged = books.read(tables.DETAIL)
-    if inbox:
-        found = open_inbox(
-            books, inbox, lambda listed: paths.assign_runs(choose_files(listed, files), runs)
-        )
-        damaged = paths.assign_runs(choose_files(found.unreadable, files), runs)
-        held_back = runs.join(damaged, "ctrl_idx", "left_semi")
-        runs = runs.join(held_back, ["run_type", *PERIOD], "left_anti")
-        sheets = materialize(paths.assign_runs(choose_files(found.sheets, files), runs))
-        detail = details.detail_lines(sheets, next_free_number(staged, "fila"))
-    else:
-        sheets = choose_files(books.read(tables.SHEETS), files)
-        detail = of_runs(staged, run_ids(runs))
-    rosters = Rosters(sheets, runs)
+def _waiting_lines(books: Warehouse, choice: RunChoice) -> DataFrame:
+    """Staged lines may be of any run, even an unregistered one. Files go to a pending or named run."""
+    if not choice:
+        return not_yet_loaded(books, DETAILS_STEP, books.read(tables.DETAIL))
+    state = PENDING if choice.get("inbox") and not choice.get("runs") else None
+    runs = not_yet_loaded(books, DETAILS_STEP, choose_runs(books, state, choice))
+    return find_input(books, runs, choice).detail(books)
+
+
+def _staged(detail: DataFrame, runs: list[int], from_inbox: bool) -> list[Append]:
+    """Lines from an inbox are kept as staged ones too, since the reports read those."""
+    return [Append(tables.DETAIL, detail, runs, clustered=True)] if from_inbox else []
+
+
+def _typed(books: Warehouse, found: RunInput) -> _Input:
+    runs, detail, rosters = found.runs, found.detail(books), Rosters(found.sheets, found.runs)
     roster_files = rosters.check_required_columns(tables.EMPLOYEE_FIELDS)
     roster = materialize(rosters.rows(tables.EMPLOYEE_FIELDS | tables.PAY_AMOUNTS))
     totals = assign_row_keys(build_totals(roster, detail, runs), books.read(tables.TOTALS))
-    return _Input(runs, sheets, detail, roster_files, roster, totals)
+    return _Input(runs, found.sheets, detail, roster_files, roster, totals)
 
 
-def _judge(books: Warehouse, sent: _Input) -> DataFrame:
+def _judge(books: Warehouse, sent: _Input, strict: bool) -> DataFrame:
     files = admission.check_files(
         sent.runs, sent.sheets, sent.roster_files, sent.detail, sent.totals
     )
+    unlisted = details.concept_faults(sent.detail.where(F.lit(strict)), books.read(tables.CONCEPTS))
     requests = admission.describe_requests(
-        files, live_runs(books.read(tables.RUNS)), books.read(tables.CALENDAR)
+        files, live_runs(books.read(tables.RUNS)), books.read(tables.CALENDAR), unlisted
     )
     return admission.admit_runs(requests, sent.roster, books.read(tables.EMPLOYEES))
 
@@ -213,55 +206,32 @@ def _payroll_changes(
 ) -> Iterator[Change]:
     accepted = run_ids(outcomes.where("codigoerror = 0"))
     runs, sheets, detail, _, roster, totals = (of_runs(rows, accepted) for rows in sent)
-
-    hired = employees.insert_employees(books.read_as_stored(tables.EMPLOYEES), roster)
-    calendar = books.read(tables.CALENDAR)
-    master = employees.terminate_employees(hired, roster, runs, calendar, date.today())
-    yield Replace(tables.EMPLOYEES, master)
-
-    # Rows that a stopped or stepwise load left for these runs must not go live with them.
-    changed = employees.diff_fields(hired, roster, tables.EMPLOYEE_FIELDS)
-    yield Append(tables.CHANGE_LOG, changed, replacing=accepted)
-    yield Append(tables.TOTALS, totals, replacing=accepted)
-    yield Append(tables.FEES, contractors.join_contractor_sheets(sheets), replacing=accepted)
-    if stage_detail:
-        yield Append(tables.DETAIL, detail, replacing=accepted)
-
     closed = admission.close_runs(books.read_as_stored(tables.RUNS), outcomes, datetime.now(UTC))
-    yield from _detail_changes(books, runs, detail, totals, closed, replacing=accepted)
-    yield warn(books, check_widths(sheets, CONTRACTOR_FEES, CONTRACTOR_TOTALS))
     yield log_runs(books, outcomes, *ALL_STEPS)
+    if not accepted:
+        yield Replace(tables.RUNS, closed)
+        return
+
+    # Every table's slices of these runs are replaced, so that rows which a stopped or stepwise
+    # load has left do not go live with them.
+    def staff() -> list[Change]:
+        hires, changes = run_changes.hire_and_terminate(books, roster, runs, date.today())
+        known = books.read_as_stored(tables.EMPLOYEES).unionByName(hires)
+        changed = employees.diff_fields(known, roster, tables.EMPLOYEE_FIELDS)
+        return books.write_all(*changes, Append(tables.CHANGE_LOG, changed, accepted))
+
+    def pay() -> list[Change]:
+        return books.write_all(
+            Append(tables.TOTALS, totals, accepted, clustered=True),
+            Append(tables.FEES, contractors.join_contractor_sheets(sheets), accepted),
+            warn(books, check_widths(sheets, CONTRACTOR_FEES, CONTRACTOR_TOTALS)),
+            *_staged(detail, accepted, stage_detail),
+        )
 
+    def lines() -> list[Change]:
+        return run_changes.detail_changes(books, runs, detail, totals, closed, accepted)
 
-def _detail_changes(
-    books: Warehouse,
-    runs: DataFrame,
-    detail: DataFrame,
-    totals: DataFrame,
-    registry: DataFrame,
-    replacing: Sequence[int] = (),
-) -> list[Change]:
-    """The lines of `runs`, the catalog with their concepts, and `registry` with their names."""
-    concepts = details.upsert_concepts(books.read(tables.CONCEPTS), detail)
-    changes = [*_append_lines(detail, totals, replacing), Replace(tables.CONCEPTS, concepts)]
-    *lines, catalog = together(books.spark, *(partial(books.write, each) for each in changes))
-    descriptions = details.describe_off_cycle_runs(runs, detail, catalog.rows)
-    return [
-        *lines,
-        catalog,
-        Replace(tables.RUNS, details.with_descriptions(registry, descriptions)),
-    ]
-
-
-def _append_lines(
-    detail: DataFrame, totals: DataFrame, replacing: Sequence[int] = ()
-) -> list[Append]:
-    lines = details.attach_period_key(detail, totals)
-    earnings, deductions = details.split_earnings_deductions(lines)
-    return [
-        Append(tables.EARNINGS, earnings, replacing),
-        Append(tables.DEDUCTIONS, deductions, replacing),
-    ]
+    yield from chain(*together(books.spark, staff, pay, lines))
 
 
 def _request_run(books: Warehouse, year: int, period: str, run_type: str) -> None:

@@ -4,44 +4,54 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import date
+from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 
 from paytally import codes, tables
 from paytally.operators import employees, workforce
-from paytally.operators.rosters import RESTATES_EMPLOYEES, Rosters, judge_rosters
+from paytally.operators.rosters import HAS_ROSTER, RESTATES_EMPLOYEES, Rosters, judge_rosters
 from paytally.operators.runs import CANCELLED, PENDING, find_runs, live_runs
 from paytally.plans.bookkeeping import log_runs, not_yet_loaded, of_accepted_runs
+from paytally.plans.run_changes import PERSONAL_STEP, POSITION_STEP, hire_and_terminate, terminate
+from paytally.plans.run_input import RunChoice, choose_runs, find_input
 from paytally.scratch import materialize
+from paytally.session import together
 from paytally.sources.warehouse import Append, Replace, Warehouse
 
-PERSONAL_STEP, POSITION_STEP = "employees", "positions"
 
+def sync_employees(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, **choice: Unpack[RunChoice]
+) -> DataFrame:
+    """Check the rosters of pending runs, add their new hires, and log each changed personal field.
 
-def sync_employees(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Check the pending rosters, add their new hires, and log each changed personal field.
-
-    Every run is judged alone against the stored master, and a refused run changes nothing.
+    Every chosen run is judged alone against the stored master, and a refused run changes nothing.
     Stored fields are not overwritten; `apply_roster_changes` does that. Returns the new log rows.
     """
     books = Warehouse(spark, data_dir, store_dir)
-    return _sync(books, PERSONAL_STEP, tables.PERSONAL_FIELDS, terminate_on=None)
+    return _sync(books, choice, PERSONAL_STEP, tables.PERSONAL_FIELDS, terminate_on=None)
 
 
 def sync_positions(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, today: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    today: date | None = None,
+    **choice: Unpack[RunChoice],
 ) -> DataFrame:
     """Like `sync_employees` for the position codes; accepted severance runs also terminate."""
     books = Warehouse(spark, data_dir, store_dir)
-    return _sync(books, POSITION_STEP, tables.POSITION_FIELDS, terminate_on=today or date.today())
+    return _sync(books, choice, POSITION_STEP, tables.POSITION_FIELDS, today or date.today())
 
 
 def insert_employees(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Add the unknown ids of pending rosters to the master, unchecked, and return the master."""
     books = Warehouse(spark, data_dir, store_dir)
-    roster = _rosters(books, _pending(books)).rows(tables.EMPLOYEE_FIELDS)
-    master = employees.insert_employees(books.read(tables.EMPLOYEES), roster)
-    return _publish_master(books, master).drop("terminated_by")
+    runs = _pending(books)
+    roster = _rosters(books, runs).rows(tables.EMPLOYEE_FIELDS)
+    books.publish(*hire_and_terminate(books, roster, runs, today=None).changes)
+    return books.read(tables.EMPLOYEES).drop("terminated_by")
 
 
 def terminate_employees(
@@ -52,17 +62,11 @@ def terminate_employees(
     They leave at the end of the run's period, or `today` if the calendar lacks that period.
     """
     books = Warehouse(spark, data_dir, store_dir)
-    runs = _pending(books)
-    master = employees.terminate_employees(
-        books.read_as_stored(tables.EMPLOYEES),
-        _rosters(books, runs).rows(),
-        runs,
-        books.read(tables.CALENDAR),
-        today or date.today(),
-    )
-    return _publish_master(books, master).select(
-        "id_empleado", "activo", "fecha_baja", "terminated_by"
-    )
+    runs, calendar = _pending(books, codes.SEVERANCE), books.read(tables.CALENDAR)
+    leavers = employees.leavers(_rosters(books, runs).rows(), runs, calendar, today or date.today())
+    books.publish(*terminate(books, materialize(leavers)))
+    master = books.read(tables.EMPLOYEES)
+    return master.select("id_empleado", "activo", "fecha_baja", "terminated_by")
 
 
 def apply_roster_changes(
@@ -72,7 +76,8 @@ def apply_roster_changes(
     books = Warehouse(spark, data_dir, store_dir)
     roster = _rosters(books, _pending(books)).rows(tables.EMPLOYEE_FIELDS)
     master = employees.apply_changes(books.read_as_stored(tables.EMPLOYEES), roster)
-    return _publish_master(books, master).drop("added_by", "terminated_by")
+    written = books.publish(Replace(tables.EMPLOYEES, master))
+    return written[tables.EMPLOYEES].drop("added_by", "terminated_by")
 
 
 def absent_employees(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -122,34 +127,28 @@ def position_history(spark: SparkSession, data_dir: str, store_dir: str | None =
 
 
 def _sync(
-    books: Warehouse, step: str, fields: Iterable[str], terminate_on: date | None
+    books: Warehouse, choice: RunChoice, step: str, fields: Iterable[str], terminate_on: date | None
 ) -> DataFrame:
-    runs = not_yet_loaded(books, step, _pending(books))
-    rosters, stored = _rosters(books, runs), books.read_as_stored(tables.EMPLOYEES)
+    waiting = not_yet_loaded(books, step, choose_runs(books, PENDING, choice))
+    runs, sheets, _ = find_input(books, waiting.where(HAS_ROSTER), choice)
+    rosters, stored = Rosters(sheets, runs), books.read_as_stored(tables.EMPLOYEES)
     roster = materialize(rosters.rows(tables.EMPLOYEE_FIELDS))
     files = rosters.check_required_columns(fields)
     outcomes = materialize(judge_rosters(runs, files, roster, stored))
     roster = of_accepted_runs(roster, outcomes)
-    if terminate_on:
-        hired, calendar = employees.insert_employees(stored, roster), books.read(tables.CALENDAR)
-        master = employees.terminate_employees(hired, roster, runs, calendar, terminate_on)
-        change = Replace(tables.EMPLOYEES, master)
-    else:
-        change = Append(tables.EMPLOYEES, employees.new_employees(stored, roster))
-    return books.publish(
-        change,
-        Append(tables.CHANGE_LOG, employees.diff_fields(stored, roster, fields)),
-        log_runs(books, outcomes, step),
-    )[tables.CHANGE_LOG]
+    changed = Append(tables.CHANGE_LOG, employees.diff_fields(stored, roster, fields))
+    staff, logged = together(
+        books.spark,
+        lambda: hire_and_terminate(books, roster, runs, terminate_on),
+        lambda: books.write(changed),
+    )
+    books.publish(*staff.changes, logged, log_runs(books, outcomes, step))
+    return logged.rows
 
 
 def _rosters(books: Warehouse, runs: DataFrame) -> Rosters:
     return Rosters(books.read(tables.SHEETS), runs)
 
 
-def _pending(books: Warehouse) -> DataFrame:
-    return find_runs(books.read(tables.RUNS), PENDING)
-
-
-def _publish_master(books: Warehouse, master: DataFrame) -> DataFrame:
-    return books.publish(Replace(tables.EMPLOYEES, master))[tables.EMPLOYEES]
+def _pending(books: Warehouse, run_type: str | None = None) -> DataFrame:
+    return find_runs(books.read(tables.RUNS), PENDING, run_type=run_type)
