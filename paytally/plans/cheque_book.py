@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paytally import codes, tables
-from paytally.operators import cheque_audits, cheques, payments
+from paytally.operators import cheque_audits, cheques, payments, reissue
 from paytally.operators.calendar import up_to
 from paytally.operators.ordering import next_free_number
 from paytally.operators.runs import live_runs, of_runs, run_ids
@@ -18,7 +19,9 @@ from paytally.operators.sheets import CHEQUE_LISTING
 from paytally.plans import file_loads
 from paytally.plans.bookkeeping import FileChoice, incoming_sheets, warn
 from paytally.plans.deliveries import take_delivery
+from paytally.plans.summaries import LastEvents
 from paytally.scratch import materialize
+from paytally.session import together
 from paytally.sources.inbox import FILE_KINDS
 from paytally.sources.warehouse import Append, Replace, Warehouse
 
@@ -123,7 +126,7 @@ def clean_cheque_listings(
 ) -> DataFrame:
     """Extract the payee rows of printed listings, and warn about those without a name column."""
     books = Warehouse(spark, data_dir, store_dir)
-    sheets = incoming_sheets(books, inbox, FILE_KINDS[codes.CHEQUE_LISTING].place)
+    sheets = incoming_sheets(books, inbox, [FILE_KINDS[codes.CHEQUE_LISTING].folder])
     nameless = check_required_headers(sheets, CHEQUE_LISTING, [cheques.NAME_HEADER])
     books.publish(warn(books, nameless))
     return cheques.clean_cheque_listings(sheets)
@@ -132,17 +135,62 @@ def clean_cheque_listings(
 def update_cheque_status(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Set every cheque's state by its last bank movement, and return old and new states."""
+    """Set every cheque's state by its last bank movement, and return old and new states.
+
+    Only movements written since the last update are read, and only months that change are written.
+    """
     books = Warehouse(spark, data_dir, store_dir)
-    updated = materialize(
-        cheques.with_bank_state(books.read(tables.CHEQUES), books.read(tables.MOVEMENTS))
-    )
-    changed = updated.where("estado IS DISTINCT FROM previous_estado")
-    update = partial(cheques.update_cheque_status, movements=books.read(tables.MOVEMENTS))
-    books.publish(*books.revise(tables.CHEQUES, changed, update))
+    events = LastEvents(books)
+    updated = cheques.with_event_state(books.read(tables.CHEQUES), events.rows)
+    events.publish_with(*file_loads.cheque_states(books, events.rows))
     return updated.select("num_cheque", "ctrl_idx", "id_empleado", "previous_estado", "estado")
 
 
+def reissue_cheques(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    day: date | None = None,
+    stale_days: int = 180,
+    first_number: int | None = None,
+) -> DataFrame:
+    """Pay again those whose cheques all came back or went stale, and list these payments.
+
+    A cheque is stale if it is still open more than `stale_days` after its date, as of `day` or
+    today. A listed payment's cheques are cancelled. Unless a transfer has made it since, it gets a
+    new cheque dated `day`, numbered as in `issue_cheques`. The list is also added to the table
+    `reissued_cheques`. All of this is published at once, and a rerun finds nothing to replace.
+    """
+    books, day = Warehouse(spark, data_dir, store_dir), day or date.today()
+    on_file, events = books.read(tables.CHEQUES), LastEvents(books)
+    failed = materialize(
+        reissue.failed_payments(
+            on_file,
+            reissue.since_reissue(events.rows, books.read(tables.REISSUES)),
+            live_runs(books.read(tables.RUNS)),
+            stale_before=day - timedelta(days=stale_days),
+        )
+    )
+    first = next_free_number(on_file, "num_cheque") if first_number is None else first_number
+    listed, cancelled = together(
+        spark,
+        lambda: reissue.number_replacements(failed, books.read(tables.TRANSFERS), first),
+        lambda: books.revise(
+            tables.CHEQUES,
+            reissue.of_payments(payments.uncancelled(on_file), failed),
+            partial(reissue.cancel_attempts, payments=failed),
+        ),
+    )
+    dated = listed.withColumn("fec_cheque", F.lit(day))
+    issued = reissue.replacements(dated)
+    if first_number is not None:
+        _require_free(on_file, first, first + issued.count() - 1)
+    new = [Append(tables.CHEQUES, issued), Append(tables.REISSUES, dated)] if cancelled else []
+    events.publish_with(*cancelled, *new)
+    return listed
+
+
 def outstanding_cheques(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:

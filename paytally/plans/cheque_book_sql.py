@@ -133,3 +133,29 @@ FROM imported c LEFT JOIN (FROM payees SEMI JOIN live USING (ctrl_idx)) p
     ON p.id_empleado = nullif(c.id_empleado, 0) AND liquido = monto
     AND fec_pago BETWEEN fec_cheque - 30 AND fec_cheque
 QUALIFY row_number() OVER (PARTITION BY copy ORDER BY fec_pago DESC, source DESC, p.ctrl_idx) = 1"""
+
+REISSUED_CHEQUES = f"""
+WITH {sql.RUNS}, {sql.TRANSFERS}, {sql.VALID_CHEQUES}, {sql.CHEQUE_EVENTS},
+states AS (
+    SELECT *, CASE returned WHEN true THEN 'devuelto' WHEN false THEN 'cobrado'
+        ELSE coalesce(estado, '') END AS at_bank
+    FROM valid_cheques JOIN live USING (ctrl_idx) LEFT JOIN (
+        SELECT cheque AS num_cheque, {_LAST_IS_RETURN} AS returned FROM cheque_events GROUP BY ALL
+    ) USING (num_cheque)
+    WHERE id_empleado <> 0 AND monto > 0
+),
+failed AS (
+    SELECT ctrl_idx, id_empleado, id_honorarios, monto, anio, quincena,
+        if(bool_or(at_bank = 'devuelto'), 'returned', 'stale') AS reason,
+        max(num_cheque) AS old_cheque
+    FROM states GROUP BY ALL
+    HAVING bool_and(at_bank = 'devuelto'
+        OR at_bank <> 'cobrado' AND coalesce(current_date - fec_cheque > 180, false))
+)
+SELECT ctrl_idx, id_empleado, id_honorarios, monto, reason, old_cheque,
+    if(paid, NULL, (SELECT coalesce(max(num_cheque), 0) FROM t_cheques) + row_number() OVER (
+        PARTITION BY paid ORDER BY ctrl_idx, id_empleado, id_honorarios NULLS LAST, monto
+    )) AS num_cheque
+FROM failed LEFT JOIN (
+    SELECT DISTINCT id_empleado, monto, anio, quincena, true AS paid FROM transfers
+) USING (id_empleado, monto, anio, quincena)"""

@@ -60,6 +60,7 @@ SQL_BY_JOB = {
     cheque_book.issue_cheques_untransferred: cheque_book_sql.CHEQUES_FOR_UNTRANSFERRED,
     cheque_book.link_imported_cheques: cheque_book_sql.IMPORTED_CHEQUE_LINKS,
     cheque_book.outstanding_cheques: cheque_book_sql.OUTSTANDING_CHEQUES,
+    cheque_book.reissue_cheques: cheque_book_sql.REISSUED_CHEQUES,
     cheque_book.update_cheque_status: cheque_book_sql.CHEQUE_STATES,
     intake.check_roster_ids: intake_sql.ROSTER_ID_FAULTS,
     intake.check_sheet_layouts: intake_sql.LAYOUT_VIOLATIONS,
