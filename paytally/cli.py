@@ -27,10 +27,13 @@ from paytally.plans import (
     intake,
     payroll,
     reconciliation,
+    repairs,
     reports,
     requests,
     staff,
+    upkeep,
 )
+from paytally.plans.run_input import RunChoice
 from paytally.scratch import temporary_stages
 from paytally.session import build_session
 from paytally.sources.warehouse import Warehouse
@@ -64,6 +67,10 @@ _OPTIONS = {
     "runs": {"type": int, "nargs": "+", "help": "run ids"},
     "run_types": {"nargs": "+"},
     "reason": {"type": int, "help": "the code to record for the cancelled runs"},
+    "strict": {"action": "store_true", "help": "refuse runs with concepts that the catalog lacks"},
+    "stale_days": {"type": int, "help": "how long a cheque may stay uncashed"},
+    "by_date": {"action": "store_true", "help": "take statements by their first day, not by path"},
+    "names": {"nargs": "+", "help": "names of tables"},
 }
 
 
@@ -81,7 +88,7 @@ def _functions(modules: Sequence[ModuleType], takes: str) -> dict[str, Callable[
 
 JOBS = _functions(
     (intake, payroll, staff, bank, requests, reconciliation, cheque_book, corrections)
-    + (reports, audits, cycle, estimates)
+    + (repairs, reports, audits, cycle, estimates, upkeep)
     + (movement_codes, funding_forecast, cheque_clearing, expected_pay, suspicious_payees),
     takes="SparkSession",
 )
@@ -98,16 +105,14 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--store-dir", help="where to publish; without it, only rehearse")
         command.add_argument("--output", help="write the result to this new folder as Parquet")
         for option, parameter in inspect.signature(job).parameters.items():
-            flag = f"--{option.replace('_', '-')}"
             if parameter.kind is parameter.KEYWORD_ONLY:
-                usual = {
-                    "default": argparse.SUPPRESS,
-                    "required": parameter.default is parameter.empty,
-                }
-                command.add_argument(flag, **usual | _OPTIONS[option])
+                _add_option(command, option, required=parameter.default is parameter.empty)
+            elif parameter.kind is parameter.VAR_KEYWORD:
+                for choice in RunChoice.__annotations__:
+                    _add_option(command, choice, required=False)
             elif parameter.annotation == "Feed":
                 command.add_argument(
-                    flag, required=True, help="a folder where Parquet files arrive"
+                    _flag(option), required=True, help="a folder where Parquet files arrive"
                 )
         if name in STREAMS:
             command.add_argument("--files-per-batch", type=int)
@@ -128,6 +133,14 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             result.show(truncate=40)
 
 
+def _add_option(command: argparse.ArgumentParser, name: str, required: bool) -> None:
+    command.add_argument(_flag(name), default=argparse.SUPPRESS, required=required, **_OPTIONS[name])
+
+
+def _flag(option: str) -> str:
+    return f"--{option.replace('_', '-')}"
+
+
 def _run(
     spark: SparkSession, command: str, data_dir: str, store_dir: str | None, **options
 ) -> DataFrame:
