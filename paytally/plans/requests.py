@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,12 +20,27 @@ from paytally.sources.warehouse import Warehouse, trim_keys
 
 _FILE = ["ruta", "tipo_carga"]
 
-# How each kind but transfers is loaded, and the outcome of a workbook that holds nothing.
-_LOADS = {
-    codes.CHEQUE_REGISTER: (file_loads.cheque_registers, codes.ACCEPTED),
-    codes.CHEQUE_LISTING: (file_loads.cheque_listings, codes.ACCEPTED),
-    codes.DAILY_STATEMENT: (file_loads.daily_statements, codes.BAD_STATEMENT_WIDTH),
-    codes.MONTHLY_STATEMENT: (file_loads.monthly_statements, codes.NOTHING_NEW),
+
+class _Kind(NamedTuple):
+    prepare: Callable[[Warehouse, DataFrame], file_loads.FileLoad]
+
+    if_empty: int
+    """The outcome of a workbook that holds nothing."""
+
+    if_repeated: int
+    """The outcome of a file that has been loaded before and has not changed."""
+
+
+# Every kind but transfers, whose own checks refuse a repeat.
+_KINDS = {
+    codes.CHEQUE_REGISTER: _Kind(file_loads.cheque_registers, codes.ACCEPTED, codes.ACCEPTED),
+    codes.CHEQUE_LISTING: _Kind(file_loads.cheque_listings, codes.ACCEPTED, codes.ACCEPTED),
+    codes.DAILY_STATEMENT: _Kind(
+        file_loads.daily_statements, codes.BAD_STATEMENT_WIDTH, codes.NOTHING_NEW
+    ),
+    codes.MONTHLY_STATEMENT: _Kind(
+        file_loads.monthly_statements, codes.NOTHING_NEW, codes.NOTHING_NEW
+    ),
 }
 
 
@@ -41,16 +58,16 @@ def load_requested_files(
     user, a kind of file, a path below the `inbox`, a period and perhaps the period that transfers
     paid for. A workbook's first sheet is read, whatever its name.
 
-    An absent file gets 701 and an unreadable one 700. Any failed request may be made again, while
-    one for a file that is loaded already is skipped. Of several requests for one file, that of
-    the earliest period counts. The kinds are published one after another, each with its log.
+    An absent file gets 701 and an unreadable one 700. Any failed request may be made again, and
+    transfers that were loaded for its period since its first attempt do not refuse it. Asking for
+    a loaded file is a first attempt again, and loads nothing twice. Of several requests for one
+    file, that of the earliest period counts. Each kind is published by itself, with its log.
     """
     books = Warehouse(spark, data_dir, store_dir)
     requests = spark.read.parquet(requests) if isinstance(requests, str) else requests
     log = books.read(tables.FILE_LOG)
     waiting = materialize(
         trim_keys(tables.LOAD_REQUESTS.conform(requests), tables.LOAD_REQUESTS)
-        .join(log.where("carga_completa"), _FILE, "left_anti")
         .groupBy(*_FILE)
         .agg(F.min(F.struct(*PERIOD, "real_quincena", "user_carga")).alias("first"))
         .select(*_FILE, "first.*")
@@ -70,9 +87,10 @@ def _load_kind(books: Warehouse, inbox: str, kind: str, requests: DataFrame) ->
     found = open_inbox(
         books,
         inbox,
-        lambda listed: listed.join(requests, "ruta", "left_semi"),
+        lambda listed: listed,
         layout=FILE_KINDS[kind].layout,
         ignore_names=True,
+        places=requests,
     )
     failures = [
         failed(requests.join(found.files, "ruta", "left_anti"), codes.MISSING_FILE),
@@ -83,8 +101,13 @@ def _load_kind(books: Warehouse, inbox: str, kind: str, requests: DataFrame) ->
         load = file_loads.transfer_batches(books, found.sheets, _with_stragglers(books, whole))
         if_empty = codes.BAD_TRANSFER_WIDTH
     else:
-        prepare, if_empty = _LOADS[kind]
-        load = prepare(books, found.sheets)
+        prepare, if_empty, if_repeated = _KINDS[kind]
+        checksum = F.expr("bit_xor(xxhash64(fila, celdas)) AS checksum")
+        checksums = materialize(found.sheets.groupBy("ruta").agg(checksum))
+        repeats = _loaded_before(books, kind, checksums)
+        failures.append(failed(repeats, if_repeated))
+        requests = requests.join(checksums, "ruta", "left")
+        load = prepare(books, found.sheets.join(repeats, "ruta", "left_anti"))
     outcomes = with_failures(load.outcomes, failures)
     entries = requests.join(outcomes, "ruta", "left").fillna(
         {"codigoerror": if_empty, "rows_loaded": 0}
@@ -92,13 +115,35 @@ def _load_kind(books: Warehouse, inbox: str, kind: str, requests: DataFrame) ->
     return books.publish(*load.changes, log_entries(entries))[tables.FILE_LOG]
 
 
+def _loaded_before(books: Warehouse, kind: str, checksums: DataFrame) -> DataFrame:
+    """The files that were loaded with the same content, or by a job that records no checksum."""
+    loaded = _log_of(books, kind).where("carga_completa")
+    earlier = loaded.selectExpr("ruta AS loaded", "checksum AS was")
+    return checksums.join(earlier, F.expr("ruta = loaded AND nvl(was = checksum, true)"), "semi")
+
+
 def _with_stragglers(books: Warehouse, requests: DataFrame) -> DataFrame:
-    """Add `is_straggler`: the file was absent or unreadable in the load that took its period."""
-    log = books.read(tables.FILE_LOG).where(F.col("tipo_carga") == codes.TRANSFER_FILE)
-    stragglers = (
-        log.where(F.col("codigoerror").isin(*codes.NOT_RECEIVED))
-        .join(log.where("carga_completa"), [*PERIOD, "fecha_carga"], "left_semi")
-        .selectExpr("ruta", *PERIOD, "true AS is_straggler")
-        .distinct()
+    """Add `is_straggler`: the file's first attempt came no later than its period's first transfers.
+
+    Attempts count from the last time that the file was loaded.
+    """
+    log = _log_of(books, codes.TRANSFER_FILE)
+    first_loads = (
+        log.where("rows_loaded > 0").groupBy(*PERIOD).agg(F.expr("min(fecha_carga) AS first_load"))
+    )
+    loads = log.where("carga_completa").groupBy("ruta").agg(F.expr("max(fecha_carga) AS loaded"))
+    first_attempts = (
+        log.join(loads, "ruta", "left")
+        .where("loaded IS NULL OR fecha_carga > loaded")
+        .groupBy("ruta")
+        .agg(F.expr("min(fecha_carga) AS first_attempt"))
     )
-    return requests.join(stragglers, ["ruta", *PERIOD], "left")
+    return (
+        requests.join(first_attempts, "ruta", "left")
+        .join(first_loads, PERIOD, "left")
+        .selectExpr(*requests.columns, "first_attempt <= first_load AS is_straggler")
+    )
+
+
+def _log_of(books: Warehouse, kind: str) -> DataFrame:
+    return books.read(tables.FILE_LOG).where(F.col("tipo_carga") == kind)

@@ -139,13 +139,40 @@ def test_requests_of_every_kind_are_logged_retried_and_loaded_once(paying):
     assert_rows(attempt(), *loaded, "b.xlsx ana 701 0", "f.xlsx ana 700 0")
 
     drop(paying, "b.xlsx", [[2, "B", 90, "PAY", "TWO"]])
-    assert_rows(attempt(), "b.xlsx ana 0 1", "f.xlsx ana 700 0")
+    repeats = ["a.xlsx ana 727 0", "c.xlsx ana 0 0", "d.xlsx ana 722 0", "e.txt ana 722 0"]
+    assert_rows(attempt(), *repeats, "b.xlsx ana 0 1", "f.xlsx ana 700 0")
     assert paying.rows(tables.TOTALS, "referencia") == [None, "A", "B"]
     assert paying.rows(tables.CHEQUE_LISTINGS, "nombre") == ["ANA"]
     assert paying.rows(tables.MOVEMENTS, "movto", "cargo") == [(1, 0), (2, 0)]
     assert paying.rows(tables.ZEROED_AMOUNTS) == [("e.txt", 1, "cargo", "n/a")]
 
 
+def test_only_files_tried_before_their_period_was_loaded_may_still_join_it(paying):
+    def attempt(*names: str) -> list:
+        rows = [("ana", codes.TRANSFER_FILE, name, 2024, "02", None) for name in names]
+        asked = paying.spark.createDataFrame(rows, tables.LOAD_REQUESTS.ddl)
+        return values(run(paying, requests.load_requested_files, requests=asked), "ruta", "codigoerror")
+
+    drop(paying, "narrow.xlsx", [[2, "B", 90]])
+    drop(paying, "first.xlsx", [[1, "A", 80, "PAY", "ONE"]])
+    assert attempt("narrow.xlsx") == [("narrow.xlsx", 718)]
+    assert attempt("first.xlsx") == [("first.xlsx", 0)]
+    assert attempt("late.xlsx") == [("late.xlsx", 701)]
+    drop(paying, "narrow.xlsx", [[2, "B", 90, "PAY", "TWO"]])
+    drop(paying, "late.xlsx", [[2, "B", 95, "PAY", "TWO"]])
+    assert attempt("narrow.xlsx", "late.xlsx") == [("late.xlsx", 727), ("narrow.xlsx", 0)]
+
+
+def test_a_load_lists_only_its_own_folders(paying):
+    paying.put(tables.RUNS, pending(3, "03"))
+    own = ["Cheques/_a.xlsx", "nomina Compuesta/Respaldos/2024/03_a.xlsx"]
+    for name in (*own, "Dispersion/2024/01_a.xlsx", "nomina Compuesta/Respaldos/2023/03_a.xlsx"):
+        drop(paying, name, b"")
+    run(paying, cheque_book.import_cheques)
+    run(paying, payroll.load_totals)
+    assert paying.rows(tables.WARNINGS, "ruta") == own
+
+
 def test_a_statement_rewrites_only_its_months_and_a_rerun_nothing(paying, monkeypatch):
     def slices() -> list[str]:
         folders = paying.inbox.parent.glob("store/*/*/slice=*")
@@ -157,7 +184,7 @@ def test_a_statement_rewrites_only_its_months_and_a_rerun_nothing(paying, monkey
     paying.put(tables.MOVEMENTS, movement(1, "2023-10-01", abono=3), movement(2, None, abono=4))
     drop(paying, "EstadosCuenta/day.xlsx", daily_cells((3, "2024-01-30", "Camara:7", -5)))
     run(paying, bank.load_bank_files)
-    assert slices() == ["edocta slice=202401", "t_cheques slice=202312"]
+    assert slices() == ["edocta slice=2024010", "t_cheques slice=202312"]
     assert paying.rows(tables.CHEQUES, "num_cheque", "estado") == [(7, "cobrado"), (8, "creado")]
 
     opened, literal_paths = [], workbooks.literal_paths
