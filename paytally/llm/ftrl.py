@@ -1,11 +1,37 @@
-"""Logistic regression by FTRL-proximal (McMahan et al., "Ad Click Prediction", KDD 2013)."""
+"""Logistic regression by FTRL-proximal (McMahan et al., "Ad Click Prediction", KDD 2013).
+
+In each epoch, every shard of the examples is streamed through the online rule by a task of its own,
+starting from the common state. The shards' states are then pooled for the next epoch.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+EXAMPLES_PER_SHARD = 10_000
+
+
+class Progress(NamedTuple):
+    """What a pass over some examples adds up for each coordinate."""
+
+    gradients: np.ndarray
+    squares: np.ndarray
+
+    slowdown: np.ndarray
+    """By how much the inverse of its learning rate has grown."""
+
+    pull: np.ndarray
+    """Each such growth times the weight of that moment, towards which it is drawn from then on."""
 
 
 @dataclass(frozen=True)
@@ -21,25 +47,64 @@ class Ftrl:
     l2: float = 0.01
     epochs: int = 5
 
-    def fit(self, examples: Sequence[np.ndarray], labels: Sequence[int], values: np.ndarray):
-        """The weights for examples given as distinct coordinates, which have these `values`."""
+    def fit(self, examples: DataFrame, values: np.ndarray) -> np.ndarray:
+        """The weights of coordinates that have these `values` wherever they are active.
+
+        `examples` have an `id`, a `label` of 0 or 1, and their distinct `active` coordinates.
+        """
+        shards = max(math.ceil(examples.count() / EXAMPLES_PER_SHARD), 1)
+        dealt = examples.repartitionById(shards, F.pmod(F.hash("id"), shards))
+        ddl = ", ".join(["coordinate long", *(f"{name} double" for name in Progress._fields)])
         z, n = np.zeros(len(values)), np.zeros(len(values))
-        order = np.random.default_rng(0)
-        for _ in range(self.epochs):
-            for row in order.permutation(len(examples)):
-                active = examples[row]
-                x, own_z, own_n = values[active], z[active], n[active]
-                weights = self._weights(own_z, own_n)
-                gradient = (sigmoid((weights * x).sum()) - labels[row]) * x
-                n[active] = grown = own_n + gradient**2
-                slowdown = (np.sqrt(grown) - np.sqrt(own_n)) / self.alpha
-                z[active] = own_z + gradient - slowdown * weights
-        return self._weights(z, n)
-
-    def _weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
+        for epoch in range(self.epochs):
+            state = examples.sparkSession.sparkContext.broadcast((values, z, n))
+            sums = (
+                dealt.sortWithinPartitions(F.xxhash64("id", F.lit(epoch)))
+                .mapInArrow(partial(self._shard_progress, state=state), ddl)
+                .groupBy("coordinate")
+                .sum(*Progress._fields)
+                .toArrow()
+            )
+            state.unpersist()
+            moved, gradients, squares, slowdown, pull = (c.to_numpy() for c in sums.columns)
+            # Rates fall with the root of all squares, so the shards' pulls are scaled to match.
+            pooled = (np.sqrt(n[moved] + squares) - np.sqrt(n[moved])) / self.alpha
+            z[moved] += gradients - pull * pooled / np.where(slowdown > 0, slowdown, 1)
+            n[moved] += squares
+        return self.weights(z, n)
+
+    def can_move(self, values: np.ndarray, examples: np.ndarray) -> np.ndarray:
+        """Whether coordinates that so many `examples` of one label have can ever get a weight."""
+        return self.epochs * values * examples > self.l1
+
+    def weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
         beyond = np.maximum(np.minimum(z, self.l1), -self.l1) - z
         return beyond / ((self.beta + np.sqrt(n)) / self.alpha + self.l2)
 
+    def learn(
+        self, examples: Iterable[tuple[np.ndarray, int]], values: np.ndarray, z: np.ndarray, n: np.ndarray
+    ) -> Progress:
+        """One online pass over (active, label), from the state `z` and `n`."""
+        gradients, new_z, new_n = np.zeros(len(z)), z.copy(), n.copy()
+        for active, label in examples:
+            x, own_z, own_n = values[active], new_z[active], new_n[active]
+            weights = self.weights(own_z, own_n)
+            gradient = (sigmoid((weights * x).sum()) - label) * x
+            gradients[active] += gradient
+            new_n[active] = grown = own_n + gradient**2
+            new_z[active] = own_z + gradient - (np.sqrt(grown) - np.sqrt(own_n)) / self.alpha * weights
+        slowdown = (np.sqrt(new_n) - np.sqrt(n)) / self.alpha
+        return Progress(gradients, new_n - n, slowdown, z + gradients - new_z)
+
+    def _shard_progress(
+        self, batches: Iterator[pa.RecordBatch], state: Broadcast
+    ) -> Iterator[pa.RecordBatch]:
+        rows = (zip(np.asarray(batch["active"]), batch["label"].to_pylist()) for batch in batches)
+        progress = self.learn((example for batch in rows for example in batch), *state.value)
+        moved = np.flatnonzero((progress.gradients != 0) | (progress.squares > 0))
+        columns = {name: sums[moved] for name, sums in progress._asdict().items()}
+        yield pa.record_batch({"coordinate": moved, **columns})
+
 
 def sigmoid(margin: float | np.ndarray):
     return np.exp(-np.logaddexp(0, -margin))

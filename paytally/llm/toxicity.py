@@ -1,8 +1,8 @@
 """A sparse linear toxicity classifier over hashed word n-grams and skip-grams.
 
-Training has two steps. Shards of the labelled sample are fitted in parallel, and the L1 penalty
-leaves each with a few hundred of its millions of features. The final model is fitted on the whole
-sample, reduced to the features that any shard kept. Its weights are broadcast for scoring.
+The labels of every feature are counted over the whole labelled sample. The examples are reduced to
+the features that the L1 penalty could let through, and fitted on the executors. The few weights that
+are left are broadcast for scoring.
 
 A long text has thousands of features, of which one or two make it toxic. So that the others do not
 take the blame, each is scaled by how lopsided its labels are (after Wang and Manning, ACL 2012).
@@ -10,8 +10,7 @@ take the blame, each is scaled by how lopsided its labels are (after Wang and Ma
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -31,7 +30,8 @@ GRAMS = ((0,), (0, 1), (0, 2), (0, 3))
 PAIR_VALUE = 0.25
 # A feature's labels are diluted with this many average ones, so that a rare one proves little.
 PRIOR_EXAMPLES = 10
-SHARD_BYTES = 4 << 20
+# Each takes up to 24 bytes in a broadcast. A sample with more is refused, never cut.
+MAX_FEATURES = 20_000_000
 
 # The low bits of a feature say which of the GRAMS it is.
 _KIND_BITS = 2
@@ -62,17 +62,16 @@ class ToxicityModel:
 
 
 def train_toxicity_model(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_examples: int = 40_000,
-    max_weights: int = 200_000,
-    learner: Ftrl = Ftrl(),
+    docs: DataFrame, labels: DataFrame, max_examples: int = 40_000, learner: Ftrl = Ftrl()
 ) -> ToxicityModel:
-    """Fit a model of at most `max_weights` weights to `labels` (`doc_id`; `toxic`, 0 if clean).
+    """Fit a model to `labels` (`doc_id`; `toxic`, 0 if clean).
 
-    Of more than `max_examples` labels, that many are chosen by the hash of their id. Null labels
-    and those of unknown documents are ignored. A repeated document counts once, and as toxic if
-    any label says so. Without any example the model has no evidence, and scores every text 0.
+    Of more than `max_examples` labels, that many are chosen by the hash of their id. Their texts
+    count in full, and a feature can get a weight if two toxic ones have it. If that leaves more
+    than `MAX_FEATURES`, ValueError is raised.
+
+    Null labels and those of unknown documents are ignored. A repeated document counts once, and as
+    toxic if any label says so. Without any example the model scores every text 0.
     """
     chosen = (
         labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
@@ -82,41 +81,63 @@ def train_toxicity_model(
         .limit(max_examples)
     )
     sample = stage(texts(docs).join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]))
-    features = np.union1d(_INTERCEPT, _screen_features(sample, learner, max_weights))
+    sizes = dict(sample.groupBy("toxic").count().collect())
+    if not sizes:
+        return ToxicityModel(_INTERCEPT, np.array([-np.inf]))
+    features = np.union1d(_INTERCEPT, _shared_features(sample.where("toxic = 1")))
+    examples = _examples(sample, features)
+    holders = _count_holders(examples, len(features))
+    values = _values(features, holders, (sizes.get(1, 0) + 1) / (sum(sizes.values()) + 2))
+    useful = learner.can_move(values, holders.max(axis=0))
+    weights = learner.fit(_narrowed(examples, useful), values[useful]) * values[useful]
+    return ToxicityModel(features[useful][weights != 0], weights[weights != 0])
+
+
+def _shared_features(docs: DataFrame) -> np.ndarray:
+    """The features that at least two of the texts have."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            counted = np.unique(np.concatenate(list(_features(batch))), return_counts=True)
+            yield pa.record_batch(list(counted), names=["feature", "texts"])
+
+    counts = docs.select("text").mapInArrow(count, "feature long, texts long").groupBy("feature")
+    shared = stage(counts.agg(F.expr("sum(texts) AS texts")).where("texts > 1").drop("texts"))
+    if shared.count() > MAX_FEATURES:
+        raise ValueError("the sample has too many features to broadcast; lower max_examples")
+    return shared.toArrow()["feature"].to_numpy()
+
+
+def _examples(sample: DataFrame, features: np.ndarray) -> DataFrame:
+    """Each text's `id` and `label`, and as `active` the places of its own among `features`."""
+    sent = sample.sparkSession.sparkContext.broadcast(features)
 
     def reduce(batch: pa.RecordBatch) -> Iterator[tuple]:
-        active = (find_sorted(features, own)[1].astype(np.int32) for own in _features(batch))
+        active = (find_sorted(sent.value, own)[1].astype(np.int32) for own in _features(batch))
         return zip(batch["doc_id"].to_pylist(), batch["toxic"].to_pylist(), active)
 
-    reduced = map_texts(sample, reduce, "doc_id long, toxic int, active array<int>")
-    examples = reduced.toArrow().sort_by("doc_id")
-    if not len(examples):
-        return ToxicityModel(_INTERCEPT, np.array([-np.inf]))
-    return _fit(learner, features, examples["active"].to_numpy(), examples["toxic"].to_numpy())
-
-
-def _screen_features(sample: DataFrame, learner: Ftrl, most: int) -> np.ndarray:
-    """The features that get a weight in some shard; the heaviest if there are too many."""
-
-    def fit_shard(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("doc_id")
-        examples = [own for part in small_batches(shard.to_batches()) for own in _features(part)]
-        features, _ = np.unique(np.concatenate(examples), return_counts=True)
-        examples = [np.searchsorted(features, own) for own in examples]
-        model = _fit(learner, features, examples, shard["toxic"].to_numpy())
-        return pa.table({"feature": model.features, "weight": model.weights})
-
-    size = sample.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    kept = (
-        sample.withColumn("shard", F.pmod(F.hash("doc_id"), math.ceil(size / SHARD_BYTES)))
-        .groupBy("shard")
-        .applyInArrow(fit_shard, "feature long, weight double")
-        .groupBy("feature")
-        .agg(F.expr("max(abs(weight)) AS weight"))
-        .orderBy(F.desc("weight"), "feature")
-        .limit(most)
-    )
-    return np.array([row.feature for row in kept.collect()], np.int64)
+    return stage(map_texts(sample, reduce, "id long, label int, active array<int>"))
+
+
+def _count_holders(examples: DataFrame, size: int) -> np.ndarray:
+    """For each label and feature, how many examples have both."""
+    counts = examples.select("label", F.explode("active").alias("place")).groupBy("label", "place")
+    labels, places, counts = (column.to_numpy() for column in counts.count().toArrow().columns)
+    holders = np.zeros((2, size), np.int64)
+    holders[labels, places] = counts
+    return holders
+
+
+def _narrowed(examples: DataFrame, useful: np.ndarray) -> DataFrame:
+    """The examples with only their `useful` features, numbered anew."""
+    places = examples.sparkSession.sparkContext.broadcast(np.flatnonzero(useful))
+
+    def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            active = [find_sorted(places.value, own)[1] for own in np.asarray(batch["active"])]
+            yield batch.set_column(2, "active", pa.array(active, pa.list_(pa.int32())))
+
+    return stage(examples.mapInArrow(narrow, examples.schema))
 
 
 def _features(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -131,27 +152,14 @@ def _features(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         yield np.unique(np.concatenate([_INTERCEPT, *own]), return_counts=True)[0]
 
 
-def _fit(
-    learner: Ftrl, features: np.ndarray, examples: Sequence[np.ndarray], labels: np.ndarray
-) -> ToxicityModel:
-    """The model of `examples` that are given as places in `features`."""
-    values = _values(features, examples, labels)
-    weights = learner.fit([own[values[own] > 0] for own in examples], labels, values) * values
-    return ToxicityModel(features[weights != 0], weights[weights != 0])
-
-
-def _values(features: np.ndarray, examples: Sequence[np.ndarray], labels: np.ndarray) -> np.ndarray:
+def _values(features: np.ndarray, holders: np.ndarray, toxic_rate: float) -> np.ndarray:
     """Each feature's value, which grows with its log odds ratio for toxic texts.
 
-    It is 0 if only one text has the feature, or if clean texts favour it: no amount of harmless
-    words should excuse an insult.
+    It is 0 if clean texts favour the feature: no amount of harmless words should excuse an insult.
     """
-    clean, toxic = holders = np.zeros((2, len(features)), np.int32)
-    for own, label in zip(examples, labels):
-        holders[label, own] += 1
-    rate = (labels.sum() + 1) / (len(labels) + 2)
-    log_ratio = np.log((toxic / rate + PRIOR_EXAMPLES) / (clean / (1 - rate) + PRIOR_EXAMPLES))
-    values = (log_ratio.clip(min=0) / 2) ** 2 * (clean + toxic > 1)
+    clean, toxic = holders
+    odds = (toxic / toxic_rate + PRIOR_EXAMPLES) / (clean / (1 - toxic_rate) + PRIOR_EXAMPLES)
+    values = (np.log(odds).clip(min=0) / 2) ** 2
     values[features % (1 << _KIND_BITS) > 0] *= PAIR_VALUE
     values[features == _INTERCEPT] = 1
     return values

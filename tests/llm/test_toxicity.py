@@ -1,28 +1,77 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from paytally.llm import queries, toxicity
+from paytally.llm import ftrl, queries, toxicity
 from paytally.llm.ftrl import Ftrl
 from paytally.llm.toxicity import train_toxicity_model
-from tests.llm.support import by_id, documents, prose, with_clashes
+from tests.llm.support import by_id, documents, prose, table_of, with_clashes
+
+EXAMPLES = "id long, label int, active array<int>"
 
 
 def labels(spark, rows):
     return with_clashes(spark.createDataFrame(list(rows), "doc_id long, toxic int"))
 
 
-def test_two_steps_of_the_update_rule_by_hand():
+def test_two_steps_of_the_update_rule_by_hand(spark):
     learner = Ftrl(alpha=1, beta=1, l1=0.2, l2=0, epochs=2)
     first = (0.5 - 0.2) / (1 + 0.5)
     gradient = 1 / (1 + np.exp(-first)) - 1
     root = np.hypot(0.5, gradient)
     z = -0.5 + gradient - (root - 0.5) * first
-    weights = learner.fit([np.array([0, 1])], [1], np.array([1.0, 0.1, 1.0]))
+    weights = learner.fit(table_of(spark, [(0, 1, [0, 1])], EXAMPLES), np.array([1.0, 0.1, 1.0]))
     assert weights.tolist() == [pytest.approx((-z - 0.2) / (1 + root)), 0, 0]
 
 
+def test_the_learner_equals_plain_dense_ftrl(spark, rng):
+    values = np.array([rng.random() ** 4 for _ in range(40)])
+    actives = [rng.sample(range(40), 5) for _ in range(120)]
+    rows = [(n, int(min(active) < 4), active) for n, active in enumerate(actives)]
+    examples, learner = table_of(spark, rows, EXAMPLES), Ftrl(epochs=2)
+    z, n = np.zeros(40), np.zeros(40)
+
+    def weights():
+        rate = learner.alpha / (learner.beta + np.sqrt(n))
+        return np.where(abs(z) <= learner.l1, 0, (np.sign(z) * learner.l1 - z) / (1 / rate + learner.l2))
+
+    for epoch in range(2):
+        for row in examples.orderBy(F.xxhash64("id", F.lit(epoch))).collect():
+            x, w = values * np.isin(np.arange(40), row.active), weights()
+            gradient = (1 / (1 + np.exp(-x @ w)) - row.label) * x
+            z += gradient - (np.sqrt(n + gradient**2) - np.sqrt(n)) / learner.alpha * w
+            n += gradient**2
+    assert learner.fit(examples, values) == pytest.approx(weights())
+    holders = [np.bincount(sum((a for _, y, a in rows if y == label), []), minlength=40) for label in (0, 1)]
+    stuck = ~learner.can_move(values, np.maximum(*holders))
+    assert stuck.any() and not weights()[stuck].any()
+
+
+def test_an_insult_that_stands_once_in_each_shard_is_learnt(spark, rng, monkeypatch):
+    monkeypatch.setattr(ftrl, "EXAMPLES_PER_SHARD", 20)
+    firsts = spark.range(200).groupBy(F.pmod(F.hash("id"), 10)).min("id")
+    toxic = {doc_id for _, doc_id in firsts.collect()}
+    # "zork" is an insult made up for the test.
+    rows = [(n, f"{prose(rng, 20)} {'zork' * (n in toxic or n == 200)}") for n in range(202)]
+    docs, known = documents(spark, rows), labels(spark, ((n, int(n in toxic)) for n in range(200)))
+    scores = by_id(train_toxicity_model(docs, known).score(docs))
+    assert scores[200].score > 0.8 and scores[201].score < 0.05
+
+
+def test_any_toxic_label_wins_and_samples_are_bounded_but_features_never_cut(spark, monkeypatch):
+    docs = documents(spark, ((n, "the same words") for n in range(30)))
+    conflicting = labels(spark, ((n, label) for n in range(30) for label in (0, 1)))
+    seen = []
+    monkeypatch.setattr(Ftrl, "fit", lambda _, rows, values: seen.extend(rows.collect()) or values)
+    train_toxicity_model(docs, conflicting, max_examples=7)
+    assert [row.label for row in seen] == [1] * 7
+    monkeypatch.setattr(toxicity, "MAX_FEATURES", 3)
+    with pytest.raises(ValueError, match="too many features"):
+        train_toxicity_model(docs, conflicting)
+
+
 def test_words_and_gapped_pairs_are_learnt_with_few_weights(spark, rng, monkeypatch):
-    monkeypatch.setattr(toxicity, "SHARD_BYTES", 100_000)
+    monkeypatch.setattr(ftrl, "EXAMPLES_PER_SHARD", 300)
     # Insults made up for the test: "zork", and "you ... grue" in that order only.
     phrases = {"Zork!": 1, "you {} grue": 1, "grue {} you": 0, "you {}": 0, "{} grue": 0}
     chosen = rng.choices(list(phrases), k=1_500)
