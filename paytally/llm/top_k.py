@@ -44,8 +44,8 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataFrame:
     """Each query's `k` best candidates, or all if fewer: `query_id`, `rank`, `vec_id`, `score`.
 
     Both sides have `vec_id` and an integer `vector`. A query never finds its own id, and ties go
-    to the smaller one. A shorter vector counts as padded with zeros. Scores are 64-bit integers,
-    and exact as long as they fit. Repeated rows count once, and rows with nulls take no part.
+    to the smaller one. A shorter vector counts as padded with zeros. Scores are exact 64-bit integers;
+    the search fails if one might not fit. Repeated rows count once, and rows with nulls take no part.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -89,9 +89,13 @@ def _search(queries: pa.Table, candidates: pa.Table, k: int) -> Iterator[pa.Reco
     postings = dict(_invert(candidates["vector"].combine_chunks()))
     for group in queries.to_batches(max(SCORE_CELLS // max(len(vec_ids), 1), 1)):
         scores = np.zeros((len(group), len(vec_ids)), np.int64)
+        bounds = np.zeros(len(group))
         for term, (askers, factors) in _invert(group["vector"]):
             if term in postings:
                 _scatter(scores, askers, factors, *postings[term])
+                bounds[askers] += np.fabs(factors) * np.fabs(postings[term][1]).max()
+        if (bounds >= 2.0**63).any():
+            raise OverflowError("inner products may exceed 64 bits; quantize more coarsely")
         query_ids = group["vec_id"].to_numpy()
         best = [_select(own, vec_ids, query, k) for query, own in zip(query_ids, scores)]
         rows = np.repeat(np.arange(len(best)), [len(places) for places in best])

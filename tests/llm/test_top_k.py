@@ -1,6 +1,7 @@
 import math
 
 import pytest
+from pyspark.errors import PythonException
 
 from paytally.llm import top_k as search
 from paytally.llm.top_k import quantize, top_k
@@ -47,3 +48,9 @@ def test_unusable_embeddings_take_no_part(spark):
 def test_an_empty_side_gives_no_rows(spark):
     one, none = vectors(spark, [(1, [1]), (2, None)]), vectors(spark, [])
     assert [top_k(*sides).count() for sides in ((one, none), (none, one), (one, one))] == [0, 0, 0]
+
+
+def test_scores_that_might_overflow_are_refused(spark):
+    rows = vectors(spark, [(1, [2**33]), (2, [2**31]), (3, [1])])
+    with pytest.raises(PythonException, match="64 bits"):
+        top_k(rows, rows).collect()
