@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +32,9 @@ CELL_BITS = 22
 # A common shingle takes 16 bytes. More than this many are joined to the documents instead.
 MAX_BROADCAST_SHINGLES = 2_000_000
 
+# The counters of this many tasks are added first, so that the reducers grow with the input.
+TASKS_PER_SUM = 256
+
 _CELL_RANGES = 64
 
 
@@ -132,22 +136,28 @@ def _full_cells(docs: DataFrame, width: int, floor: float) -> np.ndarray:
                 counts[_cell(shingles)] += 1
         for part, cells in enumerate(np.split(counts, _CELL_RANGES)):
             if cells.any():
-                narrow = cells.astype(np.min_scalar_type(cells.max()))
-                yield pa.record_batch({"part": [part], "cells": [narrow.tobytes()]})
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size = (1 << CELL_BITS) // _CELL_RANGES
-        totals = defaultdict(lambda: np.zeros(size, np.int64))
-        for batch in batches:
-            for part, cells in zip(batch["part"].to_pylist(), batch["cells"].to_pylist()):
-                totals[part] += np.frombuffer(cells, f"u{len(cells) // size}")
-        for part, total in totals.items():
-            yield pa.record_batch({"part": [part], "cells": [(total > floor).tobytes()]})
-
-    ddl = "part long, cells binary"
-    parts = docs.select("text").mapInArrow(count_cells, ddl).repartition("part")
+                yield packed(TaskContext.get().partitionId() // TASKS_PER_SUM, part, cells)
+
+    def packed(group: int, part: int, cells: np.ndarray) -> pa.RecordBatch:
+        narrow = cells.astype(np.min_scalar_type(cells.max()))
+        return pa.record_batch({"group": [group], "part": [part], "cells": [narrow.tobytes()]})
+
+    def add_up(counters: DataFrame, finish: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+        def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            size = (1 << CELL_BITS) // _CELL_RANGES
+            totals = defaultdict(lambda: np.zeros(size, np.uint64))
+            for batch in batches:
+                for group, part, cells in zip(*(column.to_pylist() for column in batch.columns)):
+                    totals[group, part] += np.frombuffer(cells, f"u{len(cells) // size}")
+            return (packed(*key, finish(total)) for key, total in totals.items())
+
+        return counters.repartition("group", "part").mapInArrow(sums, ddl)
+
+    ddl = "group long, part long, cells binary"
+    by_group = add_up(docs.select("text").mapInArrow(count_cells, ddl), lambda total: total)
+    verdicts = add_up(by_group.withColumn("group", F.lit(0)), lambda total: total > floor)
     full = np.zeros(1 << CELL_BITS, bool)
-    for part, cells in parts.mapInArrow(add_up, ddl).collect():
+    for _, part, cells in stage(verdicts).collect():
         full.reshape(_CELL_RANGES, -1)[part] = np.frombuffer(cells, bool)
     return full
 

@@ -11,6 +11,8 @@ from paytally.llm.tf_idf import TfIdf, Vector
 from paytally.llm.weighted_minhash import WeightedSampler, weighted_jaccard
 from tests.llm.support import by_id, documents, prose
 
+MANY_BANDS = {"bands": 60, "rare_share": 0.1}
+
 
 def plain_vectors(texts: list[str], rare_share: float) -> list[dict]:
     counts = []
@@ -63,6 +65,7 @@ def test_samples_agree_as_often_as_the_vectors_are_similar(size):
 @pytest.mark.parametrize("broadcast_shingles", [-1, 10**6])
 def test_weights_follow_the_exact_frequencies(spark, rng, monkeypatch, broadcast_shingles):
     monkeypatch.setattr(tf_idf, "MAX_BROADCAST_SHINGLES", broadcast_shingles)
+    monkeypatch.setattr(tf_idf, "TASKS_PER_SUM", 2)
     phrases = [prose(rng, 7) for _ in range(12)]
     texts = [" ".join(rng.choices(phrases, range(1, 13), k=3)) for _ in range(80)] + ["", "a b"]
     docs = documents(spark, enumerate(texts)).select("doc_id", "text")
@@ -74,15 +77,17 @@ def test_weights_follow_the_exact_frequencies(spark, rng, monkeypatch, broadcast
     }
 
 
-@pytest.mark.parametrize("tile_shingles", [150, 200_000])
-def test_classes_are_those_of_comparing_all_pairs(spark, rng, monkeypatch, tile_shingles):
+@pytest.mark.parametrize(
+    "tile_shingles, options", [(150, MANY_BANDS), (200_000, MANY_BANDS), (200_000, {})]
+)
+def test_classes_are_those_of_comparing_all_pairs(spark, rng, monkeypatch, tile_shingles, options):
     monkeypatch.setattr(bucket_links, "TILE_SHINGLES", tile_shingles)
     texts = [prose(rng, rng.randrange(60, 200)) for _ in range(25)]
     for _ in range(150):
         texts.append(reworded(rng, rng.choice(texts[20:]), rng.randrange(5)))
     rng.shuffle(texts)
-    found = near_duplicate_classes(documents(spark, enumerate(texts)), bands=60, rare_share=0.1)
-    expected = brute_force(texts, 0.1)
+    found = near_duplicate_classes(documents(spark, enumerate(texts)), **options)
+    expected = brute_force(texts, options.get("rare_share", 0.001))
     assert 25 < len(set(expected.values())) < 150
     assert dict(found.collect()) == expected
 
