@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from paytally.llm.corpus import arrow_schema, shuffle_partitions, stage
 from paytally.llm.words import batch_of, filled, small_batches
 
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 16 << 20
 PAGE_POSTINGS = 4_096
 RUNS_PER_MERGE = 512
 
@@ -92,6 +92,7 @@ def _spill_runs(
             for page in _pages(run, shard, entries[start:stop])
         ]
         yield batch_of(pages, schema)
+        pa.default_memory_pool().release_unused()
 
 
 def _index(batch: pa.RecordBatch) -> pa.RecordBatch:
