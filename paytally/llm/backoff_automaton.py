@@ -10,11 +10,13 @@ of a context's count, and that share of the probability is dealt out as in the s
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
 from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
+from paytally.llm.key_totals import Totals
 from paytally.llm.ngrams import END, Grams
 from paytally.llm.words import find_sorted
 
@@ -29,10 +31,15 @@ def are_states(grams: Grams, counts: np.ndarray) -> np.ndarray:
     return (counts > 0) & grams.continues
 
 
-def freed_counts(longer: Grams, counts: np.ndarray, contexts: int, discount: float) -> np.ndarray:
-    """What a block's training texts add to the freed count of each of its `contexts`."""
-    per_occurrence = np.divide(discount, counts, np.ones(len(counts)), where=counts > 0)
-    return np.bincount(longer.contexts, longer.seen * per_occurrence, contexts)
+def freed_counts(longer: Grams, totals: Totals, contexts: int, discount: Fraction) -> np.ndarray:
+    """What a block adds to the freed count of each of its `contexts`, times the discount's denominator.
+
+    That is its own uses of dropped n-grams, and the discount of each kept one that it owns.
+    """
+    freed = np.where(
+        totals.counts, discount.numerator * totals.owned, discount.denominator * longer.seen
+    )
+    return np.bincount(longer.contexts, freed, contexts)
 
 
 class BackoffAutomaton(NamedTuple):
@@ -65,21 +72,23 @@ class BackoffAutomaton(NamedTuple):
         failures, shares = [np.array([_ROOT])], np.ones(1)
         states = np.array([_ROOT])
         for length, (level, count) in enumerate(zip(grams, counts)):
-            kept = np.flatnonzero(count) if length else np.arange(len(count))
-            sources = states[level.contexts[kept]]
             if length:
-                own = (count[kept] - discount) / counts[length - 1][level.contexts[kept]]
-                shorter, chances = chances[level.suffixes[kept]], np.zeros(len(count))
-                chances[kept] = own + shares[sources] * shorter
+                # Only where hashes collide can a kept n-gram lack its context or its suffix.
+                kept = np.flatnonzero(count)
+                seen, shorter = counts[length - 1][level.contexts[kept]], chances[level.suffixes[kept]]
+                sound = (seen > 0) & (chances[level.contexts[kept]] > 0) & (shorter > 0)
+                kept, chances = kept[sound], np.zeros(len(count))
+                sources = states[level.contexts[kept]]
+                chances[kept] = (count[kept] - discount) / seen[sound] + shares[sources] * shorter[sound]
             else:
-                chances = unigrams
+                kept, sources, chances = np.arange(len(count)), states, unigrams
             # An n-gram leads to the longest state that it ends in.
             states = states[level.suffixes]
             if length < len(freed):
                 new = np.flatnonzero(are_states(level, count))
                 failures.append(states[new])
                 states[new] = len(shares) + np.arange(len(new))
-                shares = np.append(shares, freed[length] / count[new])
+                shares = np.append(shares, freed[length].clip(min=min(discount, 1)) / count[new])
             arcs.append(sources << 32 | level.words[kept])
             probabilities.append(chances[kept])
             targets.append(states[kept])

@@ -1,12 +1,15 @@
-"""Summing values by key over all blocks of a corpus, so that each block learns the totals of its keys.
+"""Summing counts by key over all blocks of a corpus, so that each learns the totals of its keys.
 
 A block offers its distinct 64-bit keys in order, cut into one message per shard. A shard adds up
 what it was sent and answers each message with bare totals in the same order, so keys travel one way
-only. However common a key is, it is sent once per block.
+only. However common a key is, it is sent once per block. Nearly all counts are small and take one
+byte; the others follow in a column of their own.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,60 +17,102 @@ from pyspark.sql import DataFrame
 
 from paytally.llm.corpus import stage
 
-MESSAGES = "block long, topic int, shard int, keys binary, values binary"
+_ENVELOPE = "block long, topic int, shard int, small binary, large binary"
+MESSAGES = f"{_ENVELOPE}, keys binary"
+
+_LARGE = 255
+
+
+class Totals(NamedTuple):
+    counts: np.ndarray
 
+    owned: np.ndarray
+    """For each key with a positive count, this is true in exactly one block."""
 
-def offer(block: int, topic: int, keys: np.ndarray, values: np.ndarray, shards: int) -> pa.Table:
-    """The `MESSAGES` of a block for its sorted, evenly spread `keys`. Topics are summed apart."""
+
+def offer(
+    block: int, topic: int, keys: np.ndarray, counts: np.ndarray, shards: int, key_bytes: int = 8
+) -> pa.Table:
+    """The `MESSAGES` of a block for its sorted, evenly spread `keys`. Topics are summed apart.
+
+    A key's top bits choose its shard, where it is told from the others by its low `key_bytes`.
+    """
     shard_of = ((keys >> 32) * np.uint64(shards) >> 32).astype(np.int32)
-    starts = np.flatnonzero(np.diff(shard_of, prepend=-1))
+    starts = np.flatnonzero(np.diff(shard_of, prepend=np.int32(-1)))
     bounds = np.append(starts, len(keys))
     return pa.table(
         {
             "block": np.full(len(starts), block, np.int64),
             "topic": np.full(len(starts), topic, np.int32),
             "shard": shard_of[starts],
-            "keys": _cut(keys, bounds),
-            "values": _cut(values.astype(np.float64), bounds),
+            **_packed(counts, bounds),
+            "keys": _cut(_low_bytes(keys, key_bytes).copy(), bounds),
         }
     )
 
 
-def answer(messages: DataFrame, shards: int, at_least: float = 0) -> DataFrame:
+def answer(messages: DataFrame, shards: int, at_least: int = 0) -> DataFrame:
     """One stored reply per message, in which totals below `at_least` are 0.
 
     Each also says for how many distinct keys of its topic and `shard` the total is `positive`.
     """
 
     def reply(received: pa.Table) -> pa.Table:
-        _, places = np.unique(_joined(received["keys"], np.uint64), return_inverse=True)
-        totals = np.bincount(places, _joined(received["values"], np.float64))
+        counts, sent = _unpacked(received), _joined(received["keys"])
+        keys, key_bytes = np.zeros(len(counts), "<u8"), len(sent) // len(counts)
+        _low_bytes(keys, key_bytes)[:] = np.frombuffer(sent, f"V{key_bytes}")
+        order = np.argsort(keys)
+        keys = keys[order]
+        starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        totals = np.add.reduceat(counts[order], starts)
         totals[totals < at_least] = 0
-        bounds = np.append(0, np.cumsum(pc.binary_length(received["keys"]).to_numpy() // 8))
-        return (
-            received.select(["block", "topic", "shard"])
-            .append_column("totals", _cut(totals[places], bounds))
-            .append_column("positive", [np.full(len(received), np.count_nonzero(totals))])
+        # The lowest bit of an answer marks the owner.
+        counts[order] = np.repeat(2 * totals, np.diff(starts, append=len(keys)))
+        counts[order[starts[totals > 0]]] += 1
+        bounds = np.append(0, np.cumsum(pc.binary_length(received["small"])))
+        return pa.table(
+            {
+                **{name: received[name] for name in ("block", "topic", "shard")},
+                **_packed(counts, bounds),
+                "positive": np.full(len(received), np.count_nonzero(totals)),
+            }
         )
 
-    return stage(
-        messages.repartitionById(shards, "shard")
-        .groupBy("shard", "topic")
-        .applyInArrow(reply, "block long, topic int, shard int, totals binary, positive long")
-    )
+    by_shard = messages.repartitionById(shards, "shard").groupBy("shard", "topic")
+    return stage(by_shard.applyInArrow(reply, f"{_ENVELOPE}, positive long"))
 
 
-def totals_of(replies: pa.Table, topic: int) -> np.ndarray:
+def totals_of(replies: pa.Table, topic: int) -> Totals:
     """From all replies to one block, the total of each key that it offered on a topic."""
-    own = replies.filter(pc.equal(replies["topic"], topic))
-    return _joined(own["totals"].take(pc.sort_indices(own["shard"])), np.float64)
+    own = replies.filter(pc.equal(replies["topic"], topic)).select(["shard", "small", "large"])
+    answers = _unpacked(own.sort_by("shard"))
+    return Totals(answers >> 1, answers % 2 == 1)
+
+
+def _low_bytes(keys: np.ndarray, size: int) -> np.ndarray:
+    return keys.view({"names": ["low"], "formats": [f"V{size}"], "itemsize": 8})["low"]
+
+
+def _packed(counts: np.ndarray, bounds: np.ndarray) -> dict[str, pa.Array]:
+    large = np.flatnonzero(counts >= _LARGE)
+    return {
+        "small": _cut(counts.clip(max=_LARGE).astype(np.uint8), bounds),
+        "large": _cut(counts[large].astype("<i8"), np.searchsorted(large, bounds)),
+    }
+
+
+def _unpacked(messages: pa.Table) -> np.ndarray:
+    counts = np.frombuffer(_joined(messages["small"]), np.uint8).astype(np.int64)
+    counts[counts == _LARGE] = np.frombuffer(_joined(messages["large"]), "<i8")
+    return counts
 
 
-def _cut(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    offsets = pa.array(bounds * numbers.itemsize).cast(pa.int32()).buffers()[1]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(numbers)])
+def _cut(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    offsets = pa.array(bounds * values.itemsize).cast(pa.int32()).buffers()[1]
+    content = pa.py_buffer(values.view(np.uint8))
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, content])
 
 
-def _joined(pieces: pa.ChunkedArray, dtype: type) -> np.ndarray:
+def _joined(pieces: pa.ChunkedArray) -> pa.Buffer:
     whole = pa.ListArray.from_arrays([0, len(pieces)], pieces.cast(pa.binary()).combine_chunks())
-    return np.frombuffer(pc.binary_join(whole, b"")[0].as_buffer(), dtype)
+    return pc.binary_join(whole, b"")[0].as_buffer()

@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from fractions import Fraction
 from functools import partial, reduce
 
 import numpy as np
@@ -21,12 +22,14 @@ from pyspark.sql import functions as F
 
 from paytally.llm.backoff_automaton import BackoffAutomaton, are_states, freed_counts
 from paytally.llm.corpus import shuffle_partitions, stage
-from paytally.llm.key_totals import MESSAGES, answer, offer, totals_of
+from paytally.llm.key_totals import MESSAGES, Totals, answer, offer, totals_of
 from paytally.llm.ngrams import Grams, Tape
 from paytally.llm.words import filled, hash_words, small_batches
 
 TOKENS_PER_BLOCK = 1_000_000
-KEYS_PER_SHARD = 2_000_000
+KEYS_PER_SHARD = 1_000_000
+# In a shard of that size, six bytes confuse one n-gram in 280 million with another. Words keep eight.
+NGRAM_KEY_BYTES = 6
 
 _BLOCKS = """doc_ids array<long>, teaches array<boolean>, tokens long, train_tokens long,
              vocabulary binary, codes binary"""
@@ -52,6 +55,7 @@ def score_texts(
     which `learn_from` is null is not learnt from. With nothing to learn from, all scores are 0. A
     very long text is a block of its own, read in full. An empty table gives no rows.
     """
+    discount = Fraction(discount).limit_denominator(100)
     if order < 1 or min_count < 1 or not 0 < discount < min_count:
         raise ValueError("order and min_count must be positive, and discount between 0 and that")
     rows = docs.select(
@@ -119,7 +123,7 @@ class _Model:
     """What the tasks do with a block. A length is the topic of its counts, and negated of its freed."""
 
     order: int
-    discount: float
+    discount: Fraction
     shards: int
 
     def offer_counts(self, batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -128,19 +132,23 @@ class _Model:
             yield from self._offer(block, length, longest.keys, longest.seen).to_batches()
 
     def offer_freed(self, block: pa.Table, replies: pa.Table) -> pa.Table:
-        grams, counts, messages = self._open(block, self.order)[1], self._counts(replies), []
+        grams, totals, messages = self._open(block, self.order)[1], self._totals(replies), []
         for length in range(1, self.order):
-            states = are_states(grams[length - 1], counts[length - 1])
-            freed = freed_counts(grams[length], counts[length], len(states), self.discount)
-            keys = grams[length - 1].keys
-            messages.append(self._offer(block, -length, keys[states], freed[states]))
+            contexts = grams[length - 1]
+            states = are_states(contexts, totals[length - 1].counts)
+            freed = freed_counts(grams[length], totals[length], len(states), self.discount)
+            messages.append(self._offer(block, -length, contexts.keys[states], freed[states]))
         return pa.concat_tables(messages)
 
     def score(self, block: pa.Table, replies: pa.Table, smoothed_tokens: int) -> pa.Table:
-        (tape, grams), counts = self._open(block, self.order), self._counts(replies)
-        freed = [totals_of(replies, -length) for length in range(1, self.order)]
+        tape, grams = self._open(block, self.order)
+        counts = [totals.counts for totals in self._totals(replies)]
+        freed = [
+            totals_of(replies, -length).counts / self.discount.denominator
+            for length in range(1, self.order)
+        ]
         unigrams = (counts[0] + 1) / smoothed_tokens
-        automaton = BackoffAutomaton.compile(grams, counts, freed, unigrams, self.discount)
+        automaton = BackoffAutomaton.compile(grams, counts, freed, unigrams, float(self.discount))
         return pa.table(
             {
                 "doc_id": block["doc_ids"][0].values,
@@ -156,10 +164,11 @@ class _Model:
         tape = Tape.unpack(*(block[name][0].as_py() for name in ("vocabulary", "codes", "tokens")))
         return tape, list(tape.grams(order, np.asarray(block["teaches"][0].values)))
 
-    def _counts(self, replies: pa.Table) -> list[np.ndarray]:
+    def _totals(self, replies: pa.Table) -> list[Totals]:
         return [totals_of(replies, length) for length in range(1, self.order + 1)]
 
     def _offer(
         self, block: pa.Table | pa.RecordBatch, topic: int, keys: np.ndarray, values: np.ndarray
     ) -> pa.Table:
-        return offer(block["block"][0].as_py(), topic, keys, values, self.shards)
+        key_bytes = NGRAM_KEY_BYTES if abs(topic) > 1 else 8
+        return offer(block["block"][0].as_py(), topic, keys, values, self.shards, key_bytes)

@@ -57,7 +57,7 @@ class Tape(NamedTuple):
     def unpack(cls, vocabulary: bytes, codes: bytes, tokens: int) -> Tape:
         planes = np.frombuffer(pa.decompress(codes, 4 * tokens, "zstd"), np.uint8).reshape(4, -1)
         hashes, places = np.unique(np.frombuffer(vocabulary, np.uint64), return_inverse=True)
-        return cls(hashes, places[planes.T.copy().view("<u4").ravel()])
+        return cls(hashes, places.astype(np.int32)[planes.T.copy().view("<u4").ravel()])
 
     def lengths(self) -> np.ndarray:
         """The number of tokens of each text."""
@@ -72,20 +72,26 @@ class Tape(NamedTuple):
         """The n-grams of each length up to `order`. `teaches` marks the training texts."""
         taught, size = np.repeat(teaches, self.lengths()), len(self.vocabulary)
         keys, nothing = self.vocabulary, np.zeros(size, np.int32)
-        seen = np.bincount(self.codes, taught)
+        seen = np.bincount(self.codes[taught], minlength=size)
         yield Grams(keys, seen, np.arange(size), nothing, nothing, np.ones(size, bool))
-        # The n-gram that ends at each token, and the one that its context is; -1 if there is none.
-        ending = self.codes.astype(np.int32)
+        # For each token that ends an n-gram: its word, and the shorter n-grams before and at it.
+        words = ending = self.codes
         before = np.insert(ending[:-1], 0, END)
-        for _ in range(1, order):
-            places = np.flatnonzero(before >= 0)
-            hashes = mix(mix(keys)[before[places]] + self.vocabulary[self.codes[places]])
-            keys, numbers = np.unique(hashes, return_inverse=True)
-            example = np.empty(len(keys), np.int32)
-            example[numbers] = places
-            words = self.codes[example].astype(np.int32)
-            seen = np.bincount(numbers, taught[places])
-            yield Grams(keys, seen, words, before[example], ending[example], words != END)
-            ending = np.full(len(self.codes), -1, np.int32)
-            ending[places] = numbers
-            before = np.insert(np.where(self.codes == END, -1, ending)[:-1], 0, -1)
+        for length in range(2, order + 1):
+            hashes = mix(keys)[before]
+            hashes += self.vocabulary[words]
+            by_hash = np.argsort(hashes)
+            hashes = hashes[by_hash]
+            is_first = np.append(True, hashes[1:] != hashes[:-1])[: len(hashes)]
+            keys, example = hashes[is_first], by_hash[is_first]
+            numbers = np.cumsum(is_first, dtype=np.int32) - 1
+            seen = np.bincount(numbers[taught[by_hash]], minlength=len(keys))
+            last = words[example]
+            yield Grams(keys, seen, last, before[example], ending[example], last != END)
+            if length < order:
+                ending = np.empty_like(numbers)
+                ending[by_hash] = numbers
+                # An n-gram grows by the next token unless its text has ended.
+                grows = words[:-1] != END
+                before = ending[:-1][grows]
+                ending, words, taught = (column[1:][grows] for column in (ending, words, taught))
