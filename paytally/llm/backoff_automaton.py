@@ -14,11 +14,11 @@ from fractions import Fraction
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 from numpy.lib.stride_tricks import sliding_window_view
 
-from paytally.llm.key_totals import Totals
 from paytally.llm.ngrams import END, Grams
-from paytally.llm.words import find_sorted
+from paytally.llm.words import mix
 
 TOKENS_PER_LANE = 64
 
@@ -26,20 +26,13 @@ TOKENS_PER_LANE = 64
 _ROOT = 0
 
 
-def are_states(grams: Grams, counts: np.ndarray) -> np.ndarray:
-    """Which n-grams below the highest order are contexts. A dropped one has a count of 0."""
-    return (counts > 0) & grams.continues
-
-
-def freed_counts(longer: Grams, totals: Totals, contexts: int, discount: Fraction) -> np.ndarray:
-    """What a block adds to the freed count of each of its `contexts`, times the discount's denominator.
-
-    That is its own uses of dropped n-grams, and the discount of each kept one that it owns.
-    """
-    freed = np.where(
-        totals.counts, discount.numerator * totals.owned, discount.denominator * longer.seen
-    )
-    return np.bincount(longer.contexts, freed, contexts)
+def arc_counts(longer: Grams, contexts: int, discount: Fraction) -> np.ndarray:
+    """Per context, the discounted counts of its arcs that a block owns, times the denominator."""
+    counts, owned = longer.totals
+    sums = np.zeros(contexts, np.int64)
+    discounted = counts[owned] * discount.denominator - discount.numerator
+    np.add.at(sums, longer.contexts[owned], discounted)
+    return sums
 
 
 class BackoffAutomaton(NamedTuple):
@@ -47,8 +40,8 @@ class BackoffAutomaton(NamedTuple):
 
     order: int
 
-    arcs: np.ndarray
-    """Sorted numbers with a state in the upper half and a word in the lower."""
+    arcs: pd.Index
+    """A hash table from the key of a state and a word to the place of their arc."""
 
     weights: np.ndarray
     targets: np.ndarray
@@ -62,43 +55,34 @@ class BackoffAutomaton(NamedTuple):
     def compile(
         cls,
         grams: Sequence[Grams],
-        counts: Sequence[np.ndarray],
-        freed: Sequence[np.ndarray],
+        taken: Sequence[np.ndarray],
         unigrams: np.ndarray,
-        discount: float,
+        discount: Fraction,
     ) -> BackoffAutomaton:
-        """From the corpus-wide `counts` of all n-grams, and the `freed` counts of the states."""
-        arcs, probabilities, targets = [], [], []
-        failures, shares = [np.array([_ROOT])], np.ones(1)
+        """`taken` has the corpus-wide `arc_counts` of the states of each length but the highest."""
+        arcs, probabilities, targets = [], [unigrams], []
         states = np.array([_ROOT])
-        for length, (level, count) in enumerate(zip(grams, counts)):
+        failures, shares = [states], np.ones(1)
+        for length, level in enumerate(grams):
+            counts, sources = level.totals.counts, states[level.contexts]
             if length:
-                # Only where hashes collide can a kept n-gram lack its context or its suffix.
-                kept = np.flatnonzero(count)
-                seen, shorter = counts[length - 1][level.contexts[kept]], chances[level.suffixes[kept]]
-                sound = (seen > 0) & (chances[level.contexts[kept]] > 0) & (shorter > 0)
-                kept, chances = kept[sound], np.zeros(len(count))
-                sources = states[level.contexts[kept]]
-                chances[kept] = (count[kept] - discount) / seen[sound] + shares[sources] * shorter[sound]
-            else:
-                kept, sources, chances = np.arange(len(count)), states, unigrams
+                own = (counts - float(discount)) / grams[length - 1].totals.counts[level.contexts]
+                probabilities.append(own + shares[sources] * probabilities[-1][level.suffixes])
             # An n-gram leads to the longest state that it ends in.
             states = states[level.suffixes]
-            if length < len(freed):
-                new = np.flatnonzero(are_states(level, count))
+            if length < len(taken):
+                new = np.flatnonzero(level.is_state)
                 failures.append(states[new])
                 states[new] = len(shares) + np.arange(len(new))
-                shares = np.append(shares, freed[length].clip(min=min(discount, 1)) / count[new])
-            arcs.append(sources << 32 | level.words[kept])
-            probabilities.append(chances[kept])
-            targets.append(states[kept])
-        arcs, probabilities, targets = map(np.concatenate, (arcs, probabilities, targets))
-        by_key = np.argsort(arcs)
+                whole = counts[new] * discount.denominator
+                shares = np.append(shares, np.maximum(whole - taken[length], 1) / whole)
+            arcs.append(_arc_keys(sources, level.words))
+            targets.append(states)
         return cls(
             len(grams),
-            arcs[by_key],
-            np.log10(probabilities[by_key]),
-            targets[by_key],
+            pd.Index(np.concatenate(arcs)),
+            np.log10(np.concatenate(probabilities)),
+            np.concatenate(targets),
             np.concatenate(failures),
             np.log10(shares),
         )
@@ -122,9 +106,14 @@ class BackoffAutomaton(NamedTuple):
         lanes = np.arange(len(words))
         while (waiting := states != _ROOT).any():
             lanes, states = lanes[waiting], states[waiting]
-            found, places = find_sorted(self.arcs, states << 32 | words[lanes])
-            taken[lanes[found]] = places
+            places = self.arcs.get_indexer(_arc_keys(states, words[lanes]))
+            found = places >= 0
+            taken[lanes[found]] = places[found]
             lanes, states = lanes[~found], states[~found]
             paid[lanes] += self.failure_weights[states]
             states = self.failures[states]
         return self.targets[taken], paid + self.weights[taken]
+
+
+def _arc_keys(states: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return mix((states << 32 | words).view(np.uint64))

@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from paytally.llm.corpus import stage
+from paytally.llm.words import sort_hashes
 
 _ENVELOPE = "block long, topic int, shard int, small binary, large binary"
 MESSAGES = f"{_ENVELOPE}, keys binary"
@@ -61,9 +62,8 @@ def answer(messages: DataFrame, shards: int, at_least: int = 0) -> DataFrame:
         counts, sent = _unpacked(received), _joined(received["keys"])
         keys, key_bytes = np.zeros(len(counts), "<u8"), len(sent) // len(counts)
         _low_bytes(keys, key_bytes)[:] = np.frombuffer(sent, f"V{key_bytes}")
-        order = np.argsort(keys)
-        keys = keys[order]
-        starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        order, is_first = sort_hashes(np.left_shift(keys, 64 - 8 * key_bytes, out=keys))
+        starts = np.flatnonzero(is_first)
         totals = np.add.reduceat(counts[order], starts)
         totals[totals < at_least] = 0
         # The lowest bit of an answer marks the owner.
@@ -86,7 +86,7 @@ def totals_of(replies: pa.Table, topic: int) -> Totals:
     """From all replies to one block, the total of each key that it offered on a topic."""
     own = replies.filter(pc.equal(replies["topic"], topic)).select(["shard", "small", "large"])
     answers = _unpacked(own.sort_by("shard"))
-    return Totals(answers >> 1, answers % 2 == 1)
+    return Totals(answers >> 1, (answers.astype(np.uint8) & 1).view(bool))
 
 
 def _low_bytes(keys: np.ndarray, size: int) -> np.ndarray:

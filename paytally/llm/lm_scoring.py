@@ -2,8 +2,8 @@
 
 The model grows with the corpus, so no machine ever holds it. The texts are cut into blocks of a
 bounded number of tokens. Each block offers its distinct n-grams with their training counts and gets
-back their counts in the whole corpus, and then likewise the freed counts of its contexts. From
-those it compiles just the states and arcs that its own texts can reach, and runs them through.
+back their counts in the whole corpus, and then likewise how much of each context its arcs take.
+From those it compiles just the states and arcs that its own texts can reach, and runs them through.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,15 +21,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paytally.llm.backoff_automaton import BackoffAutomaton, are_states, freed_counts
+from paytally.llm.backoff_automaton import BackoffAutomaton, arc_counts
 from paytally.llm.corpus import shuffle_partitions, stage
-from paytally.llm.key_totals import MESSAGES, Totals, answer, offer, totals_of
+from paytally.llm.key_totals import MESSAGES, answer, offer, totals_of
 from paytally.llm.ngrams import Grams, Tape
 from paytally.llm.words import filled, hash_words, small_batches
 
 TOKENS_PER_BLOCK = 1_000_000
 KEYS_PER_SHARD = 1_000_000
-# In a shard of that size, six bytes confuse one n-gram in 280 million with another. Words keep eight.
+# In such a shard, six bytes confuse one n-gram in 280 million with another. Words keep eight.
 NGRAM_KEY_BYTES = 6
 
 _BLOCKS = """doc_ids array<long>, teaches array<boolean>, tokens long, train_tokens long,
@@ -90,9 +91,9 @@ def score_texts(
         )
         return own.cogroup(answered).applyInArrow(lambda block, got: work(block, got), ddl)
 
-    freed = [answer(with_replies(counts, model.offer_freed, MESSAGES), shards)] if order > 1 else []
+    taken = [answer(with_replies(counts, model.offer_arcs, MESSAGES), shards)] if order > 1 else []
     score = partial(model.score, smoothed_tokens=train_tokens + vocabulary + 1)
-    return stage(with_replies(counts + freed, score, _SCORES)).selectExpr(
+    return stage(with_replies(counts + taken, score, _SCORES)).selectExpr(
         "doc_id", "n_tokens", "n_known", f"{train_tokens}L AS train_tokens", "base_score", "score"
     )
 
@@ -118,54 +119,51 @@ def _cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _tape(block: pa.Table | pa.RecordBatch) -> Tape:
+    return Tape.unpack(*(block[name][0].as_py() for name in ("vocabulary", "codes", "tokens")))
+
+
 @dataclass(frozen=True)
 class _Model:
-    """What the tasks do with a block. A length is the topic of its counts, and negated of its freed."""
+    """What tasks do with a block. A length is the topic of its counts, and negated of its arcs."""
 
     order: int
     discount: Fraction
     shards: int
 
-    def offer_counts(self, batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    def offer_counts(
+        self, batches: Iterator[pa.RecordBatch], length: int
+    ) -> Iterator[pa.RecordBatch]:
         for block in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
-            longest = self._open(block, length)[1][-1]
-            yield from self._offer(block, length, longest.keys, longest.seen).to_batches()
-
-    def offer_freed(self, block: pa.Table, replies: pa.Table) -> pa.Table:
-        grams, totals, messages = self._open(block, self.order)[1], self._totals(replies), []
-        for length in range(1, self.order):
-            contexts = grams[length - 1]
-            states = are_states(contexts, totals[length - 1].counts)
-            freed = freed_counts(grams[length], totals[length], len(states), self.discount)
-            messages.append(self._offer(block, -length, contexts.keys[states], freed[states]))
+            counted = _tape(block).count(length, np.asarray(block["teaches"][0].values))
+            yield from self._offer(block, length, *counted).to_batches()
+
+    def offer_arcs(self, block: pa.Table, replies: pa.Table) -> pa.Table:
+        messages = []
+        for length, (own, longer) in enumerate(pairwise(self._grams(_tape(block), replies)), 1):
+            taken = arc_counts(longer, len(own.keys), self.discount)[own.is_state]
+            messages.append(self._offer(block, -length, own.keys[own.is_state], taken))
         return pa.concat_tables(messages)
 
     def score(self, block: pa.Table, replies: pa.Table, smoothed_tokens: int) -> pa.Table:
-        tape, grams = self._open(block, self.order)
-        counts = [totals.counts for totals in self._totals(replies)]
-        freed = [
-            totals_of(replies, -length).counts / self.discount.denominator
-            for length in range(1, self.order)
-        ]
-        unigrams = (counts[0] + 1) / smoothed_tokens
-        automaton = BackoffAutomaton.compile(grams, counts, freed, unigrams, float(self.discount))
+        tape = _tape(block)
+        grams = self._grams(tape, replies)
+        counts = grams[0].totals.counts
+        taken = [totals_of(replies, -length).counts for length in range(1, self.order)]
+        unigrams = (counts + 1) / smoothed_tokens
+        automaton = BackoffAutomaton.compile(grams, taken, unigrams, self.discount)
         return pa.table(
             {
                 "doc_id": block["doc_ids"][0].values,
                 "n_tokens": tape.lengths(),
-                "n_known": tape.per_text((counts[0] > 0).astype(np.int64)[tape.codes]),
+                "n_known": tape.per_text((counts > 0).astype(np.int64)[tape.codes]),
                 "base_score": tape.per_text(np.log10(unigrams)[tape.codes]),
                 "score": tape.per_text(automaton.traverse(tape.codes)),
             }
         )
 
-    @staticmethod
-    def _open(block: pa.Table | pa.RecordBatch, order: int) -> tuple[Tape, list[Grams]]:
-        tape = Tape.unpack(*(block[name][0].as_py() for name in ("vocabulary", "codes", "tokens")))
-        return tape, list(tape.grams(order, np.asarray(block["teaches"][0].values)))
-
-    def _totals(self, replies: pa.Table) -> list[Totals]:
-        return [totals_of(replies, length) for length in range(1, self.order + 1)]
+    def _grams(self, tape: Tape, replies: pa.Table) -> list[Grams]:
+        return tape.grams([totals_of(replies, length) for length in range(1, self.order + 1)])
 
     def _offer(
         self, block: pa.Table | pa.RecordBatch, topic: int, keys: np.ndarray, values: np.ndarray

@@ -8,22 +8,24 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from paytally.llm.words import Words, mix
+from paytally.llm.key_totals import Totals
+from paytally.llm.words import Words, mix, sort_hashes
 
 # The code and the hash of the token that ends a text. It is also the context of a first word.
 END = 0
 
+# The hash of an n-gram that would reach back beyond the start of its text. It is never counted.
+_TOO_LONG = 2
+
 
 class Grams(NamedTuple):
-    """The distinct n-grams of one length in a block, in the order of their hashes."""
+    """The n-grams of one length that a block uses and the model keeps. Of words, all are listed."""
 
     keys: np.ndarray
-
-    seen: np.ndarray
-    """How often each occurs in the block's training texts."""
+    totals: Totals
 
     words: np.ndarray
-    """The code of its last word."""
+    """The code of each one's last word."""
 
     contexts: np.ndarray
     """Its place among the next shorter n-grams without its last word."""
@@ -31,8 +33,8 @@ class Grams(NamedTuple):
     suffixes: np.ndarray
     """Likewise without its first word."""
 
-    continues: np.ndarray
-    """Whether a word can follow it."""
+    is_state: np.ndarray
+    """Whether the model has seen a token follow it."""
 
 
 class Tape(NamedTuple):
@@ -45,13 +47,18 @@ class Tape(NamedTuple):
     @classmethod
     def of(cls, parts: Sequence[Words]) -> Tape:
         ended = [np.insert(part.hashes, part.offsets[1:], END) for part in parts]
-        return cls(*np.unique(np.concatenate(ended), return_inverse=True))
+        hashes = np.concatenate(ended)
+        order, is_first = sort_hashes(hashes)
+        codes = np.empty(len(order), np.int32)
+        codes[order] = np.cumsum(is_first, dtype=np.int32) - 1
+        return cls(hashes[order[is_first]], codes)
 
     def pack(self) -> tuple[bytes, bytes]:
         """Compress the tape. Common words get low numbers, whose upper bytes are all zero."""
         by_use = np.argsort(-np.bincount(self.codes))
         planes = np.argsort(by_use).astype("<u4")[self.codes].view(np.uint8).reshape(-1, 4).T
-        return self.vocabulary[by_use].tobytes(), pa.compress(planes.tobytes(), "zstd", asbytes=True)
+        codes = pa.compress(planes.tobytes(), "zstd", asbytes=True)
+        return self.vocabulary[by_use].tobytes(), codes
 
     @classmethod
     def unpack(cls, vocabulary: bytes, codes: bytes, tokens: int) -> Tape:
@@ -68,30 +75,49 @@ class Tape(NamedTuple):
         lengths = self.lengths()
         return np.add.reduceat(values, np.cumsum(lengths) - lengths)
 
-    def grams(self, order: int, teaches: np.ndarray) -> Iterator[Grams]:
-        """The n-grams of each length up to `order`. `teaches` marks the training texts."""
-        taught, size = np.repeat(teaches, self.lengths()), len(self.vocabulary)
-        keys, nothing = self.vocabulary, np.zeros(size, np.int32)
-        seen = np.bincount(self.codes[taught], minlength=size)
-        yield Grams(keys, seen, np.arange(size), nothing, nothing, np.ones(size, bool))
-        # For each token that ends an n-gram: its word, and the shorter n-grams before and at it.
-        words = ending = self.codes
-        before = np.insert(ending[:-1], 0, END)
+    def count(self, length: int, teaches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted hashes of all n-grams of a `length`, and their uses in texts that teach."""
+        taught = np.repeat(teaches, self.lengths())
+        if length == 1:
+            return self.vocabulary, np.bincount(self.codes[taught], minlength=len(self.vocabulary))
+        *_, marked = self._hashes(length)
+        marked |= taught & (marked != _TOO_LONG)
+        marked.sort()
+        starts = np.flatnonzero(np.append(True, marked[1:] ^ marked[:-1] > 1))
+        seen = np.add.reduceat(marked.astype(np.uint8) & 1, starts, dtype=np.int32)
+        return marked[starts] & ~np.uint64(1), seen
+
+    def grams(self, totals: Sequence[Totals]) -> list[Grams]:
+        """The n-grams of each length, given the corpus-wide `totals` for the hashes of `count`."""
+        size = len(self.vocabulary)
+        root, known = np.zeros(size, np.int32), totals[0].counts > 0
+        levels = [Grams(self.vocabulary, totals[0], np.arange(size), root, root, known)]
+        # For each token, the place of the n-gram that it ends; -1 if the model has dropped that.
+        ending = self.codes
+        for hashes, (counts, owned) in zip(self._hashes(len(totals)), totals[1:]):
+            order, is_first = sort_hashes(hashes)
+            kept = np.flatnonzero(counts)
+            at = order[is_first][kept]
+            contexts, suffixes = ending[at - 1], ending[at]
+            # Only where hashes collide can a kept n-gram lack its context or its suffix.
+            sound = np.append(levels[-1].is_state, False)[contexts] & (suffixes >= 0)
+            kept, at, contexts, suffixes = (own[sound] for own in (kept, at, contexts, suffixes))
+            words, own = self.codes[at], Totals(counts[kept], owned[kept])
+            levels.append(Grams(hashes[at], own, words, contexts, suffixes, words != END))
+            if len(levels) < len(totals):
+                places, ending = np.full(len(counts), -1, np.int32), np.empty_like(ending)
+                places[kept] = np.arange(len(kept))
+                ending[order] = places[np.cumsum(is_first, dtype=np.int32) - 1]
+        return levels
+
+    def _hashes(self, order: int) -> Iterator[np.ndarray]:
+        """For each length from two up, the even hash of the n-gram that each token ends."""
+        words = hashes = self.vocabulary[self.codes]
         for length in range(2, order + 1):
-            hashes = mix(keys)[before]
-            hashes += self.vocabulary[words]
-            by_hash = np.argsort(hashes)
-            hashes = hashes[by_hash]
-            is_first = np.append(True, hashes[1:] != hashes[:-1])[: len(hashes)]
-            keys, example = hashes[is_first], by_hash[is_first]
-            numbers = np.cumsum(is_first, dtype=np.int32) - 1
-            seen = np.bincount(numbers[taught[by_hash]], minlength=len(keys))
-            last = words[example]
-            yield Grams(keys, seen, last, before[example], ending[example], last != END)
-            if length < order:
-                ending = np.empty_like(numbers)
-                ending[by_hash] = numbers
-                # An n-gram grows by the next token unless its text has ended.
-                grows = words[:-1] != END
-                before = ending[:-1][grows]
-                ending, words, taught = (column[1:][grows] for column in (ending, words, taught))
+            # The tape ends in `END`, which thus comes before its first token too.
+            hashes = mix(np.roll(hashes, 1))
+            hashes += words
+            hashes &= ~np.uint64(1)
+            if length > 2:
+                hashes[np.roll(self.codes == END, 1)] = _TOO_LONG
+            yield hashes

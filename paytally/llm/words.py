@@ -65,6 +65,25 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts `hashes`, and which in that order are the first of their value.
+
+    Sorting numbers is much faster than sorting places, so a hash's low bits carry its place.
+    """
+    low = np.uint64((1 << len(hashes).bit_length()) - 1)
+    order = hashes & ~low
+    order |= np.arange(len(hashes), dtype=np.uint32)
+    order.sort()
+    order = np.bitwise_and(order, low, out=order).view(np.int64)
+    hashes = hashes[order]
+    if (hashes[1:] < hashes[:-1]).any():
+        mended = np.argsort(hashes, kind="stable")
+        order, hashes = order[mended], hashes[mended]
+    is_first = np.ones(len(hashes), bool)
+    np.not_equal(hashes[1:], hashes[:-1], out=is_first[1:])
+    return order, is_first
+
+
 def find_sorted(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which of `wanted` are among the sorted `keys`, and the places of those that are."""
     if not len(keys):
