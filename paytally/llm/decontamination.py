@@ -3,7 +3,7 @@
 Windows sized to the items slide over every whole document and get a SimHash of their words. A
 multi-index over blocks of the fingerprint finds every item window within a Hamming radius. Each
 find says where the item would start, and that stretch of exactly the item's length is then
-compared with the item by weighted Jaccard similarity of their shingles.
+compared with the item: how much of its weight do the shingles that they share cover?
 """
 
 from __future__ import annotations
@@ -59,9 +59,10 @@ def find_leaks(
     """Where items (`item_id`, `text`) occur: `doc_id`, `item_id`, `start`, `similarity`.
 
     Words are runs of letters and digits in any case, and `start` counts them from 0. It is negative
-    if the document begins in mid-item. A shingle weighs its count times its inverse frequency
-    among the items, so wording that many items share proves little. An item shorter than a shingle
-    is one shingle.
+    if the document begins in mid-item. The similarity is the weighted share of the item's words
+    that lie in a shingle which the document has there, so one changed word costs just that word. A
+    word weighs as much as its rarest shingle among the items, so wording that many items share
+    proves little. An item shorter than a shingle is one shingle.
 
     Items and texts without words match nothing, and rows without `doc_id` take no part. Repeated
     rows count once; items with the same words are each reported, also one without `item_id`.
@@ -156,11 +157,11 @@ def _fingerprint_windows(rows: DataFrame, widest: int) -> DataFrame:
 
 
 def _similarities(stretches: DataFrame, items: DataFrame, shingle_words: int) -> DataFrame:
-    """The weighted Jaccard `similarity` of each distinct `wording` to its item, if above 0."""
+    """The `similarity` of each distinct `wording` to its item, if above 0."""
     width = f"least({shingle_words}, length)"
     shingles = f"""transform(sequence(1, greatest(size(words) - {width} + 1, 1)),
                              at -> xxhash64(slice(words, at, {width})))"""
-    own = items.selectExpr("item", f"{shingles} AS expected")
+    own = items.selectExpr("item", f"{width} AS width", f"{shingles} AS expected")
     frequencies = (
         own.selectExpr("explode(array_distinct(expected)) AS shingle")
         .groupBy("shingle")
@@ -172,21 +173,20 @@ def _similarities(stretches: DataFrame, items: DataFrame, shingle_words: int) ->
         .join(stage(own), "item")
         .where("arrays_overlap(seen, expected)")
     )
-    counts = (
-        related.selectExpr("*", "explode(map(true, seen, false, expected)) AS (found, shingles)")
-        .selectExpr("wording", "found", "explode(shingles) AS shingle")
-        .groupBy("wording", "shingle")
-        .agg(F.expr("count_if(found) AS in_text"), F.expr("count_if(NOT found) AS in_item"))
+    sought = related.selectExpr(
+        "*", "map_from_entries(transform(array_distinct(seen), shingle -> (shingle, true))) AS has"
+    ).selectExpr(
+        "wording",
+        "width",
+        "inline(transform(expected, (shingle, at) -> struct(shingle, at, has[shingle] AS found)))",
     )
     # Whole-number weights make the sums independent of the order of the rows.
-    weight = f"bigint(1e6 * (1 + ln({max(items.count(), 1)} / nvl(items, 1))))"
+    weight = f"bigint(1e6 * (1 + ln({max(items.count(), 1)} / items)))"
     return (
-        lookup(counts, frequencies, ["shingle"])
+        lookup(sought, frequencies, ["shingle"])
+        .selectExpr("*", f"{weight} AS weight", "explode(sequence(at, at + width - 1)) AS word")
+        .groupBy("wording", "word")
+        .agg(F.expr("max(weight) AS weight"), F.expr("max(IF(found, weight, 0)) AS covered"))
         .groupBy("wording")
-        .agg(
-            F.expr(
-                f"""sum({weight} * least(in_text, in_item))
-                    / sum({weight} * greatest(in_text, in_item)) AS similarity"""
-            )
-        )
+        .agg(F.expr("sum(covered) / sum(weight) AS similarity"))
     )

@@ -83,12 +83,37 @@ def test_similarity_discounts_wording_that_items_share(spark, rng):
     ]
     found = by_id(flag_contaminated(documents(spark, rows), benchmark(spark, items)))
     rare = 1 + math.log(2)
-    whole = 6 + 50 * rare
-    assert found[1].similarity == pytest.approx((whole - rare) / (whole + rare))
-    assert found[2].similarity == pytest.approx((whole - 1) / (whole + rare))
+    whole = 6 + 54 * rare
+    assert found[1].similarity == pytest.approx((whole - rare) / whole)
+    assert found[2].similarity == pytest.approx((whole - 1) / whole)
     assert [found[n].contaminated for n in (1, 2, 3, 4)] == [True, True, False, False]
 
 
+def test_edited_items_are_found_as_by_comparing_every_window(spark, rng):
+    def best_window(words: list[str], item: list[str]) -> float:
+        def covered(window: list[str]) -> int:
+            seen = {tuple(window[at : at + 5]) for at in range(len(window) - 4)}
+            shared = [at for at in range(len(item) - 4) if tuple(item[at : at + 5]) in seen]
+            return len({at + step for at in shared for step in range(5)})
+
+        return max(covered(words[at : at + len(item)]) for at in range(len(words))) / len(item)
+
+    items = [prose(rng, 16 + n % 45).split() for n in range(180)]
+    texts = []
+    for number, item in enumerate(items):
+        # Most copies have their middle word changed, and the others so much that they are no leak.
+        changed = [len(item) // 2] if number < 135 else range(0, len(item) // 2, 3)
+        copy = ["changed" if at in changed else word for at, word in enumerate(item)]
+        texts.append([*prose(rng, rng.randrange(20)).split(), *copy, *prose(rng, 5).split()])
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    flagged = flag_contaminated(docs, benchmark(spark, [*enumerate(map(" ".join, items))]))
+    found = dict(flagged.where("contaminated").select("doc_id", "similarity").collect())
+    best = list(map(best_window, texts, items))
+    leaks = {number for number, similarity in enumerate(best) if similarity >= 0.8}
+    assert leaks == set(range(135)) >= set(found) and len(found) >= 0.9 * len(leaks)
+    assert all(similarity <= best[number] + 1e-9 for number, similarity in found.items())
+
+
 def test_odd_rows(spark, rng, plans):
     item = prose(rng, 20)
     items = [(1, item), (1, item), (None, item.title()), (2, None), (3, ""), (4, "?!")]
