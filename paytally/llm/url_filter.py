@@ -54,15 +54,18 @@ def filter_urls(
     the path starts with its own. The longest wins, and of equally long ones a blocking one. Rules
     with a null are ignored. Other URLs are blocked if their score is over 0.5.
 
-    The trees learn from all URLs that a rule decides, and from `labelled` (`url`, `verdict`). With
-    no example at all they allow everything. A URL that is null or has no "://" has an empty host
-    and path. Repeated rows and rows without `page_id` are judged like any other.
+    The trees learn from all URLs that a rule decides, and from `labelled` (`url`, `verdict`). Who
+    blocks one path has not blocked its host, so the host's other URLs are allowed examples. With no
+    example at all the trees allow everything. A URL of any length counts in full; one that is null
+    or has no "://" has an empty host and path. Repeated rows and rows without `page_id` are judged
+    like any other.
     """
     ruled = _apply_rules(_split_urls(pages.select("page_id", "url")), rules)
     urls = ruled.selectExpr("*", "true AS is_page")
     if labelled is not None:
         urls = urls.unionByName(_split_urls(labelled.select("url", "verdict")), True)
-    described = stage(_with_features(stage(urls.selectExpr("*", "verdict = 'block' AS label"))))
+    label = "nvl(verdict = 'block', IF(spared, false, NULL)) AS label"
+    described = stage(_with_features(stage(urls.selectExpr("*", label))))
     forest = boosting.fit(described.where("label IS NOT NULL"), FEATURES)
     return (
         described.where("is_page")
@@ -86,7 +89,10 @@ def _split_urls(rows: DataFrame) -> DataFrame:
 
 
 def _apply_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """Adds `rule` and `verdict`. A host's endings are join keys, so rule lists can be large."""
+    """Adds `rule`, `verdict`, and whether a rule on another path of the host has `spared` the URL.
+
+    A host's endings are join keys, so rule lists can be large.
+    """
     rules = stage(
         rules.selectExpr("host AS ending", "path AS prefix", "verdict").dropna().distinct()
     )
@@ -95,11 +101,11 @@ def _apply_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     winners = (
         urls.selectExpr("host", "path", f"explode(array_distinct(array({endings}))) AS ending")
         .join(rules, "ending")
-        .where("startswith(path, prefix)")
-        .selectExpr("host", "path", "verdict", "ending || prefix AS rule")
+        .selectExpr("*", "ending || prefix AS rule", "startswith(path, prefix) AS fits")
+        .where("fits OR verdict = 'block' AND length(prefix) > 1")
         .groupBy("host", "path")
-        .agg(F.expr("max(struct(length(rule), verdict, rule)) AS best"))
-        .select("host", "path", "best.rule", "best.verdict")
+        .agg(F.expr("max(IF(fits, struct(length(rule), verdict, rule), NULL)) AS best"))
+        .selectExpr("host", "path", "best.rule", "best.verdict", "best IS NULL AS spared")
     )
     return lookup(urls, winners, ["host", "path"])
 

@@ -1,5 +1,6 @@
 import re
 
+import numpy as np
 import pytest
 
 from paytally.llm.boosting import Boosting
@@ -41,6 +42,55 @@ def test_the_longest_fitting_rule_decides(spark, plans):
     assert not re.search("Python|Arrow|Pandas|UDF|Cartesian|NestedLoop", plans(result))
 
 
+def test_rules_match_as_when_each_is_tried_and_a_tie_blocks(spark, rng):
+    def place() -> tuple[str, str]:
+        return ".".join(rng.choices("ab", k=rng.randint(1, 3))), "/" + "x" * rng.randrange(4)
+
+    given = [(*place(), rng.choice(["allow", "block"])) for _ in range(14)]
+    given += [("tie.c", "/", "allow"), ("c", "/xxxx", "block")]
+    places = [*(place() for _ in range(150)), ("tie.c", "/xxxx")]
+    urls = pages(spark, ((n, f"http://{host}{path}") for n, (host, path) in enumerate(places)))
+    found = by_id(filter_urls(urls, rules(spark, given), boosting=Boosting(trees=0)), "page_id")
+    for n, (host, path) in enumerate(places):
+        fitting = [
+            (len(ending + prefix), verdict, ending + prefix)
+            for ending, prefix, verdict in given
+            if f".{host}".endswith(f".{ending}") and path.startswith(prefix)
+        ]
+        _, verdict, rule = max(fitting, default=(0, found[n].verdict, None))
+        assert (found[n].verdict, found[n].rule) == (verdict, rule)
+    assert found[150].verdict == "block"
+
+
+def test_a_rule_on_one_path_does_not_block_its_host(spark, rng):
+    hosts, langs = ("a.com", "b.org"), ["de", "fr", "en", "es", "it"] * 20
+    urls = [f"http://{host}/{lang}/{prose(rng, 1)}" for host in hosts for lang in langs]
+    given = rules(spark, [("a.com", "/de/", "block"), ("b.org", "/fr/", "allow")])
+    found = filter_urls(pages(spark, enumerate(urls)), given, boosting=Boosting(trees=2, depth=1))
+    assert {row.rule for row in found.where("verdict = 'block'").collect()} == {"a.com/de/"}
+
+
+def test_the_trees_equal_plain_boosting_that_tries_every_split(spark, rng):
+    x = np.array([[rng.randrange(5) for _ in "abc"] for _ in range(400)])
+    y = np.array([a * b + rng.randrange(6) > 7 for a, b, _ in x])
+    margins = np.full(len(y), np.log((y.sum() + 1) / ((~y).sum() + 1)))
+    for _ in range(2):
+        p, leaves = 1 / (1 + np.exp(-margins)), np.zeros(len(y), int)
+
+        def sums(leaves):
+            return np.bincount(leaves, p - y), np.bincount(leaves, p * (1 - p)) + 1
+
+        for _ in range(2):
+            splits = (2 * leaves + (column > edge) for column in x.T for edge in range(5))
+            leaves = max(splits, key=lambda split: (sums(split)[0] ** 2 / sums(split)[1]).sum())
+        margins -= 0.5 * np.divide(*sums(leaves))[leaves]
+    rows = [(*own, label) for own, label in zip(x.tolist(), y.tolist())]
+    examples = spark.createDataFrame(rows, "a int, b int, c int, label boolean")
+    forest = Boosting(trees=2, depth=2).fit(examples, "abc")
+    found = [chance for (chance,) in examples.select(forest.probability()).collect()]
+    assert found == pytest.approx(1 / (1 + np.exp(-margins)), abs=1e-4)
+
+
 def test_lexical_features_by_hand(spark):
     row = spark.sql("SELECT '1?a&bbbb' AS url, 'x-y.z' AS host, '/p//q/' AS path")
     features = row.selectExpr(*(f"{sql} AS {name}" for name, sql in LEXICAL_FEATURES.items()))
