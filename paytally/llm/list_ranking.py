@@ -86,12 +86,11 @@ def with_prefixes(
         .agg(*(F.expr(f"{fold}({name}) AS {name}") for name in columns))
         .select(*keys, "_block", *(folded(name, in_group).alias(f"_{name}") for name in columns))
     )
+    with_carry = f"{{0}}_before {_OPERATORS[fold]} _{{0}}"
     return (
         rows.join(carried, [*keys, "_block"])
         .withColumns({f"{name}_before": folded(name, in_block) for name in columns})
-        .withColumns(
-            {f"{name}_before": F.expr(f"{name}_before {_OPERATORS[fold]} _{name}") for name in columns}
-        )
+        .withColumns({f"{name}_before": F.expr(with_carry.format(name)) for name in columns})
         .drop("_block", *(f"_{name}" for name in columns))
     )
 

@@ -62,7 +62,8 @@ def term_frequencies(docs: DataFrame, min_documents: int = 1) -> DataFrame:
         runs = math.ceil(runs / RUNS_PER_MERGE)
         dealt = pages.withColumn("run", F.pmod(F.xxhash64("run"), runs)).repartition("run", "shard")
         pages = stage(_in_order(dealt).mapInArrow(partial(_longer_runs, schema=schema), _PAGES))
-    merged = _in_order(pages.withColumn("run", F.lit(0)).repartitionById(shards, "shard")).mapInArrow(
+    by_shard = pages.withColumn("run", F.lit(0)).repartitionById(shards, "shard")
+    merged = _in_order(by_shard).mapInArrow(
         lambda batches: (entries for _, entries in _merged_runs(batches, min_documents)),
         "key binary, documents long, sources array<int>, counts array<long>",
     )

@@ -41,12 +41,12 @@ class Trie(NamedTuple):
 
         A hash reads its input in order, so a node's list is streamed through it in pieces.
         """
+        listed = "array_join(CAST(sort_array(collect_list(conv_id)) AS array<string>), ',') AS ids"
         digests = (
             self.ends.groupBy("node", F.expr(f"conv_id div {IDS_PER_PIECE} AS piece"))
-            .agg(F.expr("array_join(CAST(sort_array(collect_list(conv_id)) AS array<string>), ',')"))
+            .agg(F.expr(listed))
             .repartition("node")
             .sortWithinPartitions("node", "piece")
-            .toDF("node", "piece", "ids")
             .mapInArrow(_hash_pieces, "node binary, ends_sha256 string")
         )
         nobody = {"ends_sha256": hashlib.sha256().hexdigest()}

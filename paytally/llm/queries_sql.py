@@ -73,7 +73,8 @@ items AS (
          coalesce(sum(abs(own.p - other.p)), 0)::BIGINT AS value
   FROM sources a JOIN sources b ON a.lang = b.lang AND a.source != b.source
   LEFT JOIN shares own ON own.lang = a.lang AND own.source = a.source
-  LEFT JOIN shares other ON other.lang = a.lang AND other.source = b.source AND other.term = own.term
+  LEFT JOIN shares other
+    ON other.lang = a.lang AND other.source = b.source AND other.term = own.term
   GROUP BY ALL
   UNION ALL
   SELECT lang, source, 'term', term, (p - q)::BIGINT FROM shares WHERE used > 0 AND p > q)

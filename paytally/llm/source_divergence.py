@@ -1,8 +1,8 @@
 """How far the sources of each language differ in their words, and in which words.
 
 The divergence of two sources is the sum over the language's vocabulary of the differences between
-their smoothed shares. Most terms are missing from most sources, and all that a source lacks have the
-same share, its floor. So the sum starts as if both lacked every term, and one pass over the
+their smoothed shares. Most terms are missing from most sources, and all that a source lacks have
+the same share, its floor. So the sum starts as if both lacked every term, and one pass over the
 postings corrects it for those that they use. Shares are whole numbers, so every sum is exact.
 """
 
@@ -71,7 +71,7 @@ def audit_sources(
 
 
 def _languages(groups: DataFrame, terms: DataFrame, smoothing: int) -> DataFrame:
-    """Per language its vocabulary size and, in the order of `names`, each source's smoothed mass."""
+    """Per language its vocabulary size, and the smoothed mass of each source in `names`."""
     vocabularies = terms.groupBy("lang").agg(F.expr("count(*) AS vocabulary"))
     tokens = (
         terms.selectExpr("lang", "inline(arrays_zip(sources, counts)) AS (source_no, n)")
@@ -112,14 +112,13 @@ def _divergences(shares: DataFrame, languages: DataFrame) -> DataFrame:
         .groupBy(*map(F.expr, _PAIR))
         .agg(F.expr("sum(correction) AS correction"))
     )
+    as_if_unused = "vocabulary * abs(floors[source_no] - floors[other_no]) AS gap"
     return (
         languages.selectExpr("*", "posexplode(names) AS (source_no, source)")
         .repartition(*_GROUP)
         .selectExpr("*", "posexplode(names) AS (other_no, item)")
         .where("source_no != other_no")
-        .selectExpr(
-            *_PAIR, "source", "item", "vocabulary * abs(floors[source_no] - floors[other_no]) AS gap"
-        )
+        .selectExpr(*_PAIR, "source", "item", as_if_unused)
         .join(corrections, ["lang", "low", "high"], "left")
         .selectExpr(*_GROUP, "item", "gap + nvl(correction, 0) AS value")
     )

@@ -44,8 +44,8 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataFrame:
     """Each query's `k` best candidates, or all if fewer: `query_id`, `rank`, `vec_id`, `score`.
 
     Both sides have `vec_id` and an integer `vector`. A query never finds its own id, and ties go
-    to the smaller one. A shorter vector counts as padded with zeros. Scores are exact 64-bit integers;
-    the search fails if one might not fit. Repeated rows count once, and rows with nulls take no part.
+    to the smaller one. A shorter vector counts as padded with zeros. Scores are exact, and the
+    search fails if one might exceed 64 bits. Repeated rows count once; those with nulls do not.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

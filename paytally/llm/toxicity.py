@@ -1,8 +1,8 @@
 """A sparse linear toxicity classifier over hashed word n-grams and skip-grams.
 
 The labels of every feature are counted over the whole labelled sample. The examples are reduced to
-the features that the L1 penalty could let through, and fitted on the executors. The few weights that
-are left are broadcast for scoring.
+the features that the L1 penalty could let through, and fitted on the executors. The few weights
+that are left are broadcast for scoring.
 
 A long text has thousands of features, of which one or two make it toxic. So that the others do not
 take the blame, each is scaled by how lopsided its labels are (after Wang and Manning, ACL 2012).

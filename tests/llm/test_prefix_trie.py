@@ -50,14 +50,14 @@ def test_the_trie_equals_one_built_by_hand(spark, rng, many_blocks, monkeypatch)
     monkeypatch.setattr(tries, "IDS_PER_PIECE", 4)
     texts = ["hello there", "yes", "no\tno\nno", " ", "", None]
     rows = [
-        (conv_id, rng.choice([turn * 10, turn, None]), rng.choice(["user", None]), rng.choice(texts))
+        (conv_id, *map(rng.choice, ([turn * 10, turn, None], ["user", None], texts)))
         for conv_id in range(-30, 60)
         for turn in range(rng.randint(1, 4))
     ]
     rows += [(conv_id, 0, "user", "the same") for conv_id in range(95, 135)]
     rows += [(conv_id, turn, "bot", "on and on") for conv_id in (200, 2**62) for turn in range(40)]
     rows += [(300, 0, "ab", "c"), (301, 0, "a", "bc"), (None, 0, "user", "nobody's"), *rows[:10]]
-    rows += [(conv_id, 0, "user", "word " * 200_000 + end) for conv_id, end in enumerate("aab", 400)]
+    rows += [(n, 0, "user", "word " * 200_000 + end) for n, end in enumerate("aab", 400)]
     rng.shuffle(rows)
     assert found(prefix_trie(table_of(spark, rows, COLUMNS))) == sorted(trie_by_hand(rows))
 

@@ -33,7 +33,8 @@ def test_the_learner_equals_plain_dense_ftrl(spark, rng):
 
     def weights():
         rate = learner.alpha / (learner.beta + np.sqrt(n))
-        return np.where(abs(z) <= learner.l1, 0, (np.sign(z) * learner.l1 - z) / (1 / rate + learner.l2))
+        shrunk = (np.sign(z) * learner.l1 - z) / (1 / rate + learner.l2)
+        return np.where(abs(z) <= learner.l1, 0, shrunk)
 
     for epoch in range(2):
         for row in examples.orderBy(F.xxhash64("id", F.lit(epoch))).collect():
@@ -42,7 +43,8 @@ def test_the_learner_equals_plain_dense_ftrl(spark, rng):
             z += gradient - (np.sqrt(n + gradient**2) - np.sqrt(n)) / learner.alpha * w
             n += gradient**2
     assert learner.fit(examples, values) == pytest.approx(weights())
-    holders = [np.bincount(sum((a for _, y, a in rows if y == label), []), minlength=40) for label in (0, 1)]
+    by_label = (sum((active for _, y, active in rows if y == label), []) for label in (0, 1))
+    holders = [np.bincount(active, minlength=40) for active in by_label]
     stuck = ~learner.can_move(values, np.maximum(*holders))
     assert stuck.any() and not weights()[stuck].any()
 
