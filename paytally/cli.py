@@ -134,7 +134,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def _add_option(command: argparse.ArgumentParser, name: str, required: bool) -> None:
-    command.add_argument(_flag(name), default=argparse.SUPPRESS, required=required, **_OPTIONS[name])
+    usual = {"default": argparse.SUPPRESS, "required": required}
+    command.add_argument(_flag(name), **usual | _OPTIONS[name])
 
 
 def _flag(option: str) -> str:

@@ -191,8 +191,9 @@ def with_bank_state(cheques: DataFrame, movements: DataFrame) -> DataFrame:
 
 def with_event_state(cheques: DataFrame, events: DataFrame) -> DataFrame:
     """Set `estado` by the result of `last_events`, keeping the old state as `previous_estado`."""
+    latest = events.selectExpr("num_cheque", "struct(is_return) AS event")
     return (
-        lookup(cheques, events.selectExpr("num_cheque", "struct(is_return) AS event"), ["num_cheque"])
+        lookup(cheques, latest, ["num_cheque"])
         .withColumns(
             {"previous_estado": F.col("estado"), "estado": F.nvl(state_after("event"), "estado")}
         )

@@ -88,7 +88,7 @@ def with_transfer_marks(totals: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def pay_differences(totals: DataFrame, stored: DataFrame) -> DataFrame:
-    """For each employee of either version of a run, the old and new net pay and their difference."""
+    """For each employee of either version of a run: old and new net pay, and the difference."""
     new = totals.selectExpr(*PAYEE, f"CAST(liquido AS {MONEY_SUM}) AS new_liquido")
     return stored.join(new, PAYEE, "full").selectExpr(
         *PAYEE,

@@ -111,7 +111,7 @@ def not_yet_loaded(books: Warehouse, step: str, rows: DataFrame) -> DataFrame:
 
 
 def log_runs(books: Warehouse, outcomes: DataFrame, *steps: str) -> Replace:
-    """Record each run's `codigoerror` for these steps, or its own `step`, in place of any earlier."""
+    """Record each run's `codigoerror` for these steps or its own `step`, over any earlier one."""
     step = F.explode(F.lit(list(steps))).alias("step") if steps else "step"
     entries = outcomes.select(step, "ctrl_idx", "codigoerror")
     others = books.read(tables.RUN_LOG).join(entries, ["step", "ctrl_idx"], "left_anti")

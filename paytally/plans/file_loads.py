@@ -100,10 +100,11 @@ def book_movements(books: Warehouse, judged: DataFrame, new: DataFrame) -> FileL
 
 
 def cheque_states(books: Warehouse, events: DataFrame) -> list[Append]:
-    """The change that applies the result of `last_events`, to the months in which a state differs."""
+    """The change that applies some `last_events` to the months in which a state differs."""
     judged = cheques.with_event_state(books.read(tables.CHEQUES), events)
     changed = judged.where("estado IS DISTINCT FROM previous_estado")
-    return books.revise(tables.CHEQUES, changed, partial(cheques.update_cheque_status, events=events))
+    update = partial(cheques.update_cheque_status, events=events)
+    return books.revise(tables.CHEQUES, changed, update)
 
 
 def daily_statements(books: Warehouse, sheets: DataFrame, by_date: bool = False) -> FileLoad:
@@ -123,8 +124,9 @@ def monthly_statements(books: Warehouse, sheets: DataFrame, by_date: bool = Fals
 def cheque_registers(books: Warehouse, sheets: DataFrame) -> FileLoad:
     rows = materialize(cheques.register_rows(sheets))
     incoming = cheques.register_cheques(rows)
-    stored = _same_months(books, tables.CHEQUES, incoming, "fec_cheque", "fec_cheque")
-    added = books.write(Append(tables.CHEQUES, cheques.new_cheques(incoming, stored)))
+    months = tables.CHEQUES.slicing.spanned(incoming, "fec_cheque", "fec_cheque")
+    new = cheques.new_cheques(incoming, books.read(tables.CHEQUES, months))
+    added = books.write(Append(tables.CHEQUES, new))
     doubts = check_widths(sheets, CHEQUE_REGISTER).unionByName(cheques.incomplete_cheques(rows))
     outcomes = _accepted(sheets, CHEQUE_REGISTER, added.rows)
     return FileLoad(outcomes, added.rows, [added, warn(books, doubts)])
@@ -145,16 +147,9 @@ def _earlier_batches(books: Warehouse) -> tuple[Summary, int, int]:
     return summary, *used.selectExpr("nvl(max(ctrl_id), 0) + 1", "nvl(max(last_id), 0) + 1").first()
 
 
-def _unknown(books: Warehouse, movements: DataFrame, windows: DataFrame, by_date: bool) -> DataFrame:
-    stored = _same_months(books, tables.MOVEMENTS, windows, "first_day", "last_day")
-    return statements.new_movements(movements, stored, windows, by_date)
-
-
-def _same_months(
-    books: Warehouse, table: tables.Table, incoming: DataFrame, first: str, last: str
-) -> DataFrame:
-    """The stored rows from the lowest `first` to the highest `last` day of what is coming in."""
-    return books.read(table, table.slicing.between(*incoming.agg(F.min(first), F.max(last)).first()))
+def _unknown(books: Warehouse, sent: DataFrame, windows: DataFrame, by_date: bool) -> DataFrame:
+    months = tables.MOVEMENTS.slicing.spanned(windows, "first_day", "last_day")
+    return statements.new_movements(sent, books.read(tables.MOVEMENTS, months), windows, by_date)
 
 
 def _accepted(sheets: DataFrame, layout: Layout, loaded: DataFrame) -> DataFrame:

@@ -169,7 +169,7 @@ def describe_off_cycle_runs(
 
 
 def _waiting_lines(books: Warehouse, choice: RunChoice) -> DataFrame:
-    """Staged lines may be of any run, even an unregistered one. Files go to a pending or named run."""
+    """Staged lines may be of any run, even an unknown one. Files go to a pending or named run."""
     if not choice:
         return not_yet_loaded(books, DETAILS_STEP, books.read(tables.DETAIL))
     state = PENDING if choice.get("inbox") and not choice.get("runs") else None

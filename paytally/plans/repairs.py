@@ -152,5 +152,6 @@ def _replacements(
         return books.revise(table, of_runs(books.read(table), old_ids), move)
 
     steps = (partial(handed_over, table) for table in (tables.CHEQUES, tables.MOVEMENTS))
-    record = corrected.select("ctrl_idx", repair.successor(new_ids).alias("new_ctrl_idx"), "checksum")
+    new_id = repair.successor(new_ids).alias("new_ctrl_idx")
+    record = corrected.select("ctrl_idx", new_id, "checksum")
     return [*chain(*together(books.spark, payroll, *steps)), Append(tables.REPAIRS, record)]

@@ -224,11 +224,11 @@ def _means_of_payment(
     books: Warehouse, runs: DataFrame, ids: list[int], months: list[date]
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Transfers of the runs' periods, their cheques, and their deposits up to the next month."""
-    days = (months[0], months[-1] + timedelta(days=31)) if months else (None, None)
+    slices = months and tables.MOVEMENTS.slicing.between(months[0], months[-1] + timedelta(days=31))
     return (
         books.read(tables.TRANSFERS, tables.TRANSFERS.slicing.of(runs)),
         of_runs(books.read(tables.CHEQUES), ids),
-        of_runs(books.read(tables.MOVEMENTS, tables.MOVEMENTS.slicing.between(*days)), ids),
+        of_runs(books.read(tables.MOVEMENTS, slices), ids),
     )
 
 

@@ -21,7 +21,7 @@ class RunChoice(TypedDict, total=False):
     """The options of every job that works on runs. Without any, it takes all runs that wait.
 
     `runs` (ids), `year`, `periods`, `run_type` and a last period (`through="2024-07"`) narrow the
-    runs. Their input is staged, or read from the `inbox` folder; `files` narrows it by path or name.
+    runs. Their input is staged, or read from an `inbox`; `files` narrows it by path or name.
     """
 
     runs: Sequence[int]

@@ -32,7 +32,10 @@ def batch_summaries(books: Warehouse) -> Summary:
 
 
 class LastEvents:
-    """Each cheque number's last bank event, advanced by the movements written since it last was."""
+    """Each cheque number's last bank event, advanced by the movements written since it last was.
+
+    Movements are never deleted, and seeing one again does no harm.
+    """
 
     def __init__(self, books: Warehouse):
         table = tables.CHEQUE_EVENTS

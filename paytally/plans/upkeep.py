@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paytally import tables
+from paytally.plans.summaries import batch_summaries
 from paytally.sources.warehouse import Warehouse
 
 _TABLES = {each.name: each for each in vars(tables).values() if isinstance(each, tables.Table)}
@@ -25,13 +26,17 @@ def compact_tables(
 
     Run it once after taking over the books, so that no later job scans an opening table, and then
     now and again. Slices that one write made are left alone, so a rerun writes nothing. It takes
-    all sliced tables, or those of the given `names`, and returns the rows in each of their slices.
+    all tables, or those of the given `names`, and returns the rows in each of their slices.
     """
     if unknown := sorted(set(names or ()) - _TABLES.keys()):
         raise ValueError(f"there is no table {', '.join(unknown)}")
-    chosen = [_TABLES[name] for name in names or _TABLES if names or _TABLES[name].slicing]
     books = Warehouse(spark, data_dir, store_dir)
-    books.compact(*chosen)
+    chosen = [_TABLES[name] for name in names or _TABLES]
+    books.compact(*(table for table in chosen if table is not tables.BATCH_SUMMARIES))
+    if tables.BATCH_SUMMARIES in chosen:
+        # Brought up to date first, since a rewritten summary counts as current.
+        books.publish(*batch_summaries(books).changes)
+        books.compact(tables.BATCH_SUMMARIES)
     places = (
         books.read_as_stored(table).selectExpr(
             f"'{table.name}' AS table_name",

@@ -45,17 +45,26 @@ class ByMonth(Slicing):
 
     def __init__(self, day: str, apart: str | None = None):
         self._day, self._scale = day, 10 if apart else 1
-        month = f"nvl(year({day}) * 100 + month({day}), 0)"
+        month = f"nvl({_month_of(day)}, 0)"
         super().__init__("slice", f"{month} * 10 + IF({apart}, 1, 0)" if apart else month)
 
-    def between(self, first: date | None, last: date | None) -> range:
-        """The slices that these days and all between them lie in; none if they are unknown."""
-        if first is None or last is None:
-            return range(0)
-        start, end = (day.year * 100 + day.month for day in (first, last))
-        return range(start * self._scale, (end + 1) * self._scale)
+    def between(self, first: date, last: date) -> range:
+        """The slices that these days and all between them lie in."""
+        return self._range(*(day.year * 100 + day.month for day in (first, last)))
+
+    def spanned(self, rows: DataFrame, first: str, last: str) -> range:
+        """The slices from the lowest `first` day of `rows` to their highest `last`, if any."""
+        months = rows.selectExpr(f"min({_month_of(first)})", f"max({_month_of(last)})").first()
+        return range(0) if None in tuple(months) else self._range(*months)
+
+    def _range(self, first_month: int, last_month: int) -> range:
+        return range(first_month * self._scale, (last_month + 1) * self._scale)
 
     def bounds(self, slices: Sequence[int]) -> str:
         months = [slices[0] // self._scale, slices[-1] // self._scale]
         first, last = (f"make_date({n // 100}, {n % 100}, 1)" for n in months)
         return f"{self._day} BETWEEN {first} AND last_day({last})" if months[0] > 0 else "true"
+
+
+def _month_of(day: str) -> str:
+    return f"year({day}) * 100 + month({day})"

@@ -2,7 +2,7 @@
 
 Spark's own listing passes over empty files and some names without a word. So tasks walk the folders
 through PyArrow, hand back the subfolders that they do not get to, and store what they find. Only a
-folder that PyArrow cannot open, for its scheme or its credentials, is walked by Hadoop on the driver.
+folder that PyArrow cannot open, for its scheme or credentials, is walked by Hadoop on the driver.
 """
 
 from __future__ import annotations

@@ -15,7 +15,7 @@ _FOLDER = "_manifests"
 class Contents:
     """Where the current rows of one table are."""
 
-    # Partition folders such as `write_id=12-9f3c/ctrl_idx=7`, where 12 is the version that wrote it.
+    # Partition folders such as `write_id=12-9f3c/ctrl_idx=7`, which version 12 has written.
     partitions: list[str] = field(default_factory=list)
     has_opening_rows: bool = False
     # The opening rows are not partitioned, so their slices that have been replaced are filtered.

@@ -111,7 +111,7 @@ class Office:
 
 
 def files_read(rows: DataFrame, folder: str) -> int:
-    """Run a query without shuffles, and count the files that it opened below folders of this name."""
+    """Run a query without shuffles, and count the files that it opened below a `folder`."""
     rows.collect()
     waiting, opened = [rows._jdf.queryExecution().executedPlan()], 0
     while waiting:

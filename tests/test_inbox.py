@@ -151,7 +151,8 @@ def test_only_files_tried_before_their_period_was_loaded_may_still_join_it(payin
     def attempt(*names: str) -> list:
         rows = [("ana", codes.TRANSFER_FILE, name, 2024, "02", None) for name in names]
         asked = paying.spark.createDataFrame(rows, tables.LOAD_REQUESTS.ddl)
-        return values(run(paying, requests.load_requested_files, requests=asked), "ruta", "codigoerror")
+        logged = run(paying, requests.load_requested_files, requests=asked)
+        return values(logged, "ruta", "codigoerror")
 
     drop(paying, "narrow.xlsx", [[2, "B", 90]])
     drop(paying, "first.xlsx", [[1, "A", 80, "PAY", "ONE"]])

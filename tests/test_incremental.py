@@ -82,7 +82,7 @@ def test_cheque_states_advance_from_new_movements_and_a_rerun_writes_nothing(off
     assert update() == [(1, "cobrado"), (2, "cobrado"), (3, "creado")]
     assert written == []
 
-    # Cheque 1 is returned afterwards. The return of cheque 2 arrives late, and is not its last event.
+    # Cheque 1 is returned afterwards. That of cheque 2 arrives late, and is not its last event.
     returns = office.spark.sql(
         """SELECT *, '874' AS codigo
            FROM VALUES (1, DATE '2024-05-01'), (2, DATE '2024-03-01') AS t(cheque, fecha_val)"""

@@ -1,4 +1,4 @@
-"""Reads open only the partitions that they need, and writes make as many files as the data needs."""
+"""Reads open only the partitions that they need, and the number of files follows the data."""
 
 from pathlib import Path
 

@@ -49,7 +49,8 @@ def test_single_steps_load_one_run_from_an_inbox_and_leave_the_others(office):
         path = office.inbox / f"nomina Honorarios/Respaldos/2024/{period}_a.xlsx"
         write_workbook(path, contractor_cells(period))
     inbox = str(office.inbox)
-    for step in (staff.sync_employees, staff.sync_positions, payroll.load_totals, payroll.load_details):
+    steps = staff.sync_employees, staff.sync_positions, payroll.load_totals, payroll.load_details
+    for step in steps:
         office.run(step, year=2024, periods="02", run_type=codes.REGULAR, files=files, inbox=inbox)
     office.run(payroll.load_contractors, runs=[4], inbox=inbox)
 
@@ -147,7 +148,8 @@ def test_returned_and_stale_cheques_are_replaced_once(office, stop_publication):
         return cheque(number, ctrl_idx=1, id_empleado=payee, monto=10, fec_cheque=dated) | fields
 
     def reissue(**options):
-        return office.run(cheque_book.reissue_cheques, day=day("2024-02-15"), stale_days=30, **options)
+        options |= {"day": day("2024-02-15"), "stale_days": 30}
+        return office.run(cheque_book.reissue_cheques, **options)
 
     office.put(tables.RUNS, live(1), pending(2, "02"))
     office.put(
@@ -163,7 +165,8 @@ def test_returned_and_stale_cheques_are_replaced_once(office, stop_publication):
         written(9, 0),
     )
     events = {1: "874", 6: "875", 10: "874"}
-    office.put(tables.MOVEMENTS, *(movement(n, "2024-02-01", cheque=n, codigo=events[n]) for n in events))
+    booked = (movement(n, "2024-02-01", cheque=n, codigo=code) for n, code in events.items())
+    office.put(tables.MOVEMENTS, *booked)
     office.put(tables.TRANSFERS, transfer(1, 5, 10, "02", real_quincena="01"))
     with pytest.raises(cheque_book.NumbersInUse):
         reissue(first_number=9)
@@ -180,8 +183,10 @@ def test_returned_and_stale_cheques_are_replaced_once(office, stop_publication):
     )
     on_file = office.books.read(tables.CHEQUES)
     assert values(on_file.where("estado = 'cancelado'"), "num_cheque") == [1, 2, 3, 4, 7]
-    new = on_file.where("num_cheque > 9").select("num_poliza", "id_empleado", "fec_cheque", "estado")
-    assert_rows(new, *(f"{each} 2024-02-15 creado" for each in ("10 1", "11 2", "12 2")))
-    # The bank had returned a number 10 before there was one, which says nothing about the new cheque.
+    assert_rows(
+        on_file.where("num_cheque > 9").select("num_poliza", "id_empleado", "fec_cheque", "estado"),
+        *(f"{each} 2024-02-15 creado" for each in ("10 1", "11 2", "12 2")),
+    )
+    # The bank returned a number 10 before there was one, which says nothing about the new cheque.
     assert reissue().isEmpty()
     assert len(office.rows(tables.CHEQUES)) == 12 and len(office.rows(tables.REISSUES)) == 4
