@@ -25,7 +25,7 @@ from paytally.llm.backoff_automaton import BackoffAutomaton, arc_counts
 from paytally.llm.corpus import shuffle_partitions, stage
 from paytally.llm.key_totals import MESSAGES, answer, offer, totals_of
 from paytally.llm.ngrams import Grams, Tape
-from paytally.llm.words import filled, hash_words, small_batches
+from paytally.llm.words import filled, hash_words, reuse_freed_memory, small_batches
 
 TOKENS_PER_BLOCK = 1_000_000
 KEYS_PER_SHARD = 1_000_000
@@ -99,6 +99,7 @@ def score_texts(
 
 
 def _cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    reuse_freed_memory()
     parts = (
         (batch.drop_columns("text"), hash_words(pc.ascii_lower(batch["text"])))
         for batch in small_batches(batches)
@@ -120,6 +121,7 @@ def _cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _tape(block: pa.Table | pa.RecordBatch) -> Tape:
+    reuse_freed_memory()
     return Tape.unpack(*(block[name][0].as_py() for name in ("vocabulary", "codes", "tokens")))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
@@ -14,6 +15,8 @@ import xxhash
 BATCH_BYTES = 4 << 20
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# The numbers of glibc's M_TRIM_THRESHOLD and M_MMAP_THRESHOLD, and the bytes to set them to.
+_MALLOC_OPTIONS = {-1: 256 << 20, -3: 32 << 20}
 
 
 class Words(NamedTuple):
@@ -110,6 +113,17 @@ def small_batches(batches: Iterable[pa.RecordBatch], by: str = "text") -> Iterat
     pa.default_memory_pool().release_unused()
 
 
+def reuse_freed_memory() -> None:
+    """Let this worker keep a bounded reserve of what its arrays free, where glibc allows it.
+
+    Otherwise every block faults its pages in anew, which on virtual machines can cost more than
+    the work itself.
+    """
+    if mallopt := getattr(ctypes.CDLL(None), "mallopt", None):
+        for option, size in _MALLOC_OPTIONS.items():
+            mallopt(option, size)
+
+
 def filled(items: Iterable, size: Callable[..., int], limit: int) -> Iterator[list]:
     """Lists of consecutive items, each closed as soon as their sizes reach `limit`."""
     held, total = [], 0
