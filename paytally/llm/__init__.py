@@ -1,8 +1,8 @@
 """Preparing text corpora for training language models.
 
 The operators take DataFrames and read only the columns that they name, such as `doc_id` and
-`text`, so other columns can have any name. A null text counts as an empty one, and an empty table
-gives an empty result. Nothing else in the library depends on this package.
+`text`, so other columns can have any name. A null text counts as an empty one, no text is ever cut
+short, and an empty table gives an empty result. Nothing else in the library depends on this.
 """
 
 import sys

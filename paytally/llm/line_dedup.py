@@ -31,6 +31,7 @@ def dedup_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 20) -> Da
 
     There is one row per input row, and a null text becomes empty. Rows that repeat a `doc_id` are
     one document and get the same result. Rows without `doc_id` take no part and keep their text.
+    An id must not stand for different texts. Lines of any length and number are compared whole.
     """
     docs = texts(docs)
     return (

@@ -32,6 +32,7 @@ def near_duplicate_classes(
 
     Texts shorter than a shingle are grouped only if they have the same words, so null and empty
     texts form one class. Rows that repeat a `doc_id` give one row, and rows without one give none.
+    All shingles of a very long text count.
     """
     docs = texts(docs).where("doc_id IS NOT NULL")
     weights = TfIdf(docs, shingle_words, rare_share)

@@ -55,7 +55,8 @@ def find_personal_data(
     Learning ends when nothing is added, or after `max_iterations`, which bounds drift.
 
     Null and empty texts have no spans. Rows that repeat a `doc_id` are one document and get the
-    same spans. Rows without `doc_id` add evidence, but get only their base spans.
+    same spans. Rows without `doc_id` add evidence, but get only their base spans. An id must not
+    stand for different texts. A very long text is searched in full.
     """
     if max_iterations < 1:
         raise ValueError("max_iterations must be at least 1")

@@ -44,7 +44,8 @@ def remove_repeated_spans(docs: DataFrame, min_words: int = 35) -> DataFrame:
     and take the white space after them along.
 
     A null text becomes empty. Rows that repeat a `doc_id` are taken to be copies, and lose their
-    words like any other copies. Rows without `doc_id` take no part and keep their text.
+    words like any other copies. Rows without `doc_id` take no part and keep their text. An id must
+    not stand for different texts. A very long text is matched in full, by one task.
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
