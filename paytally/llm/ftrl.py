@@ -18,6 +18,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paytally.llm.corpus import stage
+
 EXAMPLES_PER_SHARD = 10_000
 
 
@@ -58,13 +60,12 @@ class Ftrl:
         z, n = np.zeros(len(values)), np.zeros(len(values))
         for epoch in range(self.epochs):
             state = examples.sparkSession.sparkContext.broadcast((values, z, n))
-            sums = (
+            sums = stage(
                 dealt.sortWithinPartitions(F.xxhash64("id", F.lit(epoch)))
                 .mapInArrow(partial(self._shard_progress, state=state), ddl)
                 .groupBy("coordinate")
                 .sum(*Progress._fields)
-                .toArrow()
-            )
+            ).toArrow()
             state.unpersist()
             moved, gradients, squares, slowdown, pull = (c.to_numpy() for c in sums.columns)
             # Rates fall with the root of all squares, so the shards' pulls are scaled to match.
@@ -82,7 +83,7 @@ class Ftrl:
         return beyond / ((self.beta + np.sqrt(n)) / self.alpha + self.l2)
 
     def learn(
-        self, examples: Iterable[tuple[np.ndarray, int]], values: np.ndarray, z: np.ndarray, n: np.ndarray
+        self, examples: Iterable[tuple], values: np.ndarray, z: np.ndarray, n: np.ndarray
     ) -> Progress:
         """One online pass over (active, label), from the state `z` and `n`."""
         gradients, new_z, new_n = np.zeros(len(z)), z.copy(), n.copy()
@@ -92,7 +93,8 @@ class Ftrl:
             gradient = (sigmoid((weights * x).sum()) - label) * x
             gradients[active] += gradient
             new_n[active] = grown = own_n + gradient**2
-            new_z[active] = own_z + gradient - (np.sqrt(grown) - np.sqrt(own_n)) / self.alpha * weights
+            slower = (np.sqrt(grown) - np.sqrt(own_n)) / self.alpha
+            new_z[active] = own_z + gradient - slower * weights
         slowdown = (np.sqrt(new_n) - np.sqrt(n)) / self.alpha
         return Progress(gradients, new_n - n, slowdown, z + gradients - new_z)
 
