@@ -10,7 +10,7 @@ from paytally.functions.aggregates import first_row
 from paytally.functions.conditions import first_failure
 from paytally.functions.parsing import to_pay_date
 from paytally.operators.calendar import PERIOD
-from paytally.operators.ordering import next_free_number, number_rows
+from paytally.operators.ordering import number_rows
 from paytally.operators.rosters import first_row_per_employee
 from paytally.tables import BUDGET_CODES, PAY_AMOUNTS
 
@@ -65,6 +65,6 @@ def judge_totals(
     )
 
 
-def assign_row_keys(totals: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add `key_quincena`, continuing after the highest stored key."""
-    return number_rows(totals, PAYEE, "key_quincena", next_free_number(stored, "key_quincena"))
+def assign_row_keys(totals: DataFrame, first_key: int) -> DataFrame:
+    """Add `key_quincena`, counting from `first_key` by run and employee."""
+    return number_rows(totals, PAYEE, "key_quincena", first_key)

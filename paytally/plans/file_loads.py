@@ -6,7 +6,6 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from paytally import tables
 from paytally.operators import cheques, statements, transfers

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from paytally import tables
 from paytally.operators import paths, rosters, sheet_checks
 from paytally.operators.details import detail_lines
-from paytally.operators.ordering import next_free_number
 from paytally.operators.runs import PENDING, find_runs
 from paytally.plans.bookkeeping import incoming_sheets, open_inbox
+from paytally.plans.summaries import next_number
 from paytally.scratch import materialize, write_and_read
 from paytally.session import together
 from paytally.sources.listing import list_files
@@ -33,7 +33,7 @@ def stage_inbox(
     pending = find_runs(books.read(tables.RUNS), PENDING)
     payroll, others = paths.assign_runs(new, pending), new.where(f"NOT {paths.IS_PAYROLL}")
     sheets = books.write(Append(tables.SHEETS, payroll.unionByName(others)))
-    lines = detail_lines(sheets.rows, next_free_number(books.read(tables.DETAIL), "fila"))
+    lines = detail_lines(sheets.rows, next_number(books, tables.DETAIL, "fila"))
     books.publish(sheets, Append(tables.DETAIL, lines, clustered=True))
     return sheets.rows.groupBy("ruta", "hoja", "ctrl_idx").agg(F.expr("count(*) AS rows_staged"))
 

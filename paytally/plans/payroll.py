@@ -15,14 +15,14 @@ from typing import NamedTuple, Unpack
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paytally import codes, tables
+from paytally import tables
 from paytally.operators import admission, contractors, details, employees
 from paytally.operators.ordering import next_free_number
 from paytally.operators.rosters import HAS_ROSTER, Rosters
 from paytally.operators.runs import PENDING, find_runs, live_runs, of_runs, run_ids
 from paytally.operators.sheet_checks import check_widths
 from paytally.operators.sheets import CONTRACTOR_FEES, CONTRACTOR_TOTALS
-from paytally.operators.totals import assign_row_keys, build_totals, judge_totals
+from paytally.operators.totals import build_totals, judge_totals
 from paytally.plans import run_changes
 from paytally.plans.bookkeeping import log_runs, not_yet_loaded, warn
 from paytally.plans.run_changes import ALL_STEPS, DETAILS_STEP, FEES_STEP, TOTALS_STEP
@@ -81,7 +81,7 @@ def load_totals(
     sent = find_input(books, waiting.where(HAS_ROSTER), choice)
     runs, detail = sent.runs, sent.detail(books)
     roster = Rosters(sent.sheets, runs).rows(tables.PAY_AMOUNTS)
-    totals = assign_row_keys(build_totals(roster, detail, runs), books.read(tables.TOTALS))
+    totals = run_changes.with_new_keys(books, build_totals(roster, detail, runs))
     outcomes = materialize(judge_totals(runs, totals, detail, live_runs(books.read(tables.RUNS))))
     accepted = run_ids(outcomes.where("codigoerror = 0"))
     written = books.publish(
@@ -186,7 +186,7 @@ def _typed(books: Warehouse, found: RunInput) -> _Input:
     runs, detail, rosters = found.runs, found.detail(books), Rosters(found.sheets, found.runs)
     roster_files = rosters.check_required_columns(tables.EMPLOYEE_FIELDS)
     roster = materialize(rosters.rows(tables.EMPLOYEE_FIELDS | tables.PAY_AMOUNTS))
-    totals = assign_row_keys(build_totals(roster, detail, runs), books.read(tables.TOTALS))
+    totals = run_changes.with_new_keys(books, build_totals(roster, detail, runs))
     return _Input(runs, found.sheets, detail, roster_files, roster, totals)
 
 

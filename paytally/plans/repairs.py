@@ -16,10 +16,11 @@ from paytally.operators import cancellation, details, repair
 from paytally.operators.ordering import next_free_number
 from paytally.operators.rosters import HAS_ROSTER, Rosters
 from paytally.operators.runs import LIVE, live_runs, of_runs, run_ids
-from paytally.operators.totals import assign_row_keys, build_totals
+from paytally.operators.totals import build_totals
 from paytally.plans.bookkeeping import log_runs
-from paytally.plans.run_changes import DETAILS_STEP, TOTALS_STEP, detail_changes
+from paytally.plans.run_changes import DETAILS_STEP, TOTALS_STEP, detail_changes, with_new_keys
 from paytally.plans.run_input import RunChoice, choose_runs, find_input, named_run
+from paytally.plans.summaries import next_number
 from paytally.scratch import materialize
 from paytally.session import together
 from paytally.sources.warehouse import Append, Change, Warehouse
@@ -135,8 +136,8 @@ def _replacements(
     move, old_ids, now = partial(repair.moved, new_ids=new_ids), list(new_ids), datetime.now(UTC)
 
     def payroll() -> list[Change]:
-        keyed = assign_row_keys(move(totals), books.read(tables.TOTALS))
-        first_free = next_free_number(books.read(tables.DETAIL), "fila")
+        keyed = with_new_keys(books, move(totals))
+        first_free = next_number(books, tables.DETAIL, "fila")
         shift = first_free - detail.agg(F.min("fila")).first()[0]
         lines = move(detail).withColumn("fila", F.col("fila") + shift)
         registry = cancellation.cancel(

@@ -14,6 +14,7 @@ from paytally.operators.calendar import PERIOD
 from paytally.operators.ordering import sort_report
 from paytally.operators.runs import live_runs, of_runs, run_ids
 from paytally.scratch import materialize
+from paytally.slicing import ByPeriod
 from paytally.sources.csv_reports import write_monthly_csv
 from paytally.sources.warehouse import Append, Replace, Warehouse
 
@@ -92,7 +93,7 @@ def rollup_not_transferred(
 ) -> DataFrame:
     """Sum the net pay that no transfer covered, per period and payroll, with subtotals last."""
     books = Warehouse(spark, data_dir, store_dir)
-    report = rollups.not_transferred(_star(books, year, periods), books.read(tables.TRANSFERS))
+    report = rollups.not_transferred(_star(books, year, periods), _transfers_of(books, year))
     return sort_report(report, *PERIOD, "level", "nomina")
 
 
@@ -106,7 +107,7 @@ def rollup_transfer_variance(
 ) -> DataFrame:
     """Set net pay against the amounts transferred, per period and payroll, with subtotals last."""
     books = Warehouse(spark, data_dir, store_dir)
-    report = rollups.transfer_variance(_star(books, year, periods), books.read(tables.TRANSFERS))
+    report = rollups.transfer_variance(_star(books, year, periods), _transfers_of(books, year))
     return sort_report(report, *PERIOD, "level", "nomina")
 
 
@@ -197,6 +198,11 @@ def _star(books: Warehouse, year: int | None, periods: Sequence[str] | None) ->
     )
 
 
+def _transfers_of(books: Warehouse, year: int | None) -> DataFrame:
+    """The whole year's, since a later batch may have paid for a period."""
+    return books.read(tables.TRANSFERS, None if year is None else ByPeriod.of_year(year))
+
+
 def _report_runs(
     books: Warehouse, name: str, year: int | None, month: int | None
 ) -> tuple[DataFrame, list[int], list[date]]:

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 
 from paytally import tables
 from paytally.operators import details, employees
+from paytally.operators.totals import assign_row_keys
+from paytally.plans.summaries import next_number
 from paytally.scratch import materialize
 from paytally.session import together
 from paytally.sources.warehouse import Append, Change, Replace, Warehouse, Written
@@ -59,6 +61,11 @@ def terminate(books: Warehouse, leavers: DataFrame) -> list[Append]:
     return books.revise(tables.EMPLOYEES, leaving, update)
 
 
+def with_new_keys(books: Warehouse, totals: DataFrame) -> DataFrame:
+    """New totals with keys that continue after the stored ones."""
+    return assign_row_keys(totals, next_number(books, tables.TOTALS, "key_quincena"))
+
+
 def write_lines(
     books: Warehouse, detail: DataFrame, totals: DataFrame, replacing: Sequence[int] = ()
 ) -> list[Written]:

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from paytally import tables
 from paytally.operators import details, paths
 from paytally.operators.calendar import PERIOD, up_to
-from paytally.operators.ordering import next_free_number
 from paytally.operators.runs import find_runs, of_runs, run_ids
 from paytally.plans.bookkeeping import choose_files, open_inbox
+from paytally.plans.summaries import next_number
 from paytally.scratch import materialize
 from paytally.sources.warehouse import Warehouse
 
@@ -42,10 +42,9 @@ class RunInput(NamedTuple):
 
     def detail(self, books: Warehouse) -> DataFrame:
         """The runs' detail lines. Those from an inbox are numbered on from the staged ones."""
-        staged = books.read(tables.DETAIL)
         if self.from_inbox:
-            return details.detail_lines(self.sheets, next_free_number(staged, "fila"))
-        return of_runs(staged, run_ids(self.runs))
+            return details.detail_lines(self.sheets, next_number(books, tables.DETAIL, "fila"))
+        return books.read(tables.DETAIL, run_ids(self.runs))
 
 
 def choose_runs(books: Warehouse, state: str | None, choice: RunChoice) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Small stored tables that spare a job a pass over all transfers or all movements.
+"""Small stored figures that spare a job a pass over the whole of a large table.
 
 Each is built when it is first needed, and published together with the job's own changes.
 """
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from paytally import tables
 from paytally.operators import cheques, transfers
+from paytally.operators.ordering import next_free_number
 from paytally.sources.warehouse import Append, Change, Replace, Warehouse, Written
 
 
@@ -19,6 +20,15 @@ class Summary(NamedTuple):
     changes: list[Written]
 
 
+def next_number(books: Warehouse, table: tables.Table, column: str) -> int:
+    """A number above all in a column. Only the rows written since the last such call are read."""
+    name = f"next/{table.name}/{column}"
+    newer = books.read_since(table, books.last_number(f"{name}/as of"))
+    free = max(next_free_number(newer, column), books.last_number(name))
+    books.remember({name: free, f"{name}/as of": books.version(table)})
+    return free
+
+
 def batch_summaries(books: Warehouse) -> Summary:
     """One row per stored batch and period. A load of transfers must append its own batches.
 

@@ -19,6 +19,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even when that costs a later stage one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A year of partitions is listed sooner than a Spark job for listing them has started.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # The streams remember every movement, which outgrows the heap-based state store.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -36,6 +36,10 @@ class ByPeriod(Slicing):
     def __init__(self):
         super().__init__("period", "anio * 100L + nvl(pmod(try_cast(quincena AS int), 100), 0)")
 
+    @staticmethod
+    def of_year(year: int) -> range:
+        return range(year * 100, (year + 1) * 100)
+
     def bounds(self, slices: Sequence[int]) -> str:
         return f"anio BETWEEN {slices[0] // 100} AND {slices[-1] // 100}"
 

@@ -18,7 +18,7 @@ import uuid
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -110,6 +110,8 @@ class Warehouse:
         self.store = Folder(spark, store_dir or fresh_folder(spark, "rehearsal"))
         # What this job sees, and the last manifest that it knows to be in the store.
         self._manifest = self._newest = Manifest.newest(self.store)
+        self._remembered: dict[str, int] = {}
+        self._listed = cache(self._list)
 
     def read(self, table: Table, slices: Sequence[int] | None = None) -> DataFrame:
         """Like `read_as_stored`, with padded key columns trimmed, as the operators expect."""
@@ -158,6 +160,10 @@ class Warehouse:
         """The highest number that was published under a batch name, or -1."""
         return self._manifest.batches.get(batch, -1)
 
+    def remember(self, numbers: Mapping[str, int]) -> None:
+        """Have the job's next publication record these for `last_number`."""
+        self._remembered |= numbers
+
     def new_output(self, name: str) -> str:
         """An unused folder for files that are no table, such as a report or a model."""
         return self.store.path(f"{name}/{uuid.uuid4().hex}")
@@ -226,7 +232,7 @@ class Warehouse:
             new[table] += written.partitions
         inside = self.store.path("")
         folders = {name: folder.removeprefix(inside) for name, folder in (outputs or {}).items()}
-        self._commit(tables, folders, batches={batch: number} if batch else {})
+        self._commit(tables, folders, self._remembered | ({batch: number} if batch else {}))
         return _NewRows(dict(new), self._scan)
 
     def compact(self, *tables: Table) -> None:
@@ -284,14 +290,15 @@ class Warehouse:
     def _scan(self, table: Table, partitions: Sequence[str]) -> DataFrame:
         if not partitions:
             return table.conform(self.spark.range(1).select().limit(0))
+        # Files are listed once per job. The aliases keep two reads of them apart in a join.
+        aliases = (f"{name} AS {name}" for name in table.columns)
+        return self._listed(table, tuple(partitions)).selectExpr(*aliases)
+
+    def _list(self, table: Table, partitions: Sequence[str]) -> DataFrame:
         root = self.store.path(table.folder)
         columns = {**table.columns, "write_id": "string", **table.partition_columns}
-        return (
-            self.spark.read.schema(", ".join(map(" ".join, columns.items())))
-            .option("basePath", root)
-            .parquet(*(f"{root}/{name}" for name in partitions))
-            .selectExpr(*table.columns)
-        )
+        reader = self.spark.read.schema(", ".join(map(" ".join, columns.items())))
+        return reader.option("basePath", root).parquet(*(f"{root}/{name}" for name in partitions))
 
 
 def trim_keys(rows: DataFrame, table: Table) -> DataFrame:

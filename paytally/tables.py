@@ -27,7 +27,7 @@ PADDED_KEYS = (
 )
 
 # Part of the stored layout: a store that holds employees cannot go on with another number.
-EMPLOYEE_BUCKETS = 32
+EMPLOYEE_BUCKETS = 16
 
 _BY_RUN = Slicing("ctrl_idx", "ctrl_idx")
 

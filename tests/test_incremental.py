@@ -105,7 +105,12 @@ def test_hires_are_appended_and_leavers_rewrite_only_their_buckets(office):
     office.put(tables.DETAIL, *detail(*((run, ids[0], {}) for run, ids in listed.items())))
     rosters = (sheet(str(run), "PLANTILLA", roster_cells(*ids), run) for run, ids in listed.items())
     office.put(tables.SHEETS, *sum(rosters, []))
-    assert [load(run) for run in listed] == [0, 1, 1]
+    office.put(tables.TOTALS, total(9, 1, 70))
+    assert [load(1), load(2)] == [0, 1]
+    # New keys come from what was written since the load before, not from all totals.
+    office.spoil("empleados_totales/*/ctrl_idx=1")
+    assert load(3) == 1
+    assert values(office.books.read(tables.TOTALS, [3]), "key_quincena") == [9006]
     master = office.books.read(tables.EMPLOYEES)
     assert values(master, "id_empleado") == [*range(200), 500]
     assert values(master.where("NOT activo"), "id_empleado", "terminated_by") == [(7, 3)]

@@ -2,8 +2,6 @@
 
 from pathlib import Path
 
-import pytest
-
 from paytally import tables
 from paytally.operators import details
 from paytally.operators.payments import join_run_facts
