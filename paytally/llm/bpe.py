@@ -17,6 +17,9 @@ from paytally.llm.merge_rounds import MergeTable
 from paytally.llm.pretokenizer import BYTE_OF_LETTER, Pretokenizer
 from paytally.llm.words import small_batches
 
+# Words, symbols and tokens take some forty times the memory of their text.
+ENCODED_BYTES = 1 << 20
+
 
 class BpeTokenizer:
     """A byte-level BPE model from a tokenizer.json file, with or without marked word ends.
@@ -59,7 +62,7 @@ class BpeTokenizer:
         """
 
         def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in small_batches(batches):
+            for batch in small_batches(batches, most=ENCODED_BYTES):
                 ids = self._encode(batch["text"].to_pylist())
                 columns = {"doc_id": batch["doc_id"], "ids": _pack(ids) if packed else ids}
                 yield pa.record_batch(columns | ({"text": self._decode(ids)} if decoded else {}))

@@ -96,8 +96,10 @@ def find_sorted(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.nd
     return found, places[found]
 
 
-def small_batches(batches: Iterable[pa.RecordBatch], by: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches to at most `BATCH_BYTES` of a text or list column, besides their first row."""
+def small_batches(
+    batches: Iterable[pa.RecordBatch], by: str = "text", most: int | None = None
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches to `most` or `BATCH_BYTES` of a text or list column, besides their first row."""
     for batch in batches:
         column = batch[by]
         if pa.types.is_list(column.type):
@@ -105,7 +107,7 @@ def small_batches(batches: Iterable[pa.RecordBatch], by: str = "text") -> Iterat
         else:
             sizes = pc.binary_length(column)
         ends = np.cumsum(sizes.to_numpy())
-        cuts = np.flatnonzero(np.diff(ends // BATCH_BYTES)) + 1
+        cuts = np.flatnonzero(np.diff(ends // (most or BATCH_BYTES))) + 1
         for start, stop in pairwise([0, *cuts, len(batch)]):
             if stop > start:
                 yield batch.slice(start, stop - start)
