@@ -122,7 +122,7 @@ def _examples(sample: DataFrame, features: np.ndarray) -> DataFrame:
 def _count_holders(examples: DataFrame, size: int) -> np.ndarray:
     """For each label and feature, how many examples have both."""
     counts = examples.select("label", F.explode("active").alias("place")).groupBy("label", "place")
-    labels, places, counts = (column.to_numpy() for column in counts.count().toArrow().columns)
+    labels, places, counts = (c.to_numpy() for c in stage(counts.count()).toArrow().columns)
     holders = np.zeros((2, size), np.int64)
     holders[labels, places] = counts
     return holders
