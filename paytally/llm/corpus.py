@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
+from threading import Lock
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,11 +26,32 @@ _STEP_SETTINGS = {
 }
 
 
+@dataclass
+class _Override:
+    """A session's own settings, and how many blocks of `step_settings` are open on it."""
+
+    before: dict[str, str]
+    blocks: int = 0
+
+
+_overrides: dict[SparkSession, _Override] = {}
+_overrides_lock = Lock()
+
+
 def texts(docs: DataFrame) -> DataFrame:
     """Only `doc_id` and `text`, with null texts made empty."""
     return docs.selectExpr("bigint(doc_id) AS doc_id", "nvl(string(text), '') AS text")
 
 
+def text_version(docs: DataFrame) -> Column:
+    """A number that tells apart the different texts under one `doc_id`.
+
+    If no id repeats it is 0 throughout, which takes next to no room in shuffles and files.
+    """
+    repeated = docs.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL")
+    return F.expr("0L" if repeated.isEmpty() else "xxhash64(nvl(string(text), ''))")
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, and read them from there."""
     with step_settings(rows.sparkSession):
@@ -37,24 +60,43 @@ def stage(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def step_settings(spark: SparkSession) -> Iterator[None]:
-    """Save disk and memory on the writes in this block, and leave the session as it was."""
-    before = {name: spark.conf.get(name) for name in _STEP_SETTINGS}
+    """Save disk and memory on the writes in this block, and leave the session as it was.
+
+    Blocks may overlap, in one thread or several: the last to end restores the settings. Until
+    then they hold for the whole session, which changes no result. A job that must not see them
+    can run in `spark.newSession()`.
+    """
+    with _overrides_lock:
+        if spark not in _overrides:
+            _overrides[spark] = _Override({name: spark.conf.get(name) for name in _STEP_SETTINGS})
+            _configure(spark, _STEP_SETTINGS)
+        _overrides[spark].blocks += 1
     try:
-        for name, value in _STEP_SETTINGS.items():
-            spark.conf.set(name, value)
         yield
     finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+        with _overrides_lock:
+            _overrides[spark].blocks -= 1
+            if not _overrides[spark].blocks:
+                _configure(spark, _overrides.pop(spark).before)
 
 
-def broadcast_if_small(rows: DataFrame, row_bytes: int | str) -> DataFrame:
+def _configure(spark: SparkSession, settings: dict[str, str]) -> None:
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+
+
+def broadcast_if_small(
+    rows: DataFrame, row_bytes: int | str, otherwise: str | None = None
+) -> DataFrame:
     """Mark rows for broadcast if their `row_bytes`, a number or SQL, sum to little enough.
 
-    Otherwise their join shuffles both sides, which often means all texts.
+    Otherwise their join shuffles both sides, which often means all texts. Spark takes exploded rows
+    to be as small as their source and may still broadcast them; a join hint `otherwise` stops that.
     """
     size = rows.agg(F.expr(f"sum({row_bytes})")).first()[0] or 0
-    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
+    if size <= MAX_BROADCAST_BYTES:
+        return F.broadcast(rows)
+    return rows.hint(otherwise) if otherwise else rows
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
