@@ -1,7 +1,8 @@
 """Finding benchmark items inside documents, in DataFrame operations only.
 
 Windows sized to the items slide over every whole document and get a SimHash of their words. A
-multi-index over blocks of the fingerprint finds every item window within a Hamming radius. Each
+multi-index over blocks of the fingerprint finds every item window within a Hamming radius. Its
+keys grow longer with the benchmark and the corpus, which changes the cost and never the finds. Each
 find says where the item would start, and that stretch of exactly the item's length is then
 compared with the item: how much of its weight do the shingles that they share cover?
 """
@@ -14,12 +15,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paytally.llm.corpus import broadcast_if_small, stage, texts
-from paytally.llm.simhash import with_block_keys, with_simhash
+from paytally.llm.corpus import broadcast_if_small, spread, stage, texts
+from paytally.llm.simhash import MultiIndex, with_simhash
 from paytally.operators.joins import lookup
 
 # Longer items are found by any of their windows of this many words, and still compared whole.
 MAX_WINDOW = 63
+# Only for estimating how many windows a corpus has.
+_BYTES_PER_WORD = 6
 
 _WORDS = r"""transform(regexp_extract_all(upper(text), '[\\p{L}\\p{N}\\p{M}]+', 0),
                        word -> xxhash64(word))"""
@@ -111,24 +114,20 @@ def _candidates(
     docs: DataFrame, items: DataFrame, sizes: Sequence[WindowSize], radius: int
 ) -> DataFrame:
     """The item-sized stretches of documents around each window that is near an item's window."""
-    widest = sizes[-1].width
-    width = " ".join(f"WHEN length >= {size.shortest} THEN {size.width}" for size in sizes[::-1])
-    sized_items = items.selectExpr("*", f"CASE {width} END AS width", "1 AS stride")
-    item_windows = _fingerprint_windows(sized_items, widest).selectExpr(
-        "item", "length", "width", "position AS item_position", "fingerprint"
-    )
-    index = with_block_keys(stage(item_windows), "width", radius).selectExpr(
+
+    def windows_per_width() -> float:
+        words = (docs.agg(F.expr("sum(octet_length(text))")).first()[0] or 0) / _BYTES_PER_WORD
+        return sum(words / size.stride for size in sizes) / len(sizes)
+
+    sought = stage(_item_windows(items, sizes))
+    per_width = [count for _, count in sought.groupBy("width").count().collect()]
+    index = MultiIndex.cheapest(radius, per_width, windows_per_width)
+    stored = index.stored_keys(spread(sought, "item", "item_position"), "width").selectExpr(
         "key", "item", "length", "item_position", "fingerprint AS item_fingerprint"
     )
-    all_sizes = ", ".join(f"struct({size.width}, {size.stride})" for size in sizes)
-    sized_docs = (
-        docs.where("doc_id IS NOT NULL")
-        .selectExpr("doc_id", f"{_WORDS} AS words")
-        .selectExpr("*", f"inline(array({all_sizes})) AS (width, stride)")
-    )
     starts = (
-        with_block_keys(_fingerprint_windows(sized_docs, widest), "width")
-        .join(broadcast_if_small(index, row_bytes=64), "key")
+        index.probe_keys(_document_windows(docs, sizes), "width")
+        .join(broadcast_if_small(stored, row_bytes=64, otherwise="merge"), "key")
         .where(f"bit_count(fingerprint ^ item_fingerprint) <= {radius}")
         .groupBy("doc_id")
         .agg(
@@ -146,6 +145,24 @@ def _candidates(
     )
 
 
+def _item_windows(items: DataFrame, sizes: Sequence[WindowSize]) -> DataFrame:
+    width = " ".join(f"WHEN length >= {size.shortest} THEN {size.width}" for size in sizes[::-1])
+    sized = items.selectExpr("*", f"CASE {width} END AS width", "1 AS stride")
+    return _fingerprint_windows(sized, sizes[-1].width).selectExpr(
+        "item", "length", "width", "position AS item_position", "fingerprint"
+    )
+
+
+def _document_windows(docs: DataFrame, sizes: Sequence[WindowSize]) -> DataFrame:
+    all_sizes = ", ".join(f"struct({size.width}, {size.stride})" for size in sizes)
+    sized = (
+        docs.where("doc_id IS NOT NULL")
+        .selectExpr("doc_id", f"{_WORDS} AS words")
+        .selectExpr("*", f"inline(array({all_sizes})) AS (width, stride)")
+    )
+    return _fingerprint_windows(sized, sizes[-1].width)
+
+
 def _fingerprint_windows(rows: DataFrame, widest: int) -> DataFrame:
     """One row per window of `width` of the `words`, every `stride` words."""
     windows = rows.selectExpr(

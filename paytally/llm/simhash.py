@@ -2,12 +2,101 @@
 
 from __future__ import annotations
 
-from itertools import combinations
+from collections.abc import Callable, Sequence
+from itertools import accumulate, combinations
+from math import comb
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-BLOCKS = 4
-BLOCK_BITS = 16
+MOST_BLOCKS = 4
+# Making and shuffling a row costs about as much as comparing this many pairs of fingerprints.
+_ROW_COST = 20
+
+
+class Block(NamedTuple):
+    """The `bits` of a fingerprint from `start` on, indexed with up to `radius` of them flipped."""
+
+    start: int
+    bits: int
+    radius: int
+
+    @property
+    def variants(self) -> int:
+        return sum(comb(self.bits, count) for count in range(self.radius + 1))
+
+    def flips(self) -> list[int]:
+        return [
+            sum(1 << bit for bit in flipped)
+            for count in range(self.radius + 1)
+            for flipped in combinations(range(self.bits), count)
+        ]
+
+
+class MultiIndex:
+    """Keys that any two fingerprints within `radius` bits share (Norouzi et al., CVPR 2012).
+
+    Fingerprints that exceed every block's own radius differ in more than `radius` bits. So any
+    number of `blocks` from 2 to 4 finds the same neighbours. Fewer blocks make longer keys, which
+    meet less often by chance, and a larger index. At radius 7, four blocks store 68 keys per
+    fingerprint and let a random probe meet one in a thousand. Two blocks, each a pair of those,
+    store 10,978 and let it meet one in 390,000.
+    """
+
+    def __init__(self, radius: int, blocks: int = MOST_BLOCKS):
+        if radius < 0 or not 2 <= blocks <= MOST_BLOCKS:
+            raise ValueError(f"need a radius of 0 or more, and 2 to {MOST_BLOCKS} blocks")
+        widths = [(63 + blocks - number) // blocks for number in range(min(blocks, radius + 1))]
+        self.blocks = [
+            Block(start, bits, (radius - number) // blocks)
+            for number, (start, bits) in enumerate(zip(accumulate(widths, initial=0), widths))
+        ]
+
+    @classmethod
+    def cheapest(
+        cls, radius: int, stored: Sequence[int], probes: Callable[[], float]
+    ) -> MultiIndex:
+        """The index that costs least for so many `stored` prints, and `probes()`, in each scope.
+
+        `probes` is called only if chance meetings would outnumber the probes' own keys.
+        """
+        choices = [cls(radius, blocks) for blocks in range(MOST_BLOCKS, 1, -1)]
+        if choices[0].chance * max(stored, default=0) <= MOST_BLOCKS:
+            return choices[0]
+        asked = probes()
+        return min(choices, key=lambda index: sum(index._cost(count, asked) for count in stored))
+
+    @property
+    def chance(self) -> float:
+        """How many keys a probe shares with a stored print on average, if both are random."""
+        return sum(block.variants / 2**block.bits for block in self.blocks)
+
+    def probe_keys(self, rows: DataFrame, scope: str) -> DataFrame:
+        """One row per `key` of `fingerprint`. Only rows of one small integer `scope` can meet."""
+        return rows.selectExpr("*", f"explode({self._keys(scope)}) AS key")
+
+    def stored_keys(self, rows: DataFrame, scope: str) -> DataFrame:
+        """Like `probe_keys`, with all the keys that a neighbour may have in their place."""
+        flips = ", ".join(
+            f"array({', '.join(f'{flip}L' for flip in block.flips())})" for block in self.blocks
+        )
+        return (
+            rows.selectExpr("*", f"posexplode({self._keys(scope)}) AS (_block, _key)")
+            .selectExpr("*", f"explode(array({flips})[_block]) AS _flip")
+            .selectExpr(*rows.columns, "_key ^ _flip AS key")
+        )
+
+    def _keys(self, scope: str) -> str:
+        keys = (
+            f"""shiftleft({scope} * {MOST_BLOCKS}L + {number}, {self.blocks[0].bits})
+                | (shiftright(fingerprint, {block.start}) & {2**block.bits - 1}L)"""
+            for number, block in enumerate(self.blocks)
+        )
+        return f"array({', '.join(keys)})"
+
+    def _cost(self, stored: int, probes: float) -> float:
+        rows = stored * sum(block.variants for block in self.blocks) + probes * len(self.blocks)
+        return rows * _ROW_COST + stored * probes * self.chance
 
 
 def with_simhash(rows: DataFrame, features: str, max_features: int) -> DataFrame:
@@ -39,25 +128,3 @@ def with_simhash(rows: DataFrame, features: str, max_features: int) -> DataFrame
                 terms[digit + 1].append(f"({a} & {b}) | ({c} & ({a} | {b}))")
             terms[digit] += names
     return rows.selectExpr(*kept, f"{terms[-1][0]} AS fingerprint")
-
-
-def with_block_keys(rows: DataFrame, scope: str, radius: int = 0) -> DataFrame:
-    """One row per `key` of the multi-index over `fingerprint` (Norouzi et al., CVPR 2012).
-
-    Fingerprints within `radius` bits differ by at most radius // BLOCKS bits in some block. So
-    they share a key if one side is indexed with `radius` and the other probes with none. Only
-    rows with the same small integer `scope` can meet.
-    """
-    flips = [
-        str(sum(1 << bit for bit in bits))
-        for count in range(radius // BLOCKS + 1)
-        for bits in combinations(range(BLOCK_BITS), count)
-    ]
-    blocks = rows.selectExpr("*", f"explode(sequence(0, {BLOCKS - 1})) AS _block")
-    value = f"shiftright(fingerprint, _block * {BLOCK_BITS}) & {2**BLOCK_BITS - 1}"
-    if len(flips) > 1:
-        blocks = blocks.selectExpr("*", f"explode(array({', '.join(flips)})) AS _flip")
-        value = f"({value}) ^ _flip"
-    return blocks.selectExpr(
-        *rows.columns, f"shiftleft({scope} * {BLOCKS} + _block, {BLOCK_BITS}) | ({value}) AS key"
-    )

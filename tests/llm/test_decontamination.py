@@ -1,11 +1,13 @@
+import itertools
 import math
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from paytally.llm import corpus, decontamination, queries
 from paytally.llm.decontamination import find_leaks, flag_contaminated, window_sizes
-from paytally.llm.simhash import with_block_keys, with_simhash
+from paytally.llm.simhash import MultiIndex, with_simhash
 from tests.llm.support import by_id, documents, prose, with_clashes
 
 
@@ -32,8 +34,8 @@ def test_the_widest_adder_tree_is_small_enough_for_the_jvm_to_compile(spark, cap
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8_000
 
 
-@pytest.mark.parametrize("radius", [3, 7, 9])
-def test_the_blocks_find_every_fingerprint_within_the_radius(spark, rng, radius):
+@pytest.mark.parametrize("radius, blocks", [(3, 4), (7, 4), (9, 4), (1, 4), (7, 3), (7, 2)])
+def test_the_blocks_find_every_fingerprint_within_the_radius(spark, rng, radius, blocks):
     stored = [rng.getrandbits(64) for _ in range(300)]
     probes = [bits ^ sum(1 << b for b in rng.sample(range(64), radius)) for bits in stored]
     index, asked = (
@@ -42,10 +44,40 @@ def test_the_blocks_find_every_fingerprint_within_the_radius(spark, rng, radius)
         )
         for side in (stored, probes)
     )
-    met = with_block_keys(index, "1", radius).join(with_block_keys(asked, "1"), ["key", "n"])
+    keys = MultiIndex(radius, blocks)
+    met = keys.stored_keys(index, "1").join(F.broadcast(keys.probe_keys(asked, "1")), ["key", "n"])
     assert met.select("n").distinct().count() == len(stored)
 
 
+def test_no_spread_of_errors_within_the_radius_escapes_all_blocks():
+    for radius, count in itertools.product(range(12), (2, 3, 4)):
+        blocks = MultiIndex(radius, count).blocks
+        bits = [block.start + bit for block in blocks for bit in range(block.bits)]
+        assert len(set(bits)) == len(bits) and max(bits) < 64
+        assert sum(block.radius + 1 for block in blocks) == radius + 1
+
+
+def test_keys_grow_only_where_benchmark_and_corpus_are_both_large():
+    def key_bits(stored: int, probes) -> int:
+        return MultiIndex.cheapest(7, [stored] * 5, probes).blocks[0].bits
+
+    assert key_bits(200, lambda: pytest.fail("the corpus was measured")) == 16
+    assert [key_bits(20_000, lambda n=n: n) for n in (1e4, 1e7, 1e12)] == [16, 22, 32]
+
+
+def test_longer_keys_find_the_same_leaks_without_a_broadcast(spark, rng, monkeypatch, plans):
+    items = [prose(rng, 20 + n).split() for n in range(8)]
+    copies = [[*prose(rng, 3).split(), *item[:9], "changed", *item[10:]] for item in items]
+    docs = documents(spark, enumerate(map(" ".join, copies)))
+    sought = benchmark(spark, [*enumerate(map(" ".join, items))])
+    expected = sorted(find_leaks(docs, sought).collect())
+    monkeypatch.setattr(MultiIndex, "cheapest", lambda radius, *_: MultiIndex(radius, 2))
+    monkeypatch.setattr(corpus, "MAX_BROADCAST_BYTES", 0)
+    leaks = find_leaks(docs, sought)
+    assert expected and sorted(leaks.collect()) == expected
+    assert "SortMergeJoin [key#" in plans(leaks)
+
+
 @pytest.mark.parametrize("slack", [0, 0.25, 0.5])
 def test_every_copy_of_an_item_holds_a_whole_window(slack):
     sizes = window_sizes(range(1, 127), slack)
