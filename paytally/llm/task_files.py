@@ -15,11 +15,22 @@ from pyarrow import fs
 
 _GZIP = 16 + zlib.MAX_WBITS
 _LEVEL = 4
+# The schemes that tasks can open, each with PyArrow's name for it.
+_SCHEMES = {"file": "file", "hdfs": "hdfs", "viewfs": "viewfs", "s3": "s3", "s3a": "s3", "gs": "gs"}
+
+
+def require_task_access(folder: str) -> None:
+    """Raise ValueError ahead of any work if only Spark's own readers know a URI's scheme."""
+    if folder.split(":", 1)[0] not in _SCHEMES:
+        raise ValueError(
+            f"tasks cannot read byte ranges in {folder}: use a mounted folder or one of the schemes"
+            f" {', '.join(_SCHEMES)}, with credentials that PyArrow finds on the executors"
+        )
 
 
 def _resolve(folder: str) -> tuple[fs.FileSystem, str]:
     scheme, rest = folder.split(":", 1)
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")
+    return fs.FileSystem.from_uri(f"{_SCHEMES[scheme]}:{quote(rest, '/:@')}")
 
 
 class MemberWriter:

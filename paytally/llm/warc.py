@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from paytally.folders import Folder
 from paytally.llm.capture_index import Extent, search_index, write_index
 from paytally.llm.corpus import arrow_schema, broadcast_if_small, spread, stage
-from paytally.llm.task_files import MemberReader, MemberWriter
+from paytally.llm.task_files import MemberReader, MemberWriter, require_task_access
 from paytally.llm.warc_records import format_record, parse_record
 from paytally.llm.words import BATCH_BYTES, batch_of, small_batches
 from paytally.operators.joins import lookup
@@ -32,7 +32,7 @@ class WebArchive:
     """A folder of `.warc.gz` files with their index. It exists once its manifest does."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        root = Folder(spark, folder)
+        root = _archive_folder(spark, folder)
         self._records, self._index = root.path("warc"), root.path("index")
         manifest = json.loads(root.read_text(_MANIFEST))
         self._shards = [Extent(*shard) for shard in manifest["shards"]]
@@ -50,9 +50,10 @@ class WebArchive:
 
         The payload is the html in UTF-8, and empty if that is null. Of equal payloads of at least
         `min_revisit_bytes`, the one with the smallest id is stored and the others revisit it.
-        Repeated rows are each written, and rows without `page_id` always with their payload.
+        Repeated rows are each written, and rows without `page_id` always with their payload. A page
+        of any length is one record. A folder that tasks cannot open raises ValueError at once.
         """
-        root = Folder(pages.sparkSession, folder)
+        root = _archive_folder(pages.sparkSession, folder)
         if root.holds(_MANIFEST):
             raise FileExistsError(f"{folder} already holds an archive")
         date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -99,6 +100,12 @@ class WebArchive:
         return nearby.sortWithinPartitions("place").mapInArrow(read, ddl)
 
 
+def _archive_folder(spark: SparkSession, folder: str) -> Folder:
+    root = Folder(spark, folder)
+    require_task_access(root.uri)
+    return root
+
+
 def _with_revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
     """Only digests are grouped, so a payload that very many pages share gathers nowhere."""
     pages = pages.selectExpr(

@@ -103,3 +103,11 @@ def test_a_record_cut_short_is_refused():
 def test_an_empty_table_gives_an_empty_archive(spark, tmp_path):
     archive = WebArchive.write(pages(spark, []), str(tmp_path))
     assert archive.fetch(archive.lookup(urls(spark, "http://example.org/"))).collect() == []
+
+
+def test_a_scheme_that_only_hadoop_knows_is_refused_before_any_work(spark, configure, tmp_path):
+    configure("fs.madeup.impl", "org.apache.hadoop.fs.viewfs.ViewFileSystemOverloadScheme")
+    configure("fs.viewfs.mounttable.archives.linkFallback", tmp_path.as_uri())
+    with pytest.raises(ValueError, match="byte ranges in madeup://archives/new"):
+        WebArchive.write(pages(spark, [(1, "http://a/", "x")]), "madeup://archives/new")
+    assert not list(tmp_path.iterdir())
