@@ -54,27 +54,29 @@ def find_personal_data(
     takes after its best pattern of `min_confidence` or more, wherever else it is mentioned too.
     Learning ends when nothing is added, or after `max_iterations`, which bounds drift.
 
-    Null and empty texts have no spans. Rows that repeat a `doc_id` are one document and get the
-    same spans. Rows without `doc_id` add evidence, but get only their base spans. An id must not
-    stand for different texts. A very long text is searched in full.
+    Null and empty texts have no spans. Rows that repeat a `doc_id` each get the spans of their own
+    text. Rows without `doc_id` add evidence, but get only their base spans. A very long text is
+    searched in full.
     """
     if max_iterations < 1:
         raise ValueError("max_iterations must be at least 1")
     docs = texts(docs)
-    scanned = stage(map_texts(docs, _scan, _MENTIONS))
-    found = scanned.selectExpr("doc_id", "inline(mentions)")
+    # Texts under one id share their learned spans only if they have the same mentions.
+    document = ["doc_id", "version"]
+    scanned = stage(map_texts(docs, _scan, _MENTIONS).withColumn("version", F.xxhash64("mentions")))
+    found = scanned.selectExpr(*document, "inline(mentions)")
     edges = _graph(docs, found, min_confidence, doubt, min_specificity)
     patterns, instances = _bootstrap(edges, found, min_confidence, max_iterations)
     learned = (
         lookup(found.where("kind IS NULL").drop("kind"), instances, ["instance"], "inner")
-        .groupBy("doc_id")
+        .groupBy(*document)
         .agg(F.expr("collect_set(struct(kind, start, end, true AS learned, confidence)) AS more"))
     )
     base = """transform(filter(mentions, m -> m.kind IS NOT NULL), m -> struct(
         m.kind AS kind, m.start AS start, m.end AS end, false AS learned, 1D AS confidence))"""
     ordered = f"""sort_array(transform(
         {base} || nvl(more, array()), span -> struct({_KIND_ORDER} AS place, span AS span))).span"""
-    documents = lookup(scanned, learned, ["doc_id"]).selectExpr("doc_id", f"{ordered} AS spans")
+    documents = lookup(scanned, learned, document).selectExpr("doc_id", f"{ordered} AS spans")
     return PersonalData(documents, patterns)
 
 

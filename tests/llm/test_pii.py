@@ -2,12 +2,14 @@
 
 import hashlib
 import re
+from collections import Counter, defaultdict
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from paytally.llm import queries
-from paytally.llm.identifiers import base_spans, mentions
+from paytally.llm.identifiers import base_spans, context_patterns, mentions
 from paytally.llm.pattern_counts import count_occurrences
 from paytally.llm.pii import find_personal_data
 from tests.llm.support import by_id, documents, prose
@@ -40,6 +42,36 @@ def plain_spans(text: str) -> list[tuple[str, int, int]]:
     ]
 
 
+def plain_bootstrap(texts: list[str]) -> tuple[dict, dict]:
+    """Patterns and instances with (confidence, kind), once a further turn adds no instance."""
+    known, contexts = {}, defaultdict(list)
+    for text in texts:
+        for kind, start, end in mentions(text):
+            if kind:
+                known[text[start:end].lower()] = 1.0, kind
+            for pattern in context_patterns(text, start, end):
+                contexts[pattern].append(text[start:end].lower())
+    words = "\n".join(" ".join(["", *re.findall(r"[^\W_]+", text.lower()), ""]) for text in texts)
+
+    def occurrences(pattern: str) -> int:
+        return len(re.findall(f" (?={pattern.strip('_ ').replace('_', '[^ ]+')} )", words))
+
+    graph = {p: set(own) for p, own in contexts.items() if len(own) >= 0.05 * occurrences(p)}
+    while True:
+        patterns, before = {}, len(known)
+        for pattern, instances in graph.items():
+            evidence = Counter()
+            for confidence, kind in (known[each] for each in instances if each in known):
+                evidence[kind] += confidence / (len(instances) + 3)
+            if (total := evidence.total()) >= 0.6:
+                [(kind, main)] = evidence.most_common(1)
+                patterns[pattern] = total, kind if 3 * main >= 2 * total else "other"
+        for pattern, vote in patterns.items():
+            known |= {each: max(known.get(each, vote), vote) for each in graph[pattern]}
+        if len(known) == before:
+            return patterns, known
+
+
 @settings(max_examples=1_500, deadline=None)
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join))
 def test_base_spans_are_those_of_the_plain_patterns(text):
@@ -75,6 +107,47 @@ def test_patterns_find_unseen_forms_and_those_teach_new_patterns(spark, rng):
     assert set(by_id(found.patterns, "pattern")) == {"at _", "me at _", "call me at _", "hotline _"}
 
 
+def test_the_bootstrap_reaches_the_plain_fixpoint(spark, rng):
+    phones = [f"+1 555 010 {n:04}" for n in range(60)]
+    mails = [f"u{n}@mail.example" for n in range(12)]
+    codes = [f"ZX-{n:05}" for n in range(50)]
+    # Each of the first three cues is confident only once the one before has been learnt.
+    cues = {
+        "call me at": phones + codes[:14],
+        "hotline": phones[:20] + codes[:20],
+        "pager": phones[:14] + codes[14:23],
+        "contact": phones[:12] + mails + codes[23:26],
+        "invoice": phones[:3] + codes[22:],
+    }
+    texts = [f"{prose(rng, 3)} {cue} {each} {prose(rng, 2)}" for cue in cues for each in cues[cue]]
+    patterns, known = plain_bootstrap(texts)
+    assert "pager _" in patterns and "invoice _" not in patterns
+
+    def approximately(votes: dict) -> dict:
+        return {key: (pytest.approx(confidence), kind) for key, (confidence, kind) in votes.items()}
+
+    found = find_personal_data(documents(spark, enumerate(texts)), max_iterations=10)
+    learnt = {row.pattern: (row.confidence, row.kind) for row in found.patterns.collect()}
+    assert learnt == approximately(patterns)
+    assert approximately(known) == {
+        texts[row.doc_id][span.start : span.end].lower(): (span.confidence, span.kind)
+        for row in found.documents.collect()
+        for span in row.spans
+    }
+
+
+def test_different_and_very_long_texts_under_one_id_get_their_own_spans(spark, rng):
+    long = f"{prose(rng, 50_000)} contact ZX-99120"
+    rows = [(n, f"contact 10.0.0.{n}") for n in range(1, 30)]
+    rows += [(0, long), (0, "contact ZX-1234"), (0, "nothing personal")]
+    found = find_personal_data(documents(spark, rows)).documents.where("doc_id = 0")
+    assert sorted([span[1:3] for span in row.spans] for row in found.collect()) == [
+        [],
+        [(8, 15)],
+        [(len(long) - 8, len(long))],
+    ]
+
+
 def test_a_mixed_cue_is_learnt_but_a_common_word_is_not(spark, rng):
     seeds = [f"u{n}@mail.example" if n % 2 else f"10.0.0.{n}" for n in range(30)]
     texts = [
