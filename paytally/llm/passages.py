@@ -25,16 +25,18 @@ PAGE_WORDS = 512
 MAX_ANCHOR_USES = 256
 
 _CROWDED = 0
-_RUN_COLUMNS = "doc_id long, offset int, first int, last int, anchor long, uses int"
+_STRETCH = ["doc_id", "version", "offset"]
+_RUN_COLUMNS = "doc_id long, version long, offset int, first int, last int, anchor long, uses int"
 
 
 def candidate_passages(docs: DataFrame, window: int) -> DataFrame:
-    """Passages as `doc_id`, `offset` (in words), `home`, `size` and `text` with single spaces.
+    """Passages as `doc_id`, `version`, `offset` (in words), `home`, `size`, single-spaced `text`.
 
-    Each occurrence of a repeated window lies in exactly one passage. Around a crowded anchor, such
-    as a stock phrase in ever different sentences, whole windows serve as anchors instead.
+    `docs` have `doc_id`, `version` and `text`. Each occurrence of a repeated window lies in exactly
+    one passage. Around a crowded anchor, such as a stock phrase in ever different sentences, whole
+    windows serve as anchors instead.
     """
-    whole = docs.where("doc_id IS NOT NULL").selectExpr("doc_id", "0 AS offset", "text")
+    whole = docs.where("doc_id IS NOT NULL").selectExpr("doc_id", "version", "0 AS offset", "text")
     coarse = _narrow(whole, window, window // 3 + 1, f"uses > {MAX_ANCHOR_USES}")
     crowded = coarse.where(f"home = {_CROWDED}").select(*whole.columns)
     return coarse.where(f"home != {_CROWDED}").unionByName(
@@ -49,7 +51,7 @@ def _narrow(stretches: DataFrame, window: int, anchor_words: int, is_crowded: st
 
     runs = stage(stretches.mapInArrow(find_runs, _RUN_COLUMNS))
     # The document decides the high bits, so neighbouring anchors of a copy choose the same one.
-    page = f"shiftleft(xxhash64(doc_id), 24) | (1 + (offset + first) div {PAGE_WORDS})"
+    page = f"shiftleft(xxhash64(doc_id, version), 24) | (1 + (offset + first) div {PAGE_WORDS})"
     homes = (
         runs.groupBy("anchor")
         .agg(F.expr("sum(uses) AS uses"), F.expr(f"min({page}) AS page"))
@@ -58,14 +60,14 @@ def _narrow(stretches: DataFrame, window: int, anchor_words: int, is_crowded: st
     )
     shared = (
         lookup(runs, stage(homes), ["anchor"], "inner")
-        .groupBy("doc_id", "offset")
+        .groupBy(*_STRETCH)
         .agg(F.expr("sort_array(collect_set(struct(first, last, home))) AS runs"))
     )
     return stage(
         map_texts(
-            stretches.join(stage(shared), ["doc_id", "offset"]),
+            stretches.join(stage(shared), _STRETCH),
             lambda batch: _cut(batch, window),
-            "doc_id long, offset int, home long, size int, text string",
+            "doc_id long, version long, offset int, home long, size int, text string",
         )
     )
 
@@ -84,8 +86,7 @@ def _anchor_runs(batch: pa.RecordBatch, window: int, anchor_words: int) -> pa.Re
     rows = rows[first]
     return pa.record_batch(
         {
-            "doc_id": batch["doc_id"].take(rows),
-            "offset": batch["offset"].take(rows),
+            **{name: batch[name].take(rows) for name in _STRETCH},
             "first": (starts[first] - words.offsets[rows]).astype(np.int32),
             "last": (starts[last] - words.offsets[rows]).astype(np.int32),
             "anchor": anchors[first].view(np.int64),
@@ -112,10 +113,11 @@ def _cut(batch: pa.RecordBatch, window: int) -> Iterator[tuple]:
     opens = np.ones(len(rows), bool)
     opens[1:] = (rows[1:] != rows[:-1]) | (home[1:] != home[:-1]) | (first[1:] != last[:-1] + 1)
     series = np.column_stack([rows[opens], first[opens], last[np.roll(opens, -1)], home[opens]])
-    doc_ids, offsets = batch["doc_id"].to_pylist(), batch["offset"].to_pylist()
+    doc_ids, versions, offsets = (batch[name].to_pylist() for name in _STRETCH)
     texts, current, words = batch["text"].cast(pa.binary()), None, []
     for row, start, final, its_home in series.tolist():
         if row != current:
             current, words = row, texts[row].as_py().split()
         passage = words[start : final + window]
-        yield doc_ids[row], offsets[row] + start, its_home, len(passage), b" ".join(passage)
+        place = doc_ids[row], versions[row], offsets[row] + start
+        yield *place, its_home, len(passage), b" ".join(passage)

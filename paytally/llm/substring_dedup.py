@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from paytally.llm.corpus import arrow_schema, map_texts, stage, texts
+from paytally.llm.corpus import arrow_schema, map_texts, stage, text_version, texts
 from paytally.llm.passages import candidate_passages
 from paytally.llm.suffix_automaton import SuffixAutomaton, build_automaton
 from paytally.llm.words import batch_of, small_batches
@@ -43,13 +43,13 @@ def remove_repeated_spans(docs: DataFrame, min_words: int = 35) -> DataFrame:
     All occurrences go, and all are judged on the input. Spans count words from 0, end exclusive,
     and take the white space after them along.
 
-    A null text becomes empty. Rows that repeat a `doc_id` are taken to be copies, and lose their
-    words like any other copies. Rows without `doc_id` take no part and keep their text. An id must
-    not stand for different texts. A very long text is matched in full, by one task.
+    A null text becomes empty. Rows that repeat a `doc_id` are each judged by their own text, so
+    equal ones lose their words like any other copies. Rows without `doc_id` take no part and keep
+    their text. A very long text is matched in full, by one task.
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
-    docs = texts(docs)
+    docs = texts(docs).withColumn("version", text_version(docs))
     passages = candidate_passages(docs, min_words)
     reference = stage(passages.groupBy("home", "size", "text").agg(F.expr("count(*) AS copies")))
     count = math.ceil((reference.agg(F.sum("size")).first()[0] or 1) / SHARD_WORDS)
@@ -102,13 +102,14 @@ def _stream_passages(
             yield doc_id, *_without(text, spans or [])
 
     matches = shards.applyInArrow(match, ddl)
-    places = passages.selectExpr("doc_id", "offset", "left(sha2(text, 256), 32) AS digest")
+    document = ["doc_id", "version"]
+    places = passages.selectExpr(*document, "offset", "left(sha2(text, 256), 32) AS digest")
     spans = (
         lookup(places, matches, ["digest"], "inner")
-        .groupBy("doc_id")
+        .groupBy(*document)
         .agg(F.expr("collect_set(array(offset + start, offset + end)) AS spans"))
     )
-    return map_texts(docs.join(stage(spans), "doc_id", "left"), remove, _RESULT)
+    return map_texts(docs.join(stage(spans), document, "left"), remove, _RESULT)
 
 
 def _automaton_of(shard: pa.Table) -> SuffixAutomaton:

@@ -15,6 +15,7 @@ from paytally.llm.words import batch_of
 # Names that the operators use for their own columns.
 CLASHING = ["words", "line", "key", "score", "n", "class_id", "spans", "size", "host", "rank"]
 CLASHING += ["source_no", "term", "count", "depth", "node", "place", "block", "teaches", "digest"]
+CLASHING += ["version"]
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]) -> DataFrame:

@@ -62,7 +62,7 @@ def test_words_go_as_by_brute_force(spark, rng, either_way, width):
 
 def test_odd_rows(spark, either_way):
     rows = [(1, "x\ny a b c\tz\n"), (2, "a b c"), (3, None), (4, " "), (None, "a b c")]
-    rows += [(5, "p q r")] * 2
+    rows += [(5, "p q r"), (5, "p q r"), (6, "a b c"), (6, "its own words")]
     result = remove_repeated_spans(documents(spark, rows), 3).drop("spans")
     assert sorted(map(tuple, result.collect()), key=str) == [
         (1, "x\ny z\n", 6, 3),
@@ -71,6 +71,8 @@ def test_odd_rows(spark, either_way):
         (4, " ", 0, 0),
         (5, "", 3, 3),
         (5, "", 3, 3),
+        (6, "", 3, 3),
+        (6, "its own words", 3, 0),
         (None, "a b c", 3, 0),
     ]
 
@@ -78,7 +80,8 @@ def test_odd_rows(spark, either_way):
 def test_a_stock_phrase_does_not_gather_its_contexts_in_one_home(spark, rng):
     phrase = prose(rng, 30)
     rows = [(n, f"{prose(rng, 20)} {phrase} {prose(rng, 20)}") for n in range(3_000)]
-    homes = passages.candidate_passages(documents(spark, rows).select("doc_id", "text"), 35)
+    docs = documents(spark, rows).selectExpr("doc_id", "0L AS version", "text")
+    homes = passages.candidate_passages(docs, 35)
     sizes = [row[1] for row in homes.groupBy("home").count().collect()]
     assert max(sizes, default=0) <= 2 * passages.MAX_ANCHOR_USES
 
