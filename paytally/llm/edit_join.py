@@ -133,20 +133,22 @@ def _meetings(keyed: DataFrame, segments: int) -> DataFrame:
 
     A probe for a line's own segment is also its posting, in one `block` of the key's `blocks`.
     """
+    fields = keyed.select("place.*").columns
+    place = ", ".join(fields)
     probes = keyed.selectExpr("crowd", "place.*", "posexplode(keys) AS (number, key)")
     index = (
         probes.where(f"number < {segments}")
         .groupBy("key")
         .agg(
-            F.expr("min(struct(doc_id, line_no, number)) AS first"),
+            F.expr(f"min(struct({place}, number)) AS first"),
             F.expr(f"int(ceil(count(*) / {LINES_PER_BLOCK})) AS blocks"),
         )
     )
-    is_later = "(doc_id, line_no) > (first.doc_id, first.line_no)"
+    is_later = f"({place}) > ({', '.join(f'first.{name}' for name in fields)})"
     hits = stage(lookup(probes, index, ["key"], "inner").where(is_later))
     leaders = hits.select("key", "crowd", "blocks", "first.*").distinct()
-    columns = ["key", "crowd", "blocks", "number", "struct(doc_id, line_no) AS place"]
-    block = f"IF(number < {segments}, pmod(hash(doc_id, line_no), blocks), NULL) AS block"
+    columns = ["key", "crowd", "blocks", "number", f"struct({place}) AS place"]
+    block = f"IF(number < {segments}, pmod(hash({place}), blocks), NULL) AS block"
     return hits.selectExpr(*columns, block, "true AS has_earlier").union(
         leaders.selectExpr(*columns, "0", "false")
     )

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paytally.llm.corpus import broadcast_if_small, stage, texts
+from paytally.llm.corpus import broadcast_if_small, stage, text_version, texts
 from paytally.llm.edit_distance import let
 from paytally.llm.edit_join import Segmentation, near_lines
 from paytally.operators.joins import lookup
@@ -19,6 +19,7 @@ from paytally.operators.joins import lookup
 _LINES = r"split(text, '\n')"
 _PADDING = r"' \t\r'"
 _IDENTITY = ["hash_a", "hash_b"]
+_DOCUMENT = ["doc_id", "version"]
 
 
 def dedup_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 20) -> DataFrame:
@@ -29,13 +30,14 @@ def dedup_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 20) -> Da
     `max_edits` of an earlier one and both have `min_length` characters or more (`n_near`). Lines
     are judged on the input, so the earlier line may itself go. Blank lines always stay.
 
-    There is one row per input row, and a null text becomes empty. Rows that repeat a `doc_id` are
-    one document and get the same result. Rows without `doc_id` take no part and keep their text.
-    An id must not stand for different texts. Lines of any length and number are compared whole.
+    There is one row per input row, and a null text becomes empty. Repeated rows are one document
+    and get the same result; different texts under one `doc_id` are several, in the order of their
+    hashes. Rows without `doc_id` take no part and keep their text. Lines of any length and number
+    are compared whole.
     """
-    docs = texts(docs)
+    docs = texts(docs).withColumn("version", text_version(docs))
     return (
-        docs.join(_repeats(docs, max_edits, min_length), "doc_id", "left")
+        docs.join(_repeats(docs, max_edits, min_length), _DOCUMENT, "left")
         .selectExpr("doc_id", "text", "nvl(exact, array()) AS exact", "nvl(near, array()) AS near")
         .select(
             "doc_id",
@@ -49,10 +51,12 @@ def dedup_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 20) -> Da
 
 def without_repeated_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 20) -> DataFrame:
     """The rows of `docs` with all their columns, and as `text` what `dedup_lines` leaves of it."""
-    repeats = stage(_repeats(texts(docs), max_edits, min_length))
+    version = text_version(docs)
+    repeats = stage(_repeats(texts(docs).withColumn("version", version), max_edits, min_length))
+    same_document = (docs["doc_id"] == repeats["doc_id"]) & (version == repeats["version"])
     gone = F.concat(repeats["exact"], repeats["near"])
     text = _without(F.coalesce(docs["text"], F.lit("")), gone).alias("text")
-    return docs.join(repeats, docs["doc_id"] == repeats["doc_id"], "left").select(
+    return docs.join(repeats, same_document, "left").select(
         *(text if name == "text" else docs[f"`{name}`"] for name in docs.columns)
     )
 
@@ -81,7 +85,7 @@ def _repeats(docs: DataFrame, max_edits: int, min_length: int) -> DataFrame:
         .where("place > earliest")
         .selectExpr("place.*", "true AS is_exact")
         .unionByName(near.selectExpr("place.*", "false AS is_exact"))
-        .groupBy("doc_id")
+        .groupBy(*_DOCUMENT)
         .agg(
             F.expr("collect_set(IF(is_exact, line_no, NULL)) AS exact"),
             F.expr("collect_set(IF(is_exact, NULL, line_no)) AS near"),
@@ -93,21 +97,22 @@ def _lines(docs: DataFrame) -> DataFrame:
     """The lines that are not blank, each with its `place` and a 128-bit identity."""
     return (
         docs.where("doc_id IS NOT NULL")
-        .selectExpr("doc_id", f"posexplode({_LINES}) AS (line_no, raw)")
-        .selectExpr("struct(doc_id, line_no) AS place", f"btrim(raw, {_PADDING}) AS line")
+        .selectExpr(*_DOCUMENT, f"posexplode({_LINES}) AS (line_no, raw)")
+        .selectExpr("struct(doc_id, version, line_no) AS place", f"btrim(raw, {_PADDING}) AS line")
         .where("line != ''")
         .selectExpr("*", "xxhash64(line) AS hash_a", "xxhash64(1, line) AS hash_b", "0 AS crowd")
     )
 
 
 def _read_lines(docs: DataFrame, places: DataFrame) -> DataFrame:
-    wanted = places.groupBy("place.doc_id").agg(F.expr("collect_set(place.line_no) AS wanted"))
+    by_document = places.select("place.*").groupBy(*_DOCUMENT)
+    wanted = by_document.agg(F.expr("collect_set(line_no) AS wanted"))
     return (
-        docs.join(broadcast_if_small(stage(wanted), "48 + 4 * size(wanted)"), "doc_id")
-        .selectExpr("doc_id", "wanted", f"{_LINES} AS lines")
+        docs.join(broadcast_if_small(stage(wanted), "56 + 4 * size(wanted)"), _DOCUMENT)
+        .selectExpr(*_DOCUMENT, "wanted", f"{_LINES} AS lines")
         .selectExpr(
             f"""inline(transform(wanted, n -> struct(
-                    struct(doc_id, n AS line_no) AS place,
+                    struct(doc_id, version, n AS line_no) AS place,
                     btrim(get(lines, n), {_PADDING}) AS line)))"""
         )
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from paytally.llm import edit_join
 from paytally.llm.edit_distance import banded_edit_distance, bigram_parity, parities_allow
-from paytally.llm.line_dedup import dedup_lines
+from paytally.llm.line_dedup import dedup_lines, without_repeated_lines
 from tests.llm.support import by_id, documents, prose
 
 
@@ -116,5 +116,16 @@ def test_odd_rows_and_counts(spark, rng, plans):
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plans(result))
 
 
+@pytest.mark.parametrize("dedup", [dedup_lines, without_repeated_lines])
+def test_different_texts_under_one_id_keep_their_own_lines(spark, rng, dedup):
+    footer, shared, first, second, third = (prose(rng, 5) for _ in range(5))
+    rows = [(1, footer), (2, f"{footer}\n{first}\n{footer}!"), (2, f"{second}\n{footer}\n{third}")]
+    rows += [(2, None), (3, shared), (3, f"{shared} ")]
+    found = dedup(documents(spark, rows)).selectExpr("doc_id", "trim(text)")
+    assert sorted(map(tuple, found.collect())) == sorted(
+        [(1, footer), (2, first), (2, f"{second}\n{third}"), (2, ""), (3, shared), (3, "")]
+    )
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert dedup_lines(documents(spark, [])).collect() == []
