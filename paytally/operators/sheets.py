@@ -39,6 +39,7 @@ CHEQUE_REGISTER = Layout("CHEQUES", first_data_row=2, widths=(8,))
 CHEQUE_LISTING = Layout("LISTADO", first_data_row=6)
 DETAIL_LINES = Layout("DETALLE", first_data_row=2)
 
+STATEMENTS = (DAILY_STATEMENT, MONTHLY_STATEMENT)
 WORKBOOK_LAYOUTS = (
     ROSTER,
     CONTRACTOR_FEES,

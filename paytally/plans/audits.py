@@ -17,7 +17,9 @@ from paytally.operators import (
     statement_audits,
 )
 from paytally.operators.payments import union_payees
+from paytally.operators.sheets import DAILY_STATEMENT, STATEMENTS
 from paytally.operators.statements import daily_movements, monthly_lines, monthly_movements
+from paytally.plans.bookkeeping import staged_sheets
 from paytally.sources.warehouse import Warehouse
 
 
@@ -157,7 +159,7 @@ def statement_coverage(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Show the days that each daily statement covers per account, with gaps and overlaps."""
-    sheets = Warehouse(spark, data_dir, store_dir).read(tables.SHEETS)
+    sheets = staged_sheets(Warehouse(spark, data_dir, store_dir), DAILY_STATEMENT)
     return statement_audits.coverage(daily_movements(sheets))
 
 
@@ -165,7 +167,7 @@ def account_daily_balances(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Show each account's cash position day by day, and what its movements leave unexplained."""
-    sheets = Warehouse(spark, data_dir, store_dir).read(tables.SHEETS)
+    sheets = staged_sheets(Warehouse(spark, data_dir, store_dir), *STATEMENTS)
     return balances.daily_balances(balances.account_movements(sheets))
 
 
@@ -178,5 +180,5 @@ def _payees(books: Warehouse) -> DataFrame:
 
 
 def _statements(books: Warehouse) -> tuple[DataFrame, DataFrame]:
-    sheets = books.read(tables.SHEETS)
+    sheets = staged_sheets(books, *STATEMENTS)
     return daily_movements(sheets), monthly_movements(monthly_lines(sheets))

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from paytally import codes, tables
 from paytally.operators.paths import parse_paths
+from paytally.operators.runs import run_ids
+from paytally.operators.sheets import Layout, rows_of
 from paytally.sources.inbox import Inbox, read_inbox
 from paytally.sources.listing import EVERYWHERE, Places
 from paytally.sources.warehouse import Append, Replace, Warehouse
@@ -32,6 +34,17 @@ def open_inbox(
     return inbox
 
 
+def staged_sheets(books: Warehouse, *layouts: Layout) -> DataFrame:
+    """The staged bank or cheque sheets of some layouts. The slices of others are not opened."""
+    slices = tables.SHEETS.slicing.needed(layout.sheet for layout in layouts)
+    return rows_of(books.read(tables.SHEETS, slices), *layouts)
+
+
+def staged_for_runs(books: Warehouse, runs: DataFrame) -> DataFrame:
+    """The slices of the staged sheets that hold all that was sent for `runs`, and little else."""
+    return books.read(tables.SHEETS, tables.SHEETS.slicing.needed(runs=run_ids(runs)))
+
+
 def incoming_sheets(books: Warehouse, inbox: str | None, places: Places = EVERYWHERE) -> DataFrame:
     """The staged sheets or, given an `inbox`, those of its files at `places`."""
     if not inbox:

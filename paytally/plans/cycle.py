@@ -13,10 +13,10 @@ from paytally import tables
 from paytally.operators import sheets as layouts
 from paytally.operators.calendar import PERIOD, period_name
 from paytally.operators.file_periods import file_periods
-from paytally.operators.runs import PENDING, find_runs
+from paytally.operators.runs import PENDING, find_runs, run_ids
 from paytally.plans import audits, bank, cheque_book, payroll, reconciliation, reports
 from paytally.scratch import temporary_stages
-from paytally.sources.warehouse import Replace, Warehouse
+from paytally.sources.warehouse import Append, Replace, Warehouse
 
 # What a backfill set out to load: files with their layout, and pending runs.
 BACKLOG = tables.Table(
@@ -39,7 +39,8 @@ def replay_full_cycle(
     Payrolls and transfers are loaded period by period, since each sees the staff as the earlier
     ones left it. All cheque registers are imported before any cheque is issued, so that no number
     is used twice and nobody whom an imported cheque paid gets another. Statements come last,
-    in the order of the days that they cover.
+    in the order of the days that they cover. The waiting input is partitioned first, so that each
+    step opens only its own share instead of scanning all staged rows again.
 
     Finished steps are recorded under `name`: calling again with the same name resumes, and a new
     name starts anew. Returns `audits.period_close`, with each period's runs and files.
@@ -47,7 +48,7 @@ def replay_full_cycle(
     books = Warehouse(spark, data_dir, store_dir)
     store_dir = books.store.uri
     if not books.has_batch(name):
-        books.publish(Replace(BACKLOG, _backlog(books)), batch=name)
+        books.publish(Replace(BACKLOG, _backlog(books)), *_partitioned_input(books), batch=name)
     for label, step in _steps(books.read(BACKLOG)):
         mark = f"{name}/{label}"
         if not books.has_batch(mark):
@@ -69,6 +70,12 @@ def _backlog(books: Warehouse) -> DataFrame:
     return files.unionByName(requested, allowMissingColumns=True)
 
 
+def _partitioned_input(books: Warehouse) -> list[Append]:
+    runs = run_ids(find_runs(books.read(tables.RUNS), PENDING))
+    sheets = tables.SHEETS.slicing.needed(tables.BANK_SHEETS, runs)
+    return [*books.partition(tables.SHEETS, sheets), *books.partition(tables.DETAIL, runs)]
+
+
 def _steps(backlog: DataFrame) -> Iterator[tuple[str, Step]]:
     yield from _period_loads(backlog.withColumn("period", F.nvl(period_name(), F.lit(_NO_PERIOD))))
     yield "registers", cheque_book.import_cheques

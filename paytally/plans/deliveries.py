@@ -13,7 +13,13 @@ from paytally import codes, tables
 from paytally.operators.calendar import PERIOD
 from paytally.operators.paths import parse_paths
 from paytally.operators.sheets import rows_of
-from paytally.plans.bookkeeping import FileChoice, log_files, open_inbox, waiting_files
+from paytally.plans.bookkeeping import (
+    FileChoice,
+    log_files,
+    open_inbox,
+    staged_sheets,
+    waiting_files,
+)
 from paytally.plans.file_loads import FileLoad
 from paytally.scratch import materialize
 from paytally.sources.inbox import FILE_KINDS
@@ -83,7 +89,7 @@ def take_delivery(books: Warehouse, kind: str, files: FileChoice, inbox: str | N
         damaged = present.join(found.unreadable, "ruta", "left_semi")
         failures = [failed(damaged, codes.UNREADABLE_FILE)]
     else:
-        sheets = waiting_files(books, rows_of(books.read(tables.SHEETS), layout), kind, files)
+        sheets = waiting_files(books, staged_sheets(books, layout), kind, files)
         present, failures = sheets.select("ruta"), []
     if by_name:
         loaded = books.read(tables.FILE_LOG).where(f"carga_completa AND tipo_carga = '{kind}'")

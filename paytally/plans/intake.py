@@ -9,7 +9,7 @@ from paytally import tables
 from paytally.operators import paths, rosters, sheet_checks
 from paytally.operators.details import detail_lines
 from paytally.operators.runs import PENDING, find_runs
-from paytally.plans.bookkeeping import incoming_sheets, open_inbox
+from paytally.plans.bookkeeping import incoming_sheets, open_inbox, staged_for_runs
 from paytally.plans.summaries import next_number
 from paytally.scratch import materialize, write_and_read
 from paytally.session import together
@@ -61,7 +61,7 @@ def check_roster_ids(spark: SparkSession, data_dir: str, store_dir: str | None =
     """List every employee id that would refuse a pending run, so all can be fixed at once."""
     books = Warehouse(spark, data_dir, store_dir)
     pending = find_runs(books.read(tables.RUNS), PENDING)
-    roster = rosters.Rosters(books.read(tables.SHEETS), pending).rows()
+    roster = rosters.Rosters(staged_for_runs(books, pending), pending).rows()
     return rosters.check_roster_ids(roster, books.read(tables.EMPLOYEES))
 
 

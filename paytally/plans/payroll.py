@@ -134,7 +134,8 @@ def load_contractors(
     """Load and return the fees of pending contractor runs. Odd widths only raise a warning."""
     books = Warehouse(spark, data_dir, store_dir)
     waiting = not_yet_loaded(books, FEES_STEP, choose_runs(books, PENDING, choice))
-    runs, sheets, _ = find_input(books, waiting.where(f"NOT {HAS_ROSTER}"), choice)
+    waiting = waiting.where(f"NOT {HAS_ROSTER}")
+    runs, sheets, _ = find_input(books, waiting, choice, whole_files=True)
     sheets = materialize(contractors.files_of_runs(sheets, runs))
     outcomes = materialize(contractors.judge_contractor_files(runs, sheets))
     accepted = run_ids(outcomes.where("codigoerror = 0"))

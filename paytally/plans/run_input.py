@@ -11,7 +11,7 @@ from paytally import tables
 from paytally.operators import details, paths
 from paytally.operators.calendar import PERIOD, up_to
 from paytally.operators.runs import find_runs, of_runs, run_ids
-from paytally.plans.bookkeeping import choose_files, open_inbox
+from paytally.plans.bookkeeping import choose_files, open_inbox, staged_for_runs
 from paytally.plans.summaries import next_number
 from paytally.scratch import materialize
 from paytally.sources.warehouse import Warehouse
@@ -63,13 +63,19 @@ def named_run(choice: RunChoice) -> tuple[int, str, str] | None:
     return (year, periods[0], run_type) if year and run_type and len(periods) == 1 else None
 
 
-def find_input(books: Warehouse, runs: DataFrame, choice: RunChoice) -> RunInput:
-    """The sheets of `runs`. In an inbox only their folders are listed, and their files opened."""
+def find_input(
+    books: Warehouse, runs: DataFrame, choice: RunChoice, whole_files: bool = False
+) -> RunInput:
+    """The sheets of `runs`. Only their slices are opened, or in an inbox only their folders.
+
+    The rows of one staged file may be marked with several runs, so `whole_files` takes all slices.
+    """
     files, inbox = choice.get("files"), choice.get("inbox")
     if files is not None and not (named_run(choice) or choice.get("runs")):
         raise ValueError("files belong to one run, so give its id, or its year, period and type")
     if not inbox:
-        return RunInput(runs, choose_files(books.read(tables.SHEETS), files), from_inbox=False)
+        staged = books.read(tables.SHEETS) if whole_files else staged_for_runs(books, runs)
+        return RunInput(runs, choose_files(staged, files), from_inbox=False)
 
     def own(rows: DataFrame, owners: DataFrame = runs) -> DataFrame:
         return paths.assign_runs(choose_files(rows, files), owners)

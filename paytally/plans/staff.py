@@ -12,7 +12,7 @@ from paytally import codes, tables
 from paytally.operators import employees, workforce
 from paytally.operators.rosters import HAS_ROSTER, RESTATES_EMPLOYEES, Rosters, judge_rosters
 from paytally.operators.runs import CANCELLED, PENDING, find_runs, live_runs
-from paytally.plans.bookkeeping import log_runs, not_yet_loaded, of_accepted_runs
+from paytally.plans.bookkeeping import log_runs, not_yet_loaded, of_accepted_runs, staged_for_runs
 from paytally.plans.run_changes import PERSONAL_STEP, POSITION_STEP, hire_and_terminate, terminate
 from paytally.plans.run_input import RunChoice, choose_runs, find_input
 from paytally.scratch import materialize
@@ -147,7 +147,7 @@ def _sync(
 
 
 def _rosters(books: Warehouse, runs: DataFrame) -> Rosters:
-    return Rosters(books.read(tables.SHEETS), runs)
+    return Rosters(staged_for_runs(books, runs), runs)
 
 
 def _pending(books: Warehouse, run_type: str | None = None) -> DataFrame:

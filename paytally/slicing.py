@@ -5,7 +5,7 @@ The registry, the calendar or a constant bounds the number of slices, so lists o
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -70,5 +70,25 @@ class ByMonth(Slicing):
         return f"{self._day} BETWEEN {first} AND last_day({last})" if months[0] > 0 else "true"
 
 
+class BySheet(Slicing):
+    """Staged rows by the load that takes them: payroll sheets by run, the `named` ones by name.
+
+    Slice 0 is read by every load. It has the rows whose owner is in doubt, and the first row of
+    each payroll sheet, since a header serves its file whatever run it is marked with.
+    """
+
+    def __init__(self, *named: str):
+        self._named, names = named, ", ".join(map(repr, named))
+        super().__init__(
+            "slice",
+            f"""CASE WHEN hoja NOT IN ({names}) THEN IF(fila > 1, nvl(ctrl_idx, 0), 0)
+                WHEN ctrl_idx IS NULL THEN -array_position(array({names}), hoja) ELSE 0 END""",
+        )
+
+    def needed(self, sheets: Iterable[str] = (), runs: Iterable[int] = ()) -> list[int]:
+        """The slices with all rows of some named `sheets`, and all that was sent for `runs`."""
+        return sorted({0, *runs, *(-1 - self._named.index(sheet) for sheet in sheets)})
+
+
 def _month_of(day: str) -> str:
     return f"year({day}) * 100 + month({day})"

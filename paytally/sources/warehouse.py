@@ -210,6 +210,12 @@ class Warehouse:
         slices = table.slicing.of(touched)
         return [Append(table, update(self.read_as_stored(table, slices)), slices)] if slices else []
 
+    def partition(self, table: Table, slices: Sequence[int]) -> list[Append]:
+        """The change, if any, after which these slices are read without the opening table."""
+        contents = self._contents(table)
+        left = sorted(set(slices) - set(contents.outdated)) if contents.has_opening_rows else []
+        return [Append(table, self.read_as_stored(table, left), left)] if left else []
+
     def publish(
         self,
         *changes: Change,

@@ -10,7 +10,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from paytally.slicing import ByMonth, ByPeriod, Slicing
+from paytally.slicing import ByMonth, ByPeriod, BySheet, Slicing
 
 MONEY = "decimal(18,2)"
 MONEY_SUM = "decimal(28,2)"
@@ -29,6 +29,9 @@ PADDED_KEYS = (
 # Part of the stored layout: a store that holds employees cannot go on with another number.
 EMPLOYEE_BUCKETS = 16
 
+# The sheets of transfer files, daily and monthly statements, cheque registers and cheque listings.
+BANK_SHEETS = ("DISPERSION", "MOVIMIENTOS", "TEXTO", "CHEQUES", "LISTADO")
+
 _BY_RUN = Slicing("ctrl_idx", "ctrl_idx")
 
 
@@ -129,6 +132,7 @@ CONCEPTS = Table(
 SHEETS = Table(
     "hojas",
     {**_text("ruta", "hoja"), "fila": "int", "ctrl_idx": "bigint", "celdas": "array<string>"},
+    slicing=BySheet(*BANK_SHEETS),
 )
 DETAIL = Table(
     "detalle",

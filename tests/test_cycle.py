@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from paytally import tables
@@ -35,6 +37,10 @@ def test_a_stopped_backfill_resumes_to_the_same_books(office, stop_publication):
         office.run(cycle.replay_full_cycle)
     assert len(office.rows(tables.TRANSFERS)) == 1 and office.rows(tables.MOVEMENTS) == []
 
+    # Deliberately corrupted for the test: the backfill has partitioned the input that it needs.
+    for table in (tables.SHEETS, tables.DETAIL):
+        Path(office.data_dir, f"{table.name}.parquet").write_bytes(b"spoilt")
+    assert values(office.books.read(tables.DETAIL, [1]), "fila") == [1, 2]
     closed = office.run(cycle.replay_full_cycle)
     closed = closed.where("runs_live = 1 AND files_loaded = 1")
     figures = ("owed_employees", "transferred", "by_cheque", "unpaid", "linked_deposits")

@@ -55,6 +55,26 @@ def test_statements_and_reports_read_only_their_months(office):
     assert values(report, "bcheque") == ["TRF"]
 
 
+def test_a_load_opens_only_the_staged_sheets_of_its_runs_or_its_kind(office):
+    office.put(tables.RUNS, pending(1), pending(2, "02"))
+    office.put(tables.DETAIL, *detail((1, 7, {})))
+    header, *listed = sheet("first", "PLANTILLA", roster_cells(7), run=1)
+    office.put(
+        tables.SHEETS,
+        header | {"ctrl_idx": 2},
+        *listed,
+        *sheet("second", "PLANTILLA", roster_cells(8), run=2),
+        *sheet("Dispersion/2024/01_a.xlsx", "DISPERSION", [[7, "01", 70, "PAY", "ONE"]]),
+        *sheet("day", "MOVIMIENTOS", daily_cells((1, "2024-01-20", "PLAIN", 5))),
+        *sheet("marked", "MOVIMIENTOS", daily_cells((2, "2024-01-21", "WITH A RUN", 5)), run=2),
+    )
+    office.books.compact(tables.SHEETS)
+    office.spoil("hojas/*/slice=2", "hojas/*/slice=-1")
+    assert values(office.run(payroll.load_totals, runs=[1]), "id_empleado") == [7]
+    office.spoil("hojas/*/slice=1")
+    assert values(office.run(bank.load_short_statement), "concepto") == ["PLAIN", "WITH A RUN"]
+
+
 @pytest.mark.parametrize("by_date, owner", [(False, "a late"), (True, "b early")])
 def test_overlapping_statements_take_turns_by_path_or_by_date(office, by_date, owner):
     shared = (2, "2024-01-20", "BOTH", 5)

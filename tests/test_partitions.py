@@ -78,6 +78,15 @@ def test_compaction_partitions_opening_rows_and_then_merges_only_what_is_scatter
     assert office.files() == before
 
 
+def test_chosen_slices_leave_the_opening_table_once_and_no_row_is_lost(office):
+    office.put(tables.TOTALS, total(1, 1, 5), total(2, 1, 5), total(3, 1, 5))
+    office.books.publish(Append(tables.TOTALS, totals(office.spark, 1, "2")))
+    office.books.publish(*office.books.partition(tables.TOTALS, [2, 3, 4]))
+    assert office.books.partition(tables.TOTALS, [2, 4]) == []
+    assert office.rows(tables.TOTALS, "ctrl_idx") == [1, 2, 2, 3]
+    assert len(office.books.read(tables.TOTALS, [2, 4]).inputFiles()) == 1
+
+
 def test_detail_lines_are_shuffled_once_and_written_to_both_tables_in_one_pass(
     office, configure, written, monkeypatch
 ):
