@@ -5,9 +5,12 @@ The library works in any session; these settings only make it faster or sturdier
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
+from threading import Lock
 from types import ModuleType
 from typing import Any
 
@@ -34,6 +37,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# Per session and set of settings: how many `overriding` blocks are open, and what they restore.
+_open_blocks: Counter[tuple] = Counter()
+_own_values: dict[tuple, dict[str, str]] = {}
+_overriding_lock = Lock()
+
 
 def build_session(
     app_name: str = "paytally", settings: Mapping[str, str] | None = None
@@ -43,6 +51,33 @@ def build_session(
     return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
 
 
+@contextmanager
+def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some of Spark's settings for a block.
+
+    Blocks with the same `settings` may overlap, also across threads; the last to end restores them.
+    """
+
+    def apply(values: Mapping[str, str]) -> None:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+
+    key = spark, frozenset(settings.items())
+    with _overriding_lock:
+        if not _open_blocks[key]:
+            _own_values[key] = {name: spark.conf.get(name) for name in settings}
+            apply(settings)
+        _open_blocks[key] += 1
+    try:
+        yield
+    finally:
+        with _overriding_lock:
+            _open_blocks[key] -= 1
+            if not _open_blocks[key]:
+                del _open_blocks[key]
+                apply(_own_values.pop(key))
+
+
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at once, so that the tail of one does not leave the cluster idle."""
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
