@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
-from threading import Lock
+from contextlib import AbstractContextManager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from paytally.llm.words import BATCH_BYTES, batch_of, small_batches
 from paytally.scratch import materialize
+from paytally.session import overriding
 
 MAX_BROADCAST_BYTES = 64 << 20
 
@@ -26,18 +25,6 @@ _STEP_SETTINGS = {
 }
 
 
-@dataclass
-class _Override:
-    """A session's own settings, and how many blocks of `step_settings` are open on it."""
-
-    before: dict[str, str]
-    blocks: int = 0
-
-
-_overrides: dict[SparkSession, _Override] = {}
-_overrides_lock = Lock()
-
-
 def texts(docs: DataFrame) -> DataFrame:
     """Only `doc_id` and `text`, with null texts made empty."""
     return docs.selectExpr("bigint(doc_id) AS doc_id", "nvl(string(text), '') AS text")
@@ -58,31 +45,13 @@ def stage(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
-@contextmanager
-def step_settings(spark: SparkSession) -> Iterator[None]:
+def step_settings(spark: SparkSession) -> AbstractContextManager[None]:
     """Save disk and memory on the writes in this block, and leave the session as it was.
 
-    Blocks may overlap, in one thread or several: the last to end restores the settings. Until
-    then they hold for the whole session, which changes no result. A job that must not see them
-    can run in `spark.newSession()`.
+    Meanwhile the settings hold for all threads of the session, which changes no result. A job that
+    must not see them can run in `spark.newSession()`.
     """
-    with _overrides_lock:
-        if spark not in _overrides:
-            _overrides[spark] = _Override({name: spark.conf.get(name) for name in _STEP_SETTINGS})
-            _configure(spark, _STEP_SETTINGS)
-        _overrides[spark].blocks += 1
-    try:
-        yield
-    finally:
-        with _overrides_lock:
-            _overrides[spark].blocks -= 1
-            if not _overrides[spark].blocks:
-                _configure(spark, _overrides.pop(spark).before)
-
-
-def _configure(spark: SparkSession, settings: dict[str, str]) -> None:
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+    return overriding(spark, _STEP_SETTINGS)
 
 
 def broadcast_if_small(

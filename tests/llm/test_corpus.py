@@ -1,8 +1,9 @@
 from contextlib import ExitStack
 
 import pytest
+from pyspark import cloudpickle
 
-from paytally.llm.corpus import step_settings
+from paytally.llm.corpus import stage, step_settings
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -22,3 +23,8 @@ def test_a_failed_step_leaves_the_session_as_it_was(spark, configure):
     with pytest.raises(KeyError), step_settings(spark):
         raise KeyError
     assert spark.conf.get(BATCH_SETTING) == "12345"
+
+
+def test_code_that_stages_rows_can_travel_with_a_task_during_a_step(spark):
+    with step_settings(spark):
+        assert callable(cloudpickle.loads(cloudpickle.dumps(stage)))
