@@ -64,8 +64,9 @@ def load_payroll(
         _request_run(books, *named_run(choice))
     found = find_input(books, choose_runs(books, PENDING, choice), choice)
     sent = _typed(books, found)
-    outcomes = _judge(books, sent, strict)
-    books.publish(*_payroll_changes(books, sent, outcomes, stage_detail=found.from_inbox))
+    known = run_changes.staff_around(books, sent.roster)
+    outcomes = _judge(books, sent, known, strict)
+    books.publish(*_payroll_changes(books, sent, known, outcomes, stage_detail=found.from_inbox))
     return outcomes
 
 
@@ -191,7 +192,7 @@ def _typed(books: Warehouse, found: RunInput) -> _Input:
     return _Input(runs, found.sheets, detail, roster_files, roster, totals)
 
 
-def _judge(books: Warehouse, sent: _Input, strict: bool) -> DataFrame:
+def _judge(books: Warehouse, sent: _Input, known: DataFrame, strict: bool) -> DataFrame:
     files = admission.check_files(
         sent.runs, sent.sheets, sent.roster_files, sent.detail, sent.totals
     )
@@ -199,11 +200,11 @@ def _judge(books: Warehouse, sent: _Input, strict: bool) -> DataFrame:
     requests = admission.describe_requests(
         files, live_runs(books.read(tables.RUNS)), books.read(tables.CALENDAR), unlisted
     )
-    return admission.admit_runs(requests, sent.roster, books.read(tables.EMPLOYEES))
+    return admission.admit_runs(requests, sent.roster, known)
 
 
 def _payroll_changes(
-    books: Warehouse, sent: _Input, outcomes: DataFrame, stage_detail: bool
+    books: Warehouse, sent: _Input, known: DataFrame, outcomes: DataFrame, stage_detail: bool
 ) -> Iterator[Change]:
     accepted = run_ids(outcomes.where("codigoerror = 0"))
     runs, sheets, detail, _, roster, totals = (of_runs(rows, accepted) for rows in sent)
@@ -216,9 +217,8 @@ def _payroll_changes(
     # Every table's slices of these runs are replaced, so that rows which a stopped or stepwise
     # load has left do not go live with them.
     def staff() -> list[Change]:
-        hires, changes = run_changes.hire_and_terminate(books, roster, runs, date.today())
-        known = books.read_as_stored(tables.EMPLOYEES).unionByName(hires)
-        changed = employees.diff_fields(known, roster, tables.EMPLOYEE_FIELDS)
+        hires, changes = run_changes.hire_and_terminate(books, roster, runs, date.today(), known)
+        changed = employees.diff_fields(known.unionByName(hires), roster, tables.EMPLOYEE_FIELDS)
         return books.write_all(*changes, Append(tables.CHANGE_LOG, changed, accepted))
 
     def pay() -> list[Change]:

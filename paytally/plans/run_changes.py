@@ -32,14 +32,27 @@ class StaffChanges(NamedTuple):
     changes: list[Append]
 
 
+def staff_around(books: Warehouse, people: DataFrame) -> DataFrame:
+    """The buckets of the master, as stored, that hold the `id_empleado` of `people`."""
+    master = tables.EMPLOYEES
+    buckets = books.slicing(master).of(people) if books.is_partitioned(master) else None
+    return books.read_as_stored(master, buckets)
+
+
 def hire_and_terminate(
-    books: Warehouse, roster: DataFrame, runs: DataFrame, today: date | None
+    books: Warehouse,
+    roster: DataFrame,
+    runs: DataFrame,
+    today: date | None,
+    known: DataFrame | None = None,
 ) -> StaffChanges:
     """Append the roster's new hires, and rewrite only those buckets of the master that lose staff.
 
     Without hires and leavers there is no change. Nobody is terminated if `today` is None.
+    `known` is the `staff_around` the roster, if the caller has read it already.
     """
-    new = tables.EMPLOYEES.conform(employees.new_employees(books.read(tables.EMPLOYEES), roster))
+    known = staff_around(books, roster) if known is None else known
+    new = tables.EMPLOYEES.conform(employees.new_employees(known, roster))
     if today is None:
         hires, changes = materialize(new), []
     else:
@@ -47,16 +60,17 @@ def hire_and_terminate(
         hires, changes = together(
             books.spark,
             lambda: materialize(employees.terminate_employees(new, leaving)),
-            lambda: terminate(books, leaving),
+            lambda: terminate(books, leaving, known),
         )
     if not hires.isEmpty():
         changes.append(Append(tables.EMPLOYEES, hires))
     return StaffChanges(hires, changes)
 
 
-def terminate(books: Warehouse, leavers: DataFrame) -> list[Append]:
+def terminate(books: Warehouse, leavers: DataFrame, known: DataFrame | None = None) -> list[Append]:
     """The change, if any, that deactivates those of `leavers` who are active."""
-    leaving = books.read(tables.EMPLOYEES).where("activo").join(leavers, "id_empleado", "left_semi")
+    known = staff_around(books, leavers) if known is None else known
+    leaving = known.where("activo").join(leavers, "id_empleado", "left_semi")
     update = partial(employees.terminate_employees, leavers=leavers)
     return books.revise(tables.EMPLOYEES, leaving, update)
 

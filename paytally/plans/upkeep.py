@@ -25,8 +25,9 @@ def compact_tables(
     """Partition the opening tables into the store, and merge slices that loads have scattered.
 
     Run it once after taking over the books, so that no later job scans an opening table, and then
-    now and again. Slices that one write made are left alone, so a rerun writes nothing. It takes
-    all tables, or those of the given `names`, and returns the rows in each of their slices.
+    now and again. It also gives the employee master more hash buckets as it grows. Otherwise,
+    slices that one write made are left alone, so a rerun writes nothing. It takes all tables, or
+    those of the given `names`, and returns the rows in each of their slices.
     """
     if unknown := sorted(set(names or ()) - _TABLES.keys()):
         raise ValueError(f"there is no table {', '.join(unknown)}")
@@ -40,7 +41,7 @@ def compact_tables(
     places = (
         books.read_as_stored(table).selectExpr(
             f"'{table.name}' AS table_name",
-            f"bigint({table.slicing.number if table.slicing else 'NULL'}) AS slice",
+            f"bigint({books.slicing(table).number if table.slicing else 'NULL'}) AS slice",
         )
         for table in chosen
     )

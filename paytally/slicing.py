@@ -10,6 +10,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+# Part of the stored layout: a table has this many hash buckets until its manifest says otherwise.
+FIRST_BUCKETS = 16
+MOST_BUCKETS = 16_384
+ROWS_PER_BUCKET = 250_000
+
 
 class Slicing:
     def __init__(self, column: str, number: str):
@@ -32,6 +37,24 @@ class Slicing:
         return "true"
 
 
+class ByHash(Slicing):
+    """By the hash of an integer `key`, so that a few keys lie in a few buckets of a large table."""
+
+    def __init__(self, key: str, buckets: int = FIRST_BUCKETS):
+        self._key, self.buckets = key, buckets
+        super().__init__("bucket", f"pmod(hash(bigint({key})), {buckets})")
+
+    def into(self, buckets: int) -> ByHash:
+        return ByHash(self._key, buckets)
+
+    def buckets_for(self, rows: int) -> int:
+        """Buckets only ever double, so all rewrites of a growing table cost twice the last one."""
+        buckets = self.buckets
+        while rows > buckets * ROWS_PER_BUCKET and buckets < MOST_BUCKETS:
+            buckets *= 2
+        return buckets
+
+
 class ByPeriod(Slicing):
     def __init__(self):
         super().__init__("period", "anio * 100L + nvl(pmod(try_cast(quincena AS int), 100), 0)")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Container, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from paytally.folders import Folder
 
@@ -20,6 +20,8 @@ class Contents:
     has_opening_rows: bool = False
     # The opening rows are not partitioned, so their slices that have been replaced are filtered.
     outdated: list[int] = field(default_factory=list)
+    # How many hash buckets the table has, once it has outgrown its first ones.
+    buckets: int | None = None
 
     def of_slices(self, slices: Container[int]) -> list[str]:
         return [name for name in self.partitions if slice_of(name) in slices]
@@ -28,7 +30,7 @@ class Contents:
         replaced = set(replacing)
         kept = [name for name in self.partitions if slice_of(name) not in replaced]
         outdated = sorted(replaced.union(self.outdated)) if self.has_opening_rows else []
-        return Contents([*kept, *partitions], self.has_opening_rows, outdated)
+        return replace(self, partitions=[*kept, *partitions], outdated=outdated)
 
 
 def slice_of(partition: str) -> int | None:

@@ -26,10 +26,15 @@ from pyspark.sql import functions as F
 from paytally.folders import Folder
 from paytally.functions.text import trimmed_sql
 from paytally.scratch import fresh_folder
-from paytally.session import together
+from paytally.session import overriding, together
+from paytally.slicing import ByHash, Slicing
 from paytally.sources.manifest import Contents, Manifest, slice_of, version_of
 from paytally.tables import PADDED_KEYS, Table
 
+# Each slice opens a file, which takes longer than writing a small one. So small slices are merged
+# only until every core has a task, where Spark would hand a megabyte of them to a single one.
+_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+
 
 @dataclass(frozen=True)
 class Append:
@@ -46,11 +51,12 @@ class Append:
 
 @dataclass(frozen=True)
 class Replace:
-    """Make `rows` the whole content of a table."""
+    """Make `rows` the whole content of a table, and with `buckets`, hash it into so many."""
 
     table: Table
     rows: DataFrame
     clustered: bool = False
+    buckets: int | None = None
 
 
 @dataclass(frozen=True)
@@ -67,7 +73,7 @@ class Written:
 
     def applied_to(self, contents: Contents) -> Contents:
         if isinstance(self.change, Replace):
-            return Contents(self.partitions)
+            return Contents(self.partitions, buckets=self.change.buckets or contents.buckets)
         return contents.extended(self.partitions, self.change.replacing)
 
 
@@ -128,7 +134,7 @@ class Warehouse:
         if not contents.has_opening_rows or slices is not None and outdated.issuperset(slices):
             return self._scan(table, partitions)
         path = self._opening.path(f"{table.name}.parquet")
-        opening, slicing = self.spark.read.schema(table.ddl).parquet(path), table.slicing
+        opening, slicing = self.spark.read.schema(table.ddl).parquet(path), self.slicing(table)
         if slices is not None:
             opening = opening.where(f"{slicing.bounds(slices)} AND {slicing.holds(slices)}")
         if outdated:
@@ -138,6 +144,15 @@ class Warehouse:
         # A join prunes a union only if the partitioned scan comes first.
         return self._scan(table, partitions).union(opening) if partitions else opening
 
+    def slicing(self, table: Table) -> Slicing | None:
+        """How the table is sliced in this store."""
+        stored = self._manifest.tables.get(table.name)
+        return table.slicing.into(stored.buckets) if stored and stored.buckets else table.slicing
+
+    def is_partitioned(self, table: Table) -> bool:
+        """Whether the table has partitions, so that finding the needed slices can spare files."""
+        return bool(self._contents(table).partitions)
+
     def version(self, table: Table) -> int:
         """A number that rises with every write to the table. Its opening rows have 0."""
         return max(map(version_of, self._contents(table).partitions), default=0)
@@ -181,8 +196,10 @@ class Warehouse:
         """Write a change ahead of its publication, so that other changes can be based on it."""
         if isinstance(change, Written):
             return change
-        rows = change.table.conform(change.rows)
-        [partitions] = self._write([change.table], rows, change.clustered)
+        rows, slicing = change.table.conform(change.rows), self.slicing(change.table)
+        if isinstance(change, Replace) and change.buckets:
+            slicing = slicing.into(change.buckets)
+        [partitions] = self._write([change.table], rows, slicing, change.clustered)
         return Written(change, partitions, self._scan)
 
     def write_all(self, *changes: Change) -> list[Written]:
@@ -195,9 +212,10 @@ class Warehouse:
         """In one pass, append clustered `rows` to tables of one `family`, to each its columns."""
         kinds = {name: kind for table in tables for name, kind in table.columns.items()}
         typed = rows.selectExpr(*(f"CAST({name} AS {kind})" for name, kind in kinds.items()))
+        written = self._write(tables, typed, self.slicing(tables[0]), clustered=True)
         return [
             Written(Append(table, rows, replacing), partitions, self._scan)
-            for table, partitions in zip(tables, self._write(tables, typed, clustered=True))
+            for table, partitions in zip(tables, written)
         ]
 
     def revise(
@@ -207,7 +225,7 @@ class Warehouse:
 
         `update` must leave every row in its slice. Publish the change ahead of any new rows.
         """
-        slices = table.slicing.of(touched)
+        slices = self.slicing(table).of(touched)
         return [Append(table, update(self.read_as_stored(table, slices)), slices)] if slices else []
 
     def partition(self, table: Table, slices: Sequence[int]) -> list[Append]:
@@ -242,7 +260,10 @@ class Warehouse:
         return _NewRows(dict(new), self._scan)
 
     def compact(self, *tables: Table) -> None:
-        """Rewrite the slices that several writes have scattered, and partition opening rows."""
+        """Rewrite the slices that several writes have scattered, and partition opening rows.
+
+        A table that has outgrown its hash buckets is dealt into more.
+        """
         changes = []
         for table in tables:
             contents = self._contents(table)
@@ -250,12 +271,19 @@ class Warehouse:
             if not table.slicing:
                 if writes.total() + contents.has_opening_rows > 1:
                     changes.append(Replace(table, self.read_as_stored(table).hint("rebalance")))
-            elif contents.has_opening_rows:
-                changes.append(Replace(table, self.read_as_stored(table)))
+            elif (buckets := self._more_buckets(table)) or contents.has_opening_rows:
+                changes.append(Replace(table, self.read_as_stored(table), buckets=buckets))
             elif scattered := sorted(n for n in writes if writes[n] > 1 and n is not None):
                 changes.append(Append(table, self.read_as_stored(table, scattered), scattered))
         self.publish(*changes)
 
+    def _more_buckets(self, table: Table) -> int | None:
+        slicing = self.slicing(table)
+        if not isinstance(slicing, ByHash):
+            return None
+        needed = slicing.buckets_for(self.read_as_stored(table).count())
+        return needed if needed > slicing.buckets else None
+
     def _commit(
         self, tables: dict[str, Contents], outputs: dict[str, str], batches: dict[str, int]
     ) -> None:
@@ -272,9 +300,11 @@ class Warehouse:
             return self._manifest.tables[table.name]
         return Contents([], bool(self._opening and self._opening.holds(f"{table.name}.parquet")))
 
-    def _write(self, tables: Sequence[Table], rows: DataFrame, clustered: bool) -> list[list[str]]:
+    def _write(
+        self, tables: Sequence[Table], rows: DataFrame, slicing: Slicing | None, clustered: bool
+    ) -> list[list[str]]:
         """Write one table, or several of a family, and return the new partitions of each."""
-        table, slicing = tables[0], tables[0].slicing
+        table = tables[0]
         if slicing:
             rows = rows.withColumn(slicing.column, F.expr(slicing.number))
             # Adaptive execution merges small slices into one task and splits large ones.
@@ -282,9 +312,9 @@ class Warehouse:
         if table.family:
             rows = _once_per_table(rows, tables)
         write = f"write_id={self._manifest.version + 1}-{uuid.uuid4().hex}"
-        rows.write.parquet(
-            self.store.path(f"{table.folder}/{write}"), partitionBy=list(table.partition_columns)
-        )
+        folder = self.store.path(f"{table.folder}/{write}")
+        with overriding(self.spark, _WRITE_SETTINGS if slicing and not clustered else {}):
+            rows.write.parquet(folder, partitionBy=list(table.partition_columns))
         roots = [f"{write}/table={each.name}" if each.family else write for each in tables]
         if not slicing:
             return [[root] for root in roots]

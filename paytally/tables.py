@@ -10,7 +10,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from paytally.slicing import ByMonth, ByPeriod, BySheet, Slicing
+from paytally.slicing import ByHash, ByMonth, ByPeriod, BySheet, Slicing
 
 MONEY = "decimal(18,2)"
 MONEY_SUM = "decimal(28,2)"
@@ -26,9 +26,6 @@ PADDED_KEYS = (
     "num_cuenta",
 )
 
-# Part of the stored layout: a store that holds employees cannot go on with another number.
-EMPLOYEE_BUCKETS = 16
-
 # The sheets of transfer files, daily and monthly statements, cheque registers and cheque listings.
 BANK_SHEETS = ("DISPERSION", "MOVIMIENTOS", "TEXTO", "CHEQUES", "LISTADO")
 
@@ -182,7 +179,7 @@ EMPLOYEES = Table(
         "added_by": "bigint",
         "terminated_by": "bigint",
     },
-    slicing=Slicing("bucket", f"pmod(hash(id_empleado), {EMPLOYEE_BUCKETS})"),
+    slicing=ByHash("id_empleado"),
 )
 CHANGE_LOG = Table(
     "bitacora",
