@@ -4,6 +4,8 @@ A block offers its distinct 64-bit keys in order, cut into one message per shard
 what it was sent and answers each message with bare totals in the same order, so keys travel one way
 only. However common a key is, it is sent once per block. Nearly all counts are small and take one
 byte; the others follow in a column of their own.
+
+Totals can also be kept, as one message per shard, to answer blocks that come later.
 """
 
 from __future__ import annotations
@@ -13,7 +15,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from paytally.llm.corpus import stage
 from paytally.llm.words import sort_hashes
@@ -22,6 +25,8 @@ _ENVELOPE = "block long, topic int, shard int, small binary, large binary"
 MESSAGES = f"{_ENVELOPE}, keys binary"
 
 _LARGE = 255
+# The sender of kept totals.
+_NO_BLOCK = -1
 
 
 class Totals(NamedTuple):
@@ -57,13 +62,57 @@ def answer(messages: DataFrame, shards: int, at_least: int = 0) -> DataFrame:
 
     Each also says for how many distinct keys of its topic and `shard` the total is `positive`.
     """
+    return stage(_replies(messages, shards, at_least))
+
+
+def sum_up(messages: DataFrame, shards: int, at_least: int = 1) -> DataFrame:
+    """Per topic and shard, one message with the totals that reach `at_least`, which is positive."""
+
+    def add(received: pa.Table) -> pa.Table:
+        keys, counts, order, starts = _by_key(received)
+        totals = np.add.reduceat(counts[order], starts)
+        kept = np.flatnonzero(totals >= at_least)
+        bounds = np.array([0, len(kept)])
+        return pa.table(
+            {
+                "block": [_NO_BLOCK],
+                **{name: received[name][:1] for name in ("topic", "shard")},
+                **_packed(totals[kept], bounds),
+                "keys": _cut(keys[order[starts[kept]]], bounds),
+            }
+        )
+
+    return _by_shard(messages, shards).applyInArrow(add, MESSAGES).where("length(small) > 0")
+
+
+def look_up(messages: DataFrame, totals: DataFrame, shards: int, copies: int = 1) -> DataFrame:
+    """Like `answer`, for messages whose counts are 0, from the `totals` that `sum_up` has kept.
+
+    The blocks are dealt over `copies` of each shard, so that few shards can serve many blocks.
+    """
+    asking = messages.withColumn("shard", F.expr(f"shard * {copies} + pmod(hash(block), {copies})"))
+    serving = totals.withColumn(
+        "shard", F.expr(f"explode(sequence(shard * {copies}, (shard + 1) * {copies} - 1))")
+    )
+    replies = _replies(asking.unionByName(serving), shards * copies, at_least=0)
+    return stage(replies.where(F.col("block") != _NO_BLOCK))
+
 
+def count_keys(totals: DataFrame) -> int:
+    """How many keys a result of `sum_up` holds."""
+    return totals.agg(F.expr("nvl(sum(length(small)), 0)")).first()[0]
+
+
+def totals_of(replies: pa.Table, topic: int) -> Totals:
+    """From all replies to one block, the total of each key that it offered on a topic."""
+    own = replies.filter(pc.equal(replies["topic"], topic)).select(["shard", "small", "large"])
+    answers = _unpacked(own.sort_by("shard"))
+    return Totals(answers >> 1, (answers.astype(np.uint8) & 1).view(bool))
+
+
+def _replies(messages: DataFrame, shards: int, at_least: int) -> DataFrame:
     def reply(received: pa.Table) -> pa.Table:
-        counts, sent = _unpacked(received), _joined(received["keys"])
-        keys, key_bytes = np.zeros(len(counts), "<u8"), len(sent) // len(counts)
-        _low_bytes(keys, key_bytes)[:] = np.frombuffer(sent, f"V{key_bytes}")
-        order, is_first = sort_hashes(np.left_shift(keys, 64 - 8 * key_bytes, out=keys))
-        starts = np.flatnonzero(is_first)
+        keys, counts, order, starts = _by_key(received)
         totals = np.add.reduceat(counts[order], starts)
         totals[totals < at_least] = 0
         # The lowest bit of an answer marks the owner.
@@ -78,15 +127,21 @@ def answer(messages: DataFrame, shards: int, at_least: int = 0) -> DataFrame:
             }
         )
 
-    by_shard = messages.repartitionById(shards, "shard").groupBy("shard", "topic")
-    return stage(by_shard.applyInArrow(reply, f"{_ENVELOPE}, positive long"))
+    return _by_shard(messages, shards).applyInArrow(reply, f"{_ENVELOPE}, positive long")
 
 
-def totals_of(replies: pa.Table, topic: int) -> Totals:
-    """From all replies to one block, the total of each key that it offered on a topic."""
-    own = replies.filter(pc.equal(replies["topic"], topic)).select(["shard", "small", "large"])
-    answers = _unpacked(own.sort_by("shard"))
-    return Totals(answers >> 1, (answers.astype(np.uint8) & 1).view(bool))
+def _by_shard(messages: DataFrame, shards: int) -> GroupedData:
+    return messages.repartitionById(shards, "shard").groupBy("shard", "topic")
+
+
+def _by_key(received: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A shard's keys and counts as sent, the order that sorts them, and each key's start in it."""
+    counts, sent = _unpacked(received), _joined(received["keys"])
+    keys = np.frombuffer(sent, f"V{len(sent) // len(counts)}")
+    numbers = np.zeros(len(counts), "<u8")
+    _low_bytes(numbers, keys.itemsize)[:] = keys
+    order, is_first = sort_hashes(np.left_shift(numbers, 64 - 8 * keys.itemsize, out=numbers))
+    return keys, counts, order, np.flatnonzero(is_first)
 
 
 def _low_bytes(keys: np.ndarray, size: int) -> np.ndarray:

@@ -18,14 +18,15 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paytally.llm.backoff_automaton import BackoffAutomaton, arc_counts
-from paytally.llm.corpus import shuffle_partitions, stage
-from paytally.llm.key_totals import MESSAGES, answer, offer, totals_of
+from paytally.llm.corpus import shuffle_partitions, stage, step_settings
+from paytally.llm.key_totals import MESSAGES, answer, count_keys, look_up, offer, sum_up, totals_of
 from paytally.llm.ngrams import Grams, Tape
 from paytally.llm.words import filled, hash_words, reuse_freed_memory, small_batches
+from paytally.scratch import write_and_read
 
 TOKENS_PER_BLOCK = 1_000_000
 KEYS_PER_SHARD = 1_000_000
@@ -56,48 +57,149 @@ def score_texts(
     which `learn_from` is null is not learnt from. With nothing to learn from, all scores are 0. A
     very long text is a block of its own, read in full. An empty table gives no rows.
     """
-    discount = Fraction(discount).limit_denominator(100)
-    if order < 1 or min_count < 1 or not 0 < discount < min_count:
-        raise ValueError("order and min_count must be positive, and discount between 0 and that")
-    rows = docs.select(
-        F.expr("bigint(doc_id) AS doc_id"),
-        F.nvl(F.lit(learn_from), F.lit(False)).alias("teaches"),
-        F.expr("nvl(string(text), '') AS text"),
-    )
-    blocks = stage(
-        rows.mapInArrow(_cut_blocks, _BLOCKS).withColumn("block", F.monotonically_increasing_id())
-    )
-    sizes = blocks.selectExpr("count(*)", "nvl(sum(tokens), 0)", "nvl(sum(train_tokens), 0)")
-    n_blocks, tokens, train_tokens = sizes.first()
-    shards = max(math.ceil(tokens / KEYS_PER_SHARD), min(n_blocks, shuffle_partitions(docs)), 1)
-    model = _Model(order, discount, shards)
-
-    # One length at a time, and the largest first, keeps the peak of shuffle files low.
-    counts = [
-        answer(
-            blocks.mapInArrow(partial(model.offer_counts, length=length), MESSAGES),
-            shards,
-            at_least=min_count if length > 1 else 0,
-        )
-        for length in range(order, 0, -1)
-    ]
+    exact_discount = _checked_discount(order, discount, min_count)
+    blocks = _Blocks.of(docs, learn_from)
+    model = _Model(order, exact_discount, blocks.tasks())
+    counts = _exchange_counts(blocks, model, min_count)
     known = counts[-1].select("shard", "positive").distinct()
     vocabulary = known.agg(F.expr("nvl(sum(positive), 0)")).first()[0]
+    arcs = blocks.with_replies(counts, model.offer_arcs, MESSAGES)
+    taken = [answer(arcs, model.shards)] if order > 1 else []
+    return _scores(blocks, model, counts + taken, blocks.train_tokens, vocabulary)
 
-    def with_replies(replies: list[DataFrame], work: Callable, ddl: str) -> DataFrame:
-        own, answered = (
-            side.repartition(max(n_blocks, 1), "block").groupBy("block")
-            for side in (blocks, reduce(DataFrame.union, replies))
+
+class LanguageModel:
+    """The model of `score_texts` in a shared folder, to be learnt once and score later corpora.
+
+    It holds the sharded counts of its arcs, and per state how much of its count they take. Scoring
+    reads no training text, and brings together no more than one shard of the model.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        """Open what `fit` has stored. A folder whose fitting did not finish cannot be opened."""
+        self.summary = spark.read.parquet(f"{folder}/summary").first()
+        self._totals = spark.read.schema(MESSAGES).parquet(f"{folder}/totals")
+        self._model = _Model(
+            self.summary.order, Fraction(self.summary.discount), self.summary.shards
         )
-        return own.cogroup(answered).applyInArrow(lambda block, got: work(block, got), ddl)
 
-    taken = [answer(with_replies(counts, model.offer_arcs, MESSAGES), shards)] if order > 1 else []
+    @classmethod
+    def fit(
+        cls,
+        docs: DataFrame,
+        folder: str,
+        order: int = 3,
+        discount: float = 0.75,
+        min_count: int = 2,
+    ) -> LanguageModel:
+        """Learn from all `docs`, as `score_texts` does, into a folder that holds no model yet."""
+        spark, exact_discount = docs.sparkSession, _checked_discount(order, discount, min_count)
+        blocks = _Blocks.of(docs, learn_from=True)
+        model = _Model(order, exact_discount, blocks.tasks())
+
+        def keep(topic: int, messages: DataFrame, at_least: int = 1) -> DataFrame:
+            totals = sum_up(messages, model.shards, at_least).drop("topic")
+            with step_settings(spark):
+                return write_and_read(totals, f"{folder}/totals/topic={topic}")
+
+        words = keep(1, blocks.offers(model, 1))
+        for length in range(2, order + 1):
+            keep(length, blocks.offers(model, length), min_count)
+        if order > 1:
+            counts = _exchange_counts(blocks, model, min_count)
+            arcs = stage(blocks.with_replies(counts, model.offer_arcs, MESSAGES))
+            for length in range(1, order):
+                keep(-length, arcs.where(F.col("topic") == -length))
+        summary = {
+            "order": order,
+            "discount": str(exact_discount),
+            "min_count": min_count,
+            "shards": model.shards,
+            "train_tokens": blocks.train_tokens,
+            "vocabulary": count_keys(words),
+        }
+        columns = (F.lit(value).alias(name) for name, value in summary.items())
+        spark.range(1, numPartitions=1).select(*columns).write.parquet(f"{folder}/summary")
+        return cls(spark, folder)
+
+    def score(self, docs: DataFrame) -> DataFrame:
+        """What `score_texts` gives for rows that are not learnt from, odd rows included."""
+        blocks, model = _Blocks.of(docs, learn_from=False), self._model
+        copies = math.ceil(blocks.tasks() / model.shards)
+
+        def ask(messages: DataFrame, topics: str) -> DataFrame:
+            return look_up(messages, self._totals.where(topics), model.shards, copies)
+
+        lengths = range(1, model.order + 1)
+        counts = [ask(blocks.offers(model, length), f"topic = {length}") for length in lengths]
+        states = blocks.with_replies(counts, model.offer_states, MESSAGES)
+        taken = [ask(states, "topic < 0")] if model.order > 1 else []
+        return _scores(
+            blocks, model, counts + taken, self.summary.train_tokens, self.summary.vocabulary
+        )
+
+
+def _checked_discount(order: int, discount: float, min_count: int) -> Fraction:
+    exact = Fraction(discount).limit_denominator(100)
+    if order < 1 or min_count < 1 or not 0 < exact < min_count:
+        raise ValueError("order and min_count must be positive, and discount between 0 and that")
+    return exact
+
+
+def _exchange_counts(blocks: _Blocks, model: _Model, min_count: int) -> list[DataFrame]:
+    """One length at a time, and the largest first, keeps the peak of shuffle files low."""
+    return [
+        answer(blocks.offers(model, length), model.shards, at_least=min_count if length > 1 else 0)
+        for length in range(model.order, 0, -1)
+    ]
+
+
+def _scores(
+    blocks: _Blocks, model: _Model, replies: list[DataFrame], train_tokens: int, vocabulary: int
+) -> DataFrame:
     score = partial(model.score, smoothed_tokens=train_tokens + vocabulary + 1)
-    return stage(with_replies(counts + taken, score, _SCORES)).selectExpr(
+    return stage(blocks.with_replies(replies, score, _SCORES)).selectExpr(
         "doc_id", "n_tokens", "n_known", f"{train_tokens}L AS train_tokens", "base_score", "score"
     )
 
 
+@dataclass(frozen=True)
+class _Blocks:
+    """A corpus as stored blocks of tokens."""
+
+    rows: DataFrame
+    count: int
+    tokens: int
+    train_tokens: int
+
+    @classmethod
+    def of(cls, docs: DataFrame, learn_from: Column | bool) -> _Blocks:
+        texts = docs.select(
+            F.expr("bigint(doc_id) AS doc_id"),
+            F.nvl(F.lit(learn_from), F.lit(False)).alias("teaches"),
+            F.expr("nvl(string(text), '') AS text"),
+        )
+        cut = texts.mapInArrow(_cut_blocks, _BLOCKS)
+        rows = stage(cut.withColumn("block", F.monotonically_increasing_id()))
+        sizes = rows.selectExpr("count(*)", "nvl(sum(tokens), 0)", "nvl(sum(train_tokens), 0)")
+        return cls(rows, *sizes.first())
+
+    def tasks(self) -> int:
+        """Over how many tasks the blocks' keys are dealt."""
+        busy = min(self.count, shuffle_partitions(self.rows))
+        return max(math.ceil(self.tokens / KEYS_PER_SHARD), busy, 1)
+
+    def offers(self, model: _Model, length: int) -> DataFrame:
+        return self.rows.mapInArrow(partial(model.offer_counts, length=length), MESSAGES)
+
+    def with_replies(self, replies: list[DataFrame], work: Callable, ddl: str) -> DataFrame:
+        own, answered = (
+            side.repartition(max(self.count, 1), "block").groupBy("block")
+            for side in (self.rows, reduce(DataFrame.union, replies))
+        )
+        return own.cogroup(answered).applyInArrow(lambda block, got: work(block, got), ddl)
+
+
 def _cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     reuse_freed_memory()
     parts = (
@@ -147,6 +249,14 @@ class _Model:
             messages.append(self._offer(block, -length, own.keys[own.is_state], taken))
         return pa.concat_tables(messages)
 
+    def offer_states(self, block: pa.Table, replies: pa.Table) -> pa.Table:
+        """Like `offer_arcs`, for a block that only asks and adds nothing."""
+        states = (own.keys[own.is_state] for own in self._grams(_tape(block), replies)[:-1])
+        return pa.concat_tables(
+            self._offer(block, -length, keys, np.zeros(len(keys), np.int64))
+            for length, keys in enumerate(states, 1)
+        )
+
     def score(self, block: pa.Table, replies: pa.Table, smoothed_tokens: int) -> pa.Table:
         tape = _tape(block)
         grams = self._grams(tape, replies)

@@ -2,10 +2,12 @@ import math
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from paytally.llm import lm_scoring, queries, words
-from paytally.llm.lm_scoring import score_texts
+from paytally.llm import key_totals, lm_scoring, queries, words
+from paytally.llm.lm_scoring import LanguageModel, score_texts
+from paytally.scratch import temporary_stages
 from tests.llm.support import documents
 
 EDGE, UNSEEN = object(), object()
@@ -75,6 +77,49 @@ def test_scores_equal_the_recursive_definition(spark, rows, monkeypatch, order,
     assert sorted(map(tuple, found.collect())) == [pytest.approx(row, rel=1e-9) for row in expected]
 
 
+@pytest.mark.parametrize("order, min_count, block", [(3, 2, 150), (1, 2, 900)])
+def test_a_stored_model_scores_other_texts_by_the_definition(
+    spark, rows, monkeypatch, tmp_path, order, min_count, block
+):
+    monkeypatch.setattr(words, "BATCH_BYTES", 300)
+    monkeypatch.setattr(lm_scoring, "TOKENS_PER_BLOCK", block)
+    training = [row for row in rows if row[0] % 4]
+    with temporary_stages(spark):
+        LanguageModel.fit(documents(spark, training), str(tmp_path), order, 0.75, min_count)
+    found = LanguageModel(spark, str(tmp_path)).score(documents(spark, rows))
+    model = PlainModel([text for _, text in training], order, min_count)
+    expected = sorted(model.row(*row) for row in rows)
+    assert sorted(map(tuple, found.collect())) == [pytest.approx(row, rel=1e-9) for row in expected]
+
+
+def test_a_small_model_serves_a_large_corpus_from_many_tasks(spark, rows, monkeypatch, tmp_path):
+    text = "the cat sat, the cat"
+    stored = LanguageModel.fit(documents(spark, [(1, text)]), str(tmp_path))
+    monkeypatch.setattr(words, "BATCH_BYTES", 300)
+    monkeypatch.setattr(lm_scoring, "TOKENS_PER_BLOCK", 300)
+    tasks = []
+
+    def look_up(*arguments):
+        replies = key_totals.look_up(*arguments)
+        tasks.append(replies.select("shard").distinct().count())
+        return replies
+
+    monkeypatch.setattr(lm_scoring, "look_up", look_up)
+    found = sorted(map(tuple, stored.score(documents(spark, rows)).collect()))
+    expected = sorted(PlainModel([text], 3, 2).row(*row) for row in rows)
+    assert found == [pytest.approx(row, rel=1e-9) for row in expected]
+    assert stored.summary.shards == 1 and min(tasks) > 2
+
+
+def test_a_model_of_nothing_scores_zero_and_is_never_overwritten(spark, tmp_path):
+    stored = LanguageModel.fit(documents(spark, []), str(tmp_path), order=2)
+    found = stored.score(documents(spark, [(None, "a b"), (1, None)]))
+    assert set(found.collect()) == {(None, 3, 0, 0, 0, 0), (1, 1, 0, 0, 0, 0)}
+    assert stored.score(documents(spark, [])).collect() == []
+    with pytest.raises(AnalysisException, match="already exists"):
+        LanguageModel.fit(documents(spark, [(1, "words")]), str(tmp_path))
+
+
 def test_the_definition_is_a_probability_distribution(rows):
     model = PlainModel([text for _, text in rows], order=3, min_count=2)
     for context in list(model.following)[:40]:
