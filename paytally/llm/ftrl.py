@@ -43,7 +43,7 @@ class Ftrl:
     Its learning rate is alpha / (beta + sqrt(n)), and its weight is exactly zero while |z| <= l1.
     """
 
-    alpha: float = 3.0
+    alpha: float = 1.5
     beta: float = 1.0
     l1: float = 0.3
     l2: float = 0.01
