@@ -59,6 +59,14 @@ def test_small_slices_get_one_file_and_a_large_one_many(office, configure):
     assert office.books.read(tables.TOTALS, [-7]).count() == 90_000
 
 
+def test_small_slices_are_written_side_by_side_into_one_file_each(office, configure):
+    configure("spark.sql.adaptive.coalescePartitions.minPartitionNum", "4")
+    office.books.publish(Append(tables.TOTALS, totals(office.spark, 20_000, "id % 12")))
+    files = office.files("*/*/ctrl_idx=*")
+    tasks = {path.name.split("-")[1] for path in files}
+    assert len(files) == 12 and len(tasks) > 1
+
+
 def test_compaction_partitions_opening_rows_and_then_merges_only_what_is_scattered(office):
     def compact():
         return office.run(upkeep.compact_tables, names=["empleados_totales", "nomina_idx"])
