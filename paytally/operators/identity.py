@@ -52,12 +52,15 @@ def linked_identity_groups(employees: DataFrame, transfers: DataFrame) -> DataFr
 
 
 def match_transfer_names(transfers: DataFrame, employees: DataFrame, fees: DataFrame) -> DataFrame:
-    """For transfers with an unknown id, the employees whose name is closest, within two edits."""
+    """For transfers with an unknown id, the employees whose name is closest, within two edits.
+
+    Ids and names grow with the staff and look small in Parquet, so no join broadcasts them.
+    """
     known_ids = employees.select("id_empleado").unionByName(
         conform_contractors(fees).select("id_empleado").distinct()
     )
     strangers = materialize(
-        transfers.join(known_ids, "id_empleado", "left_anti")
+        transfers.join(known_ids.hint("merge"), "id_empleado", "left_anti")
         .select("id", comparable_name("emp_nombre").alias("sought"))
     )
     full_name = F.concat_ws(" ", "apellido_1", "apellido_2", "nombre")
@@ -71,10 +74,10 @@ def match_transfer_names(transfers: DataFrame, employees: DataFrame, fees: DataF
         namesakes.selectExpr("known AS text").where("text != ''"),
     )
     closest = (
-        pairs.join(namesakes, "known")
+        pairs.join(namesakes.hint("merge"), "known")
         .groupBy("sought", "distance")
         .agg(F.expr("min(id_empleado) AS id_empleado"), F.expr("sum(candidates) AS candidates"))
         .groupBy("sought")
         .agg(F.expr("min_by(struct(id_empleado, distance, candidates), distance) AS best"))
     )
-    return lookup(strangers, closest, ["sought"], "inner").select("id", "best.*")
+    return lookup(strangers, closest.hint("merge"), ["sought"], "inner").select("id", "best.*")

@@ -50,10 +50,11 @@ def close_pairs(sought: DataFrame, known: DataFrame, crowded: int = CROWDED) ->
             .count()
             .where(f"count > {crowded}")
         )
+        # Spark takes the filed rows to be as few as their texts, and would broadcast them.
         candidates.append(
             known.join(crowds, "bucket", "left_anti")
             .selectExpr("bucket", "text AS known")
-            .join(sought.selectExpr("bucket", "text AS sought"), "bucket")
+            .join(sought.selectExpr("bucket", "text AS sought").hint("merge"), "bucket")
         )
         if crowds.isEmpty():
             break

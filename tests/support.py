@@ -128,6 +128,21 @@ def files_read(rows: DataFrame, folder: str) -> int:
     return opened
 
 
+def broadcast_plans(*frames: DataFrame) -> list[str]:
+    """The plans of all that Spark sets out to broadcast for these queries."""
+    waiting = [rows._jdf.queryExecution().executedPlan() for rows in frames]
+    found = []
+    while waiting:
+        node = waiting.pop()
+        kind, children = node.getClass().getSimpleName(), node.children()
+        waiting += [children.apply(n) for n in range(children.size())]
+        if kind == "AdaptiveSparkPlanExec":
+            waiting.append(node.initialPlan())
+        elif kind == "BroadcastExchangeExec":
+            found.append(node.toString())
+    return found
+
+
 def values(rows: DataFrame, *columns: str) -> list:
     """The given columns as sorted tuples with nulls first, or as plain values if there is one."""
     found = [tuple(row) for row in rows.selectExpr(*(columns or ("*",))).collect()]
