@@ -13,6 +13,7 @@ from paytally.operators.calendar import PERIOD, assign_period
 from paytally.operators.details import line_sides
 from paytally.operators.joins import lookup
 from paytally.operators.payments import by_paid_period, join_run_facts, payees_without_transfer
+from paytally.task_sizes import tasks_for
 
 
 def with_subtotals(
@@ -66,18 +67,25 @@ def budget_concepts(detail: DataFrame, runs: DataFrame, catalog: DataFrame) -> D
     """Earnings and deductions of each period, per budget programme and concept.
 
     Distinct employees are counted exactly as bits, 64 ids to a word, so that neighbouring ids
-    merge before the shuffle. `count(DISTINCT)` would ship a row for each.
+    share a group. There are still about as many groups as lines, so the lines are first dealt by
+    period and word to tasks of a fixed size, each of which finishes its own words.
     """
+    # A line without an employee sets no bit, so any word will do for it.
+    lines = (
+        join_run_facts(detail, runs)
+        .withColumn("word", F.expr("shiftright(nvl(id_empleado, fila), 6)"))
+        .repartition(tasks_for(detail), *PERIOD, "word")
+    )
+    sides = line_sides(lines, *PERIOD, "word", "id_programa", "id_empleado")
+    # Grouping sets would shuffle the entries again, so each is repeated for its subtotals here.
     entries = (
-        line_sides(join_run_facts(detail, runs), *PERIOD, "id_programa", "id_empleado")
-        .where("valor IS NOT NULL")
-        .withColumn("word", F.shiftright("id_empleado", 6))
+        sides.where("valor IS NOT NULL")
+        .selectExpr("*", "explode(array(0, 1, 2)) AS level")
+        .withColumn("id_programa", F.expr("IF(level < 2, id_programa, NULL)"))
+        .withColumn("id_concepto", F.expr("IF(level < 1, id_concepto, NULL)"))
     )
     nested = ["id_programa", "id_concepto"]
-    words = with_subtotals(
-        entries,
-        [*PERIOD, "side", "word"],
-        nested,
+    words = entries.groupBy(*PERIOD, "side", "word", "level", *nested).agg(
         F.expr("count(*) AS entries"),
         F.expr("bit_or(shiftleft(1L, int(id_empleado & 63))) AS bits"),
         F.expr("sum(valor) AS amount"),
