@@ -2,7 +2,7 @@
 
 from pathlib import Path
 
-from paytally import tables
+from paytally import tables, task_sizes
 from paytally.operators import details
 from paytally.operators.payments import join_run_facts
 from paytally.operators.runs import live_runs, of_runs
@@ -86,6 +86,17 @@ def test_compaction_partitions_opening_rows_and_then_merges_only_what_is_scatter
     assert office.files() == before
 
 
+def test_compaction_spreads_a_run_that_lies_in_one_opening_file(office, configure, monkeypatch):
+    monkeypatch.setattr(task_sizes, "BYTES_PER_TASK", 100_000)
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "200k")
+    configure("parquet.block.size", "20000")
+    opening = tables.TOTALS.conform(totals(office.spark, 100_000, "7")).coalesce(1)
+    opening.write.parquet(f"{office.data_dir}/empleados_totales.parquet")
+    compacted = office.run(upkeep.compact_tables, names=["empleados_totales"])
+    assert_rows(compacted, "empleados_totales 7 100000")
+    assert len(office.files("*/*/ctrl_idx=7")) >= 4
+
+
 def test_chosen_slices_leave_the_opening_table_once_and_no_row_is_lost(office):
     office.put(tables.TOTALS, total(1, 1, 5), total(2, 1, 5), total(3, 1, 5))
     office.books.publish(Append(tables.TOTALS, totals(office.spark, 1, "2")))
