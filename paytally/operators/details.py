@@ -58,6 +58,7 @@ def attach_period_key(detail: DataFrame, totals: DataFrame) -> DataFrame:
 
     The one shuffle of the lines serves both the join and their storage. It deals them out by run,
     and a large run by row number, so no employee can be hot. Keys go wherever they are needed.
+    A task holds only its keys, and its lines stream past them.
     """
     sizes = dict(detail.groupBy("ctrl_idx").count().collect())
     task, tasks = _deal_runs(sizes, detail.sparkSession.sparkContext.defaultParallelism)
@@ -72,7 +73,7 @@ def attach_period_key(detail: DataFrame, totals: DataFrame) -> DataFrame:
         .agg(F.expr("min(key_quincena) AS key_quincena"))
     )
     typed = cast_to_schema(lines.repartitionById(tasks, "task"), LINE_DATES)
-    keyed = typed.join(keys, ["task", *PAYEE], "left")
+    keyed = typed.join(keys.hint("shuffle_hash"), ["task", *PAYEE], "left")
     return keyed.select(*(EARNINGS.columns | DEDUCTIONS.columns))
 
 
