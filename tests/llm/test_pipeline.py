@@ -37,7 +37,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, rng, tmp_path)
     )
 
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    lost = [{*range(20), None}, {101, 106, 107}, {102, 109}, {105}]
+    lost = [{*range(20), None}, {101, 106, 107}, {102}, {105}]
     for (_, apply), expected in zip(corpus_pipeline.STAGES, lost):
         before, docs = docs, stage(apply(spark, docs, folder))
         assert docs.dtypes == before.dtypes
@@ -68,5 +68,19 @@ def test_each_stage_alone_on_null_empty_repeated_and_long_rows(spark, rng, tmp_p
     assert [row.doc_id for row in result.orderBy("doc_id").collect()] == kept
 
 
+def test_near_dedup_judges_the_texts_that_line_dedup_left(spark, rng, tmp_path):
+    menu, other_menu = ("\n".join(prose(rng, 15) for _ in range(60)) for _ in range(2))
+    essay = prose(rng, 200)
+    # 1 and 2 share only a menu. 4 and 5 resemble each other only without their menus.
+    texts = [(1, f"{menu}\n{prose(rng, 15)}"), (2, f"{menu}\n{prose(rng, 15)}"), (3, other_menu)]
+    texts += [(4, f"{menu}\n{essay}"), (5, f"{other_menu}\n{essay} {prose(rng, 3)}")]
+    texts += [(n, prose(rng, 30)) for n in range(6, 100)]
+    folder = write_tables(spark, tmp_path, texts, [], [])
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    cleaned = stage(stages.drop_repeated_lines(spark, docs, folder))
+    kept = stages.drop_near_duplicates(spark, cleaned, folder)
+    assert set(by_id(docs)) - set(by_id(kept)) == {5}
+
+
 def test_empty_tables_give_no_tokens(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [], [])).collect() == []
