@@ -21,7 +21,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from paytally.llm.corpus import arrow_schema, map_texts, stage, text_version, texts
+from paytally.llm.corpus import (
+    arrow_schema,
+    broadcast_if_small,
+    map_texts,
+    stage,
+    text_version,
+    texts,
+)
 from paytally.llm.passages import candidate_passages
 from paytally.llm.suffix_automaton import SuffixAutomaton, build_automaton
 from paytally.llm.words import batch_of, small_batches
@@ -109,7 +116,8 @@ def _stream_passages(
         .groupBy(*document)
         .agg(F.expr("collect_set(array(offset + start, offset + end)) AS spans"))
     )
-    return map_texts(docs.join(stage(spans), document, "left"), remove, _RESULT)
+    spans = broadcast_if_small(stage(spans), "56 + 32 * size(spans)", otherwise="merge")
+    return map_texts(docs.join(spans, document, "left"), remove, _RESULT)
 
 
 def _automaton_of(shard: pa.Table) -> SuffixAutomaton:

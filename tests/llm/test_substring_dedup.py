@@ -4,7 +4,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from paytally.llm import passages, substring_dedup
+from paytally.llm import corpus, passages, substring_dedup
 from paytally.llm.substring_dedup import remove_repeated_spans
 from paytally.llm.suffix_automaton import build_automaton
 from tests.llm.support import by_id, documents, prose
@@ -86,5 +86,17 @@ def test_a_stock_phrase_does_not_gather_its_contexts_in_one_home(spark, rng):
     assert max(sizes, default=0) <= 2 * passages.MAX_ANCHOR_USES
 
 
+def test_few_spans_travel_to_the_texts_and_many_are_shuffled(spark, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(substring_dedup, "MAX_BROADCAST_SHARDS", 0)
+    docs = documents(spark, [(1, "x a b c"), (2, "a b c y"), (3, "z")])
+    for limit, shuffled in [(corpus.MAX_BROADCAST_BYTES, False), (0, True)]:
+        monkeypatch.setattr(corpus, "MAX_BROADCAST_BYTES", limit)
+        result = remove_repeated_spans(docs, 3)
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert ("Exchange hashpartitioning" in plan) == shuffled
+        assert sorted(row.text for row in result.collect()) == ["x ", "y", "z"]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_spans(documents(spark, [])).collect() == []
