@@ -60,14 +60,15 @@ def attach_period_key(detail: DataFrame, totals: DataFrame) -> DataFrame:
     and a large run by row number, so no employee can be hot. Keys go wherever they are needed.
     A task holds only its keys, and its lines stream past them.
     """
-    sizes = dict(detail.groupBy("ctrl_idx").count().collect())
+    sizes = _run_sizes(detail)
+    totals = of_runs(totals, list(sizes))
+    sizes |= {run: keys for run, keys in _run_sizes(totals).items() if keys > sizes[run]}
     task, tasks = _deal_runs(sizes, detail.sparkSession.sparkContext.defaultParallelism)
     lines = detail.withColumn("task", F.expr(task.format(f"fila div {LINES_DEALT_TOGETHER}")))
     spread = of_runs(lines, [run for run, size in sizes.items() if size > LINES_PER_FILE])
     keys = (
-        of_runs(totals, list(sizes))
-        .join(spread.select(*PAYEE, "task").distinct(), PAYEE, "left")
-        .withColumn("task", F.expr(f"nvl(task, {task.format(0)})"))
+        totals.join(spread.select(*PAYEE, "task").distinct(), PAYEE, "left")
+        .withColumn("task", F.expr(f"nvl(task, {task.format('id_empleado')})"))
         .repartitionById(tasks, "task")
         .groupBy("task", *PAYEE)
         .agg(F.expr("min(key_quincena) AS key_quincena"))
@@ -77,6 +78,10 @@ def attach_period_key(detail: DataFrame, totals: DataFrame) -> DataFrame:
     return keyed.select(*(EARNINGS.columns | DEDUCTIONS.columns))
 
 
+def _run_sizes(rows: DataFrame) -> dict[int, int]:
+    return dict(rows.groupBy("ctrl_idx").count().collect())
+
+
 def _deal_runs(sizes: Mapping[int, int], cores: int) -> tuple[str, int]:
     """SQL for a line's task, with a gap for what spreads a large run, and the number of tasks."""
     per_task = min(LINES_PER_FILE, sum(sizes.values()) // cores + 1)

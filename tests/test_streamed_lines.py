@@ -1,6 +1,7 @@
 """A task that loads detail lines holds their keys, and never the lines."""
 
 from paytally import tables
+from paytally.operators import details
 from paytally.plans import payroll
 from tests.support import detail, live, total, values
 
@@ -18,3 +19,15 @@ def test_lines_get_their_keys_without_being_sorted(office, configure, written):
     loaded = office.run(payroll.load_details).where("side = 'earning'")
     assert values(loaded, "fila", "key_quincena") == [(1, 1001), (2, None), (3, None)]
     assert "Sort" not in steps_of_the_lines(written)
+
+
+def test_a_strict_load_spreads_a_run_with_many_keys(office, configure, written, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(details, "LINES_PER_FILE", 100)
+    monkeypatch.setattr(details, "LINES_DEALT_TOGETHER", 1)
+    office.put(tables.TOTALS, *(total(1, number, 5) for number in range(300)))
+    office.put(tables.DETAIL, *detail(*((1, number, {}) for number in range(50))))
+    assert values(office.run(payroll.load_details_strict), "lines_loaded") == [50]
+    assert office.rows(tables.EARNINGS, "key_quincena") == list(range(1000, 1050))
+    assert len(office.files(f"*/*/table={tables.EARNINGS.name}/ctrl_idx=1")) == 3
+    assert "Sort" not in steps_of_the_lines(written)
