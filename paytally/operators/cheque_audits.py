@@ -142,7 +142,8 @@ def with_runs(cheques: DataFrame, links: DataFrame) -> DataFrame:
 
 def run_links(imported: DataFrame, payees: DataFrame) -> DataFrame:
     """Per payee, amount and date of `imported` cheques, the payment that fits as `link`, if any."""
-    # Days are bucketed so that a cheque's window touches two buckets at most.
+    # Days are bucketed so that a cheque's window touches two buckets at most. A payment then meets
+    # one distinct cheque per day of two buckets, so the payments need not be made distinct too.
     earliest = day_bucket(f"fec_cheque - {DAYS_TO_WRITE}", DAYS_TO_WRITE)
     latest = day_bucket("fec_cheque", DAYS_TO_WRITE)
     payments = payees.selectExpr(
@@ -152,7 +153,7 @@ def run_links(imported: DataFrame, payees: DataFrame) -> DataFrame:
         "ctrl_idx",
         "source",
         "fec_pago",
-    ).distinct()
+    )
     best = first_row(
         ["ctrl_idx", "source", "fec_pago"],
         ["datediff(fec_cheque, fec_pago)", f"source = '{CONTRACTOR}'", "ctrl_idx"],

@@ -29,6 +29,8 @@ from paytally.tables import DEDUCTIONS, DETAIL, EARNINGS, LINE_DATES
 EARNING, DEDUCTION = "earning", "deduction"
 
 LINES_PER_FILE = 2_000_000
+# A run of up to so many lines stays in one file, even if that leaves cores idle.
+LINES_KEPT_TOGETHER = 100_000
 # An employee's lines follow one another, so few keys are needed by more than one task.
 LINES_DEALT_TOGETHER = 1_000
 
@@ -63,9 +65,9 @@ def attach_period_key(detail: DataFrame, totals: DataFrame) -> DataFrame:
     sizes = _run_sizes(detail)
     totals = of_runs(totals, list(sizes))
     sizes |= {run: keys for run, keys in _run_sizes(totals).items() if keys > sizes[run]}
-    task, tasks = _deal_runs(sizes, detail.sparkSession.sparkContext.defaultParallelism)
+    task, tasks, large = _deal_runs(sizes, detail.sparkSession.sparkContext.defaultParallelism)
     lines = detail.withColumn("task", F.expr(task.format(f"fila div {LINES_DEALT_TOGETHER}")))
-    spread = of_runs(lines, [run for run, size in sizes.items() if size > LINES_PER_FILE])
+    spread = of_runs(lines, large)
     keys = (
         totals.join(spread.select(*PAYEE, "task").distinct(), PAYEE, "left")
         .withColumn("task", F.expr(f"nvl(task, {task.format('id_empleado')})"))
@@ -82,16 +84,21 @@ def _run_sizes(rows: DataFrame) -> dict[int, int]:
     return dict(rows.groupBy("ctrl_idx").count().collect())
 
 
-def _deal_runs(sizes: Mapping[int, int], cores: int) -> tuple[str, int]:
-    """SQL for a line's task, with a gap for what spreads a large run, and the number of tasks."""
+def _deal_runs(sizes: Mapping[int, int], cores: int) -> tuple[str, int, list[int]]:
+    """SQL for a line's task, the number of tasks, and the runs that are too large for one.
+
+    The SQL has a gap for what spreads a large run.
+    """
     per_task = min(LINES_PER_FILE, sum(sizes.values()) // cores + 1)
+    per_file = min(LINES_PER_FILE, max(per_task, LINES_KEPT_TOGETHER))
     ranges, dealt, tasks = [], 0, 1
     for run, size in sorted(sizes.items()):
-        first, files = dealt // per_task, math.ceil(size / LINES_PER_FILE)
+        first, files = dealt // per_task, math.ceil(size / per_file)
         ranges.append(f"{run:d}L, array({first}, {files})")
         dealt, tasks = dealt + size, max(tasks, first + files)
     own = f"CAST(map({', '.join(ranges)}) AS map<bigint, array<int>>)[ctrl_idx]"
-    return f"{own}[0] + pmod(hash({{}}), {own}[1])", tasks
+    large = [run for run, size in sizes.items() if size > per_file]
+    return f"{own}[0] + pmod(hash({{}}), {own}[1])", tasks, large
 
 
 def union_sides(earnings: DataFrame, deductions: DataFrame) -> DataFrame:

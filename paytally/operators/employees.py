@@ -74,13 +74,18 @@ def diff_fields(employees: DataFrame, roster: DataFrame, fields: Iterable[str])
     Null or blank on either side is no change. Employees are compared only with the runs that
     follow the one that hired them.
     """
+    fields = list(fields)
     changes = ", ".join(map(_change, fields))
+    differs = " OR ".join(f"stored.{field} != sent.{field}" for field in fields)
     return (
         roster.where(RESTATES_EMPLOYEES)
         .alias("sent")
         .join(employees.alias("stored"), "id_empleado")
         .where("added_by IS NULL OR added_by < ctrl_idx")
-        .selectExpr("ctrl_idx", "id_empleado", f"inline(array_compact(array({changes})))")
+        .where(differs)
+        # Spark interprets all that stands inside array_compact, so the fields are compared before.
+        .selectExpr("ctrl_idx", "id_empleado", f"array({changes}) AS changes")
+        .selectExpr("ctrl_idx", "id_empleado", "inline(array_compact(changes))")
     )
 
 

@@ -139,7 +139,8 @@ def _with_means(
     payments: DataFrame, runs: DataFrame, transfers: DataFrame, cheques: DataFrame
 ) -> DataFrame:
     # Transfers are keyed by run first, so that both joins share one shuffle of the payments.
-    payee = ["ctrl_idx", "id_empleado"]
+    # The employee leads, since a sort is fast only as far as its first key tells rows apart.
+    payee = ["id_empleado", "ctrl_idx"]
     paying = runs.where("period_in_month")
     sent = of_periods(transfers, paying).join(paying, PERIOD).select(*payee, "num_cuenta")
     written = cheques.select(*payee, "num_cheque")

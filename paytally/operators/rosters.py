@@ -46,9 +46,15 @@ class Rosters:
             .join(sheet_headers(sheets, ROSTER, ignore_case=True), "ruta", "left")
         )
 
-    def rows(self, fields: Iterable[str] = ()) -> DataFrame:
-        """The rows that have a readable id, with `run_type` and the typed `fields`."""
+    def rows(self, fields: Iterable[str] = (), among: DataFrame | None = None) -> DataFrame:
+        """The rows that have a readable id, with `run_type` and the typed `fields`.
+
+        Given some rows of an earlier call as `among`, no others are typed.
+        """
         sent = data_rows(self._sent, ROSTER).drop("hoja").join(self._runs, "ctrl_idx")
+        if among is not None:
+            places = materialize(among.select("ctrl_idx", *FILE_ORDER))
+            sent = sent.join(places, places.columns, "left_semi")
         headers = self._files.select("ruta", "headers").distinct()
         kinds = {name: ROSTER_COLUMNS[name] for name in ("id_empleado", *fields)}
         return bind_by_header(sent, headers, kinds).where("id_empleado IS NOT NULL")

@@ -72,7 +72,9 @@ def period_close(
         "bank_debits": (booked, "cargo"),
         "bank_credits": (booked, "abono"),
     }
-    sums = _stack(sources, PERIOD).groupBy(*PERIOD).agg(*_sum_by_kind(sources))
+    # Each row adds to one sum, and only those few sums are then set side by side.
+    by_kind = _stack(sources, PERIOD).groupBy(*PERIOD, "kind").agg(F.expr("sum(amount) AS amount"))
+    sums = by_kind.groupBy(*PERIOD).agg(*_sum_by_kind(sources))
     unpaid = "owed_employees + owed_contractors - transferred - by_cheque"
     return (
         calendar.join(sums, PERIOD, "left")

@@ -33,8 +33,13 @@ from paytally.sources.warehouse import Append, Change, Replace, Warehouse
 
 
 class _Input(NamedTuple):
-    """All that was sent for some pending runs. Every part has a `ctrl_idx`."""
+    """All that was sent for some pending runs. Every table has a `ctrl_idx`.
 
+    The `roster` has only ids and amounts, which suffice to judge a run. The many employee fields
+    are typed later from `rosters`, for just the rows that need them.
+    """
+
+    rosters: Rosters
     runs: DataFrame
     sheets: DataFrame
     detail: DataFrame
@@ -187,9 +192,9 @@ def _staged(detail: DataFrame, runs: list[int], from_inbox: bool) -> list[Append
 def _typed(books: Warehouse, found: RunInput) -> _Input:
     runs, detail, rosters = found.runs, found.detail(books), Rosters(found.sheets, found.runs)
     roster_files = rosters.check_required_columns(tables.EMPLOYEE_FIELDS)
-    roster = materialize(rosters.rows(tables.EMPLOYEE_FIELDS | tables.PAY_AMOUNTS))
+    roster = materialize(rosters.rows(tables.PAY_AMOUNTS))
     totals = run_changes.with_new_keys(books, build_totals(roster, detail, runs))
-    return _Input(runs, found.sheets, detail, roster_files, roster, totals)
+    return _Input(rosters, runs, found.sheets, detail, roster_files, roster, totals)
 
 
 def _judge(books: Warehouse, sent: _Input, known: DataFrame, strict: bool) -> DataFrame:
@@ -207,7 +212,8 @@ def _payroll_changes(
     books: Warehouse, sent: _Input, known: DataFrame, outcomes: DataFrame, stage_detail: bool
 ) -> Iterator[Change]:
     accepted = run_ids(outcomes.where("codigoerror = 0"))
-    runs, sheets, detail, _, roster, totals = (of_runs(rows, accepted) for rows in sent)
+    rosters, *parts = sent
+    runs, sheets, detail, _, roster, totals = (of_runs(rows, accepted) for rows in parts)
     closed = admission.close_runs(books.read_as_stored(tables.RUNS), outcomes, datetime.now(UTC))
     yield log_runs(books, outcomes, *ALL_STEPS)
     if not accepted:
@@ -217,8 +223,11 @@ def _payroll_changes(
     # Every table's slices of these runs are replaced, so that rows which a stopped or stepwise
     # load has left do not go live with them.
     def staff() -> list[Change]:
-        hires, changes = run_changes.hire_and_terminate(books, roster, runs, date.today(), known)
-        changed = employees.diff_fields(known.unionByName(hires), roster, tables.EMPLOYEE_FIELDS)
+        hires, changes = run_changes.hire_and_terminate(
+            books, roster, runs, date.today(), known, rosters
+        )
+        stated = of_runs(rosters.rows(tables.EMPLOYEE_FIELDS), accepted)
+        changed = employees.diff_fields(known.unionByName(hires), stated, tables.EMPLOYEE_FIELDS)
         return books.write_all(*changes, Append(tables.CHANGE_LOG, changed, accepted))
 
     def pay() -> list[Change]:

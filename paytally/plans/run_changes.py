@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from paytally import tables
 from paytally.operators import details, employees
+from paytally.operators.rosters import Rosters
 from paytally.operators.totals import assign_row_keys
 from paytally.plans.summaries import next_number
 from paytally.scratch import materialize
@@ -45,14 +46,20 @@ def hire_and_terminate(
     runs: DataFrame,
     today: date | None,
     known: DataFrame | None = None,
+    source: Rosters | None = None,
 ) -> StaffChanges:
     """Append the roster's new hires, and rewrite only those buckets of the master that lose staff.
 
     Without hires and leavers there is no change. Nobody is terminated if `today` is None.
-    `known` is the `staff_around` the roster, if the caller has read it already.
+    `known` is the `staff_around` the roster, if the caller has read it already. A roster without
+    the employee fields needs its `source`, from which they are read for unknown ids only.
     """
     known = staff_around(books, roster) if known is None else known
-    new = tables.EMPLOYEES.conform(employees.new_employees(known, roster))
+    applicants = roster
+    if source is not None:
+        unknown = roster.join(known, "id_empleado", "left_anti")
+        applicants = source.rows(tables.EMPLOYEE_FIELDS, among=unknown)
+    new = tables.EMPLOYEES.conform(employees.new_employees(known, applicants))
     if today is None:
         hires, changes = materialize(new), []
     else:
